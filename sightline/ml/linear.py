@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,12 @@ from sightline.ml.metrics import THRESHOLD, classification_metrics, regression_m
 from sightline.session import cached, local_table
 
 DEFAULT_PENALTY = 0.01
-MAX_ITERATIONS = 200
-TOLERANCE = 1e-5
-ROWS_PER_FIT_TASK = 100_000
+NEWTON_MAX_INPUTS = 256
+NEWTON_STEPS = 25
+NEWTON_TOLERANCE = 0.01
+LBFGS_STEPS = 200
+LBFGS_TOLERANCE = 1e-4
+ROWS_PER_FIT_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class Weights:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A logistic regression. ``classes`` are the label's two values; the greater, last, is the positive."""
+    """A logistic regression. ``classes`` are the label's two values, the positive one last."""
 
     label: str
     label_type: str
@@ -110,37 +114,42 @@ def with_metrics(
 
 
 def train_classifier(
-    rows: DataFrame, label: str, features: Sequence[str], penalty: float = DEFAULT_PENALTY
+    rows: DataFrame,
+    label: str,
+    features: Sequence[str],
+    positive: int | str | bool | None = None,
+    penalty: float = DEFAULT_PENALTY,
 ) -> Classifier:
     """Fit a logistic regression to an integer, text or boolean label, skipping rows where it is null.
 
-    ``penalty`` times half the sum of squared weights is added to the total log loss. The default only
-    makes the weights unique; raise it when there are many rare categories.
+    The ``positive`` class is the label's greater value unless it is named, which also saves a pass.
+    ``penalty`` weighs the squared weights against the total log loss. The default only makes the weights
+    unique; raise it when there are many rare categories.
 
-    Equal rows are merged and weighted first, so the optimiser's many passes read the distinct feature
+    Rows with equal features are merged and weighted first, so the optimiser's passes read only the distinct
     patterns, which for categories and small counts stop growing with the table.
     """
-    labelled = rows.where(F.col(label).isNotNull())
-    with cached(labelled.groupBy(label, *features).agg(F.count("*").alias("_copies"))) as patterns:
-        sizes = patterns.groupBy(label).agg(F.count("*"), F.sum("_copies")).orderBy(label).take(3)
-        classes = [size[0] for size in sizes]
-        if len(classes) != 2:
-            raise ValueError(f"the training rows must hold exactly two values of {label}; found {classes}")
-        _, pattern_counts, row_counts = zip(*sizes, strict=True)
-        compact = patterns.coalesce(1 + sum(pattern_counts) // ROWS_PER_FIT_TASK)
-        encoding = fit_encoding(compact, features, weight="_copies")
-        estimator = LogisticRegression(
-            featuresCol="_features",
-            labelCol="_target",
-            weightCol="_copies",
-            regParam=penalty / sum(row_counts),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        fitted = estimator.fit(_assemble(compact, encoding, F.col(label) == classes[1], "_copies"))
+    outcome = F.col(label)
+    labelled = rows.where(outcome.isNotNull())
+    if positive is None:
+        positive = labelled.agg(F.max(outcome)).first()[0]
+    other = F.when(outcome != positive, outcome)
+    patterns = labelled.groupBy(*features).agg(
+        F.count("*").alias("_copies"),
+        F.count_if(outcome == positive).alias("_positives"),
+        F.min(other).alias("_least_other"),
+        F.max(other).alias("_greatest_other"),
+    )
+    with cached(patterns):
+        pattern_count, row_count, positives, negative, greatest_other = patterns.agg(
+            F.count("*"), F.sum("_copies"), F.sum("_positives"), F.min("_least_other"), F.max("_greatest_other")
+        ).first()
+        if not positives or negative is None or negative != greatest_other:
+            raise ValueError(f"the training rows must hold both {positive!r} and one other value of {label}")
+        compact = patterns.coalesce(1 + pattern_count // ROWS_PER_FIT_TASK)
+        weights = _fit_logistic(compact, fit_encoding(compact, features, "_copies"), penalty / row_count)
     label_type = rows.schema[label].dataType.simpleString()
-    return Classifier(label, label_type, classes, _weights(fitted, encoding), sum(row_counts))
+    return Classifier(label, label_type, [negative, positive], weights, row_count)
 
 
 def train_regressor(rows: DataFrame, label: str, features: Sequence[str], ridge: float = 1e-7) -> Regressor:
@@ -159,6 +168,22 @@ def train_regressor(rows: DataFrame, label: str, features: Sequence[str], ridge:
     return Regressor(label, _weights(fitted, encoding), row_count)
 
 
+def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float) -> Weights:
+    """Newton's method needs a tenth of the passes of L-BFGS, but suits only narrow models and can overshoot."""
+    columns = {"featuresCol": "_features", "labelCol": "_target", "weightCol": "_copies", "regParam": penalty}
+    positives, copies = F.col("_positives"), F.col("_copies")
+    if len(encoding.means) + encoding.slot_count <= NEWTON_MAX_INPUTS:
+        newton = GeneralizedLinearRegression(family="binomial", maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **columns)
+        with cached(_assemble(patterns, encoding, positives / copies, "_copies")) as shares:
+            fitted = newton.fit(shares)
+        if fitted.summary.numIterations < NEWTON_STEPS:
+            return _weights(fitted, encoding)
+    by_class = patterns.select("*", F.posexplode(F.array(copies - positives, positives)).alias("_class", "_rows"))
+    weighted = by_class.withColumn("_copies", F.col("_rows")).where(copies > 0)
+    lbfgs = LogisticRegression(standardization=False, maxIter=LBFGS_STEPS, tol=LBFGS_TOLERANCE, **columns)
+    return _weights(lbfgs.fit(_assemble(weighted, encoding, F.col("_class"), "_copies")), encoding)
+
+
 def _assemble(rows: DataFrame, encoding: Encoding, target: Column, *kept: str) -> DataFrame:
     """MLlib's input: ``_target`` and the vector ``_features``, numbers first and then every slot."""
     inputs = {f"_{name}_number": encoding.filled(name) for name in encoding.means}
@@ -180,7 +205,7 @@ def _assemble(rows: DataFrame, encoding: Encoding, target: Column, *kept: str) -
     return assembled.select("_target", "_features", *kept)
 
 
-def _weights(fitted: LogisticRegressionModel | LinearRegressionModel, encoding: Encoding) -> Weights:
+def _weights(fitted: Model, encoding: Encoding) -> Weights:
     values = iter(fitted.coefficients.toArray().tolist())
     numeric = {name: next(values) for name in encoding.means}
     categorical = {name: list(islice(values, len(slots))) for name, slots in encoding.categories.items()}

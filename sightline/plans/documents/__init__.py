@@ -1 +1,28 @@
 """Extracted document pages and their images: ingestion, retrieval and prompts."""
+
+from sightline.plans.documents.answers import codebase_bundle_job, multimodal_rag_job, text_rag_job
+from sightline.plans.documents.entities import entity_mentions
+from sightline.plans.documents.ingest import document_ingest_job, image_catalog
+from sightline.plans.documents.pictures import annotation_requests, image_files_job, inspection_request_job
+from sightline.plans.documents.retrieval import (
+    search_chunks,
+    search_images_by_image,
+    search_images_by_text,
+    search_pages,
+)
+
+__all__ = [
+    "annotation_requests",
+    "codebase_bundle_job",
+    "document_ingest_job",
+    "entity_mentions",
+    "image_catalog",
+    "image_files_job",
+    "inspection_request_job",
+    "multimodal_rag_job",
+    "search_chunks",
+    "search_images_by_image",
+    "search_images_by_text",
+    "search_pages",
+    "text_rag_job",
+]

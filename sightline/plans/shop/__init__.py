@@ -1 +1,31 @@
 """Shop orders: sales reports, derived tables and customer segments."""
+
+from sightline.plans.shop.customers import (
+    customer_rfm,
+    customer_segments_job,
+    customer_train_test_split,
+    lines_per_market,
+    segment_profiles,
+)
+from sightline.plans.shop.sales import (
+    gross_margin,
+    order_revenue_job,
+    return_days,
+    sales_by_search_source,
+    search_complete_sales,
+    user_details_job,
+)
+
+__all__ = [
+    "customer_rfm",
+    "customer_segments_job",
+    "customer_train_test_split",
+    "gross_margin",
+    "lines_per_market",
+    "order_revenue_job",
+    "return_days",
+    "sales_by_search_source",
+    "search_complete_sales",
+    "segment_profiles",
+    "user_details_job",
+]

@@ -28,15 +28,15 @@ SEED_CATEGORIES = ["seed", "school_ncaa", "opponent_seed", "opponent_school_ncaa
 STATISTICS_FEATURES = ["season", *OWN_STATISTICS, *OPPONENT_STATISTICS, *DIFFERENCES.values()]
 
 # Most schools play only a few games, so their weights are held back more than usual.
-SCHOOL_PENALTY = 0.1
+SCHOOL_PENALTY = 0.5
 
 
 def train_seed_model(outcomes: DataFrame) -> Classifier:
-    return train_classifier(outcomes, "label", ["season", *SEED_CATEGORIES], penalty=SCHOOL_PENALTY)
+    return train_classifier(outcomes, "label", ["season", *SEED_CATEGORIES], "win", SCHOOL_PENALTY)
 
 
 def train_statistics_model(matchups: DataFrame) -> Classifier:
-    return train_classifier(matchups, "label", STATISTICS_FEATURES)
+    return train_classifier(matchups, "label", STATISTICS_FEATURES, "win")
 
 
 def weights_by_magnitude(spark: SparkSession, model: Classifier) -> DataFrame:

@@ -125,7 +125,7 @@ def return_buyer_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     store = Store(spark, output_dir)
     features = session_features(spark, data_dir)
-    fitted = train_classifier(_of_period(features, "train"), LABEL, EXTENDED_FEATURES)
+    fitted = train_classifier(_of_period(features, "train"), LABEL, EXTENDED_FEATURES, positive=1)
     model = publish_model(fitted, store["return_buyer_model"])
     predictions = model.predict(_of_period(features, "predict")).select(
         "unique_session_id",
@@ -146,7 +146,7 @@ def return_buyer_model_comparison(spark: SparkSession, data_dir: str) -> DataFra
     """ROC AUC and grade of the basic and the extended model, to show what the further features are worth."""
 
     def assess(name: str, features: DataFrame, inputs: list[str]) -> DataFrame:
-        model = train_classifier(_of_period(features, "train"), LABEL, inputs)
+        model = train_classifier(_of_period(features, "train"), LABEL, inputs, positive=1)
         return graded_auc(model, features).select(F.lit(name).alias("model"), "*")
 
     basic, extended = run_together(

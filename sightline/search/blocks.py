@@ -2,7 +2,7 @@
 
 Similarity search scores far more pairs than it keeps, so pairs never become Spark rows. Spark delivers a
 block of queries and a block of items to a task, a ``Matcher`` scores them with NumPy, and only the matches
-come back. If the items have a ``CELL`` column, a query meets only the items of the cells in its ``CELLS``.
+come back. If the queries have a ``CELLS`` column, each meets only the items whose ``CELL`` it lists.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,7 +21,7 @@ from sightline.operators.joins import lookup
 from sightline.operators.sizing import broadcast_if_small, collect_if_small
 
 CELL = "cell"
-CELLS = "cells"
+CELLS = "_cells"
 BLOCK_ROWS = 16_384
 
 
@@ -62,7 +62,7 @@ class BlockSearch:
         A crowded cell thus becomes many tiles, and no task holds much more than two blocks.
         """
         schema = self._schema(queries, items)
-        if CELL in items.columns:
+        if CELLS in queries.columns:
             queries = queries.withColumn(CELL, F.explode(CELLS))
         else:
             queries, items = queries.withColumn(CELL, F.lit(0)), items.withColumn(CELL, F.lit(0))
@@ -91,7 +91,7 @@ class BlockSearch:
         return query_tiles.cogroup(item_tiles).applyInArrow(match_tile, schema)
 
     def _by_broadcast(self, queries: DataFrame, batch: pa.Table, items: DataFrame) -> DataFrame:
-        by_cell = CELL in items.columns
+        by_cell = CELLS in queries.columns
         if by_cell:
             wanted = pc.unique(pc.list_flatten(batch[CELLS])).to_pylist()
             items = items.where(f"{CELL} IN ({', '.join(map(str, wanted)) or 'NULL'})")

@@ -3,3 +3,9 @@
 Each query's progress lives beside the table it feeds, so a restart with the same output folder goes on
 where it stopped. By default a job works off what has arrived and ends; given an ``interval``, it runs on.
 """
+
+from sightline.streaming.alerts import warning_counts_job
+from sightline.streaming.revisions import index_updates_job
+from sightline.streaming.sessions import product_sales_job, session_scoring_job
+
+__all__ = ["index_updates_job", "product_sales_job", "session_scoring_job", "warning_counts_job"]
