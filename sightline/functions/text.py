@@ -68,25 +68,19 @@ def hashed_word_vector(text: Column, dimension: int = TEXT_DIMENSION) -> Column:
     """A unit vector whose dot products estimate the cosine of word counts; null for a text without words.
 
     This is signed feature hashing (Weinberger et al., 2009). It reflects shared words, not meaning. Each
-    word is spread over a few slots with weights of slightly different size, so one collision matters
-    little and two words can't cancel out.
+    word is spread over a few slots, so one collision matters little and two words don't cancel out. The
+    weights are whole numbers, whose sum doesn't depend on the order of the words.
     """
 
     @F.arrow_udf("array<float>")
     def hashed(texts: pa.Array) -> pa.Array:
         found = count_words(texts)
-        digests = b"".join(
-            hashlib.blake2b(word.encode(), digest_size=8 * SLOTS_PER_WORD).digest()
-            for word in found.vocabulary.to_pylist()
-        )
-        draws = np.frombuffer(digests, "<i4").reshape(-1, 2, SLOTS_PER_WORD)
-        slots = draws[:, 0] % dimension
-        weights = np.copysign(1, draws[:, 1]) + draws[:, 1] / 2.0**36
+        slots, weights = _hashed_slots(found.vocabulary.to_pylist(), dimension)
         present = np.bincount(found.rows, minlength=len(texts)) > 0
-        cells = (np.cumsum(present) - 1)[found.rows, None] * dimension + slots[found.words]
+        row_starts = (np.cumsum(present) - 1)[found.rows] * dimension
         matrix = np.zeros((present.sum(), dimension), np.float32)
-        amounts = (weights[found.words] * found.counts[:, None]).astype(np.float32)
-        np.add.at(matrix.ravel(), cells.ravel(), amounts.ravel())
+        for slot, weight in zip(slots.T, weights.T, strict=True):
+            np.add.at(matrix.ravel(), row_starts + slot[found.words], np.float32(weight[found.words] * found.counts))
         return from_matrix(unit_rows(matrix), present)
 
     return hashed(text)
@@ -103,3 +97,11 @@ def fill(template: str, **values: Column) -> Column:
         if name is not None:
             pieces.append(values.get(name, F.col(name)).cast("string"))
     return F.concat_ws("", *pieces)
+
+
+def _hashed_slots(vocabulary: list[str], dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, one slot in each equal part of the vector, and a weight between 64 and 71 with a sign."""
+    digests = b"".join(hashlib.blake2b(word.encode(), digest_size=8 * SLOTS_PER_WORD).digest() for word in vocabulary)
+    places, signs = np.frombuffer(digests, "<i4").reshape(-1, 2, SLOTS_PER_WORD).swapaxes(0, 1)
+    part = dimension // SLOTS_PER_WORD
+    return places % part + part * np.arange(SLOTS_PER_WORD), np.copysign(64 + signs % 8, signs)

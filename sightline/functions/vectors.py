@@ -52,9 +52,13 @@ def from_matrix(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Lis
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel(), mask=pa.array(~present))
 
 
+def squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; zero rows stay zero."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+    lengths = np.sqrt(squared_lengths(matrix)).astype(matrix.dtype)[:, None]
     return matrix / np.where(lengths > 0, lengths, 1)
 
 

@@ -20,19 +20,26 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Encoding:
-    """What was learned from the training rows: each number's mean and each other input's categories.
+    """What was learned from the training rows: each number's mean and scale, and each other input's categories.
 
     A null number takes the mean. Categories are values as text, ascending, with null last if it was seen;
     each has one slot, and a value that training never saw has none.
     """
 
     means: dict[str, float]
+    scales: dict[str, float]
     categories: dict[str, list[str | None]]
+    training_rows: int
 
     @property
     def slot_count(self) -> int:
         return sum(map(len, self.categories.values()))
 
+    @property
+    def width(self) -> int:
+        """How many weights a linear model of these inputs has."""
+        return len(self.means) + self.slot_count
+
     def filled(self, name: str) -> Column:
         return F.coalesce(F.col(name).cast("double"), F.lit(self.means[name]))
 
@@ -62,38 +69,39 @@ def fit_encoding(
     Rows with a rarer value still count, like rows with an unseen one.
     """
     numeric = [name for name in features if isinstance(rows.schema[name].dataType, NumericType)]
-
-    def entry(name: str) -> Column:
-        number, category = (F.col(name), F.lit(None)) if name in numeric else (F.lit(None), F.col(name))
-        return F.struct(
-            F.lit(name).alias("input"),
-            category.cast("string").alias("category"),
-            number.cast("double").alias("number"),
-        )
-
-    entries = rows.select(
-        (F.col(weight) if weight else F.lit(1)).alias("copies"), F.inline(F.array(*map(entry, features)))
+    categorical = [name for name in features if name not in numeric]
+    # One entry per row and input, and one without an input that counts the rows.
+    entries = [
+        "null, null, null",
+        *(f"'{name}', null, double(`{name}`)" for name in numeric),
+        *(f"'{name}', string(`{name}`), null" for name in categorical),
+    ]
+    stacked = rows.selectExpr(
+        f"{weight or 1} AS copies", f"stack({len(entries)}, {', '.join(entries)}) AS (input, category, number)"
     )
-    number, copies = F.col("number"), F.col("copies")
-    census = entries.groupBy("input", "category").agg(
-        F.sum(copies).alias("rows"),
-        F.try_divide(F.sum(number * copies), F.sum(F.when(number.isNotNull(), copies))).alias("mean"),
+    census = stacked.groupBy("input", "category").agg(
+        F.sum("copies").alias("rows"),
+        F.expr("try_divide(sum(number * copies), sum(copies) FILTER (WHERE number IS NOT NULL))").alias("mean"),
+        F.stddev_pop("number").alias("scale"),
     )
-    numbers_then_frequent = [~F.col("input").isin(numeric), F.desc("rows"), "input", "category"]
-    learned = census.orderBy(numbers_then_frequent).take(len(numeric) + max_categories)
-    if len(learned) == len(numeric) + max_categories:
+    numbers_then_frequent = [F.col("input").isin(categorical), F.desc("rows"), "input", "category"]
+    most_entries = 1 + len(numeric) + max_categories
+    learned = census.orderBy(numbers_then_frequent).limit(most_entries).toArrow()
+    if learned.num_rows == most_entries:
         log.warning("only the %d most frequent categories get a slot", max_categories)
 
-    means = dict.fromkeys(numeric, 0.0)
-    categories = {name: [] for name in features if name not in numeric}
-    for name, category, _, mean in learned:
-        if name in means:
-            means[name] = mean or 0.0
+    means, scales = dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 1.0)
+    categories, row_count = {name: [] for name in categorical}, 0
+    for name, category, copies, mean, scale in zip(*learned.to_pydict().values(), strict=True):
+        if name is None:
+            row_count = copies
+        elif name in means:
+            means[name], scales[name] = mean or 0.0, scale or 1.0
         else:
             categories[name].append(category)
     for values in categories.values():
         values.sort(key=lambda value: (value is None, value))
-    return Encoding(means, categories)
+    return Encoding(means, scales, categories, row_count)
 
 
 def with_category_values(

@@ -10,22 +10,24 @@ from itertools import islice
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sightline.ml.encoding import Encoding, fit_encoding, with_category_values
 from sightline.ml.metrics import THRESHOLD, classification_metrics, regression_metrics
 from sightline.session import cached, local_table
 
 DEFAULT_PENALTY = 0.01
-NEWTON_MAX_INPUTS = 256
+MAX_ITERATIONS = 200
+NARROW_MODEL_WIDTH = 256
 NEWTON_STEPS = 25
-NEWTON_TOLERANCE = 0.01
-LBFGS_STEPS = 200
+NEWTON_TOLERANCE = 0.1
 LBFGS_TOLERANCE = 1e-4
-ROWS_PER_FIT_TASK = 20_000
+ROWS_PER_FIT_TASK = 10_000
+SPARSE_VECTOR = 0
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,12 @@ class Classifier:
     label_type: str
     classes: list
     weights: Weights
-    training_rows: int
     metrics: dict | None = None
 
+    @property
+    def training_rows(self) -> int:
+        return self.weights.encoding.training_rows
+
     def predict(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``probability`` of the positive class, ``predicted_<label>`` and ``predicted_<label>_probs``."""
         negative, positive = (F.lit(value).cast(self.label_type) for value in self.classes)
@@ -94,9 +99,12 @@ class Regressor:
 
     label: str
     weights: Weights
-    training_rows: int
     metrics: dict | None = None
 
+    @property
+    def training_rows(self) -> int:
+        return self.weights.encoding.training_rows
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<label>``."""
         return self.weights.with_sum(rows, f"predicted_{self.label}")
@@ -117,96 +125,97 @@ def train_classifier(
     rows: DataFrame,
     label: str,
     features: Sequence[str],
-    positive: int | str | bool | None = None,
+    classes: Sequence | None = None,
     penalty: float = DEFAULT_PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> Classifier:
     """Fit a logistic regression to an integer, text or boolean label, skipping rows where it is null.
 
-    The ``positive`` class is the label's greater value unless it is named, which also saves a pass.
-    ``penalty`` weighs the squared weights against the total log loss. The default only makes the weights
-    unique; raise it when there are many rare categories.
+    ``classes`` are the negative and the positive value. Unless they are named, which saves a pass, the
+    label's greater value is the positive one. ``penalty`` weighs the squared weights against the total log
+    loss. The default only makes the weights unique; raise it when there are many rare categories.
 
     Rows with equal features are merged and weighted first, so the optimiser's passes read only the distinct
     patterns, which for categories and small counts stop growing with the table.
     """
     outcome = F.col(label)
     labelled = rows.where(outcome.isNotNull())
-    if positive is None:
-        positive = labelled.agg(F.max(outcome)).first()[0]
-    other = F.when(outcome != positive, outcome)
+    classes = list(classes or (row[0] for row in labelled.select(label).distinct().orderBy(label).take(3)))
+    problem = f"the training rows must hold both of two values of {label}, and no third: {classes}"
+    if len(classes) != 2:
+        raise ValueError(problem)
     patterns = labelled.groupBy(*features).agg(
         F.count("*").alias("_copies"),
-        F.count_if(outcome == positive).alias("_positives"),
-        F.min(other).alias("_least_other"),
-        F.max(other).alias("_greatest_other"),
+        F.count_if(outcome == classes[0]).alias("_negatives"),
+        F.count_if(outcome == classes[1]).alias("_positives"),
     )
     with cached(patterns):
-        pattern_count, row_count, positives, negative, greatest_other = patterns.agg(
-            F.count("*"), F.sum("_copies"), F.sum("_positives"), F.min("_least_other"), F.max("_greatest_other")
-        ).first()
-        if not positives or negative is None or negative != greatest_other:
-            raise ValueError(f"the training rows must hold both {positive!r} and one other value of {label}")
+        totals = patterns.agg(F.count("*"), F.sum("_copies"), F.sum("_negatives"), F.sum("_positives"))
+        pattern_count, row_count, negatives, positives = totals.first()
+        if not negatives or not positives or negatives + positives != row_count:
+            raise ValueError(problem)
         compact = patterns.coalesce(1 + pattern_count // ROWS_PER_FIT_TASK)
-        weights = _fit_logistic(compact, fit_encoding(compact, features, "_copies"), penalty / row_count)
-    label_type = rows.schema[label].dataType.simpleString()
-    return Classifier(label, label_type, [negative, positive], weights, row_count)
+        weights = _fit_logistic(compact, fit_encoding(compact, features, "_copies"), penalty, max_iterations)
+    return Classifier(label, rows.schema[label].dataType.simpleString(), classes, weights)
 
 
 def train_regressor(rows: DataFrame, label: str, features: Sequence[str], ridge: float = 1e-7) -> Regressor:
     """Fit a linear regression by least squares, skipping rows with a null label.
 
-    The tiny ``ridge`` term settles the weights of features that are sums of others, as categories are.
+    The tiny ``ridge`` term settles the weights of features that are sums of others, as categories are. A
+    narrow model takes one pass for its encoding and one for the normal equations.
     """
     labelled = rows.where(F.col(label).isNotNull()).select(label, *features)
-    with cached(labelled):
-        row_count = labelled.count()
-        if not row_count:
-            raise ValueError(f"no training row has a value of {label}")
-        encoding = fit_encoding(labelled, features)
-        estimator = LinearRegression(featuresCol="_features", labelCol="_target", regParam=ridge)
-        fitted = estimator.fit(_assemble(labelled, encoding, F.col(label)))
-    return Regressor(label, _weights(fitted, encoding), row_count)
+    encoding = fit_encoding(labelled, features)
+    if not encoding.training_rows:
+        raise ValueError(f"no training row has a value of {label}")
+    solver = GeneralizedLinearRegression if encoding.width <= NARROW_MODEL_WIDTH else LinearRegression
+    fitted = solver(regParam=ridge).fit(_examples(labelled, encoding, F.col(label), F.lit(1)))
+    return Regressor(label, _weights(fitted, encoding))
 
 
-def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float) -> Weights:
+def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float, max_iterations: int) -> Weights:
     """Newton's method needs a tenth of the passes of L-BFGS, but suits only narrow models and can overshoot."""
-    columns = {"featuresCol": "_features", "labelCol": "_target", "weightCol": "_copies", "regParam": penalty}
-    positives, copies = F.col("_positives"), F.col("_copies")
-    if len(encoding.means) + encoding.slot_count <= NEWTON_MAX_INPUTS:
-        newton = GeneralizedLinearRegression(family="binomial", maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE, **columns)
-        with cached(_assemble(patterns, encoding, positives / copies, "_copies")) as shares:
+    shared = {"weightCol": "weight", "regParam": penalty / encoding.training_rows}
+    if encoding.width <= NARROW_MODEL_WIDTH:
+        copies, steps = F.col("_copies"), min(NEWTON_STEPS, max_iterations)
+        # MLlib starts a heavily weighted row at an extreme probability. Weights below 1 start near a half.
+        shares = _examples(patterns, encoding, F.col("_positives") / copies, copies / encoding.training_rows)
+        newton = GeneralizedLinearRegression(family="binomial", maxIter=steps, tol=NEWTON_TOLERANCE, **shared)
+        with cached(shares):
             fitted = newton.fit(shares)
-        if fitted.summary.numIterations < NEWTON_STEPS:
+        if fitted.summary.numIterations < steps:
             return _weights(fitted, encoding)
-    by_class = patterns.select("*", F.posexplode(F.array(copies - positives, positives)).alias("_class", "_rows"))
-    weighted = by_class.withColumn("_copies", F.col("_rows")).where(copies > 0)
-    lbfgs = LogisticRegression(standardization=False, maxIter=LBFGS_STEPS, tol=LBFGS_TOLERANCE, **columns)
-    return _weights(lbfgs.fit(_assemble(weighted, encoding, F.col("_class"), "_copies")), encoding)
-
-
-def _assemble(rows: DataFrame, encoding: Encoding, target: Column, *kept: str) -> DataFrame:
-    """MLlib's input: ``_target`` and the vector ``_features``, numbers first and then every slot."""
-    inputs = {f"_{name}_number": encoding.filled(name) for name in encoding.means}
-    indexes = {}
-    for name, values in encoding.categories.items():
-        if values:
-            rows = with_category_values(rows, name, {value: i for i, value in enumerate(values)}, "int")
-            # One extra index, which the encoder drops, stands for values without a slot. Declaring the
-            # number of indexes spares the encoder a pass to count them.
-            declared = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-            index = F.coalesce(f"_{name}_value", F.lit(len(values))).cast("double")
-            indexes[f"_{name}_index"] = index.alias(f"_{name}_index", metadata=declared)
-    numbers = (number.alias(name) for name, number in inputs.items())
-    rows = rows.select(target.cast("double").alias("_target"), *kept, *numbers, *indexes.values())
-    slots = [f"{name}_slots" for name in indexes]
-    if indexes:
-        rows = OneHotEncoder(inputCols=list(indexes), outputCols=slots).fit(rows).transform(rows)
-    assembled = VectorAssembler(inputCols=[*inputs, *slots], outputCol="_features").transform(rows)
-    return assembled.select("_target", "_features", *kept)
+    by_class = patterns.select("*", F.posexplode(F.array("_negatives", "_positives")).alias("_class", "_rows"))
+    examples = _examples(by_class.where(F.col("_rows") > 0), encoding, F.col("_class"), F.col("_rows"))
+    lbfgs = LogisticRegression(standardization=False, maxIter=max_iterations, tol=LBFGS_TOLERANCE, **shared)
+    with cached(examples):
+        return _weights(lbfgs.fit(examples), encoding)
+
+
+def _examples(rows: DataFrame, encoding: Encoding, label: Column, weight: Column) -> DataFrame:
+    """MLlib's input: ``label``, ``weight`` and ``features``, a sparse vector of the numbers and then the slots.
+
+    Numbers are standardised, so that penalties and stopping rules don't depend on their units.
+    ``VectorAssembler`` would describe every slot in the column's metadata and ship that with each task,
+    which takes longer than the fit once there are many categories. So the vector is read from its JSON form.
+    """
+    encoded = encoding.apply(rows.withColumns({"_label": label.cast("double"), "_weight": weight}))
+    numbers = [f"(`{name}` - ({mean}D)) / {encoding.scales[name]}D" for name, mean in encoding.means.items()]
+    sparse = F.expr(f"""named_struct(
+        'type', {SPARSE_VECTOR},
+        'size', {encoding.width},
+        'indices', array({", ".join(map(str, range(len(numbers))))})
+                   || transform(active_slots, slot -> slot + {len(numbers)}),
+        'values', array({", ".join(numbers)}) || array_repeat(1D, size(active_slots)))""")
+    vector = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
+    return encoded.select(F.col("_label").alias("label"), F.col("_weight").alias("weight"), vector.alias("features"))
 
 
 def _weights(fitted: Model, encoding: Encoding) -> Weights:
+    """The fitted coefficients, turned back into the features' own units."""
     values = iter(fitted.coefficients.toArray().tolist())
-    numeric = {name: next(values) for name in encoding.means}
+    numeric = {name: next(values) / scale for name, scale in encoding.scales.items()}
     categorical = {name: list(islice(values, len(slots))) for name, slots in encoding.categories.items()}
-    return Weights(encoding, fitted.intercept, numeric, categorical)
+    intercept = fitted.intercept - sum(numeric[name] * mean for name, mean in encoding.means.items())
+    return Weights(encoding, intercept, numeric, categorical)

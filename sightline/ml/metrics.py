@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sightline.operators.joins import join_null_safe
 from sightline.operators.measures import total
 from sightline.operators.running import RANGE, sum_before, with_ranges
-from sightline.operators.sizing import is_small
 from sightline.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -118,8 +117,6 @@ def _class_counts(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _exact_pair_counts(counts: DataFrame, by: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """Merge scores within ranges, then the few ranges, so that no task sorts all distinct scores."""
-    if is_small(counts):
-        return _merge_in_order(counts, by, "score", carried)
     ranges = _merge_in_order(with_ranges(counts, [*by, "score"]), [*by, RANGE], "score", carried)
     return _merge_in_order(ranges, by, RANGE, carried)
 

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
 from sightline.sources.filesystem import Location
 
@@ -28,11 +29,19 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """All rows if they are within the broadcast limits, else None. At most one row too many is fetched."""
-    most_rows = _limit(rows, BROADCAST_ROWS)
-    table = rows.limit(most_rows + 1).toArrow()
-    fits = table.num_rows <= most_rows and table.nbytes <= _limit(rows, BROADCAST_BYTES)
-    return table.combine_chunks() if fits else None
+    """All rows if they are within the broadcast limits, else None.
+
+    Spark cuts the rows off at both limits, so at most one row too many is ever fetched.
+    """
+    most_rows, most_bytes = _limit(rows, BROADCAST_ROWS), _limit(rows, BROADCAST_BYTES)
+    size = " + ".join(map(_bytes_of, rows.schema))
+    head = rows.limit(most_rows + 1).selectExpr(
+        "*", f"{size} AS _bytes", f"sum({size}) OVER (ROWS UNBOUNDED PRECEDING) AS _bytes_so_far"
+    )
+    table = head.where(f"_bytes_so_far - _bytes <= {most_bytes}").toArrow()
+    if table.num_rows > most_rows or table["_bytes"].to_numpy().sum() > most_bytes:
+        return None
+    return table.select(rows.columns).combine_chunks()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
@@ -41,5 +50,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
     return None if table is None else F.broadcast(rows.sparkSession.createDataFrame(table))
 
 
+def _bytes_of(column: StructField) -> str:
+    """SQL for about how many bytes a value of the column takes."""
+    name, kind = f"`{column.name}`", column.dataType
+    if isinstance(kind, NumericType):
+        return "8L"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"8L * coalesce(array_size({name}), 0)"
+    text = name if isinstance(kind, StringType | BinaryType) else f"string({name})"
+    return f"8L + coalesce(octet_length({text}), 0)"
+
+
 def _limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))

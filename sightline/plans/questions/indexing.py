@@ -6,13 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators.joins import lookup
 from sightline.plans.questions.collection import current_questions, export_vectors, question_vectors
 from sightline.plans.questions.similarity import NEIGHBORS, vector_searches
 from sightline.search.exact import nearest_vectors
 from sightline.search.index import VectorIndex, merge_into_index, screen_vectors
 from sightline.session import run_together
-from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
@@ -53,8 +51,7 @@ def question_search_job(spark: SparkSession, data_dir: str, output_dir: str | No
     store = Store(spark, output_dir)
     liked = current_questions(spark, data_dir, "score", "title", "embedding").where(F.col("score") > 0)
     index = store_index(export_vectors(liked, store), store)
-    found = materialize(index.search(vector_searches(spark, data_dir), NEIGHBORS))
-    titled = lookup(found, liked.select("id", "title"), ["id"], "inner")
+    titled = index.search(vector_searches(spark, data_dir), NEIGHBORS).join(liked.select("id", "title"), "id")
     answers = titled.select("query_id", "rank", "id", "title", F.col("score").alias("similarity"))
     return store["search_results"].replace(answers)
 

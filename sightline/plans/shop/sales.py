@@ -48,11 +48,6 @@ def item_and_user_fields() -> Fields:
     )
 
 
-def with_users(rows: DataFrame, data_dir: str) -> DataFrame:
-    """Add the user's columns to rows with a ``user_id``; rows without a known user stay."""
-    return lookup(rows, read_table(rows.sparkSession, data_dir, "shop_users"), ["user_id"])
-
-
 def sales_by_search_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, users and sales by status and by whether the user came from Search."""
     return item_and_user_fields().summarize(
@@ -87,9 +82,10 @@ def return_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_details_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the revenue of every order with its buyer's age, city and state, and the time it was built."""
-    orders = _revenue(read_table(spark, data_dir, "order_items"), ["order_id", "user_id"])
-    details = with_users(orders, data_dir).select(*orders.columns, "age", "city", "state")
-    return rebuild(Store(spark, output_dir)["user_details"], details)
+    items = read_table(spark, data_dir, "order_items")
+    orders = _revenue(items, ["order_id", "user_id"])
+    details = lookup(orders, read_table(spark, data_dir, "shop_users"), ["user_id"], skewed_like=items)
+    return rebuild(Store(spark, output_dir)["user_details"], details.select(*orders.columns, "age", "city", "state"))
 
 
 def order_revenue(items: DataFrame, store: Store, now: datetime | None = None) -> Served:
@@ -111,4 +107,4 @@ def _revenue(items: DataFrame, by: list[str]) -> DataFrame:
 
 def _sales_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "order_items")
-    return with_users(items, data_dir)
+    return lookup(items, read_table(spark, data_dir, "shop_users"), ["user_id"])

@@ -78,7 +78,7 @@ def expected_goals_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Train and save the goal model, then store the goal probability of every held-out shot."""
     store = Store(spark, output_dir)
     features = shot_features(spark, data_dir)
-    fitted = train_classifier(features.where(F.col("split") == "train"), "is_goal", FEATURES, positive=True)
+    fitted = train_classifier(features.where(F.col("split") == "train"), "is_goal", FEATURES, classes=(False, True))
     model = publish_model(fitted, store["expected_goals_model"])
     scored = model.predict(features.where(F.col("split") == "predict")).drop("split", "predicted_is_goal_probs")
     return store["expected_goals"].replace(scored.withColumnRenamed("probability", "goal_probability"))

@@ -24,19 +24,22 @@ from sightline.sources.tables import read_table
 PREDICTED_SEASON = 2018
 LAST_TRAINING_SEASON = PREDICTED_SEASON - 1
 
+OUTCOMES = ("loss", "win")
 SEED_CATEGORIES = ["seed", "school_ncaa", "opponent_seed", "opponent_school_ncaa"]
+SEED_FEATURES = ["season", *SEED_CATEGORIES]
 STATISTICS_FEATURES = ["season", *OWN_STATISTICS, *OPPONENT_STATISTICS, *DIFFERENCES.values()]
 
 # Most schools play only a few games, so their weights are held back more than usual.
 SCHOOL_PENALTY = 0.5
+SEED_MODEL_ITERATIONS = 20
 
 
 def train_seed_model(outcomes: DataFrame) -> Classifier:
-    return train_classifier(outcomes, "label", ["season", *SEED_CATEGORIES], "win", SCHOOL_PENALTY)
+    return train_classifier(outcomes, "label", SEED_FEATURES, OUTCOMES, SCHOOL_PENALTY, SEED_MODEL_ITERATIONS)
 
 
 def train_statistics_model(matchups: DataFrame) -> Classifier:
-    return train_classifier(matchups, "label", STATISTICS_FEATURES, "win")
+    return train_classifier(matchups, "label", STATISTICS_FEATURES, OUTCOMES)
 
 
 def weights_by_magnitude(spark: SparkSession, model: Classifier) -> DataFrame:

@@ -34,7 +34,7 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
 
 def train_purchase_model(spark: SparkSession, data_dir: str) -> Classifier:
     """The classifier, fitted to all rows of the training shards."""
-    return train_classifier(_features_of(spark, data_dir, TRAINING_SHARDS), "label", FEATURES, positive=1)
+    return train_classifier(_features_of(spark, data_dir, TRAINING_SHARDS), "label", FEATURES, classes=(0, 1))
 
 
 def predicted_totals(scored: DataFrame, by: str, k: int = 10) -> DataFrame:

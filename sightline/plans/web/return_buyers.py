@@ -1,5 +1,6 @@
 """Return buyers: can a visitor's first visit tell whether they will come back and buy?"""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,12 @@ EXTENDED_FEATURES = [
 
 def is_return_purchase() -> Column:
     """A session row with a purchase and without the mark of a first visit."""
-    return F.coalesce(F.col("totals.transactions") > 0, F.lit(False)) & F.col("totals.newvisits").isNull()
+    return (F.col("totals.transactions") > 0) & F.col("totals.newvisits").isNull()
+
+
+def visitor_label() -> Column:
+    """The label, as an aggregate of one visitor's session rows."""
+    return F.max(F.when(is_return_purchase(), 1).otherwise(0)).alias(LABEL)
 
 
 def return_buyers(sessions: DataFrame, label_end: str | None = None) -> DataFrame:
@@ -48,14 +54,13 @@ def return_buyers(sessions: DataFrame, label_end: str | None = None) -> DataFram
     return known.where(is_return_purchase()).select("fullvisitorid").distinct().withColumn(LABEL, F.lit(1))
 
 
-def basic_features(sessions: DataFrame, label_end: str | None = None) -> DataFrame:
+def basic_features(sessions: DataFrame, buyers: DataFrame) -> DataFrame:
     """Every first-visit row with its bounce flag, time on site, label and period."""
     visits = _first_visits(sessions).select("fullvisitorid", "visitid", *_engagement(), _period())
-    labelled = _with_label(visits, sessions, label_end)
-    return labelled.select("fullvisitorid", "visitid", *BASIC_FEATURES, LABEL, "period")
+    return _with_label(visits, buyers).select("fullvisitorid", "visitid", *BASIC_FEATURES, LABEL, "period")
 
 
-def extended_features(sessions: DataFrame, label_end: str | None = None) -> DataFrame:
+def extended_features(sessions: DataFrame, buyers: DataFrame) -> DataFrame:
     """First visits that have hits, with behaviour, origin, device, furthest checkout step and label.
 
     The furthest step is found within each row's list of hits, so hits are never flattened and regrouped.
@@ -66,9 +71,9 @@ def extended_features(sessions: DataFrame, label_end: str | None = None) -> Data
         lambda action: F.when(action.rlike(r"\A[0-9]{1,18}\z"), action.cast("bigint")),
     )
     with_hits = _first_visits(sessions).where(F.array_size("hits.ecommerceaction") > 0)
-    visits = with_hits.groupBy(
+    visits = with_hits.select(
         "fullvisitorid",
-        "visitid",
+        F.concat_ws("-", "fullvisitorid", "visitid").alias("unique_session_id"),
         _period(),
         *_engagement(),
         F.coalesce("totals.pageviews", F.lit(0)).alias("pageviews"),
@@ -77,14 +82,15 @@ def extended_features(sessions: DataFrame, label_end: str | None = None) -> Data
         "channelgrouping",
         "device.devicecategory",
         F.coalesce("geonetwork.country", F.lit("")).alias("country"),
-    ).agg(F.max(F.array_max(steps)).alias("latest_ecommerce_progress"))
-    session_id = F.concat_ws("-", "fullvisitorid", "visitid").alias("unique_session_id")
-    return _with_label(visits, sessions, label_end).select(session_id, "period", *EXTENDED_FEATURES, LABEL)
+        F.array_max(steps).alias("step"),
+    )
+    merged = _with_label(visits, buyers).groupBy(visits.drop("fullvisitorid", "step").columns)
+    return merged.agg(F.max("step").alias("latest_ecommerce_progress"), F.max(LABEL).alias(LABEL))
 
 
 def graded_auc(model: Classifier, features: DataFrame) -> DataFrame:
-    """The model's ROC AUC on the evaluation period, with its grade."""
-    return model.evaluate(_of_period(features, "eval")).select(
+    """The model's ROC AUC on the given rows, with its grade."""
+    return model.evaluate(features).select(
         F.lit(model.training_rows).cast("bigint").alias("train_rows"),
         F.col("scored_rows").alias("eval_rows"),
         "roc_auc",
@@ -95,18 +101,20 @@ def graded_auc(model: Classifier, features: DataFrame) -> DataFrame:
 def return_buyer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors bought on a return visit, and how many didn't."""
     sessions = read_table(spark, data_dir, "web_sessions")
-    labels = sessions.groupBy("fullvisitorid").agg(F.max(is_return_purchase().cast("int")).alias(LABEL))
+    labels = sessions.groupBy("fullvisitorid").agg(visitor_label())
     return labels.groupBy(LABEL).agg(F.count("*").alias("total_visitors"))
 
 
 def first_visit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic training table."""
-    return basic_features(read_table(spark, data_dir, "web_sessions"))
+    sessions = read_table(spark, data_dir, "web_sessions")
+    return basic_features(sessions, return_buyers(sessions))
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extended training table."""
-    return extended_features(read_table(spark, data_dir, "web_sessions"))
+    sessions = read_table(spark, data_dir, "web_sessions")
+    return extended_features(sessions, return_buyers(sessions))
 
 
 def longest_first_visits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -121,13 +129,15 @@ def longest_first_visits(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def return_buyer_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and grade the extended model, then predict for the last month's new visitors.
 
-    Stores the model, its grade and the predictions. The likeliest buyers come first.
+    Stores the known return buyers, the model, its grade and the predictions. The likeliest buyers come first.
     """
     store = Store(spark, output_dir)
-    features = session_features(spark, data_dir)
-    fitted = train_classifier(_of_period(features, "train"), LABEL, EXTENDED_FEATURES, positive=1)
+    sessions = read_table(spark, data_dir, "web_sessions")
+    buyers = store["return_buyers"].replace(return_buyers(sessions))
+    features = {period: extended_features(_of_period(sessions, period), buyers) for period in PERIODS}
+    fitted = train_classifier(features["train"], LABEL, EXTENDED_FEATURES, classes=(0, 1))
     model = publish_model(fitted, store["return_buyer_model"])
-    predictions = model.predict(_of_period(features, "predict")).select(
+    predictions = model.predict(features["predict"]).select(
         "unique_session_id",
         *EXTENDED_FEATURES,
         LABEL,
@@ -137,22 +147,25 @@ def return_buyer_job(spark: SparkSession, data_dir: str, output_dir: str | None
     stored, _ = run_together(
         spark,
         partial(store["return_buyer_predictions"].replace, predictions),
-        partial(store.save_json, return_buyer_grade=graded_auc(model, features)),
+        partial(store.save_json, return_buyer_grade=graded_auc(model, features["eval"])),
     )
     return stored.orderBy(F.desc("probability"), "unique_session_id")
 
 
 def return_buyer_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC and grade of the basic and the extended model, to show what the further features are worth."""
+    sessions = read_table(spark, data_dir, "web_sessions")
+    buyers = return_buyers(sessions)
 
-    def assess(name: str, features: DataFrame, inputs: list[str]) -> DataFrame:
-        model = train_classifier(_of_period(features, "train"), LABEL, inputs, positive=1)
-        return graded_auc(model, features).select(F.lit(name).alias("model"), "*")
+    def assess(name: str, features: Callable[[DataFrame, DataFrame], DataFrame], inputs: list[str]) -> DataFrame:
+        training, later = (features(_of_period(sessions, period), buyers) for period in ("train", "eval"))
+        model = train_classifier(training, LABEL, inputs, classes=(0, 1))
+        return graded_auc(model, later).select(F.lit(name).alias("model"), "*")
 
     basic, extended = run_together(
         spark,
-        lambda: assess("basic", first_visit_features(spark, data_dir), BASIC_FEATURES),
-        lambda: assess("extended", session_features(spark, data_dir), EXTENDED_FEATURES),
+        lambda: assess("basic", basic_features, BASIC_FEATURES),
+        lambda: assess("extended", extended_features, EXTENDED_FEATURES),
     )
     return basic.unionByName(extended)
 
@@ -173,10 +186,10 @@ def _period() -> Column:
     return holdout_split(within).alias("period")
 
 
-def _of_period(features: DataFrame, period: str) -> DataFrame:
-    return features.where(F.col("period") == period)
+def _of_period(sessions: DataFrame, period: str) -> DataFrame:
+    return sessions.where(F.col("visit_date").between(*PERIODS[period]))
 
 
-def _with_label(visits: DataFrame, sessions: DataFrame, label_end: str | None) -> DataFrame:
+def _with_label(visits: DataFrame, buyers: DataFrame) -> DataFrame:
     """Buyers are a small share of visitors, so only they are joined and everyone else gets 0."""
-    return lookup(visits, return_buyers(sessions, label_end), ["fullvisitorid"]).fillna({LABEL: 0})
+    return lookup(visits, buyers, ["fullvisitorid"]).fillna({LABEL: 0})

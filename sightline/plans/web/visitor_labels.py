@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans.web.return_buyers import LABEL, is_return_purchase
+from sightline.plans.web.return_buyers import LABEL, visitor_label
 from sightline.sources.shards import SUFFIX
 from sightline.sources.store import Store, StoredTable
 from sightline.sources.tables import read_table
@@ -24,7 +24,7 @@ def merge_delivery(labels: StoredTable, name: str, sessions: DataFrame) -> bool:
     if name in merged:
         return False
     visitors = sessions.groupBy("fullvisitorid").agg(
-        F.max(is_return_purchase().cast("int")).alias(LABEL),
+        visitor_label(),
         F.count("*").alias("sessions"),
         F.min("visit_date").alias("first_date"),
         F.max("visit_date").alias("last_date"),

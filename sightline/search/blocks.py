@@ -12,7 +12,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -23,6 +23,7 @@ from sightline.operators.sizing import broadcast_if_small, collect_if_small
 CELL = "cell"
 CELLS = "_cells"
 BLOCK_ROWS = 16_384
+SCORES_PER_STRIPE = 2**19
 
 
 class Matches(NamedTuple):
@@ -39,6 +40,12 @@ class Matcher(Protocol):
     def match(self, query_rows: np.ndarray, items: pa.Table) -> Iterator[Matches]: ...
 
 
+def stripes(query_rows: np.ndarray, item_count: int) -> Iterator[np.ndarray]:
+    """Runs of queries whose scores against all items take only a few megabytes."""
+    step = max(16, SCORES_PER_STRIPE // max(item_count, 1))
+    return (query_rows[start : start + step] for start in range(0, len(query_rows), step))
+
+
 @dataclass(frozen=True)
 class BlockSearch:
     """What to run on each pair of blocks. Results have the query key, item key, payload and ``score``.
@@ -51,10 +58,12 @@ class BlockSearch:
     item_key: Sequence[str]
     payload: Sequence[str] = ()
 
-    def run(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+    def run(self, queries: DataFrame, items: DataFrame, query_block: int = BLOCK_ROWS) -> DataFrame:
         """Send a batch that is within the broadcast limits to the items; shuffle a larger one in tiles."""
         batch = collect_if_small(queries)
-        return self.by_tiles(queries, items) if batch is None else self._by_broadcast(queries, batch, items)
+        if batch is None:
+            return self.by_tiles(queries, items, query_block)
+        return self._by_broadcast(batch, items, self._schema(queries, items))
 
     def by_tiles(self, queries: DataFrame, items: DataFrame, query_block: int = BLOCK_ROWS) -> DataFrame:
         """Cut each cell's queries and items into blocks and let every pair of blocks meet in one task.
@@ -62,36 +71,27 @@ class BlockSearch:
         A crowded cell thus becomes many tiles, and no task holds much more than two blocks.
         """
         schema = self._schema(queries, items)
+        arrow_schema = to_arrow_schema(schema)
         if CELLS in queries.columns:
-            queries = queries.withColumn(CELL, F.explode(CELLS))
+            queries = queries.withColumn("_meet", F.explode(CELLS)).drop(CELLS)
+            items = items.withColumn("_meet", F.col(CELL))
         else:
-            queries, items = queries.withColumn(CELL, F.lit(0)), items.withColumn(CELL, F.lit(0))
+            queries, items = queries.withColumn("_meet", F.lit(0)), items.withColumn("_meet", F.lit(0))
         queries, items = _with_block_counts(queries, items, query_block)
 
-        def own_block(key: Sequence[str], blocks: str) -> Column:
-            return F.pmod(F.xxhash64(*key), F.coalesce(blocks, F.lit(1)))
-
-        def every_block(blocks: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.coalesce(blocks, F.lit(1)) - 1))
-
-        def tiled(rows: DataFrame, query_block: Column, item_block: Column):
-            placed = rows.select("*", query_block.alias("_query_block"), item_block.alias("_item_block"))
-            return placed.drop("_query_blocks", "_item_blocks").groupBy(CELL, "_query_block", "_item_block")
-
         def match_tile(query_table: pa.Table, item_table: pa.Table) -> pa.Table:
-            found = []
-            if query_table.num_rows and item_table.num_rows:
-                query_table = query_table.combine_chunks()
-                query_rows = np.arange(query_table.num_rows)
-                found = self._match(self.matcher(query_table), query_table, query_rows, item_table)
-            return pa.Table.from_batches(found, to_arrow_schema(schema))
-
-        query_tiles = tiled(queries, own_block(self.query_key, "_query_blocks"), every_block("_item_blocks"))
-        item_tiles = tiled(items, every_block("_query_blocks"), own_block(self.item_key, "_item_blocks"))
+            if not query_table.num_rows or not item_table.num_rows:
+                return arrow_schema.empty_table()
+            query_table = query_table.combine_chunks()
+            found = self._match(self.matcher(query_table), query_table, np.arange(len(query_table)), item_table)
+            return pa.Table.from_batches(found, arrow_schema)
+
+        query_tiles = _tiles(queries, _own_block(self.query_key, "_query_blocks"), _every_block("_item_blocks"))
+        item_tiles = _tiles(items, _every_block("_query_blocks"), _own_block(self.item_key, "_item_blocks"))
         return query_tiles.cogroup(item_tiles).applyInArrow(match_tile, schema)
 
-    def _by_broadcast(self, queries: DataFrame, batch: pa.Table, items: DataFrame) -> DataFrame:
-        by_cell = CELLS in queries.columns
+    def _by_broadcast(self, batch: pa.Table, items: DataFrame, schema: StructType) -> DataFrame:
+        by_cell = CELLS in batch.column_names
         if by_cell:
             wanted = pc.unique(pc.list_flatten(batch[CELLS])).to_pylist()
             items = items.where(f"{CELL} IN ({', '.join(map(str, wanted)) or 'NULL'})")
@@ -105,42 +105,55 @@ class BlockSearch:
             askers = _askers_by_cell(query_table) if by_cell else None
             for item_table in map(pa.table, item_batches):
                 if askers is None:
-                    yield from self._match(matcher, query_table, np.arange(query_table.num_rows), item_table)
+                    yield from self._match(matcher, query_table, np.arange(len(query_table)), item_table)
                     continue
                 for cell, rows in _rows_by_value(item_table[CELL].to_numpy()).items():
                     yield from self._match(matcher, query_table, askers[cell], item_table.take(rows))
 
-        return items.mapInArrow(scan, self._schema(queries, items))
+        return items.mapInArrow(scan, schema)
 
     def _match(
         self, matcher: Matcher, queries: pa.Table, query_rows: np.ndarray, items: pa.Table
     ) -> Iterator[pa.RecordBatch]:
         items = items.sort_by([(name, "ascending") for name in self.item_key]).combine_chunks()
         asking, answering = queries.select(self.query_key), items.select([*self.item_key, *self.payload])
+        names = [*asking.column_names, *answering.column_names, "score"]
         for found in matcher.match(query_rows, items):
             columns = [*asking.take(found.queries).columns, *answering.take(found.items).columns, found.scores]
-            yield from pa.table(columns, [*asking.column_names, *answering.column_names, "score"]).to_batches()
+            yield from pa.table(columns, names).to_batches()
 
     def _schema(self, queries: DataFrame, items: DataFrame) -> StructType:
         columns = [queries.schema[name] for name in self.query_key]
         columns += [items.schema[name] for name in [*self.item_key, *self.payload]]
-        return StructType([*(StructField(c.name, c.dataType) for c in columns), StructField("score", DoubleType())])
+        nullable = [StructField(column.name, column.dataType) for column in columns]
+        return StructType([*nullable, StructField("score", DoubleType())])
 
 
 def _with_block_counts(queries: DataFrame, items: DataFrame, query_block: int) -> list[DataFrame]:
     """Tell the rows of crowded cells, on both sides, into how many blocks each side of their cell is cut."""
-    sides = queries.select(CELL, F.lit(True).alias("asks")).union(items.select(CELL, F.lit(False)))
-    blocks = sides.groupBy(CELL).agg(
-        F.ceil(F.count_if("asks") / query_block).alias("_query_blocks"),
-        F.ceil(F.count_if(~F.col("asks")) / BLOCK_ROWS).alias("_item_blocks"),
-    )
-    crowded = blocks.where(F.greatest("_query_blocks", "_item_blocks") > 1).withColumns(
-        {side: F.greatest(side, F.lit(1)) for side in ("_query_blocks", "_item_blocks")}
+    sides = queries.select("_meet", F.lit(True).alias("asks")).union(items.select("_meet", F.lit(False)))
+    blocks = sides.groupBy("_meet").agg(
+        (1 + F.floor(F.count_if("asks") / query_block)).alias("_query_blocks"),
+        (1 + F.floor(F.count_if(~F.col("asks")) / BLOCK_ROWS)).alias("_item_blocks"),
     )
+    crowded = blocks.where(F.greatest("_query_blocks", "_item_blocks") > 1)
     shared = broadcast_if_small(crowded)
     if shared is None:
-        return [lookup(rows, crowded, [CELL]) for rows in (queries, items)]
-    return [rows.join(shared, CELL, "left") for rows in (queries, items)]
+        return [lookup(rows, crowded, ["_meet"]) for rows in (queries, items)]
+    return [rows.join(shared, "_meet", "left") for rows in (queries, items)]
+
+
+def _own_block(key: Sequence[str], blocks: str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.coalesce(blocks, F.lit(1)))
+
+
+def _every_block(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(blocks, F.lit(1)) - 1))
+
+
+def _tiles(rows: DataFrame, query_block: Column, item_block: Column) -> GroupedData:
+    placed = rows.select("*", query_block.alias("_query_block"), item_block.alias("_item_block"))
+    return placed.drop("_query_blocks", "_item_blocks").groupBy("_meet", "_query_block", "_item_block")
 
 
 def _askers_by_cell(queries: pa.Table) -> dict[int, np.ndarray]:

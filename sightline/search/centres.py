@@ -1,51 +1,75 @@
 """K-means for vectors, sized for an index's many thousands of cells.
 
-MLlib's version can't start from given centres and is slow to seed so many. Here a bounded sample gives the
-start, and each pass over the table is a matrix product per task followed by a sum per centre.
+MLlib's version can't start from given centres and is slow to seed so many. Here a weighted sample of bounded
+size gives the start, and each pass over the table is a matrix product per task followed by a sum per centre.
+Rows have a unique ``id`` and a valid ``embedding``.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.vectors import from_matrix, to_matrix
-from sightline.search.matchers import stripes
+from sightline.functions.splits import uniform_draw
+from sightline.functions.vectors import from_matrix, squared_lengths, to_matrix
+from sightline.search.blocks import stripes
 from sightline.sources.scratch import materialize
 
 SAMPLE_PER_CENTRE = 64
 MAX_SAMPLE_VALUES = 2**24
 MAX_SAMPLE_DISTANCES = 2**27
-MAX_SPREAD_CENTRES = 256
-SAMPLE_PASSES = 12
+SPREAD_SEEDS = 128
+SAMPLE_PASSES = 10
 TABLE_PASSES = 10
 SETTLED_GAIN = 0.02
+CLUSTERING_STARTS = 4
 
 
-def learn_centres(
-    vectors: DataFrame, row_count: int, dimension: int, k: int, *, settle: bool = False, seed: int = 42
-) -> np.ndarray:
-    """Up to ``k`` distinct centres for the valid vectors in column ``embedding``.
+@dataclass(frozen=True)
+class Collection:
+    """Vectors that are cheap to read again, with the two totals that sampling them needs."""
 
-    The centres are first fitted to a sample of bounded size. They are then improved by passes in Spark:
-    over all vectors if ``settle`` is set, else over a larger sample if the first was too thin for ``k``.
+    rows: DataFrame
+    dimension: int
+    count: int
+    total_magnitude: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, dimension: int) -> "Collection":
+        return cls(rows, dimension, *rows.agg(F.count("*"), F.sum(_magnitude())).first())
+
+    def sample(self, size: int, seed: int) -> DataFrame:
+        """About ``size`` rows, chosen by id, with the ``weight`` that each stands for.
+
+        Long vectors are drawn more often (Bachem et al., 2018), so that a few far outliers aren't missed.
+        """
+        chance = F.lit(1.0)
+        if size < self.count:
+            share = (1 / self.count + _magnitude() / (self.total_magnitude or 1)) / 2
+            chance = F.least(chance, size * share)
+        drawn = self.rows.where(uniform_draw(F.col("id"), seed) < chance)
+        return drawn.select("id", "embedding", (1 / chance).alias("weight"))
+
+
+def learn_centres(vectors: Collection, k: int, starts: int = 1, seed: int = 42) -> np.ndarray:
+    """Up to ``k`` distinct centres, which depend on neither the order nor the partitioning of the rows.
+
+    They are fitted to a sample of bounded size. If that bound leaves too few vectors per centre, passes in
+    Spark over a larger sample improve them.
     """
-    if not row_count:
-        return np.empty((0, dimension))
+    if not vectors.count:
+        return np.empty((0, vectors.dimension))
     wanted = SAMPLE_PER_CENTRE * k
-    affordable = min(MAX_SAMPLE_VALUES // dimension, max(k, MAX_SAMPLE_DISTANCES // k))
-    size = min(wanted, affordable)
-    embeddings = vectors.select("embedding")
-    sample = to_matrix(embeddings.sample(min(1.0, size / row_count), seed).limit(2 * size).toArrow()[0])
+    size = min(wanted, MAX_SAMPLE_VALUES // vectors.dimension, max(k, MAX_SAMPLE_DISTANCES // k))
+    sample = vectors.sample(size, seed).limit(2 * size).toArrow().sort_by("id")
+    points, weights = to_matrix(sample["embedding"]), sample["weight"].to_numpy()
     random = np.random.default_rng(seed)
-    fits = (_fit_sample(sample, k, random) for _ in range(4 if settle else 1))
-    centres, _ = min(fits, key=lambda fit: fit[1])
-    if settle:
-        centres = _improve(embeddings, centres)
-    elif affordable < min(wanted, row_count):
-        centres = _improve(materialize(embeddings.sample(min(1.0, wanted / row_count), seed)), centres)
+    centres, _ = min((_fit_sample(points, weights, k, random) for _ in range(starts)), key=lambda fit: fit[1])
+    if size < min(wanted, vectors.count):
+        centres = _settle(materialize(vectors.sample(wanted, seed)), centres)[1]
     return np.unique(centres, axis=0)
 
 
@@ -61,95 +85,103 @@ def nearest_centre(spark: SparkSession, vector: Column, centres: np.ndarray) ->
 
 
 def cluster_vectors(vectors: DataFrame, dimension: int, k: int, seed: int = 42) -> DataFrame:
-    """Replace the valid ``embedding`` by its ``cluster_id``, from 1, and ``distance`` to that cluster's mean."""
+    """Replace each ``embedding`` by its ``cluster_id``, from 1, and its ``distance`` to that cluster's mean."""
     vectors = materialize(vectors)
-    centres = learn_centres(vectors, vectors.count(), dimension, k, settle=True, seed=seed)
-    means, _, _ = _member_means(vectors, centres)
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, means))
+    start = learn_centres(Collection.of(vectors, dimension), k, CLUSTERING_STARTS, seed)
+    shared = vectors.sparkSession.sparkContext.broadcast(_settle(vectors.withColumn("weight", F.lit(1.0)), start))
 
     @F.arrow_udf("struct<cluster_id: int, distance: double>")
     def membership(embeddings: pa.Array) -> pa.Array:
         points, (centres, means) = to_matrix(embeddings), shared.value
         clusters = _assign(points, centres)
-        distances = np.linalg.norm(points - means[clusters], axis=1)
+        distances = np.sqrt(squared_lengths(points - means[clusters]))
         return pa.StructArray.from_arrays([np.int32(clusters + 1), distances], ["cluster_id", "distance"])
 
     placed = vectors.withColumn("_member", membership("embedding"))
     return placed.select(*vectors.drop("embedding").columns, "_member.*")
 
 
-def _improve(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    for _ in range(TABLE_PASSES):
-        centres, cost, gain = _member_means(vectors, centres)
-        if gain <= SETTLED_GAIN * cost:
+def _magnitude() -> Column:
+    """The square of a vector's largest element: a cheap stand-in for its squared length."""
+    return F.pow(F.greatest(F.array_max("embedding"), -F.array_min("embedding")), 2)
+
+
+def _settle(vectors: DataFrame, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centres that a further pass would hardly improve, and the means of the vectors nearest to each."""
+    centres = means = start
+    for _ in range(TABLE_PASSES if len(start) else 0):
+        centres = means
+        totals = _totals_by_centre(vectors, centres)
+        members, cost = totals[:, :1], totals[:, 1].sum()
+        moves = totals[:, 2:] / np.maximum(members, 1)
+        means = centres + moves
+        if (members * moves**2).sum() <= SETTLED_GAIN * cost:
             break
-    return centres
+    return centres, means
 
 
-def _member_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """One pass: each centre's members' mean, the sum of squared distances, and what moving there saves."""
-    if not len(centres):
-        return centres, 0.0, 0.0
+def _totals_by_centre(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the weighted sums over its members of 1, their squared distance and their offset from it."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    shape = (len(centres), 2 + centres.shape[1])
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        totals = np.zeros((len(known), 2 + known.shape[1]))
+        totals = np.zeros(shape)
         for batch in batches:
-            points = to_matrix(batch[0])
-            cells = _assign(points, known)
-            gaps = points - known[cells]
-            squared = np.einsum("ij,ij->i", gaps, gaps)
-            totals += _sums_by_cell(np.column_stack([np.ones(len(gaps)), squared, gaps]), cells, len(known))
+            points = to_matrix(batch["embedding"])
+            cells = _assign(points, shared.value)
+            offsets = points - shared.value[cells]
+            terms = np.column_stack([np.ones(len(points)), squared_lengths(offsets), offsets])
+            totals += _sums_by_cell(terms, batch["weight"].to_numpy(), cells, len(totals))
         used = np.flatnonzero(totals[:, 0])
         yield pa.record_batch({"cell": used, "totals": from_matrix(totals[used])})
 
-    parts = vectors.select("embedding").mapInArrow(task_totals, "cell bigint, totals array<double>")
+    parts = vectors.select("embedding", "weight").mapInArrow(task_totals, "cell bigint, totals array<double>")
     entries = parts.select("cell", F.posexplode("totals").alias("place", "amount"))
-    cell, place, amount = (c.to_numpy() for c in entries.groupBy("cell", "place").sum("amount").toArrow().columns)
-    totals = np.zeros((len(centres), 2 + centres.shape[1]))
-    totals[cell, place] = amount
-    members = totals[:, :1]
-    moves = totals[:, 2:] / np.maximum(members, 1)
-    return centres + moves, totals[:, 1].sum(), (members * moves**2).sum()
-
-
-def _fit_sample(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, float]:
-    if k <= MAX_SPREAD_CENTRES:
-        centres = _spread_seeds(points, k, random)
-    else:
-        centres = random.permutation(np.unique(points, axis=0))[:k]
-    cells = np.zeros(len(points), int)
-    for _ in range(SAMPLE_PASSES if len(points) * len(centres) <= 2 * MAX_SAMPLE_DISTANCES else 0):
+    summed = entries.groupBy("cell", "place").agg(F.sum("amount").alias("amount")).toArrow()
+    totals = np.zeros(shape)
+    totals[summed["cell"].to_numpy(), summed["place"].to_numpy()] = summed["amount"].to_numpy()
+    return totals
+
+
+def _fit_sample(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[np.ndarray, float]:
+    """Centres of the sample and their cost. Seeds beyond the first few follow density, which keeps cells even."""
+    spread = _spread_seeds(points, weights, min(k, SPREAD_SEEDS), random)
+    candidates = np.append(spread, random.permutation(len(points)))
+    _, first_of_each = np.unique(points[candidates], axis=0, return_index=True)
+    centres, cells = points[candidates[np.sort(first_of_each)[:k]]], np.zeros(len(points), int)
+    for _ in range(SAMPLE_PASSES if k * k <= MAX_SAMPLE_DISTANCES else 0):
         cells = _assign(points, centres)
-        members = np.bincount(cells, minlength=len(centres))[:, None]
-        means = _sums_by_cell(points, cells, len(centres)) / np.maximum(members, 1)
+        members = np.bincount(cells, weights, len(centres))[:, None]
+        means = _sums_by_cell(points, weights, cells, len(centres)) / np.maximum(members, 1)
         centres = np.where(members > 0, means, centres)
-    return centres, ((points - centres[cells]) ** 2).sum()
+    return centres, weights @ squared_lengths(points - centres[cells])
 
 
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Seeds drawn by squared distance from those before, the better of two draws each (k-means++)."""
-    squares = np.einsum("ij,ij->i", points, points)
-    seeds = [random.integers(len(points))]
-    nearest = ((points - points[seeds[0]]) ** 2).sum(axis=1)
-    while len(seeds) < k and nearest.sum() > 1e-12 * squares.sum():
-        draws = random.choice(len(points), 2, p=nearest / nearest.sum())
+def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
+    """Rows drawn by squared distance from those before, the better of two draws each (k-means++)."""
+    squares, seeds = squared_lengths(points), [random.integers(len(points))]
+    nearest = squared_lengths(points - points[seeds[0]])
+    while len(seeds) < k and nearest.any():
+        draws = random.choice(len(points), 2, p=weights * nearest / (weights @ nearest))
         after = np.clip(squares[draws, None] + squares - 2 * points[draws] @ points.T, 0, nearest)
-        better = after.sum(axis=1).argmin()
+        after[[0, 1], draws] = 0
+        better = (after @ weights).argmin()
         seeds.append(draws[better])
         nearest = after[better]
-    return points[seeds]
+    return seeds
 
 
 def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares = np.einsum("ij,ij->i", centres, centres) / 2
-    cells = np.empty(len(points), int)
+    half_squares, cells = squared_lengths(centres) / 2, np.empty(len(points), int)
     for rows in stripes(np.arange(len(points)), len(centres)):
-        cells[rows] = (points[rows] @ centres.T - half_squares).argmax(axis=1)
+        closeness = points[rows] @ centres.T
+        closeness -= half_squares
+        cells[rows] = closeness.argmax(axis=1)
     return cells
 
 
-def _sums_by_cell(values: np.ndarray, cells: np.ndarray, cell_count: int) -> np.ndarray:
-    places = cells[:, None] * values.shape[1] + np.arange(values.shape[1])
-    return np.bincount(places.ravel(), values.ravel(), cell_count * values.shape[1]).reshape(cell_count, -1)
+def _sums_by_cell(values: np.ndarray, weights: np.ndarray, cells: np.ndarray, cell_count: int) -> np.ndarray:
+    return np.column_stack([np.bincount(cells, column * weights, cell_count) for column in values.T])

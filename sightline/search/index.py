@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from sightline.functions.vectors import direction, from_matrix, to_matrix, unit_rows, vector_defect
 from sightline.operators.ranking import latest
-from sightline.search.blocks import CELL, CELLS
-from sightline.search.centres import learn_centres, nearest_centre
+from sightline.search.blocks import CELL, CELLS, stripes
+from sightline.search.centres import Collection, learn_centres, nearest_centre
 from sightline.search.exact import METRICS, Side, nearest_vectors
-from sightline.search.matchers import stripes
 from sightline.sources.filesystem import Location
 from sightline.sources.scratch import materialize
 from sightline.sources.store import StoredTable
@@ -59,9 +58,8 @@ class VectorIndex:
         if metric not in METRICS:
             raise ValueError(f"the metric must be one of {METRICS}, not {metric!r}")
         vectors = materialize(vectors)
-        count = vectors.count()
-        points = vectors.select(_position(metric).alias("embedding"))
-        centres = learn_centres(points, count, dimension, cells or default_cell_count(count, dimension))
+        points = Collection.of(vectors.select("id", _position(metric).alias("embedding")), dimension)
+        centres = learn_centres(points, cells or default_cell_count(points.count, dimension))
         return cls(_placed(vectors, centres, metric), centres, metric)
 
     @classmethod
@@ -87,6 +85,11 @@ class VectorIndex:
     def size(self) -> int:
         return int(self.cell_sizes.sum())
 
+    @property
+    def _headings(self) -> np.ndarray:
+        """Vectors whose dot product with a query tells how well it will score in each cell."""
+        return unit_rows(self.centres) if self.metric == "cosine" else self.centres
+
     def materialized(self) -> "VectorIndex":
         """The same index with its cells assigned once, for searching it without storing it by name."""
         return replace(self, vectors=materialize(self.vectors))
@@ -118,14 +121,14 @@ class VectorIndex:
 
     def route(self, queries: Side, candidates: Column) -> Side:
         """The queries with the ``cells`` that each should read."""
-        shared = queries.rows.sparkSession.sparkContext.broadcast((unit_rows(self.centres), self.cell_sizes))
+        shared = queries.rows.sparkSession.sparkContext.broadcast((self._headings, self.cell_sizes))
 
         @F.arrow_udf("array<int>")
         def chosen_cells(vectors: pa.Array, budgets: pa.Array) -> pa.Array:
-            (directions, sizes), points, budgets = shared.value, to_matrix(vectors), budgets.to_numpy()
+            (headings, sizes), points, budgets = shared.value, to_matrix(vectors), budgets.to_numpy()
             lists = []
             for rows in stripes(np.arange(len(points)), len(sizes)):
-                chosen = (_seen_before(points[rows], directions, sizes) < budgets[rows, None]) & (sizes > 0)
+                chosen = (_seen_before(points[rows], headings, sizes) < budgets[rows, None]) & (sizes > 0)
                 offsets = np.append(0, np.cumsum(chosen.sum(axis=1))).astype(np.int32)
                 lists.append(pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1].astype(np.int32)))
             return pa.concat_arrays(lists)
@@ -141,7 +144,7 @@ class VectorIndex:
             pa.table({"trial": np.arange(len(trials)), "vector": trials})
         )
         truth = nearest_vectors(Side(numbered, ["trial"], "vector"), self.items([CELL]), k, self.metric).toArrow()
-        seen = _seen_before(to_matrix(trials), unit_rows(self.centres), self.cell_sizes)
+        seen = _seen_before(to_matrix(trials), self._headings, self.cell_sizes)
         needed = seen[truth["trial"].to_numpy(), truth[CELL].to_numpy()]
         return max(k, int(np.quantile(needed, recall, method="higher")) + 1)
 
@@ -178,9 +181,9 @@ def _placed(vectors: DataFrame, centres: np.ndarray, metric: str) -> DataFrame:
     return vectors.withColumn(CELL, nearest_centre(vectors.sparkSession, _position(metric), centres))
 
 
-def _seen_before(queries: np.ndarray, directions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _seen_before(queries: np.ndarray, headings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each query and cell, the number of vectors in the cells that the query prefers to it."""
-    preference = np.argsort(-(queries @ directions.T), axis=1)
+    preference = np.argsort(-(queries @ headings.T), axis=1)
     ordered = sizes[preference]
     seen = np.empty_like(ordered)
     np.put_along_axis(seen, preference, np.cumsum(ordered, axis=1) - ordered, axis=1)

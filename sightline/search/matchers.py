@@ -8,20 +8,13 @@ import pyarrow.compute as pc
 
 from sightline.functions.text import WordCounts, count_words
 from sightline.functions.vectors import to_matrix, unit_rows
-from sightline.search.blocks import Matches
+from sightline.search.blocks import Matches, stripes
 
 QUERY = "_query"
 ITEM = "_item"
 
 # Scores that agree to nine places tie, so that rounding noise never decides an order.
 TIE_SCALE = 1e9
-SCORES_PER_STRIPE = 2**19
-
-
-def stripes(query_rows: np.ndarray, item_count: int) -> Iterator[np.ndarray]:
-    """Runs of queries whose scores against all items stay within the processor's cache."""
-    step = max(16, SCORES_PER_STRIPE // max(item_count, 1))
-    return (query_rows[start : start + step] for start in range(0, len(query_rows), step))
 
 
 class Leaders:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from sightline.functions.vectors import from_matrix, to_matrix, unit_rows
 from sightline.operators.joins import lookup
 from sightline.operators.sizing import broadcast_if_small
-from sightline.search.blocks import BlockSearch, Matches
-from sightline.search.matchers import ITEM, QUERY, stripes
+from sightline.search.blocks import BlockSearch, Matches, stripes
+from sightline.search.matchers import ITEM, QUERY
 from sightline.sources.scratch import materialize
 
+MATRIX_TILE_ROWS = 256
 BUCKET_ROWS = 2048
 BLOCKS_FROM_BUCKETS = 2
 SINGLE_PRECISION_SLACK = 1e-4
@@ -27,7 +28,7 @@ def cosine_table(vectors: DataFrame, key: str) -> DataFrame:
     """
     first = vectors.select(F.col(key).alias(f"{key}_a"), F.col("embedding").alias(QUERY))
     second = vectors.select(F.col(key).alias(f"{key}_b"), F.col("embedding").alias(ITEM))
-    matrix = BlockSearch(_CosineMatcher, [f"{key}_a"], [f"{key}_b"]).run(first, second)
+    matrix = BlockSearch(_CosineMatcher, [f"{key}_a"], [f"{key}_b"]).run(first, second, MATRIX_TILE_ROWS)
     return matrix.withColumnRenamed("score", "cosine")
 
 

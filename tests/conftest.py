@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sightline.session import build_session
-from tests.support import LARGE_INPUT_PLANS, sample_dir, settings
+from sightline.sources.tables import SCHEMAS
+from tests.rough_tables import rough_tables
+from tests.support import LARGE_INPUT_PLANS, sample_dir, settings, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -35,6 +37,16 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return sample_dir(request.config.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_tables(seed=0))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
 @pytest.fixture(params=["small_input_plans", "large_input_plans"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once with the plans for small inputs and once with those for large ones."""

@@ -154,7 +154,8 @@ def test_a_chain_takes_each_value_from_the_latest_reply_that_holds_it(spark, tmp
         entry(9, "entities", {"entities": []}, request=3),
         entry(10, "ocr", recognised("no request"), request=None),
     ]
-    whole, bare = records(logs.text_chain_job(spark, write_tables(tmp_path, service_logs=entries), tmp_path), "request_id")
+    tables = write_tables(tmp_path, service_logs=entries)
+    whole, bare = records(logs.text_chain_job(spark, tables, tmp_path), "request_id")
     assert (whole["ocr_text"], whole["translated_text"], whole["entity_count"]) == ('say "hi"\n', "", 2)
     assert json.loads(whole["translation_request"])["q"] == 'say "hi"\n'
     assert json.loads(whole["entity_request"])["document"]["content"] == ""

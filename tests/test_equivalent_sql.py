@@ -1,23 +1,24 @@
 """Every report and job that has a DuckDB version returns the same rows as that version."""
 
-from pathlib import Path
-
 import pytest
 
 from sightline.cli import commands
 from sightline.plans import equivalent_sql
-from tests.support import LARGE_INPUT_PLANS, assert_same_rows, sample_dir, settings, sql
+from tests.support import LARGE_INPUT_PLANS, assert_same_rows, settings, sql
 
 STATED_IN_SQL = [pytest.param(query, id=name) for name, query in commands().items() if equivalent_sql(query)]
 
+pytestmark = pytest.mark.parametrize("query", STATED_IN_SQL)
+
 
-@pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_matches_its_sql(spark, data_dir, query):
+def test_on_the_sample_tables(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), sql(data_dir, equivalent_sql(query)))
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_matches_its_sql_on_rough_tables_with_the_plans_for_large_inputs(spark, query):
-    tables = sample_dir("odd") if Path(sample_dir("odd")).exists() else sample_dir("sf0.001")
+def test_on_rough_tables_with_the_plans_for_large_inputs(spark, rough_dir, query):
     with settings(spark, LARGE_INPUT_PLANS):
-        assert_same_rows(query(spark, tables), sql(tables, equivalent_sql(query)))
+        assert_same_rows(query(spark, rough_dir), sql(rough_dir, equivalent_sql(query)))
+
+
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_same_rows(query(spark, empty_dir), sql(empty_dir, equivalent_sql(query)))

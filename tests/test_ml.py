@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.ml.encoding import INLINE_CATEGORIES, fit_encoding
-from sightline.ml.linear import NEWTON_MAX_INPUTS, train_classifier, train_regressor, with_metrics
+from sightline.ml.linear import NARROW_MODEL_WIDTH, train_classifier, train_regressor, with_metrics
 from sightline.ml.metrics import classification_metrics, estimated_roc_auc, grade_auc, regression_metrics
 from sightline.ml.registry import load_model, publish_model
 from sightline.ml.segments import train_segmentation
@@ -39,7 +39,7 @@ def test_a_model_keeps_the_most_frequent_categories_within_its_size(spark):
     assert fit_encoding(rows, ["name"], max_categories=2).categories == {"name": ["a", "c"]}
 
 
-@pytest.mark.parametrize("categories", [3, NEWTON_MAX_INPUTS + 1])
+@pytest.mark.parametrize("categories", [3, NARROW_MODEL_WIDTH + 1])
 def test_one_categorical_feature_predicts_each_category_rate(spark, categories):
     rates = {f"c{number}" if number else None: (1 + number % 4) / 5 for number in range(categories)}
     rows = [(name, "win" if draw < 50 * rate else "loss") for name, rate in rates.items() for draw in range(50)]

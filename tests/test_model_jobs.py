@@ -154,7 +154,8 @@ def test_return_buyer_models_reach_the_likeliest_fits_auc(spark, data_dir):
 
 
 def test_a_label_end_hides_later_purchases(spark, tmp_path):
-    visits = [{"fullvisitorid": day, "visit_date": day, "totals": {"transactions": 1}} for day in ("20170101", "20170701")]
+    days = ["20170101", "20170701"]
+    visits = [{"fullvisitorid": day, "visit_date": day, "totals": {"transactions": 1}} for day in days]
     sessions = read_table(spark, write_tables(tmp_path, web_sessions=visits), "web_sessions")
     assert tuples(return_buyers(sessions, label_end="20170430")) == [("20170101", 1)]
 
@@ -162,7 +163,8 @@ def test_a_label_end_hides_later_purchases(spark, tmp_path):
 def least_squares_fares(data_dir, name):
     table = {"basic": trips.trip_features, "geo": trips.trip_geo_features}[name]
     features = stated(data_dir, table).merge(stated(data_dir, trips.trip_hash_split)).sort_values("trip_id")
-    training, held_out = features[features.bucket % 2 == 1].dropna(subset="total_fare"), features[features.bucket % 2 == 0]
+    is_odd = features.bucket % 2 == 1
+    training, held_out = features[is_odd].dropna(subset="total_fare"), features[~is_odd]
     known, asked = design_matrices(training, held_out, numeric=FARE_NUMBERS[name], categorical=["dayofweek"])
     return training, held_out.assign(expected=asked @ np.linalg.lstsq(known, training.total_fare)[0])
 
@@ -227,7 +229,8 @@ def test_statistics_job_and_weights_match_the_likeliest_fit(spark, data_dir, tmp
     expected = likeliest_chances(training, wins, stored, numeric=STATISTICS_FEATURES)
     assert np.abs(stored.win_probability - expected).mean() < 0.01
 
-    weights = result(tournament.stats_model_weights(spark, data_dir)).sort_values("rank").set_index("processed_input").weight
+    ranked = result(tournament.stats_model_weights(spark, data_dir)).sort_values("rank")
+    weights = ranked.set_index("processed_input").weight
     numbers = training[STATISTICS_FEATURES].astype(float)
     log_odds = weights["intercept"] + numbers.fillna(numbers.mean()) @ weights[STATISTICS_FEATURES]
     assert len(weights) == 20 and weights.abs().is_monotonic_decreasing
@@ -240,7 +243,8 @@ def test_expected_goals_match_the_likeliest_fit(spark, data_dir):
     scored = result(soccer.expected_goals_job(spark, data_dir))
     inputs = {"numeric": ["shot_distance", "shot_angle"], "categorical": ["shot_type"]}
     assert sorted(scored.id) == sorted(shots[shots.split == "predict"].id)
-    assert np.abs(scored.goal_probability - likeliest_chances(training, training.is_goal, scored, **inputs)).mean() < 0.003
+    expected = likeliest_chances(training, training.is_goal, scored, **inputs)
+    assert np.abs(scored.goal_probability - expected).mean() < 0.003
 
 
 def standardised(values, known):

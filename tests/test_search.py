@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.search import blocks
-from sightline.search.centres import cluster_vectors
+from sightline.search.centres import Collection, cluster_vectors, learn_centres
 from sightline.search.exact import Side, nearest_texts, nearest_vectors
 from sightline.search.index import VectorIndex, merge_into_index
 from sightline.search.neighbors import nearest_neighbors, vote_by_neighbors
@@ -72,8 +72,8 @@ def test_word_search_equals_brute_force(spark, any_size):
         Side(local_table(spark, enumerate(texts), "id int, text string"), ["id"], "text"),
         4,
     )
-    expected = [(q, rank, i, texts[i], pytest.approx(scores[q, i])) for q, rank, i in ranking(scores, 4) if scores[q, i]]
-    assert tuples(found) == expected
+    matches = [(q, rank, i) for q, rank, i in ranking(scores, 4) if scores[q, i]]
+    assert tuples(found) == [(q, rank, i, texts[i], pytest.approx(scores[q, i])) for q, rank, i in matches]
 
 
 @pytest.mark.parametrize("metric", ["dot", "cosine"])
@@ -158,12 +158,34 @@ def test_similar_pairs_are_true_distinct_and_nearly_complete(spark, any_size, bu
 
 def test_clusters_find_separate_groups_and_report_the_distance_to_their_mean(spark):
     items = clustered(3000, spread=0.02)
-    _, clusters, distances = map(np.array, zip(*tuples(cluster_vectors(table(spark, items), DIMENSION, 20)), strict=True))
+    found = tuples(cluster_vectors(table(spark, items), DIMENSION, 20))
+    _, clusters, distances = map(np.array, zip(*found, strict=True))
     assert set(clusters) == set(range(1, 21)) and distances.max() < 0.1
     means = np.array([items[clusters == cluster].mean(axis=0) for cluster in range(1, 21)])
     assert np.allclose(distances, np.linalg.norm(items - means[clusters - 1], axis=1))
 
 
+def test_centres_ignore_row_order_and_notice_rare_far_outliers(spark):
+    items = clustered(4000)
+    items[:3] *= 1000
+    rows = table(spark, items)
+    centres = learn_centres(Collection.of(rows, DIMENSION), 8)
+    assert np.array_equal(centres, learn_centres(Collection.of(rows.repartition(3), DIMENSION), 8))
+    assert all(np.linalg.norm(centres - outlier, axis=1).min() < 1 for outlier in items[:3])
+
+
+def test_passes_in_spark_make_up_for_a_thin_sample(spark, monkeypatch):
+    items = clustered(4000)
+
+    def spread():
+        found = learn_centres(Collection.of(table(spark, items), DIMENSION), 40)
+        return ((items[:, None] - found) ** 2).sum(axis=2).min(axis=1).sum()
+
+    ample = spread()
+    monkeypatch.setattr("sightline.search.centres.MAX_SAMPLE_DISTANCES", 40 * 120)
+    assert spread() < 1.15 * ample
+
+
 def test_fewer_distinct_vectors_than_clusters(spark):
     copies = table(spark, [[1.0, 0.0]] * 5 + [[0.0, 0.0]])
     assert tuples(cluster_vectors(copies, 2, 24)) == [*((key, 2, 0) for key in range(5)), (5, 1, 0)]

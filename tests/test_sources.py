@@ -28,7 +28,7 @@ def test_replacing_a_table_leaves_earlier_readers_undisturbed(spark, tmp_path):
 def test_a_write_that_stops_midway_leaves_the_older_table(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     for write in (table.replace, lambda rows: table.upsert(rows, ["id"])):
         with pytest.raises(PySparkException):
             write(failing)
