@@ -141,7 +141,7 @@ def train_classifier(
     outcome = F.col(label)
     labelled = rows.where(outcome.isNotNull())
     classes = list(classes or (row[0] for row in labelled.select(label).distinct().orderBy(label).take(3)))
-    problem = f"the training rows must hold both of two values of {label}, and no third: {classes}"
+    problem = f"the training rows must hold both classes of {label!r} and no other value; the classes are {classes}"
     if len(classes) != 2:
         raise ValueError(problem)
     patterns = labelled.groupBy(*features).agg(

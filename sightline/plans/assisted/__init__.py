@@ -1,7 +1,7 @@
 """Jobs whose results come from a model that the caller supplies: text, embeddings and media analysis."""
 
 from sightline.plans.assisted.embeddings import embedding_job
-from sightline.plans.assisted.language import generation_job
+from sightline.plans.assisted.language import chat_reply_job, generation_job
 from sightline.plans.assisted.media import image_annotation_job, media_description_job
 
-__all__ = ["embedding_job", "generation_job", "image_annotation_job", "media_description_job"]
+__all__ = ["chat_reply_job", "embedding_job", "generation_job", "image_annotation_job", "media_description_job"]

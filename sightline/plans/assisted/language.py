@@ -1,15 +1,16 @@
 """Generating text for a table of prompts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.text import fill
-from sightline.operators.inference import Model, call_model_once_per_input
+from sightline.operators.inference import Model, call_model, call_model_once_per_input
 from sightline.plans.documents.ingest import page_texts
 from sightline.plans.documents.retrieval import search_chunks
+from sightline.plans.logs.conversations import chat_histories
 from sightline.prompts.grounding import TEXT_PROMPT, assemble_context, grounded_prompts
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
@@ -30,7 +31,7 @@ def generation_job(
 ) -> DataFrame:
     """Store a language model's reply to every task on every search and page: by default answers and summaries.
 
-    A task is a name and a prompt template, so code, chat or campaign text is one more entry. Search
+    A task is a name and a prompt template, so code or campaign text is one more entry. Search
     templates may use ``query_text`` and the retrieved ``context_text``, page templates ``page_text``.
     """
     searches = read_table(spark, data_dir, "search_queries")
@@ -47,5 +48,24 @@ def generation_job(
     return Store(spark, output_dir)["generated_texts"].replace(replies)
 
 
+def chat_reply_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: Model,
+    examples: Sequence[tuple[str, str]] = (),
+    max_turns: int | None = None,
+) -> DataFrame:
+    """Store a chat model's reply to every user turn of the logged conversations.
+
+    The model receives each turn as a mapping of ``context``, ``history`` and ``message``.
+    """
+    chats = chat_histories(spark, data_dir, examples, max_turns).select(
+        "conv_id", "position", "message", F.struct("context", "history", "message").alias("chat")
+    )
+    return Store(spark, output_dir)["chat_replies"].replace(call_model(chats, "chat", model).drop("chat"))
+
+
 def _task(prompted: DataFrame, task: str, subject: Column) -> DataFrame:
     return prompted.select(F.lit(task).alias("task"), subject.alias("subject"), "prompt")

@@ -1,14 +1,16 @@
 """Extracted document pages and their images: ingestion, retrieval and prompts."""
 
-from sightline.plans.documents.answers import codebase_bundle_job, multimodal_rag_job, text_rag_job
+from sightline.plans.documents.answers import codebase_bundle_job, multimodal_rag_job, source_tree_job, text_rag_job
 from sightline.plans.documents.entities import entity_mentions
 from sightline.plans.documents.ingest import document_ingest_job, image_catalog
 from sightline.plans.documents.pictures import annotation_requests, image_files_job, inspection_request_job
 from sightline.plans.documents.retrieval import (
     search_chunks,
+    search_citations,
     search_images_by_image,
     search_images_by_text,
     search_pages,
+    search_stored_vectors,
 )
 
 __all__ = [
@@ -21,8 +23,11 @@ __all__ = [
     "inspection_request_job",
     "multimodal_rag_job",
     "search_chunks",
+    "search_citations",
     "search_images_by_image",
     "search_images_by_text",
     "search_pages",
+    "search_stored_vectors",
+    "source_tree_job",
     "text_rag_job",
 ]

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.operators.inference import Model, call_model
 from sightline.plans.documents.retrieval import search_captions, search_chunks
@@ -15,6 +16,7 @@ from sightline.prompts.grounding import (
     grounded_prompts,
 )
 from sightline.session import run_together
+from sightline.sources.files import read_files
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import read_table
@@ -77,8 +79,29 @@ def codebase_bundle_job(
 
     Stores the bundles, and one prompt per bundle that asks ``question``, with the ``model``'s reply if any.
     """
-    store = Store(spark, output_dir)
-    bundles = store["code_bundles"].replace(bundle_files(read_table(spark, data_dir, "doc_pages")))
+    return _publish_bundles(read_table(spark, data_dir, "doc_pages"), Store(spark, output_dir), question, model)
+
+
+def source_tree_job(
+    spark: SparkSession,
+    tree: str,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    question: str = CODEBASE_QUESTION,
+) -> DataFrame:
+    """Bundle checked-out repositories, one per top folder of the tree. Files that aren't text are only listed."""
+    is_text = F.is_valid_utf8("content") & ~F.contains("content", F.lit(b"\0"))
+    pages = read_files(spark, tree).select(
+        F.substring_index("path", "/", 1).alias("repo"),
+        F.col("path").alias("file_name"),
+        F.lit(1).alias("page_num"),
+        F.when(is_text, F.col("content").cast("string")).alias("page_text"),
+    )
+    return _publish_bundles(materialize(pages), Store(spark, output_dir), question, model)
+
+
+def _publish_bundles(pages: DataFrame, store: Store, question: str, model: Model | None) -> DataFrame:
+    bundles = store["code_bundles"].replace(bundle_files(pages))
     prompts = bundle_prompts(bundles, question).select("repo", "bundle_no", "prompt")
     store["code_prompts"].replace(_answered(prompts, model))
     return bundles

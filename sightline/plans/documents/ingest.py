@@ -39,10 +39,14 @@ def page_images(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def chunk_table(pages: DataFrame, embed: TextModel = hashed_word_vector) -> DataFrame:
-    """The pages' chunks, each with its page's length and a vector of the page and of itself."""
-    text = F.col("page_text")
-    described = pages.withColumns({"page_length": F.length(text), "page_vector": embed(text)})
-    return chunk_text(described, "page_text").withColumn("chunk_vector", embed(F.col("chunk_text")))
+    """The pages' chunks, each with its page's length and its own vector."""
+    measured = pages.withColumn("page_length", F.length("page_text"))
+    return chunk_text(measured, "page_text").withColumn("chunk_vector", embed(F.col("chunk_text")))
+
+
+def page_table(pages: DataFrame, embed: TextModel = hashed_word_vector) -> DataFrame:
+    """A vector of each whole page, kept apart so that a long page's isn't repeated in all of its chunks."""
+    return pages.select(*PAGE_KEY, embed(F.col("page_text")).alias("page_vector"))
 
 
 def image_catalog(spark: SparkSession, data_dir: str, embed: TextModel = hashed_word_vector) -> DataFrame:
@@ -62,11 +66,12 @@ def image_catalog(spark: SparkSession, data_dir: str, embed: TextModel = hashed_
 def document_ingest_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, embed: TextModel = hashed_word_vector
 ) -> DataFrame:
-    """Replace the stored ``chunks`` and ``images`` tables, and list the stored chunks.
+    """Replace the stored ``chunks``, ``pages`` and ``images`` tables, and list the stored chunks.
 
     ``embed`` turns a text column into vectors. The default reflects shared words and needs no outside model.
     """
-    chunks, _ = Store(spark, output_dir).save_tables(
-        chunks=chunk_table(page_texts(spark, data_dir), embed), images=image_catalog(spark, data_dir, embed)
+    pages = page_texts(spark, data_dir)
+    chunks, _, _ = Store(spark, output_dir).save_tables(
+        chunks=chunk_table(pages, embed), pages=page_table(pages, embed), images=image_catalog(spark, data_dir, embed)
     )
     return chunks.select(*CHUNK_KEY, "chunk_text", "page_length")

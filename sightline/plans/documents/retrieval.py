@@ -3,14 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.text import hashed_word_vector
 from sightline.functions.vectors import has_direction
 from sightline.operators.chunks import chunk_text
-from sightline.plans.documents.ingest import CHUNK_KEY, IMAGE_KEY, PAGE_KEY, page_images, page_texts
+from sightline.plans.documents.ingest import (
+    CHUNK_KEY,
+    IMAGE_KEY,
+    PAGE_KEY,
+    TextModel,
+    document_ingest_job,
+    page_images,
+    page_texts,
+)
+from sightline.prompts.grounding import citations
 from sightline.search.exact import Side, nearest_texts, nearest_vectors
+from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
 TOP_N = 3
 
+# For each stored text vector: its table, that table's key, and the columns that a hit shows.
+STORED_VECTORS = {
+    "chunk_vector": ("chunks", CHUNK_KEY, ["chunk_text"]),
+    "page_vector": ("pages", PAGE_KEY, []),
+    "description_vector": ("images", IMAGE_KEY, ["img_path", "img_desc"]),
+}
+
 
 def search_chunks(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
     """The chunks whose words are closest to each search's, with file, page and chunk number to cite."""
@@ -52,6 +70,39 @@ def search_images_by_image(spark: SparkSession, data_dir: str, top_n: int = TOP_
     return found.withColumnRenamed("score", "cosine_score")
 
 
+def search_citations(spark: SparkSession, data_dir: str, top_n: int = TOP_N, best_only: bool = False) -> DataFrame:
+    """The sources behind each search in one list: file, page and score of its best chunks and best images."""
+    chunks = citations(search_chunks(spark, data_dir, top_n), best_only).withColumn("kind", F.lit("text"))
+    images = citations(search_captions(spark, data_dir, top_n), best_only).withColumn("kind", F.lit("image"))
+    both = chunks.unionByName(images, allowMissingColumns=True)
+    return both.select("query_id", "kind", "rank", *CHUNK_KEY, "img_path", "cosine_score")
+
+
+def search_stored_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vector: str = "chunk_vector",
+    top_n: int = TOP_N,
+    embed: TextModel = hashed_word_vector,
+) -> DataFrame:
+    """Search the ingested tables by the cosine of a stored text vector: the chunk's, page's or caption's.
+
+    This is how an embedding model serves retrieval; ``embed`` must be the one that the tables were made
+    with. If the output folder holds no tables yet, the pages are ingested first.
+    """
+    if vector not in STORED_VECTORS:
+        raise ValueError(f"the vector must be one of {list(STORED_VECTORS)}, not {vector!r}")
+    store, (table, key, payload) = Store(spark, output_dir), STORED_VECTORS[vector]
+    if not store[table].exists():
+        document_ingest_job(spark, data_dir, store.folder, embed)
+    has_vector = F.col(vector).isNotNull()
+    searches = read_table(spark, data_dir, "search_queries").withColumn(vector, embed(F.col("query_text")))
+    asking = Side(searches.where(has_vector), ["query_id"], vector)
+    found = nearest_vectors(asking, Side(store[table].read().where(has_vector), key, vector, payload), top_n, "cosine")
+    return found.withColumnRenamed("score", "cosine_score")
+
+
 def _by_words(data_dir: str, texts: Side, top_n: int) -> DataFrame:
     searches = Side(read_table(texts.rows.sparkSession, data_dir, "search_queries"), ["query_id"], "query_text")
     return nearest_texts(searches, texts, top_n).withColumnRenamed("score", "cosine_score")

@@ -4,9 +4,10 @@ from sightline.plans.shop.customers import (
     customer_rfm,
     customer_segments_job,
     customer_train_test_split,
-    lines_per_market,
+    segment_centres,
     segment_profiles,
 )
+from sightline.plans.shop.markets import lines_per_market
 from sightline.plans.shop.sales import (
     gross_margin,
     order_revenue_job,
@@ -26,6 +27,7 @@ __all__ = [
     "return_days",
     "sales_by_search_source",
     "search_complete_sales",
+    "segment_centres",
     "segment_profiles",
     "user_details_job",
 ]

@@ -29,9 +29,10 @@ SEED_CATEGORIES = ["seed", "school_ncaa", "opponent_seed", "opponent_school_ncaa
 SEED_FEATURES = ["season", *SEED_CATEGORIES]
 STATISTICS_FEATURES = ["season", *OWN_STATISTICS, *OPPONENT_STATISTICS, *DIFFERENCES.values()]
 
-# Most schools play only a few games, so their weights are held back more than usual.
+# Most schools play only a few games, so their weights are held back more than usual. The fit then settles
+# within about ten iterations, long before the optimiser would notice.
 SCHOOL_PENALTY = 0.5
-SEED_MODEL_ITERATIONS = 20
+SEED_MODEL_ITERATIONS = 12
 
 
 def train_seed_model(outcomes: DataFrame) -> Classifier:

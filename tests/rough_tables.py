@@ -189,7 +189,8 @@ def page(draw: Draw, number: int) -> dict:
 
 def log_entry(draw: Draw, number: int) -> dict:
     def verdict() -> dict:
-        return {"item": draw.any_of(0, 1, 2, 3, "1"), "fits": draw.any_of(True, False, "no"), "explanation": draw.text()}
+        fits = draw.any_of(True, False, "no")
+        return {"item": draw.any_of(0, 1, 2, 3, "1"), "fits": fits, "explanation": draw.text()}
 
     replies = {
         "ocr": {"responses": draw.some(lambda: {"textAnnotations": draw.some(lambda: {"description": draw.text()})})},

@@ -46,20 +46,47 @@ def library(tmp_path):
     )
 
 
-def test_ingest_stores_both_tables_and_a_second_run_replaces_them(spark, library, tmp_path):
+def test_ingest_stores_its_tables_and_a_second_run_replaces_them(spark, library, tmp_path):
     documents.document_ingest_job(spark, library, tmp_path)
     documents.document_ingest_job(spark, library, tmp_path, embed=lambda text: F.array(F.length(text).cast("float")))
     store = Store(spark, tmp_path)
-    assert tuples(store["chunks"].read().select("page_num", "page_vector", "chunk_vector")) == [
-        (1, [11], [11]),
-        (2, [12], [12]),
-    ]
+    assert tuples(store["chunks"].read().select("page_num", "chunk_vector")) == [(1, [11]), (2, [12])]
+    assert tuples(store["pages"].read().select("page_num", "page_vector")) == [(1, [11]), (2, [12]), (3, [None])]
     assert tuples(store["images"].read().select("page_num", "img_num", F.size("combined_vector"))) == [
         (1, 2, 65),
         (2, 1, None),
     ]
 
 
+@pytest.mark.parametrize("vector", ["chunk_vector", "page_vector", "description_vector"])
+def test_stored_vectors_rank_like_word_counts(spark, library, vector):
+    found = documents.search_stored_vectors(spark, library, vector=vector)
+    best, second = tuples(found.select("query_id", "rank", "page_num", "cosine_score"))
+    assert best == (1, 1, 1, pytest.approx(2 / math.sqrt(6), abs=0.05)) and second[:3] == (1, 2, 2)
+
+
+def test_citations_list_chunks_and_images_together(spark, library):
+    assert documents.search_citations(spark, library).count() == 4
+    assert tuples(documents.search_citations(spark, library, best_only=True).drop("cosine_score")) == [
+        (1, "image", 1, "r/f", 1, None, "gs://b/fox.gif"),
+        (1, "text", 1, "r/f", 1, 1, None),
+    ]
+
+
+def test_a_source_tree_is_bundled_with_binary_files_only_listed(spark, tmp_path):
+    (tmp_path / "tree/app/src").mkdir(parents=True)
+    for name, content in {"app/src/main.py": "é = 1".encode(), "app/logo.png": PNG, "app/blob": b"a\0b"}.items():
+        (tmp_path / "tree" / name).write_bytes(content)
+    assert tuples(documents.source_tree_job(spark, tmp_path / "tree")) == [
+        (
+            "app",
+            1,
+            ["app/blob", "app/logo.png", "app/src/main.py"],
+            f"----- File: app/src/main.py -----\né = 1\n{'-' * 25}\n",
+        )
+    ]
+
+
 def test_image_catalog_combines_picture_and_caption_equally(spark, data_dir):
     images = sql(
         data_dir,
@@ -209,6 +236,15 @@ def test_generation_answers_every_search_and_page(spark, library):
     ]
 
 
+def test_the_chat_model_sees_context_history_and_message(spark, tmp_path):
+    # Made up for the test: a short chat.
+    said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "Bye")]
+    turns = [{"conv_id": 1, "turn": turn, "role": role, "text": text} for turn, (role, text) in enumerate(said)]
+    model = answering(lambda chat: f"{chat['context']} {len(chat['history'])} {chat['message']}")
+    found = assisted.chat_reply_job(spark, write_tables(tmp_path, conversations=turns), model=model)
+    assert tuples(found.select("position", "reply")) == [(2, "Be brief. 0 Hi"), (4, "Be brief. 2 Bye")]
+
+
 def test_embedding_job_rejects_replies_that_are_no_vectors(spark, library):
     model = answering(lambda value: [len(value)] * (1 if value == "fox" else 2))
     found = assisted.embedding_job(spark, library, text_model=model, picture_model=model, dimension=2)
