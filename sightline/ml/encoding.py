@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -40,8 +40,9 @@ class Encoding:
         """How many weights a linear model of these inputs has."""
         return len(self.means) + self.slot_count
 
-    def filled(self, name: str) -> Column:
-        return F.coalesce(F.col(name).cast("double"), F.lit(self.means[name]))
+    def filled(self, name: str) -> str:
+        """SQL for a numeric input, with its mean in place of null."""
+        return f"coalesce(double(`{name}`), {self.means[name]}D)"
 
     def slots(self, spark: SparkSession) -> DataFrame:
         """Each slot's input and category."""
@@ -52,12 +53,10 @@ class Encoding:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the numeric inputs and add ``active_slots``, the ascending slots of each row's categories."""
         slot = count()
-        encoded = rows
-        for name, values in self.categories.items():
-            encoded = with_category_values(encoded, name, {value: next(slot) for value in values}, "int")
-        slots = F.array(*(f"_{name}_value" for name in self.categories)).cast("array<int>")
-        columns = (self.filled(name).alias(name) if name in self.means else name for name in rows.columns)
-        return encoded.select(*columns, F.array_compact(slots).alias("active_slots"))
+        numbering = {name: {value: next(slot) for value in values} for name, values in self.categories.items()}
+        prepared, slots = look_up_categories(rows, numbering, "int")
+        kept = (f"{self.filled(name)} AS `{name}`" if name in self.means else f"`{name}`" for name in rows.columns)
+        return prepared.selectExpr(*kept, f"array_compact(array({', '.join(slots)})::array<int>) AS active_slots")
 
 
 def fit_encoding(
@@ -104,17 +103,24 @@ def fit_encoding(
     return Encoding(means, scales, categories, row_count)
 
 
-def with_category_values(
-    rows: DataFrame, name: str, values: Mapping[str | None, float], value_type: str
-) -> DataFrame:
-    """Add ``_<name>_value``: the entry of ``values`` for the row's category, null if there is none.
+def look_up_categories(
+    rows: DataFrame, tables: Mapping[str, Mapping[str | None, float]], value_type: str
+) -> tuple[DataFrame, list[str]]:
+    """The rows, ready for lookups, and for each input the SQL for its category's entry; null if there is none.
 
     A short table becomes a constant in the plan. A longer one, bounded by the model's size, is broadcast.
     """
-    category, output = F.col(name).cast("string"), f"_{name}_value"
-    if len(values) > INLINE_CATEGORIES:
-        table = local_table(rows.sparkSession, values.items(), f"_category string, `{output}` {value_type}")
-        return rows.join(F.broadcast(table), category.eqNullSafe(F.col("_category")), "left").drop("_category")
-    named = json.dumps({key: value for key, value in values.items() if key is not None})
-    found = F.try_element_at(F.from_json(F.lit(named), f"map<string, {value_type}>"), category)
-    return rows.withColumn(output, F.when(category.isNull(), F.lit(values.get(None))).otherwise(found))
+    entries = []
+    for name, values in tables.items():
+        category, column = f"string(`{name}`)", f"_{name}_values"
+        if len(values) > INLINE_CATEGORIES:
+            table = local_table(rows.sparkSession, values.items(), f"_category string, `{column}` {value_type}")
+            rows = rows.join(F.broadcast(table), F.expr(f"{category} <=> _category"), "left").drop("_category")
+            entries.append(f"`{column}`")
+        else:
+            # A prefix sets real values apart from null, which can't be a map key.
+            keyed = {"" if key is None else f"={key}": value for key, value in values.items()}
+            rows = rows.withColumn(column, F.lit(json.dumps(keyed)))
+            constant = f"from_json(`{column}`, 'map<string, {value_type}>')"
+            entries.append(f"try_element_at({constant}, coalesce('=' || {category}, ''))")
+    return rows, entries

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from sightline.ml.encoding import Encoding, fit_encoding, with_category_values
+from sightline.ml.encoding import Encoding, fit_encoding, look_up_categories
 from sightline.ml.metrics import THRESHOLD, classification_metrics, regression_metrics
 from sightline.session import cached, local_table
 
@@ -41,11 +41,12 @@ class Weights:
 
     def with_sum(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column ``name``: the intercept plus the row's weighted features."""
-        weighted, terms = rows, [self.encoding.filled(n) * weight for n, weight in self.numeric.items()]
-        for feature in self.categorical:
-            weighted = with_category_values(weighted, feature, self._by_category(feature), "double")
-            terms.append(F.coalesce(f"_{feature}_value", F.lit(0.0)))
-        return weighted.select(*rows.columns, sum(terms, F.lit(self.intercept)).alias(name))
+        tables = {feature: self._by_category(feature) for feature in self.categorical}
+        prepared, entries = look_up_categories(rows, tables, "double")
+        terms = [f"{self.intercept}D", *(f"coalesce({entry}, 0)" for entry in entries)]
+        terms += [f"{weight}D * {self.encoding.filled(feature)}" for feature, weight in self.numeric.items()]
+        summed = prepared.withColumn(name, F.expr(" + ".join(terms)))
+        return summed.drop(*set(prepared.columns).difference(rows.columns))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Rows of ``processed_input``, ``category`` and ``weight``, the intercept among them."""
@@ -77,7 +78,7 @@ class Classifier:
         negative, positive = (F.lit(value).cast(self.label_type) for value in self.classes)
         probability = F.col("probability")
         scored = self.weights.with_sum(rows, "probability")
-        return scored.withColumn("probability", 1 / (1 + F.exp(-probability))).withColumns(
+        return scored.withColumn("probability", F.expr("1 / (1 + exp(-probability))")).withColumns(
             {
                 f"predicted_{self.label}": F.when(probability > threshold, positive).otherwise(negative),
                 f"predicted_{self.label}_probs": F.array(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.joins import join_null_safe
-from sightline.operators.measures import total
 from sightline.operators.running import RANGE, sum_before, with_ranges
 from sightline.sources.scratch import materialize
 
@@ -17,6 +16,9 @@ LEAST_PROBABILITY = 1e-15
 AUC_GRADES = {0.9: "good", 0.8: "fair", 0.7: "decent", 0.6: "not great"}
 LOWEST_GRADE = "poor"
 
+# The share of all pairs of a positive and a negative that the positive wins by its score.
+ROC_AUC = "try_divide(wins, double(positives) * negatives) AS roc_auc"
+
 
 def grade_auc(roc_auc: Column) -> Column:
     grades = (F.when(roc_auc > bound, grade) for bound, grade in AUC_GRADES.items())
@@ -24,59 +26,42 @@ def grade_auc(roc_auc: Column) -> Column:
 
 
 def regression_metrics(scored: DataFrame, label: Column, prediction: Column) -> DataFrame:
-    """One row: ``scored_rows``, ``mean_absolute_error``, ``mean_squared_error``, ``rmse``, ``r2_score``."""
-    rows = scored.select(label.alias("label"), (prediction - label).cast("double").alias("error"))
-    error = F.col("error")
-    squared_error = F.avg(error * error)
-    return rows.where(error.isNotNull()).agg(
-        F.count("*").alias("scored_rows"),
-        F.avg(F.abs(error)).alias("mean_absolute_error"),
-        squared_error.alias("mean_squared_error"),
-        F.sqrt(squared_error).alias("rmse"),
-        (1 - F.try_divide(squared_error, F.var_pop("label"))).alias("r2_score"),
+    """One row of error measures; ``r2_score`` is null if the label never varies."""
+    errors = scored.select(label.alias("label"), (prediction - label).cast("double").alias("error"))
+    return errors.where("error IS NOT NULL").selectExpr(
+        "count(*) AS scored_rows",
+        "avg(abs(error)) AS mean_absolute_error",
+        "avg(error * error) AS mean_squared_error",
+        "sqrt(avg(error * error)) AS rmse",
+        "1 - try_divide(avg(error * error), var_pop(label)) AS r2_score",
     )
 
 
 def classification_metrics(
     scored: DataFrame, is_positive: Column, score: Column, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """One row of exact metrics; a score above ``threshold`` predicts a positive.
-
-    The columns are ``scored_rows``, ``positives``, ``precision``, ``recall``, ``accuracy``, ``f1_score``,
-    ``log_loss`` and ``roc_auc``. Each ratio is null where its denominator is 0.
-    """
-    counts = _class_counts(_outcomes(scored, [], is_positive, score), ["score"])
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-
-    def surprise(probability: Column) -> Column:
-        return -F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))
-
-    amounts = {
-        "hits": F.when(score > threshold, positives),
-        "false_alarms": F.when(score > threshold, negatives),
-        "loss": positives * surprise(score) + negatives * surprise(1 - score),
-    }
-    sums = _exact_pair_counts(counts.withColumns(amounts), [], list(amounts))
-    hits, false_alarms, rows = F.col("hits"), F.col("false_alarms"), positives + negatives
-    return sums.select(
-        rows.alias("scored_rows"),
-        positives,
-        F.try_divide(hits, hits + false_alarms).alias("precision"),
-        F.try_divide(hits, positives).alias("recall"),
-        F.try_divide(hits + negatives - false_alarms, rows).alias("accuracy"),
-        F.try_divide(2 * hits, hits + false_alarms + positives).alias("f1_score"),
-        F.try_divide("loss", rows).alias("log_loss"),
-        _share_of_pairs("wins").alias("roc_auc"),
+    """One row of exact metrics, each null where its denominator is 0. A score above ``threshold`` says positive."""
+    counts = _class_counts(_outcomes(scored, [], is_positive, score), ["score"]).selectExpr(
+        "*",
+        f"if(score > {threshold}D, positives, 0) AS hits",
+        f"if(score > {threshold}D, negatives, 0) AS false_alarms",
+        f"""- positives * ln(greatest(score, {LEAST_PROBABILITY}D))
+            - negatives * ln(greatest(1 - score, {LEAST_PROBABILITY}D)) AS loss""",
+    )
+    return _exact_pair_counts(counts, [], ["hits", "false_alarms", "loss"]).selectExpr(
+        "positives + negatives AS scored_rows",
+        "positives",
+        "try_divide(hits, hits + false_alarms) AS precision",
+        "try_divide(hits, positives) AS recall",
+        "try_divide(hits + negatives - false_alarms, positives + negatives) AS accuracy",
+        "try_divide(2 * hits, hits + false_alarms + positives) AS f1_score",
+        "try_divide(loss, positives + negatives) AS log_loss",
+        ROC_AUC,
     )
 
 
 def estimated_roc_auc(
-    scored: DataFrame,
-    by: Sequence[str],
-    is_positive: Column,
-    score: Column,
-    tolerance: float = 0.005,
-    bins: int = 4096,
+    scored: DataFrame, by: Sequence[str], is_positive: Column, score: Column, tolerance: float = 0.005, bins: int = 4096
 ) -> DataFrame:
     """Per group: ``scored_rows``, ``positives`` and a ``roc_auc`` within ``tolerance`` of the exact one.
 
@@ -84,35 +69,29 @@ def estimated_roc_auc(
     which bounds the error; the rare group whose bound exceeds the tolerance is computed exactly.
     """
     outcomes = _outcomes(scored, by, is_positive, score)
-    bin_number = F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * bins)
-    histogram = _class_counts(outcomes.withColumn("score", bin_number), [*by, "score"])
-    binned = materialize(_merge_in_order(histogram.withColumn("doubt", F.col("wins")), by, "score", ["doubt"]))
-    report = [
-        *by,
-        (F.col("positives") + F.col("negatives")).alias("scored_rows"),
-        "positives",
-        _share_of_pairs("wins").alias("roc_auc"),
-    ]
-    too_coarse = F.coalesce(_share_of_pairs("doubt"), F.lit(0)) > tolerance
+    coarse = outcomes.withColumn("score", F.expr(f"floor(least(greatest(score, 0), 1) * {bins})"))
+    histogram = _class_counts(coarse, [*by, "score"]).selectExpr("*", "wins AS doubtful")
+    binned = materialize(_merge_in_order(histogram, by, "score", ["doubtful"]))
+    report = [*by, "positives + negatives AS scored_rows", "positives", ROC_AUC]
+    too_coarse = F.expr(f"doubtful > {tolerance}D * positives * negatives")
     if binned.where(too_coarse).isEmpty():
-        return binned.select(report)
+        return binned.selectExpr(*report)
     crowded = join_null_safe(outcomes, binned.where(too_coarse), by, "left_semi") if by else outcomes
     exact = _exact_pair_counts(_class_counts(crowded, [*by, "score"]), by, [])
-    return binned.where(~too_coarse).select(report).unionByName(exact.select(report))
+    return binned.where(~too_coarse).selectExpr(*report).union(exact.selectExpr(*report))
 
 
 def _outcomes(scored: DataFrame, by: Sequence[str], is_positive: Column, score: Column) -> DataFrame:
     rows = scored.select(*by, is_positive.alias("is_positive"), score.cast("double").alias("score"))
-    return rows.dropna(subset=["is_positive", "score"])
+    return rows.where("is_positive IS NOT NULL AND score IS NOT NULL")
 
 
 def _class_counts(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Positives and negatives per score, and ``wins``: their tied pairs, which count half."""
-    is_positive = F.col("is_positive")
     counts = outcomes.groupBy(*by).agg(
-        F.count_if(is_positive).alias("positives"), F.count_if(~is_positive).alias("negatives")
+        F.expr("count_if(is_positive) AS positives"), F.expr("count_if(NOT is_positive) AS negatives")
     )
-    return counts.withColumn("wins", F.col("positives") / 2 * F.col("negatives"))
+    return counts.selectExpr("*", "positives / 2 * negatives AS wins")
 
 
 def _exact_pair_counts(counts: DataFrame, by: Sequence[str], carried: Sequence[str]) -> DataFrame:
@@ -123,10 +102,7 @@ def _exact_pair_counts(counts: DataFrame, by: Sequence[str], carried: Sequence[s
 
 def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str, carried: Sequence[str]) -> DataFrame:
     """Add up parts of rising score: a positive also wins against every negative of an earlier part."""
-    wins = F.col("wins") + F.col("positives").cast("double") * sum_before("negatives", by, [order])
-    sums = (total(F.col(name)).alias(name) for name in ["positives", "negatives", "wins", *carried])
-    return parts.withColumn("wins", wins).groupBy(*by).agg(*sums)
-
-
-def _share_of_pairs(pairs: str) -> Column:
-    return F.try_divide(pairs, F.col("positives").cast("double") * F.col("negatives"))
+    amounts = {name: name for name in ["positives", "negatives", *carried]}
+    amounts["wins"] = "wins + double(positives) * lower_negatives"
+    sums = (F.expr(f"coalesce(sum({amount}), 0) AS {name}") for name, amount in amounts.items())
+    return parts.withColumn("lower_negatives", sum_before("negatives", by, [order])).groupBy(*by).agg(*sums)
