@@ -21,10 +21,17 @@ def count_phrases(texts: DataFrame, key: Sequence[str], text: str, dictionary: D
     A text yields its runs of one to three words, whatever the dictionary holds. A longer phrase is covered
     by runs of three and matches where all of them agree on its start, so no length is out of reach.
     """
-    runs = _text_runs(texts, key, text)
+    worded = texts.select(*key, words(F.col(text)).alias("_words"))
+    positions = worded.select("*", F.posexplode_outer("_words").alias("_position", "_word"))
     pieces = _phrase_runs(dictionary)
     shared = broadcast_if_small(pieces)
-    hits = lookup(runs, pieces, ["_run"], "inner") if shared is None else runs.join(shared, "_run")
+    if shared is None:
+        every_length = positions.withColumn("_length", F.explode(F.sequence(F.lit(1), F.lit(RUN_WORDS))))
+        hits = lookup(_text_runs(every_length, key), pieces, ["_run"], "inner")
+    else:
+        # With the dictionary at hand, only runs that start like one of its own need to be built.
+        openings = shared.selectExpr("substring_index(_run, ' ', 1) AS _word", "size(split(_run, ' ')) AS _length")
+        hits = _text_runs(positions.join(F.broadcast(openings.distinct()), "_word"), key).join(shared, "_run")
     # Hits of single-run phrases need no agreement and are counted together, before the shuffle.
     start = F.when(F.col("_runs") > 1, F.col("_position") - F.col("_offset")).alias("_start")
     starts = hits.groupBy(*key, *dictionary.columns, "_runs", start).count()
@@ -33,10 +40,7 @@ def count_phrases(texts: DataFrame, key: Sequence[str], text: str, dictionary: D
     return whole.groupBy(*key, *dictionary.columns).agg(mentions.alias("mentions"))
 
 
-def _text_runs(texts: DataFrame, key: Sequence[str], text: str) -> DataFrame:
-    worded = texts.select(*key, words(F.col(text)).alias("_words"))
-    positions = worded.select("*", F.posexplode_outer("_words").alias("_position", "_word"))
-    sized = positions.withColumn("_length", F.explode(F.lit(list(range(1, RUN_WORDS + 1)))))
+def _text_runs(sized: DataFrame, key: Sequence[str]) -> DataFrame:
     complete = sized.where(F.col("_position") + F.col("_length") <= F.size("_words"))
     return complete.select(*key, "_position", _run(F.col("_position"), F.col("_length")).alias("_run"))
 

@@ -53,12 +53,12 @@ def with_statistics(outcomes: DataFrame, team_seasons: DataFrame) -> DataFrame:
     Results from another source can be appended to ``outcomes`` with ``unionByName`` first.
     """
 
-    def statistics_as(school: str, names: Mapping[str, str]) -> DataFrame:
-        return team_seasons.withColumnsRenamed({"team": school, **names})
+    def with_side(rows: DataFrame, school: str, names: Mapping[str, str]) -> DataFrame:
+        statistics = team_seasons.withColumnsRenamed({"team": school, **names})
+        return lookup(rows, statistics, ["season", school], skewed_like=outcomes)
 
     opposite = dict(zip(OWN_STATISTICS, OPPONENT_STATISTICS, strict=True))
-    own = lookup(outcomes, statistics_as("school_ncaa", {}), ["season", "school_ncaa"])
-    both = lookup(own, statistics_as("opponent_school_ncaa", opposite), ["season", "opponent_school_ncaa"])
+    both = with_side(with_side(outcomes, "school_ncaa", {}), "opponent_school_ncaa", opposite)
     return both.select(
         "game_id",
         "label",

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sightline.functions.media import media_type_of_bytes
 from sightline.sources.filesystem import Location
 
+PACKS_PER_TASK = 16
+
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file at any depth: ``path`` below the root, ``media_type``, ``byte_count``, ``content``.
@@ -15,7 +17,9 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     """
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
     files = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
-    return files.select(
+    # Spark packs only a few dozen small files into a task, which then takes longer to start than to run.
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // PACKS_PER_TASK)
+    return files.coalesce(tasks).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
         media_type_of_bytes(F.col("content")).alias("media_type"),
         F.col("length").alias("byte_count"),
