@@ -22,6 +22,8 @@ Command = Callable[..., DataFrame]
 INPUTS = {
     "data_dir": "folder that holds the input tables",
     "landing_dir": "folder in which Parquet files arrive",
+    "table": "a Parquet table",
+    "model_dir": "folder in which the model was saved",
     "tree": "root of a tree of files",
 }
 

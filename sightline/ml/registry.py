@@ -1,9 +1,11 @@
-"""Saving models under a name and opening them again."""
+"""Training models by type, saving them under a name and opening them again."""
 
 from dataclasses import asdict, fields, is_dataclass
 
-from sightline.ml.linear import Classifier, Regressor
-from sightline.ml.segments import Segmentation
+from pyspark.sql import DataFrame
+
+from sightline.ml.linear import Classifier, Regressor, train_classifier, train_regressor
+from sightline.ml.segments import Segmentation, train_segmentation
 from sightline.sources.store import StoredTable
 
 TableModel = Classifier | Regressor | Segmentation
@@ -11,6 +13,16 @@ TableModel = Classifier | Regressor | Segmentation
 MODEL_TYPES = {"logistic_reg": Classifier, "linear_reg": Regressor, "kmeans": Segmentation}
 
 
+def train_model(rows: DataFrame, model_type: str, label: str = "label", clusters: int = 5) -> TableModel:
+    """A model of one of the ``MODEL_TYPES``, written in any case. All columns but the label are features."""
+    kind, features = MODEL_TYPES.get(model_type.lower()), rows.drop(label).columns
+    if kind is None:
+        raise ValueError(f"the model type must be one of {list(MODEL_TYPES)}, not {model_type!r}")
+    if kind is Segmentation:
+        return train_segmentation(rows, features, clusters)
+    return train_classifier(rows, label, features) if kind is Classifier else train_regressor(rows, label, features)
+
+
 def save_model(model: TableModel, place: StoredTable) -> None:
     """Store the model with its features, label and metrics, replacing an older one in one step."""
     model_type = next(name for name, kind in MODEL_TYPES.items() if isinstance(model, kind))

@@ -52,6 +52,8 @@ def call_model(rows: DataFrame, column: str, model: Model, reply_type: str = "st
 
     The status is ``'skipped'`` for a null input, ``'failed'`` if the input fails a call by itself, else
     ``'ok'``. A failed batch is split until the bad inputs stand alone, so they cost no other row its reply.
+    A reply that isn't of ``reply_type`` fails its call too.
+
     Every action on the result calls the model again: store it before using it twice.
     """
     declared = DataType.fromDDL(reply_type)
@@ -60,7 +62,7 @@ def call_model(rows: DataFrame, column: str, model: Model, reply_type: str = "st
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caller = None
         for batch in batches:
-            caller = caller or _Caller(model)
+            caller = caller or _Caller(model, arrow_type)
             outcomes = caller.answer(batch[column].to_pylist())
             replies = pa.array([reply for reply, _ in outcomes], arrow_type)
             errors = pa.array([error for _, error in outcomes], pa.string())
@@ -88,8 +90,9 @@ def call_model_once_per_input(rows: DataFrame, column: str, model: Model, reply_
 class _Caller:
     """One task's connection to the model and its share of the rate limit."""
 
-    def __init__(self, model: Model):
+    def __init__(self, model: Model, reply_type: pa.DataType):
         self.model = model
+        self.reply_type = reply_type
         self.predict = model.load()
         self.interval = 60 * model.workers / model.calls_per_minute if model.calls_per_minute else 0
         # The first call waits too, so a restarted task can't exceed its predecessor's share.
@@ -120,6 +123,6 @@ class _Caller:
             time.sleep(max(0.0, self.last_call + self.interval - time.monotonic()))
             self.last_call = time.monotonic()
         replies = list(self.predict(batch, **self.model.options))
-        if len(replies) != len(batch):
+        if len(pa.array(replies, self.reply_type)) != len(batch):
             raise ValueError(f"the model gave {len(replies)} replies to {len(batch)} inputs")
         return replies

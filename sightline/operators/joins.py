@@ -27,13 +27,15 @@ def lookup(
 ) -> DataFrame:
     """A left or inner join of many facts to a table with few rows per key, however skewed the facts are.
 
-    The facts of a key with more than about ``hot_rows`` rows are salted into pieces, and only that key's
-    table rows are repeated for each piece. Adaptive execution can't do this alone: it doesn't split a
-    join whose other side is an aggregate on the same key. It still broadcasts a table that proves small.
+    A table from small files is broadcast. Otherwise the facts of a key with more than about ``hot_rows`` rows
+    are salted into pieces, and only that key's table rows are repeated for each piece. Adaptive execution
+    can't do this alone: it doesn't split a join whose other side is an aggregate on the same key.
 
     Hot keys are found in a sample of the facts, or of ``skewed_like`` if those rows are cheaper to read.
     """
     on = list(on)
+    if is_small(table):
+        return facts.join(F.broadcast(table), on, how)
     pieces = {} if is_small(facts) else _hot_keys(facts if skewed_like is None else skewed_like, on, hot_rows)
     if not pieces:
         return facts.join(table, on, how)

@@ -19,7 +19,7 @@ SMALL_INPUT_FILES = 32
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are so small that no group of them can overload a task.
 
-    Rows that don't come from files count as large.
+    Only files are measured, and rows without any count as large.
     """
     files = rows.inputFiles()
     if not 0 < len(files) <= SMALL_INPUT_FILES:

@@ -47,7 +47,8 @@ def media_description_job(
     from its extension; a file whose type has no question is skipped.
     """
     detected = F.nullif(media_type_of_bytes(F.col("content")), F.lit(UNKNOWN_TYPE))
-    shown = listed_images(spark, data_dir).select(F.col("img_path").alias("address"), detected.alias("detected"))
+    images = listed_images(spark, data_dir, "img_path", "content")
+    shown = images.select(F.col("img_path").alias("address"), detected.alias("detected"))
     named = read_table(spark, data_dir, "service_logs").select(F.explode("media").alias("address"))
     address, mime_type = F.col("address"), F.col("mime_type")
     files = shown.unionByName(named, allowMissingColumns=True).where(address.isNotNull()).groupBy(address).agg(

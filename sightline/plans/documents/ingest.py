@@ -23,19 +23,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "doc_pages").select(*PAGE_KEY, "page_text").distinct()
 
 
-def listed_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The images of all page rows, repeated ones included, with their page's columns.
+def listed_images(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The key and ``columns`` of the images of all page rows, repeated ones included.
 
-    ``img_num`` is the place in the page's list, from 1.
+    ``img_num`` is the place in the page's list, from 1. The pictures' bytes are read only if they are asked for.
     """
-    pages = read_table(spark, data_dir, "doc_pages")
-    listed = pages.select("*", F.posexplode("images").alias("place", "image")).where(F.col("image").isNotNull())
-    return listed.select(*pages.drop("images").columns, (F.col("place") + 1).alias("img_num"), "image.*")
+    pages = read_table(spark, data_dir, "doc_pages", images=columns)
+    listed = pages.select(*PAGE_KEY, F.posexplode("images").alias("place", "image")).where("image IS NOT NULL")
+    return listed.selectExpr(*PAGE_KEY, "place + 1 AS img_num", *(f"image.{name}" for name in columns))
 
 
 def page_images(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each image once, with its key and the named ``columns``; only those are shuffled."""
-    return listed_images(spark, data_dir).select(*IMAGE_KEY, *columns).dropDuplicates(IMAGE_KEY)
+    """The key and ``columns`` of each image, once however often its page was delivered."""
+    return listed_images(spark, data_dir, *columns).dropDuplicates(IMAGE_KEY)
 
 
 def chunk_table(pages: DataFrame, embed: TextModel = hashed_word_vector) -> DataFrame:

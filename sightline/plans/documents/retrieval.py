@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from sightline.functions.text import hashed_word_vector
 from sightline.functions.vectors import has_direction
 from sightline.operators.chunks import chunk_text
+from sightline.operators.joins import lookup
+from sightline.operators.sizing import broadcast_if_small
 from sightline.plans.documents.ingest import (
     CHUNK_KEY,
     IMAGE_KEY,
@@ -43,14 +45,20 @@ def search_pages(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> Data
 
 def search_images_by_text(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
     """The images whose captions are closest to each search, with the text of the page around them."""
-    found = search_captions(spark, data_dir, top_n, "page_text")
+    hits = search_captions(spark, data_dir, top_n)
+    few_hits = broadcast_if_small(hits)
+    if few_hits is None:
+        found = lookup(hits, page_texts(spark, data_dir), PAGE_KEY)
+    else:
+        pages = read_table(spark, data_dir, "doc_pages").select(*PAGE_KEY, "page_text")
+        found = pages.join(few_hits, PAGE_KEY).distinct()
     return found.select("query_id", "rank", *IMAGE_KEY, "img_path", "img_desc", "page_text", "cosine_score")
 
 
-def search_captions(spark: SparkSession, data_dir: str, top_n: int, *page_columns: str) -> DataFrame:
-    """The images whose captions are closest to each search, with any further columns of their pages."""
-    images = page_images(spark, data_dir, "img_path", "img_desc", *page_columns)
-    return _by_words(data_dir, Side(images, IMAGE_KEY, "img_desc", ["img_path", *page_columns]), top_n)
+def search_captions(spark: SparkSession, data_dir: str, top_n: int) -> DataFrame:
+    """The images whose captions are closest to each search."""
+    images = page_images(spark, data_dir, "img_path", "img_desc")
+    return _by_words(data_dir, Side(images, IMAGE_KEY, "img_desc", ["img_path"]), top_n)
 
 
 def search_images_by_image(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:

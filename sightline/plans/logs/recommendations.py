@@ -60,7 +60,7 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _picture_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address, the vector of its first page image, if that one is usable, and its length."""
-    images = listed_images(spark, data_dir).select(*IMAGE_KEY, "img_path", "embedding")
+    images = listed_images(spark, data_dir, "img_path", "embedding")
     first, vector = top_k_per_group(images, ["img_path"], IMAGE_KEY, 1), F.col("embedding")
     usable = first.where(has_direction(vector, EMBEDDING_DIMENSION))
     return usable.select("img_path", vector, norm(vector).alias("length"))

@@ -1,7 +1,13 @@
 """Forum questions: popularity, embeddings, similarity search and topics."""
 
 from sightline.plans.questions.collection import embed_titles, popular_questions, vectors_jsonl
-from sightline.plans.questions.indexing import index_build, index_recall, index_upsert, question_search_job
+from sightline.plans.questions.indexing import (
+    index_build,
+    index_recall,
+    index_upsert,
+    question_search_job,
+    search_stored_index,
+)
 from sightline.plans.questions.similarity import (
     cosine_matrix,
     exact_neighbors,
@@ -27,6 +33,7 @@ __all__ = [
     "popular_questions",
     "question_search_job",
     "related_questions",
+    "search_stored_index",
     "search_titles_by_text",
     "similar_question_pairs",
     "vectors_jsonl",

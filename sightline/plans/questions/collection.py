@@ -12,6 +12,7 @@ from sightline.search.index import screen_vectors
 from sightline.session import run_together
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
+from sightline.sources.vectors import read_vectors, write_vectors
 
 
 def current_questions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -28,12 +29,12 @@ def question_vectors(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 def export_vectors(questions: DataFrame, store: Store) -> DataFrame:
     """Write ``id`` and ``embedding`` as JSON Lines, set invalid vectors aside, and load the export again."""
     valid, rejected = screen_vectors(questions.select("id", "embedding"), EMBEDDING_DIMENSION)
-    exported, _ = run_together(
+    folder, _ = run_together(
         store.spark,
-        partial(store["vector_export"].replace, valid, file_format="json"),
+        partial(write_vectors, valid, store["vector_export"]),
         partial(store["vectors_not_exported"].replace, rejected),
     )
-    return exported
+    return read_vectors(store.spark, folder)
 
 
 def popular_questions(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:

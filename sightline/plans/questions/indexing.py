@@ -56,6 +56,11 @@ def question_search_job(spark: SparkSession, data_dir: str, output_dir: str | No
     return store["search_results"].replace(answers)
 
 
+def search_stored_index(spark: SparkSession, data_dir: str, output_dir: str, k: int = NEIGHBORS) -> DataFrame:
+    """Answer the searches from the index that an earlier job or a running stream keeps in the output folder."""
+    return VectorIndex.open(Store(spark, output_dir)[INDEX]).search(vector_searches(spark, data_dir), k)
+
+
 def index_recall(spark: SparkSession, data_dir: str, percents: Sequence[int] = PROBE_PERCENTS) -> DataFrame:
     """For each search, how much of its exact top 20 the index finds when reading a share of the vectors."""
     index = VectorIndex.build(question_vectors(spark, data_dir), EMBEDDING_DIMENSION).materialized()

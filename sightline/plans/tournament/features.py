@@ -48,10 +48,7 @@ def seed_outcomes(games: DataFrame) -> DataFrame:
 
 
 def with_statistics(outcomes: DataFrame, team_seasons: DataFrame) -> DataFrame:
-    """Add both schools' statistics of the season, null if unknown, and opponent minus own for each.
-
-    Results from another source can be appended to ``outcomes`` with ``unionByName`` first.
-    """
+    """Add both schools' statistics of the season, null if unknown, and opponent minus own for each."""
 
     def with_side(rows: DataFrame, school: str, names: Mapping[str, str]) -> DataFrame:
         statistics = team_seasons.withColumnsRenamed({"team": school, **names})
@@ -85,8 +82,13 @@ def mirror_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror(read_table(spark, data_dir, "tournament_games"), shared, TEAM_COLUMNS)
 
 
-def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side of each game for which season statistics exist, with those of both teams."""
+def matchup_features(spark: SparkSession, data_dir: str, extra_results: DataFrame | None = None) -> DataFrame:
+    """Each side of each game for which season statistics exist, with those of both teams.
+
+    ``extra_results`` are further games that are already mirrored, such as those of a season in progress.
+    """
     games = read_table(spark, data_dir, "tournament_games")
     outcomes = seed_outcomes(games.where(F.col("season") >= FIRST_SEASON_WITH_STATISTICS))
+    if extra_results is not None:
+        outcomes = outcomes.unionByName(extra_results, allowMissingColumns=True)
     return with_statistics(outcomes, read_table(spark, data_dir, "team_seasons"))

@@ -32,8 +32,8 @@ def bundle_files(pages: DataFrame, bundle_length: int = BUNDLE_LENGTH) -> DataFr
     Bundles are planned from page lengths alone, so a huge repository is spread over many tasks and no text
     is gathered except into its own bundle.
     """
-    placed = lookup(pages.select("repo", "file_name", "page_num", "page_text"), _plan(pages, bundle_length),
-                    ["repo", "file_name"], "inner")
+    pages = pages.select("repo", "file_name", "page_num", "page_text")
+    placed = lookup(pages, _plan(pages, bundle_length), ["repo", "file_name"], "inner")
     page = F.col("page_num")
     text = F.concat(
         F.when(page == F.col("first_page"), fill(FILE_HEADER)).otherwise(""),

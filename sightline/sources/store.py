@@ -11,10 +11,11 @@ ever deleted here: folders outside ``StoredTable.folders`` are left to the stora
 Each table has one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,7 @@ class StoredTable:
             cluster_by=list(cluster_by),
             properties=properties or {},
         )
-        version = replace(layout, folders=[self._write(rows, layout)])
+        version = dataclasses.replace(layout, folders=[self._write(rows, layout)])
         self._publish(version)
         return self._rows(version)
 
@@ -117,7 +118,7 @@ class StoredTable:
             return
         columns = StructType.fromJson(current.schema).names
         folders = [*current.folders, self._write(changes.select(columns), current)]
-        version = replace(
+        version = dataclasses.replace(
             current, number=current.number + 1, folders=folders, key=list(key), properties=properties
         )
         self._publish(self._compacted(version) if len(folders) > MAX_CHANGE_FOLDERS + 1 else version)
@@ -130,9 +131,9 @@ class StoredTable:
         """Merge the change folders. The base is rewritten only once they are a fair share of it."""
         base_size, *change_sizes = (Location(self.spark, self.path(f)).size() for f in version.folders)
         if sum(change_sizes) >= REWRITE_AT_CHANGED_SHARE * base_size:
-            return replace(version, folders=[self._write(self._rows(version), version)])
+            return dataclasses.replace(version, folders=[self._write(self._rows(version), version)])
         merged = self._write(self._newest(self._change_log(version), version), version)
-        return replace(version, folders=[version.folders[0], merged])
+        return dataclasses.replace(version, folders=[version.folders[0], merged])
 
     def _rows(self, version: Version) -> DataFrame:
         base = self._scan(version, version.folders[0])

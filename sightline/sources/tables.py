@@ -4,7 +4,10 @@ A data folder holds one ``<name>.parquet`` file or directory per table. Timestam
 UTC. Nulls carry meaning (no purchase, a return visit), so nothing is filled in on load.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 EMBEDDING_DIMENSION = 64
 
@@ -62,6 +65,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. Declaring its schema spares Spark a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, **members: Collection[str]) -> DataFrame:
+    """One input table. Declaring its schema spares Spark a pass over the file footers.
+
+    ``members`` narrows lists of structs to the named members, as in ``images=["img_path"]``. Spark prunes
+    columns by itself, but reads all members of a list that is exploded for more than one of them.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name]) if members else SCHEMAS[name]
+    for column, wanted in members.items():
+        elements = schema[column].dataType
+        elements.elementType = StructType([member for member in elements.elementType if member.name in wanted])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

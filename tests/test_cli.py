@@ -15,9 +15,9 @@ ECHO = Model(partial(partial, list))
 
 @pytest.fixture
 def run(spark, data_dir, tmp_path):
-    def run_command(name, *options):
+    def run_command(name, *options, source=data_dir):
         with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-            main([name, "--input", data_dir, "--output", str(tmp_path), *options])
+            main([name, "--input", str(source), "--output", str(tmp_path), *options])
         return Store(spark, tmp_path)
 
     return run_command
@@ -38,6 +38,25 @@ def test_a_model_is_named_by_its_import_path(run):
     assert store["inspection_replies"].read().first().reply.startswith('{"image_bytes": "')
 
 
+@pytest.mark.parametrize(
+    ("model_type", "metric", "best", "prediction"),
+    [
+        ("LOGISTIC_REG", "roc_auc", 1, "predicted_y"),
+        ("linear_reg", "rmse", 0, "predicted_y"),
+        ("kmeans", "mean_squared_distance", 0, "centroid_id"),
+    ],
+)
+def test_a_model_is_trained_evaluated_applied_and_explained(spark, run, tmp_path, model_type, metric, best, prediction):
+    table = tmp_path / "own_table"
+    spark.range(40).selectExpr("id", "id % 2 * 10 AS x", "id % 2 AS y").write.parquet(str(table))
+    options = ["--model-type", model_type, "--label", "y", "--exclude", "id", "--clusters", "2"]
+    run("train_model_job", *options, source=table)
+    metrics = run("evaluate_model", source=table)["evaluate_model"].read().first()
+    assert metrics[metric] == pytest.approx(best, abs=1e-4)
+    assert {"id", prediction} <= set(run("apply_model", source=table)["apply_model"].read().columns)
+    assert run("explain_model", source=tmp_path)["explain_model"].read().count() == 2
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

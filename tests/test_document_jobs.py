@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sightline.operators.inference import Model
 from sightline.plans import assisted, documents, logs, shop
 from sightline.sources.store import Store
-from tests.support import is_valid_vector, records, sql, tuples, write_tables
+from tests.support import is_valid_vector, plan_of, records, settings, sql, tuples, write_tables
 
 PNG = b"\x89PNG\r\n\x1a\n"
 
@@ -105,6 +105,13 @@ def test_image_catalog_combines_picture_and_caption_equally(spark, data_dir):
             assert row["combined_vector"] is None
 
 
+@pytest.mark.parametrize("query", [documents.image_catalog, documents.search_images_by_image, logs.rank_candidates])
+def test_the_bytes_of_pictures_stay_unread_where_they_are_not_needed(spark, library, query):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(query(spark, library))
+    assert "embedding:array<float>" in plan and "content:binary" not in plan
+
+
 def test_text_prompts_go_to_the_model_and_hits_are_cited(spark, library, tmp_path):
     answered, unmatched = records(documents.text_rag_job(spark, library, tmp_path, answering(str.upper)), "query_id")
     assert answered["context"] == "the red fox\nred, red {0}" and answered["reply"] == answered["prompt"].upper()

@@ -237,6 +237,13 @@ def test_statistics_job_and_weights_match_the_likeliest_fit(spark, data_dir, tmp
     assert log_loss(log_odds, wins) <= 1.005 * least_log_loss(training, wins, numeric=STATISTICS_FEATURES)
 
 
+def test_extra_results_get_statistics_like_any_game(spark, tmp_path):
+    seasons = [{"team": team, "season": 2019, "pace_rank": rank} for team, rank in {"a": 1, "b": 5}.items()]
+    tables = write_tables(tmp_path, tournament_games=[], team_seasons=seasons)
+    extra = spark.sql("SELECT 2019 AS season, 'win' AS label, 'a' AS school_ncaa, 'b' AS opponent_school_ncaa")
+    assert tuples(tournament.matchup_features(spark, tables, extra).select("label", "pace_rank_diff")) == [("win", 4)]
+
+
 def test_expected_goals_match_the_likeliest_fit(spark, data_dir):
     shots = stated(data_dir, soccer.shot_features)
     training = shots[shots.split == "train"]
@@ -283,6 +290,13 @@ def test_segment_profiles_describe_settled_centres(spark, data_dir, tmp_path):
     assert "\n".join(profiles.line) in Store(spark, tmp_path)["segment_brief"].read().first().prompt
 
 
+def test_segment_centres_lie_within_the_customers_values(spark, data_dir):
+    customers = stated(data_dir, shop.customer_rfm)
+    centres = tuples(shop.segment_centres(spark, data_dir, segments=3))
+    assert [row[:2] for row in centres] == [(number, name) for number in (1, 2, 3) for name in CUSTOMER_FEATURES]
+    assert all(customers[name].min() - 1e-6 <= value <= customers[name].max() + 1e-6 for _, name, value in centres)
+
+
 def test_a_fifth_of_the_users_is_held_out(spark, data_dir):
     sides = result(shop.customer_train_test_split(spark, data_dir)).split
     assert set(sides) == {"train", "test"} and abs((sides == "test").mean() - 0.2) <= 1.6 / len(sides) ** 0.5

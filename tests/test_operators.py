@@ -162,6 +162,12 @@ def test_a_bad_input_costs_no_other_row_its_reply(spark):
     assert [row["error"] for row in answered][:4] == [None, "ValueError: refused", None, None]
 
 
+def test_a_reply_of_the_wrong_type_fails_only_its_own_row(spark):
+    model = Model(lambda: lambda numbers: ["oops" if number == 1 else 0.5 for number in numbers])
+    answered = call_model(spark.range(3, numPartitions=1), "id", model, "double")
+    assert [row.status for row in answered.collect()] == ["ok", "failed", "ok"]
+
+
 def test_the_rate_limit_holds_across_all_tasks(spark):
     model = Model(lambda: lambda inputs: [time.time()] * len(inputs), batch_size=1, calls_per_minute=1200, workers=4)
     times = sorted(row.reply for row in call_model(spark.range(24), "id", model, "double").collect())

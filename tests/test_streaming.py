@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sightline import streaming
 from sightline.ml.registry import publish_model
-from sightline.plans import equivalent_sql, web
+from sightline.plans import equivalent_sql, questions, web
 from sightline.plans.web.purchases import MODEL_NAME, purchase_features, train_purchase_model
 from sightline.plans.web.traffic import product_totals
 from sightline.plans.web.visitor_labels import merge_delivery
@@ -70,6 +70,8 @@ def test_index_updates(spark, data_dir, tmp_path, run_with_a_crash):
     assert streamed == list({row["id"]: row for row in valid}.values())
     store = Store(spark, tmp_path)
     assert VectorIndex.open(store["question_index"]).size == len(streamed)
+    found = questions.search_stored_index(spark, data_dir, tmp_path, k=3)
+    assert {row["count"] for row in found.groupBy("query_id").count().collect()} == {3}
     assert store["rejected_revisions"].read().count() == len(revisions) - len(valid)
 
 
