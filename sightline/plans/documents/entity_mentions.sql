@@ -9,10 +9,13 @@ WITH replies AS MATERIALIZED (
 ), pages AS (
     SELECT DISTINCT file_name, page_num, [lower(w) FOR w IN regexp_extract_all(page_text, '[\pL\pN]+')] AS words
     FROM doc_pages
+), positions AS (
+    SELECT file_name, page_num, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM pages
 ), runs AS (
-    SELECT file_name, page_num, unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS name_words
-    FROM pages, (SELECT DISTINCT len(name_words) AS n FROM dictionary WHERE len(name_words) > 0)
+    SELECT file_name, page_num, n, string_agg(word, ' ') OVER (
+        PARTITION BY file_name, page_num, n ORDER BY position ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING) AS entity
+    FROM positions, (SELECT DISTINCT len(name_words) AS n FROM dictionary WHERE len(name_words) > 0)
 )
-SELECT file_name, page_num, array_to_string(name_words, ' ') AS entity, entity_type, count(*) AS mentions
-FROM runs JOIN dictionary USING (name_words)
-GROUP BY file_name, page_num, name_words, entity_type
+SELECT file_name, page_num, entity, entity_type, count(*) AS mentions
+FROM runs JOIN dictionary ON entity = array_to_string(name_words, ' ') AND n = len(name_words)
+GROUP BY ALL

@@ -19,10 +19,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sightline.operators.joins import lookup
 from sightline.operators.sizing import broadcast_if_small, collect_if_small
+from sightline.session import run_together
 
 CELL = "cell"
 CELLS = "_cells"
 BLOCK_ROWS = 16_384
+LEAST_BLOCK_ROWS = 512
 SCORES_PER_STRIPE = 2**19
 
 
@@ -72,12 +74,8 @@ class BlockSearch:
         """
         schema = self._schema(queries, items)
         arrow_schema = to_arrow_schema(schema)
-        if CELLS in queries.columns:
-            queries = queries.withColumn("_meet", F.explode(CELLS)).drop(CELLS)
-            items = items.withColumn("_meet", F.col(CELL))
-        else:
-            queries, items = queries.withColumn("_meet", F.lit(0)), items.withColumn("_meet", F.lit(0))
-        queries, items = _with_block_counts(queries, items, query_block)
+        count_blocks = _blocks_per_cell if CELLS in queries.columns else _blocks_of_whole_tables
+        queries, items = count_blocks(queries, items, query_block)
 
         def match_tile(query_table: pa.Table, item_table: pa.Table) -> pa.Table:
             if not query_table.num_rows or not item_table.num_rows:
@@ -129,8 +127,21 @@ class BlockSearch:
         return StructType([*nullable, StructField("score", DoubleType())])
 
 
-def _with_block_counts(queries: DataFrame, items: DataFrame, query_block: int) -> list[DataFrame]:
-    """Tell the rows of crowded cells, on both sides, into how many blocks each side of their cell is cut."""
+def _blocks_of_whole_tables(queries: DataFrame, items: DataFrame, query_block: int) -> list[DataFrame]:
+    """Tell all rows into how many blocks each side is cut. Few queries get smaller blocks, to use all cores."""
+    spark = items.sparkSession
+    query_count, item_count = run_together(spark, queries.count, items.count)
+    item_blocks = 1 + item_count // BLOCK_ROWS
+    to_fill_cores = min(2 * spark.sparkContext.defaultParallelism // item_blocks, query_count // LEAST_BLOCK_ROWS)
+    query_blocks = max(1 + query_count // query_block, to_fill_cores)
+    counts = ["0 AS _meet", f"{query_blocks}L AS _query_blocks", f"{item_blocks}L AS _item_blocks"]
+    return [rows.selectExpr("*", *counts) for rows in (queries, items)]
+
+
+def _blocks_per_cell(queries: DataFrame, items: DataFrame, query_block: int) -> list[DataFrame]:
+    """Send queries to their cells, and tell the rows of a crowded cell into how many blocks its sides are cut."""
+    queries = queries.withColumn("_meet", F.explode(CELLS)).drop(CELLS)
+    items = items.withColumn("_meet", F.col(CELL))
     sides = queries.select("_meet", F.lit(True).alias("asks")).union(items.select("_meet", F.lit(False)))
     blocks = sides.groupBy("_meet").agg(
         (1 + F.floor(F.count_if("asks") / query_block)).alias("_query_blocks"),

@@ -39,7 +39,9 @@ class Collection:
 
     @classmethod
     def of(cls, rows: DataFrame, dimension: int) -> "Collection":
-        return cls(rows, dimension, *rows.agg(F.count("*"), F.sum(_magnitude())).first())
+        count, total = rows.agg(F.count("*"), F.sum(_magnitude())).first()
+        # The last digits of a sum depend on the order of its terms, and sampling needs only the first.
+        return cls(rows, dimension, count, float(f"{total or 1:.3g}"))
 
     def sample(self, size: int, seed: int) -> DataFrame:
         """About ``size`` rows, chosen by id, with the ``weight`` that each stands for.
@@ -48,7 +50,7 @@ class Collection:
         """
         chance = F.lit(1.0)
         if size < self.count:
-            share = (1 / self.count + _magnitude() / (self.total_magnitude or 1)) / 2
+            share = (1 / self.count + _magnitude() / self.total_magnitude) / 2
             chance = F.least(chance, size * share)
         drawn = self.rows.where(uniform_draw(F.col("id"), seed) < chance)
         return drawn.select("id", "embedding", (1 / chance).alias("weight"))

@@ -44,12 +44,12 @@ def nearest_vectors(
     *,
     lowest: bool = False,
     by_cell: bool = False,
-    query_block: int | None = None,
+    in_tiles: bool = False,
 ) -> DataFrame:
     """Each query's ``k`` items of highest score, or of lowest to find outliers. All vectors must be valid.
 
-    With ``by_cell``, a query meets only the items whose ``cell`` is among its ``cells``. ``query_block``
-    asks for tiles of that many queries, for a batch that is itself a whole collection.
+    With ``by_cell``, a query meets only the items whose ``cell`` is among its ``cells``. ``in_tiles``
+    shuffles the queries without trying to broadcast them, for a batch that is itself a whole collection.
     """
     if metric not in METRICS:
         raise ValueError(f"the metric must be one of {METRICS}, not {metric!r}")
@@ -57,7 +57,7 @@ def nearest_vectors(
     search = BlockSearch(matcher, queries.key, items.key, items.payload)
     asking = queries.as_block_input(QUERY, *([CELLS] if by_cell else []))
     answering = items.as_block_input(ITEM, *([CELL] if by_cell else []))
-    matches = search.by_tiles(asking, answering, query_block) if query_block else search.run(asking, answering)
+    matches = search.by_tiles(asking, answering) if in_tiles else search.run(asking, answering)
     return _ranked(matches, search, k, lowest)
 
 

@@ -11,11 +11,9 @@ from sightline.operators.ranking import top_k_per_group
 from sightline.search.blocks import BLOCK_ROWS
 from sightline.search.exact import Side, nearest_vectors
 from sightline.search.index import VectorIndex, default_cell_count
-from sightline.session import run_together
 from sightline.sources.scratch import materialize
 
 LEAST_CELL_ROWS = 1024
-LEAST_QUERY_BLOCK = 512
 TRIAL_QUERIES = 500
 
 
@@ -34,22 +32,18 @@ def nearest_neighbors(
     more than once. Up to ``exact_up_to`` items form one block and are searched exactly. More are indexed,
     and a trial against exact search sets how many cells a query reads to reach ``recall`` on this data.
     """
-    spark = items.sparkSession
-    query_count, item_count = run_together(spark, queries.count, items.count)
-    asking = Side(queries, ["query_id"], "embedding")
-    if item_count <= exact_up_to or not query_count:
-        per_task = query_count // (2 * spark.sparkContext.defaultParallelism)
-        query_block = min(BLOCK_ROWS, max(LEAST_QUERY_BLOCK, per_task))
-        return nearest_vectors(asking, Side(items, ["id"], "embedding", payload), k, query_block=query_block)
+    asking, item_count = Side(queries, ["query_id"], "embedding"), items.count()
+    if item_count <= exact_up_to:
+        return nearest_vectors(asking, Side(items, ["id"], "embedding", payload), k, in_tiles=True)
 
     # Every cell that a query reads costs a shuffled copy of it, so cells are kept large enough to be worth it.
     cells = min(default_cell_count(item_count, dimension), 1 + item_count // LEAST_CELL_ROWS)
     index = VectorIndex.build(_without_surplus_copies(items, k), dimension, cells=cells).materialized()
-    trials = queries.sample(min(1.0, TRIAL_QUERIES / query_count), seed=0).select("embedding")
+    trials = queries.sample(min(1.0, TRIAL_QUERIES / max(1, queries.count())), seed=0).select("embedding")
     trials = trials.where(has_direction(F.col("embedding"), dimension)).limit(2 * TRIAL_QUERIES)
     routed = index.route(asking, F.lit(index.candidates_for_recall(trials.toArrow()[0], k, recall)))
     routed = replace(routed, rows=materialize(routed.rows))
-    return nearest_vectors(routed, index.items(payload), k, by_cell=True, query_block=BLOCK_ROWS)
+    return nearest_vectors(routed, index.items(payload), k, by_cell=True, in_tiles=True)
 
 
 def vote_by_neighbors(rows: DataFrame, label: str, dimension: int, k: int, recall: float = 0.93) -> DataFrame:

@@ -21,6 +21,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            # Hundreds of tiny queries: favour quick compilation and a small footprint over peak speed.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn256m"
+            ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -51,7 +51,12 @@ def test_exact_search_equals_brute_force(spark, any_size, monkeypatch, metric, l
     rows = tuples(found)
     assert [row[:3] for row in rows] == ranking(-scores if lowest else scores, 5)
     assert [row[3] for row in rows] == pytest.approx([scores[query, item] for query, _, item, _ in rows])
-    assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
+
+
+def test_tiles_need_no_join_of_every_row_with_every_other(spark):
+    found = nearest_vectors(side(spark, clustered(1500), "q"), side(spark, clustered(50)), 1, in_tiles=True)
+    assert "Join" not in plan_of(found) and "Cartesian" not in plan_of(found)
+    assert found.count() == 1500
 
 
 def test_search_with_few_or_no_rows(spark, any_size):
