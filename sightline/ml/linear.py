@@ -22,11 +22,16 @@ from sightline.session import cached, local_table
 
 DEFAULT_PENALTY = 0.01
 MAX_ITERATIONS = 200
+ROWS_PER_FIT_TASK = 10_000
+
+# Up to this many weights, a pass can afford to sum a matrix of all their pairs.
 NARROW_MODEL_WIDTH = 256
 NEWTON_STEPS = 25
+# Newton's method stops after a step this small, which leaves an error of about its square.
 NEWTON_TOLERANCE = 0.1
 LBFGS_TOLERANCE = 1e-4
-ROWS_PER_FIT_TASK = 10_000
+
+# How MLlib marks a stored vector as sparse.
 SPARSE_VECTOR = 0
 
 

@@ -26,7 +26,7 @@ def train_model(rows: DataFrame, model_type: str, label: str = "label", clusters
 def save_model(model: TableModel, place: StoredTable) -> None:
     """Store the model with its features, label and metrics, replacing an older one in one step."""
     model_type = next(name for name, kind in MODEL_TYPES.items() if isinstance(model, kind))
-    place.describe({"model_type": model_type, "model": asdict(model)})
+    place.replace_properties({"model_type": model_type, "model": asdict(model)})
 
 
 def load_model(place: StoredTable) -> TableModel:

@@ -80,7 +80,7 @@ def call_model_once_per_input(rows: DataFrame, column: str, model: Model, reply_
     The calls are made now and their replies kept in the shared folder, so no later action or lost executor
     pays for them again.
     """
-    keyed = rows.withColumn("_digest", F.sha2(column, 256))
+    keyed = materialize(rows.withColumn("_digest", F.sha2(column, 256)))
     inputs = keyed.where(F.col(column).isNotNull()).select("_digest", column).dropDuplicates(["_digest"])
     replies = materialize(call_model(inputs, column, model, reply_type).drop(column))
     answered = lookup(keyed, replies, ["_digest"]).fillna({"status": "skipped"})

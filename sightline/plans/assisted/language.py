@@ -12,7 +12,6 @@ from sightline.plans.documents.ingest import page_texts
 from sightline.plans.documents.retrieval import search_chunks
 from sightline.plans.logs.conversations import chat_histories
 from sightline.prompts.grounding import TEXT_PROMPT, assemble_context, grounded_prompts
-from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import read_table
 
@@ -44,7 +43,7 @@ def generation_job(
         _task(pages.withColumn("prompt", fill(template)), task, fill("{file_name}, page {page_num}"))
         for task, template in page_tasks.items()
     ]
-    replies = call_model_once_per_input(materialize(reduce(DataFrame.union, prompts)), "prompt", model)
+    replies = call_model_once_per_input(reduce(DataFrame.union, prompts), "prompt", model)
     return Store(spark, output_dir)["generated_texts"].replace(replies)
 
 

@@ -9,6 +9,7 @@ from sightline.functions.media import UNKNOWN_TYPE, media_type_of_address, media
 from sightline.functions.replies import conform, with_json
 from sightline.operators.inference import Model, call_model, call_model_once_per_input
 from sightline.plans.documents.ingest import IMAGE_KEY, listed_images, page_images
+from sightline.plans.logs.replies import FAILURE_SCHEMA, REPLY_SCHEMAS
 from sightline.prompts.parts import media_part, text_part
 from sightline.prompts.requests import annotation_request, inspection_request, translation_request
 from sightline.sources.store import Store
@@ -29,7 +30,6 @@ ANNOTATION_REPLY = """struct<responses: array<struct<
     faceAnnotations: array<struct<detectionConfidence: double>>,
     landmarkAnnotations: array<struct<description: string>>,
     localizedObjectAnnotations: array<struct<name: string>>>>>"""
-TRANSLATION_REPLY = "struct<data: struct<translations: array<struct<translatedText: string>>>>"
 INSPECTION_REPLY = "struct<predictionResult: struct<label: string, confidence: double>>"
 
 
@@ -80,12 +80,13 @@ def image_annotation_job(
         F.when(address.isNotNull(), annotation_request(F.array(address))).alias("annotation"),
         F.when(F.length(content) > 0, inspection_request(content)).alias("inspection"),
     )
-    annotated = _exchange(images, "annotation", annotation_model, ANNOTATION_REPLY)
+    # Inspection goes first, so that the other steps don't carry the pictures' bytes along.
+    inspected = _exchange(images, "inspection", inspection_model, INSPECTION_REPLY)
+    annotated = _exchange(inspected, "annotation", annotation_model, ANNOTATION_REPLY)
     found = F.get("annotation.responses", 0)
     text = F.get(found["textAnnotations"], 0)["description"]
     asked = annotated.withColumn("translation", translation_request(text))
-    translated = _exchange(asked, "translation", translation_model, TRANSLATION_REPLY)
-    findings = _exchange(translated, "inspection", inspection_model, INSPECTION_REPLY).select(
+    findings = _exchange(asked, "translation", translation_model, REPLY_SCHEMAS["translate"]).select(
         *IMAGE_KEY,
         address,
         text.alias("text"),
@@ -108,7 +109,7 @@ def _exchange(rows: DataFrame, step: str, model: Model, schema: str) -> DataFram
     problem = F.coalesce(
         "error",
         F.when((F.col("status") == "ok") & json.isNull(), "the reply is not JSON"),
-        conform(json, "struct<error: variant>")["error"].cast("string"),
+        conform(json, FAILURE_SCHEMA)["error"].cast("string"),
     )
     return answered.select(
         *rows.drop(step).columns,

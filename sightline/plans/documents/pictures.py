@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sightline.operators.inference import Model, call_model
 from sightline.operators.ranking import ordered_list
 from sightline.operators.running import with_row_numbers
-from sightline.plans.documents.ingest import IMAGE_KEY, page_images
+from sightline.plans.documents.ingest import IMAGE_KEY, listed_images, page_images
 from sightline.prompts.requests import annotation_request, inspection_request
 from sightline.sources.files import read_files
 from sightline.sources.scratch import materialize
@@ -34,17 +34,16 @@ def inspection_request_job(
     Pictures without bytes are listed apart. Given a ``model``, its replies are stored as JSON too.
     """
     store = Store(spark, output_dir)
-    images = page_images(spark, data_dir, "img_path", "content")
+    images = listed_images(spark, data_dir, "img_path", "content")
     byte_count = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
-    bodies = images.where(byte_count > 0).select(
+    filled, empty = (images.where(part).dropDuplicates(IMAGE_KEY) for part in (byte_count > 0, byte_count == 0))
+    bodies = filled.select(
         *IMAGE_KEY,
         "img_path",
         byte_count.alias("byte_count"),
         inspection_request(F.col("content")).alias("request_body"),
     )
-    requests, _ = store.save_json(
-        inspection_requests=bodies, pictures_without_bytes=images.where(byte_count == 0).drop("content")
-    )
+    requests, _ = store.save_json(inspection_requests=bodies, pictures_without_bytes=empty.drop("content"))
     if model is not None:
         store.save_json(inspection_replies=call_model(requests, "request_body", model).drop("request_body"))
     return requests

@@ -10,6 +10,7 @@ from sightline.plans.documents.ingest import IMAGE_KEY, listed_images
 from sightline.plans.logs.replies import replies_of
 from sightline.prompts.parts import labelled_media_parts, media_part, text_part
 from sightline.search.exact import score_level
+from sightline.session import cached
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
@@ -26,20 +27,24 @@ def media_prompt_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offers(_requests(spark, data_dir)).select("entry_id", parts.alias("parts"))
 
 
-def recommendation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one row per offered item with the model's first verdict on it, and the unreadable replies apart."""
-    answered = replies_of(_requests(spark, data_dir, "service", "body"), SERVICE)
+def item_verdicts(answered: DataFrame) -> DataFrame:
+    """One row per item offered in a request, with the first verdict on it in the request's ``reply``."""
+    offered = _offers(answered).select("*", F.posexplode(_items()).alias("place", "candidate"))
     item_no = F.col("place") + 1
     verdict = F.get(F.filter("reply", lambda given: given["item"] == item_no), 0)
-    offered = _offers(answered).select(
-        "entry_id", "reply", _room().alias("room"), F.posexplode(_items()).alias("place", "candidate")
-    )
-    verdicts = offered.withColumn("verdict", verdict).select(
-        "entry_id", item_no.alias("item_no"), "room", "candidate", "verdict.fits", "verdict.explanation"
+    return offered.withColumn("verdict", verdict).select(
+        "entry_id", item_no.alias("item_no"), _room().alias("room"), "candidate", "verdict.fits", "verdict.explanation"
     )
-    unreadable = answered.where(F.col("reply").isNull()).select("entry_id", "body")
-    stored, _ = Store(spark, output_dir).save_tables(item_verdicts=verdicts, unreadable_verdicts=unreadable)
-    return stored
+
+
+def recommendation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the model's verdict on every offered item for a recommender, and the unreadable replies apart."""
+    with cached(replies_of(_requests(spark, data_dir, "service", "body"), SERVICE)) as answered:
+        verdicts, _ = Store(spark, output_dir).save_tables(
+            item_verdicts=item_verdicts(answered),
+            unreadable_verdicts=answered.where(F.col("reply").isNull()).select("entry_id", "body"),
+        )
+    return verdicts
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from sightline.plans.questions.similarity import NEIGHBORS, vector_searches
 from sightline.search.exact import nearest_vectors
 from sightline.search.index import VectorIndex, merge_into_index, screen_vectors
 from sightline.session import run_together
+from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
@@ -40,7 +41,7 @@ def merge_revisions(revisions: DataFrame, store: Store) -> None:
 def index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index all current questions, set invalid vectors aside, and list what the stored index holds."""
     store = Store(spark, output_dir)
-    questions = current_questions(spark, data_dir, "revision", "embedding")
+    questions = materialize(current_questions(spark, data_dir, "revision", "embedding"))
     valid, rejected = screen_vectors(questions, EMBEDDING_DIMENSION)
     index, _ = run_together(spark, lambda: store_index(valid, store), lambda: store[REJECTED].replace(rejected))
     return index.vectors.select("id", "revision", "cell", "embedding")
@@ -50,7 +51,7 @@ def question_search_job(spark: SparkSession, data_dir: str, output_dir: str | No
     """Export the vectors of well-rated questions, index the export, and answer each search with titles."""
     store = Store(spark, output_dir)
     liked = current_questions(spark, data_dir, "score", "title", "embedding").where(F.col("score") > 0)
-    index = store_index(export_vectors(liked, store), store)
+    index = store_index(materialize(export_vectors(liked, store)), store)
     titled = index.search(vector_searches(spark, data_dir), NEIGHBORS).join(liked.select("id", "title"), "id")
     answers = titled.select("query_id", "rank", "id", "title", F.col("score").alias("similarity"))
     return store["search_results"].replace(answers)
@@ -63,7 +64,7 @@ def search_stored_index(spark: SparkSession, data_dir: str, output_dir: str, k:
 
 def index_recall(spark: SparkSession, data_dir: str, percents: Sequence[int] = PROBE_PERCENTS) -> DataFrame:
     """For each search, how much of its exact top 20 the index finds when reading a share of the vectors."""
-    index = VectorIndex.build(question_vectors(spark, data_dir), EMBEDDING_DIMENSION).materialized()
+    index = VectorIndex.build(materialize(question_vectors(spark, data_dir)), EMBEDDING_DIMENSION).materialized()
     searches = vector_searches(spark, data_dir)
     key = ["query_id", "probe_percent"]
     percent = F.explode(F.lit(list(percents)))

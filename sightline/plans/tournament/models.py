@@ -58,7 +58,7 @@ def tournament_seed_job(spark: SparkSession, data_dir: str, output_dir: str | No
     training = _outcomes_until(spark, data_dir, LAST_TRAINING_SEASON)
     model = train_seed_model(training)
     games = read_table(spark, data_dir, "tournament_games").where(F.col("season") == PREDICTED_SEASON)
-    seed_weights = model.weights.table(spark).where(F.col("processed_input") == "seed")
+    seed_weights = model.weights.table(spark).coalesce(1).where("processed_input = 'seed'").orderBy(F.desc("weight"))
     return _publish(Store(spark, output_dir), "seed", model, training, seed_weights, seed_outcomes(games))
 
 
@@ -135,7 +135,7 @@ def _publish(
     predictions, _, _ = run_together(
         store.spark,
         lambda: store[f"{name}_predictions"].replace(scored.drop("predicted_label_probs")),
-        lambda: store[f"{name}_weights"].replace(weights.coalesce(1), file_format="json"),
+        lambda: store[f"{name}_weights"].replace(weights, file_format="json"),
         lambda: save_model(with_metrics(model, training), store[f"{name}_model"]),
     )
     return predictions

@@ -54,10 +54,9 @@ class VectorIndex:
     def build(
         cls, vectors: DataFrame, dimension: int, metric: str = "dot", cells: int | None = None
     ) -> "VectorIndex":
-        """Learn centres from the valid ``vectors`` and put each in its nearest cell."""
+        """Learn centres from the valid ``vectors`` and put each in its nearest cell. They are read three times."""
         if metric not in METRICS:
             raise ValueError(f"the metric must be one of {METRICS}, not {metric!r}")
-        vectors = materialize(vectors)
         points = Collection.of(vectors.select("id", _position(metric).alias("embedding")), dimension)
         centres = learn_centres(points, cells or default_cell_count(points.count, dimension))
         return cls(_placed(vectors, centres, metric), centres, metric)
@@ -158,7 +157,7 @@ def merge_into_index(table: StoredTable, updates: DataFrame, dimension: int, met
     newest = latest(updates, ["id"], "revision")
     index = VectorIndex.open(table) if table.exists() else None
     if index is None or not len(index.centres):
-        VectorIndex.build(newest, dimension, metric).save(table)
+        VectorIndex.build(materialize(newest), dimension, metric).save(table)
         return
     if index.dimension != dimension:
         raise ValueError(f"the index holds vectors of {index.dimension} elements, not {dimension}")

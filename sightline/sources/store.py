@@ -123,7 +123,7 @@ class StoredTable:
         )
         self._publish(self._compacted(version) if len(folders) > MAX_CHANGE_FOLDERS + 1 else version)
 
-    def describe(self, properties: dict) -> None:
+    def replace_properties(self, properties: dict) -> None:
         """Publish a version that has properties and no rows, such as a model."""
         self._publish(Version(self._current().number + 1, properties=properties))
 

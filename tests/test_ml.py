@@ -93,6 +93,15 @@ def test_segments_of_separate_groups_are_their_means(spark):
     assert tuples(model.predict(later)) == [(990, 0, 3), (None, None, 2)]
 
 
+def test_segments_settle_although_an_outlier_dwarfs_the_other_rows(spark):
+    values = np.append(np.random.default_rng(0).exponential(size=500), 1e6)
+    rows = local_table(spark, zip(values.tolist()), "x double")
+    centres = np.array([value for _, _, value in tuples(train_segmentation(rows, ["x"], k=4).centroids(spark))])
+    nearest = np.abs(values[:, None] - centres).argmin(axis=1)
+    means = np.array([values[nearest == number].mean() for number in range(4)])
+    assert ((values - means[nearest]) ** 2).sum() > 0.99 * ((values - centres[nearest]) ** 2).sum()
+
+
 def test_classifier_metrics_equal_their_definitions(spark):
     draw = np.random.default_rng(0)
     scores = np.append(draw.random(1500).round(2), [0.5] * 700)
