@@ -31,6 +31,9 @@ from sightline.sources.scratch import new_folder
 MAX_CHANGE_FOLDERS = 8
 REWRITE_AT_CHANGED_SHARE = 0.25
 
+# For JSON: a damaged line is an error, and a string may be as long as one that could be written.
+READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -153,7 +156,7 @@ class StoredTable:
 
     def _scan(self, version: Version, folder: str) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        rows = self.spark.read.load(self.path(folder), version.file_format, schema, mode="FAILFAST")
+        rows = self.spark.read.load(self.path(folder), version.file_format, schema, **READ_OPTIONS)
         return rows.select(schema.names) if version.partition_by else rows
 
     def _write(self, rows: DataFrame, layout: Version) -> str:

@@ -66,6 +66,12 @@ def test_json_keeps_every_bit(spark, tmp_path):
     assert tuples(stored) == tuples(table)
 
 
+def test_json_holds_strings_beyond_the_parsers_usual_limit(spark, tmp_path):
+    huge = spark.range(1).selectExpr("repeat('x', 21000000 + id) AS s")
+    (stored,) = Store(spark, tmp_path).save_json(export=huge)
+    assert stored.select(F.length("s")).first()[0] == 21_000_000
+
+
 def test_shards_outside_the_range_stay_unread(spark, tmp_path):
     rows = [(suffix, {"hits": [1, None]}) for suffix in ["00160801", "20170630", "20170701"]]
     table = StoredTable(spark, tmp_path)
