@@ -84,7 +84,7 @@ class VectorIndex:
     def size(self) -> int:
         return int(self.cell_sizes.sum())
 
-    @property
+    @cached_property
     def _headings(self) -> np.ndarray:
         """Vectors whose dot product with a query tells how well it will score in each cell."""
         return unit_rows(self.centres) if self.metric == "cosine" else self.centres
@@ -143,8 +143,11 @@ class VectorIndex:
             pa.table({"trial": np.arange(len(trials)), "vector": trials})
         )
         truth = nearest_vectors(Side(numbered, ["trial"], "vector"), self.items([CELL]), k, self.metric).toArrow()
-        seen = _seen_before(to_matrix(trials), self._headings, self.cell_sizes)
-        needed = seen[truth["trial"].to_numpy(), truth[CELL].to_numpy()]
+        true_cells = truth.sort_by("trial")[CELL].to_numpy().reshape(len(trials), -1)
+        needed = [
+            _seen_before(trial[None], self._headings, self.cell_sizes)[0, cells]
+            for trial, cells in zip(to_matrix(trials), true_cells, strict=True)
+        ]
         return max(k, int(np.quantile(needed, recall, method="higher")) + 1)
 
 
@@ -162,8 +165,10 @@ def merge_into_index(table: StoredTable, updates: DataFrame, dimension: int, met
     if index.dimension != dimension:
         raise ValueError(f"the index holds vectors of {index.dimension} elements, not {dimension}")
     stored = index.vectors.select("id", F.col("revision").alias("_stored"))
-    is_newer = F.coalesce(F.col("revision") > F.col("_stored"), F.lit(True))
-    changes = newest.join(stored, "id", "left").where(is_newer).drop("_stored")
+    offered = updates.groupBy("id").agg(F.max("revision").alias("_offered"))
+    # An inner join lets Spark send a small batch to the index instead of shuffling the index.
+    stale = offered.join(stored, "id").where("_offered <= _stored")
+    changes = newest.join(stale, "id", "left_anti")
     table.upsert(_placed(changes, index.centres, index.metric), ["id"])
     # Changes are folded into a single folder only after real growth, so that is when to count.
     if len(table.folders) == 1:

@@ -17,7 +17,7 @@ from sightline.sources.scratch import materialize
 
 MATRIX_TILE_ROWS = 256
 BUCKET_ROWS = 2048
-BLOCKS_FROM_BUCKETS = 2
+BUCKETS_PER_BLOCK = 2
 SINGLE_PRECISION_SLACK = 1e-4
 
 
@@ -65,11 +65,11 @@ def similar_pairs(
     hashed = vectors.withColumn("buckets", _buckets(F.col("embedding"), planes))
     members = hashed.select("*", F.posexplode_outer("buckets").alias("division", "bucket"))
 
-    def pairs_in_tile(tile: pa.Table) -> pa.Table:
-        return _close_pairs(tile.sort_by("id").combine_chunks(), threshold)
+    def pairs_in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _close_pairs(pa.Table.from_batches(batches).sort_by("id"), threshold)
 
     id_type = vectors.schema["id"].dataType.simpleString()
-    tiles = _with_tiles(members, BLOCKS_FROM_BUCKETS * bucket_rows).groupBy("division", "bucket", "low", "high")
+    tiles = _with_tiles(members, BUCKETS_PER_BLOCK * bucket_rows).groupBy("division", "bucket", "low", "high")
     return tiles.applyInArrow(pairs_in_tile, f"id_a {id_type}, id_b {id_type}, cosine double")
 
 
@@ -106,32 +106,28 @@ def _with_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _close_pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    """The close pairs of a tile sorted by id, except those that an earlier division already reports."""
+def _close_pairs(tile: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The close pairs within a tile's single block, or between its two, that no earlier division reports."""
+    ids, in_low = tile["id"].combine_chunks(), tile["in_low"].to_numpy()
     matrix = unit_rows(to_matrix(tile["embedding"]))
-    earlier_buckets = to_matrix(tile["buckets"], np.int64)[:, : tile["division"][0].as_py()]
-    firsts, seconds, cosines = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    for a, b in _candidates(tile, matrix.astype(np.float32), threshold - SINGLE_PRECISION_SLACK):
-        is_new = (earlier_buckets[a] != earlier_buckets[b]).all(axis=1)
-        a, b = a[is_new], b[is_new]
-        cosine = np.minimum(np.einsum("ij,ij->i", matrix[a], matrix[b]), 1)
-        close = cosine >= threshold
-        firsts.append(np.minimum(a, b)[close])
-        seconds.append(np.maximum(a, b)[close])
-        cosines.append(cosine[close])
-    ids = [tile["id"].take(np.concatenate(rows)) for rows in (firsts, seconds)]
-    return pa.table([*ids, np.concatenate(cosines)], ["id_a", "id_b", "cosine"])
-
-
-def _candidates(tile: pa.Table, matrix: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs above the threshold: within the tile's single block, or else between its two blocks."""
-    in_low = tile["in_low"].to_numpy()
+    earlier_buckets = to_matrix(tile["buckets"], np.int64).T[: tile["division"][0].as_py()]
     one_block = tile["low"][0] == tile["high"][0]
     others = np.flatnonzero(in_low if one_block else ~in_low)
-    other_matrix = matrix[others]
+    rough_others = np.float32(matrix[others])
     for stripe in stripes(np.flatnonzero(in_low), len(others)):
+        # Single precision finds the few rows that have a close partner; only those are scored exactly.
         start = stripe[0] if one_block else 0
-        above = matrix[stripe] @ other_matrix[start:].T >= threshold
-        rows, columns = np.divmod(np.flatnonzero(above), above.shape[1])
-        a, b = stripe[rows], others[start + columns]
-        yield (a[a < b], b[a < b]) if one_block else (a, b)
+        near = np.float32(matrix[stripe]) @ rough_others[start:].T >= threshold - SINGLE_PRECISION_SLACK
+        rows, columns = stripe[near.any(axis=1)], others[start:][near.any(axis=0)]
+        cosines = matrix[rows] @ matrix[columns].T
+        reported = cosines >= threshold
+        if one_block:
+            reported &= rows[:, None] < columns
+        for bucket in earlier_buckets:
+            reported &= bucket[rows, None] != bucket[columns]
+        a, b = np.nonzero(reported)
+        smaller, greater = np.minimum(rows[a], columns[b]), np.maximum(rows[a], columns[b])
+        if len(a):
+            yield pa.record_batch(
+                {"id_a": ids.take(smaller), "id_b": ids.take(greater), "cosine": np.minimum(cosines[a, b], 1)}
+            )
