@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType
 
 from sightline.ml.encoding import Encoding, fit_encoding, look_up_categories
 from sightline.ml.metrics import THRESHOLD, classification_metrics, regression_metrics
-from sightline.session import cached, local_table
+from sightline.session import cached, local_table, run_together
+from sightline.sources.scratch import materialize
 
 DEFAULT_PENALTY = 0.01
 MAX_ITERATIONS = 200
@@ -150,18 +151,21 @@ def train_classifier(
     problem = f"the training rows must hold both classes of {label!r} and no other value; the classes are {classes}"
     if len(classes) != 2:
         raise ValueError(problem)
-    patterns = labelled.groupBy(*features).agg(
-        F.count("*").alias("_copies"),
-        F.count_if(outcome == classes[0]).alias("_negatives"),
-        F.count_if(outcome == classes[1]).alias("_positives"),
+    patterns = materialize(
+        labelled.groupBy(*features).agg(
+            F.count("*").alias("_copies"),
+            F.count_if(outcome == classes[0]).alias("_negatives"),
+            F.count_if(outcome == classes[1]).alias("_positives"),
+        )
+    )
+    totals = patterns.agg(F.count("*"), F.sum("_copies"), F.sum("_negatives"), F.sum("_positives"))
+    (pattern_count, row_count, negatives, positives), encoding = run_together(
+        rows.sparkSession, totals.first, lambda: fit_encoding(patterns, features, "_copies")
     )
-    with cached(patterns):
-        totals = patterns.agg(F.count("*"), F.sum("_copies"), F.sum("_negatives"), F.sum("_positives"))
-        pattern_count, row_count, negatives, positives = totals.first()
-        if not negatives or not positives or negatives + positives != row_count:
-            raise ValueError(problem)
-        compact = patterns.coalesce(1 + pattern_count // ROWS_PER_FIT_TASK)
-        weights = _fit_logistic(compact, fit_encoding(compact, features, "_copies"), penalty, max_iterations)
+    if not negatives or not positives or negatives + positives != row_count:
+        raise ValueError(problem)
+    compact = patterns.coalesce(1 + pattern_count // ROWS_PER_FIT_TASK)
+    weights = _fit_logistic(compact, encoding, penalty, max_iterations)
     return Classifier(label, rows.schema[label].dataType.simpleString(), classes, weights)
 
 

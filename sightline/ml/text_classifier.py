@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.text import words
-from sightline.session import cached
+from sightline.sources.scratch import materialize
 
 VOCABULARY_SIZE = 2**18
 
@@ -47,7 +47,7 @@ def train_text_classifier(
         bayes,
     ]
     labelled = rows.where(F.col(label).isNotNull())
-    with cached(labelled.select(F.col(label).alias("_label"), words(F.col(text)).alias("_words"))) as examples:
-        if examples.where(F.size("_words") > 0).isEmpty():
-            raise ValueError(f"no training row has both a {label} and a word in its {text}")
-        return TextClassifier(text, label, Pipeline(stages=stages).fit(examples))
+    examples = materialize(labelled.select(F.col(label).alias("_label"), words(F.col(text)).alias("_words")))
+    if examples.where(F.size("_words") > 0).isEmpty():
+        raise ValueError(f"no training row has both a {label} and a word in its {text}")
+    return TextClassifier(text, label, Pipeline(stages=stages).fit(examples))

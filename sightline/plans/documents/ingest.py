@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightline.functions.text import hashed_word_vector
 from sightline.functions.vectors import concatenate_directions, has_direction
 from sightline.operators.chunks import chunk_text
-from sightline.session import cached
+from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
@@ -71,10 +71,8 @@ def document_ingest_job(
 
     ``embed`` turns a text column into vectors. The default reflects shared words and needs no outside model.
     """
-    with cached(page_texts(spark, data_dir)) as pages:
-        chunks, _, _ = Store(spark, output_dir).save_tables(
-            chunks=chunk_table(pages, embed),
-            pages=page_table(pages, embed),
-            images=image_catalog(spark, data_dir, embed),
-        )
+    pages = materialize(page_texts(spark, data_dir))
+    chunks, _, _ = Store(spark, output_dir).save_tables(
+        chunks=chunk_table(pages, embed), pages=page_table(pages, embed), images=image_catalog(spark, data_dir, embed)
+    )
     return chunks.select(*CHUNK_KEY, "chunk_text", "page_length")

@@ -10,7 +10,7 @@ from sightline.plans.documents.ingest import IMAGE_KEY, listed_images
 from sightline.plans.logs.replies import replies_of
 from sightline.prompts.parts import labelled_media_parts, media_part, text_part
 from sightline.search.exact import score_level
-from sightline.session import cached
+from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
@@ -39,11 +39,11 @@ def item_verdicts(answered: DataFrame) -> DataFrame:
 
 def recommendation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the model's verdict on every offered item for a recommender, and the unreadable replies apart."""
-    with cached(replies_of(_requests(spark, data_dir, "service", "body"), SERVICE)) as answered:
-        verdicts, _ = Store(spark, output_dir).save_tables(
-            item_verdicts=item_verdicts(answered),
-            unreadable_verdicts=answered.where(F.col("reply").isNull()).select("entry_id", "body"),
-        )
+    answered = materialize(replies_of(_requests(spark, data_dir, "service", "body"), SERVICE))
+    verdicts, _ = Store(spark, output_dir).save_tables(
+        item_verdicts=item_verdicts(answered),
+        unreadable_verdicts=answered.where(F.col("reply").isNull()).select("entry_id", "body"),
+    )
     return verdicts
 
 

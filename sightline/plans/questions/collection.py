@@ -9,7 +9,8 @@ from sightline.functions.text import hashed_word_vector, words
 from sightline.functions.vectors import is_valid
 from sightline.operators.ranking import latest, top_k
 from sightline.search.index import screen_vectors
-from sightline.session import cached, run_together
+from sightline.session import run_together
+from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 from sightline.sources.vectors import read_vectors, write_vectors
@@ -28,13 +29,12 @@ def question_vectors(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 
 def export_vectors(questions: DataFrame, store: Store) -> DataFrame:
     """Write ``id`` and ``embedding`` as JSON Lines, set invalid vectors aside, and load the export again."""
-    with cached(questions.select("id", "embedding")) as vectors:
-        valid, rejected = screen_vectors(vectors, EMBEDDING_DIMENSION)
-        folder, _ = run_together(
-            store.spark,
-            partial(write_vectors, valid, store["vector_export"]),
-            partial(store["vectors_not_exported"].replace, rejected),
-        )
+    valid, rejected = screen_vectors(materialize(questions.select("id", "embedding")), EMBEDDING_DIMENSION)
+    folder, _ = run_together(
+        store.spark,
+        partial(write_vectors, valid, store["vector_export"]),
+        partial(store["vectors_not_exported"].replace, rejected),
+    )
     return read_vectors(store.spark, folder)
 
 

@@ -11,7 +11,6 @@ from sightline.operators.ranking import top_k_per_group
 from sightline.search.blocks import BLOCK_ROWS
 from sightline.search.exact import Side, nearest_vectors
 from sightline.search.index import VectorIndex, default_cell_count
-from sightline.session import cached
 from sightline.sources.scratch import materialize
 
 LEAST_CELL_ROWS = 1024
@@ -39,8 +38,7 @@ def nearest_neighbors(
 
     # Every cell that a query reads costs a shuffled copy of it, so cells are kept large enough to be worth it.
     cells = min(default_cell_count(item_count, dimension), 1 + item_count // LEAST_CELL_ROWS)
-    with cached(_without_surplus_copies(items, k)) as thinned:
-        index = VectorIndex.build(thinned, dimension, cells=cells).materialized()
+    index = VectorIndex.build(materialize(_without_surplus_copies(items, k)), dimension, cells=cells).materialized()
     trials = queries.sample(min(1.0, TRIAL_QUERIES / max(1, queries.count())), seed=0).select("embedding")
     trials = trials.where(has_direction(F.col("embedding"), dimension)).limit(2 * TRIAL_QUERIES)
     routed = index.route(asking, F.lit(index.candidates_for_recall(trials.toArrow()[0], k, recall)))
