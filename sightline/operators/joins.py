@@ -1,19 +1,19 @@
 """Joins for hot keys and for keys in which null is a value."""
 
-import math
 from collections.abc import Sequence
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from sightline.operators.sizing import is_small
+from sightline.functions.names import quoted, spare_name
+from sightline.operators.sizing import fits_broadcast, is_small
 
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 64
-MAX_PIECES = 4096
 SAMPLED_ROWS_PER_PIECE = 100
+# The table of hot keys is broadcast, at 16 bytes a key. Pieces grow until it is no longer than this.
+HOT_TABLE_ROWS = 2**20
 
 
 def lookup(
@@ -27,35 +27,44 @@ def lookup(
 ) -> DataFrame:
     """A left or inner join of many facts to a table with few rows per key, however skewed the facts are.
 
-    A table from small files is broadcast. Otherwise the facts of a key with more than about ``hot_rows`` rows
-    are salted into pieces, and only that key's table rows are repeated for each piece. Adaptive execution
-    can't do this alone: it doesn't split a join whose other side is an aggregate on the same key.
+    A table from small files is broadcast if its decoded rows are within the limits. Otherwise the facts of every
+    key with more than about ``hot_rows`` rows are salted into pieces, and only that key's table rows are repeated
+    for each piece. Adaptive execution can't do this alone: it doesn't split a join whose other side is an
+    aggregate on the same key.
 
     Hot keys are found in a sample of the facts, or of ``skewed_like`` if those rows are cheaper to read.
     """
     on = list(on)
     if is_small(table):
-        return facts.join(F.broadcast(table), on, how)
-    pieces = {} if is_small(facts) else _hot_keys(facts if skewed_like is None else skewed_like, on, hot_rows)
-    if not pieces:
+        if fits_broadcast(table):
+            return facts.join(F.broadcast(table), on, how)
+        # Spark would judge it by its files too, and broadcast it unasked.
+        table = table.hint("merge")
+    hot = None if is_small(facts) else hot_keys(facts if skewed_like is None else skewed_like, on, hot_rows)
+    if not hot:
         return facts.join(table, on, how)
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
-    piece_map = F.create_map(*(F.lit(n).cast("bigint") for n in chain.from_iterable(pieces.items())))
-    piece_count = F.coalesce(F.try_element_at(piece_map, key_hash), F.lit(1))
+    hashed, pieces, salt = (spare_name(facts, stem) for stem in ("key_hash", "pieces", "salt"))
+    shared = F.broadcast(facts.sparkSession.createDataFrame(hot).toDF(hashed, pieces))
+    piece_count = F.coalesce(pieces, F.lit(1))
     # A retried task must salt its rows as before, so the salt uses no random number and no computed float.
-    stable = [f.name for f in facts.schema if isinstance(f.dataType, IntegralType | StringType)]
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *stable), piece_count))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), piece_count - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    stable = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, IntegralType | StringType)]
+    own_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), piece_count)
+    every_piece = F.explode(F.sequence(F.lit(0), piece_count - 1))
+    salted, repeated = (
+        rows.join(shared, key_hash == F.col(hashed), "left").withColumn(salt, value).drop(hashed, pieces)
+        for rows, value in ((facts, own_piece), (table, every_piece))
+    )
+    return salted.join(repeated.hint("merge"), [*on, salt], how).drop(salt)
 
 
-def _hot_keys(facts: DataFrame, on: list[str], hot_rows: int) -> dict[int, int]:
-    """The number of pieces for each of the hottest keys, by key hash, estimated from a sample."""
+def hot_keys(facts: DataFrame, on: Sequence[str], hot_rows: int) -> pa.Table:
+    """The hash of every key that needs several pieces, and their number, estimated from a sample."""
     fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / hot_rows)
-    piece_size = fraction * hot_rows
-    counts = facts.select(on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
-    hottest = counts.where(F.col("count") > piece_size).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key: min(MAX_PIECES, math.ceil(count / piece_size)) for key, count in hottest}
+    counts = facts.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
+    pieces = counts.select("key", F.ceil(F.col("count") / (fraction * hot_rows)).alias("pieces"))
+    hot = pieces.where(F.col("pieces") > 1).limit(HOT_TABLE_ROWS + 1).toArrow()
+    return hot if len(hot) <= HOT_TABLE_ROWS else hot_keys(facts, on, 4 * hot_rows)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

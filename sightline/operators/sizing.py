@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
+from sightline.functions.names import quoted
 from sightline.sources.filesystem import Location
 
 SMALL_INPUT_BYTES = "spark.sightline.smallInputBytes"
@@ -28,6 +29,12 @@ def is_small(rows: DataFrame) -> bool:
     return size <= _limit(rows, SMALL_INPUT_BYTES)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, counted and measured as decoded values, are within the broadcast limits."""
+    count, size = rows.selectExpr("count(*)", f"sum({' + '.join(map(_bytes_of, rows.schema))})").first()
+    return count <= _limit(rows, BROADCAST_ROWS) and (size or 0) <= _limit(rows, BROADCAST_BYTES)
+
+
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All rows if they are within the broadcast limits, else None.
 
@@ -52,7 +59,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
 
 def _bytes_of(column: StructField) -> str:
     """SQL for about how many bytes a value of the column takes."""
-    name, kind = f"`{column.name}`", column.dataType
+    name, kind = quoted(column.name), column.dataType
     if isinstance(kind, NumericType):
         return "8L"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
