@@ -46,3 +46,9 @@ def checksums(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Arra
     """The CRC-32 of each range of ``ids``, taken as little-endian unsigned 32-bit integers."""
     ranges = zip(starts.tolist(), stops.tolist(), strict=True)
     return pa.array([zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in ranges], pa.int64())
+
+
+def strings_of(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    """UTF-8 bytes cut into strings at ``bounds``, uncopied."""
+    offsets = pa.py_buffer(bounds.astype(np.int32, copy=False))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))

@@ -16,12 +16,9 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that ``rows`` don't use."""
-    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
+def identity_of(key: str, text: str) -> Column:
+    """A hash that tells documents apart whatever their ids, and spreads the copies of one text over all tasks."""
+    return F.xxhash64(key, text_or_empty(text))
 
 
 def staged(rows: DataFrame, **options: str | int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from sightline.llm.arrays import bounds_of, list_parts, runs, utf8_bytes
+from sightline.llm.arrays import bounds_of, list_parts, runs, strings_of, utf8_bytes
 
 # Bytes of text that share one list of distinct words, that come back at once, and that one library call gets.
 SHARED_WORDS_BYTES = 2**25
@@ -93,7 +93,7 @@ class Vocabulary(ABC):
             is_cut[bounds[rows] - start] = True
             cuts.append((start + np.flatnonzero(is_cut[:-1])).astype(np.int32))
         offsets = np.concatenate([*cuts, np.int32([len(data)])])
-        return _strings(data, offsets).dictionary_encode(), np.searchsorted(offsets, bounds.astype(np.int32))
+        return strings_of(data, offsets).dictionary_encode(), np.searchsorted(offsets, bounds.astype(np.int32))
 
 
 class JsonVocabulary(Vocabulary):
@@ -144,7 +144,7 @@ class JsonVocabulary(Vocabulary):
         starts, long_enough = bounds[:-1], np.diff(bounds) > 1
         continues = long_enough & (data[starts] == SPACE) & self._opens_word[data[starts + long_enough]]
         continues[[call.start for call in runs(bounds, CALL_BYTES)]] = False
-        calls = _strings(data, np.append(starts[~continues], len(data)).astype(np.int32))
+        calls = strings_of(data, np.append(starts[~continues], len(data)))
         ids = np.fromiter(chain.from_iterable(self._ids(call.as_py()) for call in calls), np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._widths[ids]), bounds).astype(np.int32), ids)
 
@@ -201,7 +201,3 @@ def _word_openers(special_tokens: Iterable[str]) -> np.ndarray:
     opens = np.arange(256) > SPACE
     opens[[*WIDE_SPACE_LEADS, *(token.encode()[0] for token in special_tokens)]] = False
     return opens
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
-    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
