@@ -1,7 +1,6 @@
 """Arrow and NumPy helpers for work inside a task."""
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,27 +14,6 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def runs(bounds: np.ndarray, most: int) -> Iterator[slice]:
-    """Runs of consecutive rows that span at most ``most`` of the rising ``bounds``, or else are a single row."""
-    start = 0
-    while start < len(bounds) - 1:
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
-    """Where things of these sizes start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every number of every half-open range, the range's position and the number."""
-    sizes = stops - starts
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    return owners, np.arange(len(owners)) + (starts - bounds_of(sizes)[:-1])[owners]
-
-
 def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The elements of lists of numbers, and the offsets at which each list starts and the last ends."""
     bounds = lists.offsets.to_numpy().astype(np.int64)

@@ -14,7 +14,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {f"h{level}": 7 - level for level in range(1, 7)}
 PARAGRAPHS = {"p", "blockquote", "pre"}
 
 # Start tags that end an open element, and the containers beyond which they don't look for it.
@@ -44,25 +44,20 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-UNMARKED, IN_MAIN, IN_ARTICLE = 0, 1, 2
+# What the markup says about a block. BESIDE_CONTENT means that the page marks other text as its content.
+FURNITURE, BESIDE_CONTENT, UNMARKED, IN_MAIN, IN_ARTICLE = range(-2, 3)
 LEAST_SHARE_OF_MARKED_WORDS = 0.25
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, and what the markup around it says.
-
-    ``level`` is how specifically the block is marked as content, and ``shortfall`` how much more specifically
-    the page marks some substantial other text.
-    """
+    """Text between two block-level tags. ``heading`` runs from 0 for none up to 6 for the headline."""
 
     text: str
     words: int
     link_density: float
     heading: int
     paragraph: int
-    furniture: int
-    level: int
-    shortfall: int = 0
+    standing: int
 
 
 class _Scope(NamedTuple):
@@ -74,7 +69,7 @@ class _Scope(NamedTuple):
     furniture: bool = False
     framing: bool = False
     level: int = UNMARKED
-    heading: bool = False
+    heading: int = 0
     paragraph: bool = False
 
 
@@ -84,12 +79,18 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(ABSURD_REFERENCE.sub("�", html))
     reader.close()
     reader.end_block()
-    unlinked = Counter()
-    for block in reader.blocks:
-        unlinked[block.level] += block.words * (1 - block.link_density) * (1 - block.furniture)
-    enough = LEAST_SHARE_OF_MARKED_WORDS * unlinked.total()
-    best = max((level for level, words in unlinked.items() if words > enough), default=UNMARKED)
-    return [block._replace(shortfall=best - block.level) if block.level < best else block for block in reader.blocks]
+    best = _standing_of_content([block for block in reader.blocks if block.standing != FURNITURE])
+    return [b._replace(standing=BESIDE_CONTENT) if UNMARKED <= b.standing < best else b for b in reader.blocks]
+
+
+def _standing_of_content(blocks: list[Block]) -> int:
+    """The highest standing that has the headline or a fair share of the words. Teasers are marked as articles too."""
+    words = Counter()
+    for block in blocks:
+        words[block.standing] += block.words * (1 - block.link_density)
+    headlined = (block.standing for block in blocks if block.heading == HEADINGS["h1"] and not block.link_density)
+    substantial = (standing for standing in words if words[standing] > LEAST_SHARE_OF_MARKED_WORDS * words.total())
+    return max([UNMARKED, *headlined, *substantial])
 
 
 class _BlockReader(HTMLParser):
@@ -138,10 +139,10 @@ class _BlockReader(HTMLParser):
             words = "".join(self._parts).split()
             text = " ".join(words)
             linked = sum(map(len, "".join(self._linked_parts).split())) / (len(text) - len(words) + 1)
-            marks = scope.heading, scope.paragraph, scope.furniture or scope.framing, scope.level
+            standing = FURNITURE if scope.furniture or scope.framing else scope.level
             # Scripts without spaces have about a word per dozen bytes.
             count = len(words) if text.isascii() else max(len(words), len(text.encode()) // 12)
-            self.blocks.append(Block(text, count, linked, *map(int, marks)))
+            self.blocks.append(Block(text, count, linked, scope.heading, int(scope.paragraph), standing))
         self._parts, self._linked_parts, self._first_scope = [], [], None
 
     def _breaks_block(self, tag: str) -> bool:
@@ -178,6 +179,6 @@ def _opened(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scop
         furniture=not is_main and (outer.furniture or tag in FURNITURE_TAGS or named_furniture),
         framing=frames or (outer.framing and level <= outer.level),
         level=max(outer.level, level),
-        heading=outer.heading if tag in INLINE else tag in HEADINGS,
+        heading=outer.heading if tag in INLINE else HEADINGS.get(tag, 0),
         paragraph=outer.paragraph if tag in INLINE else tag in PARAGRAPHS,
     )

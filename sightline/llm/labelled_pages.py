@@ -1,12 +1,12 @@
 """The small labelled table that the default main-text tree learns from.
 
-Made-up articles are set into common page layouts, so every page's main text is known. Each page comes a second
+Made-up articles are set into common page layouts, so every page's main text is known. Most pages come a second
 time without semantic tags and classes, which teaches the tree to fall back on word counts and link densities.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import cycle, islice, product
+from itertools import cycle, islice, product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +36,15 @@ LAYOUTS = (
     "{article}",
 )
 
+# Layouts with decoys: notices, adverts and comments that are shaped like the article, so only markup tells them apart.
+DECOY_LAYOUTS = (
+    '<nav>[1>] [1>]</nav><div class="ad">{decoy}</div><article>{article}</article><div id="comments">{decoy}</div>',
+    "<div>{decoy}</div><div>[1>] [2>]</div><main>{article}</main><div>[3>]</div><aside>{decoy}</aside>",
+    "<header>{decoy}</header><article><div>[2>]</div>{article}<div>[3>] [1>]</div></article><div>{decoy}</div>",
+    '<div class="notice">{decoy}</div><div>[2>]</div><main>{article}</main>',
+    "<article>{article}</article><footer>{decoy}</footer>",
+)
+
 # Articles as blocks of tag, words and, after a plus, further words that are a link.
 ARTICLES = (
     "h1:8 p:46 p:61+3 p:12 h2:4 p:88 p:35+6 p:3 p:52",
@@ -46,6 +55,8 @@ ARTICLES = (
     "h1:7 div:64 div:38+2 div:91 div:45",
     "h1:2 p:4 p:15 p:11 p:26 p:1",
 )
+# Articles that nothing but markup reveals.
+SLIGHT_ARTICLES = ("div:1", "p:3", "div:7 div:2 div:12", "h3:2 li:1 li:4 li:2", "p:4+5 p:20", "td:1 td:2 td:1 td:5", "div:25")
 
 SEMANTIC_TAG = re.compile(r"(</?)(?:article|aside|footer|form|header|main|nav|section)\b")
 NAMING_ATTRIBUTE = re.compile(r' (?:class|id|role)="[^"]*"')
@@ -57,15 +68,24 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
 
 
 def _pages() -> Iterator[tuple[str, str]]:
-    for layout, outline in product(LAYOUTS, ARTICLES):
-        markup, lines = [], []
-        for tag, plain, linked in re.findall(r"(\w+):(\d+)\+?(\d*)", outline):
-            start, link = (_words("the story itself", int(count or 0)) for count in (plain, linked))
-            markup.append(f'<{tag}>{start} <a href="/">{link}</a></{tag}>')
-            lines.append(f"{start} {link}".strip())
-        html = re.sub(r"\[(\d+)(>?)\]", _furniture, layout).format(article="".join(markup))
-        yield html, "\n".join(lines)
-        yield NAMING_ATTRIBUTE.sub("", SEMANTIC_TAG.sub(r"\1div", html)), "\n".join(lines)
+    for html, main_text in starmap(_page, product(LAYOUTS, ARTICLES)):
+        yield html, main_text
+        yield NAMING_ATTRIBUTE.sub("", SEMANTIC_TAG.sub(r"\1div", html)), main_text
+    yield from starmap(_page, product(DECOY_LAYOUTS, ARTICLES + SLIGHT_ARTICLES))
+
+
+def _page(layout: str, outline: str) -> tuple[str, str]:
+    (article, main_text), (decoy, _) = _article(outline, "the story itself"), _article(outline, "something else")
+    return re.sub(r"\[(\d+)(>?)\]", _furniture, layout).format(article=article, decoy=decoy), main_text
+
+
+def _article(outline: str, phrase: str) -> tuple[str, str]:
+    markup, lines = [], []
+    for tag, plain, linked in re.findall(r"(\w+):(\d+)\+?(\d*)", outline):
+        start, link = (_words(phrase, int(count or 0)) for count in (plain, linked))
+        markup.append(f'<{tag}>{start} <a href="/">{link}</a></{tag}>')
+        lines.append(f"{start} {link}".strip())
+    return "".join(markup), "\n".join(lines)
 
 
 def _furniture(placeholder: re.Match) -> str:

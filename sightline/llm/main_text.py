@@ -4,6 +4,7 @@ A page becomes a flat list of blocks. MLlib learns the tree from a small labelle
 column expression over each page's list, so that blocks see their neighbours and nothing is shuffled.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.names import spare_name
-from sightline.llm.arrays import runs, utf8_bytes
+from sightline.functions.ranges import runs
+from sightline.llm.arrays import utf8_bytes
 from sightline.llm.frames import on_all_cores, text_or_empty
-from sightline.llm.html_blocks import Block, text_blocks
-from sightline.session import cached
+from sightline.llm.html_blocks import UNMARKED, Block, text_blocks
+from sightline.session import cached, run_together
 
 BYTES_PER_STEP = 2**20
 OWN_FEATURES = Block._fields[1:]
@@ -38,24 +40,33 @@ class Split(NamedTuple):
     above: "Split | bool"
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 8, least_blocks: int = 3) -> Split | bool:
-    """Learn from rows of ``html`` and ``main_text``: a block is main text if it is a line of that."""
+def train_block_tree(labelled: DataFrame, max_depth: int = 6, least_blocks: int = 5) -> Split | bool:
+    """Learn from rows of ``html`` and ``main_text``: a block is main text if it is a line of that.
+
+    A short block means something else within marked content than outside it. So the root always asks which is
+    the case, and a branch is learned for each answer that the table has examples of.
+    """
     pages = labelled.select(_blocks(text_or_empty("html")).alias("blocks"), text_or_empty("main_text").alias("wanted"))
 
     def example(block: Column, position: Column) -> Column:
         values = F.array(*(_feature(F.col("blocks"), position, *feature) for feature in FEATURES))
-        return F.struct(values.alias("values"), block["text"].alias("text"))
+        return block.withField("values", values)
+
+    def branch(rows: DataFrame) -> list[Split | bool]:
+        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=least_blocks, maxBins=128, seed=0)
+        return [] if rows.isEmpty() else [_from_mllib(learner.fit(rows)._call_java("rootNode"))]
 
     examples = pages.coalesce(1).select("wanted", F.inline(F.transform("blocks", example))).select(
         array_to_vector(F.col("values")).alias("features"),
         F.array_contains(F.split("wanted", "\n"), F.col("text")).cast("double").alias("label"),
+        (F.col("standing") > UNMARKED).alias("marked"),
     )
     with cached(examples):
-        if examples.isEmpty():
-            raise ValueError("the labelled pages hold no text to learn from")
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=least_blocks, maxBins=128, seed=0)
-        model = learner.fit(examples)
-    return _from_mllib(model._java_obj.rootNode())
+        sides = (partial(branch, examples.where(F.col("marked") == marked)) for marked in (False, True))
+        branches = sum(run_together(labelled.sparkSession, *sides), [])
+    if not branches:
+        raise ValueError("the labelled pages hold no text to learn from")
+    return Split("standing", 0, UNMARKED, *branches) if len(branches) == 2 else branches[0]
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool, *, html: str = "html") -> DataFrame:

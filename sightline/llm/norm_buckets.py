@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sightline.functions.ranges import expand_ranges
 from sightline.functions.vectors import unit_rows
-from sightline.llm.arrays import expand_ranges, list_parts
+from sightline.llm.arrays import list_parts
 
 LENGTH_RATIO = 0.9
 LEAST_BUCKET_ROWS = 32

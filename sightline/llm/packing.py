@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.arrays import bounds_of, expand_ranges, runs, utf8_bytes
+from sightline.functions.ranges import bounds_of, expand_ranges, runs
+from sightline.llm.arrays import utf8_bytes
 from sightline.llm.frames import on_all_cores, staged, text_or_empty
 from sightline.llm.packing_plan import plan_slots
 from sightline.llm.vocabularies import Vocabulary

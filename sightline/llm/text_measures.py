@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sightline.llm.arrays import list_parts, runs, utf8_bytes
+from sightline.functions.ranges import runs
+from sightline.llm.arrays import list_parts, utf8_bytes
 from sightline.llm.vocabularies import RESULT_BYTES, Vocabulary
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"

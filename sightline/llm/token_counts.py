@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.arrays import bounds_of, expand_ranges
+from sightline.functions.ranges import bounds_of, expand_ranges
 from sightline.llm.frames import on_all_cores, text_or_empty
 from sightline.llm.vocabularies import JsonVocabulary, Spans
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.names import spare_name
-from sightline.llm.arrays import bounds_of, runs, utf8_bytes
+from sightline.functions.ranges import bounds_of, runs
+from sightline.llm.arrays import utf8_bytes
 from sightline.llm.frames import on_all_cores, text_or_empty
 from sightline.llm.noisy_or import NoisyOrModel, Sentences, fit_noisy_or, noisy_or
 from sightline.session import run_together

@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from sightline.llm.arrays import bounds_of, list_parts, runs, strings_of, utf8_bytes
+from sightline.functions.ranges import bounds_of, runs
+from sightline.llm.arrays import list_parts, strings_of, utf8_bytes
 
 # Bytes of text that share one list of distinct words, that come back at once, and that one library call gets.
 SHARED_WORDS_BYTES = 2**25
