@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sightline.llm.arrays import checksums, list_parts
 from sightline.llm.inner_products import is_finite_vector, top_inner_products
 from sightline.llm.labelled_pages import labelled_pages
-from sightline.llm.line_templates import drop_template_lines
+from sightline.llm.line_templates import drop_template_lines, recurring_templates
 from sightline.llm.main_text import extract_main_text, train_block_tree
 from sightline.llm.mixing import mix_sources, tempered
 from sightline.llm.noisy_or import NoisyOrModel
@@ -68,6 +68,11 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return with_length(drop_template_lines(_documents(spark, data_dir)))
 
 
+def boilerplate_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line templates that recur, each with the number of different texts that hold it."""
+    return recurring_templates(_documents(spark, data_dir))
+
+
 def stored_token_digests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents' token ids as ORC files, and list each one's position, size and checksum as read back."""
     folder = folder or new_folder(spark)
