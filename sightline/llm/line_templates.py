@@ -70,7 +70,8 @@ def drop_template_lines(
         lines = lines.where(F.col("text_hash") != F.col("first.text_hash"))
     identity, numbers, parts = (spare_name(docs, stem) for stem in ("identity", "numbers", "parts"))
     dropped = staged(lines.groupBy(F.col("identity").alias(identity)).agg(F.collect_set("line_no").alias(numbers)))
-    marked = docs.withColumn(identity, identity_of(key, text)).join(dropped, identity, "left")
+    # That table grows with the corpus, so Spark mustn't broadcast it on the strength of its compressed size.
+    marked = docs.withColumn(identity, identity_of(key, text)).join(dropped.hint("shuffle_hash"), identity, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), numbers)
     cleaned = F.array_join(F.transform(kept, lambda number: F.get(parts, number)), "\n")
     split = marked.withColumn(parts, F.when(F.col(numbers).isNotNull(), F.split(text_or_empty(text), "\n")))
