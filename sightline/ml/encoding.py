@@ -1,22 +1,23 @@
 """How raw numeric, boolean and text columns become model inputs."""
 
 import json
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from sightline.functions.names import spare_name
+from sightline.operators.joins import lookup
+from sightline.operators.running import with_row_numbers
 from sightline.session import local_table
+from sightline.sources.scratch import materialize
 
-MAX_CATEGORIES = 2**20
+MAX_CATEGORIES = 2**22
 INLINE_CATEGORIES = 128
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -59,35 +60,51 @@ class Encoding:
         return prepared.selectExpr(*kept, f"array_compact(array({', '.join(slots)})::array<int>) AS active_slots")
 
 
+@dataclass(frozen=True)
+class SlotTable:
+    """The same encoding with its ``slots`` as a table, for more categories than any one machine can hold."""
+
+    means: dict[str, float]
+    inputs: Sequence[str]
+    slots: DataFrame
+    slot_count: int
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Fill the numeric inputs and add ``active_slots``, by one join per categorical input."""
+        category, found = spare_name(rows, "category"), [spare_name(rows, f"{name}_slot") for name in self.inputs]
+        joined = rows
+        for name, slot in zip(self.inputs, found, strict=True):
+            own = self.slots.where(F.col("input") == name).select(_keyed("category"), "slot").toDF(category, slot)
+            plain, keyed = (side.withColumn(category, _keyed(name)) for side in (rows, joined))
+            joined = lookup(keyed, own, [category], skewed_like=plain).drop(category)
+        filled = {name: F.coalesce(F.col(name).cast("double"), F.lit(mean)) for name, mean in self.means.items()}
+        active = F.array_compact(F.array(*found).cast("array<int>"))
+        return joined.withColumns(filled | {"active_slots": active}).drop(*found)
+
+
+def fit_slot_table(rows: DataFrame, features: Sequence[str]) -> SlotTable:
+    """Learn all means and categories in one pass, and number the categories without collecting them."""
+    numeric, categorical = _kinds(rows, features)
+    census, is_category = materialize(_census(rows, numeric, categorical)), F.col("input").isin(categorical)
+    means = dict.fromkeys(numeric, 0.0) | dict(census.select("input", "mean").dropna().collect())
+    order = [F.array_position(F.lit(categorical).cast("array<string>"), F.col("input")), F.asc_nulls_last("category")]
+    numbered = with_row_numbers(census.where(is_category), [], order)
+    slots = materialize(numbered.select((F.col("rank") - 1).cast("int").alias("slot"), "input", "category"))
+    return SlotTable(means, categorical, slots, slots.count())
+
+
 def fit_encoding(
     rows: DataFrame, features: Sequence[str], weight: str | None = None, max_categories: int = MAX_CATEGORIES
 ) -> Encoding:
     """Learn all means and categories in one pass. ``weight`` names a column of row multiplicities.
 
-    A model has to fit in memory, so it learns at most ``max_categories`` categories, the most frequent.
-    Rows with a rarer value still count, like rows with an unseen one.
+    A model's weights have to fit in memory, so more than ``max_categories`` categories are an error.
     """
-    numeric = [name for name in features if isinstance(rows.schema[name].dataType, NumericType)]
-    categorical = [name for name in features if name not in numeric]
-    # One entry per row and input, and one without an input that counts the rows.
-    entries = [
-        "null, null, null",
-        *(f"'{name}', null, double(`{name}`)" for name in numeric),
-        *(f"'{name}', string(`{name}`), null" for name in categorical),
-    ]
-    stacked = rows.selectExpr(
-        f"{weight or 1} AS copies", f"stack({len(entries)}, {', '.join(entries)}) AS (input, category, number)"
-    )
-    census = stacked.groupBy("input", "category").agg(
-        F.sum("copies").alias("rows"),
-        F.expr("try_divide(sum(number * copies), sum(copies) FILTER (WHERE number IS NOT NULL))").alias("mean"),
-        F.stddev_pop("number").alias("scale"),
-    )
-    numbers_then_frequent = [F.col("input").isin(categorical), F.desc("rows"), "input", "category"]
+    numeric, categorical = _kinds(rows, features)
     most_entries = 1 + len(numeric) + max_categories
-    learned = census.orderBy(numbers_then_frequent).limit(most_entries).toArrow()
-    if learned.num_rows == most_entries:
-        log.warning("only the %d most frequent categories get a slot", max_categories)
+    learned = _census(rows, numeric, categorical, weight).limit(most_entries + 1).toArrow()
+    if learned.num_rows > most_entries:
+        raise ValueError(f"{categorical} have over {max_categories} categories; coarsen or leave out the finest")
 
     means, scales = dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 1.0)
     categories, row_count = {name: [] for name in categorical}, 0
@@ -124,3 +141,30 @@ def look_up_categories(
             constant = f"from_json(`{column}`, 'map<string, {value_type}>')"
             entries.append(f"try_element_at({constant}, coalesce('=' || {category}, ''))")
     return rows, entries
+
+
+def _kinds(rows: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
+    numeric = [name for name in features if isinstance(rows.schema[name].dataType, NumericType)]
+    return numeric, [name for name in features if name not in numeric]
+
+
+def _census(rows: DataFrame, numeric: list[str], categorical: list[str], weight: str | None = None) -> DataFrame:
+    """One row per numeric input, one per category of the others, and one without an input that counts the rows."""
+    entries = [
+        "null, string(null), double(null)",
+        *(f"'{name}', null, double(`{name}`)" for name in numeric),
+        *(f"'{name}', string(`{name}`), null" for name in categorical),
+    ]
+    stacked = rows.selectExpr(
+        f"{weight or 1} AS copies", f"stack({len(entries)}, {', '.join(entries)}) AS (input, category, number)"
+    )
+    return stacked.groupBy("input", "category").agg(
+        F.sum("copies").alias("rows"),
+        F.expr("try_divide(sum(number * copies), sum(copies) FILTER (WHERE number IS NOT NULL))").alias("mean"),
+        F.stddev_pop("number").alias("scale"),
+    )
+
+
+def _keyed(name: str) -> Column:
+    """A category as a join key, with a prefix that sets real values apart from null."""
+    return F.expr(f"coalesce('=' || string(`{name}`), '')")

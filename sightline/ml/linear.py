@@ -4,18 +4,21 @@ MLlib does the fitting. The fitted weights are then kept as plain numbers in the
 prediction is a column expression: it binds by name, passes other columns through and works on streams.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from sightline.functions.names import spare_name
 from sightline.ml.encoding import Encoding, fit_encoding, look_up_categories
 from sightline.ml.metrics import THRESHOLD, classification_metrics, regression_metrics
 from sightline.session import cached, local_table, run_together
@@ -30,11 +33,13 @@ NARROW_MODEL_WIDTH = 256
 NEWTON_STEPS = 25
 # Newton's method stops after a step this small, which leaves an error of about its square.
 NEWTON_TOLERANCE = 0.1
-LBFGS_TOLERANCE = 1e-4
+LBFGS_TOLERANCE = 1e-6
 
 # How MLlib marks a stored vector as sparse.
 SPARSE_VECTOR = 0
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -47,6 +52,7 @@ class Weights:
 
     def with_sum(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column ``name``: the intercept plus the row's weighted features."""
+        _refuse_clashes(rows, name)
         tables = {feature: self._by_category(feature) for feature in self.categorical}
         prepared, entries = look_up_categories(rows, tables, "double")
         terms = [f"{self.intercept}D", *(f"coalesce({entry}, 0)" for entry in entries)]
@@ -61,6 +67,13 @@ class Weights:
         rows += [(name, *entry) for name in self.categorical for entry in self._by_category(name).items()]
         return local_table(spark, rows, "processed_input string, category string, weight double")
 
+    def nested_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``processed_input``, with either its own ``weight`` or its ``category_weights``."""
+        rows = [(name, weight, []) for name, weight in [("intercept", self.intercept), *self.numeric.items()]]
+        rows += [(name, None, list(self._by_category(name).items())) for name in self.categorical]
+        nested = "array<struct<category: string, weight: double>>"
+        return local_table(spark, rows, f"processed_input string, weight double, category_weights {nested}")
+
     def _by_category(self, feature: str) -> dict[str | None, float]:
         return dict(zip(self.encoding.categories[feature], self.categorical[feature], strict=True))
 
@@ -79,25 +92,30 @@ class Classifier:
     def training_rows(self) -> int:
         return self.weights.encoding.training_rows
 
-    def predict(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``probability`` of the positive class, ``predicted_<label>`` and ``predicted_<label>_probs``."""
+    def predict(self, rows: DataFrame, threshold: float = THRESHOLD, probability: str = "probability") -> DataFrame:
+        """Add the ``probability`` of the positive class, ``predicted_<label>`` and ``predicted_<label>_probs``.
+
+        Every input column is kept, so one with such a name is an error.
+        """
         negative, positive = (F.lit(value).cast(self.label_type) for value in self.classes)
-        probability = F.col("probability")
-        scored = self.weights.with_sum(rows, "probability")
-        return scored.withColumn("probability", F.expr("1 / (1 + exp(-probability))")).withColumns(
-            {
-                f"predicted_{self.label}": F.when(probability > threshold, positive).otherwise(negative),
-                f"predicted_{self.label}_probs": F.array(
-                    F.struct(positive.alias("label"), probability.alias("prob")),
-                    F.struct(negative.alias("label"), (1 - probability).alias("prob")),
-                ),
-            }
-        )
+        chance = F.col(probability)
+        outputs = {
+            f"predicted_{self.label}": F.when(chance > threshold, positive).otherwise(negative),
+            f"predicted_{self.label}_probs": F.array(
+                F.struct(positive.alias("label"), chance.alias("prob")),
+                F.struct(negative.alias("label"), (1 - chance).alias("prob")),
+            ),
+        }
+        _refuse_clashes(rows, *outputs)
+        return self._with_probability(rows, probability).withColumns(outputs)
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """One row of metrics on labelled rows."""
-        is_positive = F.col(self.label) == self.classes[1]
-        return classification_metrics(self.predict(rows), is_positive, F.col("probability"))
+        is_positive, chance = F.col(self.label) == self.classes[1], spare_name(rows, "probability")
+        return classification_metrics(self._with_probability(rows, chance), is_positive, F.col(chance))
+
+    def _with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        return self.weights.with_sum(rows, name).withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
 
 @dataclass(frozen=True)
@@ -118,7 +136,8 @@ class Regressor:
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """One row of metrics on labelled rows."""
-        return regression_metrics(self.predict(rows), F.col(self.label), F.col(f"predicted_{self.label}"))
+        predicted = spare_name(rows, "predicted")
+        return regression_metrics(self.weights.with_sum(rows, predicted), F.col(self.label), F.col(predicted))
 
 
 def with_metrics(
@@ -179,13 +198,19 @@ def train_regressor(rows: DataFrame, label: str, features: Sequence[str], ridge:
     encoding = fit_encoding(labelled, features)
     if not encoding.training_rows:
         raise ValueError(f"no training row has a value of {label}")
-    solver = GeneralizedLinearRegression if encoding.width <= NARROW_MODEL_WIDTH else LinearRegression
-    fitted = solver(regParam=ridge).fit(_examples(labelled, encoding, F.col(label), F.lit(1)))
+    examples = _examples(labelled, encoding, F.col(label), F.lit(1))
+    if encoding.width <= NARROW_MODEL_WIDTH:
+        fitted = GeneralizedLinearRegression(regParam=ridge).fit(examples)
+    else:
+        fitted = _settled(LinearRegression(regParam=ridge, maxIter=MAX_ITERATIONS, tol=LBFGS_TOLERANCE).fit(examples))
     return Regressor(label, _weights(fitted, encoding))
 
 
 def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float, max_iterations: int) -> Weights:
-    """Newton's method needs a tenth of the passes of L-BFGS, but suits only narrow models and can overshoot."""
+    """Newton's method needs a tenth of the passes of L-BFGS, but suits only narrow models and can overshoot.
+
+    Both minimise the same loss and run until it has settled.
+    """
     shared = {"weightCol": "weight", "regParam": penalty / encoding.training_rows}
     if encoding.width <= NARROW_MODEL_WIDTH:
         copies, steps = F.col("_copies"), min(NEWTON_STEPS, max_iterations)
@@ -200,26 +225,52 @@ def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float, max_i
     examples = _examples(by_class.where(F.col("_rows") > 0), encoding, F.col("_class"), F.col("_rows"))
     lbfgs = LogisticRegression(standardization=False, maxIter=max_iterations, tol=LBFGS_TOLERANCE, **shared)
     with cached(examples):
-        return _weights(lbfgs.fit(examples), encoding)
+        return _weights(_settled(lbfgs.fit(examples)), encoding)
+
+
+def _settled(fitted: Model) -> Model:
+    if fitted.summary.totalIterations >= fitted.getMaxIter():
+        log.warning("the weights had not settled after %d iterations", fitted.getMaxIter())
+    return fitted
+
+
+def _refuse_clashes(rows: DataFrame, *outputs: str) -> None:
+    taken = {name.lower() for name in rows.columns}
+    if clashes := [name for name in outputs if name.lower() in taken]:
+        raise ValueError(f"the rows already have {clashes}, which the prediction would overwrite")
 
 
 def _examples(rows: DataFrame, encoding: Encoding, label: Column, weight: Column) -> DataFrame:
-    """MLlib's input: ``label``, ``weight`` and ``features``, a sparse vector of the numbers and then the slots.
+    """MLlib's input: ``label``, ``weight`` and ``features``, a vector of the numbers and then the slots.
 
     Numbers are standardised, so that penalties and stopping rules don't depend on their units.
-    ``VectorAssembler`` would describe every slot in the column's metadata and ship that with each task,
-    which takes longer than the fit once there are many categories. So the vector is read from its JSON form.
     """
     encoded = encoding.apply(rows.withColumns({"_label": label.cast("double"), "_weight": weight}))
     numbers = [f"(`{name}` - ({mean}D)) / {encoding.scales[name]}D" for name, mean in encoding.means.items()]
+    vector = (_dense_vector if encoding.width <= NARROW_MODEL_WIDTH else _sparse_vector)(numbers, encoding)
+    return encoded.select(F.col("_label").alias("label"), F.col("_weight").alias("weight"), vector.alias("features"))
+
+
+def _dense_vector(numbers: list[str], encoding: Encoding) -> Column:
+    slots = f"array({', '.join(map(str, range(encoding.slot_count)))})::array<int>"
+    flags = f"transform({slots}, slot -> double(array_contains(active_slots, slot)))"
+    # Spark would copy the lookups into the loop over the slots if that were the only use of their result.
+    return array_to_vector(F.expr(f"if(size(active_slots) >= 0, array({', '.join(numbers)}) || {flags}, null)"))
+
+
+def _sparse_vector(numbers: list[str], encoding: Encoding) -> Column:
+    """SQL can't construct a sparse vector, so it is read from its JSON form.
+
+    ``VectorAssembler`` would describe every slot in the column's metadata and ship that with each task, which
+    takes longer than the fit once there are many categories.
+    """
     sparse = F.expr(f"""named_struct(
         'type', {SPARSE_VECTOR},
         'size', {encoding.width},
         'indices', array({", ".join(map(str, range(len(numbers))))})
                    || transform(active_slots, slot -> slot + {len(numbers)}),
         'values', array({", ".join(numbers)}) || array_repeat(1D, size(active_slots)))""")
-    vector = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
-    return encoded.select(F.col("_label").alias("label"), F.col("_weight").alias("weight"), vector.alias("features"))
+    return F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
 
 
 def _weights(fitted: Model, encoding: Encoding) -> Weights:

@@ -1,53 +1,76 @@
 """Labelling texts from labelled examples."""
 
+import json
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.functions.names import spare_name
 from sightline.functions.text import words
+from sightline.operators.joins import lookup
+from sightline.session import run_together
 from sightline.sources.scratch import materialize
 
-VOCABULARY_SIZE = 2**18
+# Logarithms are kept as whole millionths, so that their sums don't depend on the order of the terms.
+LOG_UNITS = 1_000_000
+MOST_LABELS = 100_000
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Multinomial naive Bayes on word counts. It learns from its examples and knows nothing of meaning."""
+    """Multinomial naive Bayes on word counts. It learns from its examples and knows nothing of meaning.
+
+    ``evidence`` is a table with every training ``word`` and its ``gains`` for the labels it was seen with.
+    ``classes`` lists each label with its ``prior`` and the ``cost`` of any familiar word.
+    """
 
     text: str
     label: str
-    stages: PipelineModel
+    evidence: DataFrame
+    classes: list[dict]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<label>``; a text without familiar words gets the commonest training label."""
-        output = f"predicted_{self.label}"
-        scored = self.stages.transform(rows.withColumn("_words", words(F.col(self.text))))
-        names = IndexToString(inputCol="_predicted", outputCol=output, labels=self.stages.stages[0].labels)
-        return names.transform(scored).select(*rows.columns, output)
-
-
-def train_text_classifier(
-    rows: DataFrame, text: str, label: str, vocabulary_size: int = VOCABULARY_SIZE
-) -> TextClassifier:
-    """Learn from the rows that have a label. The model keeps the ``vocabulary_size`` commonest words."""
-    bayes = NaiveBayes(
-        featuresCol="_counts",
-        labelCol="_class",
-        predictionCol="_predicted",
-        rawPredictionCol="",
-        probabilityCol="",
-    )
-    stages = [
-        StringIndexer(inputCol="_label", outputCol="_class", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=vocabulary_size),
-        bayes,
-    ]
+        digest, found = spare_name(rows, "digest"), spare_name(rows, "found")
+        keyed = rows.withColumn(digest, F.unhex(F.md5(self.text)))
+        texts = keyed.select(digest, F.col(self.text).alias("text")).distinct()
+        familiar = lookup(texts.select(digest, F.explode(words(F.col("text"))).alias("word")), self.evidence, ["word"], "inner")
+        sums = familiar.select(digest, F.posexplode("gains")).groupBy(digest, "key").agg(
+            F.sum("value").alias("gain"), F.count_if(F.col("pos") == 0).alias("words")
+        )
+        gains = F.map_from_entries(F.collect_list(F.struct("key", "gain")))
+        totals = sums.groupBy(digest).agg(F.struct(gains.alias("gains"), F.sum("words").alias("words")).alias(found))
+
+        classes = F.from_json(F.lit(json.dumps(self.classes)), "array<struct<label: string, prior: long, cost: long>>")
+        word_count, zero = F.coalesce(F.col(found)["words"], F.lit(0)), F.lit(0)
+        losses = F.transform(
+            classes,
+            lambda one: F.struct(
+                word_count * one["cost"] - one["prior"] - F.coalesce(F.col(found)["gains"][one["label"]], zero),
+                one["label"].alias("label"),
+            ),
+        )
+        scored = lookup(keyed, totals, [digest])
+        return scored.withColumn(f"predicted_{self.label}", F.array_min(losses)["label"]).drop(digest, found)
+
+
+def train_text_classifier(rows: DataFrame, text: str, label: str) -> TextClassifier:
+    """Learn from the rows that have a label, with add-one smoothing. Every word counts, however rare."""
     labelled = rows.where(F.col(label).isNotNull())
-    examples = materialize(labelled.select(F.col(label).alias("_label"), words(F.col(text)).alias("_words")))
-    if examples.where(F.size("_words") > 0).isEmpty():
+    examples = materialize(labelled.select(F.col(label).cast("string"), words(F.col(text))).toDF("label", "words"))
+    counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    gain = F.round(F.log1p("count") * LOG_UNITS).cast("bigint")
+    evidence = materialize(counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("label", gain))).alias("gains")))
+    by_label = examples.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).limit(MOST_LABELS + 1)
+    vocabulary, sizes = run_together(rows.sparkSession, evidence.count, by_label.collect)
+    if not vocabulary:
         raise ValueError(f"no training row has both a {label} and a word in its {text}")
-    return TextClassifier(text, label, Pipeline(stages=stages).fit(examples))
+    if len(sizes) > MOST_LABELS:
+        raise ValueError(f"{label} has over {MOST_LABELS} values, too many to compare for every text")
+    classes = [
+        {"label": name, "prior": round(math.log(texts) * LOG_UNITS), "cost": round(math.log(size + vocabulary) * LOG_UNITS)}
+        for name, texts, size in sizes
+    ]
+    return TextClassifier(text, label, evidence, classes)

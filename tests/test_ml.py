@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.ml.encoding import INLINE_CATEGORIES, fit_encoding
+from sightline.ml.encoding import INLINE_CATEGORIES, fit_encoding, fit_slot_table
 from sightline.ml.linear import NARROW_MODEL_WIDTH, train_classifier, train_regressor, with_metrics
 from sightline.ml.metrics import classification_metrics, estimated_roc_auc, grade_auc, regression_metrics
 from sightline.ml.registry import load_model, publish_model
@@ -26,6 +26,9 @@ def test_encoding_fills_numbers_and_numbers_categories(spark):
     ]
     later = local_table(spark, [(None, None, None, "unseen"), (9, 1.0, True, None)], schema)
     assert tuples(encoding.apply(later).select("x", "empty", "active_slots")) == [(2, 0, []), (9, 1, [1, 4])]
+    table = fit_slot_table(training, ["x", "empty", "flag", "name"])
+    assert tuples(table.slots) == tuples(encoding.slots(spark))
+    assert tuples(table.apply(later)) == tuples(encoding.apply(later))
 
 
 def test_a_long_vocabulary_encodes_like_a_short_one(spark):
@@ -34,9 +37,33 @@ def test_a_long_vocabulary_encodes_like_a_short_one(spark):
     assert tuples(fit_encoding(rows, ["name"]).apply(rows)) == [(name, [slot]) for slot, name in enumerate(names)]
 
 
-def test_a_model_keeps_the_most_frequent_categories_within_its_size(spark):
+def test_a_model_refuses_more_categories_than_it_can_hold(spark):
     rows = local_table(spark, zip("cccaab"), "name string")
-    assert fit_encoding(rows, ["name"], max_categories=2).categories == {"name": ["a", "c"]}
+    assert fit_encoding(rows, ["name"], max_categories=3).categories == {"name": ["a", "b", "c"]}
+    with pytest.raises(ValueError, match="over 2 categories"):
+        fit_encoding(rows, ["name"], max_categories=2)
+
+
+def test_over_a_million_categories_each_get_a_slot(spark):
+    rows = spark.range(1_100_000).withColumn("name", F.lpad("id", 7, "0"))
+    table = fit_slot_table(rows, ["name"])
+    assert table.slot_count == 1_100_000
+    assert table.apply(rows.where("id % 1000 = 999")).where("active_slots = array(int(id))").count() == 1100
+
+
+def test_a_prediction_overwrites_no_column(spark):
+    table = spark.range(40).selectExpr("id / 40 AS probability", "id % 4 = 0 OR id > 30 AS label")
+    model = train_classifier(table, "label", ["probability"])
+    with pytest.raises(ValueError, match="overwrite"):
+        model.predict(table)
+    assert tuples(model.predict(table, probability="chance").select(table.columns)) == tuples(table)
+    assert model.evaluate(table).first().scored_rows == 40
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, caplog):
+    table = spark.range(3000).selectExpr("string(id % 300) AS name", "hash(id) % 300 > id % 300 AS label")
+    train_classifier(table, "label", ["name"], max_iterations=2)
+    assert "not settled" in caplog.text
 
 
 @pytest.mark.parametrize("categories", [3, NARROW_MODEL_WIDTH + 1])
@@ -156,3 +183,13 @@ def test_texts_without_familiar_words_get_the_commonest_label(spark):
     model = train_text_classifier(local_table(spark, examples, "text string, kind string"), "text", "kind")
     predicted = model.predict(local_table(spark, zip(["A CAR, a car!", "zebra", None]), "text string"))
     assert tuples(predicted) == [("A CAR, a car!", "vehicle"), ("zebra", "fruit"), (None, "fruit")]
+
+
+def test_the_rarest_of_very_many_words_decides_a_label(spark):
+    common = spark.range(300).selectExpr(
+        "array_join(transform(sequence(1, 1000), n -> repeat('w' || (1000 * id + n) || ' ', 2)), '') AS text",
+        "string(id % 2) AS kind",
+    )
+    rare = local_table(spark, [("aardvark", "0"), ("zebra", "1")], "text string, kind string")
+    predicted = train_text_classifier(common.union(rare), "text", "kind").predict(rare)
+    assert tuples(predicted) == [("aardvark", "0", "0"), ("zebra", "1", "1")]
