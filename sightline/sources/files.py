@@ -1,27 +1,83 @@
-"""A tree of files as a table."""
+"""A tree of files as a table.
 
+Spark's own readers skip empty files and names that start with ``.`` or ``_``, so tasks list and read the tree
+themselves, through PyArrow: on a shared disk, S3, GCS, Azure or HDFS.
+"""
+
+import os
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.media import media_type_of_bytes
+from sightline.session import local_table
 from sightline.sources.filesystem import Location
+from sightline.sources.scratch import materialize
 
-PACKS_PER_TASK = 16
+ENTRIES_PER_TASK = 10_000
+BYTES_PER_TASK = 64 * 2**20
+BYTES_PER_BATCH = 8 * 2**20
+ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file at any depth: ``path`` below the root, ``media_type``, ``byte_count``, ``content``.
 
-    The type comes from the leading bytes, never from the name. As everywhere in Spark, empty files and
-    names that start with ``.`` or ``_`` are not listed.
+    Every file counts, whatever its name or size. The type comes from the leading bytes, never from the name.
     """
-    prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    files = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
-    # Spark packs only a few dozen small files into a task, which then takes longer to start than to run.
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // PACKS_PER_TASK)
-    return files.coalesce(tasks).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        media_type_of_bytes(F.col("content")).alias("media_type"),
-        F.col("length").alias("byte_count"),
-        "content",
+    address = Location(spark, root).uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = FileSystem.from_uri(address)
+        held, size = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                held.append({"path": path, "content": stream.read()})
+            if (size := size + len(held[-1]["content"])) >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    listed = list_files(spark, root)
+    count, size = listed.agg(F.count("*"), F.sum("size")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, count // ENTRIES_PER_TASK + (size or 0) // BYTES_PER_TASK)
+    content = F.col("content")
+    return listed.repartition(tasks, "path").mapInArrow(read, "path string, content binary").select(
+        "path", media_type_of_bytes(content).alias("media_type"), F.length(content).cast("bigint").alias("byte_count"), content
     )
+
+
+def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """The ``path`` and ``size`` of every file below the root. Links to folders aren't followed.
+
+    A task walks down from its folders until it has seen its share of entries, and hands the folders it didn't
+    reach back to Spark, which deals them out anew.
+    """
+    address = Location(spark, root).uri()
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = FileSystem.from_uri(address)
+        folders, seen = deque(path for batch in batches for path in batch["path"].to_pylist()), 0
+        while folders and seen < entries_per_task:
+            folder = folders.popleft()
+            entries = filesystem.get_file_info(FileSelector(f"{base}/{folder}"))
+            seen += 1 + len(entries)
+            inner = (entry for entry in entries if entry.type == FileType.Directory and not os.path.islink(entry.path))
+            folders.extend(f"{folder}{entry.base_name}/" for entry in inner)
+            found = [{"path": folder + entry.base_name, "size": entry.size} for entry in entries if entry.is_file]
+            yield pa.RecordBatch.from_pylist(found, ENTRY)
+        yield pa.RecordBatch.from_pylist([{"path": folder} for folder in folders], ENTRY)
+
+    schema, is_folder = "path string, size bigint", F.col("size").isNull()
+    files, waiting, count = local_table(spark, [], schema), local_table(spark, [("", None)], schema), 1
+    while count:
+        tasks = min(count, spark.sparkContext.defaultParallelism + count // entries_per_task)
+        entries = materialize(waiting.repartition(tasks, "path").mapInArrow(walk, schema))
+        files, waiting = files.union(entries.where(~is_folder)), entries.where(is_folder)
+        count = waiting.count()
+    return files

@@ -17,6 +17,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The same with special characters escaped, as other libraries expect it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

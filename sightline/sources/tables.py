@@ -4,7 +4,9 @@ A data folder holds one ``<name>.parquet`` file or directory per table. Timestam
 UTC. Nulls carry meaning (no purchase, a return visit), so nothing is filled in on load.
 """
 
+import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -54,6 +56,7 @@ SCHEMAS = {
         entry_id bigint, logged_at timestamp_ntz, received_at timestamp_ntz,
         resource struct<type: string, name: string>, severity string, service string, request_id bigint,
         media array<string>, body string""",
+    "source_files": "file_id bigint, repo string, path string, content binary",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "lineitem": "l_orderkey bigint",
     "orders": "o_orderkey bigint, o_custkey bigint",
@@ -76,3 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, **members: Collect
         elements = schema[column].dataType
         elements.elementType = StructType([member for member in elements.elementType if member.name in wanted])
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
+def read_table_files(spark: SparkSession, data_dir: str, name: str, files: Collection[str]) -> DataFrame:
+    """The rows in some of a table's files, which are named as ``DataFrame.inputFiles`` names them."""
+    literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files)
+    is_folder = not any(file.endswith(table_path("", name)) for file in files)
+    options = {"basePath": table_path(data_dir, name)} if is_folder else {}
+    return spark.read.schema(SCHEMAS[name]).options(**options).parquet(*literal)

@@ -16,6 +16,8 @@ DAYS = ["20160731", "20160801", "20170430", "20170501", "20170630", "20170701",
 NAMES = ["a", "a ", "A", "", "é", "ｚ", "𠮷"]
 WORDS = ["fox", "Fox,", "red", "RED", "réva", "réva", "x86", "森川", "𠮷", "🙂", "{0}", "%s", 'a"b\\', "\r\n"]
 ADDRESSES = ["gs://b/1.png", "gs://b/2.JPG", "https://h/3.mp4", "GS://b/4.pdf", "gs://", "png", "x.gs://y.mp3"]
+PATHS = [*NAMES, ".env", "_lib/a.gz", "lib", "lib/b", "c/../d", "e\tf", "g" * 256, "[h]/{i}/%20#+=", "j//k", "l\\m"]
+CONTENTS = [b"", b"text", b"\xef\xbb\xbfa\r\n", "é".encode()[:1], b"a\0", "𠮷".encode() * 60_000, b"\xed\xa0\x80"]
 ROWS = 150
 
 
@@ -62,6 +64,7 @@ def rough_tables(seed: int) -> dict[str, list[dict]]:
         "lineitem": rows(lambda d, _: {"l_orderkey": d.randrange(30)}),
         "orders": rows(lambda d, n: {"o_orderkey": n, "o_custkey": d.any_of(*range(12))}, 25),
         "customer": rows(lambda d, n: {"c_custkey": n, "c_mktsegment": d.any_of("BUILDING", "building")}, 10),
+        "source_files": rows(source_file, 3 * len(PATHS)),
     }
 
 
@@ -219,3 +222,8 @@ def log_entry(draw: Draw, number: int) -> dict:
 def turn(draw: Draw, _: int) -> dict:
     role = draw.any_of("system", "user", "user", "assistant", "User")
     return {"conv_id": draw.randrange(6), "turn": draw.any_of(0, 1, 2, 9), "role": role, "text": draw.any_of(*NAMES)}
+
+
+def source_file(draw: Draw, number: int) -> dict:
+    repo, place = divmod(number, len(PATHS))
+    return {"file_id": number, "repo": f"_repo {repo}", "path": PATHS[place], "content": draw.any_of(*CONTENTS)}

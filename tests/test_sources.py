@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sightline.session import local_table
-from sightline.sources.files import read_files
+from sightline.sources.files import list_files, read_files
 from sightline.sources.filesystem import Location
 from sightline.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
 from sightline.sources.shards import shard_range, write_shards
@@ -93,6 +93,16 @@ def test_file_paths_are_relative_and_unescaped(spark, tmp_path):
     ]
 
 
+def test_hidden_and_empty_files_are_listed_however_the_walk_is_shared(spark, tmp_path):
+    sizes = {"__init__.py": 1, ".env": 2, "_lib/u.py": 3, "_lib/.u.py.crc": 4, "a/[b]/{c}/empty": 0, "d/plain.gz": 5}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    (tmp_path / "d/loop").symlink_to(tmp_path)
+    assert dict(tuples(read_files(spark, tmp_path).select("path", "byte_count"))) == sizes
+    assert tuples(list_files(spark, tmp_path, entries_per_task=1)) == sorted(sizes.items())
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
 
