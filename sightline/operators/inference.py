@@ -30,6 +30,10 @@ class Model:
     ``batch_size`` inputs with a list of replies. ``calls_per_minute`` holds for the whole job and is shared
     among ``workers`` tasks. An input that fails on its own is tried ``attempts`` times, after pauses that
     double from ``retry_seconds``.
+
+    ``passing_errors`` are those that say nothing about the inputs, such as an outage or a spent quota. The whole
+    batch is then tried ``patience`` times, after the same pauses, before the task fails. ``name`` tells models
+    apart where their vectors are stored.
     """
 
     load: Callable[[], Predict]
@@ -39,13 +43,22 @@ class Model:
     workers: int = 8
     attempts: int = 1
     retry_seconds: float = 1.0
+    passing_errors: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
+    patience: int = 8
+    name: str | None = None
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.workers, self.attempts) < 1:
-            raise ValueError("batch_size, workers and attempts must be at least 1")
+        if min(self.batch_size, self.workers, self.attempts, self.patience) < 1:
+            raise ValueError("batch_size, workers, attempts and patience must be at least 1")
         if self.calls_per_minute is not None and self.calls_per_minute <= 0:
             raise ValueError("calls_per_minute must be positive")
 
+    @property
+    def identity(self) -> str:
+        """The model's name, or else that of its ``load`` function, with its options."""
+        name = self.name or getattr(self.load, "__qualname__", type(self.load).__qualname__)
+        return f"{name}({', '.join(f'{option}={value!r}' for option, value in sorted(self.options.items()))})"
+
 
 def call_model(rows: DataFrame, column: str, model: Model, reply_type: str = "string") -> DataFrame:
     """Add ``status``, ``reply`` and ``error`` to every row.
@@ -107,7 +120,9 @@ class _Caller:
 
     def _isolate_failures(self, batch: list, attempt: int = 1) -> list[Outcome]:
         try:
-            return [(reply, None) for reply in self._call(batch)]
+            return [(reply, None) for reply in self._outlast_outages(batch)]
+        except self.model.passing_errors:
+            raise
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
         if len(batch) > 1:
@@ -118,6 +133,14 @@ class _Caller:
         time.sleep(self.model.retry_seconds * 2 ** (attempt - 1))
         return self._isolate_failures(batch, attempt + 1)
 
+    def _outlast_outages(self, batch: list) -> list:
+        for setbacks in range(self.model.patience - 1):
+            try:
+                return self._call(batch)
+            except self.model.passing_errors:
+                time.sleep(self.model.retry_seconds * 2**setbacks)
+        return self._call(batch)
+
     def _call(self, batch: list) -> list:
         if self.interval:
             time.sleep(max(0.0, self.last_call + self.interval - time.monotonic()))

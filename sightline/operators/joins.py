@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from sightline.functions.names import quoted, spare_name
-from sightline.operators.sizing import fits_broadcast, is_small
+from sightline.operators.sizing import broadcast_if_small, fits_broadcast, is_small
 
 HOT_KEY_ROWS = 50_000
 SAMPLED_ROWS_PER_PIECE = 100
@@ -67,6 +67,13 @@ def hot_keys(facts: DataFrame, on: Sequence[str], hot_rows: int) -> pa.Table:
     return hot if len(hot) <= HOT_TABLE_ROWS else hot_keys(facts, on, 4 * hot_rows)
 
 
+def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``. Keys within the broadcast limits go to the rows, sparing them a shuffle."""
+    keys = wanted.select(*on).distinct()
+    shared = broadcast_if_small(keys)
+    return rows.join(keys if shared is None else shared, list(on), "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null equal to null, keeping the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in on}

@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sightline.operators.chunks import chunk_text
 from sightline.operators.inference import Model, call_model, call_model_once_per_input
-from sightline.operators.joins import join_null_safe, lookup
+from sightline.operators.joins import hot_keys, join_null_safe, lookup
 from sightline.operators.measures import Fields, Measure, total, yes_no
 from sightline.operators.percentiles import estimated_percentiles, exact_percentiles
 from sightline.operators.persisted import serve
@@ -40,6 +41,18 @@ def test_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how):
         assert largest_partition_share(joined) < 0.3
 
 
+def test_every_hot_key_is_split(spark):
+    facts = spark.range(61_000).withColumn("key", F.when(F.col("id") < 60_000, F.col("id") % 200).otherwise(F.col("id")))
+    assert hot_keys(facts, ["key"], hot_rows=100)["pieces"].to_pylist() == [3] * 200
+
+
+def test_a_small_file_of_large_values_is_not_broadcast(spark, tmp_path):
+    spark.range(2000).withColumn("text", F.repeat(F.lit("x"), 50_000)).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert "Broadcast" not in plan_of(lookup(spark.range(10**7), table, ["id"]))
+    assert "Broadcast" in plan_of(lookup(spark.range(10**7), table.drop("text"), ["id"]))
+
+
 def test_null_safe_join_matches_null_with_null(spark):
     left = local_table(spark, [(None, 1), ("a", 2)], "key string, x int")
     right = local_table(spark, [(None, 3)], "key string, y int")
@@ -185,6 +198,26 @@ def test_a_passing_failure_is_retried(spark):
     assert (status(2), status(3)) == ("failed", "ok")
 
 
+def test_an_outage_is_waited_out_with_whole_batches_or_fails_the_job(spark):
+    def load():
+        sizes = []
+
+        def predict(inputs):
+            sizes.append(len(inputs))
+            if len(sizes) < 3:
+                raise ConnectionError("over quota")
+            return [str(sizes)] * len(inputs)
+
+        return predict
+
+    def replies(patience):
+        return call_model(spark.range(5, numPartitions=1), "id", Model(load, retry_seconds=0, patience=patience))
+
+    assert {row.reply for row in replies(3).collect()} == {"[5, 5, 5]"}
+    with pytest.raises(PythonException, match="over quota"):
+        replies(2).collect()
+
+
 def test_equal_inputs_share_one_call(spark):
     model = Model(lambda: lambda texts: [f"{text} {random.random()}" for text in texts])
     rows = local_table(spark, [("a",)] * 20 + [("b",), (None,)], "text string")
