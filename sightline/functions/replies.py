@@ -5,12 +5,12 @@ off, and turns numbers into strings. Here a reply is one complete JSON object or
 and a member of the wrong type is null without affecting its neighbours.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-END_MARK = "end of reply 5f0c1d"
-
 # For each declared type, the kinds of JSON value it accepts, as named by schema_of_variant.
 ACCEPTED_KINDS = {
     "string": ["STRING"],
@@ -25,12 +25,13 @@ def with_json(rows: DataFrame, body: str = "body", name: str = "json") -> DataFr
     """Add column ``name``: the parsed body, or null unless it is exactly one JSON object or list."""
     # JSON allows a member to be named twice; Spark only does if asked, and then keeps the last.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. A mark behind the body shows that nothing else followed.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{END_MARK}"]')))
+    # The parser stops after the first value. A mark that no body can imitate shows that nothing else followed.
+    mark = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{mark}"]')))
     unwrapped = F.transform(
         F.array(wrapped),
         lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == END_MARK, F.try_variant_get(pair, "$[0]", "variant")
+            F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant")
         ),
     )
     return rows.withColumn(name, F.when(F.col(body).rlike(r"^\s*[\[{]"), unwrapped[0]))

@@ -144,7 +144,8 @@ def parsed(spark, bodies, schema):
 def test_only_one_complete_object_or_list_is_a_reply(spark):
     # Made up for the test: replies that are corrupted on purpose.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}']
-    assert parsed(spark, [*broken, "7", '"a"', "", None], "struct<a: int>") == [None] * 11
+    broken += ['{"a":1},"end of reply 5f0c1d"', '{"a":1},"end of reply 5f0c1d"]']
+    assert parsed(spark, [*broken, "7", '"a"', "", None], "struct<a: int>") == [None] * 13
     assert parsed(spark, ['\n{"a":\n 1} ', '{"a": 0, "a": 1}'], "struct<a: int>") == [{"a": 1}] * 2
 
 
