@@ -16,6 +16,7 @@ from sightline.plans.questions.similarity import (
     search_titles_by_text,
     similar_question_pairs,
 )
+from sightline.plans.questions.titles import search_title_index, title_search_job
 from sightline.plans.questions.topics import classify_by_neighbors, classify_titles, cluster_questions, few_shot_prompts
 
 __all__ = [
@@ -34,7 +35,9 @@ __all__ = [
     "question_search_job",
     "related_questions",
     "search_stored_index",
+    "search_title_index",
     "search_titles_by_text",
     "similar_question_pairs",
+    "title_search_job",
     "vectors_jsonl",
 ]

@@ -9,8 +9,7 @@ from sightline.functions.text import hashed_word_vector, words
 from sightline.functions.vectors import is_valid
 from sightline.operators.ranking import latest, top_k
 from sightline.search.index import screen_vectors
-from sightline.session import run_together
-from sightline.sources.scratch import materialize
+from sightline.session import cached, run_together
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 from sightline.sources.vectors import read_vectors, write_vectors
@@ -27,14 +26,21 @@ def question_vectors(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return questions.where(is_valid(F.col("embedding"), EMBEDDING_DIMENSION))
 
 
-def export_vectors(questions: DataFrame, store: Store) -> DataFrame:
+def well_rated_questions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return current_questions(spark, data_dir, "score", *columns).where(F.col("score") > 0).drop("score")
+
+
+def export_vectors(
+    questions: DataFrame, store: Store, dimension: int = EMBEDDING_DIMENSION, name: str = "vector"
+) -> DataFrame:
     """Write ``id`` and ``embedding`` as JSON Lines, set invalid vectors aside, and load the export again."""
-    valid, rejected = screen_vectors(materialize(questions.select("id", "embedding")), EMBEDDING_DIMENSION)
-    folder, _ = run_together(
-        store.spark,
-        partial(write_vectors, valid, store["vector_export"]),
-        partial(store["vectors_not_exported"].replace, rejected),
-    )
+    with cached(questions.select("id", "embedding")) as vectors:
+        valid, rejected = screen_vectors(vectors, dimension)
+        folder, _ = run_together(
+            store.spark,
+            partial(write_vectors, valid, store[f"{name}_export"]),
+            partial(store[f"{name}s_not_exported"].replace, rejected),
+        )
     return read_vectors(store.spark, folder)
 
 

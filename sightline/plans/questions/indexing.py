@@ -6,11 +6,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.plans.questions.collection import current_questions, export_vectors, question_vectors
+from sightline.operators.joins import among, lookup
+from sightline.operators.ranking import latest
+from sightline.plans.questions.collection import (
+    current_questions,
+    export_vectors,
+    question_vectors,
+    well_rated_questions,
+)
 from sightline.plans.questions.similarity import NEIGHBORS, vector_searches
 from sightline.search.exact import nearest_vectors
 from sightline.search.index import VectorIndex, merge_into_index, screen_vectors
-from sightline.session import run_together
+from sightline.session import cached, run_together
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
@@ -21,45 +28,60 @@ INDEXED_COLUMNS = ["id", "revision", "embedding"]
 PROBE_PERCENTS = (5, 20, 100)
 
 
-def store_index(vectors: DataFrame, store: Store) -> VectorIndex:
+def store_index(vectors: DataFrame, store: Store, dimension: int) -> VectorIndex:
     """Build an index of the valid ``vectors``, replace the stored one, and return it as reopened."""
-    VectorIndex.build(vectors, EMBEDDING_DIMENSION).save(store[INDEX])
+    VectorIndex.build(vectors, dimension).save(store[INDEX])
     return VectorIndex.open(store[INDEX])
 
 
-def merge_revisions(revisions: DataFrame, store: Store) -> None:
+def merge_revisions(revisions: DataFrame, store: Store, dimension: int = EMBEDDING_DIMENSION) -> None:
     """Merge question revisions into the stored index and record those with an invalid vector, once each."""
-    valid, rejected = screen_vectors(revisions.select(INDEXED_COLUMNS), EMBEDDING_DIMENSION)
+    valid, rejected = screen_vectors(revisions.select(INDEXED_COLUMNS), dimension)
     key = ["id", "revision"]
     run_together(
         store.spark,
-        lambda: merge_into_index(store[INDEX], valid, EMBEDDING_DIMENSION),
+        lambda: merge_into_index(store[INDEX], valid, dimension),
         lambda: store[REJECTED].upsert(rejected.dropDuplicates(key), key),
     )
 
 
-def index_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def with_titles(hits: DataFrame, data_dir: str) -> DataFrame:
+    """Search hits with their questions' current titles. Only those questions' revisions are sorted out."""
+    hits = materialize(hits)
+    revisions = among(read_table(hits.sparkSession, data_dir, "questions"), hits, ["id"])
+    titled = lookup(hits, latest(revisions, ["id"], "revision").select("id", "title"), ["id"], "inner")
+    return titled.select("query_id", "rank", "id", "title", F.col("score").alias("similarity"))
+
+
+def index_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = EMBEDDING_DIMENSION
+) -> DataFrame:
     """Index all current questions, set invalid vectors aside, and list what the stored index holds."""
     store = Store(spark, output_dir)
     questions = materialize(current_questions(spark, data_dir, "revision", "embedding"))
-    valid, rejected = screen_vectors(questions, EMBEDDING_DIMENSION)
-    index, _ = run_together(spark, lambda: store_index(valid, store), lambda: store[REJECTED].replace(rejected))
+    valid, rejected = screen_vectors(questions, dimension)
+    index, _ = run_together(
+        spark, lambda: store_index(valid, store, dimension), lambda: store[REJECTED].replace(rejected)
+    )
     return index.vectors.select("id", "revision", "cell", "embedding")
 
 
-def question_search_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def question_search_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = EMBEDDING_DIMENSION
+) -> DataFrame:
     """Export the vectors of well-rated questions, index the export, and answer each search with titles."""
     store = Store(spark, output_dir)
-    liked = current_questions(spark, data_dir, "score", "title", "embedding").where(F.col("score") > 0)
-    index = store_index(materialize(export_vectors(liked, store)), store)
-    titled = index.search(vector_searches(spark, data_dir), NEIGHBORS).join(liked.select("id", "title"), "id")
-    answers = titled.select("query_id", "rank", "id", "title", F.col("score").alias("similarity"))
-    return store["search_results"].replace(answers)
+    exported = export_vectors(well_rated_questions(spark, data_dir, "embedding"), store, dimension)
+    with cached(exported):
+        index = store_index(exported, store, dimension)
+    hits = index.search(vector_searches(spark, data_dir, dimension), NEIGHBORS)
+    return store["search_results"].replace(with_titles(hits, data_dir))
 
 
 def search_stored_index(spark: SparkSession, data_dir: str, output_dir: str, k: int = NEIGHBORS) -> DataFrame:
     """Answer the searches from the index that an earlier job or a running stream keeps in the output folder."""
-    return VectorIndex.open(Store(spark, output_dir)[INDEX]).search(vector_searches(spark, data_dir), k)
+    index = VectorIndex.open(Store(spark, output_dir)[INDEX])
+    return index.search(vector_searches(spark, data_dir, index.dimension), k)
 
 
 def index_recall(spark: SparkSession, data_dir: str, percents: Sequence[int] = PROBE_PERCENTS) -> DataFrame:
@@ -81,13 +103,15 @@ def index_recall(spark: SparkSession, data_dir: str, percents: Sequence[int] = P
     )
 
 
-def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def index_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimension: int = EMBEDDING_DIMENSION
+) -> DataFrame:
     """Index the questions as first asked, merge all their other revisions, and show what each id went through."""
     store = Store(spark, output_dir)
     revisions, is_first = read_table(spark, data_dir, "questions"), F.col("revision") == 1
-    merge_revisions(revisions.where(is_first), store)
+    merge_revisions(revisions.where(is_first), store, dimension)
     before = store[INDEX].read().select("id", F.col("revision").alias("earlier"))
-    merge_revisions(revisions.where(~is_first), store)
+    merge_revisions(revisions.where(~is_first), store, dimension)
     earlier = F.col("earlier")
     change = F.when(earlier.isNull(), "inserted").when(F.col("revision") > earlier, "updated").otherwise("kept")
     merged = VectorIndex.open(store[INDEX]).vectors.join(before, "id", "left")

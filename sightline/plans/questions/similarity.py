@@ -15,10 +15,10 @@ NEIGHBORS = 20
 NEARLY_PARALLEL = 0.95
 
 
-def vector_searches(spark: SparkSession, data_dir: str) -> Side:
+def vector_searches(spark: SparkSession, data_dir: str, dimension: int = EMBEDDING_DIMENSION) -> Side:
     """The searches that have a valid vector."""
     searches = read_table(spark, data_dir, "search_queries")
-    return Side(searches.where(is_valid(F.col("embedding"), EMBEDDING_DIMENSION)), ["query_id"], "embedding")
+    return Side(searches.where(is_valid(F.col("embedding"), dimension)), ["query_id"], "embedding")
 
 
 def exact_neighbors(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:

@@ -164,7 +164,9 @@ def _every_block(blocks: str) -> Column:
 
 def _tiles(rows: DataFrame, query_block: Column, item_block: Column) -> GroupedData:
     placed = rows.select("*", query_block.alias("_query_block"), item_block.alias("_item_block"))
-    return placed.drop("_query_blocks", "_item_blocks").groupBy("_meet", "_query_block", "_item_block")
+    # A tile is little data and much work. Naming the number of tasks keeps Spark from merging them by size.
+    tile, tasks = ["_meet", "_query_block", "_item_block"], rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return placed.drop("_query_blocks", "_item_blocks").repartition(int(tasks), *tile).groupBy(tile)
 
 
 def _askers_by_cell(queries: pa.Table) -> dict[int, np.ndarray]:

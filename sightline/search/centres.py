@@ -1,12 +1,14 @@
 """K-means for vectors, sized for an index's many thousands of cells.
 
-MLlib's version can't start from given centres and is slow to seed so many. Here a weighted sample of bounded
-size gives the start, and each pass over the table is a matrix product per task followed by a sum per centre.
-Rows have a unique ``id`` and a valid ``embedding``.
+MLlib's version can't start from given centres, and its own start leaves some clusters without a centre once there
+are hundreds. Here Spark draws several times too many seeds (Bahmani et al., 2012) and sums all rows per seed, the
+cheapest neighbours among those groups are merged (Ward, 1963), and passes over all rows settle the rest. The driver
+holds only centres. Rows have a unique ``id`` and a valid ``embedding``, and are read once per pass.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,112 +20,83 @@ from sightline.functions.vectors import from_matrix, squared_lengths, to_matrix
 from sightline.search.blocks import stripes
 from sightline.sources.scratch import materialize
 
-SAMPLE_PER_CENTRE = 64
-MAX_SAMPLE_VALUES = 2**24
-MAX_SAMPLE_DISTANCES = 2**27
-SPREAD_SEEDS = 128
-SAMPLE_PASSES = 10
-TABLE_PASSES = 10
-SETTLED_GAIN = 0.02
-CLUSTERING_STARTS = 4
-
-
-@dataclass(frozen=True)
-class Collection:
-    """Vectors that are cheap to read again, with the two totals that sampling them needs."""
-
-    rows: DataFrame
-    dimension: int
-    count: int
-    total_magnitude: float
-
-    @classmethod
-    def of(cls, rows: DataFrame, dimension: int) -> "Collection":
-        count, total = rows.agg(F.count("*"), F.sum(_magnitude())).first()
-        # The last digits of a sum depend on the order of its terms, and sampling needs only the first.
-        return cls(rows, dimension, count, float(f"{total or 1:.3g}"))
-
-    def sample(self, size: int, seed: int) -> DataFrame:
-        """About ``size`` rows, chosen by id, with the ``weight`` that each stands for.
-
-        Long vectors are drawn more often (Bachem et al., 2018), so that a few far outliers aren't missed.
-        """
-        chance = F.lit(1.0)
-        if size < self.count:
-            share = (1 / self.count + _magnitude() / self.total_magnitude) / 2
-            chance = F.least(chance, size * share)
-        drawn = self.rows.where(uniform_draw(F.col("id"), seed) < chance)
-        return drawn.select("id", "embedding", (1 / chance).alias("weight"))
-
-
-def learn_centres(vectors: Collection, k: int, starts: int = 1, seed: int = 42) -> np.ndarray:
-    """Up to ``k`` distinct centres, which depend on neither the order nor the partitioning of the rows.
-
-    They are fitted to a sample of bounded size. If that bound leaves too few vectors per centre, passes in
-    Spark over a larger sample improve them.
-    """
-    if not vectors.count:
-        return np.empty((0, vectors.dimension))
-    wanted = SAMPLE_PER_CENTRE * k
-    size = min(wanted, MAX_SAMPLE_VALUES // vectors.dimension, max(k, MAX_SAMPLE_DISTANCES // k))
-    sample = vectors.sample(size, seed).limit(2 * size).toArrow().sort_by("id")
-    points, weights = to_matrix(sample["embedding"]), sample["weight"].to_numpy()
-    random = np.random.default_rng(seed)
-    centres, _ = min((_fit_sample(points, weights, k, random) for _ in range(starts)), key=lambda fit: fit[1])
-    if size < min(wanted, vectors.count):
-        centres = _settle(materialize(vectors.sample(wanted, seed)), centres)[1]
-    return np.unique(centres, axis=0)
+# Seeds per wanted centre: first drawn evenly, then by squared distance from the seeds before.
+SEEDS_PER_CENTRE = (3, 3)
+LEAST_SEEDS = 256
+MERGED_SHARE_PER_STEP = 0.25
+MOST_PASSES = 50
+SETTLED_GAIN = 0.01
+
+log = logging.getLogger(__name__)
+
+
+class Cells(NamedTuple):
+    """Centres, and for each the number and the mean of the rows that are nearest to it."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+
+
+def learn_centres(vectors: DataFrame, dimension: int, k: int, seed: int = 42) -> Cells:
+    """Up to ``k`` cells, none empty, which depend on neither the order nor the partitioning of the rows."""
+    centres = np.empty((0, dimension))
+    for turn, share in enumerate(SEEDS_PER_CENTRE):
+        drawn = _draw_seeds(vectors, centres, max(share * k, LEAST_SEEDS), seed + turn)
+        centres = np.unique(np.vstack([centres, drawn.reshape(-1, dimension)]), axis=0)
+    if not len(centres):
+        return Cells(centres, np.zeros(0, np.int64), centres)
+    centres = _merged(_measure(vectors, centres)[0], k)
+    for _ in range(MOST_PASSES):
+        cells, cost = _measure(vectors, centres)
+        if cells.sizes @ squared_lengths(cells.means - cells.centres) <= SETTLED_GAIN * cost:
+            return cells
+        centres = cells.means
+    log.warning("the centres had not settled after %d passes", MOST_PASSES)
+    return cells
 
 
 def nearest_centre(spark: SparkSession, vector: Column, centres: np.ndarray) -> Column:
     """The position in ``centres`` of the one nearest to a valid vector."""
-    shared = spark.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("int")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        return pa.array(_assign(to_matrix(vectors), shared.value), pa.int32())
-
-    return nearest(vector)
+    return _membership(spark, vector, centres, centres)["cell"]
 
 
 def cluster_vectors(vectors: DataFrame, dimension: int, k: int, seed: int = 42) -> DataFrame:
     """Replace each ``embedding`` by its ``cluster_id``, from 1, and its ``distance`` to that cluster's mean."""
     vectors = materialize(vectors)
-    start = learn_centres(Collection.of(vectors, dimension), k, CLUSTERING_STARTS, seed)
-    shared = vectors.sparkSession.sparkContext.broadcast(_settle(vectors.withColumn("weight", F.lit(1.0)), start))
+    cells = learn_centres(vectors, dimension, k, seed)
+    member = _membership(vectors.sparkSession, F.col("embedding"), cells.centres, cells.means)
+    return vectors.withColumn("_member", member).select(
+        *vectors.drop("embedding").columns, (F.col("_member.cell") + 1).alias("cluster_id"), "_member.distance"
+    )
 
-    @F.arrow_udf("struct<cluster_id: int, distance: double>")
-    def membership(embeddings: pa.Array) -> pa.Array:
-        points, (centres, means) = to_matrix(embeddings), shared.value
-        clusters = _assign(points, centres)
-        distances = np.sqrt(squared_lengths(points - means[clusters]))
-        return pa.StructArray.from_arrays([np.int32(clusters + 1), distances], ["cluster_id", "distance"])
 
-    placed = vectors.withColumn("_member", membership("embedding"))
-    return placed.select(*vectors.drop("embedding").columns, "_member.*")
+def _membership(spark: SparkSession, vector: Column, centres: np.ndarray, middles: np.ndarray) -> Column:
+    """The ``cell`` with the nearest centre, and the vector's ``distance`` from that cell's middle."""
+    shared = spark.sparkContext.broadcast((centres, middles))
 
+    @F.arrow_udf("struct<cell: int, distance: double>")
+    def membership(vectors: pa.Array) -> pa.Array:
+        points = to_matrix(vectors)
+        cells = _assign(points, shared.value[0])
+        distances = np.sqrt(squared_lengths(points - shared.value[1][cells]))
+        return pa.StructArray.from_arrays([np.int32(cells), distances], ["cell", "distance"])
 
-def _magnitude() -> Column:
-    """The square of a vector's largest element: a cheap stand-in for its squared length."""
-    return F.pow(F.greatest(F.array_max("embedding"), -F.array_min("embedding")), 2)
+    return membership(vector)
 
 
-def _settle(vectors: DataFrame, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres that a further pass would hardly improve, and the means of the vectors nearest to each."""
-    centres = means = start
-    for _ in range(TABLE_PASSES if len(start) else 0):
-        centres = means
-        totals = _totals_by_centre(vectors, centres)
-        members, cost = totals[:, :1], totals[:, 1].sum()
-        moves = totals[:, 2:] / np.maximum(members, 1)
-        means = centres + moves
-        if (members * moves**2).sum() <= SETTLED_GAIN * cost:
-            break
-    return centres, means
+def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """A weighted draw from all rows: each gets an exponential clock, and the first to ring are taken."""
+    clock = -F.log1p(-uniform_draw(F.col("id"), seed))
+    if len(centres):
+        distance = _membership(vectors.sparkSession, F.col("embedding"), centres, centres)["distance"]
+        clock = F.try_divide(clock, F.pow(distance, 2))
+    timed = vectors.select("id", "embedding", clock.alias("clock"))
+    return to_matrix(timed.orderBy(F.asc_nulls_last("clock"), "id").limit(count).toArrow()["embedding"])
 
 
-def _totals_by_centre(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the weighted sums over its members of 1, their squared distance and their offset from it."""
+def _measure(vectors: DataFrame, centres: np.ndarray) -> tuple[Cells, float]:
+    """One pass over all rows: the cells that aren't empty, and the sum of squared distances from their centres."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     shape = (len(centres), 2 + centres.shape[1])
 
@@ -133,47 +106,42 @@ def _totals_by_centre(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
             points = to_matrix(batch["embedding"])
             cells = _assign(points, shared.value)
             offsets = points - shared.value[cells]
-            terms = np.column_stack([np.ones(len(points)), squared_lengths(offsets), offsets])
-            totals += _sums_by_cell(terms, batch["weight"].to_numpy(), cells, len(totals))
+            terms = [np.ones(len(points)), squared_lengths(offsets), *np.ascontiguousarray(offsets.T)]
+            totals += np.column_stack([np.bincount(cells, term, len(totals)) for term in terms])
         used = np.flatnonzero(totals[:, 0])
         yield pa.record_batch({"cell": used, "totals": from_matrix(totals[used])})
 
-    parts = vectors.select("embedding", "weight").mapInArrow(task_totals, "cell bigint, totals array<double>")
+    parts = vectors.select("embedding").mapInArrow(task_totals, "cell bigint, totals array<double>")
     entries = parts.select("cell", F.posexplode("totals").alias("place", "amount"))
     summed = entries.groupBy("cell", "place").agg(F.sum("amount").alias("amount")).toArrow()
     totals = np.zeros(shape)
     totals[summed["cell"].to_numpy(), summed["place"].to_numpy()] = summed["amount"].to_numpy()
-    return totals
-
-
-def _fit_sample(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[np.ndarray, float]:
-    """Centres of the sample and their cost. Seeds beyond the first few follow density, which keeps cells even."""
-    spread = _spread_seeds(points, weights, min(k, SPREAD_SEEDS), random)
-    candidates = np.append(spread, random.permutation(len(points)))
-    _, first_of_each = np.unique(points[candidates], axis=0, return_index=True)
-    centres, cells = points[candidates[np.sort(first_of_each)[:k]]], np.zeros(len(points), int)
-    for _ in range(SAMPLE_PASSES if k * k <= MAX_SAMPLE_DISTANCES else 0):
-        cells = _assign(points, centres)
-        members = np.bincount(cells, weights, len(centres))[:, None]
-        means = _sums_by_cell(points, weights, cells, len(centres)) / np.maximum(members, 1)
-        centres = np.where(members > 0, means, centres)
-    return centres, weights @ squared_lengths(points - centres[cells])
-
-
-def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[int]:
-    """Rows drawn by squared distance from those before, the better of two draws each (k-means++)."""
-    squares, seeds = squared_lengths(points), [random.integers(len(points))]
-    nearest = squared_lengths(points - points[seeds[0]])
-    while len(seeds) < k and nearest.any():
-        draws = random.choice(len(points), 2, p=weights * nearest / (weights @ nearest))
-        after = np.clip(squares[draws, None] + squares - 2 * points[draws] @ points.T, 0, nearest)
-        after[[0, 1], draws] = 0
-        better = (after @ weights).argmin()
-        seeds.append(draws[better])
-        nearest = after[better]
-    return seeds
+    centres, totals = centres[totals[:, 0] > 0], totals[totals[:, 0] > 0]
+    # The last digits of a sum depend on the order of its terms, and the vectors have single precision anyway.
+    means = np.float32(centres + totals[:, 2:] / totals[:, :1]).astype(float)
+    return Cells(centres, totals[:, 0].astype(np.int64), means), totals[:, 1].sum()
+
+
+def _merged(cells: Cells, k: int) -> np.ndarray:
+    """The means that remain after merging, again and again, the pairs of cells that add least to the spread."""
+    means, sizes = cells.means.copy(), cells.sizes.astype(float)
+    partners, costs = np.zeros(len(sizes), int), np.zeros(len(sizes))
+    left = unmatched = np.arange(len(sizes))
+    while len(left) > k:
+        others, squares = means[left], squared_lengths(means)
+        for rows in stripes(unmatched, len(left)):
+            gaps = squares[rows, None] + squares[left] - 2 * means[rows] @ others.T
+            added = np.where(rows[:, None] == left, np.inf, gaps / (1 / sizes[rows, None] + 1 / sizes[left]))
+            partners[rows], costs[rows] = left[added.argmin(axis=1)], added.min(axis=1)
+        changed = np.zeros(len(sizes), bool)
+        for cell in left[np.argsort(costs[left], kind="stable")[: max(1, int(MERGED_SHARE_PER_STEP * (len(left) - k)))]]:
+            pair = [cell, partners[cell]]
+            if not changed[pair].any():
+                means[cell] = sizes[pair] @ means[pair] / sizes[pair].sum()
+                sizes[pair], changed[pair] = (sizes[pair].sum(), 0), True
+        left = np.flatnonzero(sizes)
+        unmatched = left[changed[left] | changed[partners[left]]]
+    return np.float32(means[left]).astype(float)
 
 
 def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -183,7 +151,3 @@ def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         closeness -= half_squares
         cells[rows] = closeness.argmax(axis=1)
     return cells
-
-
-def _sums_by_cell(values: np.ndarray, weights: np.ndarray, cells: np.ndarray, cell_count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(cells, column * weights, cell_count) for column in values.T])

@@ -16,19 +16,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.vectors import direction, from_matrix, to_matrix, unit_rows, vector_defect
+from sightline.functions.vectors import direction, from_matrix, has_direction, to_matrix, unit_rows, vector_defect
+from sightline.operators.joins import among
 from sightline.operators.ranking import latest
 from sightline.search.blocks import CELL, CELLS, stripes
-from sightline.search.centres import Collection, learn_centres, nearest_centre
+from sightline.search.centres import learn_centres, nearest_centre
 from sightline.search.exact import METRICS, Side, nearest_vectors
 from sightline.sources.filesystem import Location
 from sightline.sources.scratch import materialize
 from sightline.sources.store import StoredTable
 
-MAX_CENTRE_VALUES = 2**23
-SEARCHED_SHARE = 0.2
-LEAST_CANDIDATES = 2000
-OUTGROWN_FACTOR = 4
+MAX_CENTRE_VALUES = 2**26
+RECALL = 0.97
+TRIAL_QUERIES = 100
+OUTGROWN_FACTOR = 8
 
 
 def screen_vectors(rows: DataFrame, dimension: int) -> tuple[DataFrame, DataFrame]:
@@ -37,49 +38,45 @@ def screen_vectors(rows: DataFrame, dimension: int) -> tuple[DataFrame, DataFram
     return rows.where(defect.isNull()), rows.where(defect.isNotNull()).withColumn("reason", defect)
 
 
-def default_cell_count(vector_count: int, dimension: int) -> int:
-    """The square root balances choosing cells against reading them; the centres must fit a broadcast."""
-    return max(1, min(math.isqrt(vector_count), MAX_CENTRE_VALUES // dimension))
+def default_cell_count(vector_count: int) -> int:
+    """The square root balances choosing cells against reading them."""
+    return max(1, math.isqrt(vector_count))
 
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """The indexed rows with their ``cell``, one centre per cell, and the metric that searches use."""
+    """The indexed rows with their ``cell``, each cell's centre and size, and the metric that searches use."""
 
     vectors: DataFrame
     centres: np.ndarray
+    cell_sizes: np.ndarray
     metric: str
 
     @classmethod
     def build(
         cls, vectors: DataFrame, dimension: int, metric: str = "dot", cells: int | None = None
     ) -> "VectorIndex":
-        """Learn centres from the valid ``vectors`` and put each in its nearest cell. They are read three times."""
+        """Learn centres from all valid ``vectors`` and put each in its nearest cell. They are read several times."""
         if metric not in METRICS:
             raise ValueError(f"the metric must be one of {METRICS}, not {metric!r}")
-        points = Collection.of(vectors.select("id", _position(metric).alias("embedding")), dimension)
-        centres = learn_centres(points, cells or default_cell_count(points.count, dimension))
-        return cls(_placed(vectors, centres, metric), centres, metric)
+        cells = cells or default_cell_count(vectors.count())
+        if cells * dimension > MAX_CENTRE_VALUES:
+            raise ValueError(f"the centres of {cells} cells are too large to broadcast; ask for fewer cells")
+        learned = learn_centres(vectors.select("id", _position(metric).alias("embedding")), dimension, cells)
+        return cls(_placed(vectors, learned.centres, metric), learned.centres, learned.sizes, metric)
 
     @classmethod
     def open(cls, table: StoredTable) -> "VectorIndex":
-        """The index as last saved or merged, from its location alone."""
+        """The index as last saved or merged, from its location alone. No vector is read for that."""
         vectors, stored = table.snapshot()
         content = Location(table.spark, table.path(stored["centres"])).read()
         centres = to_matrix(pq.read_table(pa.BufferReader(content))["centre"])
-        return cls(vectors, centres.reshape(-1, stored["dimension"]), stored["metric"])
+        return cls(vectors, centres.reshape(-1, stored["dimension"]), np.int64(stored["sizes"]), stored["metric"])
 
     @property
     def dimension(self) -> int:
         return self.centres.shape[1]
 
-    @cached_property
-    def cell_sizes(self) -> np.ndarray:
-        counts = self.vectors.groupBy(CELL).count().toArrow()
-        sizes = np.zeros(len(self.centres), np.int64)
-        sizes[counts[CELL].to_numpy()] = counts["count"].to_numpy()
-        return sizes
-
     @property
     def size(self) -> int:
         return int(self.cell_sizes.sum())
@@ -93,25 +90,27 @@ class VectorIndex:
         """The same index with its cells assigned once, for searching it without storing it by name."""
         return replace(self, vectors=materialize(self.vectors))
 
-    def save(self, table: StoredTable) -> None:
-        """Store the vectors by cell, with the centres, dimension and metric, replacing an older index."""
+    def save(self, table: StoredTable, properties: dict | None = None) -> None:
+        """Replace a stored index: the vectors by cell, the centres, sizes, dimension, metric and any ``properties``."""
         name, content = f"centres-{uuid.uuid4().hex}.parquet", pa.BufferOutputStream()
         cells = np.arange(len(self.centres), dtype=np.int32)
         pq.write_table(pa.table({CELL: cells, "centre": from_matrix(self.centres)}), content)
         Location(table.spark, table.path(name)).publish(content.getvalue().to_pybytes())
-        properties = {"centres": name, "dimension": self.dimension, "metric": self.metric}
-        table.replace(self.vectors, properties, cluster_by=[CELL])
+        layout = {"centres": name, "dimension": self.dimension, "metric": self.metric}
+        sizes = dict.fromkeys(["sizes", "built_sizes"], self.cell_sizes.tolist())
+        table.replace(self.vectors, (properties or {}) | layout | sizes, cluster_by=[CELL])
 
     def search(
         self, queries: Side, k: int, candidates: Column | None = None, payload: Sequence[str] = ()
     ) -> DataFrame:
         """About the ``k`` best rows for each valid query, with their true scores.
 
-        A query reads its most promising cells until it has seen ``candidates`` vectors; by default a fifth
-        of the index, and all of a tiny one. With the index's size as ``candidates`` the search is exact.
+        A query reads its most promising cells until it has seen ``candidates`` vectors. By default that number
+        is measured on these queries by ``candidates_for_recall``; measure it once to serve many like batches.
+        With the index's size as ``candidates`` the search is exact.
         """
         if candidates is None:
-            candidates = F.lit(max(SEARCHED_SHARE * self.size, LEAST_CANDIDATES))
+            candidates = F.lit(self.candidates_for_recall(queries, k))
         routed = self.route(queries, F.greatest(candidates, F.lit(k)))
         return nearest_vectors(routed, self.items(payload), k, self.metric, by_cell=True)
 
@@ -135,46 +134,60 @@ class VectorIndex:
         cells = chosen_cells(queries.column, candidates.cast("double"))
         return replace(queries, rows=queries.rows.withColumn(CELLS, cells))
 
-    def candidates_for_recall(self, trials: pa.ChunkedArray, k: int, recall: float) -> int:
-        """How many vectors a query must see to find ``recall`` of its true top ``k``, by trial queries."""
-        if not len(trials):
-            return k
-        numbered = self.vectors.sparkSession.createDataFrame(
-            pa.table({"trial": np.arange(len(trials)), "vector": trials})
-        )
-        truth = nearest_vectors(Side(numbered, ["trial"], "vector"), self.items([CELL]), k, self.metric).toArrow()
-        true_cells = truth.sort_by("trial")[CELL].to_numpy().reshape(len(trials), -1)
-        needed = [
-            _seen_before(trial[None], self._headings, self.cell_sizes)[0, cells]
-            for trial, cells in zip(to_matrix(trials), true_cells, strict=True)
-        ]
-        return max(k, int(np.quantile(needed, recall, method="higher")) + 1)
+    def candidates_for_recall(self, queries: Side, k: int, recall: float = RECALL, trials: int = TRIAL_QUERIES) -> int:
+        """How many vectors a query must see to find ``recall`` of its true top ``k``, by a trial of the queries."""
+        # For a zero vector, any rows are as good as the true ones.
+        aimed = queries.rows.where(has_direction(F.col(queries.column), self.dimension))
+        _, needed = self.trial(replace(queries, rows=aimed), k, trials)
+        return max(k, int(np.quantile(needed, recall, method="higher"))) if needed.size else k
+
+    def trial(self, queries: Side, k: int, trials: int, payload: Sequence[str] = ()) -> tuple[pa.Table, np.ndarray]:
+        """Search exactly for a few queries, drawn by the hash of their key.
+
+        Returns their hits by query and rank, and a row per query with the candidates that each hit takes to find.
+        """
+        drawn = queries.rows.orderBy(F.xxhash64(*queries.key), *queries.key).limit(trials)
+        vectors = drawn.select(queries.column).toArrow()[0]
+        numbered = drawn.sparkSession.createDataFrame(pa.table({"trial": np.arange(len(vectors)), "vector": vectors}))
+        found = nearest_vectors(Side(numbered, ["trial"], "vector"), self.items([CELL, *payload]), k, self.metric)
+        hits = found.toArrow().sort_by([("trial", "ascending"), ("rank", "ascending")])
+        needed = np.int64(hits[CELL].to_numpy()).reshape(len(vectors), min(k, self.size))
+        for vector, cells in zip(to_matrix(vectors), needed, strict=True):
+            cells[:] = 1 + _seen_before(vector[None], self._headings, self.cell_sizes)[0, cells]
+        return hits, needed
 
 
 def merge_into_index(table: StoredTable, updates: DataFrame, dimension: int, metric: str = "dot") -> None:
     """Add or replace valid vectors by ``id`` in a stored index; the highest ``revision`` wins.
 
-    Updates go to the existing cells and only they are written, so merging the same rows again changes
-    nothing. An index that has no cells yet, or has far outgrown them, learns new ones.
+    Updates go to the existing cells and only they are written, so merging the same rows again changes nothing.
+    Afterwards, as a step of its own, an index that has outgrown its cells learns new ones.
     """
-    newest = latest(updates, ["id"], "revision")
+    newest = materialize(latest(updates, ["id"], "revision"))
     index = VectorIndex.open(table) if table.exists() else None
-    if index is None or not len(index.centres):
-        VectorIndex.build(materialize(newest), dimension, metric).save(table)
+    if index is None or not index.size:
+        VectorIndex.build(newest, dimension, metric).save(table)
         return
     if index.dimension != dimension:
         raise ValueError(f"the index holds vectors of {index.dimension} elements, not {dimension}")
-    stored = index.vectors.select("id", F.col("revision").alias("_stored"))
-    offered = updates.groupBy("id").agg(F.max("revision").alias("_offered"))
-    # An inner join lets Spark send a small batch to the index instead of shuffling the index.
-    stale = offered.join(stored, "id").where("_offered <= _stored")
-    changes = newest.join(stale, "id", "left_anti")
-    table.upsert(_placed(changes, index.centres, index.metric), ["id"])
-    # Changes are folded into a single folder only after real growth, so that is when to count.
-    if len(table.folders) == 1:
-        vectors = table.read()
-        if default_cell_count(vectors.count(), dimension) > OUTGROWN_FACTOR * len(index.centres):
-            VectorIndex.build(vectors.drop(CELL), dimension, index.metric).save(table)
+    stored = among(index.vectors, newest, ["id"]).select("id", "revision", CELL).toDF("id", "_revision", "_cell")
+    newer = newest.join(stored, "id", "left").where("_revision IS NULL OR revision > _revision")
+    changes = materialize(_placed(newer, index.centres, index.metric))
+    moves = changes.selectExpr(f"stack(2, {CELL}, 1, _cell, -1) AS (place, amount)").dropna()
+    places, amounts = moves.groupBy("place").sum("amount").toArrow().columns
+    sizes = index.cell_sizes.copy()
+    sizes[places.to_numpy()] += amounts.to_numpy()
+    table.upsert(changes, ["id"], {"sizes": sizes.tolist()})
+    renew_outgrown_cells(table)
+
+
+def renew_outgrown_cells(table: StoredTable) -> None:
+    """Learn new cells if the index, or one cell beyond its fair share, has multiplied since they were learned."""
+    vectors, stored = table.snapshot()
+    sizes, built = np.int64(stored["sizes"]), np.int64(stored["built_sizes"])
+    allowed = OUTGROWN_FACTOR * np.maximum(built, math.isqrt(sizes.sum()))
+    if sizes.sum() > OUTGROWN_FACTOR * built.sum() or (sizes > allowed).any():
+        VectorIndex.build(materialize(vectors.drop(CELL)), stored["dimension"], stored["metric"]).save(table, stored)
 
 
 def _position(metric: str) -> Column:

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sightline.functions.ranges import bounds_of, expand_ranges, runs
 from sightline.functions.text import WordCounts, count_words
 from sightline.functions.vectors import to_matrix, unit_rows
-from sightline.search.blocks import Matches, stripes
+from sightline.search.blocks import SCORES_PER_STRIPE, Matches, stripes
 
 QUERY = "_query"
 ITEM = "_item"
@@ -25,16 +26,26 @@ class Leaders:
         self.floor = np.full(query_count, np.finfo(np.float64).min)
 
     def pick(self, query_rows: np.ndarray, scores: np.ndarray) -> Matches:
-        """The best of each row of ``scores``; ties go to the earlier item, and minus infinity is no match."""
+        """The best of each row of ``scores``; ties go to the earlier item."""
         item_count = scores.shape[1]
         if item_count > self.k:
             kth_best = np.partition(scores, -self.k, axis=1)[:, -self.k]
             self.floor[query_rows] = np.maximum(self.floor[query_rows], kth_best)
         floor = self.floor[query_rows, None] - 1 / TIE_SCALE
         rows, items = np.divmod(np.flatnonzero(scores >= floor), item_count)
-        values = scores[rows, items]
+        return self._without_surplus(query_rows, rows, items, scores[rows, items])
+
+    def pick_listed(self, query_rows: np.ndarray, rows: np.ndarray, items: np.ndarray, scores: np.ndarray) -> Matches:
+        """The same among listed pairs, whose ``rows`` are ascending places in ``query_rows``."""
+        by_query = np.split(scores, np.searchsorted(rows, np.arange(1, len(query_rows))))
+        kth_best = [np.partition(own, -self.k)[-self.k] if len(own) > self.k else -np.inf for own in by_query]
+        self.floor[query_rows] = floor = np.maximum(self.floor[query_rows], kth_best)
+        reaching = np.flatnonzero(scores >= floor[rows] - 1 / TIE_SCALE)
+        return self._without_surplus(query_rows, rows[reaching], items[reaching], scores[reaching])
+
+    def _without_surplus(self, query_rows: np.ndarray, rows: np.ndarray, items: np.ndarray, values: np.ndarray) -> Matches:
         tied = np.flatnonzero(np.bincount(rows)[rows] > self.k)
-        tied = tied[np.lexsort((-np.rint(values[tied] * TIE_SCALE), rows[tied]))]
+        tied = tied[np.lexsort((items[tied], -np.rint(values[tied] * TIE_SCALE), rows[tied]))]
         surplus = tied[np.arange(len(tied)) - np.searchsorted(rows[tied], rows[tied]) >= self.k]
         return Matches(*(np.delete(column, surplus) for column in (query_rows[rows], items, values)))
 
@@ -63,7 +74,10 @@ class VectorMatcher:
 
 
 class WordMatcher:
-    """The texts with the highest positive cosine of word counts, through an inverted index of the block."""
+    """The texts with the highest positive cosine of word counts.
+
+    An inverted index of the block lists the texts that hold each word, so only pairs that share one are touched.
+    """
 
     def __init__(self, queries: pa.Table, k: int):
         asked = count_words(queries[QUERY].combine_chunks())
@@ -80,14 +94,25 @@ class WordMatcher:
         shared_words = pc.index_in(self.vocabulary, held.vocabulary).fill_null(-1).to_numpy()
         first, last = (np.searchsorted(held.words, shared_words, side) for side in ("left", "right"))
 
+        # Room for a stripe's pairs. Only the places of pairs that share a word are ever written, read or cleared.
+        room = len(next(stripes(query_rows, items.num_rows))) * items.num_rows
+        dots, writers = np.zeros(room), np.empty(room, np.int64)
+
         def best_of(stripe: np.ndarray) -> Matches:
-            dots = np.zeros((len(stripe), items.num_rows))
-            for row, query in zip(dots, stripe, strict=True):
-                for entry in range(self.starts[query], self.starts[query + 1]):
-                    postings = slice(first[self.words[entry]], last[self.words[entry]])
-                    np.add.at(row, held.rows[postings], self.counts[entry] * held.counts[postings])
-            cosines = dots / (self.lengths[stripe, None] * lengths)
-            return self.leaders.pick(stripe, np.where(dots > 0, cosines, -np.inf))
+            askers, entries = expand_ranges(self.starts[stripe], self.starts[stripe + 1])
+            starts, stops, pairs = first[self.words[entries]], last[self.words[entries]], [np.zeros(0, np.int64)]
+            for some in runs(bounds_of(stops - starts), SCORES_PER_STRIPE):
+                owners, postings = expand_ranges(starts[some], stops[some])
+                places = (askers[some] * items.num_rows)[owners] + held.rows[postings]
+                fresh = places[dots[places] == 0]
+                writers[fresh] = np.arange(len(fresh))
+                pairs.append(fresh[writers[fresh] == np.arange(len(fresh))])
+                np.add.at(dots, places, self.counts[entries[some]][owners] * held.counts[postings])
+            pairs = np.concatenate(pairs)
+            rows, texts = np.divmod(pairs, items.num_rows)
+            cosines = dots[pairs] / (self.lengths[stripe][rows] * lengths[texts])
+            dots[pairs] = 0
+            return self.leaders.pick_listed(stripe, rows, texts, cosines)
 
         yield _joined([best_of(stripe) for stripe in stripes(query_rows, items.num_rows)])
 

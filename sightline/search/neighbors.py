@@ -1,59 +1,50 @@
-"""Nearest neighbours by dot product when the queries are as many as the items."""
+"""Nearest neighbours by dot product when the queries are as many as the items.
 
+The items are indexed, and a trial against exact search sets how much of the index a query reads on this data.
+"""
+
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.vectors import has_direction
 from sightline.operators.ranking import top_k_per_group
-from sightline.search.blocks import BLOCK_ROWS
 from sightline.search.exact import Side, nearest_vectors
 from sightline.search.index import VectorIndex, default_cell_count
 from sightline.sources.scratch import materialize
 
 LEAST_CELL_ROWS = 1024
 TRIAL_QUERIES = 500
+# A trial for votes lists this many times k neighbours, to see who would stand in for those that are missed.
+TRIAL_DEPTH = 5
+BUDGETS_TRIED = 50
 
 
 def nearest_neighbors(
-    queries: DataFrame,
-    items: DataFrame,
-    dimension: int,
-    k: int,
-    recall: float = 0.88,
-    payload: Sequence[str] = (),
-    exact_up_to: int = BLOCK_ROWS,
+    queries: DataFrame, items: DataFrame, dimension: int, k: int, recall: float = 0.88, payload: Sequence[str] = ()
 ) -> DataFrame:
     """Rows of ``query_id``, ``rank``, ``id``, the payload and the true ``score``: ``k`` per query, or all items.
 
-    ``queries`` have a ``query_id`` and ``items`` an ``id``; both have a valid ``embedding`` and are read
-    more than once. Up to ``exact_up_to`` items form one block and are searched exactly. More are indexed,
-    and a trial against exact search sets how many cells a query reads to reach ``recall`` on this data.
+    About the share ``recall`` of them is among the true nearest. ``queries`` have a ``query_id`` and ``items`` an
+    ``id``; both have a valid ``embedding`` and are read more than once.
     """
-    asking, item_count = Side(queries, ["query_id"], "embedding"), items.count()
-    if item_count <= exact_up_to:
-        return nearest_vectors(asking, Side(items, ["id"], "embedding", payload), k, in_tiles=True)
+    asking, index = Side(queries, ["query_id"], "embedding"), _indexed(items, dimension, k)
+    return _search(index, asking, k, index.candidates_for_recall(asking, k, recall, TRIAL_QUERIES), payload)
 
-    # Every cell that a query reads costs a shuffled copy of it, so cells are kept large enough to be worth it.
-    cells = min(default_cell_count(item_count, dimension), 1 + item_count // LEAST_CELL_ROWS)
-    index = VectorIndex.build(materialize(_without_surplus_copies(items, k)), dimension, cells=cells).materialized()
-    trials = queries.sample(min(1.0, TRIAL_QUERIES / max(1, queries.count())), seed=0).select("embedding")
-    trials = trials.where(has_direction(F.col("embedding"), dimension)).limit(2 * TRIAL_QUERIES)
-    routed = index.route(asking, F.lit(index.candidates_for_recall(trials.toArrow()[0], k, recall)))
-    routed = replace(routed, rows=materialize(routed.rows))
-    return nearest_vectors(routed, index.items(payload), k, by_cell=True, in_tiles=True)
 
-
-def vote_by_neighbors(rows: DataFrame, label: str, dimension: int, k: int, recall: float = 0.93) -> DataFrame:
+def vote_by_neighbors(rows: DataFrame, label: str, dimension: int, k: int, agreement: float = 0.96) -> DataFrame:
     """For each ``id`` with a null label, ``predicted_<label>``: the commonest among its ``k`` nearest labelled rows.
 
-    A tied vote goes to the smaller label. The prediction is null only if no row has a label.
+    About the share ``agreement`` of the predictions equals that of an exact search. A tied vote goes to the
+    smaller label. The prediction is null only if no row has a label.
     """
     rows = materialize(rows.select("id", "embedding", label))
     unlabelled = rows.where(F.col(label).isNull()).select(F.col("id").alias("query_id"), "embedding")
-    neighbors = nearest_neighbors(unlabelled, rows.where(F.col(label).isNotNull()), dimension, k, recall, [label])
+    asking, index = Side(unlabelled, ["query_id"], "embedding"), _indexed(rows.dropna(subset=label), dimension, k)
+    neighbors = _search(index, asking, k, _candidates_for_votes(index, asking, label, k, agreement), [label])
     votes = neighbors.groupBy("query_id", label).count()
     winners = top_k_per_group(votes, ["query_id"], [F.desc("count"), label], 1)
     return unlabelled.join(winners, "query_id", "left").select(
@@ -61,7 +52,36 @@ def vote_by_neighbors(rows: DataFrame, label: str, dimension: int, k: int, recal
     )
 
 
-def _without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Equal vectors tie and go by id, so only the first ``k`` of them can be in anyone's top ``k``."""
+def _indexed(items: DataFrame, dimension: int, k: int) -> VectorIndex:
+    # Equal vectors tie and go by id, so only the first k of them can be in anyone's top k.
     same_vector = [F.xxhash64("embedding"), "embedding"]
-    return top_k_per_group(items, same_vector, ["id"], k, "_copy").drop("_copy")
+    items = materialize(top_k_per_group(items, same_vector, ["id"], k, "_copy").drop("_copy"))
+    # Every cell that a query reads costs a shuffled copy of it, so cells are kept large enough to be worth it.
+    count = items.count()
+    cells = min(default_cell_count(count), 1 + count // LEAST_CELL_ROWS)
+    return VectorIndex.build(items, dimension, cells=cells).materialized()
+
+
+def _search(index: VectorIndex, queries: Side, k: int, candidates: int, payload: Sequence[str]) -> DataFrame:
+    routed = index.route(queries, F.lit(max(candidates, k)))
+    routed = replace(routed, rows=materialize(routed.rows))
+    return nearest_vectors(routed, index.items(payload), k, by_cell=True, in_tiles=True)
+
+
+def _candidates_for_votes(index: VectorIndex, queries: Side, label: str, k: int, agreement: float) -> int:
+    """How many vectors a query must see for enough trial votes to come out as with exact search."""
+    hits, needed = index.trial(queries, TRIAL_DEPTH * k, TRIAL_QUERIES, [label])
+    labels = np.array(hits[label].to_pylist(), object).reshape(needed.shape)
+
+    def winner(voters: np.ndarray) -> object:
+        return min((-count, value) for value, count in Counter(voters[:k]).items())[1] if len(voters) >= k else None
+
+    exact, enough = list(map(winner, labels)), index.size
+    if not exact or None in exact:
+        return enough
+    for budget in np.quantile(needed[:, :k], np.linspace(1, 0, BUDGETS_TRIED), method="higher"):
+        found = (winner(voters[seen]) for voters, seen in zip(labels, needed <= budget, strict=True))
+        if np.mean([vote == truth for vote, truth in zip(found, exact, strict=True)]) < agreement:
+            break
+        enough = int(budget)
+    return enough

@@ -28,7 +28,7 @@ def cosine_table(vectors: DataFrame, key: str) -> DataFrame:
     """
     first = vectors.select(F.col(key).alias(f"{key}_a"), F.col("embedding").alias(QUERY))
     second = vectors.select(F.col(key).alias(f"{key}_b"), F.col("embedding").alias(ITEM))
-    matrix = BlockSearch(_CosineMatcher, [f"{key}_a"], [f"{key}_b"]).run(first, second, MATRIX_TILE_ROWS)
+    matrix = BlockSearch(_CosineMatcher, [f"{key}_a"], [f"{key}_b"]).by_tiles(first, second, MATRIX_TILE_ROWS)
     return matrix.withColumnRenamed("score", "cosine")
 
 
@@ -54,8 +54,8 @@ def similar_pairs(
     """Pairs ``id_a < id_b`` whose true ``cosine`` is at least ``threshold``, each at most once.
 
     Random hyperplanes (Charikar, 2002) divide the vectors into buckets of about ``bucket_rows``, several
-    times over, and only vectors that share a bucket are compared. Whatever the data, a pair right at the
-    threshold is missed with at most ``miss_chance``, and closer pairs far more rarely.
+    times over, and only vectors that share a bucket are compared. Whatever the data and its size, a pair right
+    at the threshold is missed with at most ``miss_chance``, and closer pairs far more rarely.
     """
     vectors = materialize(vectors.select("id", "embedding"))
     bits = math.ceil(math.log2(max(1.0, vectors.count() / bucket_rows)))

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans.questions.indexing import INDEX, INDEXED_COLUMNS, merge_revisions
 from sightline.sources.store import Store
+from sightline.sources.tables import EMBEDDING_DIMENSION
 from sightline.streaming.sinks import Pace, await_all, each_batch, result_of
 
 
-def index_updates_job(spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace()) -> DataFrame:
+def index_updates_job(
+    spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace(), dimension: int = EMBEDDING_DIMENSION
+) -> DataFrame:
     """Merge landing question revisions into the stored index, which can be searched after every batch.
 
     Revision numbers settle late and replayed rows, so the stream needs neither a watermark nor state.
     """
     store = Store(spark, output_dir)
     revisions = pace.read(spark, landing_dir, "questions").select(INDEXED_COLUMNS)
-    await_all(each_batch(revisions, lambda batch: merge_revisions(batch, store), store[INDEX].location, pace))
+    await_all(each_batch(revisions, lambda batch: merge_revisions(batch, store, dimension), store[INDEX].location, pace))
     return result_of(store[INDEX], "id bigint, revision bigint, embedding array<float>, cell int")

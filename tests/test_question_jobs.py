@@ -8,9 +8,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from sightline.operators.inference import Model
 from sightline.plans import questions
 from sightline.sources.store import Store
-from tests.support import is_valid_vector, records, sql, word_cosine, word_counts
+from tests.support import is_valid_vector, records, sql, word_cosine, word_counts, write_tables
 
 NEWEST = "SELECT * FROM questions QUALIFY row_number() OVER (PARTITION BY id ORDER BY revision DESC) = 1 ORDER BY id"
 
@@ -187,3 +188,78 @@ def test_title_classifier_is_as_accurate_as_plain_naive_bayes(spark, data_dir, t
     accuracy = np.mean([row["predicted_topic"] == row["topic"] for row in parts["test"]])
     assert accuracy >= plain - 0.02 and {row["predicted_topic"] for row in found} <= set(titles)
     assert Store(spark, tmp_path)["title_topic_accuracy"].read().first().accuracy == pytest.approx(accuracy)
+
+
+def planted(count, subjects, noise):
+    """Unit vectors, each a subject's Gaussian centre plus noise, and their subjects."""
+    draw = np.random.default_rng(0)
+    subject = draw.integers(subjects, size=count)
+    points = draw.standard_normal((subjects, 64))[subject] + noise * draw.standard_normal((count, 64))
+    return np.float32(points / np.linalg.norm(points, axis=1, keepdims=True)), subject
+
+
+def forum(folder, points, searches=(), **columns):
+    rows = [
+        {"id": key, "revision": 1, "score": 1, "embedding": point} | {name: own[key] for name, own in columns.items()}
+        for key, point in enumerate(points)
+    ]
+    asked = [{"query_id": key, "embedding": point} for key, point in enumerate(searches)]
+    return write_tables(folder, questions=rows, search_queries=asked)
+
+
+@pytest.mark.parametrize(("subjects", "noise"), [(100, 0.4), (100, 0.2), (200, 0.4), (200, 0.2)])
+def test_index_cells_are_as_tight_as_planted_subjects(spark, tmp_path, subjects, noise):
+    points, subject = planted(subjects**2, subjects, noise)
+    cells = questions.index_build(spark, forum(tmp_path, points)).toArrow().sort_by("id")["cell"].to_numpy()
+    assert spread_within(points, cells) <= 1.05 * spread_within(points, subject)
+
+
+def test_the_search_job_keeps_its_recall_on_vectors_without_clusters(spark, tmp_path):
+    asked, points = np.split(planted(12_400, 1, 1000)[0], [400])
+    found = questions.question_search_job(spark, forum(tmp_path, points, asked)).toArrow()
+    twentieth = np.sort(asked @ points.T)[:, -20]
+    assert len(found) == 8000
+    assert np.mean(found["similarity"].to_numpy() >= twentieth[found["query_id"].to_numpy()] - 1e-6) >= 0.93
+
+
+def test_a_fifth_of_a_large_clustered_index_finds_nine_in_ten(spark, tmp_path):
+    asked, points = np.split(planted(6100, 50, 1)[0], [100])
+    recall = dict(questions.index_recall(spark, forum(tmp_path, points, asked)).groupBy("probe_percent").avg("recall").collect())
+    assert recall[20] >= 0.9 and recall[100] == 1
+
+
+def test_votes_stay_close_to_exact_among_many_overlapping_topics(spark, tmp_path):
+    (points, subject), draw = planted(42_000, 24, 4), np.random.default_rng(1)
+    labels = np.where(draw.random(len(points)) < 0.2, draw.integers(24, size=len(points)), subject)
+    tables = forum(tmp_path, points, topic=[None] * 2000 + [f"{label:02d}" for label in labels[2000:]])
+    found = records(questions.classify_by_neighbors(spark, tables), "id")
+    exact = [np.bincount(labels[2000:][np.argpartition(points[2000:] @ p, -20)[-20:]]).argmax() for p in points[:2000]]
+    assert np.mean([int(row["predicted_topic"]) != label for row, label in zip(found, exact, strict=True)]) < 0.08
+
+
+def test_an_index_grown_from_three_vectors_gets_new_cells(spark, tmp_path):
+    tables = forum(tmp_path, planted(20_000, 50, 1)[0], revision=[1] * 3 + [2] * 19_997)
+    sizes = [size for _, size in questions.index_upsert(spark, tables).groupBy("cell").count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) > 100 and max(sizes) < 1000
+
+
+def test_titles_found_through_the_index_share_the_searches_words(spark, data_dir, tmp_path, current):
+    titles = {row["id"]: word_counts(row["title"]) for row in current if (row["score"] or 0) > 0}
+    asked = {row["query_id"]: word_counts(row["query_text"]) for row in rows_of(data_dir, "FROM search_queries")}
+    found = records(questions.title_search_job(spark, data_dir, tmp_path))
+    assert Counter(row["query_id"] for row in found) == {key: 20 for key, words in asked.items() if words}
+    true = np.array([word_cosine(asked[row["query_id"]], titles[row["id"]]) for row in found])
+    best = sum(sum(sorted(word_cosine(words, title) for title in titles.values())[-20:]) for words in asked.values())
+    assert true.sum() >= 0.9 * best and np.abs(true - [row["similarity"] for row in found]).mean() < 0.05
+    assert Store(spark, tmp_path)["title_index"].properties["dimension"] == 768
+
+
+def test_a_title_index_is_searched_only_with_its_own_model(spark, tmp_path):
+    # Made up for the test: a model that counts two letters.
+    model = Model(lambda: lambda texts: [[text.count("a"), text.count("b")] for text in texts], name="letters")
+    titles = [{"id": key, "revision": 1, "score": 1, "title": title} for key, title in enumerate(["a", "bb", "", "c"])]
+    tables = write_tables(tmp_path, questions=titles, search_queries=[{"query_id": 5, "query_text": "b"}])
+    found = records(questions.title_search_job(spark, tables, tmp_path, model, dimension=2), "rank")
+    assert [tuple(row.values()) for row in found] == [(5, 1, 1, "bb", 2), (5, 2, 0, "a", 0)]
+    with pytest.raises(ValueError, match="letters"):
+        questions.search_title_index(spark, tables, tmp_path, dimension=2)

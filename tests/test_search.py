@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.search import blocks
-from sightline.search.centres import Collection, cluster_vectors, learn_centres
+from sightline.search.centres import cluster_vectors, learn_centres
 from sightline.search.exact import Side, nearest_texts, nearest_vectors
 from sightline.search.index import VectorIndex, merge_into_index
 from sightline.search.neighbors import nearest_neighbors, vote_by_neighbors
-from sightline.search.pairs import similar_pairs
+from sightline.search.pairs import cosine_table, similar_pairs
 from sightline.session import local_table
 from sightline.sources.store import MAX_CHANGE_FOLDERS, StoredTable
 from tests.support import plan_of, records, tuples, word_cosine, word_counts
@@ -117,6 +117,7 @@ def test_merging_keeps_the_highest_revision_and_moves_it_to_its_cell(spark, tmp_
         assert len(stored) == 101 and (by_id[0]["revision"], by_id[1]["revision"]) == (4, 2)
         assert by_id[0]["cell"] == by_id[500]["cell"] == by_id[far]["cell"]
     assert np.array_equal(VectorIndex.open(place).centres, centres)
+    assert np.array_equal(VectorIndex.open(place).cell_sizes, np.bincount([row["cell"] for row in stored]))
     with pytest.raises(ValueError, match="elements"):
         merge_into_index(place, updates, DIMENSION + 1)
 
@@ -133,7 +134,7 @@ def test_an_index_that_outgrows_its_cells_learns_new_ones(spark, tmp_path):
 def test_indexed_neighbours_reach_their_recall_when_a_third_are_copies(spark):
     items = clustered(9000, spread=0.8)
     items[::3] = items[0]
-    found = nearest_neighbors(table(spark, items, "query_id"), table(spark, items), DIMENSION, 5, exact_up_to=0)
+    found = nearest_neighbors(table(spark, items, "query_id"), table(spark, items), DIMENSION, 5)
     query, rank, item, score = (column.to_numpy() for column in found.orderBy("query_id", "rank").toArrow().columns)
     assert np.array_equal(rank, np.tile(np.arange(1, 6), len(items)))
     assert np.allclose(score, np.einsum("ij,ij->i", items[query], items[item]))
@@ -174,21 +175,15 @@ def test_centres_ignore_row_order_and_notice_rare_far_outliers(spark):
     items = clustered(4000)
     items[:3] *= 1000
     rows = table(spark, items)
-    centres = learn_centres(Collection.of(rows, DIMENSION), 8)
-    assert np.array_equal(centres, learn_centres(Collection.of(rows.repartition(3), DIMENSION), 8))
+    centres = learn_centres(rows, DIMENSION, 8).centres
+    assert np.array_equal(centres, learn_centres(rows.repartition(3), DIMENSION, 8).centres)
     assert all(np.linalg.norm(centres - outlier, axis=1).min() < 1 for outlier in items[:3])
 
 
-def test_passes_in_spark_make_up_for_a_thin_sample(spark, monkeypatch):
-    items = clustered(4000)
-
-    def spread():
-        found = learn_centres(Collection.of(table(spark, items), DIMENSION), 40)
-        return ((items[:, None] - found) ** 2).sum(axis=2).min(axis=1).sum()
-
-    ample = spread()
-    monkeypatch.setattr("sightline.search.centres.MAX_SAMPLE_DISTANCES", 40 * 120)
-    assert spread() < 1.15 * ample
+def test_the_cosine_matrix_is_spread_over_tasks(spark):
+    sizes = cosine_table(table(spark, clustered(3000)).coalesce(1), "id").groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in sizes.collect()]
+    assert sum(counts) == 3000**2 and max(counts) < 0.45 * 3000**2
 
 
 def test_fewer_distinct_vectors_than_clusters(spark):
