@@ -4,25 +4,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.text import fill
-from sightline.functions.vectors import vector_defect
 from sightline.operators.chunks import chunk_text
-from sightline.operators.inference import Model, call_model_once_per_input
-from sightline.plans.documents.ingest import page_images, page_texts
+from sightline.operators.inference import Model
+from sightline.plans.documents.ingest import chunk_table, image_catalog, page_images, page_texts, store_embedded
+from sightline.plans.documents.retrieval import embedded_searches, search_by_vector
 from sightline.plans.questions.collection import current_questions
+from sightline.search.embedders import Embedder, embed
 from sightline.session import run_together
 from sightline.sources.store import Store
 
 
-def embed(rows: DataFrame, column: str, model: Model, dimension: int) -> DataFrame:
-    """Add ``status``, ``embedding`` and ``error``. A reply that is no valid vector counts as a failure."""
-    answered = call_model_once_per_input(rows, column, model, "array<float>")
-    defect = F.when(F.col("status") == "ok", vector_defect(F.col("reply"), dimension))
-    return answered.select(
-        *rows.columns,
-        F.when(defect.isNull(), F.col("status")).otherwise("failed").alias("status"),
-        F.when(defect.isNull(), F.col("reply")).alias("embedding"),
-        F.coalesce("error", defect).alias("error"),
+def model_retrieval_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: Model, dimension: int, top_n: int = 10
+) -> DataFrame:
+    """Store chunks and captions with an embedding model's vectors, and retrieve the best of each for every search.
+
+    Hits have a positive cosine. Chunks, captions and searches are embedded one after another, so the model's
+    limit on calls holds for the whole job.
+    """
+    store, embedder = Store(spark, output_dir), Embedder(model, dimension)
+    chunks = chunk_table(page_texts(spark, data_dir), embedder)
+    store_embedded(store, embedder, chunks=chunks, images=image_catalog(spark, data_dir, model, dimension))
+    searches = embedded_searches(spark, data_dir, embedder)
+
+    def hits(kind: str, vector: str, number: str, text: str) -> DataFrame:
+        found = search_by_vector(store, searches, vector, top_n, embedder).where(F.col("cosine_score") > 0)
+        named = found.withColumn("kind", F.lit(kind)).withColumnsRenamed({number: "item_no", text: "text"})
+        return named.select("query_id", "kind", "rank", "file_name", "page_num", "item_no", "text", "cosine_score")
+
+    of_chunks, of_images = run_together(
+        spark,
+        lambda: hits("chunk", "chunk_vector", "chunk_number", "chunk_text"),
+        lambda: hits("image", "description_vector", "img_num", "img_desc"),
     )
+    return store["model_search_results"].replace(of_chunks.union(of_images))
 
 
 def embedding_job(

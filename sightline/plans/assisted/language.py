@@ -10,7 +10,7 @@ from sightline.functions.text import fill
 from sightline.operators.inference import Model, call_model, call_model_once_per_input
 from sightline.plans.documents.ingest import page_texts
 from sightline.plans.documents.retrieval import search_chunks
-from sightline.plans.logs.conversations import chat_histories
+from sightline.prompts.chat import chat_requests, example_turns
 from sightline.prompts.grounding import TEXT_PROMPT, assemble_context, grounded_prompts
 from sightline.sources.store import Store
 from sightline.sources.tables import read_table
@@ -58,10 +58,15 @@ def chat_reply_job(
 ) -> DataFrame:
     """Store a chat model's reply to every user turn of the logged conversations.
 
-    The model receives each turn as a mapping of ``context``, ``history`` and ``message``.
+    The model receives each turn as a mapping of ``context`` (the earlier system texts), ``examples`` and
+    ``history`` (turns with a role and a text) and the ``message``. Replies never enter later requests.
     """
-    chats = chat_histories(spark, data_dir, examples, max_turns).select(
-        "conv_id", "position", "message", F.struct("context", "history", "message").alias("chat")
+    chats = chat_requests(read_table(spark, data_dir, "conversations"), max_turns).select(
+        "conv_id",
+        "position",
+        "turn",
+        F.size("history").alias("history_turns"),
+        F.struct("context", example_turns(examples).alias("examples"), "history", "message").alias("chat"),
     )
     return Store(spark, output_dir)["chat_replies"].replace(call_model(chats, "chat", model).drop("chat"))
 

@@ -3,6 +3,7 @@
 from sightline.plans.documents.answers import codebase_bundle_job, multimodal_rag_job, source_tree_job, text_rag_job
 from sightline.plans.documents.entities import entity_mentions
 from sightline.plans.documents.ingest import document_ingest_job, image_catalog
+from sightline.plans.documents.picture_answers import picture_rag_job
 from sightline.plans.documents.pictures import annotation_requests, image_files_job, inspection_request_job
 from sightline.plans.documents.retrieval import (
     search_chunks,
@@ -22,6 +23,7 @@ __all__ = [
     "image_files_job",
     "inspection_request_job",
     "multimodal_rag_job",
+    "picture_rag_job",
     "search_chunks",
     "search_citations",
     "search_images_by_image",

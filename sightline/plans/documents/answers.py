@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators.inference import Model, call_model
+from sightline.plans.documents.ingest import with_picture_bytes
 from sightline.plans.documents.retrieval import search_captions, search_chunks
 from sightline.prompts.bundles import bundle_files, bundle_prompts
 from sightline.prompts.grounding import (
@@ -14,6 +15,7 @@ from sightline.prompts.grounding import (
     assemble_context,
     citations,
     grounded_prompts,
+    with_typed_prompts,
 )
 from sightline.session import run_together
 from sightline.sources.files import read_files
@@ -50,7 +52,8 @@ def multimodal_rag_job(
 ) -> DataFrame:
     """One prompt per search, grounded in its ten best chunks and ten best captioned images.
 
-    Stores the prompts, with the ``model``'s replies if there is one, and the text and image citations.
+    Stores the prompts, with the ``model``'s replies if there is one, and the text and image citations. The model
+    gets each prompt as a list of typed parts, with the pictures' bytes in place of their addresses.
     """
     chunk_hits, image_hits = run_together(
         spark,
@@ -58,10 +61,13 @@ def multimodal_rag_job(
         lambda: materialize(search_captions(spark, data_dir, MIXED_CONTEXT_HITS)),
     )
     context = assemble_context(_searches(spark, data_dir), chunk_hits, image_hits)
-    prompts = grounded_prompts(context, TEXT_AND_IMAGE_PROMPT).drop("query_text", "hit_count")
+    prompts = grounded_prompts(context, TEXT_AND_IMAGE_PROMPT)
+    if model is not None:
+        typed = with_typed_prompts(prompts, with_picture_bytes(image_hits, data_dir), TEXT_AND_IMAGE_PROMPT)
+        prompts = call_model(typed, "parts", model).drop("parts")
     cite = partial(citations, best_only=best_citation_only)
     stored, _, _ = Store(spark, output_dir).save_tables(
-        mixed_prompts=_answered(prompts, model),
+        mixed_prompts=prompts.drop("query_text", "hit_count"),
         mixed_prompt_text_citations=cite(chunk_hits),
         mixed_prompt_image_citations=cite(image_hits),
     )
@@ -79,7 +85,8 @@ def codebase_bundle_job(
 
     Stores the bundles, and one prompt per bundle that asks ``question``, with the ``model``'s reply if any.
     """
-    return _publish_bundles(read_table(spark, data_dir, "doc_pages"), Store(spark, output_dir), question, model)
+    bundles = bundle_files(read_table(spark, data_dir, "doc_pages")).drop("binary_files")
+    return _publish_bundles(bundles, Store(spark, output_dir), question, model)
 
 
 def source_tree_job(
@@ -89,19 +96,23 @@ def source_tree_job(
     model: Model | None = None,
     question: str = CODEBASE_QUESTION,
 ) -> DataFrame:
-    """Bundle checked-out repositories, one per top folder of the tree. Files that aren't text are only listed."""
+    """Bundle checked-out repositories, one per top folder of the tree. Binary files are only listed.
+
+    Paths are those within the repository, and files beside the top folders belong to none. Stores the bundles,
+    and one prompt per bundle that asks ``question``, with the ``model``'s reply if any.
+    """
     is_text = F.is_valid_utf8("content") & ~F.contains("content", F.lit(b"\0"))
-    pages = read_files(spark, tree).select(
+    pages = read_files(spark, tree).where(F.col("path").contains("/")).select(
         F.substring_index("path", "/", 1).alias("repo"),
-        F.col("path").alias("file_name"),
+        F.get(F.split("path", "/", 2), 1).alias("file_name"),
         F.lit(1).alias("page_num"),
         F.when(is_text, F.col("content").cast("string")).alias("page_text"),
     )
-    return _publish_bundles(materialize(pages), Store(spark, output_dir), question, model)
+    return _publish_bundles(bundle_files(materialize(pages)), Store(spark, output_dir), question, model)
 
 
-def _publish_bundles(pages: DataFrame, store: Store, question: str, model: Model | None) -> DataFrame:
-    bundles = store["code_bundles"].replace(bundle_files(pages))
+def _publish_bundles(bundles: DataFrame, store: Store, question: str, model: Model | None) -> DataFrame:
+    bundles = store["code_bundles"].replace(bundles)
     prompts = bundle_prompts(bundles, question).select("repo", "bundle_no", "prompt")
     store["code_prompts"].replace(_answered(prompts, model))
     return bundles

@@ -1,13 +1,17 @@
 """From extracted pages to the chunk, page and image tables that retrieval runs on."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.text import hashed_word_vector
+from sightline.functions.text import TEXT_DIMENSION
 from sightline.functions.vectors import concatenate_directions, has_direction
 from sightline.operators.chunks import chunk_text
+from sightline.operators.inference import Model
+from sightline.operators.joins import among, lookup
+from sightline.search.embedders import Embedder
+from sightline.session import run_together
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
@@ -16,8 +20,6 @@ PAGE_KEY = ["file_name", "page_num"]
 CHUNK_KEY = [*PAGE_KEY, "chunk_number"]
 IMAGE_KEY = [*PAGE_KEY, "img_num"]
 
-TextModel = Callable[[Column], Column]
-
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's key and text, once however often it was delivered."""
@@ -39,40 +41,61 @@ def page_images(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return listed_images(spark, data_dir, *columns).dropDuplicates(IMAGE_KEY)
 
 
-def chunk_table(pages: DataFrame, embed: TextModel = hashed_word_vector) -> DataFrame:
+def with_picture_bytes(hits: DataFrame, data_dir: str) -> DataFrame:
+    """Add ``content`` to hits on images, which are read more than once."""
+    wanted = among(listed_images(hits.sparkSession, data_dir, "content"), hits, IMAGE_KEY)
+    return lookup(hits, wanted.dropDuplicates(IMAGE_KEY), IMAGE_KEY)
+
+
+def chunk_table(pages: DataFrame, embedder: Embedder) -> DataFrame:
     """The pages' chunks, each with its page's length and its own vector."""
     measured = pages.withColumn("page_length", F.length("page_text"))
-    return chunk_text(measured, "page_text").withColumn("chunk_vector", embed(F.col("chunk_text")))
+    return embedder.add(chunk_text(measured, "page_text"), "chunk_text", "chunk_vector")
 
 
-def page_table(pages: DataFrame, embed: TextModel = hashed_word_vector) -> DataFrame:
+def page_table(pages: DataFrame, embedder: Embedder) -> DataFrame:
     """A vector of each whole page, kept apart so that a long page's isn't repeated in all of its chunks."""
-    return pages.select(*PAGE_KEY, embed(F.col("page_text")).alias("page_vector"))
+    return embedder.add(pages, "page_text", "page_vector").drop("page_text")
+
+
+def usable_picture(vector: str) -> Column:
+    return F.when(has_direction(F.col(vector), EMBEDDING_DIMENSION), F.col(vector))
 
 
-def image_catalog(spark: SparkSession, data_dir: str, embed: TextModel = hashed_word_vector) -> DataFrame:
+def store_embedded(store: Store, embedder: Embedder, **tables: DataFrame) -> list[DataFrame]:
+    """Replace tables of vectors, each with a record of what made them."""
+    writes = (partial(store[name].replace, rows, embedder.properties) for name, rows in tables.items())
+    return run_together(store.spark, *writes)
+
+
+def image_catalog(
+    spark: SparkSession, data_dir: str, model: Model | None = None, dimension: int = TEXT_DIMENSION
+) -> DataFrame:
     """Every page image with its address, its caption and three vectors: of the picture, the caption and both."""
-    picture = F.col("embedding")
-    catalog = page_images(spark, data_dir, "img_path", "img_desc", "embedding").select(
-        *IMAGE_KEY,
-        "img_path",
-        "img_desc",
-        F.when(has_direction(picture, EMBEDDING_DIMENSION), picture).alias("image_vector"),
-        embed(F.col("img_desc")).alias("description_vector"),
-    )
+    images = page_images(spark, data_dir, "img_path", "img_desc", "embedding")
+    pictured = images.select(*IMAGE_KEY, "img_path", "img_desc", usable_picture("embedding").alias("image_vector"))
+    catalog = Embedder(model, dimension).add(pictured, "img_desc", "description_vector")
     both = concatenate_directions(F.col("image_vector"), F.col("description_vector"))
     return catalog.withColumn("combined_vector", both)
 
 
 def document_ingest_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, embed: TextModel = hashed_word_vector
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    dimension: int = TEXT_DIMENSION,
 ) -> DataFrame:
     """Replace the stored ``chunks``, ``pages`` and ``images`` tables, and list the stored chunks.
 
-    ``embed`` turns a text column into vectors. The default reflects shared words and needs no outside model.
+    Text vectors come from the embedding ``model``. Without one they reflect shared words.
     """
-    pages = materialize(page_texts(spark, data_dir))
-    chunks, _, _ = Store(spark, output_dir).save_tables(
-        chunks=chunk_table(pages, embed), pages=page_table(pages, embed), images=image_catalog(spark, data_dir, embed)
+    pages, embedder = materialize(page_texts(spark, data_dir)), Embedder(model, dimension)
+    chunks, _, _ = store_embedded(
+        Store(spark, output_dir),
+        embedder,
+        chunks=chunk_table(pages, embedder),
+        pages=page_table(pages, embedder),
+        images=image_catalog(spark, data_dir, model, dimension),
     )
     return chunks.select(*CHUNK_KEY, "chunk_text", "page_length")

@@ -1,34 +1,51 @@
 """Finding the chunks, pages and images that best match each search. Ties go by file, page and position."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.text import hashed_word_vector
-from sightline.functions.vectors import has_direction
+from sightline.functions.text import TEXT_DIMENSION, words
+from sightline.functions.vectors import concatenate_directions, has_direction
 from sightline.operators.chunks import chunk_text
+from sightline.operators.inference import Model
 from sightline.operators.joins import lookup
+from sightline.operators.ranking import top_k_per_group
 from sightline.operators.sizing import broadcast_if_small
 from sightline.plans.documents.ingest import (
     CHUNK_KEY,
     IMAGE_KEY,
     PAGE_KEY,
-    TextModel,
     document_ingest_job,
     page_images,
     page_texts,
+    usable_picture,
 )
 from sightline.prompts.grounding import citations
+from sightline.search.embedders import Embedder
 from sightline.search.exact import Side, nearest_texts, nearest_vectors
+from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
 TOP_N = 3
 
-# For each stored text vector: its table, that table's key, and the columns that a hit shows.
+
+class StoredVector(NamedTuple):
+    """A vector column's table and key, the searches' vector that it is compared with, and what a hit shows."""
+
+    table: str
+    key: list[str]
+    asked_by: str
+    payload: list[str]
+
+
 STORED_VECTORS = {
-    "chunk_vector": ("chunks", CHUNK_KEY, ["chunk_text"]),
-    "page_vector": ("pages", PAGE_KEY, []),
-    "description_vector": ("images", IMAGE_KEY, ["img_path", "img_desc"]),
+    "chunk_vector": StoredVector("chunks", CHUNK_KEY, "text_vector", ["chunk_text"]),
+    "page_vector": StoredVector("pages", PAGE_KEY, "text_vector", []),
+    "description_vector": StoredVector("images", IMAGE_KEY, "text_vector", ["img_path", "img_desc"]),
+    "image_vector": StoredVector("images", IMAGE_KEY, "image_vector", ["img_path", "img_desc"]),
+    "combined_vector": StoredVector("images", IMAGE_KEY, "combined_vector", ["img_path", "img_desc"]),
 }
 
 
@@ -92,23 +109,48 @@ def search_stored_vectors(
     output_dir: str | None = None,
     vector: str = "chunk_vector",
     top_n: int = TOP_N,
-    embed: TextModel = hashed_word_vector,
+    min_score: float = 0.1,
+    model: Model | None = None,
+    dimension: int = TEXT_DIMENSION,
 ) -> DataFrame:
-    """Search the ingested tables by the cosine of a stored text vector: the chunk's, page's or caption's.
+    """Search the ingested tables by the cosine of a stored vector: a chunk's, page's, caption's, picture's or both.
+
+    Hits score above ``min_score``. ``model`` and ``dimension`` must be those that the tables were made with; if
+    the output folder holds no tables yet, the pages are ingested first.
 
-    This is how an embedding model serves retrieval; ``embed`` must be the one that the tables were made
-    with. If the output folder holds no tables yet, the pages are ingested first.
+    Without a model, a score estimates the cosine of word counts to within about 0.05. Close scores may thus swap
+    places, and a chunk or caption that shares no word with the search is never returned.
     """
     if vector not in STORED_VECTORS:
         raise ValueError(f"the vector must be one of {list(STORED_VECTORS)}, not {vector!r}")
-    store, (table, key, payload) = Store(spark, output_dir), STORED_VECTORS[vector]
-    if not store[table].exists():
-        document_ingest_job(spark, data_dir, store.folder, embed)
-    has_vector = F.col(vector).isNotNull()
-    searches = read_table(spark, data_dir, "search_queries").withColumn(vector, embed(F.col("query_text")))
-    asking = Side(searches.where(has_vector), ["query_id"], vector)
-    found = nearest_vectors(asking, Side(store[table].read().where(has_vector), key, vector, payload), top_n, "cosine")
-    return found.withColumnRenamed("score", "cosine_score")
+    store, embedder, stored = Store(spark, output_dir), Embedder(model, dimension), STORED_VECTORS[vector]
+    if not store[stored.table].exists():
+        document_ingest_job(spark, data_dir, store.folder, model, dimension)
+    searches = embedded_searches(spark, data_dir, embedder)
+    hits = search_by_vector(store, searches, vector, top_n, embedder).where(F.col("cosine_score") > min_score)
+    if model or stored.asked_by != "text_vector" or not stored.payload:
+        return hits
+    shares_a_word = F.arrays_overlap(words(F.col("query_text")), words(F.col(stored.payload[-1])))
+    genuine = hits.join(searches.select("query_id", "query_text"), "query_id").where(shares_a_word)
+    return top_k_per_group(genuine.drop("query_text"), ["query_id"], ["rank"], top_n)
+
+
+def embedded_searches(spark: SparkSession, data_dir: str, embedder: Embedder) -> DataFrame:
+    """The searches with vectors of their text, their picture and both, each null if there is none."""
+    searches = read_table(spark, data_dir, "search_queries")
+    pictured = searches.select("query_id", "query_text", usable_picture("image_embedding").alias("image_vector"))
+    both = concatenate_directions(F.col("image_vector"), F.col("text_vector"))
+    return materialize(embedder.add(pictured, "query_text", "text_vector").withColumn("combined_vector", both))
+
+
+def search_by_vector(store: Store, searches: DataFrame, vector: str, top_n: int, embedder: Embedder) -> DataFrame:
+    """For each of the ``embedded_searches``, the rows of a reopened table that are nearest by one of its vectors."""
+    stored = STORED_VECTORS[vector]
+    rows, properties = store[stored.table].snapshot()
+    embedder.check(properties)
+    asking = Side(searches.dropna(subset=stored.asked_by), ["query_id"], stored.asked_by)
+    items = Side(rows.where(F.col(vector).isNotNull()), stored.key, vector, stored.payload)
+    return nearest_vectors(asking, items, top_n, "cosine").withColumnRenamed("score", "cosine_score")
 
 
 def _by_words(data_dir: str, texts: Side, top_n: int) -> DataFrame:

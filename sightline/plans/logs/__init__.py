@@ -4,6 +4,7 @@ from sightline.plans.logs.conversations import chat_histories
 from sightline.plans.logs.monitoring import latency_percentiles_approx, latency_report_job, pod_warning_job
 from sightline.plans.logs.recommendations import media_prompt_parts, rank_candidates, recommendation_job
 from sightline.plans.logs.replies import json_results, text_chain_job
+from sightline.plans.logs.reply_files import reply_folder_job
 
 __all__ = [
     "chat_histories",
@@ -14,5 +15,6 @@ __all__ = [
     "pod_warning_job",
     "rank_candidates",
     "recommendation_job",
+    "reply_folder_job",
     "text_chain_job",
 ]

@@ -13,7 +13,7 @@ from sightline.sources.tables import read_table
 REPLY_SCHEMAS = {
     "ocr": "struct<responses: array<struct<textAnnotations: array<struct<description: string>>>>>",
     "translate": "struct<data: struct<translations: array<struct<translatedText: string>>>>",
-    "entities": "struct<entities: array<struct<name: string, type: string>>>",
+    "entities": "struct<entities: array<struct<name: string, type: string, salience: double>>>",
     "inspect": "struct<predictionLatency: string>",
     "recommend": "array<struct<item: bigint, fits: boolean, explanation: string>>",
 }
@@ -25,7 +25,7 @@ CHAIN = ["ocr", "translate", "entities"]
 def replies_of(logs: DataFrame, service: str) -> DataFrame:
     """The service's log entries with ``reply``, the body in its declared schema; null if it is unreadable."""
     entries = with_json(logs.where(F.col("service") == service))
-    return entries.withColumn("reply", _reply(service)).drop("json")
+    return entries.withColumn("reply", service_reply(service)).drop("json")
 
 
 def json_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def text_chain_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     store = Store(spark, output_dir)
     entries = with_json(read_table(spark, data_dir, "service_logs").where(F.col("service").isin(CHAIN)))
-    annotations = F.get(_reply("ocr")["responses"], 0)["textAnnotations"]
+    annotations = F.get(service_reply("ocr")["responses"], 0)["textAnnotations"]
     is_unreadable = F.col("json").isNull()
     steps = materialize(
         entries.select(
@@ -68,8 +68,8 @@ def text_chain_job(spark: SparkSession, data_dir: str, output_dir: str | None =
             "request_id",
             "service",
             F.get(annotations, 0)["description"].alias("ocr_text"),
-            F.get(_reply("translate")["data"]["translations"], 0)["translatedText"].alias("translated_text"),
-            F.array_size(_reply("entities")["entities"]).alias("entity_count"),
+            F.get(service_reply("translate")["data"]["translations"], 0)["translatedText"].alias("translated_text"),
+            F.array_size(service_reply("entities")["entities"]).alias("entity_count"),
             is_unreadable.alias("is_unreadable"),
             F.when(is_unreadable, F.col("body")).alias("body"),
         )
@@ -101,6 +101,6 @@ def _chains(steps: DataFrame) -> DataFrame:
     )
 
 
-def _reply(service: str) -> Column:
+def service_reply(service: str) -> Column:
     json = F.col("json")
     return F.when((F.col("service") == service) & json.isNotNull(), conform(json, REPLY_SCHEMAS[service]))

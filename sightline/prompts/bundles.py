@@ -27,7 +27,7 @@ def bundle_files(pages: DataFrame, bundle_length: int = BUNDLE_LENGTH) -> DataFr
 
     Files are taken in name order, and each goes to the bundle in which it starts, so none is ever cut: a
     bundle holds less than ``bundle_length`` code points before its last file. A file without any text is
-    only listed. Repeated pages count once.
+    only listed, also in ``binary_files``. Repeated pages count once.
 
     Bundles are planned from page lengths alone, so a huge repository is spread over many tasks and no text
     is gathered except into its own bundle.
@@ -42,10 +42,12 @@ def bundle_files(pages: DataFrame, bundle_length: int = BUNDLE_LENGTH) -> DataFr
     )
     pieces = placed.select("repo", "bundle_no", F.struct("file_name", page, text.alias("text")).alias("piece"))
     bundles = pieces.groupBy("repo", "bundle_no").agg(F.sort_array(F.collect_set("piece")).alias("pieces"))
+    with_text = F.filter("pieces", lambda piece: piece["text"].isNotNull())
     return bundles.select(
         "repo",
         "bundle_no",
         F.array_distinct("pieces.file_name").alias("file_index"),
+        F.array_except("pieces.file_name", with_text["file_name"]).alias("binary_files"),
         F.array_join("pieces.text", "").alias("code_text"),
     )
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.running import with_running_sums
@@ -15,17 +15,37 @@ TURNS_PER_BLOCK = 128
 def build_histories(
     turns: DataFrame, examples: Sequence[tuple[str, str]] = (), max_turns: int | None = None
 ) -> DataFrame:
+    """Each user turn with what went before it, for a model that takes one context text and one list of turns.
+
+    This is ``chat_requests`` with the context as one text, null if there is none, and with the ``examples``
+    (pairs of a message and its reply) at the start of each history.
+    """
+    context = F.when(F.size("context") > 0, F.array_join("context", "\n"))
+    history = F.concat(example_turns(examples), "history")
+    return chat_requests(turns, max_turns).withColumns({"context": context, "history": history})
+
+
+def example_turns(examples: Sequence[tuple[str, str]]) -> Column:
+    """Pairs of a message and its reply as a list of turns."""
+    said = (turn for pair in examples for turn in zip(("user", "assistant"), pair, strict=True))
+    turns = (F.struct(F.lit(role), F.lit(text)) for role, text in said)
+    return F.array(*turns).cast("array<struct<role: string, text: string>>")
+
+
+def chat_requests(turns: DataFrame, max_turns: int | None = None) -> DataFrame:
     """One row per user turn: ``conv_id``, ``position``, ``turn``, ``message``, ``context`` and ``history``.
 
-    ``context`` joins the earlier system texts. ``history`` lists the earlier user and assistant turns, all
-    of them or the last ``max_turns``, after the ``examples`` (pairs of a message and its reply). Rows with
-    another role or without a turn or text are ignored, and identical rows count once.
+    ``context`` lists the earlier system texts, and ``history`` the earlier user and assistant turns, all of them
+    or the last ``max_turns``. Rows with another role or without a turn or text are ignored, and identical rows
+    count once.
 
-    A long conversation is cut into blocks, and each block receives only the turns that its own output rows
-    contain. No task therefore holds much more than one of its results.
+    A long conversation is cut into blocks, and a turn is sent to the later blocks that can show it. With whole
+    histories, blocks are runs of user turns, so nothing is shuffled that the result doesn't hold.
     """
-    placed = _numbered(turns).withColumn("block", F.floor(F.col("spoken_before") / TURNS_PER_BLOCK))
-    is_system, last_block = F.col("role") == "system", F.floor(F.col("spoken_total") / TURNS_PER_BLOCK)
+    counted = "asked" if max_turns is None else "spoken"
+    heard = _numbered(turns).where("asked_before < asked_total")
+    placed = heard.withColumn("block", F.floor(F.col(f"{counted}_before") / TURNS_PER_BLOCK))
+    is_system, last_block = F.col("role") == "system", F.floor((F.col(f"{counted}_total") - 1) / TURNS_PER_BLOCK)
     if max_turns is not None:
         reach = F.col("block") + math.ceil(max_turns / TURNS_PER_BLOCK)
         last_block = F.when(is_system, last_block).otherwise(F.least(reach, last_block))
@@ -41,17 +61,10 @@ def build_histories(
     )
 
     instruction_count = (F.col("position") - 1 - F.col("spoken_before")).cast("int")
-    context = F.when(instruction_count > 0, F.array_join(F.slice("instructions", 1, instruction_count), "\n"))
+    context = F.slice("instructions", 1, instruction_count)
     end = (F.col("spoken_before") - F.col("dialogue_start")).cast("int")
     length = end if max_turns is None else F.least(end, F.lit(max_turns))
     history = F.slice("dialogue", end - length + 1, length)
-    if examples:
-        shown = (
-            F.struct(F.lit(role).alias("role"), F.lit(text).alias("text"))
-            for pair in examples
-            for role, text in zip(("user", "assistant"), pair, strict=True)
-        )
-        history = F.concat(F.array(*shown), history)
     return blocks.select("*", F.inline("asked")).select(
         "conv_id",
         F.col("position").cast("int"),
@@ -65,6 +78,7 @@ def build_histories(
 def _numbered(turns: DataFrame) -> DataFrame:
     kept = turns.select("conv_id", "turn", "role", "text").where(F.col("role").isin(ROLES))
     distinct = kept.dropna(subset=["turn", "text"]).distinct()
-    amounts = {"rows": F.lit(1), "spoken": (F.col("role") != "system").cast("int")}
+    role = F.col("role")
+    amounts = {"rows": F.lit(1), "spoken": (role != "system").cast("int"), "asked": (role == "user").cast("int")}
     summed = with_running_sums(distinct, ["conv_id"], ["turn", "role", "text"], amounts)
     return summed.withColumn("position", F.col("rows_before") + 1)

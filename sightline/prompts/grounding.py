@@ -1,6 +1,8 @@
 """From ranked search hits to context, citations and grounded prompts. Rows are keyed by ``query_id``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.text import fill
@@ -23,6 +25,7 @@ TEXT_AND_IMAGE_PROMPT = (
     "Answer:\n"
 )
 IMAGE_LINE = "Image: {path}\nCaption: {caption}"
+TYPED_PART = "struct<kind: string, text: string, img_path: string, content: binary>"
 
 
 def assemble_context(queries: DataFrame, chunk_hits: DataFrame, image_hits: DataFrame | None = None) -> DataFrame:
@@ -53,8 +56,27 @@ def grounded_prompts(context: DataFrame, template: str) -> DataFrame:
     return context.withColumn("prompt", fill(template, image_lines=F.array_join(lines, "\n")))
 
 
-def citations(hits: DataFrame, best_only: bool = False) -> DataFrame:
+def typed_text(text: Column | str) -> Column:
+    """A text as one part of a prompt that also holds pictures; null becomes empty."""
+    return F.struct(F.lit("text"), F.coalesce(F.lit(text), F.lit("")), F.lit(None), F.lit(None)).cast(TYPED_PART)
+
+
+def picture_parts() -> Column:
+    """Aggregate image hits, best first, into prompt parts that show each picture with its own caption."""
+    picture = F.struct(F.lit("image"), F.lit(None), "img_path", "content").cast(TYPED_PART)
+    shown = F.array(typed_text("Image: "), picture, typed_text("Caption: "), typed_text(F.col("img_desc")))
+    return F.flatten(ordered_list(shown, "rank"))
+
+
+def with_typed_prompts(context: DataFrame, image_hits: DataFrame, template: str) -> DataFrame:
+    """Add ``parts``: the template's text, with the hits' pictures themselves in place of ``image_lines``."""
+    before, after = (F.array(typed_text(fill(text))) for text in template.split("{image_lines}"))
+    shown = context.join(image_hits.groupBy("query_id").agg(picture_parts().alias("parts")), "query_id", "left")
+    return shown.withColumn("parts", F.concat(before, F.coalesce("parts", F.array()), after))
+
+
+def citations(hits: DataFrame, best_only: bool = False, by: Sequence[str] = ("query_id",)) -> DataFrame:
     """Where each hit came from: file, page, chunk number or image path, and score."""
     place = "img_path" if "img_path" in hits.columns else "chunk_number"
-    cited = hits.select("query_id", "rank", "file_name", "page_num", place, "cosine_score")
+    cited = hits.select(*by, "rank", "file_name", "page_num", place, "cosine_score")
     return cited.where(F.col("rank") == 1) if best_only else cited

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sightline.operators.inference import Model
 from sightline.plans import assisted, documents, logs, shop
 from sightline.sources.store import Store
-from tests.support import is_valid_vector, plan_of, records, settings, sql, tuples, write_tables
+from tests.support import is_valid_vector, plan_of, records, settings, sql, tuples, word_cosine, word_counts, write_tables
 
 PNG = b"\x89PNG\r\n\x1a\n"
 
@@ -48,10 +48,10 @@ def library(tmp_path):
 
 def test_ingest_stores_its_tables_and_a_second_run_replaces_them(spark, library, tmp_path):
     documents.document_ingest_job(spark, library, tmp_path)
-    documents.document_ingest_job(spark, library, tmp_path, embed=lambda text: F.array(F.length(text).cast("float")))
+    documents.document_ingest_job(spark, library, tmp_path, answering(lambda text: [len(text)]), dimension=1)
     store = Store(spark, tmp_path)
     assert tuples(store["chunks"].read().select("page_num", "chunk_vector")) == [(1, [11]), (2, [12])]
-    assert tuples(store["pages"].read().select("page_num", "page_vector")) == [(1, [11]), (2, [12]), (3, [None])]
+    assert tuples(store["pages"].read().select("page_num", "page_vector")) == [(1, [11]), (2, [12]), (3, None)]
     assert tuples(store["images"].read().select("page_num", "img_num", F.size("combined_vector"))) == [
         (1, 2, 65),
         (2, 1, None),
@@ -65,6 +65,89 @@ def test_stored_vectors_rank_like_word_counts(spark, library, vector):
     assert best == (1, 1, 1, pytest.approx(2 / math.sqrt(6), abs=0.05)) and second[:3] == (1, 2, 2)
 
 
+def test_stored_vectors_are_searched_only_as_they_were_made(spark, library, tmp_path):
+    documents.document_ingest_job(spark, library, tmp_path, answering(lambda text: [1] * 768))
+    with pytest.raises(ValueError, match="not of hashed words"):
+        documents.search_stored_vectors(spark, library, tmp_path)
+
+
+def test_stored_vectors_find_chunks_almost_as_close_as_word_search(spark, data_dir):
+    asked = {row["query_id"]: word_counts(row["query_text"]) for row in sql(data_dir, "FROM search_queries").to_pylist()}
+    found = records(documents.search_stored_vectors(spark, data_dir))
+    true = np.array([word_cosine(asked[hit["query_id"]], word_counts(hit["chunk_text"])) for hit in found])
+    assert true.min() > 0 and np.abs(true - [hit["cosine_score"] for hit in found]).mean() < 0.05
+    assert true.sum() > 0.95 * documents.search_chunks(spark, data_dir).agg(F.sum("cosine_score")).first()[0]
+
+
+def test_picture_prompts_show_the_nearest_pictures_themselves(spark, data_dir):
+    def direction(vector):
+        return np.divide(vector, np.linalg.norm(vector)) if is_valid_vector(vector) and any(vector) else None
+
+    def part(text):
+        return {"kind": "text", "text": text or "", "img_path": None, "content": None}
+
+    images = {
+        (row["file_name"], row["page_num"], number): (image, unit, word_counts(image["img_desc"]))
+        for row in sql(data_dir, "FROM doc_pages").to_pylist()
+        for number, image in enumerate(row["images"] or [], 1)
+        if image and (unit := direction(image["embedding"])) is not None
+    }
+    searches = {row["query_id"]: row for row in sql(data_dir, "FROM search_queries").to_pylist()}
+    found = records(documents.picture_rag_job(spark, data_dir, model=answering(lambda parts: str(len(parts)))))
+    assert len(found) == 2 * sum(direction(row["image_embedding"]) is not None for row in searches.values())
+    shortfalls = {"picture": [], "combined": []}
+    for row in found:
+        search, hits = searches[row["query_id"]], [tuple(hit.values()) for hit in row["hits"]]
+        aim, words = direction(search["image_embedding"]), word_counts(search["query_text"])
+        scores = {
+            key: aim @ unit if row["basis"] == "picture" else (aim @ unit + word_cosine(words, caption)) / 2
+            for key, (_, unit, caption) in images.items()
+            if row["basis"] == "picture" or (words and caption)
+        }
+        best = sorted(scores.values(), reverse=True)[:3]
+        shortfalls[row["basis"]] += [abs(score - scores[hit]) for score, hit in zip(best, hits, strict=True)]
+        parts = []
+        for image, _, _ in map(images.get, hits):
+            picture = {"kind": "image", "text": None, "img_path": image["img_path"], "content": image["content"]}
+            parts += [part("Image: "), picture, part("Caption: "), part(image["img_desc"])]
+        assert row["parts"] == [*parts, part(search["query_text"])] and row["reply"] == str(len(parts) + 1)
+    assert max(shortfalls["picture"]) < 1e-6 and np.mean(shortfalls["combined"]) < 0.01
+
+
+def test_a_multimodal_model_gets_pictures_and_not_their_addresses(spark, library):
+    model = answering(lambda parts: str([part["content"] for part in parts if part["kind"] == "image"]))
+    answered, unmatched = records(documents.multimodal_rag_job(spark, library, model=model), "query_id")
+    assert (answered["reply"], unmatched["reply"]) == (str([PNG + b"1", b""]), "[]")
+
+
+def test_each_reply_file_is_judged_alone(spark, tmp_path):
+    # Made up for the test: model replies, several of them corrupted on purpose.
+    entities = [{"name": "Zoë", "type": "PERSON", "salience": 1}, None, {"name": 5, "salience": "high"}]
+    files = {
+        "entities/1.json": json.dumps({"entities": entities, "error": None}, indent=2).encode(),
+        "ocr/2.json": b'{"responses": [{"textAnnotations": [{"description": "a\\nb"}]}, {"textAnnotations": [{}]}]}',
+        "ocr/3.json": b"",
+        "ocr/4.json": b"[{}]",
+        "ocr/5.json": b'{"a": "\xff"}',
+        "translate/6.json": b'{"error": 0, "data": {"translations": [{"translatedText": "x"}]}}',
+        "translate/7.json": b'{"entities": [{"name": "x"}]}',
+    }
+    for name, content in files.items():
+        (tmp_path / "replies" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "replies" / name).write_bytes(content)
+    nothing = (None, None, None)
+    assert tuples(logs.reply_folder_job(spark, tmp_path / "replies", tmp_path)) == [
+        ("entities/1.json", 1, "ok", "Zoë", "PERSON", 1),
+        *(("entities/1.json", position, "ok", *nothing) for position in (2, 3)),
+        ("ocr/2.json", 1, "ok", "a\nb", None, None),
+        *((f"ocr/{number}.json", 0, "corrupt", *nothing) for number in (3, 4, 5)),
+        ("translate/6.json", 0, "error", *nothing),
+        ("translate/7.json", 0, "ok", *nothing),
+    ]
+    set_aside = tuples(Store(spark, tmp_path)["corrupt_reply_files"].read())
+    assert [text for _, text in set_aside] == ["", "[{}]", '{"a": "\ufffd"}']
+
+
 def test_citations_list_chunks_and_images_together(spark, library):
     assert documents.search_citations(spark, library).count() == 4
     assert tuples(documents.search_citations(spark, library, best_only=True).drop("cosine_score")) == [
@@ -81,8 +164,9 @@ def test_a_source_tree_is_bundled_with_binary_files_only_listed(spark, tmp_path)
         (
             "app",
             1,
-            ["app/blob", "app/logo.png", "app/src/main.py"],
-            f"----- File: app/src/main.py -----\né = 1\n{'-' * 25}\n",
+            ["blob", "logo.png", "src/main.py"],
+            ["blob", "logo.png"],
+            f"----- File: src/main.py -----\né = 1\n{'-' * 25}\n",
         )
     ]
 
@@ -247,9 +331,9 @@ def test_the_chat_model_sees_context_history_and_message(spark, tmp_path):
     # Made up for the test: a short chat.
     said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "Bye")]
     turns = [{"conv_id": 1, "turn": turn, "role": role, "text": text} for turn, (role, text) in enumerate(said)]
-    model = answering(lambda chat: f"{chat['context']} {len(chat['history'])} {chat['message']}")
-    found = assisted.chat_reply_job(spark, write_tables(tmp_path, conversations=turns), model=model)
-    assert tuples(found.select("position", "reply")) == [(2, "Be brief. 0 Hi"), (4, "Be brief. 2 Bye")]
+    model = answering(lambda chat: f"{chat['context']} {len(chat['examples'])} {len(chat['history'])} {chat['message']}")
+    found = assisted.chat_reply_job(spark, write_tables(tmp_path, conversations=turns), model=model, examples=[("a", "b")])
+    assert tuples(found.select("position", "reply")) == [(2, "['Be brief.'] 2 0 Hi"), (4, "['Be brief.'] 2 2 Bye")]
 
 
 def test_embedding_job_rejects_replies_that_are_no_vectors(spark, library):

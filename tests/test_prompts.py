@@ -9,7 +9,7 @@ from sightline.prompts.chat import TURNS_PER_BLOCK, build_histories
 from sightline.prompts.examples import ExampleTemplate, with_example_prompts
 from sightline.prompts.requests import entity_request, translation_request
 from sightline.session import local_table
-from tests.support import records, tuples
+from tests.support import records, settings, tuples
 
 
 def test_bundles_keep_files_whole_and_list_unreadable_ones(spark):
@@ -27,9 +27,9 @@ def test_bundles_keep_files_whole_and_list_unreadable_ones(spark):
     bundles = bundle_files(table, bundle_length=100)
     rule = "-" * 25
     assert tuples(bundles) == [
-        ("r", 1, ["r/a"], f"----- File: r/a -----\ntwo\n{'x' * 200}\n{rule}\n"),
-        ("r", 3, ["r/b", "r/c"], f"----- File: r/c -----\n\n{rule}\n"),
-        ("s", 1, ["s/only"], ""),
+        ("r", 1, ["r/a"], [], f"----- File: r/a -----\ntwo\n{'x' * 200}\n{rule}\n"),
+        ("r", 3, ["r/b", "r/c"], ["r/b"], f"----- File: r/c -----\n\n{rule}\n"),
+        ("s", 1, ["s/only"], ["s/only"], ""),
     ]
     for row in bundle_prompts(bundles, "Why {x}?").collect():
         assert all(part in row.prompt for part in ["Why {x}?", row.code_text, *row.file_index])
@@ -57,6 +57,21 @@ def test_histories_of_a_long_conversation_equal_a_plain_loop(spark, max_turns):
     assert tuples(build_histories(table, [("ping", "pong")], max_turns)) == expected
 
 
+def test_a_long_monologue_is_not_copied_to_blocks_without_a_user_turn(spark):
+    def most_rows(node):
+        own, children = node.metrics().get("numOutputRows"), node.children()
+        below = (most_rows(children.apply(number)) for number in range(children.size()))
+        return max([own.get().value() if own.isDefined() else 0, *below])
+
+    # Made up for the test: a chat with a user turn at each end.
+    role = "if(id IN (0, 39999), 'user', 'assistant') AS role"
+    turns = spark.range(40_000).selectExpr("1 AS conv_id", "id AS turn", role, "'x' AS text")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = build_histories(turns).select(F.size("history"))
+        assert sorted(size for size, in sizes.collect()) == [0, 39_999]
+    assert most_rows(sizes._jdf.queryExecution().executedPlan()) == 40_000
+
+
 def test_prompts_show_as_many_examples_as_there_are(spark):
     template = ExampleTemplate("Go.", "[{text}={label}]", "[{text}=]")
     examples = local_table(spark, [("b", 2), ("a", 1)], "text string, label int")
