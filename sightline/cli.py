@@ -11,6 +11,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from sightline import plans, streaming
+from sightline.functions.dates import Span
 from sightline.operators.inference import Model
 from sightline.session import build_session
 from sightline.sources.store import Store
@@ -28,7 +29,14 @@ INPUTS = {
 }
 
 # How the text of an option becomes a parameter of each type. A model is named as package.module:object.
-OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, Model: pkgutil.resolve_name}
+OPTION_TYPES = {
+    int: int,
+    float: float,
+    str: str,
+    date: date.fromisoformat,
+    Span: Span.parse,
+    Model: pkgutil.resolve_name,
+}
 
 
 def commands() -> dict[str, Command]:

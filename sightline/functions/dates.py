@@ -4,6 +4,9 @@ Spark's ``date_trunc``, ``date_format`` and ``timestamp_diff`` first move such a
 zone, which shifts times that a daylight-saving change skips. These expressions never do.
 """
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,30 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES = ["Sun", "Mon", "Tues", "Wed", "Thurs", "Fri", "Sat"]
 
 
+class Span(NamedTuple):
+    """The days from ``first`` to ``last``, written yyyyMMdd. They compare as text, so need not be real dates."""
+
+    first: str
+    last: str
+
+    @classmethod
+    def parse(cls, text: str) -> "Span":
+        if not (bounds := re.fullmatch(r"(\d{8})\.\.(\d{8})", text)):
+            raise ValueError(f"{text!r} is not written like 20160801..20170630")
+        return cls(*bounds.groups())
+
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
+
+def months_before(month: str, count: int) -> list[str]:
+    """The ``count`` months before one, all written yyyyMM."""
+    if not re.fullmatch(r"\d{4}(0[1-9]|1[0-2])", month):
+        raise ValueError(f"{month!r} is not a month written yyyyMM")
+    number = 12 * int(month[:4]) + int(month[4:]) - 1
+    return [f"{earlier // 12:04d}{earlier % 12 + 1:02d}" for earlier in range(number - count, number)]
+
+
 def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 

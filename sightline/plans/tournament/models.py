@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sightline.ml.linear import Classifier, train_classifier, with_metrics
 from sightline.ml.registry import load_model, save_model
-from sightline.operators.joins import join_null_safe
 from sightline.operators.ranking import top_k
 from sightline.operators.running import with_row_numbers
 from sightline.plans.tournament.features import (
@@ -29,14 +28,12 @@ SEED_CATEGORIES = ["seed", "school_ncaa", "opponent_seed", "opponent_school_ncaa
 SEED_FEATURES = ["season", *SEED_CATEGORIES]
 STATISTICS_FEATURES = ["season", *OWN_STATISTICS, *OPPONENT_STATISTICS, *DIFFERENCES.values()]
 
-# Most schools play only a few games, so their weights are held back more than usual. The fit then settles
-# within about ten iterations, long before the optimiser would notice.
+# Most schools play only a few games, so their weights are held back more than usual.
 SCHOOL_PENALTY = 0.5
-SEED_MODEL_ITERATIONS = 12
 
 
 def train_seed_model(outcomes: DataFrame) -> Classifier:
-    return train_classifier(outcomes, "label", SEED_FEATURES, OUTCOMES, SCHOOL_PENALTY, SEED_MODEL_ITERATIONS)
+    return train_classifier(outcomes, "label", SEED_FEATURES, OUTCOMES, SCHOOL_PENALTY)
 
 
 def train_statistics_model(matchups: DataFrame) -> Classifier:
@@ -50,28 +47,32 @@ def weights_by_magnitude(spark: SparkSession, model: Classifier) -> DataFrame:
     return ranked.select(*weights.columns, "rank")
 
 
-def tournament_seed_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the seed model on earlier seasons and predict both sides of each game of the last one.
+def tournament_seed_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = PREDICTED_SEASON
+) -> DataFrame:
+    """Train the seed model on earlier seasons and predict both sides of each game of ``season``.
 
     Stores the model with its training metrics, the weight of each seed and the predictions.
     """
-    training = _outcomes_until(spark, data_dir, LAST_TRAINING_SEASON)
+    training = _outcomes_until(spark, data_dir, season - 1)
     model = train_seed_model(training)
-    games = read_table(spark, data_dir, "tournament_games").where(F.col("season") == PREDICTED_SEASON)
+    games = read_table(spark, data_dir, "tournament_games").where(F.col("season") == season)
     seed_weights = model.weights.table(spark).coalesce(1).where("processed_input = 'seed'").orderBy(F.desc("weight"))
     return _publish(Store(spark, output_dir), "seed", model, training, seed_weights, seed_outcomes(games))
 
 
-def tournament_stats_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the match-up features, train on their earlier seasons and predict the last, held-out one.
+def tournament_stats_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = PREDICTED_SEASON
+) -> DataFrame:
+    """Store the match-up features, train on the seasons before ``season`` and predict that held-out one.
 
     Also stores the model with its training metrics, its ranked weights and the predictions with all features.
     """
     store = Store(spark, output_dir)
     matchups = store["matchup_features"].replace(matchup_features(spark, data_dir))
-    training = matchups.where(F.col("season") <= LAST_TRAINING_SEASON)
+    training = matchups.where(F.col("season") < season)
     model = train_statistics_model(training)
-    games = matchups.where(F.col("season") == PREDICTED_SEASON)
+    games = matchups.where(F.col("season") == season)
     return _publish(store, "statistics", model, training, weights_by_magnitude(spark, model), games).select(
         "game_id",
         "label",
@@ -83,23 +84,16 @@ def tournament_stats_job(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def seed_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each seed and school adds to the log-odds of winning, ranked within its input.
-
-    Categories are listed from the games, so one too rare for the model's size limit shows with weight 0.
-    """
-    training = _outcomes_until(spark, data_dir, LAST_TRAINING_SEASON)
-    weights, key = train_seed_model(training).weights.table(spark), ["processed_input", "category"]
-    categories = training.unpivot([], SEED_CATEGORIES, *key).distinct()
-    listed = join_null_safe(categories, weights, key, "left").fillna({"weight": 0.0})
-    everything = listed.unionByName(weights.where(~F.col("processed_input").isin(SEED_CATEGORIES)))
-    ranked = with_row_numbers(everything, ["processed_input"], [F.desc("weight"), F.asc_nulls_last("category")])
+def seed_model_weights(spark: SparkSession, data_dir: str, last_season: int = LAST_TRAINING_SEASON) -> DataFrame:
+    """What each seed and school adds to the log-odds of winning, ranked within its input."""
+    weights = train_seed_model(_outcomes_until(spark, data_dir, last_season)).weights.table(spark)
+    ranked = with_row_numbers(weights, ["processed_input"], [F.desc("weight"), F.asc_nulls_last("category")])
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def stats_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_model_weights(spark: SparkSession, data_dir: str, last_season: int = LAST_TRAINING_SEASON) -> DataFrame:
     """The weights of the statistics model in the features' own units, largest first."""
-    training = matchup_features(spark, data_dir).where(F.col("season") <= LAST_TRAINING_SEASON)
+    training = matchup_features(spark, data_dir).where(F.col("season") <= last_season)
     return weights_by_magnitude(spark, train_statistics_model(training))
 
 

@@ -1,5 +1,6 @@
 """Web-shop sessions: visitor reports, purchase propensity and return buyers."""
 
+from sightline.plans.web.backtest import purchase_backtest_job
 from sightline.plans.web.purchases import (
     encode_session_features,
     predicted_purchases_by_country,
@@ -27,6 +28,7 @@ __all__ = [
     "longest_first_visits",
     "predicted_purchases_by_country",
     "predicted_purchases_by_visitor",
+    "purchase_backtest_job",
     "purchase_model_metrics",
     "purchase_propensity_job",
     "return_buyer_counts",

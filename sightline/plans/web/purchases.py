@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.ml.encoding import fit_encoding
+from sightline.functions.dates import Span
+from sightline.ml.encoding import fit_slot_table
 from sightline.ml.linear import Classifier, train_classifier
 from sightline.ml.metrics import classification_metrics
 from sightline.ml.registry import publish_model
@@ -32,9 +33,9 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
     )
 
 
-def train_purchase_model(spark: SparkSession, data_dir: str) -> Classifier:
+def train_purchase_model(spark: SparkSession, data_dir: str, training: Span = TRAINING_SHARDS) -> Classifier:
     """The classifier, fitted to all rows of the training shards."""
-    return train_classifier(_features_of(spark, data_dir, TRAINING_SHARDS), "label", FEATURES, classes=(0, 1))
+    return train_classifier(_features_of(spark, data_dir, training), "label", FEATURES, classes=(0, 1))
 
 
 def predicted_totals(scored: DataFrame, by: str, k: int = 10) -> DataFrame:
@@ -45,14 +46,20 @@ def predicted_totals(scored: DataFrame, by: str, k: int = 10) -> DataFrame:
     return top_k(totals, [F.desc("total_predicted_purchases"), by], k)
 
 
-def purchase_propensity_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the purchase model, then score the last month's sessions with it.
+def purchase_propensity_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: Span = TRAINING_SHARDS,
+    scoring: Span = SCORED_SHARDS,
+) -> DataFrame:
+    """Train the purchase model on one range of shards, save it, and score the sessions of another with it.
 
     Stores the model, the scored sessions, their metrics, and the top countries and visitors.
     """
     store = Store(spark, output_dir)
-    model = publish_model(train_purchase_model(spark, data_dir), store[MODEL_NAME])
-    predictions = model.predict(_features_of(spark, data_dir, SCORED_SHARDS))
+    model = publish_model(train_purchase_model(spark, data_dir, training), store[MODEL_NAME])
+    predictions = model.predict(_features_of(spark, data_dir, scoring))
     scored = store["purchase_predictions"].replace(predictions.drop("visit_date", "predicted_label_probs"))
     store.save_json(
         purchase_metrics=classification_metrics(scored, F.col("label") == 1, F.col("probability")),
@@ -62,31 +69,40 @@ def purchase_propensity_job(spark: SparkSession, data_dir: str, output_dir: str
     return scored
 
 
-def purchase_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the purchase model does on the month after its training range."""
-    model = train_purchase_model(spark, data_dir)
-    metrics = model.evaluate(_features_of(spark, data_dir, SCORED_SHARDS))
+def purchase_model_metrics(
+    spark: SparkSession, data_dir: str, training: Span = TRAINING_SHARDS, scoring: Span = SCORED_SHARDS
+) -> DataFrame:
+    """How well the purchase model does on shards after its training range."""
+    model = train_purchase_model(spark, data_dir, training)
+    metrics = model.evaluate(_features_of(spark, data_dir, scoring))
     renamed = metrics.withColumnsRenamed({"scored_rows": "eval_rows", "positives": "eval_positives"})
     return renamed.select(F.lit(model.training_rows).cast("bigint").alias("train_rows"), "*")
 
 
-def predicted_purchases_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most predicted purchases in the last month."""
-    return predicted_totals(_scored_month(spark, data_dir), "country")
+def predicted_purchases_by_country(
+    spark: SparkSession, data_dir: str, training: Span = TRAINING_SHARDS, scoring: Span = SCORED_SHARDS
+) -> DataFrame:
+    """The ten countries with the most predicted purchases in the scored shards."""
+    return predicted_totals(_scored(spark, data_dir, training, scoring), "country")
 
 
-def predicted_purchases_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten visitors with the most predicted purchases in the last month."""
-    return predicted_totals(_scored_month(spark, data_dir), "fullvisitorid")
+def predicted_purchases_by_visitor(
+    spark: SparkSession, data_dir: str, training: Span = TRAINING_SHARDS, scoring: Span = SCORED_SHARDS
+) -> DataFrame:
+    """The ten visitors with the most predicted purchases in the scored shards."""
+    return predicted_totals(_scored(spark, data_dir, training, scoring), "fullvisitorid")
 
 
-def training_row_limit(spark: SparkSession, data_dir: str, rows: int = 100_000) -> DataFrame:
+def training_row_limit(
+    spark: SparkSession, data_dir: str, rows: int = 100_000, training: Span = TRAINING_SHARDS
+) -> DataFrame:
     """Any ``rows`` rows of the training set, for a quick first fit."""
-    training = _features_of(spark, data_dir, TRAINING_SHARDS)
-    return training.select("fullvisitorid", "visitid", "label", *FEATURES).limit(rows)
+    return _features_of(spark, data_dir, training).select("fullvisitorid", "visitid", "label", *FEATURES).limit(rows)
 
 
-def encode_session_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_session_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_end: str = TRAINING_SHARDS.last
+) -> DataFrame:
     """Learn an encoding from all shards up to the end of training and apply it to the later sessions.
 
     Stores the list of slots, by which ``active_slots`` can be read.
@@ -102,17 +118,17 @@ def encode_session_features(spark: SparkSession, data_dir: str, output_dir: str
         "geonetwork.country",
     )
     numeric, categorical = ["pageviews", "time_on_site"], ["ismobile", "operatingsystem", "country"]
-    is_training = F.col(SUFFIX) <= TRAINING_SHARDS[1]
-    encoding = fit_encoding(inputs.where(is_training), [*numeric, *categorical])
-    Store(spark, output_dir).save_json(feature_slots=encoding.slots(spark).coalesce(1))
+    is_training = F.col(SUFFIX) <= training_end
+    encoding = fit_slot_table(inputs.where(is_training), [*numeric, *categorical])
+    Store(spark, output_dir).save_json(feature_slots=encoding.slots)
     return encoding.apply(inputs.where(~is_training)).select(
         "fullvisitorid", "visitid", *numeric, "active_slots", F.lit(encoding.slot_count).alias("slot_count")
     )
 
 
-def _features_of(spark: SparkSession, data_dir: str, shards: tuple[str, str]) -> DataFrame:
+def _features_of(spark: SparkSession, data_dir: str, shards: Span) -> DataFrame:
     return purchase_features(shard_range(read_table(spark, data_dir, "web_sessions"), *shards))
 
 
-def _scored_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_purchase_model(spark, data_dir).predict(_features_of(spark, data_dir, SCORED_SHARDS))
+def _scored(spark: SparkSession, data_dir: str, training: Span, scoring: Span) -> DataFrame:
+    return train_purchase_model(spark, data_dir, training).predict(_features_of(spark, data_dir, scoring))

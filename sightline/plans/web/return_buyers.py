@@ -1,11 +1,12 @@
 """Return buyers: can a visitor's first visit tell whether they will come back and buy?"""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.dates import Span
 from sightline.functions.splits import holdout_split
 from sightline.ml.linear import Classifier, train_classifier
 from sightline.ml.metrics import grade_auc
@@ -20,9 +21,9 @@ LABEL = "will_buy_on_return_visit"
 
 # The first and last visit date of each period.
 PERIODS = {
-    "train": ("20160801", "20170430"),
-    "eval": ("20170501", "20170630"),
-    "predict": ("20170701", "20170801"),
+    "train": Span("20160801", "20170430"),
+    "eval": Span("20170501", "20170630"),
+    "predict": Span("20170701", "20170801"),
 }
 
 BASIC_FEATURES = ["bounces", "time_on_site"]
@@ -54,13 +55,13 @@ def return_buyers(sessions: DataFrame, label_end: str | None = None) -> DataFram
     return known.where(is_return_purchase()).select("fullvisitorid").distinct().withColumn(LABEL, F.lit(1))
 
 
-def basic_features(sessions: DataFrame, buyers: DataFrame) -> DataFrame:
+def basic_features(sessions: DataFrame, buyers: DataFrame, periods: Mapping[str, Span] = PERIODS) -> DataFrame:
     """Every first-visit row with its bounce flag, time on site, label and period."""
-    visits = _first_visits(sessions).select("fullvisitorid", "visitid", *_engagement(), _period())
+    visits = _first_visits(sessions).select("fullvisitorid", "visitid", *_engagement(), _period(periods))
     return _with_label(visits, buyers).select("fullvisitorid", "visitid", *BASIC_FEATURES, LABEL, "period")
 
 
-def extended_features(sessions: DataFrame, buyers: DataFrame) -> DataFrame:
+def extended_features(sessions: DataFrame, buyers: DataFrame, periods: Mapping[str, Span] = PERIODS) -> DataFrame:
     """First visits that have hits, with behaviour, origin, device, furthest checkout step and label.
 
     The furthest step is found within each row's list of hits, so hits are never flattened and regrouped.
@@ -74,7 +75,7 @@ def extended_features(sessions: DataFrame, buyers: DataFrame) -> DataFrame:
     visits = with_hits.select(
         "fullvisitorid",
         F.concat_ws("-", "fullvisitorid", "visitid").alias("unique_session_id"),
-        _period(),
+        _period(periods),
         *_engagement(),
         F.coalesce("totals.pageviews", F.lit(0)).alias("pageviews"),
         "trafficsource.source",
@@ -126,15 +127,25 @@ def longest_first_visits(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return labelled.select(*longest.columns, LABEL)
 
 
-def return_buyer_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, save and grade the extended model, then predict for the last month's new visitors.
+def return_buyer_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: Span = PERIODS["train"],
+    evaluation: Span = PERIODS["eval"],
+    scoring: Span = PERIODS["predict"],
+    label_end: str | None = None,
+) -> DataFrame:
+    """Train, save and grade the extended model, then predict for new visitors, each on its range of visit dates.
 
-    Stores the known return buyers, the model, its grade and the predictions. The likeliest buyers come first.
+    Purchases after ``label_end`` don't count. Stores the known return buyers, the model, its grade and the
+    predictions. The likeliest buyers come first.
     """
     store = Store(spark, output_dir)
     sessions = read_table(spark, data_dir, "web_sessions")
-    buyers = store["return_buyers"].replace(return_buyers(sessions))
-    features = {period: extended_features(_of_period(sessions, period), buyers) for period in PERIODS}
+    buyers = store["return_buyers"].replace(return_buyers(sessions, label_end))
+    periods = zip(PERIODS, (training, evaluation, scoring), strict=True)
+    features = {name: extended_features(_within(sessions, dates), buyers, {name: dates}) for name, dates in periods}
     fitted = train_classifier(features["train"], LABEL, EXTENDED_FEATURES, classes=(0, 1))
     model = publish_model(fitted, store["return_buyer_model"])
     predictions = model.predict(features["predict"]).select(
@@ -158,7 +169,7 @@ def return_buyer_model_comparison(spark: SparkSession, data_dir: str) -> DataFra
     buyers = return_buyers(sessions)
 
     def assess(name: str, features: Callable[[DataFrame, DataFrame], DataFrame], inputs: list[str]) -> DataFrame:
-        training, later = (features(_of_period(sessions, period), buyers) for period in ("train", "eval"))
+        training, later = (features(_within(sessions, PERIODS[period]), buyers) for period in ("train", "eval"))
         model = train_classifier(training, LABEL, inputs, classes=(0, 1))
         return graded_auc(model, later).select(F.lit(name).alias("model"), "*")
 
@@ -181,13 +192,13 @@ def _engagement() -> list[Column]:
     ]
 
 
-def _period() -> Column:
-    within = {name: F.col("visit_date").between(*dates) for name, dates in PERIODS.items()}
+def _period(periods: Mapping[str, Span]) -> Column:
+    within = {name: F.col("visit_date").between(*dates) for name, dates in periods.items()}
     return holdout_split(within).alias("period")
 
 
-def _of_period(sessions: DataFrame, period: str) -> DataFrame:
-    return sessions.where(F.col("visit_date").between(*PERIODS[period]))
+def _within(sessions: DataFrame, dates: Span) -> DataFrame:
+    return sessions.where(F.col("visit_date").between(*dates))
 
 
 def _with_label(visits: DataFrame, buyers: DataFrame) -> DataFrame:

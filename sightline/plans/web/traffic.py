@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.dates import Span
 from sightline.functions.money import from_micros
 from sightline.operators.measures import total
 from sightline.operators.ranking import top_k
@@ -10,9 +11,8 @@ from sightline.sources.shards import SUFFIX, shard_range, write_shards
 from sightline.sources.store import Store
 from sightline.sources.tables import read_table
 
-# Suffix ranges are compared as text, so a bound need not be a real date.
-TRAINING_SHARDS = ("20160801", "20170631")
-SCORED_SHARDS = ("20170701", "20170801")
+TRAINING_SHARDS = Span("20160801", "20170631")
+SCORED_SHARDS = Span("20170701", "20170801")
 
 # Sketches of 2**15 entries are exact up to that many visitors and have a standard error of 0.55% beyond.
 SKETCH_BITS = 15
@@ -74,11 +74,13 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top_k(priced.drop("revenue_micros"), order, k)
 
 
-def shard_range_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the sessions as daily shards, then count sessions, purchases and hits per training shard."""
+def shard_range_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, suffixes: Span = TRAINING_SHARDS
+) -> DataFrame:
+    """Store the sessions as daily shards, then count sessions, purchases and hits per shard of a range."""
     sessions = read_table(spark, data_dir, "web_sessions")
     shards = write_shards(sessions, Store(spark, output_dir)["session_shards"])
-    return shard_range(shards, *TRAINING_SHARDS).groupBy(SUFFIX).agg(
+    return shard_range(shards, *suffixes).groupBy(SUFFIX).agg(
         F.count("*").alias("sessions"),
         F.count_if(has_purchase()).alias("purchases"),
         total(F.array_size("hits")).alias("hit_count"),

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.plans.web.return_buyers import LABEL, visitor_label
+from sightline.session import local_table
 from sightline.sources.shards import SUFFIX
 from sightline.sources.store import Store, StoredTable
-from sightline.sources.tables import read_table
+from sightline.sources.tables import read_table, read_table_files
 
 # The last shard of each delivery; one more delivery holds the rest.
 DELIVERY_ENDS = ("20170430", "20170630")
@@ -47,17 +48,28 @@ def visitor_labels_merge(
     output_dir: str | None = None,
     delivery_ends: Sequence[str] = DELIVERY_ENDS,
 ) -> DataFrame:
-    """Merge the shards that the stored label table hasn't seen yet, delivery by delivery, and return it.
+    """Merge the session files that the stored label table hasn't seen yet, delivery by delivery, and return it.
 
-    A delivery is named after its last shard, so a later run goes on behind the last one merged.
+    Each run first records the new files as one numbered intake and then merges that intake's deliveries. A late
+    file for an old shard is thus merged like any other, and a run that stopped is finished by the next.
     """
-    labels = Store(spark, output_dir)["visitor_labels"]
-    sessions, suffix = read_table(spark, data_dir, "web_sessions"), F.col(SUFFIX)
-    done = max(labels.properties.get("deliveries", []), default=None)
-    waiting = sessions if done is None else sessions.where(suffix > done)
-    newest = waiting.agg(F.max(suffix)).first()[0] or done or ""
-    ends = [end for end in sorted(delivery_ends) if (done or "") < end < newest] + [newest]
-    for after, end in pairwise([None, *ends]):
-        delivery = waiting.where(suffix <= end)
-        merge_delivery(labels, end, delivery if after is None else delivery.where(suffix > after))
+    store = Store(spark, output_dir)
+    labels, intakes, suffix = store["visitor_labels"], store["visitor_label_intakes"], F.col(SUFFIX)
+
+    def merge_intake(number: int, files: list[str]) -> None:
+        sessions = read_table_files(spark, data_dir, "web_sessions", files)
+        for after, end in pairwise([None, *sorted(delivery_ends), None]):
+            delivery = sessions if end is None else sessions.where(suffix <= end)
+            name = (end or "rest") + (f" of intake {number}" if number > 1 else "")
+            merge_delivery(labels, name, delivery if after is None else delivery.where(suffix > after))
+
+    number = intakes.properties.get("number", 0)
+    known = dict(intakes.read().collect()) if number else {}
+    if number:
+        merge_intake(number, [file for file, intake in known.items() if intake == number])
+    new = sorted(set(read_table(spark, data_dir, "web_sessions").inputFiles()).difference(known))
+    if new or not number:
+        listed = local_table(spark, ((file, number + 1) for file in new), "file string, intake int")
+        intakes.upsert(listed, ["file"], {"number": number + 1})
+        merge_intake(number + 1, new)
     return labels.read()

@@ -27,6 +27,11 @@ def test_a_report_is_stored_under_its_name_and_takes_options(run):
     assert run("top_products", "--k", "3")["top_products"].read().count() == 3
 
 
+def test_the_purchase_job_runs_on_other_shards(run):
+    store = run("purchase_propensity_job", "--training", "20160701..20161130", "--scoring", "20161201..20161231")
+    assert {suffix[:6] for suffix, in store["purchase_predictions"].read().select("table_suffix").collect()} == {"201612"}
+
+
 def test_the_latency_report_is_written_as_json(run):
     (folder,) = run("latency_report_job")["latency_report"].folders
     lines = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]

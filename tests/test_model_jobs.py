@@ -80,6 +80,26 @@ def test_purchase_job_scores_like_the_likeliest_fit_and_stores_its_reports(spark
     assert store["purchases_by_country"].read().count() == store["purchases_by_visitor"].read().count() == 10
 
 
+def test_backtest_weights_explain_each_months_loss_like_the_likeliest_fit(spark, data_dir, tmp_path):
+    report = tuples(web.purchase_backtest_job(spark, data_dir, tmp_path))
+    for (month, train_rows, eval_rows, loss, weights), first in zip(report, ("201606", "201607", "201608"), strict=True):
+        training, later = (frame(data_dir, PURCHASES.format(*span)) for span in ((first, month), (month, f"{month}99")))
+        later = later.assign(intercept=1)
+        log_odds = np.zeros(len(later))
+        for entry in weights:
+            values = later[entry["processed_input"]]
+            if values.name == "is_mobile":
+                values = [None if pd.isna(value) else str(value).lower() for value in values]
+            listed = {one["category"]: one["weight"] for one in entry["category_weights"]}
+            log_odds += [listed.get(value, 0) for value in values] if listed else entry["weight"] * values.to_numpy()
+        assert (train_rows, eval_rows, loss) == (len(training), len(later), pytest.approx(log_loss(log_odds, later.label)))
+        known, unknown = design_matrices(training, later, **PURCHASE_INPUTS)
+        assert np.abs(sigmoid(log_odds) - sigmoid(unknown @ likeliest_weights(known, training.label))).mean() < 0.005
+        assert load_model(Store(spark, tmp_path)[f"purchase_model_{month}"]).training_rows == train_rows
+    with pytest.raises(ValueError, match="before 201001"):
+        web.purchase_backtest_job(spark, data_dir, months="201001")
+
+
 def test_purchase_job_refuses_training_shards_without_a_purchase(spark, tmp_path):
     tables = write_tables(tmp_path, web_sessions=[{"table_suffix": "20170101"}])
     with pytest.raises(ValueError, match="must hold both"):
@@ -212,6 +232,15 @@ def test_seed_weights_cover_every_category_and_explain_the_games(spark, data_dir
     assert seeds == list(enumerate(sorted(weight for _, weight in seeds), 1))
 
 
+def test_the_seed_model_runs_until_its_weights_have_settled(spark, data_dir, monkeypatch):
+    def seed_weights():
+        return [weight for name, _, weight, _ in tuples(tournament.seed_model_weights(spark, data_dir)) if name == "seed"]
+
+    usual = seed_weights()
+    monkeypatch.setattr("sightline.ml.linear.LBFGS_TOLERANCE", 1e-12)
+    assert usual == pytest.approx(seed_weights(), abs=0.005)
+
+
 def test_each_saved_version_reports_its_own_metrics(spark, data_dir):
     outcomes = stated(data_dir, tournament.mirror_outcomes)
     for row, season in zip(tournament.stored_model_metrics(spark, data_dir).collect(), (2016, 2017), strict=True):

@@ -103,3 +103,15 @@ def test_label_merge_goes_on_behind_the_last_merged_delivery(spark, data_dir, tm
     for _ in range(2):
         assert_same_rows(web.visitor_labels_merge(spark, data_dir, tmp_path), expected)
         assert len(labels.properties["deliveries"]) == 3
+
+
+def test_a_late_file_for_a_merged_shard_is_merged_once(spark, tmp_path):
+    def deliver(name, *visitors):
+        day = {"visitid": 1, "visit_date": "20170801", "table_suffix": "20170801"}
+        rows = [{"fullvisitorid": visitor, **day} for visitor in visitors]
+        write_rows(tmp_path / "web_sessions.parquet" / name, "web_sessions", rows)
+        return tuples(web.visitor_labels_merge(spark, tmp_path, tmp_path).select("fullvisitorid", "sessions"))
+
+    assert deliver("first.parquet", "a") == [("a", 1)]
+    for _ in range(2):
+        assert deliver("late [1].parquet", "a", "b") == [("a", 2), ("b", 1)]
