@@ -1,8 +1,8 @@
 """Published tokenizers, applied to whole Arrow batches.
 
-Most tokenizers never let a token run across the space before a word. A batch is then cut at such spaces and
-the tokenizer sees each distinct word only once, which gives the same ids several times faster. Tokenizers for
-which that doesn't hold get the texts uncut.
+Most tokenizers never let a token run across the space before a word. A batch is then cut at such spaces, and
+where possible before punctuation, and the tokenizer sees each distinct word only once. That gives the same ids
+several times faster. Tokenizers for which no cut is known to be safe get the texts whole.
 """
 
 import os
@@ -28,6 +28,7 @@ RESULT_BYTES = 2**20
 CALL_BYTES = 2**13
 
 SPACE = 0x20
+PUNCTUATION = ".,;:!?\n"
 # The bytes that a white-space character beyond ASCII can start with in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # How SentencePiece writes a space.
@@ -55,6 +56,8 @@ class Vocabulary(ABC):
     is_fallback: np.ndarray
     # For each byte, whether a text may be cut before a space that this byte follows.
     _opens_word: np.ndarray
+    # For each byte, whether a text may be cut between an ASCII letter and it.
+    _closes_word = np.zeros(256, bool)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of each text without special tokens, a run of rows at a time so that memory stays bounded."""
@@ -87,9 +90,11 @@ class Vocabulary(ABC):
         for rows in runs(bounds, RESULT_BYTES):
             start, part = bounds[rows.start], data[bounds[rows.start] : bounds[rows.stop]]
             is_cut = np.zeros(len(part) + 1, bool)
-            spaces = np.flatnonzero(part[1:-1] == SPACE) + 1
-            before = part[spaces - 1]
-            is_cut[spaces] = (before > SPACE) & (before != SPACE_MARK.encode()[-1]) & self._opens_word[part[spaces + 1]]
+            signs = np.flatnonzero(part[1:-1] < ord("A")) + 1
+            before, sign = part[signs - 1], part[signs]
+            opens = (sign == SPACE) & self._opens_word[part[signs + 1]] & (before != SPACE_MARK.encode()[-1])
+            closes = self._closes_word[sign] & (before | SPACE >= ord("a")) & (before | SPACE <= ord("z"))
+            is_cut[signs] = (before > SPACE) & (opens | closes)
             is_cut[bounds[rows.start + 1 : rows.stop + 1] - start - 1] = False
             is_cut[bounds[rows] - start] = True
             cuts.append((start + np.flatnonzero(is_cut[:-1])).astype(np.int32))
@@ -107,7 +112,9 @@ class JsonVocabulary(Vocabulary):
         tokens, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
         self.size = max(tokens.values()) + 1
         self._byte_level = _is_plain_byte_level(tokenizer)
-        self._opens_word = _word_openers(token.content for token in added.values()) & self._byte_level
+        specials = [token.content for token in added.values()]
+        self._opens_word = _word_openers(specials) & self._byte_level
+        self._closes_word = np.isin(range(256), [*map(ord, set(PUNCTUATION).difference(*specials))]) & self._byte_level
         # A byte-level vocabulary spells each byte with one character.
         self._widths = np.zeros(self.size, np.int32)
         self._widths[list(tokens.values())] = list(map(len, tokens))
@@ -139,18 +146,22 @@ class JsonVocabulary(Vocabulary):
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         if not self._byte_level:
-            return pa.array(map(self._ids, words.to_pylist()), pa.list_(pa.int32()))
-        # Words that open with a space can share a call: their tokens' widths tell where each one ends.
+            return pa.array(self._ids(words), pa.list_(pa.int32()))
+        # Words that open with a space can share a string: their tokens' widths tell where each one ends.
         data, bounds = utf8_bytes(words)
         starts, long_enough = bounds[:-1], np.diff(bounds) > 1
         continues = long_enough & (data[starts] == SPACE) & self._opens_word[data[starts + long_enough]]
         continues[[call.start for call in runs(bounds, CALL_BYTES)]] = False
-        calls = strings_of(data, np.append(starts[~continues], len(data)))
-        ids = np.fromiter(chain.from_iterable(self._ids(call.as_py()) for call in calls), np.int32)
+        joined = strings_of(data, np.append(starts[~continues], len(data)))
+        ids = np.fromiter(chain.from_iterable(self._ids(joined)), np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._widths[ids]), bounds).astype(np.int32), ids)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.value.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, texts: pa.Array) -> Iterator[list[int]]:
+        # Spark gives a task one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for call in runs(utf8_bytes(texts)[1], CALL_BYTES):
+            encoded = self._tokenizer.value.encode_batch_fast(texts[call].to_pylist(), add_special_tokens=False)
+            yield from (encoding.ids for encoding in encoded)
 
 
 class PieceVocabulary(Vocabulary):
