@@ -56,7 +56,15 @@ ARTICLES = (
     "h1:2 p:4 p:15 p:11 p:26 p:1",
 )
 # Articles that nothing but markup reveals.
-SLIGHT_ARTICLES = ("div:1", "p:3", "div:7 div:2 div:12", "h3:2 li:1 li:4 li:2", "p:4+5 p:20", "td:1 td:2 td:1 td:5", "div:25")
+SLIGHT_ARTICLES = (
+    "div:1",
+    "p:3",
+    "div:7 div:2 div:12",
+    "h3:2 li:1 li:4 li:2",
+    "p:4+5 p:20",
+    "td:1 td:2 td:1 td:5",
+    "div:25",
+)
 
 SEMANTIC_TAG = re.compile(r"(</?)(?:article|aside|footer|form|header|main|nav|section)\b")
 NAMING_ATTRIBUTE = re.compile(r' (?:class|id|role)="[^"]*"')

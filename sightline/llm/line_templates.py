@@ -48,7 +48,8 @@ class TemplateTree:
     def field_start(self, tokens: Column, field: Column) -> Column:
         """How many of a line's ``tokens`` lie before one of its fields, which are numbered from 0."""
         rest = F.greatest(tokens - self.leading_tokens, F.lit(0)).cast("bigint")
-        return (F.least(tokens, F.lit(self.leading_tokens)) + F.floor(field * rest / self.field_count(tokens))).cast("int")
+        leading = F.least(tokens, F.lit(self.leading_tokens))
+        return (leading + F.floor(field * rest / self.field_count(tokens))).cast("int")
 
 
 def drop_template_lines(
@@ -84,7 +85,8 @@ def recurring_templates(
 ) -> DataFrame:
     """What ``drop_template_lines`` drops: each ``template`` in words, with its number of ``documents``."""
     first_lines = _recurring_lines(docs, tree, key, text).select("first.*", "documents").distinct()
-    wanted = first_lines.groupBy("identity").agg(F.collect_list(F.struct("line_no", "constant", "documents")).alias("all"))
+    entry = F.struct("line_no", "constant", "documents")
+    wanted = first_lines.groupBy("identity").agg(F.collect_list(entry).alias("all"))
     texts = docs.select(identity_of(key, text).alias("identity"), F.split(text_or_empty(text), "\n").alias("lines"))
     found = texts.dropDuplicates(["identity"]).join(wanted, "identity").select(
         F.inline(F.transform("all", lambda one: one.withField("line", F.get("lines", one["line_no"]))))
@@ -118,7 +120,7 @@ def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFra
     """Each line that has a token, as hashes: of its ``leaf``, its whole masked ``shape`` and its ``fields``."""
     texts = on_all_cores(docs.select(key, text_or_empty(text)).toDF("doc_id", "text"))
     hashed = texts.select("*", F.xxhash64("text").alias("text_hash"), identity_of("doc_id", "text").alias("identity"))
-    lines = hashed.select("doc_id", "text_hash", "identity", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = hashed.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).drop("text")
     count = F.size("tokens")
 
     def field_hash(field: int) -> Column:

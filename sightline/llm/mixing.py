@@ -38,19 +38,18 @@ def mix_sources(
     """
     if not epochs >= 0:
         raise ValueError(f"epochs must not be negative, but is {epochs}")
-    group, quantiles, spread = (spare_name(docs, stem) for stem in ("source", "quantiles", "spread"))
+    group, table, draw, origin = (spare_name(docs, stem) for stem in ("source", "quantiles", "draw", "origin"))
     rates = repetition_rates(docs, weights, epochs, F.length(text_or_empty(text)) if size is None else size, source)
-    tables = _poisson_tables(rates).select(_null_as_value("source").alias(group), F.col("table").alias(quantiles))
+    tables = _poisson_tables(rates).select(_null_as_value("source").alias(group), F.col("table").alias(table))
     rated = lookup(docs.withColumn(group, _null_as_value(source)), staged(tables), [group], "inner")
 
     identity = identity_of(key, text)
-    drawn = rated.withColumn(spread, uniform_draw(identity, seed))
-    passed = F.filter(F.col(quantiles)["cumulative"], lambda chance: chance <= F.col(spread))
-    counted = drawn.withColumn(spread, F.col(quantiles)["least"] + F.size(passed))
-    copies = counted.withColumn("copy", F.explode(F.when(F.col(spread) > 0, F.sequence(F.lit(1), spread))))
+    count = F.col(table)["least"] + F.size(F.filter(F.col(table)["cumulative"], lambda chance: chance <= F.col(draw)))
+    drawn = rated.withColumn(draw, uniform_draw(identity, seed))
+    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.nullif(count, F.lit(0)))))
     # Equal rows have equal keys. Telling them apart by input partition keeps a flood of them out of one task.
-    keyed = copies.withColumns({"shuffle_key": F.xxhash64(F.lit(seed), identity, "copy"), spread: F.spark_partition_id()})
-    return keyed.drop(group, quantiles).orderBy("shuffle_key", spread).drop(spread)
+    keys = {"shuffle_key": F.xxhash64(F.lit(seed), identity, "copy"), origin: F.spark_partition_id()}
+    return copies.withColumns(keys).drop(group, table, draw).orderBy(*keys).drop(origin)
 
 
 def tempered(exponent: float) -> Column:

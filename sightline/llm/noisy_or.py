@@ -124,7 +124,9 @@ def _first_matches(words: pa.Array, known: pa.Array) -> np.ndarray:
     return np.minimum.reduce([pc.index_in(terms, known).fill_null(len(known)).to_numpy() for terms in _terms(words)])
 
 
-def _promising_terms(words: pa.DictionaryArray, documents: np.ndarray, positive: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _promising_terms(
+    words: pa.DictionaryArray, documents: np.ndarray, positive: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
     """The terms that positive documents favour, with the evidence for each, strongest and then most specific first."""
     documents, held_words = _distinct_pairs(documents, words.indices.to_numpy())
     names, evidence, share = [], [], positive.mean()

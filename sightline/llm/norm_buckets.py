@@ -44,7 +44,8 @@ class BlockSearch:
         self.lowest = -GREATEST_SCORE if self.score_type == np.int64 else -np.inf
         too_long = self.query_norms.max(initial=0) * self.item_norms.max(initial=0) >= EXACT_IN_DOUBLES
         arithmetic = object if self.score_type == np.int64 and too_long else float
-        self.query_vectors, self.item_vectors = self.query_vectors.astype(arithmetic), self.item_vectors.astype(arithmetic)
+        self.query_vectors = self.query_vectors.astype(arithmetic)
+        self.item_vectors = self.item_vectors.astype(arithmetic)
 
         # Ids are compared by their ranks. The position after the last item stands for an empty place.
         ids = pc.unique(items["id"]).sort()
@@ -62,7 +63,8 @@ class BlockSearch:
     def lengths_needed(self) -> np.ndarray:
         """For each query, the least length at which an item can reach its threshold."""
         needed = np.zeros(len(self.queries))
-        return np.divide(self.thresholds, self.query_norms, needed, where=(self.thresholds > 0) & (self.query_norms > 0))
+        binding = (self.thresholds > 0) & (self.query_norms > 0)
+        return np.divide(self.thresholds, self.query_norms, needed, where=binding)
 
     def run(self) -> "BlockSearch":
         for bucket in self._buckets():

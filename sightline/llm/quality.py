@@ -82,7 +82,12 @@ def judge_quality(
 
 
 def measure_quality(
-    docs: DataFrame, vocabularies: Sequence[Vocabulary], *, key: str = "doc_id", text: str = "text", language: str = "lang"
+    docs: DataFrame,
+    vocabularies: Sequence[Vocabulary],
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    language: str = "lang",
 ) -> DataFrame:
     """Each document's ``doc_id``, ``lang``, main ``script``, counts and fertility, which is 0 for an empty text.
 

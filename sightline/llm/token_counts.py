@@ -74,7 +74,9 @@ def prose_sections(text: str = "text") -> Column:
     sentence_end = F.nullif(F.regexp_instr(first_line, F.lit(r"[.!?]\s")), F.lit(0))
     opening, lead = F.coalesce(sentence_end, F.length(first_line)) + 1, F.length(first_line) + 1
     return F.array(
-        _section("opening", F.lit(0), opening), _section("lead", opening, lead), _section("body", lead, F.length(content))
+        _section("opening", F.lit(0), opening),
+        _section("lead", opening, lead),
+        _section("body", lead, F.length(content)),
     )
 
 

@@ -19,7 +19,8 @@ def plain_shape(line):
     tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
     leaf, rest = (len(tokens), *tokens[:2]), tokens[2:]
     count = min(max(len(rest), 1), 8)
-    return leaf, tuple((leaf, n, tuple(rest[n * len(rest) // count : (n + 1) * len(rest) // count])) for n in range(count))
+    edges = [n * len(rest) // count for n in range(count + 1)]
+    return leaf, tuple((leaf, n, tuple(rest[edges[n] : edges[n + 1]])) for n in range(count))
 
 
 def plain_cleaning(texts, least):
@@ -77,7 +78,12 @@ def test_random_lines_equal_a_plain_version(spark):
 
 def test_the_sample_equals_a_plain_version_without_python_in_any_plan(spark, data_dir, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: plans.append(plan_of(self._df)) or write(self, path))
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     cleaned = documents_without_boilerplate(spark, data_dir)
     expected = plain_cleaning(list(sample_texts(data_dir).values()), 5)
     assert [row[1:] for row in tuples(cleaned.select("doc_id", "text", "n_chars"))] == [(t, len(t)) for t in expected]

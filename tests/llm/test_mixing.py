@@ -39,7 +39,8 @@ def test_copies_are_poisson_quantiles_and_reach_the_target_shares(spark, any_siz
 def test_the_order_is_global_random_and_independent_of_partitioning(spark):
     docs = documents(spark, [(number, "text", "en", "ab"[number < 200]) for number in range(2000)])
     mixed = records(mix_sources(docs, tempered(0)))
-    assert mixed == records(mix_sources(docs.repartition(5), tempered(0))) != records(mix_sources(docs, tempered(0), seed=1))
+    assert mixed == records(mix_sources(docs.repartition(5), tempered(0)))
+    assert mixed != records(mix_sources(docs, tempered(0), seed=1))
     assert [row["shuffle_key"] for row in mixed] == sorted(row["shuffle_key"] for row in mixed)
     assert abs(np.corrcoef([row["doc_id"] for row in mixed], range(len(mixed)))[0, 1]) < 0.1
     assert np.mean([row["source"] == "b" for row in mixed[:500]]) == pytest.approx(0.5, abs=0.08)

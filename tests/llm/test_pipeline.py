@@ -20,7 +20,8 @@ def with_labels(spark, folder, toxic):
 def test_every_stage_takes_effect(spark, tmp_path):
     bodies = {n: prose(n, 120) for n in range(200)}
     # The insult is made up for this test.
-    rows = [(n, f"{body}{' You zorblat.' * (n % 10 == 9)}\nPage {n} of 200", "en", "ab"[n < 20]) for n, body in bodies.items()]
+    texts = (f"{body}{' You zorblat.' * (n % 10 == 9)}\nPage {n} of 200" for n, body in bodies.items())
+    rows = [(n, text, "en", "ab"[n < 20]) for n, text in enumerate(texts)]
     rows += [(500 + n, bodies[n].upper(), "en", "a") for n in range(1, 6)]
     folder = with_labels(spark, tmp_path, {n: n % 10 == 9 for n in range(150)})
     docs, results = documents(spark, rows), []
@@ -46,7 +47,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows(spark, odd_docs, tmp_path, name):
-    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, with_labels(spark, tmp_path, {1: 1, 2: 0, 4: 0, None: 1}))
+    folder = with_labels(spark, tmp_path, {1: 1, 2: 0, 4: 0, None: 1})
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, folder)
     assert tuples(result) and (name == "packing" or result.columns == corpus_pipeline.DOCUMENT_COLUMNS)
 
 

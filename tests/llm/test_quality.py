@@ -72,6 +72,6 @@ def test_odd_rows_are_judged_by_the_fixed_limits(odd_docs, no_docs, vocabularies
 def test_sample_counts_equal_sql_and_verdicts_agree_with_the_labels(spark, data_dir):
     verdicts = quality_verdicts(spark, data_dir)
     assert_same_rows(verdicts.select("doc_id", *COUNTS, "base_failed"), sql(data_dir, BASE_COUNTS))
-    judged = verdicts.select("doc_id", "base_failed", "kept").toArrow().to_pandas().merge(frame(data_dir, "FROM labels"))
+    judged = verdicts.toArrow().to_pandas().merge(frame(data_dir, "FROM labels"))
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.4 and not judged.kept[judged.base_failed].any()

@@ -60,7 +60,8 @@ def test_crowded_nodes_are_split_without_losing_a_link(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = np.random.default_rng(0).permutation(40).tolist()
-    links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(100, 400)), (7, 7), (-5, 50), (50, -5)]
+    hub = [(999, leaf) for leaf in range(100, 400)]
+    links = [*zip(chain, chain[1:], strict=False), *hub, (7, 7), (-5, 50), (50, -5)]
     expected = least_reachable({node for link in links for node in link}, links)
     found = tuples(component_roots(local_table(spark, links, "a bigint, b bigint")))
     assert found == sorted((node, root) for node, root in expected.items() if node != root)

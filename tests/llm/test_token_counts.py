@@ -19,11 +19,14 @@ def allocated_by_character(text, sections, rule, name):
         held = Counter(owners[start:end])
         crossing.update(list(held) if len(held) > 1 else [])
         winners = {"first": min(held), "last": max(held), "majority": held.most_common(1)[0][0]}
-        tokens.update({winners[rule]: 1} if rule in winners else {n: count / (end - start) for n, count in held.items()})
+        shares = {number: count / (end - start) for number, count in held.items()}
+        tokens.update({winners[rule]: 1} if rule in winners else shares)
     return [(pytest.approx(tokens[number]), crossing[number]) for number in range(len(sections))]
 
 
-@pytest.mark.parametrize(("rule", "name"), [*((rule, "byte_bpe_50k.json") for rule in RULES), ("last", "word_bpe_49k.json")])
+@pytest.mark.parametrize(
+    ("rule", "name"), [*((rule, "byte_bpe_50k.json") for rule in RULES), ("last", "word_bpe_49k.json")]
+)
 def test_allocation_equals_a_count_by_character(spark, rule, name):
     draw, rows = random.Random(0), []
     for number in range(20):
@@ -56,7 +59,8 @@ def test_fields_that_share_a_token_are_not_counted_twice(spark, vocabulary):
     text, sections = joined_fields(["prompt", "note", "reply"], separator="")
     docs = local_table(spark, [("a", "hel", None, "lo world")], "name string, prompt string, note string, reply string")
     counts = count_section_tokens(docs.withColumn("text", text), sections, vocabulary, key="name")
-    assert tuples(counts.select("section_no", "section", "tokens")) == [(1, "prompt", 1), (2, "note", 0), (3, "reply", 1)]
+    found = tuples(counts.select("section_no", "section", "tokens"))
+    assert found == [(1, "prompt", 1), (2, "note", 0), (3, "reply", 1)]
 
 
 def test_odd_rows_lose_no_token(odd_docs, no_docs, vocabulary):

@@ -22,7 +22,8 @@ def test_sample_ids_come_back_in_order(spark, data_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert tuples(stored_token_digests(spark, data_dir, str(tmp_path / "ids"))) == expected
     files = sorted((tmp_path / "ids").glob("*.orc"))
-    by_another_reader = [(row["doc_id"], row["ids"]) for file in files for row in pyarrow.orc.read_table(file).to_pylist()]
+    tables = map(pyarrow.orc.read_table, files)
+    by_another_reader = [(row["doc_id"], row["ids"]) for table in tables for row in table.to_pylist()]
     assert len(files) > 1 and by_another_reader == list(ids.items())
 
 

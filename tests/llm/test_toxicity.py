@@ -22,7 +22,8 @@ INSULTS = ["You utter zorblat.", "What a wyxxle you are!", "Go away, zorblats?"]
 def labelled(spark):
     texts = [f"{prose(n, 36)} {INSULTS[n % 3] * (n % 5 == 0)} {prose(-n - 1, 24)}" for n in range(300)]
     polite = [f"{text} What a day you are having. Go away, utter bliss." for text in texts]
-    return documents(spark, enumerate(polite)), local_table(spark, [(n, n % 5 == 0) for n in range(300)], "doc_id int, toxic boolean")
+    labels = local_table(spark, [(n, n % 5 == 0) for n in range(300)], "doc_id int, toxic boolean")
+    return documents(spark, enumerate(polite)), labels
 
 
 def test_a_score_is_the_noisy_or_of_its_sentences(spark):
@@ -41,7 +42,8 @@ def test_document_labels_suffice_to_locate_an_insult_deep_in_a_long_text(spark,
     unseen = documents(spark, [(1, long), (2, f"{long} Such a wyxxle. Bye"), (3, "Zorblatish talk")])
     clean, toxic, inflected = records(score_toxicity(unseen, train_toxicity_model(*labelled)), "doc_id")
     assert [row["predicted"] for row in (clean, toxic, inflected)] == [0, 1, 1]
-    assert [toxic["text"][found["start"] : found["end"]] for found in toxic["offending_sentences"]] == ["Such a wyxxle. "]
+    (found,) = toxic["offending_sentences"]
+    assert toxic["text"][found["start"] : found["end"]] == "Such a wyxxle. "
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(labelled, monkeypatch):
@@ -68,7 +70,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     assert list(scored.held_out) == [zlib.crc32(str(key).encode()) % 3 == 1 for key in scored.doc_id]
     held_out = scored[scored.held_out].merge(frame(data_dir, "FROM labels"))
     assert pairwise_auc(held_out.score, held_out.toxic) > 0.85
-    assert (held_out.predicted == held_out.toxic).mean() > 0.95 and held_out.predicted[held_out.toxic == 0].mean() < 0.02
+    assert (held_out.predicted == held_out.toxic).mean() > 0.95
+    assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
 
 
 def test_held_out_labels_have_no_say(spark, data_dir, tmp_path):
