@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
@@ -41,11 +40,11 @@ def lookup(
         # Spark would judge it by its files too, and broadcast it unasked.
         table = table.hint("merge")
     hot = None if is_small(facts) else hot_keys(facts if skewed_like is None else skewed_like, on, hot_rows)
-    if not hot:
+    if hot is None:
         return facts.join(table, on, how)
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
     hashed, pieces, salt = (spare_name(facts, stem) for stem in ("key_hash", "pieces", "salt"))
-    shared = F.broadcast(facts.sparkSession.createDataFrame(hot).toDF(hashed, pieces))
+    shared = F.broadcast(hot.toDF(hashed, pieces))
     piece_count = F.coalesce(pieces, F.lit(1))
     # A retried task must salt its rows as before, so the salt uses no random number and no computed float.
     stable = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, IntegralType | StringType)]
@@ -58,13 +57,15 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*on, salt], how).drop(salt)
 
 
-def hot_keys(facts: DataFrame, on: Sequence[str], hot_rows: int) -> pa.Table:
-    """The hash of every key that needs several pieces, and their number, estimated from a sample."""
+def hot_keys(facts: DataFrame, on: Sequence[str], hot_rows: int) -> DataFrame | None:
+    """The hash of every key that needs several ``pieces``, estimated from a sample; None if there is no such key."""
     fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / hot_rows)
     counts = facts.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
     pieces = counts.select("key", F.ceil(F.col("count") / (fraction * hot_rows)).alias("pieces"))
-    hot = pieces.where(F.col("pieces") > 1).limit(HOT_TABLE_ROWS + 1).toArrow()
-    return hot if len(hot) <= HOT_TABLE_ROWS else hot_keys(facts, on, 4 * hot_rows)
+    hot = pieces.where(F.col("pieces") > 1)
+    if (count := hot.count()) > HOT_TABLE_ROWS:
+        return hot_keys(facts, on, 4 * hot_rows)
+    return materialize(hot) if count else None
 
 
 def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

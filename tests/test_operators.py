@@ -42,8 +42,8 @@ def test_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how):
 
 
 def test_every_hot_key_is_split(spark):
-    facts = spark.range(61_000).withColumn("key", F.when(F.col("id") < 60_000, F.col("id") % 200).otherwise(F.col("id")))
-    assert hot_keys(facts, ["key"], hot_rows=100)["pieces"].to_pylist() == [3] * 200
+    facts = spark.range(61_000).withColumn("key", F.expr("if(id < 60000, id % 200, id)"))
+    assert tuples(hot_keys(facts, ["key"], hot_rows=100).select("pieces")) == [(3,)] * 200
 
 
 def test_a_small_file_of_large_values_is_not_broadcast(spark, tmp_path):
