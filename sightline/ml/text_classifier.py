@@ -36,7 +36,8 @@ class TextClassifier:
         digest, found = spare_name(rows, "digest"), spare_name(rows, "found")
         keyed = rows.withColumn(digest, F.unhex(F.md5(self.text)))
         texts = keyed.select(digest, F.col(self.text).alias("text")).distinct()
-        familiar = lookup(texts.select(digest, F.explode(words(F.col("text"))).alias("word")), self.evidence, ["word"], "inner")
+        used = texts.select(digest, F.explode(words(F.col("text"))).alias("word"))
+        familiar = lookup(used, self.evidence, ["word"], "inner")
         sums = familiar.select(digest, F.posexplode("gains")).groupBy(digest, "key").agg(
             F.sum("value").alias("gain"), F.count_if(F.col("pos") == 0).alias("words")
         )
@@ -62,7 +63,8 @@ def train_text_classifier(rows: DataFrame, text: str, label: str) -> TextClassif
     examples = materialize(labelled.select(F.col(label).cast("string"), words(F.col(text))).toDF("label", "words"))
     counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     gain = F.round(F.log1p("count") * LOG_UNITS).cast("bigint")
-    evidence = materialize(counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("label", gain))).alias("gains")))
+    gains = F.map_from_entries(F.collect_list(F.struct("label", gain)))
+    evidence = materialize(counts.groupBy("word").agg(gains.alias("gains")))
     by_label = examples.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).limit(MOST_LABELS + 1)
     vocabulary, sizes = run_together(rows.sparkSession, evidence.count, by_label.collect)
     if not vocabulary:
@@ -70,7 +72,11 @@ def train_text_classifier(rows: DataFrame, text: str, label: str) -> TextClassif
     if len(sizes) > MOST_LABELS:
         raise ValueError(f"{label} has over {MOST_LABELS} values, too many to compare for every text")
     classes = [
-        {"label": name, "prior": round(math.log(texts) * LOG_UNITS), "cost": round(math.log(size + vocabulary) * LOG_UNITS)}
+        {"label": name, "prior": _log_units(texts), "cost": _log_units(size + vocabulary)}
         for name, texts, size in sizes
     ]
     return TextClassifier(text, label, evidence, classes)
+
+
+def _log_units(value: int) -> int:
+    return round(math.log(value) * LOG_UNITS)

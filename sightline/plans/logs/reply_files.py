@@ -51,5 +51,7 @@ def _findings() -> Column:
     return F.coalesce(
         F.transform(annotations, lambda one: finding(one["description"])),
         F.transform(service_reply("translate")["data"]["translations"], lambda one: finding(one["translatedText"])),
-        F.transform(service_reply("entities")["entities"], lambda one: finding(one["name"], one["type"], one["salience"])),
+        F.transform(
+            service_reply("entities")["entities"], lambda one: finding(one["name"], one["type"], one["salience"])
+        ),
     )

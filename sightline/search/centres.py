@@ -2,8 +2,8 @@
 
 MLlib's version can't start from given centres, and its own start leaves some clusters without a centre once there
 are hundreds. Here Spark draws several times too many seeds (Bahmani et al., 2012) and sums all rows per seed, the
-cheapest neighbours among those groups are merged (Ward, 1963), and passes over all rows settle the rest. The driver
-holds only centres. Rows have a unique ``id`` and a valid ``embedding``, and are read once per pass.
+cheapest neighbours among those groups are merged (Ward, 1963), and passes over all rows settle the rest. Only seeds
+and centres are collected. Rows have a unique ``id`` and a valid ``embedding``, and are read once per pass.
 """
 
 import logging
@@ -134,7 +134,8 @@ def _merged(cells: Cells, k: int) -> np.ndarray:
             added = np.where(rows[:, None] == left, np.inf, gaps / (1 / sizes[rows, None] + 1 / sizes[left]))
             partners[rows], costs[rows] = left[added.argmin(axis=1)], added.min(axis=1)
         changed = np.zeros(len(sizes), bool)
-        for cell in left[np.argsort(costs[left], kind="stable")[: max(1, int(MERGED_SHARE_PER_STEP * (len(left) - k)))]]:
+        merges = max(1, int(MERGED_SHARE_PER_STEP * (len(left) - k)))
+        for cell in left[np.argsort(costs[left], kind="stable")[:merges]]:
             pair = [cell, partners[cell]]
             if not changed[pair].any():
                 means[cell] = sizes[pair] @ means[pair] / sizes[pair].sum()

@@ -25,7 +25,8 @@ class Embedder:
     def check(self, stored: dict) -> None:
         """Refuse to search vectors that another embedder made: their scores would mean nothing."""
         if not self.properties.items() <= stored.items():
-            raise ValueError(f"the stored vectors are of {stored.get('embedder')}, not of {self.properties['embedder']}")
+            found, wanted = stored.get("embedder"), self.properties["embedder"]
+            raise ValueError(f"the stored vectors are of {found}, not of {wanted}")
 
     def add(self, rows: DataFrame, text: str, vector: str) -> DataFrame:
         """Add column ``vector``, which is null for an empty text and in place of a zero vector.

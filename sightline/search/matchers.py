@@ -43,7 +43,9 @@ class Leaders:
         reaching = np.flatnonzero(scores >= floor[rows] - 1 / TIE_SCALE)
         return self._without_surplus(query_rows, rows[reaching], items[reaching], scores[reaching])
 
-    def _without_surplus(self, query_rows: np.ndarray, rows: np.ndarray, items: np.ndarray, values: np.ndarray) -> Matches:
+    def _without_surplus(
+        self, query_rows: np.ndarray, rows: np.ndarray, items: np.ndarray, values: np.ndarray
+    ) -> Matches:
         tied = np.flatnonzero(np.bincount(rows)[rows] > self.k)
         tied = tied[np.lexsort((items[tied], -np.rint(values[tied] * TIE_SCALE), rows[tied]))]
         surplus = tied[np.arange(len(tied)) - np.searchsorted(rows[tied], rows[tied]) >= self.k]

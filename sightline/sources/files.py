@@ -48,7 +48,10 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, count // ENTRIES_PER_TASK + (size or 0) // BYTES_PER_TASK)
     content = F.col("content")
     return listed.repartition(tasks, "path").mapInArrow(read, "path string, content binary").select(
-        "path", media_type_of_bytes(content).alias("media_type"), F.length(content).cast("bigint").alias("byte_count"), content
+        "path",
+        media_type_of_bytes(content).alias("media_type"),
+        F.length(content).cast("bigint").alias("byte_count"),
+        content,
     )
 
 

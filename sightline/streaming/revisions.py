@@ -1,5 +1,7 @@
 """The question index, kept current from a stream of revisions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans.questions.indexing import INDEX, INDEXED_COLUMNS, merge_revisions
@@ -17,5 +19,6 @@ def index_updates_job(
     """
     store = Store(spark, output_dir)
     revisions = pace.read(spark, landing_dir, "questions").select(INDEXED_COLUMNS)
-    await_all(each_batch(revisions, lambda batch: merge_revisions(batch, store, dimension), store[INDEX].location, pace))
+    merge = partial(merge_revisions, store=store, dimension=dimension)
+    await_all(each_batch(revisions, merge, store[INDEX].location, pace))
     return result_of(store[INDEX], "id bigint, revision bigint, embedding array<float>, cell int")

@@ -29,7 +29,7 @@ def test_a_report_is_stored_under_its_name_and_takes_options(run):
 
 def test_the_purchase_job_runs_on_other_shards(run):
     store = run("purchase_propensity_job", "--training", "20160701..20161130", "--scoring", "20161201..20161231")
-    assert {suffix[:6] for suffix, in store["purchase_predictions"].read().select("table_suffix").collect()} == {"201612"}
+    assert {row.table_suffix[:6] for row in store["purchase_predictions"].read().collect()} == {"201612"}
 
 
 def test_the_latency_report_is_written_as_json(run):

@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 from sightline.operators.inference import Model
 from sightline.plans import assisted, documents, logs, shop
 from sightline.sources.store import Store
-from tests.support import is_valid_vector, plan_of, records, settings, sql, tuples, word_cosine, word_counts, write_tables
+from tests.support import (
+    is_valid_vector,
+    plan_of,
+    records,
+    settings,
+    sql,
+    tuples,
+    word_cosine,
+    word_counts,
+    write_tables,
+)
 
 PNG = b"\x89PNG\r\n\x1a\n"
 
@@ -72,7 +82,8 @@ def test_stored_vectors_are_searched_only_as_they_were_made(spark, library, tmp_
 
 
 def test_stored_vectors_find_chunks_almost_as_close_as_word_search(spark, data_dir):
-    asked = {row["query_id"]: word_counts(row["query_text"]) for row in sql(data_dir, "FROM search_queries").to_pylist()}
+    searches = sql(data_dir, "FROM search_queries").to_pylist()
+    asked = {row["query_id"]: word_counts(row["query_text"]) for row in searches}
     found = records(documents.search_stored_vectors(spark, data_dir))
     true = np.array([word_cosine(asked[hit["query_id"]], word_counts(hit["chunk_text"])) for hit in found])
     assert true.min() > 0 and np.abs(true - [hit["cosine_score"] for hit in found]).mean() < 0.05
@@ -331,8 +342,9 @@ def test_the_chat_model_sees_context_history_and_message(spark, tmp_path):
     # Made up for the test: a short chat.
     said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "Bye")]
     turns = [{"conv_id": 1, "turn": turn, "role": role, "text": text} for turn, (role, text) in enumerate(said)]
-    model = answering(lambda chat: f"{chat['context']} {len(chat['examples'])} {len(chat['history'])} {chat['message']}")
-    found = assisted.chat_reply_job(spark, write_tables(tmp_path, conversations=turns), model=model, examples=[("a", "b")])
+    model = answering(lambda c: f"{c['context']} {len(c['examples'])} {len(c['history'])} {c['message']}")
+    tables = write_tables(tmp_path, conversations=turns)
+    found = assisted.chat_reply_job(spark, tables, model=model, examples=[("a", "b")])
     assert tuples(found.select("position", "reply")) == [(2, "['Be brief.'] 2 0 Hi"), (4, "['Be brief.'] 2 2 Bye")]
 
 

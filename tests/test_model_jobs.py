@@ -82,7 +82,8 @@ def test_purchase_job_scores_like_the_likeliest_fit_and_stores_its_reports(spark
 
 def test_backtest_weights_explain_each_months_loss_like_the_likeliest_fit(spark, data_dir, tmp_path):
     report = tuples(web.purchase_backtest_job(spark, data_dir, tmp_path))
-    for (month, train_rows, eval_rows, loss, weights), first in zip(report, ("201606", "201607", "201608"), strict=True):
+    first_months = ("201606", "201607", "201608")
+    for (month, train_rows, eval_rows, loss, weights), first in zip(report, first_months, strict=True):
         training, later = (frame(data_dir, PURCHASES.format(*span)) for span in ((first, month), (month, f"{month}99")))
         later = later.assign(intercept=1)
         log_odds = np.zeros(len(later))
@@ -92,7 +93,8 @@ def test_backtest_weights_explain_each_months_loss_like_the_likeliest_fit(spark,
                 values = [None if pd.isna(value) else str(value).lower() for value in values]
             listed = {one["category"]: one["weight"] for one in entry["category_weights"]}
             log_odds += [listed.get(value, 0) for value in values] if listed else entry["weight"] * values.to_numpy()
-        assert (train_rows, eval_rows, loss) == (len(training), len(later), pytest.approx(log_loss(log_odds, later.label)))
+        assert (train_rows, eval_rows) == (len(training), len(later))
+        assert loss == pytest.approx(log_loss(log_odds, later.label))
         known, unknown = design_matrices(training, later, **PURCHASE_INPUTS)
         assert np.abs(sigmoid(log_odds) - sigmoid(unknown @ likeliest_weights(known, training.label))).mean() < 0.005
         assert load_model(Store(spark, tmp_path)[f"purchase_model_{month}"]).training_rows == train_rows
@@ -234,7 +236,8 @@ def test_seed_weights_cover_every_category_and_explain_the_games(spark, data_dir
 
 def test_the_seed_model_runs_until_its_weights_have_settled(spark, data_dir, monkeypatch):
     def seed_weights():
-        return [weight for name, _, weight, _ in tuples(tournament.seed_model_weights(spark, data_dir)) if name == "seed"]
+        listed = tuples(tournament.seed_model_weights(spark, data_dir))
+        return [weight for name, _, weight, _ in listed if name == "seed"]
 
     usual = seed_weights()
     monkeypatch.setattr("sightline.ml.linear.LBFGS_TOLERANCE", 1e-12)

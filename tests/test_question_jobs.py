@@ -224,7 +224,8 @@ def test_the_search_job_keeps_its_recall_on_vectors_without_clusters(spark, tmp_
 
 def test_a_fifth_of_a_large_clustered_index_finds_nine_in_ten(spark, tmp_path):
     asked, points = np.split(planted(6100, 50, 1)[0], [100])
-    recall = dict(questions.index_recall(spark, forum(tmp_path, points, asked)).groupBy("probe_percent").avg("recall").collect())
+    found = questions.index_recall(spark, forum(tmp_path, points, asked))
+    recall = dict(found.groupBy("probe_percent").avg("recall").collect())
     assert recall[20] >= 0.9 and recall[100] == 1
 
 
