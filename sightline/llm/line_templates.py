@@ -69,15 +69,13 @@ def drop_template_lines(
     lines = _recurring_lines(docs, tree, key, text)
     if keep_first:
         lines = lines.where(F.col("text_hash") != F.col("first.text_hash"))
-    identity, numbers, parts = (spare_name(docs, stem) for stem in ("identity", "numbers", "parts"))
+    identity, numbers = spare_name(docs, "identity"), spare_name(docs, "numbers")
     dropped = staged(lines.groupBy(F.col("identity").alias(identity)).agg(F.collect_set("line_no").alias(numbers)))
     # That table grows with the corpus, so Spark mustn't broadcast it on the strength of its compressed size.
     marked = docs.withColumn(identity, identity_of(key, text)).join(dropped.hint("shuffle_hash"), identity, "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), numbers)
-    cleaned = F.array_join(F.transform(kept, lambda number: F.get(parts, number)), "\n")
-    split = marked.withColumn(parts, F.when(F.col(numbers).isNotNull(), F.split(text_or_empty(text), "\n")))
-    changes = {text: F.coalesce(cleaned, text), "dropped_lines": F.coalesce(F.array_size(numbers), F.lit(0))}
-    return split.withColumns(changes).drop(identity, numbers, parts)
+    cleaned = F.when(F.col(numbers).isNotNull(), _without_lines(F.col(text), F.col(numbers))).otherwise(F.col(text))
+    changes = {text: cleaned, "dropped_lines": F.coalesce(F.array_size(numbers), F.lit(0))}
+    return marked.withColumns(changes).drop(identity, numbers)
 
 
 def recurring_templates(
@@ -100,6 +98,15 @@ def recurring_templates(
     return _tokenized(found).select(F.array_join(F.transform("tokens", spelled), " ").alias("template"), "documents")
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def rejoined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    # As a function's argument, the text is split once. As a column, a later filter would split it for every line.
+    return F.transform(F.array(F.split(text, "\n")), rejoined)[0]
+
+
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
     """The lines of recurring templates, each with its template's number of ``documents`` and ``first`` line."""
     lines = staged(_parsed(docs, tree, key, text))

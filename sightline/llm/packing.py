@@ -49,7 +49,8 @@ def pack_documents(
     Least squares fills sequences exactly with up to ``depth`` pieces, and what rounding leaves is packed
     greedily. Pieces that would still leave more than the share ``most_padding`` empty are cut once more, so only
     one sequence has more padding; 1 turns that off. Without ``pad_powers_of_two``, a sequence whose length is a
-    power of two stays that short.
+    power of two stays that short. Planning takes a second for a window of 1,024 and grows with its cube, so
+    windows of 4,096 and more call for a depth of 2.
 
     An empty text is a document of one id, and a repeated row is packed again. Pieces of equal length are taken
     in the order of the input, so a shuffled input stays shuffled.

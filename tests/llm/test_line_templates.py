@@ -90,6 +90,12 @@ def test_the_sample_equals_a_plain_version_without_python_in_any_plan(spark, dat
     assert plans and not re.search("Python|Pandas|Arrow|RDD", "".join([*plans, plan_of(cleaned)]))
 
 
+def test_a_text_of_very_many_lines_is_cleaned_in_linear_time(spark):
+    rows = [(1, "Buy now"), (9, "Buy now\nown words\n" * 100_000)]
+    cleaned = drop_template_lines(documents(spark, rows), TemplateTree(min_documents=2)).where("text != ''")
+    assert tuples(cleaned.select("doc_id", "text", "dropped_lines")) == [(9, "own words\n" * 100_000, 100_000)]
+
+
 def test_odd_rows_pass_unchanged(odd_docs, no_docs):
     cleaned = drop_template_lines(odd_docs, TemplateTree(min_documents=2))
     assert cleaned.columns == odd_docs.columns

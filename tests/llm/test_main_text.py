@@ -77,6 +77,7 @@ def test_odd_pages(spark, tree):
     pages = local_table(spark, rows, "page_id int, html string").selectExpr("*", "1 AS text", "2 AS _blocks")
     expected = [(1, "", 2), (2, "", 2), (4, "Hi", 2), (4, "Hi", 2), (None, "\n".join([A] * 5000), 2)]
     assert tuples(extract_main_text(pages, tree).drop("html")) == expected
+    assert extract_main_text(pages, tree).where("text = 'Hi'").count() == 2
     assert extract_main_text(pages.limit(0), tree).isEmpty()
 
 
