@@ -252,10 +252,8 @@ def _examples(rows: DataFrame, encoding: Encoding, label: Column, weight: Column
 
 
 def _dense_vector(numbers: list[str], encoding: Encoding) -> Column:
-    slots = f"array({', '.join(map(str, range(encoding.slot_count)))})::array<int>"
-    flags = f"transform({slots}, slot -> double(array_contains(active_slots, slot)))"
-    # Spark would copy the lookups into the loop over the slots if that were the only use of their result.
-    return array_to_vector(F.expr(f"if(size(active_slots) >= 0, array({', '.join(numbers)}) || {flags}, null)"))
+    flags = (f"double(array_contains(active_slots, {slot}))" for slot in range(encoding.slot_count))
+    return array_to_vector(F.expr(f"array({', '.join([*numbers, *flags])})"))
 
 
 def _sparse_vector(numbers: list[str], encoding: Encoding) -> Column:

@@ -72,9 +72,10 @@ def question_search_job(
     """Export the vectors of well-rated questions, index the export, and answer each search with titles."""
     store = Store(spark, output_dir)
     exported = export_vectors(well_rated_questions(spark, data_dir, "embedding"), store, dimension)
+    searches = vector_searches(spark, data_dir, dimension)
     with cached(exported):
-        index = store_index(exported, store, dimension)
-    hits = index.search(vector_searches(spark, data_dir, dimension), NEIGHBORS)
+        VectorIndex.build(exported, dimension).calibrated(searches, NEIGHBORS).save(store[INDEX])
+    hits = VectorIndex.open(store[INDEX]).search(searches, NEIGHBORS)
     return store["search_results"].replace(with_titles(hits, data_dir))
 
 

@@ -45,12 +45,16 @@ def default_cell_count(vector_count: int) -> int:
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """The indexed rows with their ``cell``, each cell's centre and size, and the metric that searches use."""
+    """The indexed rows with their ``cell``, each cell's centre and size, and the metric that searches use.
+
+    ``budget`` is a ``k`` and the share of the vectors that ``calibrated`` found a search for that many must read.
+    """
 
     vectors: DataFrame
     centres: np.ndarray
     cell_sizes: np.ndarray
     metric: str
+    budget: Sequence[float] = (0, 1.0)
 
     @classmethod
     def build(
@@ -70,8 +74,8 @@ class VectorIndex:
         """The index as last saved or merged, from its location alone. No vector is read for that."""
         vectors, stored = table.snapshot()
         content = Location(table.spark, table.path(stored["centres"])).read()
-        centres = to_matrix(pq.read_table(pa.BufferReader(content))["centre"])
-        return cls(vectors, centres.reshape(-1, stored["dimension"]), np.int64(stored["sizes"]), stored["metric"])
+        centres = to_matrix(pq.read_table(pa.BufferReader(content))["centre"]).reshape(-1, stored["dimension"])
+        return cls(vectors, centres, np.int64(stored["sizes"]), stored["metric"], stored["budget"])
 
     @property
     def dimension(self) -> int:
@@ -90,13 +94,17 @@ class VectorIndex:
         """The same index with its cells assigned once, for searching it without storing it by name."""
         return replace(self, vectors=materialize(self.vectors))
 
+    def calibrated(self, queries: Side, k: int, recall: float = RECALL) -> "VectorIndex":
+        """The same index with a search budget measured on these queries, which later batches like them reuse."""
+        return replace(self, budget=(k, self.candidates_for_recall(queries, k, recall) / max(1, self.size)))
+
     def save(self, table: StoredTable, properties: dict | None = None) -> None:
-        """Replace a stored index: the vectors by cell, the centres, sizes, dimension, metric and any ``properties``."""
+        """Replace a stored index: the vectors by cell, all that describes them, and any ``properties``."""
         name, content = f"centres-{uuid.uuid4().hex}.parquet", pa.BufferOutputStream()
         cells = np.arange(len(self.centres), dtype=np.int32)
         pq.write_table(pa.table({CELL: cells, "centre": from_matrix(self.centres)}), content)
         Location(table.spark, table.path(name)).publish(content.getvalue().to_pybytes())
-        layout = {"centres": name, "dimension": self.dimension, "metric": self.metric}
+        layout = {"centres": name, "dimension": self.dimension, "metric": self.metric, "budget": self.budget}
         sizes = dict.fromkeys(["sizes", "built_sizes"], self.cell_sizes.tolist())
         table.replace(self.vectors, (properties or {}) | layout | sizes, cluster_by=[CELL])
 
@@ -105,12 +113,13 @@ class VectorIndex:
     ) -> DataFrame:
         """About the ``k`` best rows for each valid query, with their true scores.
 
-        A query reads its most promising cells until it has seen ``candidates`` vectors. By default that number
-        is measured on these queries by ``candidates_for_recall``; measure it once to serve many like batches.
-        With the index's size as ``candidates`` the search is exact.
+        A query reads its most promising cells until it has seen ``candidates`` vectors. By default that is the
+        index's budget, or without one for so high a ``k``, a number measured on these queries. With the index's
+        size as ``candidates`` the search is exact.
         """
         if candidates is None:
-            candidates = F.lit(self.candidates_for_recall(queries, k))
+            greatest_k, share = self.budget
+            candidates = F.lit(share * self.size if k <= greatest_k else self.candidates_for_recall(queries, k))
         routed = self.route(queries, F.greatest(candidates, F.lit(k)))
         return nearest_vectors(routed, self.items(payload), k, self.metric, by_cell=True)
 
