@@ -3,13 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.names import spare_name
 from sightline.functions.ranges import bounds_of, runs
 from sightline.llm.arrays import utf8_bytes
-from sightline.llm.frames import on_all_cores, text_or_empty
+from sightline.llm.frames import on_all_cores, staged, text_or_empty
 from sightline.llm.noisy_or import NoisyOrModel, Sentences, fit_noisy_or, noisy_or
 from sightline.session import run_together
 from sightline.sources.scratch import materialize
@@ -49,13 +49,10 @@ def train_toxicity_model(
     clean, toxic = (known.where(F.col("toxic") == side).orderBy(draw).limit(sample_documents) for side in (False, True))
     size = F.octet_length("text")
     drawn = texts.where(size.between(1, sample_bytes // 8)).join(F.broadcast(clean.union(toxic)), "doc_id")
-    once = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    fitting = once.withColumn("bytes", F.sum(size).over(Window.partitionBy("toxic").orderBy(draw)))
-    sample, totals = run_together(
-        docs.sparkSession,
-        fitting.where(F.col("bytes") <= sample_bytes).toArrow,
-        known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first,
-    )
+    once = staged(drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).withColumn("size", size))
+    fitting = once.where(_within_bytes(once, sample_bytes))
+    class_sizes = known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic"))
+    sample, totals = run_together(docs.sparkSession, fitting.toArrow, class_sizes.first)
     sample = sample.sort_by("doc_id")
     positive = sample["toxic"].to_numpy()
     if positive.all() or not positive.any():
@@ -65,7 +62,9 @@ def train_toxicity_model(
     return fit_noisy_or(sample["text"].combine_chunks(), positive, importance, penalty)
 
 
-def score_toxicity(docs: DataFrame, model: NoisyOrModel, threshold: float = THRESHOLD, *, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: NoisyOrModel, threshold: float = THRESHOLD, *, text: str = "text"
+) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and ``offending_sentences``.
 
     Those are listed in order, each with its ``start``, its excluded ``end`` in code points and its own ``score``:
@@ -88,6 +87,17 @@ def drop_toxic(docs: DataFrame, model: NoisyOrModel, threshold: float = THRESHOL
     return on_all_cores(docs).where(_verdict(text_or_empty(text), model, threshold)["score"] < threshold)
 
 
+def _within_bytes(drawn: DataFrame, most: int) -> Column:
+    """Whether a drawn document is among the first of its class, by the hash of their ids, that fit the size."""
+    listed = drawn.select("toxic", "size", F.xxhash64("doc_id").alias("draw")).toArrow().sort_by("draw")
+    fits = F.lit(False)
+    for side in (False, True):
+        own = listed.filter(pc.field("toxic") == side)
+        if count := np.count_nonzero(np.cumsum(own["size"].to_numpy()) <= most):
+            fits |= (F.col("toxic") == side) & (F.xxhash64("doc_id") <= own["draw"][count - 1].as_py())
+    return fits
+
+
 def _verdict(text: Column, model: NoisyOrModel, threshold: float) -> Column:
     @F.arrow_udf(VERDICT)
     def judged(texts: pa.Array) -> pa.Array:
