@@ -1,7 +1,7 @@
 """A web page as a flat list of text blocks."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -47,10 +47,16 @@ ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # What the markup says about a block. BESIDE_CONTENT means that the page marks other text as its content.
 FURNITURE, BESIDE_CONTENT, UNMARKED, IN_MAIN, IN_ARTICLE = range(-2, 3)
 LEAST_SHARE_OF_MARKED_WORDS = 0.25
+# Bare text in a box may be a paragraph of the box around it, so that one gets this much of the credit too.
+OUTER_CREDIT = 0.7
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags. ``heading`` runs from 0 for none up to 6 for the headline."""
+    """Text between two block-level tags.
+
+    ``heading`` runs from 0 for none up to 6 for the headline. ``company`` is the number of unlinked words in the
+    run of paragraphs that the block stands among, as a share of the page's longest run.
+    """
 
     text: str
     words: int
@@ -58,12 +64,14 @@ class Block(NamedTuple):
     heading: int
     paragraph: int
     standing: int
+    company: float = 0.0
 
 
 class _Scope(NamedTuple):
     """An open element with what it inherits. ``framing`` is furniture that may yet prove to wrap the content."""
 
     tag: str = ""
+    box: int = 0
     unseen: bool = False
     linked: bool = False
     furniture: bool = False
@@ -80,7 +88,35 @@ def text_blocks(html: str) -> list[Block]:
     reader.close()
     reader.end_block()
     best = _standing_of_content([block for block in reader.blocks if block.standing != FURNITURE])
-    return [b._replace(standing=BESIDE_CONTENT) if UNMARKED <= b.standing < best else b for b in reader.blocks]
+    return [
+        block._replace(standing=BESIDE_CONTENT if UNMARKED <= block.standing < best else block.standing, company=share)
+        for block, share in zip(reader.blocks, _company(reader.blocks, reader.boxes, reader.outer_boxes), strict=True)
+    ]
+
+
+def _is_headline(block: Block) -> bool:
+    return block.heading == HEADINGS["h1"] and not block.link_density
+
+
+def _company(blocks: list[Block], boxes: list[int], outer_boxes: list[int]) -> list[float]:
+    """``boxes`` numbers each block's element, and ``outer_boxes`` each element's parent, which comes before it."""
+    words, headlined = Counter(), set()
+    for block, box in zip(blocks, boxes, strict=True):
+        if block.standing != FURNITURE:
+            unlinked = block.words * (1 - block.link_density)
+            words[box] += unlinked
+            words[outer_boxes[box]] += unlinked * (1 if block.paragraph or block.heading else OUTER_CREDIT)
+            if _is_headline(block):
+                headlined.add(outer_boxes[box])
+    # Paragraphs may also be grouped into sections. What lies beside a box's largest section speaks for that box.
+    sections = defaultdict(list)
+    for box in {outer_boxes[box] for block, box in zip(blocks, boxes, strict=True) if block.paragraph}:
+        sections[outer_boxes[box]].append(words[box])
+    words.update({box: sum(sizes) - max(sizes) for box, sizes in sections.items()})
+    most, shares = max([1, *words.values()]), [0.0] * len(outer_boxes)
+    for box, outer in enumerate(outer_boxes):
+        shares[box] = 1.0 if box in headlined else max(words[box] / most, shares[outer])
+    return [shares[box] for box in boxes]
 
 
 def _standing_of_content(blocks: list[Block]) -> int:
@@ -88,7 +124,7 @@ def _standing_of_content(blocks: list[Block]) -> int:
     words = Counter()
     for block in blocks:
         words[block.standing] += block.words * (1 - block.link_density)
-    headlined = (block.standing for block in blocks if block.heading == HEADINGS["h1"] and not block.link_density)
+    headlined = (block.standing for block in blocks if _is_headline(block))
     substantial = (standing for standing in words if words[standing] > LEAST_SHARE_OF_MARKED_WORDS * words.total())
     return max([UNMARKED, *headlined, *substantial])
 
@@ -97,6 +133,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.boxes, self.outer_boxes = [], [0]
         self._scopes, self._open = [_Scope()], Counter()
         self._parts, self._linked_parts, self._first_scope = [], [], None
         self._after_break = False
@@ -112,7 +149,9 @@ class _BlockReader(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         if tag not in VOID:
-            self._scopes.append(_opened(self._scopes[-1], tag, dict(attrs)))
+            outer = self._scopes[-1]
+            self._scopes.append(_opened(outer, tag, dict(attrs), len(self.outer_boxes)))
+            self.outer_boxes.append(outer.box)
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -143,6 +182,7 @@ class _BlockReader(HTMLParser):
             # Scripts without spaces have about a word per dozen bytes.
             count = len(words) if text.isascii() else max(len(words), len(text.encode()) // 12)
             self.blocks.append(Block(text, count, linked, scope.heading, int(scope.paragraph), standing))
+            self.boxes.append(scope.box)
         self._parts, self._linked_parts, self._first_scope = [], [], None
 
     def _breaks_block(self, tag: str) -> bool:
@@ -161,7 +201,7 @@ class _BlockReader(HTMLParser):
             self._open[self._scopes.pop().tag] -= 1
 
 
-def _opened(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
+def _opened(outer: _Scope, tag: str, attributes: dict[str, str | None], box: int) -> _Scope:
     names = set()
     if attributes and tag not in INLINE and tag not in ("html", "body"):
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
@@ -174,6 +214,7 @@ def _opened(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scop
     named_furniture = tag not in HEADINGS and bool(names & FURNITURE_WORDS)
     return _Scope(
         tag,
+        box=outer.box if tag in INLINE else box,
         unseen=outer.unseen or tag in UNSEEN or (hidden and tag not in ("html", "body")),
         linked=outer.linked or (tag == "a" and "href" in attributes),
         furniture=not is_main and (outer.furniture or tag in FURNITURE_TAGS or named_furniture),

@@ -1,18 +1,20 @@
 """The small labelled table that the default main-text tree learns from.
 
-Made-up articles are set into common page layouts, so every page's main text is known. Most pages come a second
-time without semantic tags and classes, which teaches the tree to fall back on word counts and link densities.
+Made-up articles are set into common page layouts, so every page's main text is known. Most pages also come
+without semantic tags and classes, which teaches the tree to fall back on word counts and link densities.
 """
 
+import random
 import re
 from collections.abc import Iterator
-from itertools import cycle, islice, product, starmap
+from itertools import chain, cycle, islice, product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.session import local_table
 
 # Only the size of a text matters to the tree. In the layouts, [n] stands for n words and [n>] for a link of n words.
+# {sections} is the article with every two blocks in a box of their own.
 LAYOUTS = (
     """<header><a href="/">[2]</a><p>[6]</p></header><nav><ul><li>[1>]<li>[1>]<li>[2>]<li>[1>]</ul></nav>
     <main><article>{article}</article><aside><h3>[2]</h3><p>[34]</p><ul><li>[7>]<li>[9>]</ul></aside></main>
@@ -33,6 +35,12 @@ LAYOUTS = (
     """<div class="navbar">[1>] [1>]</div><div class="promo">[15] [3>]</div><div id="main"><div>[1>] [2>]</div>
     <div class="story">{article}</div><div>[2>] [2>]</div><h2>[2]</h2><div><h3>[7>]</h3><p>[24]</p></div>
     <div><h3>[5>]</h3><p>[19]</p></div></div><footer><ul><li>[1>]<li>[2>]</ul><div>[21]</div></footer>""",
+    """<div>[1>] [2>] [1>]</div><p>[3]</p><ul><li>[1>]<li>[2>]</ul>{article}<p>[2>] [1>]</p><p>[4]</p><div>[2>]</div>
+    <h4>[2]</h4><div>[5>]</div><div>[7]</div>""",
+    """<nav>[1>] [1>]</nav><div>[3]</div><div>[2>] [1>]</div><article>{sections}</article><div>[1>] [2>]</div>
+    <footer><div>[6]</div><div>[1>] [1>]</div></footer>""",
+    """<div class="notice"><p>[20] [1>]</p></div><article>{article}</article><section class="comments">
+    <div><p>[28]</p></div><div><p>[14]</p></div><div><p>[33]</p></div></section><footer><p>[13]</p></footer>""",
     "{article}",
 )
 
@@ -53,6 +61,8 @@ ARTICLES = (
     "h2:6 p:28 li:5 li:9 li:3 p:41 blockquote:22 h3:2 pre:14 p:33+9",
     "p:57 p:2 p:6 p:240 p:19 p:7+4 p:2",
     "h1:7 div:64 div:38+2 div:91 div:45",
+    "p:38 p:66 p:29",
+    "p:24 p:31+2 p:105 p:18 p:44",
     "h1:2 p:4 p:15 p:11 p:26 p:1",
 )
 # Articles that nothing but markup reveals.
@@ -66,6 +76,9 @@ SLIGHT_ARTICLES = (
     "div:25",
 )
 
+# Word counts vary up to twofold from page to page, so none can be learned by heart. Bare pages come this often.
+VARIANTS = 2
+
 SEMANTIC_TAG = re.compile(r"(</?)(?:article|aside|footer|form|header|main|nav|section)\b")
 NAMING_ATTRIBUTE = re.compile(r' (?:class|id|role)="[^"]*"')
 
@@ -76,30 +89,34 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
 
 
 def _pages() -> Iterator[tuple[str, str]]:
-    for html, main_text in starmap(_page, product(LAYOUTS, ARTICLES)):
-        yield html, main_text
+    draw = random.Random(0)
+    for layout, outline in product(LAYOUTS, ARTICLES * VARIANTS):
+        html, main_text = _page(layout, outline, draw)
         yield NAMING_ATTRIBUTE.sub("", SEMANTIC_TAG.sub(r"\1div", html)), main_text
-    yield from starmap(_page, product(DECOY_LAYOUTS, ARTICLES + SLIGHT_ARTICLES))
+    for layout, outline in chain(product(LAYOUTS, ARTICLES), product(DECOY_LAYOUTS, ARTICLES + SLIGHT_ARTICLES)):
+        yield _page(layout, outline, draw)
+
 
+def _page(layout: str, outline: str, draw: random.Random) -> tuple[str, str]:
+    def furniture(placeholder: re.Match) -> str:
+        words = _words("page furniture", int(placeholder[1]) * 2 ** draw.uniform(-1, 1))
+        return f'<a href="/">{words}</a>' if placeholder[2] else words
 
-def _page(layout: str, outline: str) -> tuple[str, str]:
-    (article, main_text), (decoy, _) = _article(outline, "the story itself"), _article(outline, "something else")
-    return re.sub(r"\[(\d+)(>?)\]", _furniture, layout).format(article=article, decoy=decoy), main_text
+    (blocks, main_text), (decoy, _) = (_article(outline, phrase, draw) for phrase in ("the story", "something else"))
+    sections = (f"<section>{''.join(blocks[start : start + 2])}</section>" for start in range(0, len(blocks), 2))
+    parts = {"article": "".join(blocks), "sections": "".join(sections), "decoy": "".join(decoy)}
+    return re.sub(r"\[(\d+)(>?)\]", furniture, layout).format(**parts), main_text
 
 
-def _article(outline: str, phrase: str) -> tuple[str, str]:
+def _article(outline: str, phrase: str, draw: random.Random) -> tuple[list[str], str]:
     markup, lines = [], []
     for tag, plain, linked in re.findall(r"(\w+):(\d+)\+?(\d*)", outline):
-        start, link = (_words(phrase, int(count or 0)) for count in (plain, linked))
+        scale = 2 ** draw.uniform(-1, 1)
+        start, link = (_words(phrase, scale * int(count or 0)) for count in (plain, linked))
         markup.append(f'<{tag}>{start} <a href="/">{link}</a></{tag}>')
         lines.append(f"{start} {link}".strip())
-    return "".join(markup), "\n".join(lines)
-
-
-def _furniture(placeholder: re.Match) -> str:
-    words = _words("page furniture", int(placeholder[1]))
-    return f'<a href="/">{words}</a>' if placeholder[2] else words
+    return markup, "\n".join(lines)
 
 
-def _words(phrase: str, count: int) -> str:
-    return " ".join(islice(cycle(phrase.split()), count))
+def _words(phrase: str, count: float) -> str:
+    return " ".join(islice(cycle(phrase.split()), round(count)))

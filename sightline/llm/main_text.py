@@ -18,7 +18,7 @@ from sightline.functions.names import spare_name
 from sightline.functions.ranges import runs
 from sightline.llm.arrays import utf8_bytes
 from sightline.llm.frames import on_all_cores, text_or_empty
-from sightline.llm.html_blocks import UNMARKED, Block, text_blocks
+from sightline.llm.html_blocks import Block, text_blocks
 from sightline.session import cached, run_together
 
 BYTES_PER_STEP = 2**20
@@ -40,11 +40,11 @@ class Split(NamedTuple):
     above: "Split | bool"
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 6, least_blocks: int = 5) -> Split | bool:
+def train_block_tree(labelled: DataFrame, max_depth: int = 5, least_blocks: int = 20) -> Split | bool:
     """Learn from rows of ``html`` and ``main_text``: a block is main text if it is a line of that.
 
-    A short block means something else within marked content than outside it. So the root always asks which is
-    the case, and a branch is learned for each answer that the table has examples of.
+    Word counts mean something else where the markup speaks against a block, says nothing or speaks for it. So the
+    top of the tree always asks which is the case, and a branch is learned for each that the table has examples of.
     """
     pages = labelled.select(_blocks(text_or_empty("html")).alias("blocks"), text_or_empty("main_text").alias("wanted"))
 
@@ -52,21 +52,24 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 6, least_blocks: int
         values = F.array(*(_feature(F.col("blocks"), position, *feature) for feature in FEATURES))
         return block.withField("values", values)
 
-    def branch(rows: DataFrame) -> list[Split | bool]:
+    def branch(side: int) -> list[tuple[int, Split | bool]]:
+        rows = examples.where(F.signum("standing") == side)
         learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=least_blocks, maxBins=128, seed=0)
-        return [] if rows.isEmpty() else [_from_mllib(learner.fit(rows)._call_java("rootNode"))]
+        return [] if rows.isEmpty() else [(side, _from_mllib(learner.fit(rows)._call_java("rootNode")))]
 
     examples = pages.coalesce(1).select("wanted", F.inline(F.transform("blocks", example))).select(
         array_to_vector(F.col("values")).alias("features"),
         F.array_contains(F.split("wanted", "\n"), F.col("text")).cast("double").alias("label"),
-        (F.col("standing") > UNMARKED).alias("marked"),
+        "standing",
     )
     with cached(examples):
-        sides = (partial(branch, examples.where(F.col("marked") == marked)) for marked in (False, True))
-        branches = sum(run_together(labelled.sparkSession, *sides), [])
+        branches = sum(run_together(labelled.sparkSession, *(partial(branch, side) for side in (1, 0, -1))), [])
     if not branches:
         raise ValueError("the labelled pages hold no text to learn from")
-    return Split("standing", 0, UNMARKED, *branches) if len(branches) == 2 else branches[0]
+    (_, tree), *lower = branches
+    for side, learned in lower:
+        tree = Split("standing", 0, side, learned, tree)
+    return tree
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool, *, html: str = "html") -> DataFrame:

@@ -1,14 +1,17 @@
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sightline.llm.html_blocks import text_blocks
 from sightline.llm.labelled_pages import labelled_pages
 from sightline.llm.main_text import Split, extract_main_text, train_block_tree
 from sightline.llm.queries import page_texts
+from sightline.llm.tables import read_corpus_table
 from sightline.session import local_table
 from tests.llm.corpus import prose
 from tests.support import plan_of, sql, tuples
@@ -23,6 +26,10 @@ PAGES = {
     <p>{B} <a href="/x">more</a><form><p>{OTHER}</p><button>Send</button></form><div class="comments"><p>{OTHER}</div>
     </article><aside><article><p>{OTHER}</article></aside><footer>{OTHER}""": ["Title", A, "Yes.", f"{B} more"],
     f"<div><ul>{LINKS}</ul></div><div><p>{A}</p><p>{B}</p><p>{C}</p></div><div><ul>{LINKS}</ul>© 2020</div>": [A, B, C],
+    f"""<div class="x1">{OTHER}</div><ul>{LINKS}</ul><div class="x2"><h1>Title</h1><p>{A}<p>No.<ul><li>one<li>two</ul>
+    <p>{B}<p>{C}</div><div class="x3"><div><p>{OTHER}</div><div><p>{OTHER}</div></div><div>© 2020</div>""": [
+        "Title", A, "No.", "one", "two", B, C
+    ],
     f"<form><div>{OTHER}</div><main><h2>Short</h2><p>{A}</p><p hidden>{OTHER}</p></main></form>": ["Short", A],
     f"<nav>{OTHER}</nav><script>document.write('<p>{A}</p>')</script>": [],
 }
@@ -66,7 +73,7 @@ def test_unseen_layouts(spark, tree):
 
 def test_a_tree_can_learn_from_neighbours_alone(spark):
     page = '<p><a href="/">x</a><p>{0} a<p>{0} b<p>{0} c<p>{0} d'
-    labelled = local_table(spark, [(page.format(n), f"{n} a") for n in range(5)], "html string, main_text string")
+    labelled = local_table(spark, [(page.format(n), f"{n} a") for n in range(30)], "html string, main_text string")
     assert train_block_tree(labelled) == Split("link_density", -1, 0.5, False, True)
     with pytest.raises(ValueError, match="no text"):
         train_block_tree(labelled.limit(0))
@@ -81,10 +88,23 @@ def test_odd_pages(spark, tree):
     assert extract_main_text(pages.limit(0), tree).isEmpty()
 
 
-def test_sample_pages_give_their_articles(spark, data_dir):
-    expected = []
+@pytest.fixture(scope="module")
+def articles(data_dir):
+    rows = []
     for page in sql(data_dir, "FROM pages ORDER BY page_id").to_pylist():
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
-        expected.append((page["page_id"], page["url"], text, len(text)))
-    assert tuples(page_texts(spark, data_dir)) == expected
+        rows.append((page["page_id"], page["url"], text, len(text)))
+    return rows
+
+
+def test_sample_pages_give_their_articles(spark, data_dir, articles):
+    assert tuples(page_texts(spark, data_dir)) == articles
+
+
+def test_held_out_accuracy_without_any_telling_markup(spark, data_dir, tree, articles):
+    boxes = F.regexp_replace("html", r'(</?)(?:article|nav|footer|div class="\w+")>', "$1div>")
+    found = extract_main_text(read_corpus_table(spark, data_dir, "pages").withColumn("html", boxes), tree)
+    extracted = Counter((key, word) for key, text in tuples(found.select("page_id", "text")) for word in text.split())
+    wanted = Counter((key, word) for key, _, text, _ in articles for word in text.split())
+    assert (extracted & wanted).total() > 0.98 * max(extracted.total(), wanted.total())
