@@ -39,8 +39,8 @@ def train_toxicity_model(
     ``sample_documents`` with ``sample_bytes`` in all, and none above an eighth of that. Each is weighted by how
     many labelled documents it stands for, so the scores keep the corpus's rate of toxicity.
 
-    Null ids and labels are skipped. An id counts once, as toxic if any of its labels says so. Without an example
-    of each class there is nothing to tell apart, and the model scores every text 0.
+    Null ids and labels are skipped. An id counts once, as toxic if any of its labels says so, and so do copies
+    of a text. Without an example of each class there is nothing to tell apart, and the model scores every text 0.
     """
     texts = docs.select(key, text_or_empty(text)).toDF("doc_id", "text")
     known = labels.select(key, F.col(label).cast("boolean")).toDF("doc_id", "toxic").dropna()
@@ -53,7 +53,8 @@ def train_toxicity_model(
     fitting = once.where(_within_bytes(once, sample_bytes))
     class_sizes = known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic"))
     sample, totals = run_together(docs.sparkSession, fitting.toArrow, class_sizes.first)
-    sample = sample.sort_by("doc_id")
+    # Otherwise every word of a much-copied text would look like strong evidence.
+    sample = sample.group_by(["text", "toxic"]).aggregate([("doc_id", "min")]).sort_by("doc_id_min")
     positive = sample["toxic"].to_numpy()
     if positive.all() or not positive.any():
         return NoisyOrModel(-np.inf, {})

@@ -46,6 +46,13 @@ def test_document_labels_suffice_to_locate_an_insult_deep_in_a_long_text(spark,
     assert toxic["text"][found["start"] : found["end"]] == "Such a wyxxle. "
 
 
+def test_a_flood_of_one_toxic_text_taints_none_of_its_other_words(spark, labelled):
+    harmless = "Quartz vexing jumbo fjords sphinx glyphs."
+    copies = documents(spark, [(n, f"{harmless} {INSULTS[0]}") for n in range(1000, 1150)])
+    model = train_toxicity_model(labelled[0].union(copies), labelled[1].union(copies.selectExpr("doc_id", "true")))
+    assert score_toxicity(documents(spark, [(1, harmless)]), model).first().score < 0.01
+
+
 def test_the_sample_is_bounded_and_independent_of_partitioning(labelled, monkeypatch):
     docs, labels = labelled
     monkeypatch.setattr(toxicity, "fit_noisy_or", lambda texts, positive, weights, _: (texts, positive, weights))
