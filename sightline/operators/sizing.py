@@ -30,8 +30,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, counted and measured as decoded values, are within the broadcast limits."""
-    count, size = rows.selectExpr("count(*)", f"sum({' + '.join(map(_bytes_of, rows.schema))})").first()
+    """Whether the rows of small files, counted and measured as decoded values, are within the broadcast limits."""
+    count, size = rows.coalesce(1).selectExpr("count(*)", f"sum({' + '.join(map(_bytes_of, rows.schema))})").first()
     return count <= _limit(rows, BROADCAST_ROWS) and (size or 0) <= _limit(rows, BROADCAST_BYTES)
 
 
