@@ -114,6 +114,14 @@ class Classifier:
         is_positive, chance = F.col(self.label) == self.classes[1], spare_name(rows, "probability")
         return classification_metrics(self._with_probability(rows, chance), is_positive, F.col(chance))
 
+    def log_loss(self, rows: DataFrame) -> DataFrame:
+        """One row of ``scored_rows`` and their ``log_loss``. It comes from the log-odds, so no miss is capped."""
+        name = spare_name(rows, "log_odds")
+        against = F.when(F.col(self.label) == self.classes[1], -F.col(name)).otherwise(F.col(name))
+        loss = F.greatest(against, F.lit(0)) + F.log1p(F.exp(-F.abs(against)))
+        scored = self.weights.with_sum(rows.where(F.col(self.label).isNotNull()), name)
+        return scored.agg(F.count("*").alias("scored_rows"), F.avg(loss).alias("log_loss"))
+
     def _with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         return self.weights.with_sum(rows, name).withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 

@@ -41,7 +41,7 @@ def purchase_backtest_job(
             raise ValueError(f"in the {training_months} months before {month}, {problem}") from problem
         model = publish_model(fitted, store[f"{MODEL_NAME}_{month}"])
         weights = model.weights.nested_table(spark).coalesce(1).agg(F.sort_array(F.collect_list(F.struct("*"))))
-        return model.evaluate(shards_of(month)).select(
+        return model.log_loss(shards_of(month)).select(
             F.lit(month).alias("month"),
             F.lit(model.training_rows).cast("bigint").alias("train_rows"),
             F.col("scored_rows").alias("eval_rows"),

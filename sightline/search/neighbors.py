@@ -35,7 +35,7 @@ def nearest_neighbors(
     return _search(index, asking, k, index.candidates_for_recall(asking, k, recall, TRIAL_QUERIES), payload)
 
 
-def vote_by_neighbors(rows: DataFrame, label: str, dimension: int, k: int, agreement: float = 0.96) -> DataFrame:
+def vote_by_neighbors(rows: DataFrame, label: str, dimension: int, k: int, agreement: float = 0.98) -> DataFrame:
     """For each ``id`` with a null label, ``predicted_<label>``: the commonest among its ``k`` nearest labelled rows.
 
     About the share ``agreement`` of the predictions equals that of an exact search. A tied vote goes to the

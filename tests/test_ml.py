@@ -60,6 +60,13 @@ def test_a_prediction_overwrites_no_column(spark):
     assert model.evaluate(table).first().scored_rows == 40
 
 
+def test_log_loss_counts_a_wild_miss_in_full(spark):
+    model = train_classifier(spark.range(40).selectExpr("id AS x", "id % 4 = 0 OR id > 30 AS label"), "label", ["x"])
+    wild = local_table(spark, [(100_000, False), (1, None)], "x bigint, label boolean")
+    log_odds = model.weights.intercept + 100_000 * model.weights.numeric["x"]
+    assert tuples(model.log_loss(wild)) == [(1, pytest.approx(log_odds))]
+
+
 def test_a_fit_that_has_not_settled_says_so(spark, caplog):
     table = spark.range(3000).selectExpr("string(id % 300) AS name", "hash(id) % 300 > id % 300 AS label")
     train_classifier(table, "label", ["name"], max_iterations=2)
