@@ -19,10 +19,6 @@ from sightline.llm.arrays import strings_of, utf8_bytes
 STEM_LENGTHS = (7, 6, 5, 4)
 SENTENCE_ENDS = b".!?"
 
-# A term may get a weight if this many positive documents hold it, at this many times the rate of negative ones.
-LEAST_DOCUMENTS = 2
-LEAST_RATE_RATIO = 3
-
 # The descent starts as if this share of documents were positive, with this weight on terms beyond chance.
 START_RATE = 0.1
 TRUSTED_START = 3.0
@@ -69,32 +65,57 @@ def noisy_or(log_odds: np.ndarray, owners: np.ndarray, documents: int) -> np.nda
     return 0.0 - np.expm1(-np.bincount(owners, np.logaddexp(0, log_odds), documents))
 
 
-def fit_noisy_or(texts: pa.Array, positive: np.ndarray, importance: np.ndarray, penalty: float) -> NoisyOrModel:
-    """Minimise the documents' log loss, each times its ``importance``, plus a ``penalty`` on the weights.
+def term_counts(texts: pa.Array, positive: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each ``term``, its ``kind`` (0 for a word) and how many positive and negative texts hold it."""
+    words, rows = split_words(texts)
+    documents, held_words = _distinct_pairs(rows, words.indices.to_numpy())
+    for kind, terms in enumerate(_terms(words.dictionary)):
+        coded = terms.dictionary_encode(null_encoding="encode")
+        holders, held = _distinct_pairs(documents, coded.indices.to_numpy()[held_words])
+        sides = positive[holders], ~positive[holders]
+        hits, misses = (np.bincount(held[side], minlength=len(coded.dictionary)) for side in sides)
+        counts = {"term": coded.dictionary, "kind": np.full(len(hits), kind), "hits": hits, "misses": misses}
+        yield pa.record_batch(counts).drop_null()
 
-    A term's penalty falls with the evidence for it. Chance words thus can't explain what real ones can, while an
-    insult keeps its weight even if every document that holds it also holds another.
-    """
-    sentences = Sentences.of(texts)
-    words, rows = split_words(sentences.texts)
-    terms, evidence = _promising_terms(words, sentences.owners[rows], positive)
-    penalties = penalty * np.exp(np.minimum(np.log1p(len(words.dictionary)) - evidence, 0))
+
+def term_occurrences(texts: pa.Array, terms: pa.Array) -> dict[str, pa.Array]:
+    """Each text's ``sentence_count``, and for each use of a known term, its place in ``sentences`` and ``terms``."""
+    sentences, owners = Sentences.of(texts)
+    words, rows = split_words(sentences)
     matches = _first_matches(words.dictionary, terms)[words.indices.to_numpy()]
-    entry_terms = matches[matches < len(terms)]
-    # Sentences without such a term all score alike, so each document's are merged into one row.
-    marked, entry_rows = np.unique(rows[matches < len(terms)], return_inverse=True)
-    plain = np.bincount(np.delete(sentences.owners, marked), minlength=len(texts))
-    owners, copies = np.append(sentences.owners[marked], np.arange(len(texts))), np.append(np.ones(len(marked)), plain)
+    rows, matches = rows[matches < len(terms)], matches[matches < len(terms)]
+    first_sentences = np.searchsorted(owners, np.arange(len(texts) + 1))
+    offsets = np.searchsorted(rows, first_sentences).astype(np.int32)
+    return {
+        "sentence_count": pa.array(np.diff(first_sentences)),
+        "sentences": pa.ListArray.from_arrays(offsets, np.int32(rows - first_sentences[owners[rows]])),
+        "terms": pa.ListArray.from_arrays(offsets, np.int32(matches)),
+    }
+
+
+def fit_noisy_or(examples: pa.Table, terms: pa.Array, doubts: np.ndarray, penalty: float) -> NoisyOrModel:
+    """Minimise the log loss of documents, given as ``term_occurrences`` with ``positive`` and ``importance``.
+
+    Each weight costs ``penalty`` times the doubt about its term, from 0 to 1. Chance words thus can't explain what
+    real ones can, while an insult keeps its weight even if every document that holds it also holds another.
+    """
+    positive, importance, sizes = (examples[name].to_numpy() for name in ("positive", "importance", "sentence_count"))
+    entry_terms, entry_sentences = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "sentences"))
+    entry_documents = np.repeat(np.arange(len(sizes)), pc.list_value_length(examples["terms"]).to_numpy())
+    marked, entry_rows = np.unique(entry_documents << 32 | entry_sentences, return_inverse=True)
+    # Sentences without a term all score alike, so each document's are merged into one row.
+    plain = sizes - np.bincount(marked >> 32, minlength=len(sizes))
+    owners, copies = np.append(marked >> 32, np.arange(len(sizes))), np.append(np.ones(len(marked)), plain)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         hazards = np.logaddexp(0, parameters[-1] + np.bincount(entry_rows, parameters[entry_terms], len(owners)))
         totals = np.clip(np.bincount(owners, copies * hazards), 1e-12, 50)
         by_total = importance * np.where(positive, -1 / np.expm1(totals), 1)
         by_row = by_total[owners] * copies * -np.expm1(-hazards)
-        return np.append(np.bincount(entry_terms, by_row[entry_rows], len(terms)) + penalties, by_row.sum())
+        return np.append(np.bincount(entry_terms, by_row[entry_rows], len(terms)) + penalty * doubts, by_row.sum())
 
-    trusted = (penalties < penalty) & (np.bincount(entry_terms, minlength=len(terms)) > 0)
-    start = np.append(TRUSTED_START * trusted, np.log(START_RATE * len(texts) / len(sentences.owners)))
+    trusted = (doubts < 1) & (np.bincount(entry_terms, minlength=len(terms)) > 0)
+    start = np.append(TRUSTED_START * trusted, np.log(START_RATE / sizes.mean()))
     *weights, bias = _descend(gradient, start).tolist()
     return NoisyOrModel(bias, {term: weight for term, weight in zip(terms.to_pylist(), weights, strict=True) if weight})
 
@@ -124,31 +145,6 @@ def _first_matches(words: pa.Array, known: pa.Array) -> np.ndarray:
     return np.minimum.reduce([pc.index_in(terms, known).fill_null(len(known)).to_numpy() for terms in _terms(words)])
 
 
-def _promising_terms(
-    words: pa.DictionaryArray, documents: np.ndarray, positive: np.ndarray
-) -> tuple[pa.Array, np.ndarray]:
-    """The terms that positive documents favour, with the evidence for each, strongest and then most specific first."""
-    documents, held_words = _distinct_pairs(documents, words.indices.to_numpy())
-    names, evidence, share = [], [], positive.mean()
-    for terms in _terms(words.dictionary):
-        coded = terms.dictionary_encode(null_encoding="encode")
-        holders, held = _distinct_pairs(documents, coded.indices.to_numpy()[held_words])
-        hits = np.bincount(held, positive[holders])
-        misses = np.bincount(held) - hits
-        favoured = (hits >= LEAST_DOCUMENTS) & (hits * (1 - share) >= LEAST_RATE_RATIO * misses * share)
-        chosen = np.flatnonzero(favoured & coded.dictionary.is_valid().to_numpy(zero_copy_only=False))
-        names.append(coded.dictionary.take(chosen))
-        evidence.append(_log_likelihood_ratio(hits[chosen], misses[chosen], share))
-    order = np.argsort(-np.concatenate(evidence), kind="stable")
-    return pa.concat_arrays(names).take(order), np.concatenate(evidence)[order]
-
-
 def _distinct_pairs(documents: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(documents << 32 | codes)
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-
-
-def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
-    """How much better a term's own share of positive documents explains its counts than the overall ``share``."""
-    own = hits / (hits + misses)
-    return hits * np.log(own / share) + misses * np.log(np.maximum(1 - own, 1e-12) / (1 - share))

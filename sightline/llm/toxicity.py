@@ -1,5 +1,7 @@
 """Finding toxic documents, and the sentences that make them so, by multiple-instance learning."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,17 +12,21 @@ from sightline.functions.names import spare_name
 from sightline.functions.ranges import bounds_of, runs
 from sightline.llm.arrays import utf8_bytes
 from sightline.llm.frames import on_all_cores, staged, text_or_empty
-from sightline.llm.noisy_or import NoisyOrModel, Sentences, fit_noisy_or, noisy_or
-from sightline.session import run_together
+from sightline.llm.noisy_or import NoisyOrModel, Sentences, fit_noisy_or, noisy_or, term_counts, term_occurrences
+from sightline.session import local_table, run_together
 from sightline.sources.scratch import materialize
 
 THRESHOLD = 0.7
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_BYTES = 8 * 2**20
 PENALTY = 0.3
-BYTES_PER_STEP = 2**23
+BYTES_PER_STEP = 2**21
 VERDICT = "struct<score: double, sentences: array<struct<start: bigint, end: bigint, score: double>>>"
 
+# A term may get a weight if this many toxic documents hold it, at this many times the rate of clean ones.
+LEAST_DOCUMENTS = 2
+LEAST_RATE_RATIO = 3
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -35,32 +41,65 @@ def train_toxicity_model(
 ) -> NoisyOrModel:
     """Learn sentence scores from the texts of labelled documents. No other column is an input of the model.
 
-    The fit sees a bounded sample of whole texts, chosen by the hash of their ids: for each class at most
-    ``sample_documents`` with ``sample_bytes`` in all, and none above an eighth of that. Each is weighted by how
-    many labelled documents it stands for, so the scores keep the corpus's rate of toxicity.
+    Spark finds the terms that the toxic documents of the ``training_sample`` favour, and where they occur; only
+    that is collected for the fit. Without an example of each class there is nothing to tell apart, and the model
+    scores every text 0.
+    """
+    sample = training_sample(docs, labels, label, sample_documents, sample_bytes, key=key, text=text)
+    share = sample.agg(F.avg(F.col("positive").cast("int"))).first()[0]
+    if share in (None, 0, 1):
+        return NoisyOrModel(-np.inf, {})
+    terms, doubts = _promising_terms(sample, share)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in _in_steps(batches):
+            described = {name: step[name] for name in ("draw", "positive", "importance")}
+            yield pa.record_batch(described | term_occurrences(step["text"], terms))
+
+    schema = """draw bigint, positive boolean, importance double,
+                sentence_count bigint, sentences array<int>, terms array<int>"""
+    return fit_noisy_or(sample.mapInArrow(locate, schema).toArrow().sort_by("draw"), terms, doubts, penalty)
 
-    Null ids and labels are skipped. An id counts once, as toxic if any of its labels says so, and so do copies
-    of a text. Without an example of each class there is nothing to tell apart, and the model scores every text 0.
+
+def training_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_bytes: int = SAMPLE_BYTES,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """A bounded sample of whole labelled texts, chosen by the hash of their ids (``draw``).
+
+    Each class has at most ``sample_documents`` with ``sample_bytes`` in all, and none above an eighth of that.
+    ``importance`` is how many labelled documents each stands for, so that scores keep the corpus's rate of
+    toxicity. Null ids and labels are skipped. An id counts once, as ``positive`` if any of its labels says so.
+    Copies of a text count once too, or all of their words would look like strong evidence.
     """
     texts = docs.select(key, text_or_empty(text)).toDF("doc_id", "text")
-    known = labels.select(key, F.col(label).cast("boolean")).toDF("doc_id", "toxic").dropna()
-    known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi"))
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (known.where(F.col("toxic") == side).orderBy(draw).limit(sample_documents) for side in (False, True))
+    known = labels.select(key, F.col(label).cast("boolean")).toDF("doc_id", "positive").dropna()
+    known = known.groupBy("doc_id").agg(F.max("positive").alias("positive")).join(texts, "doc_id", "left_semi")
+    known, positive = materialize(known.withColumn("draw", F.xxhash64("doc_id"))), F.col("positive")
+    clean, toxic = (known.where(side).orderBy("draw").limit(sample_documents) for side in (~positive, positive))
     size = F.octet_length("text")
     drawn = texts.where(size.between(1, sample_bytes // 8)).join(F.broadcast(clean.union(toxic)), "doc_id")
-    once = staged(drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).withColumn("size", size))
-    fitting = once.where(_within_bytes(once, sample_bytes))
-    class_sizes = known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic"))
-    sample, totals = run_together(docs.sparkSession, fitting.toArrow, class_sizes.first)
-    # Otherwise every word of a much-copied text would look like strong evidence.
-    sample = sample.group_by(["text", "toxic"]).aggregate([("doc_id", "min")]).sort_by("doc_id_min")
-    positive = sample["toxic"].to_numpy()
-    if positive.all() or not positive.any():
-        return NoisyOrModel(-np.inf, {})
-    stands_for = np.array(totals) / np.bincount(positive)
-    importance = (stands_for / stands_for.min())[positive.astype(int)]
-    return fit_noisy_or(sample["text"].combine_chunks(), positive, importance, penalty)
+    drawn = staged(drawn.groupBy("draw", "positive").agg(F.max("text").alias("text")))
+    listed, totals = run_together(
+        docs.sparkSession,
+        drawn.select("draw", "positive", F.xxhash64("text"), size).collect,
+        known.agg(F.count_if(~positive), F.count_if(positive)).first,
+    )
+    chosen, room = ({}, {}), [sample_bytes, sample_bytes]
+    for draw, side, text_hash, length in sorted(listed):
+        if text_hash not in chosen[side] and length <= room[side]:
+            chosen[side][text_hash] = draw
+            room[side] -= length
+    stands_for = {side: totals[side] / len(own) for side, own in enumerate(chosen) if own}
+    least = min(stands_for.values(), default=1)
+    rows = ((draw, many / least) for side, many in stands_for.items() for draw in chosen[side].values())
+    return drawn.join(F.broadcast(local_table(docs.sparkSession, rows, "draw bigint, importance double")), "draw")
 
 
 def score_toxicity(
@@ -88,15 +127,31 @@ def drop_toxic(docs: DataFrame, model: NoisyOrModel, threshold: float = THRESHOL
     return on_all_cores(docs).where(_verdict(text_or_empty(text), model, threshold)["score"] < threshold)
 
 
-def _within_bytes(drawn: DataFrame, most: int) -> Column:
-    """Whether a drawn document is among the first of its class, by the hash of their ids, that fit the size."""
-    listed = drawn.select("toxic", "size", F.xxhash64("doc_id").alias("draw")).toArrow().sort_by("draw")
-    fits = F.lit(False)
-    for side in (False, True):
-        own = listed.filter(pc.field("toxic") == side)
-        if count := np.count_nonzero(np.cumsum(own["size"].to_numpy()) <= most):
-            fits |= (F.col("toxic") == side) & (F.xxhash64("doc_id") <= own["draw"][count - 1].as_py())
-    return fits
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in runs(utf8_bytes(batch["text"])[1], BYTES_PER_STEP))
+
+
+def _promising_terms(sample: DataFrame, share: float) -> tuple[pa.Array, np.ndarray]:
+    """The terms that toxic documents favour, strongest and then most specific first, and the doubt about each.
+
+    A term's evidence is the log of how much better its own share of toxic documents explains its counts than the
+    overall ``share``. The doubt is the chance that one of so many words would do as well by luck.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in _in_steps(batches):
+            yield from term_counts(step["text"], step["positive"].to_numpy(zero_copy_only=False))
+
+    parts = sample.mapInArrow(count, "term string, kind bigint, hits bigint, misses bigint")
+    counts = parts.groupBy("term", "kind").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
+    hits, misses = F.col("hits"), F.col("misses")
+    own = hits / (hits + misses)
+    evidence = hits * F.log(own / share) + F.coalesce(misses * F.log((1 - own) / (1 - share)), F.lit(0))
+    favoured = (hits >= LEAST_DOCUMENTS) & (hits * (1 - share) >= LEAST_RATE_RATIO * misses * share)
+    entries = F.collect_list(F.when(favoured, F.struct((-evidence).alias("log_chance"), "kind", "term")))
+    summary = counts.agg(F.count_if(F.col("kind") == 0).alias("words"), F.sort_array(entries).alias("all")).toArrow()
+    found, words = summary["all"][0].values, summary["words"][0].as_py()
+    return found.field("term"), np.minimum((1 + words) * np.exp(found.field("log_chance").to_numpy()), 1)
 
 
 def _verdict(text: Column, model: NoisyOrModel, threshold: float) -> Column:

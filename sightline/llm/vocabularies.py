@@ -62,13 +62,10 @@ class Vocabulary(ABC):
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of each text without special tokens, a run of rows at a time so that memory stays bounded."""
         for shared in runs(utf8_bytes(texts)[1], SHARED_WORDS_BYTES):
-            words, first_words = self._cut(self._prepared(texts[shared]))
-            word_ids = self._encode_words(words.dictionary)
-            for rows in runs(utf8_bytes(texts[shared])[1], RESULT_BYTES):
-                bounds = first_words[rows.start : rows.stop + 1]
-                found = word_ids.take(words.indices[bounds[0] : bounds[-1]])
-                ids = pa.ListArray.from_arrays(found.offsets.take(bounds - bounds[0]), found.values)
+            for rows, ids in self._encode_together(texts[shared]):
                 yield slice(shared.start + rows.start, shared.start + rows.stop), ids
+            # Spark keeps idle workers alive, and each would hold on to the memory of its largest batch.
+            pa.default_memory_pool().release_unused()
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Runs of rows, their ids end to end with ``end_id`` after each text, and the texts' bounds among the ids."""
@@ -76,6 +73,14 @@ class Vocabulary(ABC):
             ids, bounds = list_parts(lists)
             yield rows, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _encode_together(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+        words, first_words = self._cut(self._prepared(texts))
+        word_ids = self._encode_words(words.dictionary)
+        for rows in runs(utf8_bytes(texts)[1], RESULT_BYTES):
+            bounds = first_words[rows.start : rows.stop + 1]
+            found = word_ids.take(words.indices[bounds[0] : bounds[-1]])
+            yield rows, pa.ListArray.from_arrays(found.offsets.take(bounds - bounds[0]), found.values)
+
     def _prepared(self, texts: pa.Array) -> pa.Array:
         return texts
 

@@ -5,11 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.llm import toxicity
 from sightline.llm.noisy_or import NoisyOrModel
 from sightline.llm.queries import toxicity_model, toxicity_scores
 from sightline.llm.tables import read_corpus_table
-from sightline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from sightline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model, training_sample
 from sightline.session import local_table
 from tests.llm.corpus import documents, prose
 from tests.support import frame, pairwise_auc, records, tuples
@@ -53,13 +52,17 @@ def test_a_flood_of_one_toxic_text_taints_none_of_its_other_words(spark, labelle
     assert score_toxicity(documents(spark, [(1, harmless)]), model).first().score < 0.01
 
 
-def test_the_sample_is_bounded_and_independent_of_partitioning(labelled, monkeypatch):
+def test_the_sample_is_bounded_and_independent_of_partitioning(labelled):
     docs, labels = labelled
-    monkeypatch.setattr(toxicity, "fit_noisy_or", lambda texts, positive, weights, _: (texts, positive, weights))
-    texts, positive, weights = train_toxicity_model(docs, labels, sample_documents=20)
-    assert (len(texts), positive.sum()) == (40, 20) and np.average(positive, weights=weights) == pytest.approx(0.2)
-    assert texts == train_toxicity_model(docs.union(docs).repartition(5), labels.union(labels), sample_documents=20)[0]
-    assert 10_000 < sum(map(len, train_toxicity_model(docs, labels, sample_bytes=6000)[0].to_pylist())) <= 12_000
+    sample = tuples(training_sample(docs, labels, sample_documents=20))
+    _, positive, _, weights = zip(*sample, strict=True)
+    assert (len(sample), sum(positive)) == (40, 20) and np.average(positive, weights=weights) == pytest.approx(0.2)
+    assert sample == tuples(training_sample(docs.union(docs).repartition(5), labels.union(labels), sample_documents=20))
+    assert 10_000 < sum(len(row["text"]) for row in records(training_sample(docs, labels, sample_bytes=6000))) <= 12_000
+
+
+def test_labels_that_no_word_explains_give_a_model_without_terms(spark, labelled):
+    assert train_toxicity_model(documents(spark, [(0, "?"), (1, "!")]), labelled[1]).weights == {}
 
 
 def test_odd_rows_and_missing_labels(odd_docs, no_docs, labelled):
