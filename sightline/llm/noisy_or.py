@@ -2,7 +2,10 @@
 
 Each sentence gets a logistic score from its words or their stems. A document is positive unless all of its
 sentences are negative: its score is ``1 - prod(1 - sentence score)``, the noisy-or (Maron and Lozano-Pérez, 1998).
-Weights are few and never negative, so harmless words neither hide an insult nor add up over a long text.
+Weights are few and never negative, so harmless words can't hide an insult.
+
+Known terms never explain all labels, so the fit leaves every sentence a small background chance, the noisy-or's
+leak (Henrion, 1989). That would condemn any text that is long enough, so its part in a score is bounded.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +21,8 @@ from sightline.llm.arrays import strings_of, utf8_bytes
 
 STEM_LENGTHS = (7, 6, 5, 4)
 SENTENCE_ENDS = b".!?"
+# The highest score that a text can get from its length alone.
+MOST_LEAK = 0.15
 
 # The descent starts as if this share of documents were positive, with this weight on terms beyond chance.
 START_RATE = 0.1
@@ -60,9 +65,11 @@ class NoisyOrModel:
         sums = np.bincount(rows, by_word[words.indices.to_numpy()], len(sentences))
         return np.where(np.bincount(rows, minlength=len(sentences)) > 0, self.bias + sums, -np.inf)
 
-
-def noisy_or(log_odds: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
-    return 0.0 - np.expm1(-np.bincount(owners, np.logaddexp(0, log_odds), documents))
+    def document_scores(self, log_odds: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
+        """The noisy-or of each document's sentences. What their terms add to the leak always counts in full."""
+        hazards = np.bincount(owners, np.logaddexp(0, log_odds), documents)
+        leaks = np.logaddexp(0, self.bias) * np.bincount(owners, np.isfinite(log_odds), documents)
+        return 0.0 - np.expm1(np.maximum(leaks + np.log1p(-MOST_LEAK), 0) - hazards)
 
 
 def term_counts(texts: pa.Array, positive: np.ndarray) -> Iterator[pa.RecordBatch]:

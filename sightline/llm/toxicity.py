@@ -12,7 +12,7 @@ from sightline.functions.names import spare_name
 from sightline.functions.ranges import bounds_of, runs
 from sightline.llm.arrays import utf8_bytes
 from sightline.llm.frames import on_all_cores, staged, text_or_empty
-from sightline.llm.noisy_or import NoisyOrModel, Sentences, fit_noisy_or, noisy_or, term_counts, term_occurrences
+from sightline.llm.noisy_or import NoisyOrModel, Sentences, fit_noisy_or, term_counts, term_occurrences
 from sightline.session import local_table, run_together
 from sightline.sources.scratch import materialize
 
@@ -109,7 +109,7 @@ def score_toxicity(
 
     Those are listed in order, each with its ``start``, its excluded ``end`` in code points and its own ``score``:
     for a predicted document, all that score at least half as high as its worst; for others, none. A text without
-    words scores 0. Nothing is shuffled.
+    words scores 0, and one without known terms at most ``MOST_LEAK``, however long it is. Nothing is shuffled.
     """
     name = spare_name(docs, "verdict")
     verdict = F.col(name)
@@ -166,7 +166,7 @@ def _verdict(text: Column, model: NoisyOrModel, threshold: float) -> Column:
 def _judge(texts: pa.Array, model: NoisyOrModel, threshold: float) -> pa.Array:
     sentences, owners = Sentences.of(texts)
     log_odds = model.sentence_log_odds(sentences)
-    scores, own_scores = noisy_or(log_odds, owners, len(texts)), np.exp(-np.logaddexp(0, -log_odds))
+    scores, own_scores = model.document_scores(log_odds, owners, len(texts)), np.exp(-np.logaddexp(0, -log_odds))
     worst = np.zeros(len(texts))
     np.maximum.at(worst, owners, own_scores)
     blamed = np.flatnonzero((scores[owners] >= threshold) & (2 * own_scores >= worst[owners]))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.llm.noisy_or import NoisyOrModel
+from sightline.llm.noisy_or import MOST_LEAK, NoisyOrModel
 from sightline.llm.queries import toxicity_model, toxicity_scores
 from sightline.llm.tables import read_corpus_table
 from sightline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model, training_sample
@@ -45,6 +45,15 @@ def test_document_labels_suffice_to_locate_an_insult_deep_in_a_long_text(spark,
     assert toxic["text"][found["start"] : found["end"]] == "Such a wyxxle. "
 
 
+def test_wrong_labels_do_not_make_a_very_long_clean_text_toxic(spark, labelled):
+    docs, labels = labelled
+    model = train_toxicity_model(docs, labels.withColumn("toxic", F.expr("toxic OR doc_id % 50 = 1")))
+    long = "What a day. " * 100_000
+    clean, toxic = records(score_toxicity(documents(spark, [(1, long), (2, long + INSULTS[0])]), model), "doc_id")
+    assert (clean["score"], clean["predicted"], toxic["predicted"]) == (pytest.approx(MOST_LEAK), 0, 1)
+    assert [found["start"] for found in toxic["offending_sentences"]] == [len(long)]
+
+
 def test_a_flood_of_one_toxic_text_taints_none_of_its_other_words(spark, labelled):
     harmless = "Quartz vexing jumbo fjords sphinx glyphs."
     copies = documents(spark, [(n, f"{harmless} {INSULTS[0]}") for n in range(1000, 1150)])
