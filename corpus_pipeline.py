@@ -8,6 +8,7 @@ tables are welcome at every stage; the operators' docstrings say what becomes of
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into training sequences, and list where each piece lies."""
-    return queries.piece_digests(queries.training_sequences(docs))
+    return queries.piece_digests(docs)
 
 
 STAGES = [
@@ -74,13 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return staged(last_stage(spark, prepared_documents(spark, sf_dir), sf_dir))
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("--input", required=True, help="folder that holds the documents and labels tables")
     parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
-    options = parser.parse_args()
-    docs = prepared_documents(build_session("corpus_pipeline"), options.input)
-    queries.training_sequences(docs).write.parquet(options.output)
+    parser.add_argument("--as-bytes", action="store_true", help="store each sequence's ids as one binary value")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus_pipeline")
+    docs = prepared_documents(spark, options.input)
+    queries.training_sequences(docs, queries.training_vocabulary(spark), options.as_bytes).write.parquet(options.output)
 
 
 if __name__ == "__main__":

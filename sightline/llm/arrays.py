@@ -9,7 +9,7 @@ import pyarrow as pa
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, uncopied, and the offsets at which each starts and the last ends."""
     _, offsets, data = texts.buffers()
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    kind = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     bounds = np.frombuffer(offsets, kind, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
@@ -20,6 +20,12 @@ def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds - bounds[0]
 
 
+def binary_parts(values: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The same for binary values that each hold numbers of one ``kind``."""
+    data, bounds = utf8_bytes(values)
+    return data.view(kind), bounds // kind.itemsize
+
+
 def checksums(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """The CRC-32 of each range of ``ids``, taken as little-endian unsigned 32-bit integers."""
     ranges = zip(starts.tolist(), stops.tolist(), strict=True)

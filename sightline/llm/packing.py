@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.ranges import bounds_of, expand_ranges, runs
-from sightline.llm.arrays import utf8_bytes
+from sightline.functions.ranges import expand_ranges, runs
+from sightline.llm.arrays import binary_parts
 from sightline.llm.frames import on_all_cores, staged, text_or_empty
 from sightline.llm.packing_plan import plan_slots
 from sightline.llm.vocabularies import Vocabulary
@@ -38,6 +38,7 @@ def pack_documents(
     end_id: int = 0,
     pad_id: int = 0,
     pad_powers_of_two: bool = True,
+    as_bytes: bool = False,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -52,12 +53,15 @@ def pack_documents(
     power of two stays that short. Planning takes a second for a window of 1,024 and grows with its cube, so
     windows of 4,096 and more call for a depth of 2.
 
+    ``input_ids`` is a list of integers. With ``as_bytes`` it is one binary value in ``packed_id_type``, which a
+    data loader can map without parsing, and which takes no Python worker to make.
+
     An empty text is a document of one id, and a repeated row is packed again. Pieces of equal length are taken
     in the order of the input, so a shuffled input stays shuffled.
     """
     if window < 1 or depth < 1:
         raise ValueError(f"the window and the depth must be positive, not {window} and {depth}")
-    id_type = np.dtype("<u2" if max(vocabulary.size - 1, end_id) < 2**16 else "<u4")
+    id_type = packed_id_type(vocabulary, end_id, pad_id)
     texts = on_all_cores(docs.select(key, text_or_empty(text)).toDF("doc_id", "text"))
     pieces = staged(_cut(texts, vocabulary, window, end_id, id_type), compression="zstd")
 
@@ -78,7 +82,14 @@ def pack_documents(
     alone = full.select(F.col("number").alias("sequence_id"), F.array(entry).alias("entries"))
     placed = _placed(_numbered(pieces.where(~is_full), counts), slots, window, full_sequences, id_type.itemsize)
     together = placed.repartition("sequence_id").groupBy("sequence_id").agg(F.sort_array(F.collect_list(entry)))
-    return _padded(alone.union(together), window, id_type, pad_id, pad_powers_of_two)
+    sequences = _padded(alone.union(together), window, id_type, pad_id, pad_powers_of_two)
+    return sequences if as_bytes else _as_lists(sequences, id_type)
+
+
+def packed_id_type(vocabulary: Vocabulary, end_id: int = 0, pad_id: int = 0) -> np.dtype:
+    """How ids are written as bytes: little-endian, in two unsigned bytes if all of them fit, else in four."""
+    fit = all(0 <= number < 2**16 for number in (vocabulary.size - 1, end_id, pad_id))
+    return np.dtype("<u2" if fit else "<i4")
 
 
 def _cut(texts: DataFrame, vocabulary: Vocabulary, window: int, end_id: int, id_type: np.dtype) -> DataFrame:
@@ -145,19 +156,22 @@ def _placed(pieces: DataFrame, slots: DataFrame, window: int, first_sequence: in
 
 
 def _padded(sequences: DataFrame, window: int, id_type: np.dtype, pad_id: int, pad_powers_of_two: bool) -> DataFrame:
-    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each sequence's pieces and pad them, as bytes and without leaving the JVM."""
+    joined = F.aggregate("entries.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    filled = F.aggregate("entries.piece.length", F.lit(0).cast("bigint"), lambda so_far, length: so_far + length)
+    size = F.when(F.lit(pad_powers_of_two) | (F.bit_count("n_tokens") != 1), window).otherwise(F.col("n_tokens"))
+    padded = F.rpad(joined, (size * id_type.itemsize).cast("int"), F.lit(np.array(pad_id, id_type).tobytes()))
+    return sequences.withColumn("n_tokens", filled).select(
+        "sequence_id", F.col("entries.piece").alias("pieces"), "n_tokens", padded.alias("input_ids")
+    )
+
+
+def _as_lists(sequences: DataFrame, id_type: np.dtype) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in runs(window * np.arange(len(batch) + 1), IDS_PER_BATCH):
-                parts = batch["ids"][rows]
-                data, edges = utf8_bytes(parts.flatten())
-                filled = np.diff(edges[bounds_of(parts.value_lengths().to_numpy())]) // id_type.itemsize
-                sizes = np.where(pad_powers_of_two | (np.bitwise_count(filled) != 1), window, filled)
-                padded = np.full((len(filled), window), pad_id, np.int32)
-                padded[np.arange(window) < filled[:, None]] = data.view(id_type)
-                ids = pa.ListArray.from_arrays(np.int32(bounds_of(sizes)), padded[np.arange(window) < sizes[:, None]])
-                described = batch[rows].drop_columns("ids").append_column("n_tokens", pa.array(filled))
-                yield described.append_column("input_ids", ids)
-
-    parts = sequences.select("sequence_id", F.col("entries.piece").alias("pieces"), "entries.ids")
-    pieces_type = parts.schema["pieces"].dataType.simpleString()
-    return parts.mapInArrow(pad, f"sequence_id bigint, pieces {pieces_type}, n_tokens bigint, input_ids array<int>")
+            for rows in runs(binary_parts(batch["input_ids"], id_type)[1], IDS_PER_BATCH):
+                ids, bounds = binary_parts(batch["input_ids"][rows], id_type)
+                lists = pa.ListArray.from_arrays(np.int32(bounds), ids.astype(np.int32))
+                yield batch[rows].drop_columns("input_ids").append_column("input_ids", lists)
+
+    return sequences.mapInArrow(unpack, sequences.withColumn("input_ids", F.lit(None).cast("array<int>")).schema)

@@ -7,14 +7,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.arrays import checksums, list_parts
+from sightline.llm.arrays import binary_parts, checksums, list_parts
 from sightline.llm.inner_products import is_finite_vector, top_inner_products
 from sightline.llm.labelled_pages import labelled_pages
 from sightline.llm.line_templates import drop_template_lines, recurring_templates
 from sightline.llm.main_text import extract_main_text, train_block_tree
 from sightline.llm.mixing import mix_sources, tempered
 from sightline.llm.noisy_or import NoisyOrModel
-from sightline.llm.packing import pack_documents
+from sightline.llm.packing import pack_documents, packed_id_type
 from sightline.llm.quality import judge_quality
 from sightline.llm.simhash import near_duplicate_classes
 from sightline.llm.tables import read_corpus_table
@@ -60,7 +60,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into training sequences."""
-    return piece_digests(training_sequences(_documents(spark, data_dir)))
+    return piece_digests(_documents(spark, data_dir))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,16 +116,18 @@ def training_vocabulary(spark: SparkSession) -> JsonVocabulary:
     return JsonVocabulary(spark, vocabulary_path(TRAINING_VOCABULARY))
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
-    return pack_documents(docs, training_vocabulary(docs.sparkSession), SEQUENCE_TOKENS, pad_powers_of_two=False)
+def training_sequences(docs: DataFrame, vocabulary: JsonVocabulary, as_bytes: bool = False) -> DataFrame:
+    return pack_documents(docs, vocabulary, SEQUENCE_TOKENS, pad_powers_of_two=False, as_bytes=as_bytes)
 
 
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the checksum of the ids that lie at its place."""
+def piece_digests(docs: DataFrame) -> DataFrame:
+    """Pack the documents, and list each piece with the checksum of the ids that lie at its place in its sequence."""
+    vocabulary = training_vocabulary(docs.sparkSession)
+    sequences, id_type = training_sequences(docs, vocabulary, as_bytes=True), packed_id_type(vocabulary)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = list_parts(batch["input_ids"])
+            ids, bounds = binary_parts(batch["input_ids"], id_type)
             owners = pc.list_parent_indices(batch["pieces"]).to_numpy()
             pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
             starts = bounds[owners] + pieces["offset"].to_numpy()

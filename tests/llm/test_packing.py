@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sightline.llm.packing import pack_documents
+from sightline.llm.packing import pack_documents, packed_id_type
 from sightline.llm.packing_plan import filling_combinations, fitted_recipes, nonnegative_least_squares, plan_slots
 from sightline.llm.queries import packed_pieces
 from tests.llm.corpus import ODD_ROWS, checksum, documents, ids_with_end, sample_texts
-from tests.support import records
+from tests.support import plan_of, records
 
 PAD = -1
 HISTOGRAMS = st.lists(st.just(0) | st.integers(0, 60), max_size=20).map(lambda counts: np.array([0, *counts, 0]))
@@ -95,6 +95,16 @@ def test_a_power_of_two_can_stay_unpadded(spark, vocabulary, words, size):
     assert len(packed.first().input_ids) == size
 
 
+@pytest.mark.parametrize(("pad_id", "kind"), [(50_256, "<u2"), (70_000, "<i4"), (PAD, "<i4")])
+def test_bytes_hold_the_same_ids_as_lists_and_need_no_python(spark, vocabulary, pad_id, kind):
+    docs = documents(spark, [(number, " a b" * number) for number in range(30)])
+    lists, binary = (pack_documents(docs, vocabulary, 16, pad_id=pad_id, as_bytes=form) for form in (False, True))
+    assert packed_id_type(vocabulary, pad_id=pad_id) == kind and "Arrow" not in plan_of(binary)
+    rows = records(binary, "sequence_id")
+    unpacked = [row | {"input_ids": np.frombuffer(row["input_ids"], kind).tolist()} for row in rows]
+    assert unpacked == records(lists, "sequence_id") and any(pad_id in row["input_ids"] for row in unpacked)
+
+
 def test_sample_pieces_cover_their_documents_with_little_padding(spark, data_dir):
     ids = {key: ids_with_end(text) for key, text in sample_texts(data_dir).items()}
     reached, filled = Counter(), Counter()

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -57,6 +58,15 @@ def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, with_labels(spark, tmp_path, {})).isEmpty()
 
 
+def test_the_pipeline_command_writes_sequences_as_bytes(spark, tmp_path):
+    documents(spark, [(n, prose(n)) for n in range(20)]).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(["--input", with_labels(spark, tmp_path, {}), "--output", str(tmp_path / "out"), "--as-bytes"])
+    sequence = spark.read.parquet(str(tmp_path / "out")).first()
+    piece = sequence.pieces[0]
+    wanted = ids_with_end(prose(piece.doc_id))[piece.start :][: piece.length]
+    assert np.frombuffer(sequence.input_ids, "<u2")[: piece.length].tolist() == wanted
+
+
 def test_the_command_line_writes_a_result_and_the_token_files(spark, tmp_path):
     documents(spark, [(7, "hello")]).write.parquet(str(tmp_path / "documents.parquet"))
     main(["stored_token_digests", "--input", str(tmp_path), "--output", str(tmp_path / "out")])
