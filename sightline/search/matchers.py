@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from sightline.functions.ranges import bounds_of, expand_ranges, runs
 from sightline.functions.text import WordCounts, count_words
 from sightline.functions.vectors import to_matrix, unit_rows
-from sightline.search.blocks import SCORES_PER_STRIPE, Matches, stripes
+from sightline.search.blocks import Matches, stripes
 
 QUERY = "_query"
 ITEM = "_item"
@@ -17,6 +17,10 @@ ITEM = "_item"
 # Scores that agree to nine places tie, so that rounding noise never decides an order.
 TIE_SCALE = 1e9
 
+POSTINGS_PER_STEP = 2**20
+# From this many possible pairs per posting on, sorting the postings is cheaper than counting them in place.
+SPARSE_FROM = 16
+
 
 class Leaders:
     """Picks each query's ``k`` best items of a block, skipping those that earlier blocks have beaten."""
@@ -96,29 +100,31 @@ class WordMatcher:
         shared_words = pc.index_in(self.vocabulary, held.vocabulary).fill_null(-1).to_numpy()
         first, last = (np.searchsorted(held.words, shared_words, side) for side in ("left", "right"))
 
-        # Room for a stripe's pairs. Only the places of pairs that share a word are ever written, read or cleared.
-        room = len(next(stripes(query_rows, items.num_rows))) * items.num_rows
-        dots, writers = np.zeros(room), np.empty(room, np.int64)
-
         def best_of(stripe: np.ndarray) -> Matches:
             askers, entries = expand_ranges(self.starts[stripe], self.starts[stripe + 1])
-            starts, stops, pairs = first[self.words[entries]], last[self.words[entries]], [np.zeros(0, np.int64)]
-            for some in runs(bounds_of(stops - starts), SCORES_PER_STRIPE):
+            starts, stops = first[self.words[entries]], last[self.words[entries]]
+            pairs, dots = np.zeros(0, np.int64), np.zeros(0)
+            for some in runs(bounds_of(stops - starts), POSTINGS_PER_STEP):
                 owners, postings = expand_ranges(starts[some], stops[some])
                 places = (askers[some] * items.num_rows)[owners] + held.rows[postings]
-                fresh = places[dots[places] == 0]
-                writers[fresh] = np.arange(len(fresh))
-                pairs.append(fresh[writers[fresh] == np.arange(len(fresh))])
-                np.add.at(dots, places, self.counts[entries[some]][owners] * held.counts[postings])
-            pairs = np.concatenate(pairs)
+                products = self.counts[entries[some]][owners] * held.counts[postings]
+                pairs, dots = _sums(np.append(pairs, places), np.append(dots, products))
             rows, texts = np.divmod(pairs, items.num_rows)
-            cosines = dots[pairs] / (self.lengths[stripe][rows] * lengths[texts])
-            dots[pairs] = 0
-            return self.leaders.pick_listed(stripe, rows, texts, cosines)
+            return self.leaders.pick_listed(stripe, rows, texts, dots / (self.lengths[stripe][rows] * lengths[texts]))
 
         yield _joined([best_of(stripe) for stripe in stripes(query_rows, items.num_rows)])
 
 
+def _sums(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places, ascending, with the sum of their positive amounts: by sorting if sparse, else counting."""
+    if places.max(initial=0) > SPARSE_FROM * len(places):
+        distinct, codes = np.unique(places, return_inverse=True)
+        return distinct, np.bincount(codes, amounts)
+    sums = np.bincount(places, amounts)
+    distinct = np.flatnonzero(sums > 0)
+    return distinct, sums[distinct]
+
+
 def _lengths(counts: WordCounts, text_count: int) -> np.ndarray:
     """The Euclidean length of each text's counts; 1 for a wordless text, which matches nothing anyway."""
     return np.sqrt(np.maximum(np.bincount(counts.rows, counts.counts**2, text_count), 1))

@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.search import blocks
+from sightline.search import blocks, matchers
 from sightline.search.centres import cluster_vectors, learn_centres
 from sightline.search.exact import Side, nearest_texts, nearest_vectors
 from sightline.search.index import VectorIndex, merge_into_index
@@ -81,6 +82,19 @@ def test_word_search_equals_brute_force(spark, any_size):
     assert tuples(found) == [(q, rank, i, texts[i], pytest.approx(scores[q, i])) for q, rank, i in matches]
 
 
+@pytest.mark.parametrize("vocabulary", [5, 5000])
+def test_word_scores_add_up_over_steps_for_common_and_rare_words(monkeypatch, vocabulary):
+    monkeypatch.setattr(matchers, "POSTINGS_PER_STEP", 7)
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(vocabulary)}" for _ in range(8)) for _ in range(300)]
+    matcher = matchers.WordMatcher(pa.table({matchers.QUERY: texts[:10]}), len(texts))
+    (found,) = matcher.match(np.arange(10), pa.table({matchers.ITEM: texts}))
+    scores = np.zeros((10, len(texts)))
+    np.add.at(scores, (found.queries, found.items), found.scores)
+    expected = [[word_cosine(word_counts(query), word_counts(text)) for text in texts] for query in texts[:10]]
+    assert np.allclose(scores, expected) and (found.scores > 0).all()
+
+
 @pytest.mark.parametrize("metric", ["dot", "cosine"])
 def test_a_reopened_index_is_exact_when_read_whole_and_close_when_not(spark, any_size, tmp_path, metric):
     items, queries = clustered(900), clustered(30, seed=2)
