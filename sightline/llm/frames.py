@@ -21,6 +21,11 @@ def identity_of(key: str, text: str) -> Column:
     return F.xxhash64(key, text_or_empty(text))
 
 
+def row_key(doc_id: Column, identity: Column) -> Column:
+    """A join key that matches null ids too. Among billions of documents, some share an ``identity_of`` by chance."""
+    return F.struct(doc_id.alias("doc_id"), identity.alias("identity"))
+
+
 def staged(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder. Unlike a checkpoint, it can be read by column."""
     folder = new_folder(rows.sparkSession)

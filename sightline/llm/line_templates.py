@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.names import spare_name
-from sightline.llm.frames import identity_of, on_all_cores, staged, text_or_empty
+from sightline.llm.frames import identity_of, on_all_cores, row_key, staged, text_or_empty
 from sightline.operators.joins import lookup
 
 WILDCARD = "<*>"
@@ -70,9 +70,11 @@ def drop_template_lines(
     if keep_first:
         lines = lines.where(F.col("text_hash") != F.col("first.text_hash"))
     identity, numbers = spare_name(docs, "identity"), spare_name(docs, "numbers")
-    dropped = staged(lines.groupBy(F.col("identity").alias(identity)).agg(F.collect_set("line_no").alias(numbers)))
+    by_document = lines.groupBy(row_key(F.col("doc_id"), F.col("identity")).alias(identity))
+    dropped = staged(by_document.agg(F.collect_set("line_no").alias(numbers)))
+    keyed = docs.withColumn(identity, row_key(F.col(key), identity_of(key, text)))
     # That table grows with the corpus, so Spark mustn't broadcast it on the strength of its compressed size.
-    marked = docs.withColumn(identity, identity_of(key, text)).join(dropped.hint("shuffle_hash"), identity, "left")
+    marked = keyed.join(dropped.hint("shuffle_hash"), identity, "left")
     cleaned = F.when(F.col(numbers).isNotNull(), _without_lines(F.col(text), F.col(numbers))).otherwise(F.col(text))
     changes = {text: cleaned, "dropped_lines": F.coalesce(F.array_size(numbers), F.lit(0))}
     return marked.withColumns(changes).drop(identity, numbers)

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from sightline.functions.names import spare_name
 from sightline.llm.components import component_roots
-from sightline.llm.frames import identity_of, on_all_cores, staged, text_or_empty
+from sightline.llm.frames import identity_of, on_all_cores, row_key, staged, text_or_empty
 from sightline.llm.hamming_trie import BITS, spanning_links
 from sightline.operators.joins import lookup
 
@@ -71,11 +71,11 @@ def drop_near_duplicates(
 
     Equal ids go by the hash of their text. Of rows that are equal in both, any one stays.
     """
-    preference = F.struct(F.col("doc_id").isNull(), "doc_id", "identity")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))
     identity = spare_name(docs, "identity")
     groups = _grouped(docs, shingle_words, max_distance, key, text).groupBy("root")
-    chosen = groups.agg(F.min(preference)["identity"].alias(identity))
-    distinct = docs.withColumn(identity, identity_of(key, text)).dropDuplicates([identity])
+    chosen = groups.agg(row_key(first["doc_id"], first["identity"]).alias(identity))
+    distinct = docs.withColumn(identity, row_key(F.col(key), identity_of(key, text))).dropDuplicates([identity])
     return distinct.join(chosen, identity, "left_semi").drop(identity)
 
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from sightline.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from sightline.llm.queries import documents_without_boilerplate
@@ -96,6 +97,13 @@ def test_a_text_of_very_many_lines_is_cleaned_in_linear_time(spark):
     assert tuples(cleaned.select("doc_id", "text", "dropped_lines")) == [(9, "own words\n" * 100_000, 100_000)]
 
 
+def test_documents_whose_hashes_collide_lose_only_their_own_lines(spark, monkeypatch):
+    monkeypatch.setattr("sightline.llm.line_templates.identity_of", lambda key, text: F.lit(7))
+    rows = [(1, f"Buy now\n{prose(1)}"), (None, f"{prose(2)}\nBuy now"), (3, prose(3))]
+    cleaned = drop_template_lines(documents(spark, rows), TemplateTree(min_documents=2))
+    assert dict(tuples(cleaned.select("doc_id", "text"))) == {1: prose(1), None: prose(2), 3: prose(3)}
+
+
 def test_odd_rows_pass_unchanged(odd_docs, no_docs):
     cleaned = drop_template_lines(odd_docs, TemplateTree(min_documents=2))
     assert cleaned.columns == odd_docs.columns

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sightline.llm.components import component_roots
@@ -93,3 +94,10 @@ def test_odd_rows_get_a_class_and_one_row_of_each_stays(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert [key for key, *_ in tuples(kept)] == [-(2**63), 1, 4, 5, 6, 7, 8, None]
     assert near_duplicate_classes(no_docs).isEmpty()
+
+
+def test_different_documents_whose_hashes_collide_all_stay(spark, monkeypatch):
+    monkeypatch.setattr("sightline.llm.simhash.identity_of", lambda key, text: F.lit(7))
+    docs = documents(spark, [(1, prose(1)), (2, prose(2)), (3, prose(1)), (None, prose(4))])
+    kept = drop_near_duplicates(docs).select("doc_id", "text")
+    assert dict(tuples(kept)) == {1: prose(1), 2: prose(2), None: prose(4)}
