@@ -5,7 +5,8 @@ sentences are negative: its score is ``1 - prod(1 - sentence score)``, the noisy
 Weights are few and never negative, so harmless words can't hide an insult.
 
 Known terms never explain all labels, so the fit leaves every sentence a small background chance, the noisy-or's
-leak (Henrion, 1989). That would condemn any text that is long enough, so its part in a score is bounded.
+leak (Henrion, 1989). That would condemn any text that is long enough, so its part in a score is bounded. So would
+faint hints that are scattered over a book, so those add up only within a passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sightline.functions.ranges import bounds_of
 from sightline.functions.text import split_words
 from sightline.llm.arrays import strings_of, utf8_bytes
 
@@ -23,6 +25,8 @@ STEM_LENGTHS = (7, 6, 5, 4)
 SENTENCE_ENDS = b".!?"
 # The highest score that a text can get from its length alone.
 MOST_LEAK = 0.15
+# Sentences that are more likely harmless than not support each other within a run of this many.
+PASSAGE_SENTENCES = 500
 
 # The descent starts as if this share of documents were positive, with this weight on terms beyond chance.
 START_RATE = 0.1
@@ -66,10 +70,17 @@ class NoisyOrModel:
         return np.where(np.bincount(rows, minlength=len(sentences)) > 0, self.bias + sums, -np.inf)
 
     def document_scores(self, log_odds: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
-        """The noisy-or of each document's sentences. What their terms add to the leak always counts in full."""
-        hazards = np.bincount(owners, np.logaddexp(0, log_odds), documents)
-        leaks = np.logaddexp(0, self.bias) * np.bincount(owners, np.isfinite(log_odds), documents)
-        return 0.0 - np.expm1(np.maximum(leaks + np.log1p(-MOST_LEAK), 0) - hazards)
+        """The noisy-or of each document's sentences, which come in reading order.
+
+        A sentence that scores a half or more counts wherever it stands, and fainter ones count in the passage where
+        they weigh most. Text before or after an offending passage thus never lowers a score.
+        """
+        has_words, leak = np.isfinite(log_odds), np.logaddexp(0, self.bias)
+        log_odds, owners = log_odds[has_words], owners[has_words]
+        sizes, added = np.bincount(owners, minlength=documents), np.logaddexp(0, log_odds) - leak
+        plain = np.bincount(owners, added * (log_odds >= 0), documents)
+        faint = _heaviest_passages(added * (log_odds < 0), owners, sizes)
+        return 0.0 - np.expm1(np.maximum(-leak * sizes, np.log1p(-MOST_LEAK)) - plain - faint)
 
 
 def term_counts(texts: pa.Array, positive: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -127,6 +138,15 @@ def fit_noisy_or(examples: pa.Table, terms: pa.Array, doubts: np.ndarray, penalt
     return NoisyOrModel(bias, {term: weight for term, weight in zip(terms.to_pylist(), weights, strict=True) if weight})
 
 
+def _heaviest_passages(hazards: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each document of ``sizes`` sentences, the greatest sum of hazards within ``PASSAGE_SENTENCES`` of them."""
+    sums, bounds = np.bincount(owners, hazards, len(sizes)), bounds_of(sizes)
+    for document in np.flatnonzero(sizes > PASSAGE_SENTENCES):
+        so_far = np.append(0, np.cumsum(hazards[bounds[document] : bounds[document + 1]]))
+        sums[document] = (so_far[PASSAGE_SENTENCES:] - so_far[:-PASSAGE_SENTENCES]).max()
+    return sums
+
+
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], parameters: np.ndarray) -> np.ndarray:
     """Adam (Kingma and Ba, 2015) with fading steps, keeping all parameters but the last from going negative."""
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)

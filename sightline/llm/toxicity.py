@@ -109,7 +109,8 @@ def score_toxicity(
 
     Those are listed in order, each with its ``start``, its excluded ``end`` in code points and its own ``score``:
     for a predicted document, all that score at least half as high as its worst; for others, none. A text without
-    words scores 0, and one without known terms at most ``MOST_LEAK``, however long it is. Nothing is shuffled.
+    words scores 0, and one without known terms at most ``MOST_LEAK``, however long it is. Faint hints add up only
+    within ``PASSAGE_SENTENCES`` of each other. Nothing is shuffled.
     """
     name = spare_name(docs, "verdict")
     verdict = F.col(name)

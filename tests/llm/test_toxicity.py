@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.llm.noisy_or import MOST_LEAK, NoisyOrModel
+from sightline.llm.noisy_or import MOST_LEAK, PASSAGE_SENTENCES, NoisyOrModel
 from sightline.llm.queries import toxicity_model, toxicity_scores
 from sightline.llm.tables import read_corpus_table
 from sightline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model, training_sample
@@ -54,6 +54,15 @@ def test_wrong_labels_do_not_make_a_very_long_clean_text_toxic(spark, labelled):
     assert [found["start"] for found in toxic["offending_sentences"]] == [len(long)]
 
 
+def test_faint_hints_add_up_within_a_passage_and_plain_ones_anywhere(spark):
+    model, filler = NoisyOrModel(-20.0, {"hmm": 18.0, "bad": 20.2}), "Fine. " * PASSAGE_SENTENCES
+    dense = "Hmm. " * 20
+    texts = [f"Hmm. {filler}" * 20, dense, filler[60:] + dense + filler, f"Bad. {filler}" * 2]
+    scores = [row["score"] for row in records(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id")]
+    faint, plain = (1 / (1 + math.exp(-log_odds)) for log_odds in (-2, 0.2))
+    assert scores == pytest.approx([faint, *[1 - (1 - faint) ** 20] * 2, 1 - (1 - plain) ** 2], abs=1e-4)
+
+
 def test_a_flood_of_one_toxic_text_taints_none_of_its_other_words(spark, labelled):
     harmless = "Quartz vexing jumbo fjords sphinx glyphs."
     copies = documents(spark, [(n, f"{harmless} {INSULTS[0]}") for n in range(1000, 1150)])
