@@ -1,7 +1,7 @@
 """Words, word vectors and text templates.
 
 A word is a maximal run of Unicode letters or numbers, lower-cased. Text is split a whole Arrow batch at a
-time: the pattern only sees each distinct token once, which is several times faster than running
+time: the pattern makes one pass over the distinct tokens, which is several times faster than running
 ``regexp_extract_all`` over every character.
 """
 
@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sightline.functions.ranges import bounds_of
 from sightline.functions.vectors import from_matrix, unit_rows
 
-WORD = re.compile(r"[^\W_]+")
+SIGN = re.compile(r"[^\w\n]")
 TEXT_DIMENSION = 768
 SLOTS_PER_WORD = 4
 
@@ -36,10 +37,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of a batch in reading order, and the row that each came from."""
     tokens = pc.ascii_split_whitespace(texts)
     coded_tokens = tokens.flatten().dictionary_encode()
-    token_words = pa.array(
-        [[word.lower() for word in WORD.findall(token)] for token in coded_tokens.dictionary.to_pylist()],
-        pa.list_(pa.string()),
-    )
+    token_words = _words_of_tokens(coded_tokens.dictionary)
     coded_words = token_words.flatten().dictionary_encode()
     per_token = pa.ListArray.from_arrays(token_words.offsets, coded_words.indices).take(coded_tokens.indices)
     rows = pc.list_parent_indices(tokens).take(pc.list_parent_indices(per_token))
@@ -99,6 +97,15 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat_ws("", *pieces)
 
 
+def _words_of_tokens(tokens: pa.Array) -> pa.ListArray:
+    """The words in each token. Tokens hold no white space, so they can be cleaned as the lines of one string."""
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), pa.scalar("\n", tokens.type))[0].as_py()
+    cleaned = pa.array([SIGN.sub(" ", lines).replace("_", " ").lower()])
+    parts = pc.split_pattern(pc.split_pattern(cleaned, "\n").flatten()[: len(tokens)], " ")
+    is_word = pc.binary_length(parts.values).to_numpy() > 0
+    return pa.ListArray.from_arrays(np.int32(bounds_of(is_word)[parts.offsets]), parts.values.filter(is_word))
+
+
 def _hashed_slots(vocabulary: list[str], dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """For each word, one slot in each equal part of the vector, and a weight between 64 and 71 with a sign."""
     digests = b"".join(hashlib.blake2b(word.encode(), digest_size=8 * SLOTS_PER_WORD).digest() for word in vocabulary)
