@@ -10,6 +10,7 @@ order and leaves only aggregations and joins of hashes. Everything here is built
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sightline.llm.frames import identity_of, on_all_cores, row_key, staged, tex
 from sightline.operators.joins import lookup
 
 WILDCARD = "<*>"
+OTHER_BLANKS = "\t\v\f\r"
 VALUE_SIGN = r"[0-9@]|://"
 VALUE_TOKEN = rf"(?<!\S)\S*?(?:{VALUE_SIGN})\S*"
 
@@ -147,15 +149,21 @@ def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFra
 
 def _tokenized(lines: DataFrame) -> DataFrame:
     """Add the ``tokens`` of each ``line``, with wildcards for values unless the line is mostly values."""
-    split = lines.withColumn("plain", F.array_remove(F.split("line", r"\s+"), ""))
+    split = lines.withColumn("plain", _tokens(F.col("line")))
     counted = split.withColumn(
         "values", F.when(F.col("line").rlike("[0-9@:]"), F.regexp_count("line", F.lit(VALUE_TOKEN))).otherwise(0)
     )
-    masked = F.array_remove(F.split(F.regexp_replace("line", VALUE_TOKEN, WILDCARD), r"\s+"), "")
+    masked = _tokens(F.regexp_replace("line", VALUE_TOKEN, WILDCARD))
     has_some_values = F.col("values").between(1, F.size("plain") / 2)
     return counted.withColumn("tokens", F.when(has_some_values, masked).otherwise(F.col("plain")))
 
 
+def _tokens(line: Column) -> Column:
+    """What lies between a line's blanks. Splitting at one plain character needs no regular expression."""
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), OTHER_BLANKS, line)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each shape that agrees enough with others, and the bit mask of its ``constant`` fields.
 
