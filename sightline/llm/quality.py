@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.frames import on_all_cores, staged, text_or_empty
-from sightline.llm.text_measures import COUNTS, FERTILITY, MEASURES, measure_texts
+from sightline.llm.text_measures import COUNTS, FERTILITY, MEASURES, NO_SCRIPT, measure_texts
 from sightline.llm.vocabularies import Vocabulary
 from sightline.operators.joins import lookup
 
@@ -20,15 +20,16 @@ from sightline.operators.joins import lookup
 QUARTILE_RANGE = 1.349
 # Quantiles are exact on measures rounded to these places, so that a group's distinct values are few.
 PLACES = 3
+WHOLE_CORPUS = "*"
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rule, the width of the bands, and limits that hold even where no band can be learned.
+    """The base rule, the width of the bands, and limits that hold whatever the bands are.
 
     A band reaches ``deviations`` robust standard deviations from its group's median, and at least a ``margin``:
     a share of the median to both sides for characters per token, a share of tokens upwards for byte fallback,
-    and bits downwards for entropy. A group needs ``least_documents`` different texts to have bands.
+    and bits downwards for entropy. Bands from under ``least_documents`` different texts are a last resort.
     """
 
     least_words: int = 50
@@ -56,16 +57,21 @@ def judge_quality(
 
     ``base_failed`` marks texts with too few words, the null and empty among them, or with too many repeated
     ones. ``out_of_band`` names the measures that any vocabulary puts outside their band. A document is kept if
-    neither applies. It is held against texts of about its length in its language and script; if those are too
-    few, in its script; and otherwise against the fixed limits alone. Null is a language of its own.
+    neither applies.
+
+    A text is held against the first of these groups that has enough texts: its language in its script, its
+    script, its language in any script. If none has, the largest serves. Within the group, the well-filled octave
+    of length nearest to its own counts, or all lengths together if there is none. Scripts differ too much in
+    fertility to judge one another, so the whole corpus only serves texts without letters or without any of these
+    groups; the only text of both its script and its language is thus its own norm. Null is a language of its own
+    within each script.
 
     ``bands`` are learned from all of ``docs``, unless those of a trusted corpus are given. Repeated rows repeat.
     """
     measured = staged(measure_quality(docs, vocabularies, key=key, text=text, language=language))
     bands = staged(learn_bands(measured, rules)) if bands is None else bands
-    banded = measured
-    for name, group in _groups().items():
-        banded = lookup(banded.withColumn("group", group), bands.select("group", F.col("bands").alias(name)), ["group"])
+    placed = measured.withColumn("cell", F.concat_ws("/", _octave(), _groups()[0]))
+    banded = lookup(placed, staged(_nearest_bands(placed, bands, rules)), ["cell"])
 
     def fault(entry: Column, band: Column) -> Column:
         measure, value = entry["measure"], entry["value"]
@@ -73,7 +79,7 @@ def judge_quality(
         too_long = (measure == "chars_per_token") & (value > rules.most_chars_per_token)
         return F.when(too_dull | too_long | (value < band["low"]) | (value > band["high"]), measure)
 
-    faults = F.array_distinct(F.array_compact(F.zip_with(_entries(), F.coalesce(*_groups(), F.array()), fault)))
+    faults = F.array_distinct(F.array_compact(F.zip_with(_entries(), F.coalesce("bands", F.array()), fault)))
     return banded.withColumns({"base_failed": _base_failed(rules), "out_of_band": faults}).select(
         *("doc_id", *COUNTS, "base_failed"),
         (~F.col("base_failed") & (F.size("out_of_band") == 0)).alias("kept"),
@@ -110,14 +116,21 @@ def measure_quality(
 
 
 def learn_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each ``group`` of measured texts, its ``bands``: ``low`` and ``high`` per measure and vocabulary.
+    """For each ``group`` of measured texts, its ``bands``: ``low``, ``median`` and ``high`` per measure and vocabulary.
 
-    All texts that pass the base rule count, and equal ones once, so that a flood of copies doesn't set the norm.
+    A group has a row for each ``octave`` of length with its number of ``texts``, and a ``pooled`` one for all
+    lengths, at their median octave. All texts that pass the base rule count, and equal ones once, so that a flood
+    of copies doesn't set the norm.
     """
     texts = measured.where(~_base_failed(rules)).drop("doc_id").distinct()
-    values = texts.select(F.explode(F.array(*_groups().values())).alias("group"), F.inline(_entries()))
-    spreads = values.groupBy("group", "measure", "vocabulary").agg(
-        F.count("*").alias("texts"), F.percentile(F.round("value", PLACES), [0.25, 0.5, 0.75]).alias("quartiles")
+    values = texts.select("script", "lang", _octave().alias("octave"), F.inline(_entries()))
+    counts = values.withColumn("value", F.round("value", PLACES)).groupBy(*values.columns).count()
+    grouped = counts.withColumn("group", F.explode(F.array_compact(F.array(*_groups()))))
+    spans = grouped.withColumn("span", F.explode(F.array("octave", F.lit(None))))
+    spreads = spans.groupBy("group", "span", "measure", "vocabulary").agg(
+        F.sum("count").alias("texts"),
+        F.percentile("octave", 0.5, F.col("count")).alias("octave"),
+        F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
     )
     measure, (lower, median, upper) = F.col("measure"), (F.col("quartiles")[place] for place in range(3))
     margin = (
@@ -130,10 +143,35 @@ def learn_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Da
         "measure",
         "vocabulary",
         F.when(measure != "fallback_share", median - reach).alias("low"),
+        median.alias("median"),
         F.when(measure != "token_entropy", median + reach).alias("high"),
     )
-    large_enough = spreads.where(F.col("texts") >= rules.least_documents)
-    return large_enough.groupBy("group").agg(F.sort_array(F.collect_list(band)).alias("bands"))
+    by_span = spreads.groupBy("group", F.col("span").isNull().alias("pooled"), "octave", "texts")
+    return by_span.agg(F.sort_array(F.collect_list(band)).alias("bands"))
+
+
+def _nearest_bands(placed: DataFrame, bands: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``bands`` that fit each ``cell`` best: the texts of one language, script and octave."""
+    cells = placed.select("cell", "script", "lang", _octave().cast("double").alias("own_octave")).distinct()
+    usable = bands.where(F.col("pooled") | (F.col("texts") >= rules.least_documents))
+    own = bands.where("NOT pooled").select("group", "octave", "bands").toDF("group", "own_octave", "own_bands")
+    members = cells.select("*", F.posexplode(F.array(*_groups())).alias("breadth", "group"))
+    offers = lookup(lookup(members, usable, ["group"], "inner"), own, ["group", "own_octave"])
+    shorter_by = F.col("octave") - F.col("own_octave")
+    misfit = F.struct(
+        (F.col("group") == WHOLE_CORPUS) & (F.col("script") != NO_SCRIPT),
+        F.greatest(rules.least_documents - F.col("texts"), F.lit(0)),
+        *("breadth", "pooled", F.abs(shorter_by), "octave"),
+    )
+
+    def for_own_length(band: Column, own: Column) -> Column:
+        # Half the length costs up to one bit of entropy. The few texts of that length may show that it costs less.
+        loss = F.least(shorter_by, F.greatest(band["median"] - own["median"], band["low"] - own["low"]))
+        allowance = F.when((band["measure"] == "token_entropy") & (loss > 0), loss).otherwise(0)
+        return band.withField("low", band["low"] - allowance)
+
+    fitted = F.zip_with("bands", F.coalesce("own_bands", F.array()), for_own_length)
+    return offers.groupBy("cell").agg(F.min_by(fitted, misfit).alias("bands"))
 
 
 def _base_failed(rules: QualityRules) -> Column:
@@ -141,11 +179,15 @@ def _base_failed(rules: QualityRules) -> Column:
     return (words < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated_percent * words)
 
 
-def _groups() -> dict[str, Column]:
-    """The groups that a text belongs to, the narrower first. Entropy grows with length, so they go by its octave."""
-    by_script = F.concat_ws("/", "script", F.floor(F.log2(F.col("word_chars") + 1)))
-    by_language = F.concat(by_script, F.lit("/"), F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")))
-    return {"by_language": by_language, "by_script": by_script}
+def _octave() -> Column:
+    """Entropy grows with a text's length, so bands go by the octave of that."""
+    return F.floor(F.log2(F.col("word_chars") + 1))
+
+
+def _groups() -> list[Column]:
+    """The groups that a text belongs to, the narrower first. That of its language in any script may be null."""
+    script, language = F.col("script"), F.concat(F.lit("="), "lang")
+    return [F.concat(script, F.lit("/"), F.coalesce(language, F.lit(""))), script, language, F.lit(WHOLE_CORPUS)]
 
 
 def _entries() -> Column:

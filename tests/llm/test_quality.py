@@ -63,6 +63,29 @@ def test_bands_go_by_language_and_script(spark, vocabularies, any_size):
     assert judge_quality(documents(spark, strange), vocabularies, bands=trusted).where("kept").isEmpty()
 
 
+def test_texts_of_rare_lengths_and_scripts_have_bands_too(spark, vocabularies, any_size):
+    # The corrupted texts are made up for this test.
+    def junk(seed, words):
+        return " ".join(f"{word}{'*$#|'[n % 4]}{'%&~'[n % 3]}^" for n, word in enumerate(prose(seed, words).split()))
+
+    clean = [(n, prose(n, 300), "aa") for n in range(40)] + [(50, prose(50, 8000), "aa"), (51, prose(51, 55), "aa")]
+    clean += [(60 + n, prose(n, 70).translate(TO_ETHIOPIC), "bb") for n in range(8)]
+    strange = [(900, junk(900, 8000), "aa"), (901, junk(901, 55), "aa"), (902, junk(902, 2000), "cc")]
+    strange += [(903, junk(903, 70).translate(TO_ETHIOPIC), "bb")]
+    strange += [(904, " ".join(chr(0xA000 + n) * 3 for n in range(80)), "aa")]
+    strange += [(905, " ".join(f"{n * 7919}{'*$#|'[n % 4]}" for n in range(80)), None)]
+    verdicts = judge_quality(documents(spark, clean + strange), vocabularies)
+    assert tuples(verdicts.where("NOT kept").select("doc_id", "base_failed")) == [(row[0], False) for row in strange]
+
+
+def test_dull_texts_stand_out_among_the_few_shortest(spark, vocabularies):
+    clean = [(n, prose(n, 150)) for n in range(40)] + [(n, prose(n, 60)) for n in range(40, 46)]
+    # The corrupted text is made up for this test.
+    verdicts = judge_quality(documents(spark, [*clean, (900, " | ".join(prose(3, 55).split()))]), vocabularies)
+    rejected = dict(verdicts.where("NOT kept").select("doc_id", "out_of_band").collect())
+    assert rejected.keys() == {900} and "token_entropy" in rejected[900]
+
+
 def test_odd_rows_are_judged_by_the_fixed_limits(odd_docs, no_docs, vocabularies):
     verdicts = tuples(judge_quality(odd_docs, vocabularies).select("doc_id", "kept"))
     assert Counter(verdicts) == Counter((key, len((text or "").split()) >= 50) for key, text, *_ in ODD_ROWS)
