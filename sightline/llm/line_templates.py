@@ -1,8 +1,8 @@
 """Dropping boilerplate lines by their templates, found with a fixed-depth parse tree (He et al., 2017).
 
 The tree routes a line by its number of tokens and then by its leading tokens. Tokens that look like values
-(they hold a digit, ``@`` or ``://``) are wildcards from the start. Within a leaf, the remaining tokens form a few
-fields, and a field stays constant if many documents of that leaf agree on it; the others become wildcards too.
+(they hold a digit, ``@`` or ``://``) are wildcards from the start. Within a leaf, each remaining token is a
+field, and a field stays constant if many documents of that leaf agree on it; the others become wildcards too.
 So "Posted by Ann in Travel on 3 May" and "Posted by Bo in Travel on 12 May" share one template.
 
 Counting agreement, instead of comparing each line with those seen before, makes the result independent of row
@@ -30,29 +30,19 @@ class TemplateTree:
     """The tree's shape and what counts as recurring.
 
     A template recurs if ``min_documents`` different texts hold it; copies of a text count once, since they are a
-    matter for document deduplication. ``leading_tokens`` route a line. The rest is cut evenly into at most
-    ``fields`` fields, single tokens for a short line. Fields are generalised only if the share ``similarity`` of
-    a line's tokens stays as it is, and values are masked only if they are at most half of its tokens.
+    matter for document deduplication. ``leading_tokens`` route a line, and every further token is a field. Fields
+    are generalised only if the share ``similarity`` of a line's tokens stays as it is, and values are masked only
+    if they are at most half of its tokens.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    fields: int = 8
     similarity: float = 0.7
 
     def __post_init__(self) -> None:
-        if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.fields < 64:
+        if self.min_documents < 2 or self.leading_tokens < 0:
             raise ValueError(f"not a usable tree: {self}")
 
-    def field_count(self, tokens: Column) -> Column:
-        return F.least(F.greatest(tokens - self.leading_tokens, F.lit(1)), F.lit(self.fields))
-
-    def field_start(self, tokens: Column, field: Column) -> Column:
-        """How many of a line's ``tokens`` lie before one of its fields, which are numbered from 0."""
-        rest = F.greatest(tokens - self.leading_tokens, F.lit(0)).cast("bigint")
-        leading = F.least(tokens, F.lit(self.leading_tokens))
-        return (leading + F.floor(field * rest / self.field_count(tokens))).cast("int")
-
 
 def drop_template_lines(
     docs: DataFrame,
@@ -87,7 +77,7 @@ def recurring_templates(
 ) -> DataFrame:
     """What ``drop_template_lines`` drops: each ``template`` in words, with its number of ``documents``."""
     first_lines = _recurring_lines(docs, tree, key, text).select("first.*", "documents").distinct()
-    entry = F.struct("line_no", "constant", "documents")
+    entry = F.struct("line_no", "variable", "documents")
     wanted = first_lines.groupBy("identity").agg(F.collect_list(entry).alias("all"))
     texts = docs.select(identity_of(key, text).alias("identity"), F.split(text_or_empty(text), "\n").alias("lines"))
     found = texts.dropDuplicates(["identity"]).join(wanted, "identity").select(
@@ -95,9 +85,7 @@ def recurring_templates(
     )
 
     def spelled(token: Column, position: Column) -> Column:
-        starts = (tree.field_start(F.size("tokens"), F.lit(field)) for field in range(tree.fields))
-        field = sum((position >= start).cast("int") for start in starts) - 1
-        return F.when(field < 0, token).when(F.getbit("constant", field) == 1, token).otherwise(WILDCARD)
+        return F.when(F.array_contains("variable", position - tree.leading_tokens), WILDCARD).otherwise(token)
 
     return _tokenized(found).select(F.array_join(F.transform("tokens", spelled), " ").alias("template"), "documents")
 
@@ -113,13 +101,15 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
     """The lines of recurring templates, each with its template's number of ``documents`` and ``first`` line."""
-    lines = staged(_parsed(docs, tree, key, text))
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    lines = staged(lookup(lines, staged(leaves), ["leaf"], "inner"))
-    matched = lookup(lines.drop("fields"), staged(_generalised(lines, tree)), ["shape"]).select(
-        F.coalesce("template", "shape").alias("template"),
-        *("doc_id", "text_hash", "identity", "line_no"),
-        F.coalesce("constant", F.lit(-1)).alias("constant"),
+    parsed = _parsed(docs, tree, key, text)
+    lines = staged(parsed.drop("fields"))
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("shape") != F.max("shape")).alias("mixed"))
+    leaves = staged(leaves.where(F.col("lines") >= tree.min_documents).drop("lines"))
+    # Fields are as large as the text and only matter where a leaf's lines differ, so they are parsed anew for those.
+    differing = lookup(parsed, leaves.where("mixed").select("leaf"), ["leaf"], "inner", skewed_like=lines)
+    candidates = lookup(lines, leaves.select("leaf"), ["leaf"], "inner")
+    matched = lookup(candidates, staged(_generalised(differing, tree)), ["shape"], skewed_like=lines).select(
+        F.coalesce("template", "shape").alias("template"), "doc_id", "text_hash", "identity", "line_no", "variable"
     )
     matched = staged(matched)
     per_text = matched.groupBy("template", "text_hash").agg(F.min(F.struct(*matched.columns[1:])).alias("first"))
@@ -128,22 +118,17 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, key: str, text: str) -
 
 
 def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
-    """Each line that has a token, as hashes: of its ``leaf``, its whole masked ``shape`` and its ``fields``."""
+    """Each line that has a token, with its ``fields`` and hashes of its ``leaf`` and its whole masked ``shape``."""
     texts = on_all_cores(docs.select(key, text_or_empty(text)).toDF("doc_id", "text"))
     hashed = texts.select("*", F.xxhash64("text").alias("text_hash"), identity_of("doc_id", "text").alias("identity"))
     lines = hashed.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).drop("text")
     count = F.size("tokens")
-
-    def field_hash(field: int) -> Column:
-        start, stop = (tree.field_start(count, F.lit(number)) for number in (field, field + 1))
-        return F.hash(F.slice("tokens", start + 1, stop - start))
-
     return _tokenized(lines.where(F.col("line").rlike(r"\S"))).select(
         *("doc_id", "text_hash", "identity", "line_no"),
         count.alias("n_tokens"),
         F.xxhash64(count, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
         F.xxhash64("tokens").alias("shape"),
-        F.slice(F.array(*map(field_hash, range(tree.fields))), 1, tree.field_count(count)).alias("fields"),
+        F.slice("tokens", tree.leading_tokens + 1, count).alias("fields"),
     )
 
 
@@ -165,23 +150,22 @@ def _tokens(line: Column) -> Column:
 
 
 def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each shape that agrees enough with others, and the bit mask of its ``constant`` fields.
+    """The ``template`` of each shape that agrees enough with others, and the numbers of its ``variable`` fields.
 
     A shape's fields are taken from the best supported down until they make up the required similarity. Fields
     with under half the support of the last one taken vary, even if their value is a common one.
     """
-    shapes = lines.groupBy("shape", "leaf", "n_tokens", "fields").agg(F.count_distinct("text_hash").alias("texts"))
+    hashed = lines.withColumn("fields", F.transform("fields", lambda token: F.hash(token)))
+    shapes = hashed.groupBy("shape", "leaf", "n_tokens", "fields").agg(F.count_distinct("text_hash").alias("texts"))
     fields = staged(shapes).select("*", F.posexplode("fields").alias("field", "value"))
     fields = fields.select("shape", "n_tokens", "texts", "field", F.xxhash64("leaf", "field", "value").alias("value"))
     supports = fields.groupBy("value").agg(F.sum("texts").alias("support"))
     common = staged(supports.where(F.col("support") >= tree.min_documents))
     supported = lookup(fields.drop("texts"), common, ["value"], "inner")
 
-    tokens, field, shape = F.col("n_tokens"), F.col("field"), Window.partitionBy("shape")
-    width = tree.field_start(tokens, field + 1) - tree.field_start(tokens, field)
-    agreeing = tree.field_start(tokens, F.lit(0)) + F.sum(width).over(shape.orderBy(F.desc("support")))
+    tokens, shape = F.col("n_tokens"), Window.partitionBy("shape")
+    agreeing = tree.leading_tokens + F.count("*").over(shape.orderBy(F.desc("support")))
     enough = supported.withColumn("level", F.when(agreeing / tokens >= tree.similarity, F.col("support")))
     constant = enough.withColumn("level", F.max("level").over(shape)).where("2 * support >= level")
-    return constant.groupBy("shape").agg(
-        F.bit_xor("value").alias("template"), F.expr("bit_or(shiftleft(1L, field))").alias("constant")
-    )
+    variable = F.array_except(F.sequence(F.lit(0), F.max(tokens) - tree.leading_tokens - 1), F.collect_list("field"))
+    return constant.groupBy("shape").agg(F.bit_xor("value").alias("template"), variable.alias("variable"))

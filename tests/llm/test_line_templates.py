@@ -19,9 +19,7 @@ def plain_shape(line):
     masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
     tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
     leaf, rest = (len(tokens), *tokens[:2]), tokens[2:]
-    count = min(max(len(rest), 1), 8)
-    edges = [n * len(rest) // count for n in range(count + 1)]
-    return leaf, tuple((leaf, n, tuple(rest[edges[n] : edges[n + 1]])) for n in range(count))
+    return leaf, tuple((leaf, n, (token,)) for n, token in enumerate(rest))
 
 
 def plain_cleaning(texts, least):
@@ -59,6 +57,20 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark, any_size
     assert tuples(recurring_templates(docs)) == [(template, 8) for template in templates]
 
 
+def test_long_templates_are_compared_token_by_token(spark, any_size):
+    # The credit lines are made up for this test.
+    credit = "This article was written by {} and first published in {} by our own desk in {} today"
+    just_enough, too_little = (" ".join([prose(7, 5), *["{} and so"] * 30, tail]) for tail in ("a b c d e", "{} b c d"))
+
+    def filled(template, seed):
+        return template.format(*(f"{word}{NAMES[seed]}" for word in prose(seed).split()))
+
+    texts = ["\n".join(filled(template, n) for template in (credit, just_enough, too_little)) for n in range(8)]
+    docs = documents(spark, enumerate(texts))
+    assert tuples(drop_template_lines(docs).select("doc_id", "text")) == [(n, filled(too_little, n)) for n in range(8)]
+    assert set(tuples(recurring_templates(docs))) == {(line.replace("{}", "<*>"), 8) for line in (credit, just_enough)}
+
+
 def test_copies_count_once_and_the_first_text_can_keep_its_lines(spark):
     rows = [(n, f"All rights reserved.\n{prose(n)}") for n in range(1, 6)] + [(n, prose(99)) for n in range(10, 40)]
     rows += [(50, rows[0][1]), (51, "All rights reserved.")]
