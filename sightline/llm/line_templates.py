@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from sightline.functions.names import spare_name
 from sightline.llm.frames import identity_of, on_all_cores, row_key, staged, text_or_empty
-from sightline.operators.joins import lookup
+from sightline.operators.joins import among, lookup
 
 WILDCARD = "<*>"
 OTHER_BLANKS = "\t\v\f\r"
 VALUE_SIGN = r"[0-9@]|://"
 VALUE_TOKEN = rf"(?<!\S)\S*?(?:{VALUE_SIGN})\S*"
+SHINGLE_TOKENS = 3
 
 
 @dataclass(frozen=True)
@@ -33,11 +34,16 @@ class TemplateTree:
     matter for document deduplication. ``leading_tokens`` route a line, and every further token is a field. Fields
     are generalised only if the share ``similarity`` of a line's tokens stays as it is, and values are masked only
     if they are at most half of its tokens.
+
+    A line of over ``long_tokens`` doesn't repeat by chance, so it recurs as soon as two unrelated texts hold it.
+    Texts that have the share ``related_overlap`` of all their three-token shingles in common are near copies.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
+    long_tokens: int = 50
+    related_overlap: float = 0.5
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0:
@@ -107,14 +113,49 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, key: str, text: str) -
     leaves = staged(leaves.where(F.col("lines") >= tree.min_documents).drop("lines"))
     # Fields are as large as the text and only matter where a leaf's lines differ, so they are parsed anew for those.
     differing = lookup(parsed, leaves.where("mixed").select("leaf"), ["leaf"], "inner", skewed_like=lines)
-    candidates = lookup(lines, leaves.select("leaf"), ["leaf"], "inner")
-    matched = lookup(candidates, staged(_generalised(differing, tree)), ["shape"], skewed_like=lines).select(
-        F.coalesce("template", "shape").alias("template"), "doc_id", "text_hash", "identity", "line_no", "variable"
+    shared = leaves.select("leaf", F.lit(True).alias("shared"))
+    is_long = F.col("n_tokens") > tree.long_tokens
+    candidates = lookup(lines, shared, ["leaf"]).where(F.col("shared") | is_long)
+    line = ("doc_id", "text_hash", "identity", "line_no", "variable")
+    matched = lookup(candidates, staged(_generalised(differing, tree)), ["shape"], skewed_like=lines)
+    matched = staged(matched.select(F.coalesce("template", "shape").alias("template"), is_long.alias("long"), *line))
+    per_text = staged(matched.groupBy("template", "long", "text_hash").agg(F.min(F.struct(*line)).alias("first")))
+    templates = per_text.groupBy("template", "long").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+    templates, is_common = staged(templates.where("documents > 1")), F.col("documents") >= tree.min_documents
+    passages = lookup(per_text, templates.where(F.col("long") & ~is_common).select("template"), ["template"], "inner")
+    borrowed = templates.join(_in_unrelated_texts(passages, docs, tree, key, text), "template", "left_semi")
+    return lookup(matched, staged(templates.where(is_common).unionByName(borrowed).drop("long")), ["template"], "inner")
+
+
+def _in_unrelated_texts(passages: DataFrame, docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
+    """Each ``template`` of which two texts aren't near copies. Having under ``min_documents``, it gives few pairs."""
+    holders = staged(passages.select("template", "text_hash", "first.identity"))
+    texts = on_all_cores(docs.select(identity_of(key, text).alias("identity"), text_or_empty(text).alias("text")))
+    tokens = _tokens(F.replace("text", F.lit("\n"), F.lit(" ")))
+    shingled = among(texts, holders, ["identity"]).select(
+        F.xxhash64("text").alias("text_hash"), F.transform(F.array(tokens), _shingles)[0].alias("shingles")
     )
-    matched = staged(matched)
-    per_text = matched.groupBy("template", "text_hash").agg(F.min(F.struct(*matched.columns[1:])).alias("first"))
-    templates = per_text.groupBy("template").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
-    return lookup(matched, staged(templates.where(F.col("documents") >= tree.min_documents)), ["template"], "inner")
+    shingled = staged(shingled.dropDuplicates(["text_hash"]).withColumn("size", F.size("shingles")))
+
+    def with_both(pairs: DataFrame, name: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(shingled.select("text_hash", name).toDF(side, f"{name}_{side}").hint("merge"), side)
+        return pairs
+
+    left, right = (holders.select("template", F.col("text_hash").alias(side)) for side in ("a", "b"))
+    pairs = left.join(right, "template").where("a < b")
+    # Sizes alone tell a huge text from the many small ones that it quotes, without a copy of it for each.
+    sized = with_both(pairs.select("a", "b").distinct(), "size")
+    alike = sized.where(F.least("size_a", "size_b") >= tree.related_overlap * F.greatest("size_a", "size_b"))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    is_related = (1 + tree.related_overlap) * common >= tree.related_overlap * (F.col("size_a") + F.col("size_b"))
+    related = with_both(alike, "shingles").where(is_related).select("a", "b")
+    return pairs.join(related, ["a", "b"], "left_anti").select("template")
+
+
+def _shingles(tokens: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - SHINGLE_TOKENS + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda start: F.hash(F.slice(tokens, start, SHINGLE_TOKENS))))
 
 
 def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:

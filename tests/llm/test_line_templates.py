@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def plain_shape(line):
     return leaf, tuple((leaf, n, (token,)) for n, token in enumerate(rest))
 
 
+def are_unrelated(*texts):
+    one, other = ({tuple(words[n : n + 3]) for n in range(len(words) - 2)} for words in map(str.split, texts))
+    return 2 * len(one & other) < len(one | other)
+
+
 def plain_cleaning(texts, least):
     holders, support, documents_of = defaultdict(set), Counter(), defaultdict(set)
     for text in texts:
@@ -39,10 +45,13 @@ def plain_cleaning(texts, least):
 
     for shape, own in holders.items():
         documents_of[template(shape)] |= own
-    return [
-        "\n".join(line for line in text.split("\n") if len(documents_of[template(plain_shape(line))]) < least)
-        for text in texts
-    ]
+
+    def recurs(line):
+        own = documents_of[template(plain_shape(line))]
+        is_long = len(line.split()) > 50
+        return len(own) >= least or (is_long and any(are_unrelated(*pair) for pair in combinations(own, 2)))
+
+    return ["\n".join(line for line in text.split("\n") if not recurs(line)) for text in texts]
 
 
 def test_variable_fields_are_generalised_and_prose_is_left_alone(spark, any_size):
@@ -78,6 +87,15 @@ def test_copies_count_once_and_the_first_text_can_keep_its_lines(spark):
     assert tuples(cleaned.select("doc_id", "text")) == [*((n, prose(n)) for n in range(2, 6)), (51, "")]
 
 
+def test_long_lines_recur_in_two_unrelated_texts_but_not_in_near_copies(spark, any_size):
+    passage, shorter, article = prose(90, 51), prose(91, 50), prose(92, 200)
+    own = [f"{shorter}\n{prose(n, 200)}" for n in range(2)]
+    copies = [(2, f"{article}\n{prose(2, 9)}"), (3, f"{article}\n{prose(3, 9)}"), (4, prose(4)), (5, prose(4))]
+    docs = documents(spark, [*((n, f"{own[n]}\n{passage}") for n in range(2)), *copies])
+    assert tuples(drop_template_lines(docs).select("doc_id", "text")) == [*enumerate(own), *copies]
+    assert tuples(drop_template_lines(docs, keep_first=True).where("dropped_lines > 0").select("doc_id")) == [(1,)]
+
+
 def test_random_lines_equal_a_plain_version(spark):
     draw = random.Random(0)
 
