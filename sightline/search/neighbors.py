@@ -24,7 +24,7 @@ BUDGETS_TRIED = 50
 
 
 def nearest_neighbors(
-    queries: DataFrame, items: DataFrame, dimension: int, k: int, recall: float = 0.88, payload: Sequence[str] = ()
+    queries: DataFrame, items: DataFrame, dimension: int, k: int, recall: float = 0.93, payload: Sequence[str] = ()
 ) -> DataFrame:
     """Rows of ``query_id``, ``rank``, ``id``, the payload and the true ``score``: ``k`` per query, or all items.
 

@@ -93,7 +93,7 @@ def test_search_job_exports_indexes_and_finds_titles(spark, data_dir, tmp_path,
 
 def test_related_questions_are_among_the_nearest(spark, data_dir, valid):
     found = grouped(records(questions.related_questions(spark, data_dir), "id", "rank"), "id")
-    assert share_among_the_best(valid, valid, found, "neighbor_id", "score") >= 0.85
+    assert share_among_the_best(valid, valid, found, "neighbor_id", "score") >= 0.9
 
 
 def test_index_cells_hold_nearby_vectors_unchanged(spark, data_dir, valid):

@@ -153,10 +153,18 @@ def test_indexed_neighbours_reach_their_recall_when_a_third_are_copies(spark):
     assert np.array_equal(rank, np.tile(np.arange(1, 6), len(items)))
     assert np.allclose(score, np.einsum("ij,ij->i", items[query], items[item]))
     fifth_best = np.array([np.partition(items @ vector, -5)[-5] for vector in items])
-    assert (score >= fifth_best[query] - 1e-9).mean() >= 0.85
+    assert (score >= fifth_best[query] - 1e-9).mean() >= 0.9
     assert item[query == 300].tolist() == [0, 3, 6, 9, 12]
 
 
+def test_indexed_neighbours_find_nine_in_ten_without_clusters(spark):
+    items = np.random.default_rng(0).normal(size=(9000, DIMENSION)).astype(np.float32).astype(float)
+    found = nearest_neighbors(table(spark, items, "query_id"), table(spark, items), DIMENSION, 5)
+    query, score = (column.to_numpy() for column in found.select("query_id", "score").toArrow().columns)
+    fifth_best = np.array([np.partition(items @ vector, -5)[-5] for vector in items])
+    assert (score >= fifth_best[query] - 1e-9).sum() >= 0.9 * 5 * len(items)
+
+
 def test_votes_tie_to_the_smaller_label_and_need_a_labelled_row(spark):
     rows = [(1, [1.0, 0.0], "b"), (2, [0.9, 0.0], "a"), (3, [-1.0, 0.0], "b"), (4, [1.0, 0.0], None)]
     known = local_table(spark, rows, "id bigint, embedding array<float>, kind string")
