@@ -1,8 +1,8 @@
 """Joins for hot keys and for keys in which null is a value."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
@@ -14,6 +14,7 @@ HOT_KEY_ROWS = 50_000
 SAMPLED_ROWS_PER_PIECE = 100
 # The table of hot keys is broadcast, at 16 bytes a key. Pieces grow until it is no longer than this.
 HOT_TABLE_ROWS = 2**20
+FILTER_VALUES = 20_000
 
 
 def lookup(
@@ -27,22 +28,40 @@ def lookup(
 ) -> DataFrame:
     """A left or inner join of many facts to a table with few rows per key, however skewed the facts are.
 
-    A table from small files is broadcast if its decoded rows are within the limits. Otherwise the facts of every
-    key with more than about ``hot_rows`` rows are salted into pieces, and only that key's table rows are repeated
-    for each piece. Adaptive execution can't do this alone: it doesn't split a join whose other side is an
-    aggregate on the same key.
+    A table from small files is broadcast if its decoded rows are within the limits. Any other takes a ``salted_join``.
+    """
+    if is_small(table) and fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(on), how)
+    return salted_join(facts, table, on, how, skewed_like=skewed_like, hot_rows=hot_rows)
+
+
+def lookup_computed(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """The same for a table that is likely to be small whatever files it comes from. Its rows are measured."""
+    shared = broadcast_if_small(table)
+    return salted_join(facts, table, on, how) if shared is None else facts.join(shared, list(on), how)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """A ``lookup`` that broadcasts neither side, though Spark would on the strength of their compressed size.
+
+    The facts of every key with more than about ``hot_rows`` rows are salted into pieces, and only that key's table
+    rows are repeated for each piece. Adaptive execution can't do this alone: it doesn't split a join whose other
+    side is an aggregate on the same key.
 
     Hot keys are found in a sample of the facts, or of ``skewed_like`` if those rows are cheaper to read.
     """
     on = list(on)
-    if is_small(table):
-        if fits_broadcast(table):
-            return facts.join(F.broadcast(table), on, how)
-        # Spark would judge it by its files too, and broadcast it unasked.
-        table = table.hint("merge")
     hot = None if is_small(facts) else hot_keys(facts if skewed_like is None else skewed_like, on, hot_rows)
     if hot is None:
-        return facts.join(table, on, how)
+        return facts.join(table.hint("merge"), on, how)
     key_hash = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
     hashed, pieces, salt = (spare_name(facts, stem) for stem in ("key_hash", "pieces", "salt"))
     shared = F.broadcast(hot.toDF(hashed, pieces))
@@ -73,7 +92,21 @@ def among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``wanted``. Keys within the broadcast limits go to the rows, sparing them a shuffle."""
     keys = wanted.select(*on).distinct()
     shared = broadcast_if_small(keys)
-    return rows.join(keys if shared is None else shared, list(on), "left_semi")
+    return rows.join(keys.hint("merge") if shared is None else shared, list(on), "left_semi")
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the ``stored`` rows whose whole-number ``column`` has a value in ``wanted``.
+
+    Up to ``FILTER_VALUES`` values become a filter, by which the scan skips folders and row groups unread.
+    """
+    values = wanted.select(column).dropna().distinct().limit(FILTER_VALUES + 1).toArrow()[0].to_pylist()
+    return stored if len(values) > FILTER_VALUES else stored.where(is_among(column, values))
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``Column.isin`` without a call into the JVM for each number."""
+    return F.expr(f"{quoted(column)} IN ({', '.join(map(str, numbers)) or 'NULL'})")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
