@@ -14,6 +14,10 @@ COMMANDS = (
     queries.documents_without_boilerplate,
     queries.boilerplate_templates,
     queries.simhash_components,
+    queries.documents_without_repeats,
+    queries.kept_word_digests,
+    queries.benchmark_matches,
+    queries.repaired_conversations,
     queries.mixed_documents,
     queries.section_token_counts,
     queries.stored_token_digests,

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,3 +37,20 @@ def strings_of(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     """UTF-8 bytes cut into strings at ``bounds``, uncopied."""
     offsets = pa.py_buffer(bounds.astype(np.int32, copy=False))
     return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
+
+
+def binaries_of(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Numbers cut into binary values at ``bounds``, uncopied. ``binary_parts`` undoes it."""
+    return strings_of(numbers, bounds * numbers.itemsize).view(pa.binary())
+
+
+def blank_separated(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What lies between ASCII white space in reading order, and the text that each piece comes from."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_filled = pc.greater(pc.binary_length(pieces.flatten()), 0)
+    return pieces.flatten().filter(is_filled), pc.list_parent_indices(pieces).filter(is_filled).to_numpy()
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])

@@ -1,15 +1,20 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings used in production."""
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sightline.llm.arrays import binary_parts, checksums, list_parts
+from sightline.llm.conversation_repair import COUNTS, repair_conversations
+from sightline.llm.frames import text_or_empty
 from sightline.llm.inner_products import is_finite_vector, top_inner_products
 from sightline.llm.labelled_pages import labelled_pages
+from sightline.llm.lexical_search import rank_documents
 from sightline.llm.line_templates import drop_template_lines, recurring_templates
 from sightline.llm.main_text import extract_main_text, train_block_tree
 from sightline.llm.mixing import mix_sources, tempered
@@ -17,11 +22,13 @@ from sightline.llm.noisy_or import NoisyOrModel
 from sightline.llm.packing import pack_documents, packed_id_type
 from sightline.llm.quality import judge_quality
 from sightline.llm.simhash import near_duplicate_classes
+from sightline.llm.substrings import drop_repeated_spans
 from sightline.llm.tables import read_corpus_table
 from sightline.llm.token_counts import count_section_tokens, prose_sections
 from sightline.llm.token_files import read_token_files, with_starts, write_token_files
 from sightline.llm.toxicity import score_toxicity, train_toxicity_model
 from sightline.llm.vocabularies import JsonVocabulary, open_vocabulary, vocabulary_path
+from sightline.operators.joins import join_null_safe
 from sightline.sources.scratch import new_folder
 
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
@@ -107,6 +114,60 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_length(extract_main_text(read_corpus_table(spark, data_dir, "pages"), tree).drop("html"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of thirteen words that an earlier document has too."""
+    return with_length(drop_repeated_spans(_documents(spark, data_dir)))
+
+
+def kept_word_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and the SHA-256 of the rest, joined by single spaces."""
+    kept = F.trim(F.regexp_replace(text_or_empty("text"), r"[\t-\r]\s*| \s+", " "))
+    shortened = documents_without_repeats(spark, data_dir)
+    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25: the first suspects of a leak."""
+    return rank_documents(read_corpus_table(spark, data_dir, "benchmark"), _documents(spark, data_dir))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with well-formed turns, its faults and the edits that mended them."""
+    return repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def repair_digests(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """One row per conversation: its counts, its audit and the SHA-256 of its repaired ``role:text`` lines.
+
+    Each ``conv_id`` in ``expected`` of which no turn has arrived counts as an empty conversation.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    parts = repair_conversations(turns).withColumn("lines", F.array_join(lines, "\n")).drop("turns")
+    whole = parts.where("parts = 1").select("conv_id", *COUNTS, "audit", F.sha2("lines", 256).alias("repaired_sha256"))
+    schema = to_arrow_schema(whole.schema)
+
+    def digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """SHA-256 can't be taken in pieces, so a long conversation streams through it part by part."""
+        for part in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            if part["part"] == 0:
+                totals, audits, digest, joint = dict.fromkeys(COUNTS, 0), [], hashlib.sha256(), b""
+            totals = {name: total + part[name] for name, total in totals.items()}
+            audits.append(part["audit"])
+            if part["lines"]:
+                digest.update(joint + part["lines"].encode())
+                joint = b"\n"
+            if part["part"] == part["parts"] - 1:
+                row = part | totals | {"audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+    in_order = parts.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    wanted, arrived = (rows.select("conv_id").distinct() for rows in (expected, turns))
+    lost = join_null_safe(wanted, arrived.hint("merge"), ["conv_id"], "left_anti")
+    empty = lost.select("conv_id", *[F.lit(0)] * len(COUNTS), F.lit(""), F.sha2(F.lit(""), 256))
+    digests = whole.union(in_order.mapInArrow(digest_in_order, whole.schema)).union(empty)
+    return digests.withColumn("gaps", F.col("gaps").try_cast("bigint"))
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> NoisyOrModel:
     """A model from the folder's labels, without the third of them that is held out for measuring it."""
     return train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_is_held_out()))

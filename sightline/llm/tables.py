@@ -9,6 +9,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
