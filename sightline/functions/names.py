@@ -14,3 +14,10 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 def quoted(name: str) -> str:
     """A column's name as Spark reads it literally, whatever dots or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def refuse_clashes(rows: DataFrame, *outputs: str) -> None:
+    """Fail clearly where adding these columns would overwrite the caller's own."""
+    taken = {name.lower() for name in rows.columns}
+    if clashes := [name for name in outputs if name.lower() in taken]:
+        raise ValueError(f"the rows already have {clashes}, which the result would overwrite")

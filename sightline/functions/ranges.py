@@ -24,3 +24,10 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     sizes = stops - starts
     owners = np.repeat(np.arange(len(sizes)), sizes)
     return owners, np.arange(len(owners)) + (starts - bounds_of(sizes)[:-1])[owners]
+
+
+def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """For each distinct value, the ascending positions that hold it."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))

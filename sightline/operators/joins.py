@@ -109,8 +109,13 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{quoted(column)} IN ({', '.join(map(str, numbers)) or 'NULL'})")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, never_null: Sequence[str] = ()
+) -> DataFrame:
     """Join on equally named columns, with null equal to null, keeping the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = [
+        F.col(name) == F.col(other) if name in never_null else F.col(name).eqNullSafe(F.col(other))
+        for name, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -1,4 +1,7 @@
-"""Keeping the table of return-buyer labels current as shards are delivered."""
+"""Keeping the table of return-buyer labels current as shards are delivered.
+
+The table is bucketed by visitor, so a merge shuffles only the delivery and never what is stored.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -7,69 +10,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.plans.web.return_buyers import LABEL, visitor_label
-from sightline.session import local_table
 from sightline.sources.shards import SUFFIX
 from sightline.sources.store import Store, StoredTable
-from sightline.sources.tables import read_table, read_table_files
+from sightline.sources.tables import list_table_files, read_table_files
 
 # The last shard of each delivery; one more delivery holds the rest.
 DELIVERY_ENDS = ("20170430", "20170630")
+FILES_PER_INTAKE = 100_000
+KEY = "fullvisitorid"
 
 
-def merge_delivery(labels: StoredTable, name: str, sessions: DataFrame) -> bool:
+def merge_delivery(labels: StoredTable, name: str, sessions: DataFrame, buckets: int | None = None) -> bool:
     """Fold one delivery of session rows into the stored labels, unless its ``name`` is merged already.
 
-    Only the delivery's visitors are written, and its name is recorded in the same atomic step.
+    Only the delivery's visitors are written, and its name is recorded in the same atomic step. The first delivery
+    fixes the number of ``buckets``, by default one per core.
     """
-    merged = labels.properties.get("deliveries", [])
+    stored = labels.properties
+    merged = stored.get("deliveries", [])
     if name in merged:
         return False
-    visitors = sessions.groupBy("fullvisitorid").agg(
+    visitors = sessions.groupBy(KEY).agg(
         visitor_label(),
         F.count("*").alias("sessions"),
         F.min("visit_date").alias("first_date"),
         F.max("visit_date").alias("last_date"),
     )
+    buckets = stored.get("buckets") or buckets or sessions.sparkSession.sparkContext.defaultParallelism
+    record = {"deliveries": [*merged, name], "buckets": buckets}
     if merged:
-        visitors = visitors.alias("new").join(labels.read().alias("old"), "fullvisitorid", "left").select(
-            "fullvisitorid",
-            F.greatest(f"new.{LABEL}", f"old.{LABEL}").alias(LABEL),
-            (F.col("new.sessions") + F.coalesce("old.sessions", F.lit(0))).alias("sessions"),
-            F.least("new.first_date", "old.first_date").alias("first_date"),
-            F.greatest("new.last_date", "old.last_date").alias("last_date"),
-        )
-    labels.upsert(visitors, ["fullvisitorid"], {"deliveries": [*merged, name]})
+        labels.upsert(combined(visitors.repartition(buckets, KEY), labels.layers()), [KEY], record)
+    else:
+        labels.replace(visitors, record, cluster_by=[KEY], buckets=buckets)
     return True
 
 
+def combined(visitors: DataFrame, layers: Sequence[DataFrame]) -> DataFrame:
+    """A delivery's visitors, each with what the newest layer of the stored table that has them knows."""
+    joined = visitors.withColumn("old", F.lit(None))
+    for layer in layers:
+        known = layer.select(KEY, F.struct("*").alias("newer")).hint("merge")
+        joined = joined.join(known, KEY, "left").withColumn("old", F.coalesce("newer", "old")).drop("newer")
+    return joined.select(
+        KEY,
+        F.greatest(LABEL, f"old.{LABEL}").alias(LABEL),
+        (F.col("sessions") + F.coalesce("old.sessions", F.lit(0))).alias("sessions"),
+        F.least("first_date", "old.first_date").alias("first_date"),
+        F.greatest("last_date", "old.last_date").alias("last_date"),
+    )
+
+
 def visitor_labels_merge(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     delivery_ends: Sequence[str] = DELIVERY_ENDS,
+    buckets: int | None = None,
+    files_per_intake: int = FILES_PER_INTAKE,
 ) -> DataFrame:
     """Merge the session files that the stored label table hasn't seen yet, delivery by delivery, and return it.
 
-    Each run first records the new files as one numbered intake and then merges that intake's deliveries. A late
-    file for an old shard is thus merged like any other, and a run that stopped is finished by the next.
+    New files are found by an anti-join and recorded as numbered intakes before their deliveries are merged. A late
+    file for an old shard is thus merged like any other, and a run that stopped is finished by the next. Only one
+    intake's file names are ever collected.
     """
     store = Store(spark, output_dir)
     labels, intakes, suffix = store["visitor_labels"], store["visitor_label_intakes"], F.col(SUFFIX)
 
-    def merge_intake(number: int, files: list[str]) -> None:
+    def merge_intake(number: int) -> None:
+        files = [row.file for row in intakes.read().where(F.col("intake") == number).collect()]
         sessions = read_table_files(spark, data_dir, "web_sessions", files)
         for after, end in pairwise([None, *sorted(delivery_ends), None]):
             delivery = sessions if end is None else sessions.where(suffix <= end)
             name = (end or "rest") + (f" of intake {number}" if number > 1 else "")
-            merge_delivery(labels, name, delivery if after is None else delivery.where(suffix > after))
+            merge_delivery(labels, name, delivery if after is None else delivery.where(suffix > after), buckets)
 
-    number = intakes.properties.get("number", 0)
-    known = dict(intakes.read().collect()) if number else {}
-    if number:
-        merge_intake(number, [file for file, intake in known.items() if intake == number])
-    new = sorted(set(read_table(spark, data_dir, "web_sessions").inputFiles()).difference(known))
-    if new or not number:
-        listed = local_table(spark, ((file, number + 1) for file in new), "file string, intake int")
-        intakes.upsert(listed, ["file"], {"number": number + 1})
-        merge_intake(number + 1, new)
-    return labels.read()
+    number, listed = intakes.properties.get("number", 0), list_table_files(spark, data_dir, "web_sessions")
+    while True:
+        if number:
+            merge_intake(number)
+        new = listed.join(intakes.read().hint("merge"), "file", "left_anti") if number else listed
+        if number and new.isEmpty():
+            return labels.read()
+        number += 1
+        intake = new.orderBy("file").limit(files_per_intake).withColumn("intake", F.lit(number))
+        intakes.upsert(intake, ["file"], {"number": number})

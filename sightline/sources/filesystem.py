@@ -2,6 +2,8 @@
 
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +47,12 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.qualified()} was written by another job")
+
+    def read_table(self) -> pa.Table:
+        return pq.read_table(pa.BufferReader(self.read()))
+
+    def publish_table(self, table: pa.Table) -> None:
+        """Create this file as Parquet, from a model-sized table."""
+        content = pa.BufferOutputStream()
+        pq.write_table(table, content)
+        self.publish(content.getvalue().to_pybytes())

@@ -20,16 +20,18 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from sightline.operators.joins import join_null_safe
 from sightline.operators.ranking import latest
 from sightline.session import run_together
+from sightline.sources.buckets import read_bucketed, write_bucketed
 from sightline.sources.filesystem import Location
 from sightline.sources.scratch import new_folder
 
 MAX_CHANGE_FOLDERS = 8
 REWRITE_AT_CHANGED_SHARE = 0.25
+REMOVED = "_removed"
 
 # For JSON: a damaged line is an error, and a string may be as long as one that could be written.
 READ_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
@@ -45,6 +47,7 @@ class Version:
     file_format: str = "parquet"
     partition_by: list[str] = field(default_factory=list)
     cluster_by: list[str] = field(default_factory=list)
+    buckets: int = 0
     key: list[str] = field(default_factory=list)
     properties: dict = field(default_factory=dict)
 
@@ -83,6 +86,11 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         return self._rows(version), version.properties
 
+    def layers(self) -> list[DataFrame]:
+        """The base and then each folder of changes, unmerged. Unlike their union, they keep their buckets."""
+        version = self._current()
+        return [self._scan(version, folder) for folder in version.folders]
+
     def replace(
         self,
         rows: DataFrame,
@@ -91,11 +99,12 @@ class StoredTable:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        buckets: int = 0,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``partition_by`` gives each value a folder. ``cluster_by`` keeps equal values together in the files,
-        while an oversized value is still split among many tasks.
+        while an oversized value is still split among many tasks, or else in that many of Spark's ``buckets``.
         """
         layout = Version(
             number=self._current().number + 1,
@@ -103,24 +112,30 @@ class StoredTable:
             file_format=file_format,
             partition_by=list(partition_by),
             cluster_by=list(cluster_by),
+            buckets=buckets,
             properties=properties or {},
         )
         version = dataclasses.replace(layout, folders=[self._write(rows, layout)])
         self._publish(version)
         return self._rows(version)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], properties: dict | None = None) -> None:
-        """Insert or replace rows by ``key``, which is unique in ``changes``; null is a key value.
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], properties: dict | None = None, removed: DataFrame | None = None
+    ) -> None:
+        """Insert or replace rows by ``key``, and take out the ``removed`` keys. No key may be named twice.
 
-        Only the changes are written. ``properties`` are added to the stored ones in the same atomic step.
+        Only the changes are written. ``properties`` are added to the stored ones in the same atomic step. Null is a
+        key value, except in the columns by which the table is laid out.
         """
         current = self._current()
         properties = current.properties | (properties or {})
         if not current.folders:
             self.replace(changes, properties)
             return
-        columns = StructType.fromJson(current.schema).names
-        folders = [*current.folders, self._write(changes.select(columns), current)]
+        changes = changes.select(StructType.fromJson(current.schema).names)
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
+        folders = [*current.folders, self._write(changes, current)]
         version = dataclasses.replace(
             current, number=current.number + 1, folders=folders, key=list(key), properties=properties
         )
@@ -143,24 +158,31 @@ class StoredTable:
         if len(version.folders) == 1:
             return base
         changes = self._change_log(version)
-        unchanged = join_null_safe(base, changes.select(version.key), version.key, "left_anti")
-        return unchanged.unionByName(self._newest(changes, version))
+        # Plain equality lets a reader's filters reach the changes too.
+        laid_out = [*version.partition_by, *version.cluster_by]
+        unchanged = join_null_safe(base, changes.select(version.key), version.key, "left_anti", never_null=laid_out)
+        return unchanged.unionByName(self._newest(changes, version).where(F.col(REMOVED).isNull()).drop(REMOVED))
 
     def _change_log(self, version: Version) -> DataFrame:
-        scans = (self._scan(version, folder) for folder in version.folders[1:])
+        scans = (self._scan(version, folder, StructField(REMOVED, BooleanType())) for folder in version.folders[1:])
         return reduce(DataFrame.union, (scan.withColumn("_change", F.lit(n)) for n, scan in enumerate(scans)))
 
     def _newest(self, changes: DataFrame, version: Version) -> DataFrame:
         several = len(version.folders) > 2
         return (latest(changes, version.key, "_change") if several else changes).drop("_change")
 
-    def _scan(self, version: Version, folder: str) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
+    def _scan(self, version: Version, folder: str, *extra: StructField) -> DataFrame:
+        schema = StructType([*StructType.fromJson(version.schema), *extra])
+        if version.buckets:
+            return read_bucketed(self.spark, self.path(folder), schema, version.cluster_by, version.buckets)
         rows = self.spark.read.load(self.path(folder), version.file_format, schema, **READ_OPTIONS)
         return rows.select(schema.names) if version.partition_by else rows
 
     def _write(self, rows: DataFrame, layout: Version) -> str:
         folder = f"data-{uuid.uuid4().hex}"
+        if layout.buckets:
+            write_bucketed(rows, self.path(folder), layout.cluster_by, layout.buckets)
+            return folder
         if layout.cluster_by:
             rows = rows.hint("rebalance", *layout.cluster_by).sortWithinPartitions(layout.cluster_by)
         rows.write.save(self.path(folder), layout.file_format, partitionBy=layout.partition_by or None)

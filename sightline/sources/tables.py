@@ -81,8 +81,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, **members: Collect
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def list_table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each ``file`` of a table. None is opened."""
+    return spark.read.load(table_path(data_dir, name), "binaryFile").selectExpr("_metadata.file_path AS file")
+
+
 def read_table_files(spark: SparkSession, data_dir: str, name: str, files: Collection[str]) -> DataFrame:
-    """The rows in some of a table's files, which are named as ``DataFrame.inputFiles`` names them."""
+    """The rows in some of a table's files, which are named as ``list_table_files`` names them."""
     literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files)
     is_folder = not any(file.endswith(table_path("", name)) for file in files)
     options = {"basePath": table_path(data_dir, name)} if is_folder else {}

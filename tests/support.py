@@ -44,6 +44,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt a test's own files for a block of code, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in contents:
+        file.write_bytes(b"not parquet")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """One Parquet file in the declared schema of ``table``; members that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -13,12 +13,12 @@ from sightline.ml.registry import publish_model
 from sightline.plans import equivalent_sql, questions, web
 from sightline.plans.web.purchases import MODEL_NAME, purchase_features, train_purchase_model
 from sightline.plans.web.traffic import product_totals
-from sightline.plans.web.visitor_labels import merge_delivery
+from sightline.plans.web.visitor_labels import combined, merge_delivery
 from sightline.search.index import VectorIndex
 from sightline.sources.store import Store, StoredTable
 from sightline.sources.tables import read_table, table_path
 from sightline.streaming.sinks import Pace
-from tests.support import assert_same_rows, is_valid_vector, records, sql, tuples, write_rows
+from tests.support import assert_same_rows, is_valid_vector, plan_of, records, sql, tuples, write_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -115,3 +115,16 @@ def test_a_late_file_for_a_merged_shard_is_merged_once(spark, tmp_path):
     assert deliver("first.parquet", "a") == [("a", 1)]
     for _ in range(2):
         assert deliver("late [1].parquet", "a", "b") == [("a", 2), ("b", 1)]
+
+
+def test_stored_labels_join_without_a_shuffle_and_files_come_in_bounded_intakes(spark, tmp_path):
+    for number in range(5):
+        rows = [{"fullvisitorid": visitor, "table_suffix": "20170801"} for visitor in ("all", str(number))]
+        write_rows(tmp_path / f"web_sessions.parquet/{number}.parquet", "web_sessions", rows)
+    stored = web.visitor_labels_merge(spark, tmp_path, tmp_path / "it's out", [], buckets=3, files_per_intake=2)
+    assert dict(tuples(stored.select("fullvisitorid", "sessions"))) == dict.fromkeys("01234", 1) | {"all": 5}
+    store = Store(spark, tmp_path / "it's out")
+    assert store["visitor_label_intakes"].properties["number"] == 3
+    delivery = spark.createDataFrame(stored.toArrow()).repartition(3, "fullvisitorid")
+    assert plan_of(combined(delivery, store["visitor_labels"].layers())).count("Exchange") == 1
+    assert not spark.catalog.listTables()
