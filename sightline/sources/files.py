@@ -7,9 +7,10 @@ themselves, through PyArrow: on a shared disk, S3, GCS, Azure or HDFS.
 import os
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sightline.sources.scratch import materialize
 
 ENTRIES_PER_TASK = 10_000
 BYTES_PER_TASK = 64 * 2**20
-BYTES_PER_BATCH = 8 * 2**20
+ENTRIES_PER_BATCH = 4096
 ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 
@@ -28,53 +29,43 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file at any depth: ``path`` below the root, ``media_type``, ``byte_count``, ``content``.
 
     Every file counts, whatever its name or size. The type comes from the leading bytes, never from the name.
+
+    The tree is listed now, and a file is opened only when a query needs its type or content. Spark applies
+    filters on ``path`` and ``byte_count`` to the listing, so files that they rule out stay unopened.
     """
     address = Location(spark, root).uri()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         filesystem, base = FileSystem.from_uri(address)
-        held, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+
+        def read(path: str) -> bytes:
             with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                held.append({"path": path, "content": stream.read()})
-            if (size := size + len(held[-1]["content"])) >= BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(held)
-                held, size = [], 0
-        if held:
-            yield pa.RecordBatch.from_pylist(held)
+                return stream.read()
+
+        return (pa.array(map(read, paths.to_pylist()), pa.binary()) for paths in batches)
 
     listed = list_files(spark, root)
     count, size = listed.agg(F.count("*"), F.sum("size")).first()
     tasks = max(spark.sparkContext.defaultParallelism, count // ENTRIES_PER_TASK + (size or 0) // BYTES_PER_TASK)
-    content = F.col("content")
-    return listed.repartition(tasks, "path").mapInArrow(read, "path string, content binary").select(
-        "path",
-        media_type_of_bytes(content).alias("media_type"),
-        F.length(content).cast("bigint").alias("byte_count"),
-        content,
-    )
+    files = listed.repartition(tasks, "path").withColumn("content", content_of("path"))
+    media_type = media_type_of_bytes(F.col("content"))
+    return files.select("path", media_type.alias("media_type"), F.col("size").alias("byte_count"), "content")
 
 
 def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """The ``path`` and ``size`` of every file below the root. Links to folders aren't followed.
 
     A task walks down from its folders until it has seen its share of entries, and hands the folders it didn't
-    reach back to Spark, which deals them out anew.
+    reach back to Spark, which deals them out anew. A folder on a mounted disk streams through in batches, however
+    large it is. For other storage, PyArrow can only fetch one folder's names at once.
     """
     address = Location(spark, root).uri()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(address)
-        folders, seen = deque(path for batch in batches for path in batch["path"].to_pylist()), 0
-        while folders and seen < entries_per_task:
-            folder = folders.popleft()
-            entries = filesystem.get_file_info(FileSelector(f"{base}/{folder}"))
-            seen += 1 + len(entries)
-            inner = (entry for entry in entries if entry.type == FileType.Directory and not os.path.islink(entry.path))
-            folders.extend(f"{folder}{entry.base_name}/" for entry in inner)
-            found = [{"path": folder + entry.base_name, "size": entry.size} for entry in entries if entry.is_file]
-            yield pa.RecordBatch.from_pylist(found, ENTRY)
-        yield pa.RecordBatch.from_pylist([{"path": folder} for folder in folders], ENTRY)
+        found = _walk(address, deque(path for batch in batches for path in batch["path"].to_pylist()), entries_per_task)
+        while some := list(islice(found, ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some, strict=True)), ENTRY)
 
     schema, is_folder = "path string, size bigint", F.col("size").isNull()
     files, waiting, count = local_table(spark, [], schema), local_table(spark, [("", None)], schema), 1
@@ -84,3 +75,33 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_P
         files, waiting = files.union(entries.where(~is_folder)), entries.where(is_folder)
         count = waiting.count()
     return files
+
+
+def _walk(address: str, folders: deque[str], share: int) -> Iterator[tuple[str, int | None]]:
+    """Files with their size, and without a size, the folders that are left for other tasks."""
+    filesystem, base = FileSystem.from_uri(address)
+    while folders and share > 0:
+        folder, share = folders.popleft(), share - 1
+        for name, size in _entries(filesystem, f"{base}/{folder}"):
+            share -= 1
+            if size is None and share > 0:
+                folders.append(folder + name)
+            else:
+                yield folder + name, size
+    yield from ((folder, None) for folder in folders)
+
+
+def _entries(filesystem: FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as listing:
+            for entry in listing:
+                if entry.is_dir(follow_symlinks=False):
+                    yield f"{entry.name}/", None
+                elif entry.is_file():
+                    yield entry.name, entry.stat().st_size
+        return
+    for info in filesystem.get_file_info(FileSelector(folder)):
+        if info.type == FileType.Directory:
+            yield f"{info.base_name}/", None
+        elif info.is_file:
+            yield info.base_name, info.size

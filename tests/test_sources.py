@@ -1,3 +1,7 @@
+import os
+from collections import deque
+from contextlib import nullcontext
+from itertools import count, islice
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sightline.session import local_table
+from sightline.sources import files
 from sightline.sources.files import list_files, read_files
 from sightline.sources.filesystem import Location
 from sightline.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
@@ -103,6 +108,27 @@ def test_hidden_and_empty_files_are_listed_however_the_walk_is_shared(spark, tmp
     assert tuples(list_files(spark, tmp_path, entries_per_task=1)) == sorted(sizes.items())
 
 
+def test_files_that_a_filter_rules_out_stay_unopened(spark, tmp_path):
+    (tmp_path / "tree").mkdir()
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / "tree" / name).write_text(name)
+    # Made up for the test: a file that can be listed, but fails any read.
+    (tmp_path / "tree/c.bin").symlink_to("/proc/self/mem")
+    tree = read_files(spark, tmp_path / "tree")
+    branches = tree.where("path = 'a.txt'").union(tree.where("path LIKE 'b%' AND byte_count > 0"))
+    assert tuples(branches.select("content")) == [(b"a.txt",), (b"b.txt",)]
+    assert tuples(tree.select("path")) == [("a.txt",), ("b.txt",), ("c.bin",)]
+    with pytest.raises(PySparkException):
+        tree.collect()
+
+
+def test_a_folder_is_listed_without_holding_all_its_names(tmp_path, monkeypatch):
+    endless = (SimpleNamespace(name=str(number), is_dir=lambda follow_symlinks: True) for number in count())
+    monkeypatch.setattr(os, "scandir", lambda _: nullcontext(endless))
+    waiting = deque([""])
+    assert len(list(islice(files._walk(tmp_path.as_uri(), waiting, 100), 5000))) == 5000 and len(waiting) < 100
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
 
