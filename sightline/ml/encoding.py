@@ -2,9 +2,10 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -15,10 +16,14 @@ from sightline.operators.running import with_row_numbers
 from sightline.session import local_table
 from sightline.sources.scratch import materialize
 
-MAX_CATEGORIES = 2**22
+MAX_CATEGORIES = 2**16
 INLINE_CATEGORIES = 128
 
 
+class TooManyCategories(ValueError):
+    """The categories don't fit an ``Encoding`` and need a ``SlotTable``."""
+
+
 @dataclass(frozen=True)
 class Encoding:
     """What was learned from the training rows: each number's mean and scale, and each other input's categories.
@@ -32,6 +37,11 @@ class Encoding:
     categories: dict[str, list[str | None]]
     training_rows: int
 
+    @property
+    def numbers(self) -> "Encoding":
+        """The encoding of the numeric inputs alone."""
+        return replace(self, categories={})
+
     @property
     def slot_count(self) -> int:
         return sum(map(len, self.categories.values()))
@@ -64,33 +74,54 @@ class Encoding:
 class SlotTable:
     """The same encoding with its ``slots`` as a table, for more categories than any one machine can hold."""
 
-    means: dict[str, float]
+    numbers: Encoding
     inputs: Sequence[str]
     slots: DataFrame
     slot_count: int
 
+    @property
+    def width(self) -> int:
+        return self.numbers.width + self.slot_count
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the numeric inputs and add ``active_slots``, by one join per categorical input."""
-        category, found = spare_name(rows, "category"), [spare_name(rows, f"{name}_slot") for name in self.inputs]
-        joined = rows
-        for name, slot in zip(self.inputs, found, strict=True):
-            own = self.slots.where(F.col("input") == name).select(_keyed("category"), "slot").toDF(category, slot)
-            plain, keyed = (side.withColumn(category, _keyed(name)) for side in (rows, joined))
-            joined = lookup(keyed, own, [category], skewed_like=plain).drop(category)
-        filled = {name: F.coalesce(F.col(name).cast("double"), F.lit(mean)) for name, mean in self.means.items()}
+        joined, found = join_categories(rows, self.slots, self.inputs, "slot")
+        filled = {name: F.expr(self.numbers.filled(name)) for name in self.numbers.means}
         active = F.array_compact(F.array(*found).cast("array<int>"))
         return joined.withColumns(filled | {"active_slots": active}).drop(*found)
 
 
-def fit_slot_table(rows: DataFrame, features: Sequence[str]) -> SlotTable:
+def fit_model_inputs(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> Encoding | SlotTable:
+    """An ``Encoding`` if the categories are few enough to collect, else a ``SlotTable``. Both number them alike."""
+    try:
+        return fit_encoding(rows, features, weight, MAX_CATEGORIES)
+    except TooManyCategories:
+        return fit_slot_table(rows, features, weight)
+
+
+def fit_slot_table(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> SlotTable:
     """Learn all means and categories in one pass, and number the categories without collecting them."""
     numeric, categorical = _kinds(rows, features)
-    census, is_category = materialize(_census(rows, numeric, categorical)), F.col("input").isin(categorical)
-    means = dict.fromkeys(numeric, 0.0) | dict(census.select("input", "mean").dropna().collect())
+    census, is_category = materialize(_census(rows, numeric, categorical, weight)), F.col("input").isin(categorical)
+    numbers = _encoding_of(census.where(F.col("input").isNull() | ~is_category).toArrow(), numeric, [])
     order = [F.array_position(F.lit(categorical).cast("array<string>"), F.col("input")), F.asc_nulls_last("category")]
     numbered = with_row_numbers(census.where(is_category), [], order)
     slots = materialize(numbered.select((F.col("rank") - 1).cast("int").alias("slot"), "input", "category"))
-    return SlotTable(means, categorical, slots, slots.count())
+    return SlotTable(numbers, categorical, slots, slots.count())
+
+
+def join_categories(rows: DataFrame, table: DataFrame, inputs: Sequence[str], value: str) -> tuple[DataFrame, list]:
+    """The rows with a spare column per input, for the ``value`` of its category in a table by input and category."""
+    category, found = spare_name(rows, "category"), [spare_name(rows, f"{name}_{value}") for name in inputs]
+    joined = rows
+    for name, column in zip(inputs, found, strict=True):
+        own = table.where(F.col("input") == name).select(_keyed("category"), value).toDF(category, column)
+        plain, keyed = (side.withColumn(category, _keyed(name)) for side in (rows, joined))
+        if rows.isStreaming:
+            joined = keyed.join(own.hint("merge"), category, "left").drop(category)
+        else:
+            joined = lookup(keyed, own, [category], skewed_like=plain).drop(category)
+    return joined, found
 
 
 def fit_encoding(
@@ -98,26 +129,14 @@ def fit_encoding(
 ) -> Encoding:
     """Learn all means and categories in one pass. ``weight`` names a column of row multiplicities.
 
-    A model's weights have to fit in memory, so more than ``max_categories`` categories are an error.
+    The categories are collected, so more than ``max_categories`` are an error.
     """
     numeric, categorical = _kinds(rows, features)
     most_entries = 1 + len(numeric) + max_categories
     learned = _census(rows, numeric, categorical, weight).limit(most_entries + 1).toArrow()
     if learned.num_rows > most_entries:
-        raise ValueError(f"{categorical} have over {max_categories} categories; coarsen or leave out the finest")
-
-    means, scales = dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 1.0)
-    categories, row_count = {name: [] for name in categorical}, 0
-    for name, category, copies, mean, scale in zip(*learned.to_pydict().values(), strict=True):
-        if name is None:
-            row_count = copies
-        elif name in means:
-            means[name], scales[name] = mean or 0.0, scale or 1.0
-        else:
-            categories[name].append(category)
-    for values in categories.values():
-        values.sort(key=lambda value: (value is None, value))
-    return Encoding(means, scales, categories, row_count)
+        raise TooManyCategories(f"{categorical} have over {max_categories} categories")
+    return _encoding_of(learned, numeric, categorical)
 
 
 def look_up_categories(
@@ -143,6 +162,21 @@ def look_up_categories(
     return rows, entries
 
 
+def _encoding_of(census: pa.Table, numeric: list[str], categorical: list[str]) -> Encoding:
+    means, scales = dict.fromkeys(numeric, 0.0), dict.fromkeys(numeric, 1.0)
+    categories, row_count = {name: [] for name in categorical}, 0
+    for name, category, copies, mean, scale in zip(*census.to_pydict().values(), strict=True):
+        if name is None:
+            row_count = copies
+        elif name in means:
+            means[name], scales[name] = mean or 0.0, scale or 1.0
+        else:
+            categories[name].append(category)
+    for values in categories.values():
+        values.sort(key=lambda value: (value is None, value))
+    return Encoding(means, scales, categories, row_count)
+
+
 def _kinds(rows: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
     numeric = [name for name in features if isinstance(rows.schema[name].dataType, NumericType)]
     return numeric, [name for name in features if name not in numeric]

@@ -1,14 +1,17 @@
 """Logistic and linear regression on raw columns.
 
 MLlib does the fitting. The fitted weights are then kept as plain numbers in the features' own units, and
-prediction is a column expression: it binds by name, passes other columns through and works on streams.
+prediction is a column expression: it binds by name, passes other columns through and works on streams. The
+weights of very many categories stay a table, and are found by a join.
 """
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,13 +19,12 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from sightline.functions.names import spare_name
-from sightline.ml.encoding import Encoding, fit_encoding, look_up_categories
+from sightline.functions.names import quoted, refuse_clashes, spare_name
+from sightline.ml.encoding import Encoding, SlotTable, fit_model_inputs, join_categories, look_up_categories
 from sightline.ml.metrics import THRESHOLD, classification_metrics, regression_metrics
 from sightline.session import cached, local_table, run_together
-from sightline.sources.scratch import materialize
+from sightline.sources.scratch import materialize, new_folder
 
 DEFAULT_PENALTY = 0.01
 MAX_ITERATIONS = 200
@@ -43,19 +45,27 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Weights:
-    """An intercept, a weight per numeric input and a weight per category, in the order of ``encoding``."""
+    """An intercept, a weight per numeric input and a weight per category, in the order of ``encoding``.
+
+    The weights of ``joined_inputs`` are the rows of ``joined`` instead: ``input``, ``category`` and ``weight``.
+    ``settled`` is false if the fit was stopped by its limit on iterations.
+    """
 
     encoding: Encoding
     intercept: float
     numeric: dict[str, float]
     categorical: dict[str, list[float]]
+    settled: bool = True
+    joined_inputs: list[str] = field(default_factory=list)
+    joined: DataFrame | None = None
 
     def with_sum(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column ``name``: the intercept plus the row's weighted features."""
-        _refuse_clashes(rows, name)
+        refuse_clashes(rows, name)
         tables = {feature: self._by_category(feature) for feature in self.categorical}
         prepared, entries = look_up_categories(rows, tables, "double")
-        terms = [f"{self.intercept}D", *(f"coalesce({entry}, 0)" for entry in entries)]
+        prepared, found = join_categories(prepared, self.joined, self.joined_inputs, "weight")
+        terms = [f"{self.intercept}D", *(f"coalesce({entry}, 0)" for entry in [*entries, *map(quoted, found)])]
         terms += [f"{weight}D * {self.encoding.filled(feature)}" for feature, weight in self.numeric.items()]
         summed = prepared.withColumn(name, F.expr(" + ".join(terms)))
         return summed.drop(*set(prepared.columns).difference(rows.columns))
@@ -65,14 +75,19 @@ class Weights:
         rows = [("intercept", None, self.intercept)]
         rows += [(name, None, weight) for name, weight in self.numeric.items()]
         rows += [(name, *entry) for name in self.categorical for entry in self._by_category(name).items()]
-        return local_table(spark, rows, "processed_input string, category string, weight double")
+        listed = local_table(spark, rows, "processed_input string, category string, weight double")
+        return listed.union(self.joined) if self.joined_inputs else listed
 
     def nested_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``processed_input``, with either its own ``weight`` or its ``category_weights``."""
         rows = [(name, weight, []) for name, weight in [("intercept", self.intercept), *self.numeric.items()]]
         rows += [(name, None, list(self._by_category(name).items())) for name in self.categorical]
         nested = "array<struct<category: string, weight: double>>"
-        return local_table(spark, rows, f"processed_input string, weight double, category_weights {nested}")
+        listed = local_table(spark, rows, f"processed_input string, weight double, category_weights {nested}")
+        if not self.joined_inputs:
+            return listed
+        entries = F.sort_array(F.collect_list(F.struct("category", "weight")))
+        return listed.union(self.joined.groupBy("input").agg(F.lit(None), entries))
 
     def _by_category(self, feature: str) -> dict[str | None, float]:
         return dict(zip(self.encoding.categories[feature], self.categorical[feature], strict=True))
@@ -106,7 +121,7 @@ class Classifier:
                 F.struct(negative.alias("label"), (1 - chance).alias("prob")),
             ),
         }
-        _refuse_clashes(rows, *outputs)
+        refuse_clashes(rows, *outputs)
         return self._with_probability(rows, probability).withColumns(outputs)
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
@@ -187,7 +202,7 @@ def train_classifier(
     )
     totals = patterns.agg(F.count("*"), F.sum("_copies"), F.sum("_negatives"), F.sum("_positives"))
     (pattern_count, row_count, negatives, positives), encoding = run_together(
-        rows.sparkSession, totals.first, lambda: fit_encoding(patterns, features, "_copies")
+        rows.sparkSession, totals.first, lambda: fit_model_inputs(patterns, features, "_copies")
     )
     if not negatives or not positives or negatives + positives != row_count:
         raise ValueError(problem)
@@ -203,27 +218,27 @@ def train_regressor(rows: DataFrame, label: str, features: Sequence[str], ridge:
     narrow model takes one pass for its encoding and one for the normal equations.
     """
     labelled = rows.where(F.col(label).isNotNull()).select(label, *features)
-    encoding = fit_encoding(labelled, features)
-    if not encoding.training_rows:
+    encoding = fit_model_inputs(labelled, features)
+    if not encoding.numbers.training_rows:
         raise ValueError(f"no training row has a value of {label}")
     examples = _examples(labelled, encoding, F.col(label), F.lit(1))
     if encoding.width <= NARROW_MODEL_WIDTH:
-        fitted = GeneralizedLinearRegression(regParam=ridge).fit(examples)
-    else:
-        fitted = _settled(LinearRegression(regParam=ridge, maxIter=MAX_ITERATIONS, tol=LBFGS_TOLERANCE).fit(examples))
-    return Regressor(label, _weights(fitted, encoding))
+        return Regressor(label, _weights(GeneralizedLinearRegression(regParam=ridge).fit(examples), encoding))
+    fitted = LinearRegression(regParam=ridge, maxIter=MAX_ITERATIONS, tol=LBFGS_TOLERANCE).fit(examples)
+    return Regressor(label, _weights(fitted, encoding, _has_settled(fitted)))
 
 
-def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float, max_iterations: int) -> Weights:
+def _fit_logistic(patterns: DataFrame, encoding: Encoding | SlotTable, penalty: float, max_iterations: int) -> Weights:
     """Newton's method needs a tenth of the passes of L-BFGS, but suits only narrow models and can overshoot.
 
     Both minimise the same loss and run until it has settled.
     """
-    shared = {"weightCol": "weight", "regParam": penalty / encoding.training_rows}
+    row_count = encoding.numbers.training_rows
+    shared = {"weightCol": "weight", "regParam": penalty / row_count}
     if encoding.width <= NARROW_MODEL_WIDTH:
         copies, steps = F.col("_copies"), min(NEWTON_STEPS, max_iterations)
         # MLlib starts a heavily weighted row at an extreme probability. Weights below 1 start near a half.
-        shares = _examples(patterns, encoding, F.col("_positives") / copies, copies / encoding.training_rows)
+        shares = _examples(patterns, encoding, F.col("_positives") / copies, copies / row_count)
         newton = GeneralizedLinearRegression(family="binomial", maxIter=steps, tol=NEWTON_TOLERANCE, **shared)
         with cached(shares):
             fitted = newton.fit(shares)
@@ -233,56 +248,65 @@ def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float, max_i
     examples = _examples(by_class.where(F.col("_rows") > 0), encoding, F.col("_class"), F.col("_rows"))
     lbfgs = LogisticRegression(standardization=False, maxIter=max_iterations, tol=LBFGS_TOLERANCE, **shared)
     with cached(examples):
-        return _weights(_settled(lbfgs.fit(examples)), encoding)
-
+        fitted = lbfgs.fit(examples)
+    return _weights(fitted, encoding, _has_settled(fitted))
 
-def _settled(fitted: Model) -> Model:
-    if fitted.summary.totalIterations >= fitted.getMaxIter():
-        log.warning("the weights had not settled after %d iterations", fitted.getMaxIter())
-    return fitted
 
+def _has_settled(fitted: Model) -> bool:
+    if fitted.summary.totalIterations < fitted.getMaxIter():
+        return True
+    log.warning("the weights had not settled after %d iterations", fitted.getMaxIter())
+    return False
 
-def _refuse_clashes(rows: DataFrame, *outputs: str) -> None:
-    taken = {name.lower() for name in rows.columns}
-    if clashes := [name for name in outputs if name.lower() in taken]:
-        raise ValueError(f"the rows already have {clashes}, which the prediction would overwrite")
 
-
-def _examples(rows: DataFrame, encoding: Encoding, label: Column, weight: Column) -> DataFrame:
+def _examples(rows: DataFrame, encoding: Encoding | SlotTable, label: Column, weight: Column) -> DataFrame:
     """MLlib's input: ``label``, ``weight`` and ``features``, a vector of the numbers and then the slots.
 
     Numbers are standardised, so that penalties and stopping rules don't depend on their units.
     """
     encoded = encoding.apply(rows.withColumns({"_label": label.cast("double"), "_weight": weight}))
-    numbers = [f"(`{name}` - ({mean}D)) / {encoding.scales[name]}D" for name, mean in encoding.means.items()]
-    vector = (_dense_vector if encoding.width <= NARROW_MODEL_WIDTH else _sparse_vector)(numbers, encoding)
-    return encoded.select(F.col("_label").alias("label"), F.col("_weight").alias("weight"), vector.alias("features"))
-
-
-def _dense_vector(numbers: list[str], encoding: Encoding) -> Column:
-    flags = (f"double(array_contains(active_slots, {slot}))" for slot in range(encoding.slot_count))
+    means, scales = encoding.numbers.means, encoding.numbers.scales
+    numbers = [f"(`{name}` - ({mean}D)) / {scales[name]}D" for name, mean in means.items()]
+    is_narrow = encoding.width <= NARROW_MODEL_WIDTH
+    vector = _dense_vector(numbers, encoding.slot_count) if is_narrow else _sparse_parts(numbers, encoding.width)
+    examples = encoded.select("_label", "_weight", vector).toDF("label", "weight", "features")
+    if is_narrow:
+        return examples
+    folder = new_folder(rows.sparkSession)
+    examples.write.parquet(folder)
+    return rows.sparkSession.read.schema(examples.drop("features").schema.add("features", VectorUDT())).parquet(folder)
+
+
+def _dense_vector(numbers: list[str], slot_count: int) -> Column:
+    flags = (f"double(array_contains(active_slots, {slot}))" for slot in range(slot_count))
     return array_to_vector(F.expr(f"array({', '.join([*numbers, *flags])})"))
 
 
-def _sparse_vector(numbers: list[str], encoding: Encoding) -> Column:
-    """SQL can't construct a sparse vector, so it is read from its JSON form.
+def _sparse_parts(numbers: list[str], width: int) -> Column:
+    """A sparse vector as MLlib stores it. SQL can't construct the vector itself, but Parquet reads this as one.
 
     ``VectorAssembler`` would describe every slot in the column's metadata and ship that with each task, which
     takes longer than the fit once there are many categories.
     """
-    sparse = F.expr(f"""named_struct(
-        'type', {SPARSE_VECTOR},
-        'size', {encoding.width},
+    return F.expr(f"""named_struct(
+        'type', {SPARSE_VECTOR}Y,
+        'size', {width},
         'indices', array({", ".join(map(str, range(len(numbers))))})
                    || transform(active_slots, slot -> slot + {len(numbers)}),
         'values', array({", ".join(numbers)}) || array_repeat(1D, size(active_slots)))""")
-    return F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
 
 
-def _weights(fitted: Model, encoding: Encoding) -> Weights:
+def _weights(fitted: Model, encoding: Encoding | SlotTable, settled: bool = True) -> Weights:
     """The fitted coefficients, turned back into the features' own units."""
-    values = iter(fitted.coefficients.toArray().tolist())
-    numeric = {name: next(values) / scale for name, scale in encoding.scales.items()}
+    numbers = encoding.numbers
+    of_numbers, of_slots = np.split(fitted.coefficients.toArray(), [numbers.width])
+    numeric = dict(zip(numbers.scales, (of_numbers / list(numbers.scales.values())).tolist(), strict=True))
+    intercept = fitted.intercept - sum(numeric[name] * mean for name, mean in numbers.means.items())
+    if isinstance(encoding, SlotTable):
+        by_slot = pa.table({"slot": np.arange(len(of_slots), dtype=np.int32), "weight": of_slots})
+        joined = encoding.slots.join(encoding.slots.sparkSession.createDataFrame(by_slot).hint("merge"), "slot")
+        table = materialize(joined.select("input", "category", "weight"))
+        return Weights(numbers, intercept, numeric, {}, settled, list(encoding.inputs), table)
+    values = iter(of_slots.tolist())
     categorical = {name: list(islice(values, len(slots))) for name, slots in encoding.categories.items()}
-    intercept = fitted.intercept - sum(numeric[name] * mean for name, mean in encoding.means.items())
-    return Weights(encoding, intercept, numeric, categorical)
+    return Weights(encoding, intercept, numeric, categorical, settled)

@@ -1,6 +1,6 @@
 """Training models by type, saving them under a name and opening them again."""
 
-from dataclasses import asdict, fields, is_dataclass
+from dataclasses import asdict, fields, is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -24,16 +24,24 @@ def train_model(rows: DataFrame, model_type: str, label: str = "label", clusters
 
 
 def save_model(model: TableModel, place: StoredTable) -> None:
-    """Store the model with its features, label and metrics, replacing an older one in one step."""
+    """Store the model with its features, label and metrics, replacing an older one in one step.
+
+    Weights that are a table are written as Parquet by Spark, and all else as one small record.
+    """
     model_type = next(name for name, kind in MODEL_TYPES.items() if isinstance(model, kind))
-    place.replace_properties({"model_type": model_type, "model": asdict(model)})
+    if isinstance(model, Segmentation) or not model.weights.joined_inputs:
+        place.replace_properties({"model_type": model_type, "model": asdict(model)})
+    else:
+        place.replace(model.weights.joined, {"model_type": model_type, "model": asdict(_with_table(model, None))})
 
 
 def load_model(place: StoredTable) -> TableModel:
     stored = place.properties
     if "model" not in stored:
         raise FileNotFoundError(f"no model is stored at {place.location}")
-    return _restore(MODEL_TYPES[stored["model_type"]], stored["model"])
+    table, stored = place.snapshot() if place.folders else (None, stored)
+    model = _restore(MODEL_TYPES[stored["model_type"]], stored["model"])
+    return model if table is None else _with_table(model, table)
 
 
 def publish_model(model: TableModel, place: StoredTable) -> TableModel:
@@ -42,7 +50,11 @@ def publish_model(model: TableModel, place: StoredTable) -> TableModel:
     return load_model(place)
 
 
+def _with_table(model: Classifier | Regressor, table: DataFrame | None) -> Classifier | Regressor:
+    return replace(model, weights=replace(model.weights, joined=table))
+
+
 def _restore(kind: type, stored: object) -> object:
     if not is_dataclass(kind):
         return stored
-    return kind(**{member.name: _restore(member.type, stored[member.name]) for member in fields(kind)})
+    return kind(**{own.name: _restore(own.type, stored[own.name]) for own in fields(kind) if own.name in stored})

@@ -51,6 +51,35 @@ def test_over_a_million_categories_each_get_a_slot(spark):
     assert table.apply(rows.where("id % 1000 = 999")).where("active_slots = array(int(id))").count() == 1100
 
 
+def test_a_model_of_over_a_million_categories_is_kept_and_applied_as_a_table(spark, tmp_path):
+    rows = spark.range(1_100_000).selectExpr("string(id) AS name", "id % 3 = 0 AS label")
+    trained = train_classifier(rows, "label", ["name"], [False, True], max_iterations=5)
+    model = publish_model(trained, StoredTable(spark, tmp_path))
+    assert not model.weights.categorical and not model.weights.encoding.categories
+    assert model.weights.table(spark).count() == 1_100_001
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.json")) < 2000
+    assert model.predict(rows.where("name LIKE '%77'")).where("predicted_label = label").count() == 11_000
+
+
+def test_weights_in_a_table_equal_those_in_memory(spark, tmp_path, monkeypatch):
+    columns = "nullif(string(id % 300), '0') AS name", "id % 2 = 0 AS even", "nullif(id % 7, 3) AS x"
+    rows = spark.range(3000).selectExpr(*columns, "pmod(hash(id), 300) > id % 300 AS label")
+    asked = rows.drop("label").limit(400).union(local_table(spark, [("new", None, 1)], "a string, b boolean, c long"))
+    small = train_classifier(rows, "label", asked.columns, penalty=1)
+    monkeypatch.setattr("sightline.ml.encoding.MAX_CATEGORIES", 10)
+    wide = publish_model(train_classifier(rows, "label", asked.columns, penalty=1), StoredTable(spark, tmp_path))
+    assert wide.weights.joined_inputs == ["name", "even"] and wide.weights.settled
+    chances = ([row[3] for row in tuples(model.predict(asked))] for model in (small, wide))
+    assert np.allclose(*chances, atol=1e-3)
+    assert wide.weights.nested_table(spark).where("size(category_weights) = 300").count() == 1
+
+
+def test_segments_overwrite_no_column(spark):
+    rows = spark.range(10).selectExpr("id AS x", "7 AS centroid_id")
+    with pytest.raises(ValueError, match="overwrite"):
+        train_segmentation(rows, ["x"], 2).predict(rows)
+
+
 def test_a_prediction_overwrites_no_column(spark):
     table = spark.range(40).selectExpr("id / 40 AS probability", "id % 4 = 0 OR id > 30 AS label")
     model = train_classifier(table, "label", ["probability"])
@@ -69,7 +98,7 @@ def test_log_loss_counts_a_wild_miss_in_full(spark):
 
 def test_a_fit_that_has_not_settled_says_so(spark, caplog):
     table = spark.range(3000).selectExpr("string(id % 300) AS name", "hash(id) % 300 > id % 300 AS label")
-    train_classifier(table, "label", ["name"], max_iterations=2)
+    assert not train_classifier(table, "label", ["name"], max_iterations=2).weights.settled
     assert "not settled" in caplog.text
 
 
