@@ -4,22 +4,23 @@ The library ships no language or vision model. Generation, chat, embedding, anno
 go through ``call_model`` with a ``Model`` that wraps whatever client or local runtime the caller has.
 """
 
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from sightline.operators.joins import lookup
-from sightline.sources.scratch import materialize
+from sightline.functions.names import quoted, refuse_clashes
 
 Predict = Callable[..., Sequence]
 Outcome = tuple[Any, str | None]
+OUTPUTS = ("status", "reply", "error")
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,10 @@ class Model:
     double from ``retry_seconds``.
 
     ``passing_errors`` are those that say nothing about the inputs, such as an outage or a spent quota. The whole
-    batch is then tried ``patience`` times, after the same pauses, before the task fails. ``name`` tells models
-    apart where their vectors are stored.
+    batch is then tried ``patience`` times, after the same pauses, before the task fails.
+
+    Replies and vectors are stored only for a model with a ``name``, which must change whenever its answers would. A
+    ledger stores them in slices of about ``slice_size`` inputs, so a stop loses at most that many.
     """
 
     load: Callable[[], Predict]
@@ -46,18 +49,20 @@ class Model:
     passing_errors: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
     patience: int = 8
     name: str | None = None
+    slice_size: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.workers, self.attempts, self.patience) < 1:
-            raise ValueError("batch_size, workers, attempts and patience must be at least 1")
+        if min(self.batch_size, self.workers, self.attempts, self.patience, self.slice_size) < 1:
+            raise ValueError("batch_size, workers, attempts, patience and slice_size must be at least 1")
         if self.calls_per_minute is not None and self.calls_per_minute <= 0:
             raise ValueError("calls_per_minute must be positive")
 
     @property
     def identity(self) -> str:
-        """The model's name, or else that of its ``load`` function, with its options."""
-        name = self.name or getattr(self.load, "__qualname__", type(self.load).__qualname__)
-        return f"{name}({', '.join(f'{option}={value!r}' for option, value in sorted(self.options.items()))})"
+        """The model's name with its options."""
+        if not self.name:
+            raise ValueError("give the model a name, so that its stored replies can be told from those of others")
+        return f"{self.name}({json.dumps(dict(self.options), sort_keys=True, default=repr)})"
 
 
 def call_model(rows: DataFrame, column: str, model: Model, reply_type: str = "string") -> DataFrame:
@@ -69,38 +74,27 @@ def call_model(rows: DataFrame, column: str, model: Model, reply_type: str = "st
 
     Every action on the result calls the model again: store it before using it twice.
     """
+    refuse_clashes(rows, *OUTPUTS)
     declared = DataType.fromDDL(reply_type)
     arrow_type = to_arrow_type(declared)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caller = None
         for batch in batches:
-            caller = caller or _Caller(model, arrow_type)
-            outcomes = caller.answer(batch[column].to_pylist())
-            replies = pa.array([reply for reply, _ in outcomes], arrow_type)
-            errors = pa.array([error for _, error in outcomes], pa.string())
-            yield batch.append_column("reply", replies).append_column("error", errors)
+            caller = caller or Caller(model, arrow_type)
+            yield caller.answered(batch, batch[column].to_pylist())
 
     schema = StructType([*rows.schema, StructField("reply", declared), StructField("error", StringType())])
     paced = rows.repartition(model.workers) if model.calls_per_minute else rows
-    status = F.when(F.col(column).isNull(), "skipped").when(F.col("error").isNull(), "ok").otherwise("failed")
-    return paced.mapInArrow(answer, schema).select(*rows.columns, status.alias("status"), "reply", "error")
-
+    status = F.when(F.col(column).isNull(), "skipped").otherwise(status_of(F.col("error")))
+    return paced.mapInArrow(answer, schema).withColumn("status", status).select(*map(quoted, rows.columns), *OUTPUTS)
 
-def call_model_once_per_input(rows: DataFrame, column: str, model: Model, reply_type: str = "string") -> DataFrame:
-    """Like ``call_model`` for a text or binary column, but equal inputs share one call.
 
-    The calls are made now and their replies kept in the shared folder, so no later action or lost executor
-    pays for them again.
-    """
-    keyed = materialize(rows.withColumn("_digest", F.sha2(column, 256)))
-    inputs = keyed.where(F.col(column).isNotNull()).select("_digest", column).dropDuplicates(["_digest"])
-    replies = materialize(call_model(inputs, column, model, reply_type).drop(column))
-    answered = lookup(keyed, replies, ["_digest"]).fillna({"status": "skipped"})
-    return answered.select(*rows.columns, "status", "reply", "error")
+def status_of(error: Column) -> Column:
+    return F.when(error.isNull(), "ok").otherwise("failed")
 
 
-class _Caller:
+class Caller:
     """One task's connection to the model and its share of the rate limit."""
 
     def __init__(self, model: Model, reply_type: pa.DataType):
@@ -111,7 +105,14 @@ class _Caller:
         # The first call waits too, so a restarted task can't exceed its predecessor's share.
         self.last_call = time.monotonic()
 
-    def answer(self, inputs: list) -> list[Outcome]:
+    def answered(self, rows: pa.RecordBatch, inputs: list) -> pa.RecordBatch:
+        """The rows with the ``reply`` and ``error`` for each one's input."""
+        outcomes = self._outcomes(inputs)
+        replies = pa.array([reply for reply, _ in outcomes], self.reply_type)
+        errors = pa.array([error for _, error in outcomes], pa.string())
+        return rows.append_column("reply", replies).append_column("error", errors)
+
+    def _outcomes(self, inputs: list) -> list[Outcome]:
         present = [value for value in inputs if value is not None]
         size = self.model.batch_size
         batches = (present[start : start + size] for start in range(0, len(present), size))

@@ -1,7 +1,7 @@
 """Jobs whose results come from a model that the caller supplies: text, embeddings and media analysis."""
 
 from sightline.plans.assisted.embeddings import embedding_job, model_retrieval_job
-from sightline.plans.assisted.language import chat_reply_job, generation_job
+from sightline.plans.assisted.language import chat_reply_job, generation_job, resumable_model_job
 from sightline.plans.assisted.media import image_annotation_job, media_description_job
 
 __all__ = [
@@ -11,4 +11,5 @@ __all__ = [
     "image_annotation_job",
     "media_description_job",
     "model_retrieval_job",
+    "resumable_model_job",
 ]

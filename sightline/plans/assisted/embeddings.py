@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sightline.functions.text import fill
 from sightline.operators.chunks import chunk_text
 from sightline.operators.inference import Model
-from sightline.plans.documents.ingest import chunk_table, image_catalog, page_images, page_texts, store_embedded
+from sightline.operators.ledger import ReplyLedger
+from sightline.plans.documents.ingest import chunk_table, image_table, page_images, page_texts, store_embedded
 from sightline.plans.documents.retrieval import embedded_searches, search_by_vector
 from sightline.plans.questions.collection import current_questions
 from sightline.search.embedders import Embedder, embed
@@ -22,9 +23,10 @@ def model_retrieval_job(
     Hits have a positive cosine. Chunks, captions and searches are embedded one after another, so the model's
     limit on calls holds for the whole job.
     """
-    store, embedder = Store(spark, output_dir), Embedder(model, dimension)
+    store = Store(spark, output_dir)
+    embedder = Embedder(model, dimension, ReplyLedger.within(store))
     chunks = chunk_table(page_texts(spark, data_dir), embedder)
-    store_embedded(store, embedder, chunks=chunks, images=image_catalog(spark, data_dir, model, dimension))
+    store_embedded(store, embedder, chunks=chunks, images=image_table(spark, data_dir, embedder))
     searches = embedded_searches(spark, data_dir, embedder)
 
     def hits(kind: str, vector: str, number: str, text: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.text import fill
-from sightline.operators.inference import Model, call_model, call_model_once_per_input
+from sightline.operators.inference import Model
+from sightline.operators.ledger import ReplyLedger, call_model_once_per_input
 from sightline.plans.documents.ingest import page_texts
 from sightline.plans.documents.retrieval import search_chunks
-from sightline.prompts.chat import chat_requests, example_turns
+from sightline.plans.questions.collection import current_questions
+from sightline.prompts.chat_blocks import call_chat_model, turn_blocks
 from sightline.prompts.grounding import TEXT_PROMPT, assemble_context, grounded_prompts
 from sightline.sources.store import Store
 from sightline.sources.tables import read_table
@@ -31,7 +33,8 @@ def generation_job(
     """Store a language model's reply to every task on every search and page: by default answers and summaries.
 
     A task is a name and a prompt template, so code or campaign text is one more entry. Search
-    templates may use ``query_text`` and the retrieved ``context_text``, page templates ``page_text``.
+    templates may use ``query_text`` and the retrieved ``context_text``, page templates ``page_text``. A model that
+    has a name keeps its replies in the output folder, so a stopped run goes on where it was.
     """
     searches = read_table(spark, data_dir, "search_queries")
     context = assemble_context(searches, search_chunks(spark, data_dir))
@@ -43,8 +46,28 @@ def generation_job(
         _task(pages.withColumn("prompt", fill(template)), task, fill("{file_name}, page {page_num}"))
         for task, template in page_tasks.items()
     ]
-    replies = call_model_once_per_input(reduce(DataFrame.union, prompts), "prompt", model)
-    return Store(spark, output_dir)["generated_texts"].replace(replies)
+    store = Store(spark, output_dir)
+    answer = ReplyLedger.within(store).answer if model.name else call_model_once_per_input
+    return store["generated_texts"].replace(answer(reduce(DataFrame.union, prompts), "prompt", model))
+
+
+def resumable_model_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: Model, reply_type: str = "string"
+) -> DataFrame:
+    """Run a named model over every question's current title, never paying again for an answer that is stored.
+
+    Run it again with the same output folder to resume after a stop, or to catch up after titles were edited. For an
+    embedding model, the ``reply_type`` is ``array<float>``.
+    """
+    questions = current_questions(spark, data_dir, "revision", "title")
+    return answer_titles(questions, Store(spark, output_dir), model, reply_type)
+
+
+def answer_titles(questions: DataFrame, store: Store, model: Model, reply_type: str = "string") -> DataFrame:
+    """Store the questions with the model's ``reply`` to each ``title``. Null and empty titles are never sent."""
+    asked = questions.withColumn("_asked", F.nullif("title", F.lit("")))
+    answered = ReplyLedger.within(store).answer(asked, "_asked", model, reply_type)
+    return store["title_replies"].replace(answered.drop("_asked"))
 
 
 def chat_reply_job(
@@ -61,14 +84,8 @@ def chat_reply_job(
     The model receives each turn as a mapping of ``context`` (the earlier system texts), ``examples`` and
     ``history`` (turns with a role and a text) and the ``message``. Replies never enter later requests.
     """
-    chats = chat_requests(read_table(spark, data_dir, "conversations"), max_turns).select(
-        "conv_id",
-        "position",
-        "turn",
-        F.size("history").alias("history_turns"),
-        F.struct("context", example_turns(examples).alias("examples"), "history", "message").alias("chat"),
-    )
-    return Store(spark, output_dir)["chat_replies"].replace(call_model(chats, "chat", model).drop("chat"))
+    blocks = turn_blocks(read_table(spark, data_dir, "conversations"))
+    return Store(spark, output_dir)["chat_replies"].replace(call_chat_model(blocks, model, examples, max_turns))
 
 
 def _task(prompted: DataFrame, task: str, subject: Column) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.media import UNKNOWN_TYPE, media_type_of_address, media_type_of_bytes
 from sightline.functions.replies import conform, with_json
-from sightline.operators.inference import Model, call_model, call_model_once_per_input
+from sightline.operators.inference import Model, call_model
+from sightline.operators.ledger import call_model_once_per_input
 from sightline.plans.documents.ingest import IMAGE_KEY, listed_images, page_images
 from sightline.plans.logs.replies import FAILURE_SCHEMA, REPLY_SCHEMAS
 from sightline.prompts.parts import media_part, text_part

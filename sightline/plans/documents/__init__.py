@@ -13,6 +13,7 @@ from sightline.plans.documents.retrieval import (
     search_pages,
     search_stored_vectors,
 )
+from sightline.plans.documents.word_search import search_word_index, word_index_job
 
 __all__ = [
     "annotation_requests",
@@ -30,6 +31,8 @@ __all__ = [
     "search_images_by_text",
     "search_pages",
     "search_stored_vectors",
+    "search_word_index",
     "source_tree_job",
     "text_rag_job",
+    "word_index_job",
 ]

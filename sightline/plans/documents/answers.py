@@ -28,13 +28,18 @@ CODEBASE_QUESTION = "What does this code do, and where should a new developer st
 
 
 def text_rag_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """One prompt per search, grounded in its three best chunks.
 
-    Stores the prompts, with the ``model``'s replies if there is one, and the citation of every hit.
+    Stores the prompts, with the ``model``'s replies if there is one, and the citation of every hit. With
+    ``index_dir``, chunks come from the word index stored there.
     """
-    hits = materialize(search_chunks(spark, data_dir))
+    hits = materialize(search_chunks(spark, data_dir, index_dir=index_dir))
     context = assemble_context(_searches(spark, data_dir), hits)
     prompts = grounded_prompts(context, TEXT_PROMPT).withColumnRenamed("context_text", "context")
     stored, _ = Store(spark, output_dir).save_tables(
@@ -49,6 +54,7 @@ def multimodal_rag_job(
     output_dir: str | None = None,
     model: Model | None = None,
     best_citation_only: bool = False,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """One prompt per search, grounded in its ten best chunks and ten best captioned images.
 
@@ -57,8 +63,8 @@ def multimodal_rag_job(
     """
     chunk_hits, image_hits = run_together(
         spark,
-        lambda: materialize(search_chunks(spark, data_dir, MIXED_CONTEXT_HITS)),
-        lambda: materialize(search_captions(spark, data_dir, MIXED_CONTEXT_HITS)),
+        lambda: materialize(search_chunks(spark, data_dir, MIXED_CONTEXT_HITS, index_dir)),
+        lambda: materialize(search_captions(spark, data_dir, MIXED_CONTEXT_HITS, index_dir)),
     )
     context = assemble_context(_searches(spark, data_dir), chunk_hits, image_hits)
     prompts = grounded_prompts(context, TEXT_AND_IMAGE_PROMPT)
@@ -80,12 +86,14 @@ def codebase_bundle_job(
     output_dir: str | None = None,
     model: Model | None = None,
     question: str = CODEBASE_QUESTION,
+    cut_files: bool = False,
 ) -> DataFrame:
     """Pack each repository's files into bundles sized for a model's context.
 
-    Stores the bundles, and one prompt per bundle that asks ``question``, with the ``model``'s reply if any.
+    Stores the bundles, and one prompt per bundle that asks ``question``, with the ``model``'s reply if any. With
+    ``cut_files``, huge files and long lists of paths go on in further bundles.
     """
-    bundles = bundle_files(read_table(spark, data_dir, "doc_pages")).drop("binary_files")
+    bundles = bundle_files(read_table(spark, data_dir, "doc_pages"), cut_files=cut_files).drop("binary_files")
     return _publish_bundles(bundles, Store(spark, output_dir), question, model)
 
 
@@ -95,6 +103,7 @@ def source_tree_job(
     output_dir: str | None = None,
     model: Model | None = None,
     question: str = CODEBASE_QUESTION,
+    cut_files: bool = False,
 ) -> DataFrame:
     """Bundle checked-out repositories, one per top folder of the tree. Binary files are only listed.
 
@@ -108,7 +117,8 @@ def source_tree_job(
         F.lit(1).alias("page_num"),
         F.when(is_text, F.col("content").cast("string")).alias("page_text"),
     )
-    return _publish_bundles(bundle_files(materialize(pages)), Store(spark, output_dir), question, model)
+    bundles = bundle_files(materialize(pages), cut_files=cut_files)
+    return _publish_bundles(bundles, Store(spark, output_dir), question, model)
 
 
 def _publish_bundles(bundles: DataFrame, store: Store, question: str, model: Model | None) -> DataFrame:

@@ -10,6 +10,7 @@ from sightline.functions.vectors import concatenate_directions, has_direction
 from sightline.operators.chunks import chunk_text
 from sightline.operators.inference import Model
 from sightline.operators.joins import among, lookup
+from sightline.operators.ledger import ReplyLedger
 from sightline.search.embedders import Embedder
 from sightline.session import run_together
 from sightline.sources.scratch import materialize
@@ -72,9 +73,13 @@ def image_catalog(
     spark: SparkSession, data_dir: str, model: Model | None = None, dimension: int = TEXT_DIMENSION
 ) -> DataFrame:
     """Every page image with its address, its caption and three vectors: of the picture, the caption and both."""
+    return image_table(spark, data_dir, Embedder(model, dimension))
+
+
+def image_table(spark: SparkSession, data_dir: str, embedder: Embedder) -> DataFrame:
     images = page_images(spark, data_dir, "img_path", "img_desc", "embedding")
     pictured = images.select(*IMAGE_KEY, "img_path", "img_desc", usable_picture("embedding").alias("image_vector"))
-    catalog = Embedder(model, dimension).add(pictured, "img_desc", "description_vector")
+    catalog = embedder.add(pictured, "img_desc", "description_vector")
     both = concatenate_directions(F.col("image_vector"), F.col("description_vector"))
     return catalog.withColumn("combined_vector", both)
 
@@ -88,14 +93,16 @@ def document_ingest_job(
 ) -> DataFrame:
     """Replace the stored ``chunks``, ``pages`` and ``images`` tables, and list the stored chunks.
 
-    Text vectors come from the embedding ``model``. Without one they reflect shared words.
+    Text vectors come from the embedding ``model``. Without one they reflect shared words. The model's replies are
+    kept in the output folder, so a later run pays only for texts that are new.
     """
-    pages, embedder = materialize(page_texts(spark, data_dir)), Embedder(model, dimension)
+    store, pages = Store(spark, output_dir), materialize(page_texts(spark, data_dir))
+    embedder = Embedder(model, dimension, ReplyLedger.within(store))
     chunks, _, _ = store_embedded(
-        Store(spark, output_dir),
+        store,
         embedder,
         chunks=chunk_table(pages, embedder),
         pages=page_table(pages, embedder),
-        images=image_catalog(spark, data_dir, model, dimension),
+        images=image_table(spark, data_dir, embedder),
     )
     return chunks.select(*CHUNK_KEY, "chunk_text", "page_length")

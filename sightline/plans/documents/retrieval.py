@@ -1,4 +1,8 @@
-"""Finding the chunks, pages and images that best match each search. Ties go by file, page and position."""
+"""Finding the chunks, pages and images that best match each search. Ties go by file, page and position.
+
+A search by words scans the pages once. Given the ``index_dir`` in which ``word_index_job`` stored its index, it gives
+the same rows from that index instead and reads no page.
+"""
 
 from typing import NamedTuple
 
@@ -21,15 +25,15 @@ from sightline.plans.documents.ingest import (
     page_texts,
     usable_picture,
 )
+from sightline.plans.documents.word_search import TOP_N, indexed_pages, search_word_index, text_searches
 from sightline.prompts.grounding import citations
 from sightline.search.embedders import Embedder
-from sightline.search.exact import Side, nearest_texts, nearest_vectors
+from sightline.search.exact import nearest_texts, nearest_vectors
+from sightline.search.sides import Side
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
-TOP_N = 3
-
 
 class StoredVector(NamedTuple):
     """A vector column's table and key, the searches' vector that it is compared with, and what a hit shows."""
@@ -49,31 +53,37 @@ STORED_VECTORS = {
 }
 
 
-def search_chunks(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
+def search_chunks(spark: SparkSession, data_dir: str, top_n: int = TOP_N, index_dir: str | None = None) -> DataFrame:
     """The chunks whose words are closest to each search's, with file, page and chunk number to cite."""
+    if index_dir:
+        return _from_index(spark, data_dir, index_dir, top_n, "chunk", chunk_number="item_no", chunk_text="text")
     chunks = chunk_text(page_texts(spark, data_dir), "page_text")
     return _by_words(data_dir, Side(chunks, CHUNK_KEY, "chunk_text"), top_n)
 
 
-def search_pages(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
+def search_pages(spark: SparkSession, data_dir: str, top_n: int = TOP_N, index_dir: str | None = None) -> DataFrame:
     """The whole pages whose words are closest to each search's."""
+    if index_dir:
+        return _from_index(spark, data_dir, index_dir, top_n, "page")
     return _by_words(data_dir, Side(page_texts(spark, data_dir), PAGE_KEY, "page_text"), top_n).drop("page_text")
 
 
-def search_images_by_text(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
+def search_images_by_text(
+    spark: SparkSession, data_dir: str, top_n: int = TOP_N, index_dir: str | None = None
+) -> DataFrame:
     """The images whose captions are closest to each search, with the text of the page around them."""
-    hits = search_captions(spark, data_dir, top_n)
-    few_hits = broadcast_if_small(hits)
-    if few_hits is None:
-        found = lookup(hits, page_texts(spark, data_dir), PAGE_KEY)
-    else:
-        pages = read_table(spark, data_dir, "doc_pages").select(*PAGE_KEY, "page_text")
-        found = pages.join(few_hits, PAGE_KEY).distinct()
+    hits = search_captions(spark, data_dir, top_n, index_dir)
+    source = indexed_pages(spark, index_dir) if index_dir else read_table(spark, data_dir, "doc_pages")
+    pages, few_hits = source.select(*PAGE_KEY, "page_text"), broadcast_if_small(hits)
+    found = lookup(hits, pages.distinct(), PAGE_KEY) if few_hits is None else pages.join(few_hits, PAGE_KEY).distinct()
     return found.select("query_id", "rank", *IMAGE_KEY, "img_path", "img_desc", "page_text", "cosine_score")
 
 
-def search_captions(spark: SparkSession, data_dir: str, top_n: int) -> DataFrame:
+def search_captions(spark: SparkSession, data_dir: str, top_n: int, index_dir: str | None = None) -> DataFrame:
     """The images whose captions are closest to each search."""
+    if index_dir:
+        shown = {"img_num": "item_no", "img_path": "img_path", "img_desc": "text"}
+        return _from_index(spark, data_dir, index_dir, top_n, "caption", **shown)
     images = page_images(spark, data_dir, "img_path", "img_desc")
     return _by_words(data_dir, Side(images, IMAGE_KEY, "img_desc", ["img_path"]), top_n)
 
@@ -95,10 +105,12 @@ def search_images_by_image(spark: SparkSession, data_dir: str, top_n: int = TOP_
     return found.withColumnRenamed("score", "cosine_score")
 
 
-def search_citations(spark: SparkSession, data_dir: str, top_n: int = TOP_N, best_only: bool = False) -> DataFrame:
+def search_citations(
+    spark: SparkSession, data_dir: str, top_n: int = TOP_N, best_only: bool = False, index_dir: str | None = None
+) -> DataFrame:
     """The sources behind each search in one list: file, page and score of its best chunks and best images."""
-    chunks = citations(search_chunks(spark, data_dir, top_n), best_only).withColumn("kind", F.lit("text"))
-    images = citations(search_captions(spark, data_dir, top_n), best_only).withColumn("kind", F.lit("image"))
+    chunks = citations(search_chunks(spark, data_dir, top_n, index_dir), best_only).withColumn("kind", F.lit("text"))
+    images = citations(search_captions(spark, data_dir, top_n, index_dir), best_only).withColumn("kind", F.lit("image"))
     both = chunks.unionByName(images, allowMissingColumns=True)
     return both.select("query_id", "kind", "rank", *CHUNK_KEY, "img_path", "cosine_score")
 
@@ -154,5 +166,10 @@ def search_by_vector(store: Store, searches: DataFrame, vector: str, top_n: int,
 
 
 def _by_words(data_dir: str, texts: Side, top_n: int) -> DataFrame:
-    searches = Side(read_table(texts.rows.sparkSession, data_dir, "search_queries"), ["query_id"], "query_text")
+    searches = text_searches(texts.rows.sparkSession, data_dir)
     return nearest_texts(searches, texts, top_n).withColumnRenamed("score", "cosine_score")
+
+
+def _from_index(spark: SparkSession, data_dir: str, index_dir: str, top_n: int, kind: str, **shown: str) -> DataFrame:
+    columns = (F.col(stored).alias(name) for name, stored in (shown | {"cosine_score": "score"}).items())
+    return search_word_index(spark, data_dir, index_dir, top_n, kind).select("query_id", "rank", *PAGE_KEY, *columns)

@@ -5,7 +5,9 @@ from sightline.plans.questions.indexing import (
     index_build,
     index_recall,
     index_upsert,
+    quantized_index_job,
     question_search_job,
+    search_quantized_index,
     search_stored_index,
 )
 from sightline.plans.questions.similarity import (
@@ -14,6 +16,7 @@ from sightline.plans.questions.similarity import (
     least_related_questions,
     related_questions,
     search_titles_by_text,
+    similar_question_classes,
     similar_question_pairs,
 )
 from sightline.plans.questions.titles import search_title_index, title_search_job
@@ -32,11 +35,14 @@ __all__ = [
     "index_upsert",
     "least_related_questions",
     "popular_questions",
+    "quantized_index_job",
     "question_search_job",
     "related_questions",
+    "search_quantized_index",
     "search_stored_index",
     "search_title_index",
     "search_titles_by_text",
+    "similar_question_classes",
     "similar_question_pairs",
     "title_search_job",
     "vectors_jsonl",

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.operators.joins import among, lookup
+from sightline.operators.joins import lookup_computed
 from sightline.operators.ranking import latest
 from sightline.plans.questions.collection import (
     current_questions,
@@ -16,13 +16,16 @@ from sightline.plans.questions.collection import (
 )
 from sightline.plans.questions.similarity import NEIGHBORS, vector_searches
 from sightline.search.exact import nearest_vectors
-from sightline.search.index import VectorIndex, merge_into_index, screen_vectors
+from sightline.search.index import VectorIndex, screen_vectors
+from sightline.search.quantized import QuantizedIndex
+from sightline.search.updates import merge_into_index
 from sightline.session import cached, run_together
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
 INDEX = "question_index"
+QUANTIZED_INDEX = "quantized_question_index"
 REJECTED = "rejected_revisions"
 INDEXED_COLUMNS = ["id", "revision", "embedding"]
 PROBE_PERCENTS = (5, 20, 100)
@@ -34,22 +37,23 @@ def store_index(vectors: DataFrame, store: Store, dimension: int) -> VectorIndex
     return VectorIndex.open(store[INDEX])
 
 
-def merge_revisions(revisions: DataFrame, store: Store, dimension: int = EMBEDDING_DIMENSION) -> None:
+def merge_revisions(
+    revisions: DataFrame, store: Store, dimension: int = EMBEDDING_DIMENSION, growth: float | None = None
+) -> None:
     """Merge question revisions into the stored index and record those with an invalid vector, once each."""
     valid, rejected = screen_vectors(revisions.select(INDEXED_COLUMNS), dimension)
     key = ["id", "revision"]
     run_together(
         store.spark,
-        lambda: merge_into_index(store[INDEX], valid, dimension),
+        lambda: merge_into_index(store[INDEX], valid, dimension, growth=growth),
         lambda: store[REJECTED].upsert(rejected.dropDuplicates(key), key),
     )
 
 
 def with_titles(hits: DataFrame, data_dir: str) -> DataFrame:
     """Search hits with their questions' current titles. Only those questions' revisions are sorted out."""
-    hits = materialize(hits)
-    revisions = among(read_table(hits.sparkSession, data_dir, "questions"), hits, ["id"])
-    titled = lookup(hits, latest(revisions, ["id"], "revision").select("id", "title"), ["id"], "inner")
+    revisions = read_table(hits.sparkSession, data_dir, "questions").select("id", "revision", "title")
+    titled = latest(lookup_computed(revisions, materialize(hits), ["id"], "inner"), ["query_id", "id"], "revision")
     return titled.select("query_id", "rank", "id", "title", F.col("score").alias("similarity"))
 
 
@@ -85,9 +89,37 @@ def search_stored_index(spark: SparkSession, data_dir: str, output_dir: str, k:
     return index.search(vector_searches(spark, data_dir, index.dimension), k)
 
 
+def quantized_index_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dimension: int = EMBEDDING_DIMENSION,
+    metric: str = "dot",
+) -> DataFrame:
+    """Compress the question vectors sixteenfold into a stored tree of codes, and answer the searches from the codes.
+
+    Stores the searches' hits, their recall against exact search, and the invalid vectors. Returns each question's
+    ``branch``, ``leaf`` and ``code`` in the reopened index, and the ``decoded`` vector that they stand for.
+    """
+    store, searches = Store(spark, output_dir), vector_searches(spark, data_dir, dimension)
+    valid, rejected = screen_vectors(materialize(current_questions(spark, data_dir, "embedding")), dimension)
+    uncompressed = VectorIndex.build(valid, dimension, metric).calibrated(searches, NEIGHBORS)
+    index = QuantizedIndex.store(uncompressed, store[QUANTIZED_INDEX])
+    hits, _ = store.save_tables(quantized_hits=index.search(searches, NEIGHBORS), vectors_not_quantized=rejected)
+    store.save_json(quantized_recall=index.recall(searches, hits, NEIGHBORS))
+    placed = index.decoded().join(index.coded.tree.lineage(spark), "cell")
+    return placed.select("id", "branch", F.col("cell").alias("leaf"), "code", "decoded")
+
+
+def search_quantized_index(spark: SparkSession, data_dir: str, output_dir: str, k: int = NEIGHBORS) -> DataFrame:
+    """Answer the searches from the compressed index in the output folder."""
+    index = QuantizedIndex.open(Store(spark, output_dir)[QUANTIZED_INDEX])
+    return index.search(vector_searches(spark, data_dir, index.coded.dimension), k)
+
+
 def index_recall(spark: SparkSession, data_dir: str, percents: Sequence[int] = PROBE_PERCENTS) -> DataFrame:
     """For each search, how much of its exact top 20 the index finds when reading a share of the vectors."""
-    index = VectorIndex.build(materialize(question_vectors(spark, data_dir)), EMBEDDING_DIMENSION).materialized()
+    index = VectorIndex.build(materialize(question_vectors(spark, data_dir)), EMBEDDING_DIMENSION)
     searches = vector_searches(spark, data_dir)
     key = ["query_id", "probe_percent"]
     percent = F.explode(F.lit(list(percents)))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from sightline.functions.vectors import has_direction, is_valid
 from sightline.plans.questions.collection import current_questions, question_vectors
-from sightline.search.exact import Side, nearest_texts, nearest_vectors
+from sightline.search.exact import nearest_texts, nearest_vectors
 from sightline.search.neighbors import nearest_neighbors
-from sightline.search.pairs import cosine_table, similar_pairs
+from sightline.search.pairs import cosine_table, similar_classes, similar_pairs
+from sightline.search.sides import Side
 from sightline.sources.scratch import materialize
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
 
@@ -45,9 +46,18 @@ def cosine_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_question_pairs(spark: SparkSession, data_dir: str, threshold: float = NEARLY_PARALLEL) -> DataFrame:
     """Pairs of questions that were probably asked twice: their vectors are nearly parallel."""
-    questions = current_questions(spark, data_dir, "embedding")
-    usable = questions.where(has_direction(F.col("embedding"), EMBEDDING_DIMENSION))
-    return similar_pairs(usable, EMBEDDING_DIMENSION, threshold)
+    return similar_pairs(_directed_vectors(spark, data_dir), EMBEDDING_DIMENSION, threshold)
+
+
+def similar_question_classes(spark: SparkSession, data_dir: str, threshold: float = NEARLY_PARALLEL) -> DataFrame:
+    """Questions that were probably asked twice, in a form that stays small when one was copied a million times.
+
+    A row of kind ``copy`` says that ``id_b`` has the very vector of ``id_a``, the least id that has it. A row of
+    kind ``similar`` pairs two such least ids, and stands for all pairs between their copies too.
+    """
+    members, pairs = similar_classes(_directed_vectors(spark, data_dir), EMBEDDING_DIMENSION, threshold)
+    copies = members.where("id != class_id").select(F.lit("copy"), "class_id", "id", F.lit(1.0))
+    return pairs.select(F.lit("similar").alias("kind"), "*").union(copies)
 
 
 def related_questions(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
@@ -57,5 +67,10 @@ def related_questions(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) ->
     return found.toDF("id", "rank", "neighbor_id", "score")
 
 
+def _directed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    questions = current_questions(spark, data_dir, "embedding")
+    return questions.where(has_direction(F.col("embedding"), EMBEDDING_DIMENSION))
+
+
 def _titled_vectors(spark: SparkSession, data_dir: str) -> Side:
     return Side(question_vectors(spark, data_dir, "title"), ["id"], "embedding", ["title"])

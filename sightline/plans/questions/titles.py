@@ -1,15 +1,17 @@
-"""Free-text search over question titles, through vectors and a stored index."""
+"""Free-text search over question titles, through vectors and a stored, compressed index."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.functions.text import TEXT_DIMENSION
 from sightline.operators.inference import Model
+from sightline.operators.ledger import ReplyLedger
 from sightline.plans.questions.collection import export_vectors, well_rated_questions
 from sightline.plans.questions.indexing import with_titles
 from sightline.plans.questions.similarity import NEIGHBORS
 from sightline.search.embedders import Embedder
-from sightline.search.exact import Side
 from sightline.search.index import VectorIndex
+from sightline.search.quantized import QuantizedIndex
+from sightline.search.sides import Side
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import read_table
@@ -26,13 +28,19 @@ def title_search_job(
 ) -> DataFrame:
     """Embed the titles of well-rated questions, export and index the vectors, and answer each search's text.
 
-    Without an embedding ``model``, the vectors reflect shared words. Titles that get no vector are set aside.
+    Without an embedding ``model``, the vectors reflect shared words. Titles that get no vector are set aside. The
+    index is searched by its codes, and the recall against exact search is stored beside the results.
     """
-    store, embedder = Store(spark, output_dir), Embedder(model, dimension)
+    store = Store(spark, output_dir)
+    embedder = Embedder(model, dimension, ReplyLedger.within(store))
     titles = embedder.add(well_rated_questions(spark, data_dir, "title"), "title", "embedding")
-    exported = export_vectors(titles, store, dimension, "title_vector")
-    VectorIndex.build(materialize(exported), dimension).save(store[INDEX], embedder.properties)
-    return store["title_search_results"].replace(search_title_index(spark, data_dir, store.folder, model, dimension))
+    exported = materialize(export_vectors(titles, store, dimension, "title_vector"))
+    searches = _searches(spark, data_dir, embedder)
+    uncompressed = VectorIndex.build(exported, dimension).calibrated(searches, NEIGHBORS)
+    index = QuantizedIndex.store(uncompressed, store[INDEX], embedder.properties)
+    results = store["title_search_results"].replace(with_titles(index.search(searches, NEIGHBORS), data_dir))
+    store.save_json(title_recall=index.recall(searches, results.withColumnRenamed("similarity", "score"), NEIGHBORS))
+    return results
 
 
 def search_title_index(
@@ -44,9 +52,13 @@ def search_title_index(
     k: int = NEIGHBORS,
 ) -> DataFrame:
     """Answer the searches' texts from the title index in the output folder, which the same model must have made."""
-    place, embedder = Store(spark, output_dir)[INDEX], Embedder(model, dimension)
-    index = VectorIndex.open(place)
-    embedder.check(place.properties)
+    store = Store(spark, output_dir)
+    index, embedder = QuantizedIndex.open(store[INDEX]), Embedder(model, dimension, ReplyLedger.within(store))
+    embedder.check(store[INDEX].properties)
+    return with_titles(index.search(_searches(spark, data_dir, embedder), k), data_dir)
+
+
+def _searches(spark: SparkSession, data_dir: str, embedder: Embedder) -> Side:
     texts = read_table(spark, data_dir, "search_queries").select("query_id", "query_text")
     searches = materialize(embedder.add(texts, "query_text", "embedding")).dropna(subset="embedding")
-    return with_titles(index.search(Side(searches, ["query_id"], "embedding"), k), data_dir)
+    return Side(searches, ["query_id"], "embedding")

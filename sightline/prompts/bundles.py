@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.text import fill
+from sightline.operators.chunks import chunk_text
 from sightline.operators.joins import lookup
 from sightline.operators.running import with_running_sums
 
 BUNDLE_LENGTH = 100_000
+PIECES_PER_BUNDLE = 10
 
 # The lines around each file's text.
 FILE_HEADER = "----- File: {file_name} -----\n"
@@ -22,13 +24,16 @@ BUNDLE_PROMPT = (
 )
 
 
-def bundle_files(pages: DataFrame, bundle_length: int = BUNDLE_LENGTH) -> DataFrame:
+def bundle_files(pages: DataFrame, bundle_length: int = BUNDLE_LENGTH, cut_files: bool = False) -> DataFrame:
     """One row per ``repo`` and ``bundle_no``, with its ``file_index`` and their texts as ``code_text``.
 
     Files are taken in name order, and each goes to the bundle in which it starts, so none is ever cut: a
     bundle holds less than ``bundle_length`` code points before its last file. A file without any text is
     only listed, also in ``binary_files``. Repeated pages count once.
 
+    With ``cut_files``, a file goes on in the next bundle where one is full, and listed paths take up room too. No
+    row's text and paths then exceed ``bundle_length`` by more than a tenth and one path.
+
     Bundles are planned from page lengths alone, so a huge repository is spread over many tasks and no text
     is gathered except into its own bundle.
     """
@@ -40,7 +45,9 @@ def bundle_files(pages: DataFrame, bundle_length: int = BUNDLE_LENGTH) -> DataFr
         "page_text",
         F.when(page == F.col("last_page"), "\n" + FILE_FOOTER).otherwise("\n"),
     )
-    pieces = placed.select("repo", "bundle_no", F.struct("file_name", page, text.alias("text")).alias("piece"))
+    framed = placed.withColumn("text", text).drop("page_text")
+    parts = _cut_to_fit(framed, bundle_length) if cut_files else framed.withColumn("chunk_number", F.lit(1))
+    pieces = parts.select("repo", "bundle_no", F.struct("file_name", page, "chunk_number", "text").alias("piece"))
     bundles = pieces.groupBy("repo", "bundle_no").agg(F.sort_array(F.collect_set("piece")).alias("pieces"))
     with_text = F.filter("pieces", lambda piece: piece["text"].isNotNull())
     return bundles.select(
@@ -58,6 +65,18 @@ def bundle_prompts(bundles: DataFrame, question: str, template: str = BUNDLE_PRO
     return bundles.withColumn("prompt", prompt)
 
 
+def _cut_to_fit(framed: DataFrame, bundle_length: int) -> DataFrame:
+    """The pages in short pieces, and one entry per file without text, each in the bundle in which it starts."""
+    file = ["repo", "file_name"]
+    readable = framed.select(*file, "page_num", "text").distinct()
+    cut = chunk_text(readable, "text", max(1, bundle_length // PIECES_PER_BUNDLE), overlap=0)
+    listed = framed.where(F.col("first_page").isNull()).select(file).distinct()
+    pieces = cut.withColumnRenamed("chunk_text", "text").unionByName(listed, allowMissingColumns=True)
+    length = F.length("file_name") + F.coalesce(F.length("text"), F.lit(0))
+    summed = with_running_sums(pieces, ["repo"], ["file_name", "page_num", "chunk_number"], {"length": length})
+    return summed.withColumn("bundle_no", 1 + F.floor(F.col("length_before") / bundle_length))
+
+
 def _plan(pages: DataFrame, bundle_length: int) -> DataFrame:
     """Each file's bundle, and its first and last page with text."""
     lengths = pages.select("repo", "file_name", "page_num", F.length("page_text").alias("length")).distinct()

@@ -43,7 +43,7 @@ def chat_requests(turns: DataFrame, max_turns: int | None = None) -> DataFrame:
     histories, blocks are runs of user turns, so nothing is shuffled that the result doesn't hold.
     """
     counted = "asked" if max_turns is None else "spoken"
-    heard = _numbered(turns).where("asked_before < asked_total")
+    heard = heard_turns(turns)
     placed = heard.withColumn("block", F.floor(F.col(f"{counted}_before") / TURNS_PER_BLOCK))
     is_system, last_block = F.col("role") == "system", F.floor((F.col(f"{counted}_total") - 1) / TURNS_PER_BLOCK)
     if max_turns is not None:
@@ -75,10 +75,11 @@ def chat_requests(turns: DataFrame, max_turns: int | None = None) -> DataFrame:
     )
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
+def heard_turns(turns: DataFrame) -> DataFrame:
+    """The turns up to each conversation's last user turn, with their ``position`` and running counts."""
     kept = turns.select("conv_id", "turn", "role", "text").where(F.col("role").isin(ROLES))
     distinct = kept.dropna(subset=["turn", "text"]).distinct()
     role = F.col("role")
     amounts = {"rows": F.lit(1), "spoken": (role != "system").cast("int"), "asked": (role == "user").cast("int")}
     summed = with_running_sums(distinct, ["conv_id"], ["turn", "role", "text"], amounts)
-    return summed.withColumn("position", F.col("rows_before") + 1)
+    return summed.withColumn("position", F.col("rows_before") + 1).where("asked_before < asked_total")

@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sightline.operators.joins import lookup
+from sightline.functions.ranges import rows_by_value
+from sightline.operators.joins import is_among, lookup
 from sightline.operators.sizing import broadcast_if_small, collect_if_small
 from sightline.session import run_together
 
@@ -65,14 +66,14 @@ class BlockSearch:
         batch = collect_if_small(queries)
         if batch is None:
             return self.by_tiles(queries, items, query_block)
-        return self._by_broadcast(batch, items, self._schema(queries, items))
+        return self.by_broadcast(batch, items)
 
     def by_tiles(self, queries: DataFrame, items: DataFrame, query_block: int = BLOCK_ROWS) -> DataFrame:
         """Cut each cell's queries and items into blocks and let every pair of blocks meet in one task.
 
         A crowded cell thus becomes many tiles, and no task holds much more than two blocks.
         """
-        schema = self._schema(queries, items)
+        schema = self._schema(queries.schema, items)
         arrow_schema = to_arrow_schema(schema)
         count_blocks = _blocks_per_cell if CELLS in queries.columns else _blocks_of_whole_tables
         queries, items = count_blocks(queries, items, query_block)
@@ -88,11 +89,11 @@ class BlockSearch:
         item_tiles = _tiles(items, _every_block("_query_blocks"), _own_block(self.item_key, "_item_blocks"))
         return query_tiles.cogroup(item_tiles).applyInArrow(match_tile, schema)
 
-    def _by_broadcast(self, batch: pa.Table, items: DataFrame, schema: StructType) -> DataFrame:
-        by_cell = CELLS in batch.column_names
+    def by_broadcast(self, batch: pa.Table, items: DataFrame) -> DataFrame:
+        """Send a collected batch of queries to wherever the items are."""
+        schema, by_cell = self._schema(from_arrow_schema(batch.schema), items), CELLS in batch.column_names
         if by_cell:
-            wanted = pc.unique(pc.list_flatten(batch[CELLS])).to_pylist()
-            items = items.where(f"{CELL} IN ({', '.join(map(str, wanted)) or 'NULL'})")
+            items = items.where(is_among(CELL, pc.unique(pc.list_flatten(batch[CELLS])).to_pylist()))
         shared = items.sparkSession.sparkContext.broadcast(batch)
 
         def scan(item_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +106,7 @@ class BlockSearch:
                 if askers is None:
                     yield from self._match(matcher, query_table, np.arange(len(query_table)), item_table)
                     continue
-                for cell, rows in _rows_by_value(item_table[CELL].to_numpy()).items():
+                for cell, rows in rows_by_value(item_table[CELL].to_numpy()).items():
                     yield from self._match(matcher, query_table, askers[cell], item_table.take(rows))
 
         return items.mapInArrow(scan, schema)
@@ -120,8 +121,8 @@ class BlockSearch:
             columns = [*asking.take(found.queries).columns, *answering.take(found.items).columns, found.scores]
             yield from pa.table(columns, names).to_batches()
 
-    def _schema(self, queries: DataFrame, items: DataFrame) -> StructType:
-        columns = [queries.schema[name] for name in self.query_key]
+    def _schema(self, queries: StructType, items: DataFrame) -> StructType:
+        columns = [queries[name] for name in self.query_key]
         columns += [items.schema[name] for name in [*self.item_key, *self.payload]]
         nullable = [StructField(column.name, column.dataType) for column in columns]
         return StructType([*nullable, StructField("score", DoubleType())])
@@ -171,11 +172,5 @@ def _tiles(rows: DataFrame, query_block: Column, item_block: Column) -> GroupedD
 
 def _askers_by_cell(queries: pa.Table) -> dict[int, np.ndarray]:
     owners = pc.list_parent_indices(queries[CELLS]).to_numpy()
-    places = _rows_by_value(pc.list_flatten(queries[CELLS]).to_numpy())
+    places = rows_by_value(pc.list_flatten(queries[CELLS]).to_numpy())
     return {cell: owners[rows] for cell, rows in places.items()}
-
-
-def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))

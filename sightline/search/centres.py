@@ -1,9 +1,9 @@
-"""K-means for vectors, sized for an index's many thousands of cells.
+"""Flat k-means over all rows, for clustering vectors.
 
-MLlib's version can't start from given centres, and its own start leaves some clusters without a centre once there
-are hundreds. Here Spark draws several times too many seeds (Bahmani et al., 2012) and sums all rows per seed, the
-cheapest neighbours among those groups are merged (Ward, 1963), and passes over all rows settle the rest. Only seeds
-and centres are collected. Rows have a unique ``id`` and a valid ``embedding``, and are read once per pass.
+MLlib's version can't start from given centres, and its own start leaves some clusters without a centre. Here Spark
+draws several times too many seeds (Bahmani et al., 2012) and sums all rows per seed, one task fits centres to those
+groups, and passes over all rows settle the rest. Rows have a unique ``id`` and a valid ``embedding``, and are read
+once per pass.
 """
 
 import logging
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from sightline.functions.splits import uniform_draw
 from sightline.functions.vectors import from_matrix, squared_lengths, to_matrix
-from sightline.search.blocks import stripes
+from sightline.search import kmeans
+from sightline.search.cell_tree import fit_in_a_task
 from sightline.sources.scratch import materialize
 
 # Seeds per wanted centre: first drawn evenly, then by squared distance from the seeds before.
 SEEDS_PER_CENTRE = (3, 3)
 LEAST_SEEDS = 256
-MERGED_SHARE_PER_STEP = 0.25
 MOST_PASSES = 50
 SETTLED_GAIN = 0.01
 
@@ -46,7 +46,7 @@ def learn_centres(vectors: DataFrame, dimension: int, k: int, seed: int = 42) ->
         centres = np.unique(np.vstack([centres, drawn.reshape(-1, dimension)]), axis=0)
     if not len(centres):
         return Cells(centres, np.zeros(0, np.int64), centres)
-    centres = _merged(_measure(vectors, centres)[0], k)
+    centres = fit_in_a_task(_groups(vectors, centres).withColumnRenamed("cell", "draw"), k)
     for _ in range(MOST_PASSES):
         cells, cost = _measure(vectors, centres)
         if cells.sizes @ squared_lengths(cells.means - cells.centres) <= SETTLED_GAIN * cost:
@@ -56,11 +56,6 @@ def learn_centres(vectors: DataFrame, dimension: int, k: int, seed: int = 42) ->
     return cells
 
 
-def nearest_centre(spark: SparkSession, vector: Column, centres: np.ndarray) -> Column:
-    """The position in ``centres`` of the one nearest to a valid vector."""
-    return _membership(spark, vector, centres, centres)["cell"]
-
-
 def cluster_vectors(vectors: DataFrame, dimension: int, k: int, seed: int = 42) -> DataFrame:
     """Replace each ``embedding`` by its ``cluster_id``, from 1, and its ``distance`` to that cluster's mean."""
     vectors = materialize(vectors)
@@ -78,7 +73,7 @@ def _membership(spark: SparkSession, vector: Column, centres: np.ndarray, middle
     @F.arrow_udf("struct<cell: int, distance: double>")
     def membership(vectors: pa.Array) -> pa.Array:
         points = to_matrix(vectors)
-        cells = _assign(points, shared.value[0])
+        cells = kmeans.nearest(points, shared.value[0])
         distances = np.sqrt(squared_lengths(points - shared.value[1][cells]))
         return pa.StructArray.from_arrays([np.int32(cells), distances], ["cell", "distance"])
 
@@ -97,6 +92,13 @@ def _draw_seeds(vectors: DataFrame, centres: np.ndarray, count: int, seed: int)
 
 def _measure(vectors: DataFrame, centres: np.ndarray) -> tuple[Cells, float]:
     """One pass over all rows: the cells that aren't empty, and the sum of squared distances from their centres."""
+    groups = _groups(vectors, centres).toArrow().sort_by("cell")
+    filled, sizes, spreads = (groups[name].to_numpy() for name in ("cell", "weight", "spread"))
+    return Cells(centres[filled], np.int64(sizes), to_matrix(groups["embedding"])), spreads.sum()
+
+
+def _groups(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """For each ``cell``, its rows' number as ``weight``, their mean as ``embedding``, and their ``spread``."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     shape = (len(centres), 2 + centres.shape[1])
 
@@ -104,51 +106,19 @@ def _measure(vectors: DataFrame, centres: np.ndarray) -> tuple[Cells, float]:
         totals = np.zeros(shape)
         for batch in batches:
             points = to_matrix(batch["embedding"])
-            cells = _assign(points, shared.value)
+            cells = kmeans.nearest(points, shared.value)
             offsets = points - shared.value[cells]
             terms = [np.ones(len(points)), squared_lengths(offsets), *np.ascontiguousarray(offsets.T)]
             totals += np.column_stack([np.bincount(cells, term, len(totals)) for term in terms])
         used = np.flatnonzero(totals[:, 0])
         yield pa.record_batch({"cell": used, "totals": from_matrix(totals[used])})
 
+    def cell_totals(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, totals = key[0].as_py(), sum(to_matrix(batch["totals"]).sum(axis=0) for batch in batches)
+        # The last digits of a sum depend on the order of its terms, and the vectors have single precision anyway.
+        mean = from_matrix(np.float32([shared.value[cell] + totals[2:] / totals[0]]))
+        yield pa.record_batch({"cell": [cell], "weight": totals[:1], "spread": totals[1:2], "embedding": mean})
+
     parts = vectors.select("embedding").mapInArrow(task_totals, "cell bigint, totals array<double>")
-    entries = parts.select("cell", F.posexplode("totals").alias("place", "amount"))
-    summed = entries.groupBy("cell", "place").agg(F.sum("amount").alias("amount")).toArrow()
-    totals = np.zeros(shape)
-    totals[summed["cell"].to_numpy(), summed["place"].to_numpy()] = summed["amount"].to_numpy()
-    centres, totals = centres[totals[:, 0] > 0], totals[totals[:, 0] > 0]
-    # The last digits of a sum depend on the order of its terms, and the vectors have single precision anyway.
-    means = np.float32(centres + totals[:, 2:] / totals[:, :1]).astype(float)
-    return Cells(centres, totals[:, 0].astype(np.int64), means), totals[:, 1].sum()
-
-
-def _merged(cells: Cells, k: int) -> np.ndarray:
-    """The means that remain after merging, again and again, the pairs of cells that add least to the spread."""
-    means, sizes = cells.means.copy(), cells.sizes.astype(float)
-    partners, costs = np.zeros(len(sizes), int), np.zeros(len(sizes))
-    left = unmatched = np.arange(len(sizes))
-    while len(left) > k:
-        others, squares = means[left], squared_lengths(means)
-        for rows in stripes(unmatched, len(left)):
-            gaps = squares[rows, None] + squares[left] - 2 * means[rows] @ others.T
-            added = np.where(rows[:, None] == left, np.inf, gaps / (1 / sizes[rows, None] + 1 / sizes[left]))
-            partners[rows], costs[rows] = left[added.argmin(axis=1)], added.min(axis=1)
-        changed = np.zeros(len(sizes), bool)
-        merges = max(1, int(MERGED_SHARE_PER_STEP * (len(left) - k)))
-        for cell in left[np.argsort(costs[left], kind="stable")[:merges]]:
-            pair = [cell, partners[cell]]
-            if not changed[pair].any():
-                means[cell] = sizes[pair] @ means[pair] / sizes[pair].sum()
-                sizes[pair], changed[pair] = (sizes[pair].sum(), 0), True
-        left = np.flatnonzero(sizes)
-        unmatched = left[changed[left] | changed[partners[left]]]
-    return np.float32(means[left]).astype(float)
-
-
-def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares, cells = squared_lengths(centres) / 2, np.empty(len(points), int)
-    for rows in stripes(np.arange(len(points)), len(centres)):
-        closeness = points[rows] @ centres.T
-        closeness -= half_squares
-        cells[rows] = closeness.argmax(axis=1)
-    return cells
+    schema = "cell bigint, weight double, spread double, embedding array<float>"
+    return parts.groupBy("cell").applyInArrow(cell_totals, schema)

@@ -1,21 +1,28 @@
 """Turning texts into vectors, with the caller's model or without any."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.functions.names import refuse_clashes
 from sightline.functions.text import TEXT_DIMENSION, hashed_word_vector
 from sightline.functions.vectors import has_direction, vector_defect
-from sightline.operators.inference import Model, call_model_once_per_input
+from sightline.operators.inference import Model
+from sightline.operators.ledger import ReplyLedger, call_model_once_per_input
 
 
 @dataclass(frozen=True)
 class Embedder:
-    """An embedding model and the size of its vectors. Without a model, vectors reflect shared words, not meaning."""
+    """An embedding model and the size of its vectors. Without a model, vectors reflect shared words, not meaning.
+
+    With a ``ledger``, the model is never asked again for a text that it has embedded in any earlier run.
+    """
 
     model: Model | None = None
     dimension: int = TEXT_DIMENSION
+    ledger: ReplyLedger | None = None
 
     @property
     def properties(self) -> dict[str, str]:
@@ -37,17 +44,13 @@ class Embedder:
             return rows.withColumn(vector, hashed_word_vector(F.col(text), self.dimension))
         inputs = rows.select(F.struct("*").alias("row"), F.nullif(text, F.lit("")).alias("text"))
         usable = F.when(has_direction(F.col("embedding"), self.dimension), F.col("embedding"))
-        embedded = embed(inputs, "text", self.model, self.dimension)
+        embedded = embed(inputs, "text", self.model, self.dimension, self.ledger)
         return embedded.select("row.*", usable.alias(vector), F.col("error").alias(f"{vector}_error"))
 
 
-def embed(rows: DataFrame, column: str, model: Model, dimension: int) -> DataFrame:
+def embed(rows: DataFrame, column: str, model: Model, dimension: int, ledger: ReplyLedger | None = None) -> DataFrame:
     """Add ``status``, ``embedding`` and ``error``. A reply that is no valid vector counts as a failure."""
-    answered = call_model_once_per_input(rows, column, model, "array<float>")
-    defect = F.when(F.col("status") == "ok", vector_defect(F.col("reply"), dimension))
-    return answered.select(
-        *rows.columns,
-        F.when(defect.isNull(), F.col("status")).otherwise("failed").alias("status"),
-        F.when(defect.isNull(), F.col("reply")).alias("embedding"),
-        F.coalesce("error", defect).alias("error"),
-    )
+    refuse_clashes(rows, "embedding")
+    answer = ledger.answer if ledger else call_model_once_per_input
+    answered = answer(rows, column, model, "array<float>", partial(vector_defect, dimension=dimension))
+    return answered.withColumnRenamed("reply", "embedding")

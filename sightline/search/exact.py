@@ -4,38 +4,23 @@ Results have the query key, ``rank`` from 1, the item key, the payload and ``sco
 places tie and go by the smaller item key.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.operators.ranking import top_k_per_group
+from sightline.operators.sizing import collect_if_small
 from sightline.search.blocks import CELL, CELLS, BlockSearch
-from sightline.search.matchers import ITEM, QUERY, TIE_SCALE, VectorMatcher, WordMatcher
+from sightline.search.matchers import ITEM, QUERY, VectorMatcher, WordMatcher
+from sightline.search.sides import Side, best_matches
+from sightline.search.word_index import WordIndex
+from sightline.sources.store import Store
 
 METRICS = ("dot", "cosine")
 
 
-@dataclass(frozen=True)
-class Side:
-    """Queries or items: their rows, unique key, the column that is compared, and columns to pass along."""
-
-    rows: DataFrame
-    key: Sequence[str]
-    column: str
-    payload: Sequence[str] = ()
-
-    def as_block_input(self, name: str, *extra: str) -> DataFrame:
-        return self.rows.select(*self.key, *self.payload, F.col(self.column).alias(name), *extra)
-
-
-def score_level(score: Column) -> Column:
-    """A sort key under which scores equal to nine places tie."""
-    return F.rint(score * TIE_SCALE) + 0.0
-
-
 def nearest_vectors(
     queries: Side,
     items: Side,
@@ -58,20 +43,27 @@ def nearest_vectors(
     asking = queries.as_block_input(QUERY, *([CELLS] if by_cell else []))
     answering = items.as_block_input(ITEM, *([CELL] if by_cell else []))
     matches = search.by_tiles(asking, answering) if in_tiles else search.run(asking, answering)
-    return _ranked(matches, search, k, lowest)
+    return best_matches(matches, queries.key, items.key, k, lowest)
+
+
+def nearest_to_batch(batch: pa.Table, items: Side, k: int, metric: str) -> DataFrame:
+    """``nearest_vectors`` for a few queries that are at hand already: a key, and the vectors in ``QUERY``."""
+    matcher, key = partial(VectorMatcher, k=k, cosine=metric == "cosine", lowest=False), batch.column_names[:1]
+    matches = BlockSearch(matcher, key, items.key, items.payload).by_broadcast(batch, items.as_block_input(ITEM))
+    return best_matches(matches, key, items.key, k)
 
 
 def nearest_texts(queries: Side, items: Side, k: int) -> DataFrame:
     """Up to ``k`` items per query by the cosine of word counts; a text that shares no word is no match.
 
-    The compared text is returned too, after the payload.
+    The compared text is returned too, after the payload. Each text is split once: a batch within the broadcast
+    limits is answered in one scan, and a larger one from a ``WordIndex`` in the shared folder.
     """
+    asking = queries.as_block_input(QUERY)
+    batch = collect_if_small(asking)
+    if batch is None:
+        of_one_kind = replace(items, rows=items.rows.withColumn("kind", F.lit("text")))
+        return WordIndex.build(of_one_kind, Store(asking.sparkSession)["words"]).search(queries, k).drop("kind")
     search = BlockSearch(partial(WordMatcher, k=k), queries.key, items.key, [*items.payload, ITEM])
-    matches = search.run(queries.as_block_input(QUERY), items.as_block_input(ITEM))
-    return _ranked(matches, search, k).withColumnRenamed(ITEM, items.column)
-
-
-def _ranked(matches: DataFrame, search: BlockSearch, k: int, lowest: bool = False) -> DataFrame:
-    level = score_level(F.col("score"))
-    ranked = top_k_per_group(matches, search.query_key, [level if lowest else level.desc(), *search.item_key], k)
-    return ranked.select(*search.query_key, "rank", *search.item_key, *search.payload, "score")
+    matches = search.by_broadcast(batch, items.as_block_input(ITEM))
+    return best_matches(matches, queries.key, items.key, k).withColumnRenamed(ITEM, items.column)

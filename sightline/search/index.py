@@ -1,10 +1,9 @@
-"""An inverted-file vector index (Jégou et al., 2011): vectors divided into cells around learned centres.
+"""An inverted-file vector index (Jégou et al., 2011): vectors divided into the cells of a ``CellTree``.
 
 A search visits only the cells whose centres point its way. Indexed rows have a unique ``id``, an
 ``embedding`` and any further columns; merging updates also needs a ``revision``.
 """
 
-import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -12,16 +11,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.vectors import direction, from_matrix, has_direction, to_matrix, unit_rows, vector_defect
-from sightline.operators.joins import among
-from sightline.operators.ranking import latest
+from sightline.functions.vectors import direction, has_direction, to_matrix, unit_rows, vector_defect
 from sightline.search.blocks import CELL, CELLS, stripes
-from sightline.search.centres import learn_centres, nearest_centre
-from sightline.search.exact import METRICS, Side, nearest_vectors
+from sightline.search.cell_tree import CellTree, learn_tree
+from sightline.search.exact import METRICS, nearest_to_batch, nearest_vectors
+from sightline.search.matchers import QUERY
+from sightline.search.sides import Side
 from sightline.sources.filesystem import Location
 from sightline.sources.scratch import materialize
 from sightline.sources.store import StoredTable
@@ -29,7 +27,6 @@ from sightline.sources.store import StoredTable
 MAX_CENTRE_VALUES = 2**26
 RECALL = 0.97
 TRIAL_QUERIES = 100
-OUTGROWN_FACTOR = 8
 
 
 def screen_vectors(rows: DataFrame, dimension: int) -> tuple[DataFrame, DataFrame]:
@@ -38,20 +35,15 @@ def screen_vectors(rows: DataFrame, dimension: int) -> tuple[DataFrame, DataFram
     return rows.where(defect.isNull()), rows.where(defect.isNotNull()).withColumn("reason", defect)
 
 
-def default_cell_count(vector_count: int) -> int:
-    """The square root balances choosing cells against reading them."""
-    return max(1, math.isqrt(vector_count))
-
-
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """The indexed rows with their ``cell``, each cell's centre and size, and the metric that searches use.
+    """The indexed rows with their ``cell``, the tree and each cell's size, and the metric that searches use.
 
     ``budget`` is a ``k`` and the share of the vectors that ``calibrated`` found a search for that many must read.
     """
 
     vectors: DataFrame
-    centres: np.ndarray
+    tree: CellTree
     cell_sizes: np.ndarray
     metric: str
     budget: Sequence[float] = (0, 1.0)
@@ -60,22 +52,30 @@ class VectorIndex:
     def build(
         cls, vectors: DataFrame, dimension: int, metric: str = "dot", cells: int | None = None
     ) -> "VectorIndex":
-        """Learn centres from all valid ``vectors`` and put each in its nearest cell. They are read several times."""
+        """Learn a tree of about ``cells`` and place all valid ``vectors`` in it. They are read several times."""
         if metric not in METRICS:
             raise ValueError(f"the metric must be one of {METRICS}, not {metric!r}")
-        cells = cells or default_cell_count(vectors.count())
-        if cells * dimension > MAX_CENTRE_VALUES:
-            raise ValueError(f"the centres of {cells} cells are too large to broadcast; ask for fewer cells")
-        learned = learn_centres(vectors.select("id", _position(metric).alias("embedding")), dimension, cells)
-        return cls(_placed(vectors, learned.centres, metric), learned.centres, learned.sizes, metric)
+        positions = vectors.select("id", position_of(metric).alias("embedding"))
+        tree = learn_tree(positions, dimension, cells, MAX_CENTRE_VALUES // dimension)
+        unfilled = cls(vectors, tree, np.zeros(len(tree.centres), np.int64), metric)
+        placed = materialize(unfilled.placed(vectors))
+        filled, sizes = (column.to_numpy() for column in placed.groupBy(CELL).count().toArrow().columns)
+        return replace(unfilled, vectors=placed, cell_sizes=np.int64(np.bincount(filled, sizes, len(tree.centres))))
 
     @classmethod
     def open(cls, table: StoredTable) -> "VectorIndex":
         """The index as last saved or merged, from its location alone. No vector is read for that."""
-        vectors, stored = table.snapshot()
-        content = Location(table.spark, table.path(stored["centres"])).read()
-        centres = to_matrix(pq.read_table(pa.BufferReader(content))["centre"]).reshape(-1, stored["dimension"])
-        return cls(vectors, centres, np.int64(stored["sizes"]), stored["metric"], stored["budget"])
+        return cls.of(table, *table.snapshot())
+
+    @classmethod
+    def of(cls, table: StoredTable, rows: DataFrame, stored: dict) -> "VectorIndex":
+        """The index in one snapshot of its table."""
+        tree = CellTree.from_arrow(Location(table.spark, table.path(stored["tree"])).read_table(), stored["dimension"])
+        return cls(rows, tree, np.int64(stored["sizes"]), stored["metric"], stored["budget"])
+
+    @property
+    def centres(self) -> np.ndarray:
+        return self.tree.centres
 
     @property
     def dimension(self) -> int:
@@ -90,9 +90,14 @@ class VectorIndex:
         """Vectors whose dot product with a query tells how well it will score in each cell."""
         return unit_rows(self.centres) if self.metric == "cosine" else self.centres
 
-    def materialized(self) -> "VectorIndex":
-        """The same index with its cells assigned once, for searching it without storing it by name."""
-        return replace(self, vectors=materialize(self.vectors))
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Rows of valid vectors with the ``cell`` that each belongs in."""
+        return rows.withColumn(CELL, self.tree.cell_of(rows.sparkSession, position_of(self.metric)))
+
+    def with_tree(self, grown: CellTree) -> "VectorIndex":
+        """The same rows under a tree that has gained cells, which are still empty."""
+        gained = len(grown.centres) - len(self.centres)
+        return replace(self, tree=grown, cell_sizes=np.pad(self.cell_sizes, (0, gained)))
 
     def calibrated(self, queries: Side, k: int, recall: float = RECALL) -> "VectorIndex":
         """The same index with a search budget measured on these queries, which later batches like them reuse."""
@@ -100,13 +105,15 @@ class VectorIndex:
 
     def save(self, table: StoredTable, properties: dict | None = None) -> None:
         """Replace a stored index: the vectors by cell, all that describes them, and any ``properties``."""
-        name, content = f"centres-{uuid.uuid4().hex}.parquet", pa.BufferOutputStream()
-        cells = np.arange(len(self.centres), dtype=np.int32)
-        pq.write_table(pa.table({CELL: cells, "centre": from_matrix(self.centres)}), content)
-        Location(table.spark, table.path(name)).publish(content.getvalue().to_pybytes())
-        layout = {"centres": name, "dimension": self.dimension, "metric": self.metric, "budget": self.budget}
-        sizes = dict.fromkeys(["sizes", "built_sizes"], self.cell_sizes.tolist())
-        table.replace(self.vectors, (properties or {}) | layout | sizes, cluster_by=[CELL])
+        layout = {
+            "build": uuid.uuid4().hex,
+            "dimension": self.dimension,
+            "metric": self.metric,
+            "budget": self.budget,
+            "sizes": self.cell_sizes.tolist(),
+            "built_cell_size": self.size / max(1, int(np.count_nonzero(self.cell_sizes))),
+        }
+        table.replace(self.vectors, (properties or {}) | layout | publish_tree(table, self.tree), cluster_by=[CELL])
 
     def search(
         self, queries: Side, k: int, candidates: Column | None = None, payload: Sequence[str] = ()
@@ -157,8 +164,8 @@ class VectorIndex:
         """
         drawn = queries.rows.orderBy(F.xxhash64(*queries.key), *queries.key).limit(trials)
         vectors = drawn.select(queries.column).toArrow()[0]
-        numbered = drawn.sparkSession.createDataFrame(pa.table({"trial": np.arange(len(vectors)), "vector": vectors}))
-        found = nearest_vectors(Side(numbered, ["trial"], "vector"), self.items([CELL, *payload]), k, self.metric)
+        batch = pa.table({"trial": np.arange(len(vectors)), QUERY: vectors})
+        found = nearest_to_batch(batch, self.items([CELL, *payload]), k, self.metric)
         hits = found.toArrow().sort_by([("trial", "ascending"), ("rank", "ascending")])
         needed = np.int64(hits[CELL].to_numpy()).reshape(len(vectors), min(k, self.size))
         for vector, cells in zip(to_matrix(vectors), needed, strict=True):
@@ -166,45 +173,16 @@ class VectorIndex:
         return hits, needed
 
 
-def merge_into_index(table: StoredTable, updates: DataFrame, dimension: int, metric: str = "dot") -> None:
-    """Add or replace valid vectors by ``id`` in a stored index; the highest ``revision`` wins.
+def publish_tree(table: StoredTable, tree: CellTree) -> dict[str, str]:
+    """Write a tree beside an index's rows, and return the property that refers to it."""
+    name = f"tree-{uuid.uuid4().hex}.parquet"
+    Location(table.spark, table.path(name)).publish_table(tree.to_arrow())
+    return {"tree": name}
 
-    Updates go to the existing cells and only they are written, so merging the same rows again changes nothing.
-    Afterwards, as a step of its own, an index that has outgrown its cells learns new ones.
-    """
-    newest = materialize(latest(updates, ["id"], "revision"))
-    index = VectorIndex.open(table) if table.exists() else None
-    if index is None or not index.size:
-        VectorIndex.build(newest, dimension, metric).save(table)
-        return
-    if index.dimension != dimension:
-        raise ValueError(f"the index holds vectors of {index.dimension} elements, not {dimension}")
-    stored = among(index.vectors, newest, ["id"]).select("id", "revision", CELL).toDF("id", "_revision", "_cell")
-    newer = newest.join(stored, "id", "left").where("_revision IS NULL OR revision > _revision")
-    changes = materialize(_placed(newer, index.centres, index.metric))
-    moves = changes.selectExpr(f"stack(2, {CELL}, 1, _cell, -1) AS (place, amount)").dropna()
-    places, amounts = moves.groupBy("place").sum("amount").toArrow().columns
-    sizes = index.cell_sizes.copy()
-    sizes[places.to_numpy()] += amounts.to_numpy()
-    table.upsert(changes, ["id"], {"sizes": sizes.tolist()})
-    renew_outgrown_cells(table)
-
-
-def renew_outgrown_cells(table: StoredTable) -> None:
-    """Learn new cells if the index, or one cell beyond its fair share, has multiplied since they were learned."""
-    vectors, stored = table.snapshot()
-    sizes, built = np.int64(stored["sizes"]), np.int64(stored["built_sizes"])
-    allowed = OUTGROWN_FACTOR * np.maximum(built, math.isqrt(sizes.sum()))
-    if sizes.sum() > OUTGROWN_FACTOR * built.sum() or (sizes > allowed).any():
-        VectorIndex.build(materialize(vectors.drop(CELL)), stored["dimension"], stored["metric"]).save(table, stored)
-
-
-def _position(metric: str) -> Column:
-    return direction(F.col("embedding")) if metric == "cosine" else F.col("embedding")
 
-
-def _placed(vectors: DataFrame, centres: np.ndarray, metric: str) -> DataFrame:
-    return vectors.withColumn(CELL, nearest_centre(vectors.sparkSession, _position(metric), centres))
+def position_of(metric: str) -> Column:
+    """Where a row's ``embedding`` lies in the space that the tree divides."""
+    return direction(F.col("embedding")) if metric == "cosine" else F.col("embedding")
 
 
 def _seen_before(queries: np.ndarray, headings: np.ndarray, sizes: np.ndarray) -> np.ndarray:

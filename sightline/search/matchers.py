@@ -71,7 +71,7 @@ class VectorMatcher:
             self.leaders.pick(stripe, self.queries[stripe] @ matrix.T)
             for stripe in stripes(query_rows, len(matrix))
         ]
-        found = _joined(stripe_matches)
+        found = joined(stripe_matches)
         yield found._replace(scores=self.sign * found.scores + 0.0)
 
     def _matrix(self, vectors: pa.ChunkedArray) -> np.ndarray:
@@ -112,7 +112,7 @@ class WordMatcher:
             rows, texts = np.divmod(pairs, items.num_rows)
             return self.leaders.pick_listed(stripe, rows, texts, dots / (self.lengths[stripe][rows] * lengths[texts]))
 
-        yield _joined([best_of(stripe) for stripe in stripes(query_rows, items.num_rows)])
+        yield joined([best_of(stripe) for stripe in stripes(query_rows, items.num_rows)])
 
 
 def _sums(places: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,5 +130,5 @@ def _lengths(counts: WordCounts, text_count: int) -> np.ndarray:
     return np.sqrt(np.maximum(np.bincount(counts.rows, counts.counts**2, text_count), 1))
 
 
-def _joined(parts: list[Matches]) -> Matches:
+def joined(parts: list[Matches]) -> Matches:
     return Matches(*map(np.concatenate, zip(*parts, strict=True)))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.ranking import top_k_per_group
-from sightline.search.exact import Side, nearest_vectors
-from sightline.search.index import VectorIndex, default_cell_count
+from sightline.search.cell_tree import default_cell_count
+from sightline.search.exact import nearest_vectors
+from sightline.search.index import VectorIndex
+from sightline.search.sides import Side
 from sightline.sources.scratch import materialize
 
 LEAST_CELL_ROWS = 1024
@@ -59,7 +61,7 @@ def _indexed(items: DataFrame, dimension: int, k: int) -> VectorIndex:
     # Every cell that a query reads costs a shuffled copy of it, so cells are kept large enough to be worth it.
     count = items.count()
     cells = min(default_cell_count(count), 1 + count // LEAST_CELL_ROWS)
-    return VectorIndex.build(items, dimension, cells=cells).materialized()
+    return VectorIndex.build(items, dimension, cells=cells)
 
 
 def _search(index: VectorIndex, queries: Side, k: int, candidates: int, payload: Sequence[str]) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.vectors import from_matrix, to_matrix, unit_rows
-from sightline.operators.joins import lookup
-from sightline.operators.sizing import broadcast_if_small
+from sightline.operators.joins import lookup, lookup_computed
 from sightline.search.blocks import BlockSearch, Matches, stripes
 from sightline.search.matchers import ITEM, QUERY
 from sightline.sources.scratch import materialize
@@ -73,6 +72,21 @@ def similar_pairs(
     return tiles.applyInArrow(pairs_in_tile, f"id_a {id_type}, id_b {id_type}, cosine double")
 
 
+def similar_classes(
+    vectors: DataFrame, dimension: int, threshold: float, **options: float
+) -> tuple[DataFrame, DataFrame]:
+    """``similar_pairs`` in a form that stays linear however many vectors are equal.
+
+    Returns each ``id`` with its ``class_id``, the least id with the very same vector, and the pairs between classes.
+    Two rows are a pair if they share a class or their classes are one. Copies are merged before anything is hashed.
+    """
+    vectors = materialize(vectors.select("id", "embedding"))
+    classes = materialize(vectors.groupBy("embedding").agg(F.min("id").alias("id"), F.count("*").alias("size")))
+    copied = classes.where("size > 1").select("embedding", F.col("id").alias("class_id"))
+    members = lookup(vectors, copied, ["embedding"]).select("id", F.coalesce("class_id", "id").alias("class_id"))
+    return members, similar_pairs(classes, dimension, threshold, **options)
+
+
 def _buckets(vector: Column, planes: np.ndarray) -> Column:
     """For each division, the sides of its planes that the vector lies on, as the bits of a number."""
     divisions, bits, dimension = planes.shape
@@ -89,9 +103,7 @@ def _with_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Cut crowded buckets into blocks and send each row to every pair (``low``, ``high``) with its block."""
     bucket = ["division", "bucket"]
     sizes = members.groupBy(bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = sizes.where(F.col("blocks") > 1)
-    shared = broadcast_if_small(crowded)
-    counted = lookup(members, crowded, bucket) if shared is None else members.join(shared, bucket, "left")
+    counted = lookup_computed(members, sizes.where(F.col("blocks") > 1), bucket)
     blocks = F.coalesce("blocks", F.lit(1))
     placed = counted.select(
         *members.columns,

@@ -5,7 +5,7 @@ where it stopped. By default a job works off what has arrived and ends; given an
 """
 
 from sightline.streaming.alerts import warning_counts_job
-from sightline.streaming.revisions import index_updates_job
+from sightline.streaming.revisions import index_growth_job, index_updates_job
 from sightline.streaming.sessions import product_sales_job, session_scoring_job
 
-__all__ = ["index_updates_job", "product_sales_job", "session_scoring_job", "warning_counts_job"]
+__all__ = ["index_growth_job", "index_updates_job", "product_sales_job", "session_scoring_job", "warning_counts_job"]

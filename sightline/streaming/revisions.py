@@ -5,20 +5,44 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.plans.questions.indexing import INDEX, INDEXED_COLUMNS, merge_revisions
+from sightline.search.index import VectorIndex
+from sightline.search.updates import split_overfull_cells
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION
 from sightline.streaming.sinks import Pace, await_all, each_batch, result_of
 
 
 def index_updates_job(
-    spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace(), dimension: int = EMBEDDING_DIMENSION
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    pace: Pace = Pace(),
+    dimension: int = EMBEDDING_DIMENSION,
+    growth: float | None = None,
 ) -> DataFrame:
     """Merge landing question revisions into the stored index, which can be searched after every batch.
 
-    Revision numbers settle late and replayed rows, so the stream needs neither a watermark nor state.
+    Revision numbers settle late and replayed rows, so the stream needs neither a watermark nor state. A cell is split
+    beyond ``growth`` times the first cells' mean size, or without ``growth``, at a size that rises with the index.
     """
     store = Store(spark, output_dir)
     revisions = pace.read(spark, landing_dir, "questions").select(INDEXED_COLUMNS)
-    merge = partial(merge_revisions, store=store, dimension=dimension)
+    merge = partial(merge_revisions, store=store, dimension=dimension, growth=growth)
     await_all(each_batch(revisions, merge, store[INDEX].location, pace))
     return result_of(store[INDEX], "id bigint, revision bigint, embedding array<float>, cell int")
+
+
+def index_growth_job(
+    spark: SparkSession, landing_dir: str, output_dir: str, pace: Pace = Pace(), growth: float = 2.0
+) -> DataFrame:
+    """Keep the index in the output folder balanced while questions stream in, however few subjects they crowd into.
+
+    After every batch, no cell holds more than ``growth`` times the mean size of the first cells, unless its vectors
+    are all equal. Returns each question's ``cell``, and the ``root_cell`` of the first index that it was split from.
+    """
+    table = Store(spark, output_dir)[INDEX]
+    dimension = VectorIndex.open(table).dimension
+    split_overfull_cells(table, growth)
+    index_updates_job(spark, landing_dir, output_dir, pace, dimension, growth)
+    index = VectorIndex.open(table)
+    return index.vectors.join(index.tree.lineage(spark), "cell").select("id", "root_cell", "cell")

@@ -9,8 +9,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sightline.operators.chunks import chunk_text
-from sightline.operators.inference import Model, call_model, call_model_once_per_input
+from sightline.operators.inference import Model, call_model
 from sightline.operators.joins import hot_keys, join_null_safe, lookup
+from sightline.operators.ledger import call_model_once_per_input
 from sightline.operators.measures import Fields, Measure, total, yes_no
 from sightline.operators.percentiles import estimated_percentiles, exact_percentiles
 from sightline.operators.persisted import serve
@@ -53,6 +54,11 @@ def test_a_small_file_of_large_values_is_not_broadcast(spark, tmp_path):
     assert "Broadcast" in plan_of(lookup(spark.range(10**7), table.drop("text"), ["id"]))
 
 
+def test_a_table_of_too_many_files_to_measure_is_not_broadcast(spark, tmp_path):
+    spark.range(40, numPartitions=40).selectExpr("id", "repeat('x', 100000) AS text").write.parquet(f"{tmp_path}/t")
+    assert "Broadcast" not in plan_of(lookup(spark.range(5), spark.read.parquet(f"{tmp_path}/t"), ["id"], "inner"))
+
+
 def test_null_safe_join_matches_null_with_null(spark):
     left = local_table(spark, [(None, 1), ("a", 2)], "key string, x int")
     right = local_table(spark, [(None, 3)], "key string, y int")

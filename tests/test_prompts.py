@@ -4,8 +4,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sightline.operators.inference import Model
 from sightline.prompts.bundles import bundle_files, bundle_prompts
 from sightline.prompts.chat import TURNS_PER_BLOCK, build_histories
+from sightline.prompts.chat_blocks import call_chat_model, request_ranges, turn_blocks
 from sightline.prompts.examples import ExampleTemplate, with_example_prompts
 from sightline.prompts.requests import entity_request, translation_request
 from sightline.session import local_table
@@ -35,6 +37,16 @@ def test_bundles_keep_files_whole_and_list_unreadable_ones(spark):
         assert all(part in row.prompt for part in ["Why {x}?", row.code_text, *row.file_index])
 
 
+def test_cut_bundles_are_bounded_and_lose_nothing(spark, any_size):
+    pages = [("r", "r/huge", 1, "é" * 9000), ("r", "r/huge", 2, None), *[("r", "r/small", 1, "ok")] * 2]
+    pages += [("r", f"r/pictures/{number}.png", 1, None) for number in range(300)]
+    table = local_table(spark, pages, "repo string, file_name string, page_num bigint, page_text string")
+    whole, cut = (records(bundle_files(table, 1000, cut_files), "bundle_no") for cut_files in (False, True))
+    assert max(len(row["code_text"] + "".join(row["file_index"])) for row in cut) <= 1120
+    assert "".join(row["code_text"] for row in cut) == "".join(row["code_text"] for row in whole)
+    assert sum((row["binary_files"] for row in cut), []) == sum((row["binary_files"] for row in whole), [])
+
+
 @pytest.mark.parametrize("max_turns", [None, 0, 3, TURNS_PER_BLOCK + 5])
 def test_histories_of_a_long_conversation_equal_a_plain_loop(spark, max_turns):
     # Made up for the test: chat turns with numbers for texts.
@@ -56,6 +68,38 @@ def test_histories_of_a_long_conversation_equal_a_plain_loop(spark, max_turns):
     table = local_table(spark, turns, "conv_id bigint, turn bigint, role string, text string")
     assert tuples(build_histories(table, [("ping", "pong")], max_turns)) == expected
 
+    blocks, echo = turn_blocks(table), Model(lambda: lambda chats: list(map(json.dumps, chats)), workers=3)
+    replies = tuples(call_chat_model(blocks, echo, [("ping", "pong")], max_turns))
+    sent = [(*row[:3], json.loads(row[5])) for row in replies]
+    assert expected == [
+        (*key, chat["message"], "\n".join(chat["context"]) or None, chat["examples"] + chat["history"])
+        for *key, chat in sent
+    ]
+    assert expected == [
+        (*key, "\n".join(instructions[:told]) or None, example + dialogue[start:end])
+        for *key, told, start, end in tuples(request_ranges(blocks, max_turns))
+    ]
+
+
+def test_shared_prefixes_shuffle_in_proportion_to_a_conversation(spark):
+    def shuffled_bytes(node):
+        own, children = node.metrics().get("dataSize"), node.children()
+        below = (shuffled_bytes(children.apply(number)) for number in range(children.size()))
+        return sum([own.get().value() if own.isDefined() else 0, *below])
+
+    def cost(size, work):
+        # Made up for the test: one long chat in which every third turn is the system's.
+        role = "elt(int(id % 3) + 1, 'system', 'user', 'assistant') AS role"
+        turns = spark.range(size).selectExpr("1 AS conv_id", "id AS turn", role, "'x' AS text")
+        result = work(turn_blocks(turns))
+        assert len(result.collect()) == size // 3
+        return shuffled_bytes(result._jdf.queryExecution().executedPlan())
+
+    model = Model(lambda: lambda chats: [str(len(chat["history"])) for chat in chats])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for work in (request_ranges, lambda blocks: call_chat_model(blocks, model)):
+            assert 0 < cost(40_000, work) < 11 * cost(4000, work)
+
 
 def test_a_long_monologue_is_not_copied_to_blocks_without_a_user_turn(spark):
     def most_rows(node):

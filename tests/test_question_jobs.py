@@ -138,6 +138,15 @@ def test_questions_asked_twice_are_paired(spark, data_dir, valid):
     assert set(found) <= truth and len(set(found)) == len(found) >= 0.97 * len(truth) > 0
 
 
+def test_question_classes_stand_for_the_same_pairs(spark, data_dir):
+    rows, copies = grouped(records(questions.similar_question_classes(spark, data_dir)), "kind"), defaultdict(list)
+    for row in rows["copy"]:
+        copies[row["id_a"]].append(row["id_b"])
+    linked = [(row["id_a"], row["id_b"]) for row in rows["similar"]] + [(key, key) for key in copies]
+    expanded = {(min(a, b), max(a, b)) for x, y in linked for a in [x, *copies[x]] for b in [y, *copies[y]] if a != b}
+    assert expanded == {row[:2] for row in questions.similar_question_pairs(spark, data_dir).collect()}
+
+
 def test_neighbour_votes_match_brute_force(spark, data_dir, valid):
     labelled = [row for row in valid if row["topic"] is not None]
     vectors, expected = matrix(labelled), {}
@@ -252,7 +261,10 @@ def test_titles_found_through_the_index_share_the_searches_words(spark, data_dir
     true = np.array([word_cosine(asked[row["query_id"]], titles[row["id"]]) for row in found])
     best = sum(sum(sorted(word_cosine(words, title) for title in titles.values())[-20:]) for words in asked.values())
     assert true.sum() >= 0.9 * best and np.abs(true - [row["similarity"] for row in found]).mean() < 0.05
-    assert Store(spark, tmp_path)["title_index"].properties["dimension"] == 768
+    store = Store(spark, tmp_path)
+    assert store["title_index"].properties["dimension"] == 768 and store["title_recall"].read().first().recall >= 0.9
+    assert store["title_index"].read().columns == ["id", "cell", "code"]
+    assert len(store["title_index"].read().first().code) == 768 * 4 / 16
 
 
 def test_a_title_index_is_searched_only_with_its_own_model(spark, tmp_path):

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from sightline.search import blocks, matchers
 from sightline.search.centres import cluster_vectors, learn_centres
-from sightline.search.exact import Side, nearest_texts, nearest_vectors
-from sightline.search.index import VectorIndex, merge_into_index
+from sightline.search.exact import nearest_texts, nearest_vectors
+from sightline.search.index import VectorIndex
 from sightline.search.neighbors import nearest_neighbors, vote_by_neighbors
-from sightline.search.pairs import cosine_table, similar_pairs
+from sightline.search.pairs import cosine_table, similar_classes, similar_pairs
+from sightline.search.sides import Side
+from sightline.search.updates import merge_into_index
 from sightline.session import local_table
 from sightline.sources.store import MAX_CHANGE_FOLDERS, StoredTable
 from tests.support import plan_of, records, tuples, word_cosine, word_counts
@@ -184,6 +186,19 @@ def test_similar_pairs_are_true_distinct_and_nearly_complete(spark, any_size, bu
     assert np.allclose([cosine for _, _, cosine in found], [cosines[a, b] for a, b, _ in found], atol=1e-6)
 
 
+def test_classes_of_copies_stay_linear_and_expand_to_all_similar_pairs(spark, any_size):
+    items = clustered(1500)
+    items[::3], items[1:40:3] = items[0], items[1]
+    members, pairs = map(tuples, similar_classes(table(spark, items), DIMENSION, 0.95))
+    classes = np.array([least for _, least in members])
+    assert classes.tolist() == [(items == item).all(axis=1).argmax() for item in items]
+    linked = np.eye(len(items), dtype=bool)
+    for a, b, _ in pairs:
+        linked[a, b] = linked[b, a] = True
+    assert np.array_equal(linked[classes][:, classes], items @ items.T >= 0.95)
+    assert {key for pair in pairs for key in pair[:2]} <= set(classes)
+
+
 def test_clusters_find_separate_groups_and_report_the_distance_to_their_mean(spark):
     items = clustered(3000, spread=0.02)
     found = tuples(cluster_vectors(table(spark, items), DIMENSION, 20))
