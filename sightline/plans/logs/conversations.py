@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.prompts.chat import build_histories
+from sightline.prompts.chat_blocks import request_ranges, turn_blocks
+from sightline.sources.store import Store
 from sightline.sources.tables import read_table
 
 
@@ -13,3 +15,15 @@ def chat_histories(
 ) -> DataFrame:
     """Every user turn with the system context and the turns before it, after any example pairs."""
     return build_histories(read_table(spark, data_dir, "conversations"), examples, max_turns)
+
+
+def chat_prefix_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_turns: int | None = None
+) -> DataFrame:
+    """Store every conversation's turns once, and for each user turn the ranges of them that a chat model needs.
+
+    This tells as much as ``chat_histories``, in a size that follows a conversation's length and not its square.
+    """
+    store = Store(spark, output_dir)
+    blocks = store["chat_turn_blocks"].replace(turn_blocks(read_table(spark, data_dir, "conversations")))
+    return store["chat_requests"].replace(request_ranges(blocks, max_turns))
