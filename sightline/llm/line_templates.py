@@ -6,7 +6,8 @@ field, and a field stays constant if many documents of that leaf agree on it; th
 So "Posted by Ann in Travel on 3 May" and "Posted by Bo in Travel on 12 May" share one template.
 
 Counting agreement, instead of comparing each line with those seen before, makes the result independent of row
-order and leaves only aggregations and joins of hashes. Everything here is built-in Spark SQL.
+order and leaves only aggregations and joins of hashes. Texts are parsed once, no table of lines or templates is
+broadcast, and everything here is built-in Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -17,36 +18,41 @@ from pyspark.sql import functions as F
 
 from sightline.functions.names import spare_name
 from sightline.llm.frames import identity_of, on_all_cores, row_key, staged, text_or_empty
-from sightline.operators.joins import among, lookup
+from sightline.operators.joins import salted_join
+from sightline.session import freeing_shuffles
 
 WILDCARD = "<*>"
 OTHER_BLANKS = "\t\v\f\r"
 VALUE_SIGN = r"[0-9@]|://"
 VALUE_TOKEN = rf"(?<!\S)\S*?(?:{VALUE_SIGN})\S*"
 SHINGLE_TOKENS = 3
+DOCUMENT = ("doc_id", "text_hash", "identity")
+ROUTE = ("n_tokens", "leaf", "shape")
+LINE = (*DOCUMENT, "line_no", "n_tokens", "variable")
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """The tree's shape and what counts as recurring.
 
-    A template recurs if ``min_documents`` different texts hold it; copies of a text count once, since they are a
-    matter for document deduplication. ``leading_tokens`` route a line, and every further token is a field. Fields
-    are generalised only if the share ``similarity`` of a line's tokens stays as it is, and values are masked only
-    if they are at most half of its tokens.
+    ``leading_tokens`` route a line, and every further token is a field. Fields are generalised only if the share
+    ``similarity`` of a line's tokens stays as it is. A line with no letter outside its values is taken literally.
 
-    A line of over ``long_tokens`` doesn't repeat by chance, so it recurs as soon as two unrelated texts hold it.
-    Texts that have the share ``related_overlap`` of all their three-token shingles in common are near copies.
+    A template recurs if ``min_documents`` different texts hold it, or two if it has over ``long_tokens``, since so
+    much doesn't repeat by chance. Copies of a text count once, and so do the first holder and its near copies: they
+    are a matter for document deduplication. Near copies have the share ``related_overlap`` of their three-token
+    shingles in common, as the ``sketch_size`` shingles of least hash tell it.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
     long_tokens: int = 50
-    related_overlap: float = 0.5
+    related_overlap: float = 0.6
+    sketch_size: int = 32
 
     def __post_init__(self) -> None:
-        if self.min_documents < 2 or self.leading_tokens < 0:
+        if self.min_documents < 2 or self.leading_tokens < 0 or self.sketch_size < 1:
             raise ValueError(f"not a usable tree: {self}")
 
 
@@ -60,16 +66,19 @@ def drop_template_lines(
 ) -> DataFrame:
     """Every row, without the lines of recurring templates in its text, and with the number of ``dropped_lines``.
 
-    With ``keep_first``, the text of least id keeps a template's lines, so that a much-copied passage survives
-    once; null is the least id. Lines end at ``\\n``. Blank lines stay, a null text stays null, a text that loses
-    nothing is unchanged, and one that loses everything becomes empty. Equal texts are treated alike.
+    A template's first holder is the text of least id; null is the least. If a text is the first holder of over
+    ``long_tokens`` in all, it keeps those lines, so no passage or article ever vanishes from the corpus. With
+    ``keep_first``, it keeps them however short they are. Its near copies keep what it keeps, and so stay near copies.
+
+    Lines end at ``\\n``. Blank lines stay, a null text stays null, a text that loses nothing is unchanged, and one
+    that loses everything becomes empty. Equal texts are treated alike.
     """
-    lines = _recurring_lines(docs, tree, key, text)
-    if keep_first:
-        lines = lines.where(F.col("text_hash") != F.col("first.text_hash"))
     identity, numbers = spare_name(docs, "identity"), spare_name(docs, "numbers")
-    by_document = lines.groupBy(row_key(F.col("doc_id"), F.col("identity")).alias(identity))
-    dropped = staged(by_document.agg(F.collect_set("line_no").alias(numbers)))
+    is_spared = F.col("like_first") & (F.lit(keep_first) | (F.col("passage_tokens") > tree.long_tokens))
+    with freeing_shuffles(docs.sparkSession):
+        lines = _recurring_lines(docs, tree, key, text).where(~is_spared)
+        by_document = lines.groupBy(row_key(F.col("doc_id"), F.col("identity")).alias(identity))
+        dropped = staged(by_document.agg(F.collect_set("line_no").alias(numbers)))
     keyed = docs.withColumn(identity, row_key(F.col(key), identity_of(key, text)))
     # That table grows with the corpus, so Spark mustn't broadcast it on the strength of its compressed size.
     marked = keyed.join(dropped.hint("shuffle_hash"), identity, "left")
@@ -93,7 +102,8 @@ def recurring_templates(
     def spelled(token: Column, position: Column) -> Column:
         return F.when(F.array_contains("variable", position - tree.leading_tokens), WILDCARD).otherwise(token)
 
-    return _tokenized(found).select(F.array_join(F.transform("tokens", spelled), " ").alias("template"), "documents")
+    tokens = _masked(F.col("line"), _tokens(F.col("line")))
+    return found.select(F.array_join(F.transform(tokens, spelled), " ").alias("template"), "documents")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -106,82 +116,96 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
-    """The lines of recurring templates, each with its template's number of ``documents`` and ``first`` line."""
-    parsed = _parsed(docs, tree, key, text)
-    lines = staged(parsed.drop("fields"))
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), (F.min("shape") != F.max("shape")).alias("mixed"))
-    leaves = staged(leaves.where(F.col("lines") >= tree.min_documents).drop("lines"))
-    # Fields are as large as the text and only matter where a leaf's lines differ, so they are parsed anew for those.
-    differing = lookup(parsed, leaves.where("mixed").select("leaf"), ["leaf"], "inner", skewed_like=lines)
-    shared = leaves.select("leaf", F.lit(True).alias("shared"))
-    is_long = F.col("n_tokens") > tree.long_tokens
-    candidates = lookup(lines, shared, ["leaf"]).where(F.col("shared") | is_long)
-    line = ("doc_id", "text_hash", "identity", "line_no", "variable")
-    matched = lookup(candidates, staged(_generalised(differing, tree)), ["shape"], skewed_like=lines)
-    matched = staged(matched.select(F.coalesce("template", "shape").alias("template"), is_long.alias("long"), *line))
-    per_text = staged(matched.groupBy("template", "long", "text_hash").agg(F.min(F.struct(*line)).alias("first")))
-    templates = per_text.groupBy("template", "long").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
-    templates, is_common = staged(templates.where("documents > 1")), F.col("documents") >= tree.min_documents
-    passages = lookup(per_text, templates.where(F.col("long") & ~is_common).select("template"), ["template"], "inner")
-    borrowed = templates.join(_in_unrelated_texts(passages, docs, tree, key, text), "template", "left_semi")
-    return lookup(matched, staged(templates.where(is_common).unionByName(borrowed).drop("long")), ["template"], "inner")
-
-
-def _in_unrelated_texts(passages: DataFrame, docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
-    """Each ``template`` of which two texts aren't near copies. Having under ``min_documents``, it gives few pairs."""
-    holders = staged(passages.select("template", "text_hash", "first.identity"))
-    texts = on_all_cores(docs.select(identity_of(key, text).alias("identity"), text_or_empty(text).alias("text")))
-    tokens = _tokens(F.replace("text", F.lit("\n"), F.lit(" ")))
-    shingled = among(texts, holders, ["identity"]).select(
-        F.xxhash64("text").alias("text_hash"), F.transform(F.array(tokens), _shingles)[0].alias("shingles")
-    )
-    shingled = staged(shingled.dropDuplicates(["text_hash"]).withColumn("size", F.size("shingles")))
+    """The lines of recurring templates, each with its template's number of ``documents`` and ``first`` line.
 
-    def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(shingled.select("text_hash", name).toDF(side, f"{name}_{side}").hint("merge"), side)
-        return pairs
+    ``like_first`` marks those of the first holder and its near copies, and ``passage_tokens`` is the length of all
+    recurring templates that have the same first holder.
+    """
+    texts = staged(_parsed(docs, tree, key, text), compression="zstd")
+    matched = staged(_matched(texts, tree))
+    sketches = texts.select("text_hash", "sketch").distinct()
+    is_shared = (F.count("*") >= _holders_needed(tree)) & (F.min("text_hash") != F.max("text_hash"))
+    firsts = matched.groupBy("template").agg(is_shared.alias("shared"), F.min(F.struct(*LINE)).alias("first"))
+    firsts = firsts.where("shared").select("template", "first", "first.text_hash")
+    firsts = firsts.join(sketches.hint("merge"), "text_hash").selectExpr("template", "first", "sketch AS first_sketch")
+    shared = salted_join(matched, staged(firsts), ["template"], "inner")
+    sketched = salted_join(shared, sketches, ["text_hash"], skewed_like=matched)
+    is_related = _overlap(F.col("sketch"), F.col("first_sketch"), tree.sketch_size) >= tree.related_overlap
+    held = staged(sketched.select("template", "first", *LINE, is_related.alias("like_first")))
+
+    holders = held.select("template", "first.text_hash", "n_tokens", F.col("text_hash").alias("holder"), "like_first")
+    recurs = (1 + F.count_if(~F.col("like_first")) >= _holders_needed(tree)).alias("recurs")
+    by_template = holders.distinct().groupBy("template", "text_hash", "n_tokens")
+    counted = by_template.agg(F.count("*").alias("documents"), recurs)
+    passage = F.sum("n_tokens").over(Window.partitionBy("text_hash")).alias("passage_tokens")
+    recurring = staged(counted.where("recurs").select("template", "documents", passage))
+    return salted_join(held, recurring, ["template"], "inner")
+
+
+def _matched(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of all leaves that are full enough for anything to recur, each with its ``template``."""
+    narrow, wide, count = _lines(texts, *ROUTE), _lines(texts, *ROUTE, "fields"), F.count("*")
+    is_mixed = (count >= tree.min_documents) & (F.min("shape") != F.max("shape"))
+    leaves = narrow.groupBy("leaf").agg((count >= _holders_needed(tree)).alias("full"), is_mixed.alias("mixed"))
+    lines = salted_join(wide, staged(leaves.where("full")), ["leaf"], "inner", skewed_like=narrow)
+    # Fields are most of a line's size, and only matter where a leaf's lines differ.
+    lines = staged(lines.withColumn("fields", F.when(F.col("mixed"), F.col("fields"))))
+    shaped = salted_join(lines.drop("fields"), staged(_generalised(lines.where("mixed"), tree)), ["shape"])
+    return shaped.select(F.coalesce("template", "shape").alias("template"), *LINE)
+
+
+def _holders_needed(tree: TemplateTree) -> Column:
+    """For a group of equally long lines, how many texts it takes for them to recur."""
+    return F.when(F.max("n_tokens") > tree.long_tokens, 2).otherwise(tree.min_documents)
+
+
+def _overlap(one: Column, other: Column, sketch_size: int) -> Column:
+    """The share of the least shingles of two texts together that both have (Broder, 1997)."""
+    least = F.slice(F.sort_array(F.array_union(one, other)), 1, sketch_size)
+    return F.size(F.array_intersect(least, F.array_intersect(one, other))) / F.size(least)
 
-    left, right = (holders.select("template", F.col("text_hash").alias(side)) for side in ("a", "b"))
-    pairs = left.join(right, "template").where("a < b")
-    # Sizes alone tell a huge text from the many small ones that it quotes, without a copy of it for each.
-    sized = with_both(pairs.select("a", "b").distinct(), "size")
-    alike = sized.where(F.least("size_a", "size_b") >= tree.related_overlap * F.greatest("size_a", "size_b"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    is_related = (1 + tree.related_overlap) * common >= tree.related_overlap * (F.col("size_a") + F.col("size_b"))
-    related = with_both(alike, "shingles").where(is_related).select("a", "b")
-    return pairs.join(related, ["a", "b"], "left_anti").select("template")
 
+def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
+    """Each text's ``sketch``, and lists by line: ``n_tokens`` and hashes of the ``leaf``, ``shape`` and ``fields``."""
 
-def _shingles(tokens: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - SHINGLE_TOKENS + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.hash(F.slice(tokens, start, SHINGLE_TOKENS))))
+    def routed(tokens: Column) -> Column:
+        count = F.size(tokens)
+        return F.struct(
+            count.alias("n_tokens"),
+            F.xxhash64(count, F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
+            F.xxhash64(tokens).alias("shape"),
+            F.transform(F.slice(tokens, tree.leading_tokens + 1, count), lambda token: F.hash(token)).alias("fields"),
+        )
 
+    def shingles(tokens: Column) -> Column:
+        def shingle(start: Column) -> Column:
+            spelled = F.concat_ws(" ", *(F.get(tokens, start + offset) for offset in range(SHINGLE_TOKENS)))
+            return F.shiftright(F.crc32(spelled), 1).cast("int")
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - SHINGLE_TOKENS, F.lit(0))), shingle)
 
-def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
-    """Each line that has a token, with its ``fields`` and hashes of its ``leaf`` and its whole masked ``shape``."""
     texts = on_all_cores(docs.select(key, text_or_empty(text)).toDF("doc_id", "text"))
-    hashed = texts.select("*", F.xxhash64("text").alias("text_hash"), identity_of("doc_id", "text").alias("identity"))
-    lines = hashed.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).drop("text")
-    count = F.size("tokens")
-    return _tokenized(lines.where(F.col("line").rlike(r"\S"))).select(
-        *("doc_id", "text_hash", "identity", "line_no"),
-        count.alias("n_tokens"),
-        F.xxhash64(count, F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
-        F.xxhash64("tokens").alias("shape"),
-        F.slice("tokens", tree.leading_tokens + 1, count).alias("fields"),
+    hashed = texts.select("doc_id", F.xxhash64("text"), identity_of("doc_id", "text"), F.split("text", "\n"))
+    split = hashed.toDF(*DOCUMENT, "lines").withColumn("plain", F.transform("lines", _tokens))
+    parsed = split.select(
+        *DOCUMENT,
+        F.transform(F.array(F.flatten("plain")), shingles)[0].alias("shingles"),
+        F.transform(F.zip_with("lines", "plain", _masked), routed).alias("routes"),
     )
+    least = F.slice(F.sort_array(F.array_distinct("shingles")), 1, tree.sketch_size).alias("sketch")
+    return parsed.select(*DOCUMENT, least, *(f"routes.{name}" for name in (*ROUTE, "fields")))
 
 
-def _tokenized(lines: DataFrame) -> DataFrame:
-    """Add the ``tokens`` of each ``line``, with wildcards for values unless the line is mostly values."""
-    split = lines.withColumn("plain", _tokens(F.col("line")))
-    counted = split.withColumn(
-        "values", F.when(F.col("line").rlike("[0-9@:]"), F.regexp_count("line", F.lit(VALUE_TOKEN))).otherwise(0)
-    )
-    masked = _tokens(F.regexp_replace("line", VALUE_TOKEN, WILDCARD))
-    has_some_values = F.col("values").between(1, F.size("plain") / 2)
-    return counted.withColumn("tokens", F.when(has_some_values, masked).otherwise(F.col("plain")))
+def _lines(texts: DataFrame, *lists: str) -> DataFrame:
+    """A row per line that has a token, with its entries of these lists of the parsed texts."""
+    listed = texts.select(*DOCUMENT, F.posexplode(F.arrays_zip(*lists)).alias("line_no", "line"))
+    return listed.select(*DOCUMENT, "line_no", "line.*").where("n_tokens > 0")
+
+
+def _masked(line: Column, plain: Column) -> Column:
+    """The ``plain`` tokens of a line with wildcards for values, unless that would leave no letter."""
+    masked = F.regexp_replace(line, VALUE_TOKEN, WILDCARD)
+    return F.when(line.rlike("[0-9@:]") & masked.rlike(r"\p{L}"), _tokens(masked)).otherwise(plain)
 
 
 def _tokens(line: Column) -> Column:
@@ -196,13 +220,12 @@ def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     A shape's fields are taken from the best supported down until they make up the required similarity. Fields
     with under half the support of the last one taken vary, even if their value is a common one.
     """
-    hashed = lines.withColumn("fields", F.transform("fields", lambda token: F.hash(token)))
-    shapes = hashed.groupBy("shape", "leaf", "n_tokens", "fields").agg(F.count_distinct("text_hash").alias("texts"))
+    shapes = lines.groupBy("shape", "leaf", "n_tokens", "fields").agg(F.count_distinct("text_hash").alias("texts"))
     fields = staged(shapes).select("*", F.posexplode("fields").alias("field", "value"))
     fields = fields.select("shape", "n_tokens", "texts", "field", F.xxhash64("leaf", "field", "value").alias("value"))
     supports = fields.groupBy("value").agg(F.sum("texts").alias("support"))
     common = staged(supports.where(F.col("support") >= tree.min_documents))
-    supported = lookup(fields.drop("texts"), common, ["value"], "inner")
+    supported = salted_join(fields.drop("texts"), common, ["value"], "inner")
 
     tokens, shape = F.col("n_tokens"), Window.partitionBy("shape")
     agreeing = tree.leading_tokens + F.count("*").over(shape.orderBy(F.desc("support")))

@@ -1,7 +1,8 @@
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from functools import cache
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -18,14 +19,20 @@ def plain_shape(line):
     """The line's leaf and fields."""
     tokens = line.split()
     masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
-    tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
+    tokens = masked if any(map(str.isalpha, "".join(masked))) else tokens
     leaf, rest = (len(tokens), *tokens[:2]), tokens[2:]
     return leaf, tuple((leaf, n, (token,)) for n, token in enumerate(rest))
 
 
-def are_unrelated(*texts):
-    one, other = ({tuple(words[n : n + 3]) for n in range(len(words) - 2)} for words in map(str.split, texts))
-    return 2 * len(one & other) < len(one | other)
+@cache
+def shingles(text):
+    words = text.split()
+    return {zlib.crc32(" ".join(words[n : n + 3]).encode()) >> 1 for n in range(max(1, len(words) - 2))}
+
+
+def are_related(one, other):
+    least = sorted(shingles(one) | shingles(other))[:32]
+    return len(shingles(one) & shingles(other) & set(least)) / len(least) >= 0.6
 
 
 def plain_cleaning(texts, least):
@@ -46,12 +53,21 @@ def plain_cleaning(texts, least):
     for shape, own in holders.items():
         documents_of[template(shape)] |= own
 
-    def recurs(line):
-        own = documents_of[template(plain_shape(line))]
-        is_long = len(line.split()) > 50
-        return len(own) >= least or (is_long and any(are_unrelated(*pair) for pair in combinations(own, 2)))
+    places, firsts, passages = {text: place for place, text in reversed(list(enumerate(texts)))}, {}, Counter()
+    for shape in holders:
+        (size, *_), own = shape[0], documents_of[template(shape)]
+        first = min(own, key=places.get)
+        if template(shape) not in firsts and 1 + sum(not are_related(first, text) for text in own - {first}) >= (
+            2 if size > 50 else least
+        ):
+            firsts[template(shape)] = first
+            passages[first] += size
+
+    def stays(line, text):
+        first = firsts.get(template(plain_shape(line)))
+        return first is None or (passages[first] > 50 and are_related(first, text))
 
-    return ["\n".join(line for line in text.split("\n") if not recurs(line)) for text in texts]
+    return ["\n".join(line for line in text.split("\n") if stays(line, text)) for text in texts]
 
 
 def test_variable_fields_are_generalised_and_prose_is_left_alone(spark, any_size):
@@ -76,7 +92,8 @@ def test_long_templates_are_compared_token_by_token(spark, any_size):
 
     texts = ["\n".join(filled(template, n) for template in (credit, just_enough, too_little)) for n in range(8)]
     docs = documents(spark, enumerate(texts))
-    assert tuples(drop_template_lines(docs).select("doc_id", "text")) == [(n, filled(too_little, n)) for n in range(8)]
+    cleaned = [text for _, text in tuples(drop_template_lines(docs).select("doc_id", "text"))]
+    assert cleaned == [texts[0], *(filled(too_little, n) for n in range(1, 8))]
     assert set(tuples(recurring_templates(docs))) == {(line.replace("{}", "<*>"), 8) for line in (credit, just_enough)}
 
 
@@ -87,13 +104,21 @@ def test_copies_count_once_and_the_first_text_can_keep_its_lines(spark):
     assert tuples(cleaned.select("doc_id", "text")) == [*((n, prose(n)) for n in range(2, 6)), (51, "")]
 
 
-def test_long_lines_recur_in_two_unrelated_texts_but_not_in_near_copies(spark, any_size):
+def test_a_quoted_passage_survives_in_its_first_holder(spark, any_size):
     passage, shorter, article = prose(90, 51), prose(91, 50), prose(92, 200)
     own = [f"{shorter}\n{prose(n, 200)}" for n in range(2)]
     copies = [(2, f"{article}\n{prose(2, 9)}"), (3, f"{article}\n{prose(3, 9)}"), (4, prose(4)), (5, prose(4))]
     docs = documents(spark, [*((n, f"{own[n]}\n{passage}") for n in range(2)), *copies])
-    assert tuples(drop_template_lines(docs).select("doc_id", "text")) == [*enumerate(own), *copies]
-    assert tuples(drop_template_lines(docs, keep_first=True).where("dropped_lines > 0").select("doc_id")) == [(1,)]
+    expected = [(0, f"{own[0]}\n{passage}"), (1, own[1]), *copies]
+    assert tuples(drop_template_lines(docs).select("doc_id", "text")) == expected
+
+
+def test_near_copies_keep_their_article_and_lose_their_timestamps(spark):
+    article = "\n".join(prose(seed, 40) for seed in range(100, 110))
+    bodies = [f"{article}\n{prose(n, 3)}" if n < 5 else prose(n) for n in range(50)]
+    stamped = (f"Updated 2024-01-{1 + n % 28:02d} 10:{n:02d}\n{body}" for n, body in enumerate(bodies))
+    cleaned = drop_template_lines(documents(spark, enumerate(stamped)))
+    assert tuples(cleaned.select("doc_id", "text")) == list(enumerate(bodies))
 
 
 def test_random_lines_equal_a_plain_version(spark):
