@@ -1,12 +1,11 @@
 """A sentence classifier that learns from labels on whole documents.
 
-Each sentence gets a logistic score from its words or their stems. A document is positive unless all of its
-sentences are negative: its score is ``1 - prod(1 - sentence score)``, the noisy-or (Maron and Lozano-Pérez, 1998).
-Weights are few and never negative, so harmless words can't hide an insult.
+Each sentence gets a logistic score from its words or their stems, rescaled so that it is 0 without any known term. A
+document is positive unless all of its sentences are negative: the noisy-or (Maron and Lozano-Pérez, 1998). Weights
+are few and never negative, so harmless words can't hide an insult.
 
-Known terms never explain all labels, so the fit leaves every sentence a small background chance, the noisy-or's
-leak (Henrion, 1989). That would condemn any text that is long enough, so its part in a score is bounded. So would
-faint hints that are scattered over a book, so those add up only within a passage.
+Known terms never explain all labels, so each document also has a small chance of its own, the leak (Henrion, 1989).
+Its score is ``1 - (1 - leak) * prod(1 - sentence score)``, in the fit as in use and at every length.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,19 +16,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sightline.functions.ranges import bounds_of
 from sightline.functions.text import split_words
 from sightline.llm.arrays import strings_of, utf8_bytes
 
 STEM_LENGTHS = (7, 6, 5, 4)
 SENTENCE_ENDS = b".!?"
-# The highest score that a text can get from its length alone.
-MOST_LEAK = 0.15
-# Sentences that are more likely harmless than not support each other within a run of this many.
-PASSAGE_SENTENCES = 500
+# The log-odds from which a sentence's terms raise it.
+BIAS = -6.0
 
-# The descent starts as if this share of documents were positive, with this weight on terms beyond chance.
-START_RATE = 0.1
+# The descent starts with this leak, and with this weight on terms beyond chance.
+START_LEAK = 0.02
 TRUSTED_START = 3.0
 STEPS = 200
 STEP_SIZE = 0.3
@@ -53,34 +49,23 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class NoisyOrModel:
-    """The log-odds of a sentence without known terms, and what each term adds. A stem ends in ``*``.
+    """The score of a document without known terms, and what each term adds to a sentence's log-odds.
 
-    Terms are listed by the evidence for them, strongest first, and a word counts as the first that it matches.
+    A stem ends in ``*``. Terms are listed by the evidence for them, and a word counts as the first that it matches.
     """
 
-    bias: float
+    leak: float
     weights: dict[str, float]
 
-    def sentence_log_odds(self, sentences: pa.Array) -> np.ndarray:
-        """Minus infinity for a sentence without words, which thus adds nothing to its document's score."""
+    def sentence_hazards(self, sentences: pa.Array) -> np.ndarray:
+        """For each sentence, ``-log(1 - score)``, which the noisy-or adds up."""
         words, rows = split_words(sentences)
         terms = _first_matches(words.dictionary, pa.array(list(self.weights), pa.string()))
         by_word = np.array([*self.weights.values(), 0])[terms]
-        sums = np.bincount(rows, by_word[words.indices.to_numpy()], len(sentences))
-        return np.where(np.bincount(rows, minlength=len(sentences)) > 0, self.bias + sums, -np.inf)
+        return _hazards(np.bincount(rows, by_word[words.indices.to_numpy()], len(sentences)))
 
-    def document_scores(self, log_odds: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
-        """The noisy-or of each document's sentences, which come in reading order.
-
-        A sentence that scores a half or more counts wherever it stands, and fainter ones count in the passage where
-        they weigh most. Text before or after an offending passage thus never lowers a score.
-        """
-        has_words, leak = np.isfinite(log_odds), np.logaddexp(0, self.bias)
-        log_odds, owners = log_odds[has_words], owners[has_words]
-        sizes, added = np.bincount(owners, minlength=documents), np.logaddexp(0, log_odds) - leak
-        plain = np.bincount(owners, added * (log_odds >= 0), documents)
-        faint = _heaviest_passages(added * (log_odds < 0), owners, sizes)
-        return 0.0 - np.expm1(np.maximum(-leak * sizes, np.log1p(-MOST_LEAK)) - plain - faint)
+    def document_scores(self, hazards: np.ndarray, owners: np.ndarray, documents: int) -> np.ndarray:
+        return 0.0 - np.expm1(np.log1p(-self.leak) - np.bincount(owners, hazards, documents))
 
 
 def term_counts(texts: pa.Array, positive: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -97,7 +82,7 @@ def term_counts(texts: pa.Array, positive: np.ndarray) -> Iterator[pa.RecordBatc
 
 
 def term_occurrences(texts: pa.Array, terms: pa.Array) -> dict[str, pa.Array]:
-    """Each text's ``sentence_count``, and for each use of a known term, its place in ``sentences`` and ``terms``."""
+    """For each text and each use of a known term in it, the use's place among the ``sentences`` and ``terms``."""
     sentences, owners = Sentences.of(texts)
     words, rows = split_words(sentences)
     matches = _first_matches(words.dictionary, terms)[words.indices.to_numpy()]
@@ -105,7 +90,6 @@ def term_occurrences(texts: pa.Array, terms: pa.Array) -> dict[str, pa.Array]:
     first_sentences = np.searchsorted(owners, np.arange(len(texts) + 1))
     offsets = np.searchsorted(rows, first_sentences).astype(np.int32)
     return {
-        "sentence_count": pa.array(np.diff(first_sentences)),
         "sentences": pa.ListArray.from_arrays(offsets, np.int32(rows - first_sentences[owners[rows]])),
         "terms": pa.ListArray.from_arrays(offsets, np.int32(matches)),
     }
@@ -117,34 +101,32 @@ def fit_noisy_or(examples: pa.Table, terms: pa.Array, doubts: np.ndarray, penalt
     Each weight costs ``penalty`` times the doubt about its term, from 0 to 1. Chance words thus can't explain what
     real ones can, while an insult keeps its weight even if every document that holds it also holds another.
     """
-    positive, importance, sizes = (examples[name].to_numpy() for name in ("positive", "importance", "sentence_count"))
+    positive, importance = (examples[name].to_numpy() for name in ("positive", "importance"))
     entry_terms, entry_sentences = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "sentences"))
-    entry_documents = np.repeat(np.arange(len(sizes)), pc.list_value_length(examples["terms"]).to_numpy())
+    entry_documents = np.repeat(np.arange(len(examples)), pc.list_value_length(examples["terms"]).to_numpy())
     marked, entry_rows = np.unique(entry_documents << 32 | entry_sentences, return_inverse=True)
-    # Sentences without a term all score alike, so each document's are merged into one row.
-    plain = sizes - np.bincount(marked >> 32, minlength=len(sizes))
-    owners, copies = np.append(marked >> 32, np.arange(len(sizes))), np.append(np.ones(len(marked)), plain)
+    owners = marked >> 32
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        hazards = np.logaddexp(0, parameters[-1] + np.bincount(entry_rows, parameters[entry_terms], len(owners)))
-        totals = np.clip(np.bincount(owners, copies * hazards), 1e-12, 50)
-        by_total = importance * np.where(positive, -1 / np.expm1(totals), 1)
-        by_row = by_total[owners] * copies * -np.expm1(-hazards)
-        return np.append(np.bincount(entry_terms, by_row[entry_rows], len(terms)) + penalty * doubts, by_row.sum())
+        """By each weight, and last by the log-odds of the leak."""
+        sums = np.bincount(entry_rows, parameters[entry_terms], len(owners))
+        totals = np.logaddexp(0, parameters[-1]) + np.bincount(owners, _hazards(sums), len(examples))
+        by_total = importance * np.where(positive, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1)
+        by_weight = np.bincount(entry_terms, (by_total[owners] * _logistic(BIAS + sums))[entry_rows], len(terms))
+        return np.append(by_weight + penalty * doubts, by_total.sum() * _logistic(parameters[-1]))
 
     trusted = (doubts < 1) & (np.bincount(entry_terms, minlength=len(terms)) > 0)
-    start = np.append(TRUSTED_START * trusted, np.log(START_RATE / sizes.mean()))
-    *weights, bias = _descend(gradient, start).tolist()
-    return NoisyOrModel(bias, {term: weight for term, weight in zip(terms.to_pylist(), weights, strict=True) if weight})
-
-
-def _heaviest_passages(hazards: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each document of ``sizes`` sentences, the greatest sum of hazards within ``PASSAGE_SENTENCES`` of them."""
-    sums, bounds = np.bincount(owners, hazards, len(sizes)), bounds_of(sizes)
-    for document in np.flatnonzero(sizes > PASSAGE_SENTENCES):
-        so_far = np.append(0, np.cumsum(hazards[bounds[document] : bounds[document + 1]]))
-        sums[document] = (so_far[PASSAGE_SENTENCES:] - so_far[:-PASSAGE_SENTENCES]).max()
-    return sums
+    *weights, leak = _descend(gradient, np.append(TRUSTED_START * trusted, np.log(START_LEAK))).tolist()
+    weighted = {term: weight for term, weight in zip(terms.to_pylist(), weights, strict=True) if weight}
+    return NoisyOrModel(float(_logistic(leak)), weighted)
+
+
+def _hazards(sums: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, BIAS + sums) - np.logaddexp(0, BIAS)
+
+
+def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], parameters: np.ndarray) -> np.ndarray:

@@ -48,7 +48,7 @@ def train_toxicity_model(
     sample = training_sample(docs, labels, label, sample_documents, sample_bytes, key=key, text=text)
     share = sample.agg(F.avg(F.col("positive").cast("int"))).first()[0]
     if share in (None, 0, 1):
-        return NoisyOrModel(-np.inf, {})
+        return NoisyOrModel(0.0, {})
     terms, doubts = _promising_terms(sample, share)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,8 +56,7 @@ def train_toxicity_model(
             described = {name: step[name] for name in ("draw", "positive", "importance")}
             yield pa.record_batch(described | term_occurrences(step["text"], terms))
 
-    schema = """draw bigint, positive boolean, importance double,
-                sentence_count bigint, sentences array<int>, terms array<int>"""
+    schema = "draw bigint, positive boolean, importance double, sentences array<int>, terms array<int>"
     return fit_noisy_or(sample.mapInArrow(locate, schema).toArrow().sort_by("draw"), terms, doubts, penalty)
 
 
@@ -109,8 +108,7 @@ def score_toxicity(
 
     Those are listed in order, each with its ``start``, its excluded ``end`` in code points and its own ``score``:
     for a predicted document, all that score at least half as high as its worst; for others, none. A text without
-    words scores 0, and one without known terms at most ``MOST_LEAK``, however long it is. Faint hints add up only
-    within ``PASSAGE_SENTENCES`` of each other. Nothing is shuffled.
+    known terms scores the model's leak, whether it is empty or a whole book. Nothing is shuffled.
     """
     name = spare_name(docs, "verdict")
     verdict = F.col(name)
@@ -166,11 +164,11 @@ def _verdict(text: Column, model: NoisyOrModel, threshold: float) -> Column:
 
 def _judge(texts: pa.Array, model: NoisyOrModel, threshold: float) -> pa.Array:
     sentences, owners = Sentences.of(texts)
-    log_odds = model.sentence_log_odds(sentences)
-    scores, own_scores = model.document_scores(log_odds, owners, len(texts)), np.exp(-np.logaddexp(0, -log_odds))
+    hazards = model.sentence_hazards(sentences)
+    scores, own_scores = model.document_scores(hazards, owners, len(texts)), -np.expm1(-hazards)
     worst = np.zeros(len(texts))
     np.maximum.at(worst, owners, own_scores)
-    blamed = np.flatnonzero((scores[owners] >= threshold) & (2 * own_scores >= worst[owners]))
+    blamed = np.flatnonzero((scores[owners] >= threshold) & (2 * own_scores >= worst[owners]) & (own_scores > 0))
     edges = bounds_of(pc.utf8_length(sentences).to_numpy())
     before = edges[np.searchsorted(owners, owners[blamed])]
     spans = [edges[blamed] - before, edges[blamed + 1] - before, own_scores[blamed]]

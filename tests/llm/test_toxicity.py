@@ -1,11 +1,13 @@
 import math
+import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.llm.noisy_or import MOST_LEAK, PASSAGE_SENTENCES, NoisyOrModel
+from sightline.llm.noisy_or import BIAS, NoisyOrModel
 from sightline.llm.queries import toxicity_model, toxicity_scores
 from sightline.llm.tables import read_corpus_table
 from sightline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model, training_sample
@@ -25,10 +27,23 @@ def labelled(spark):
     return documents(spark, enumerate(polite)), labels
 
 
+def sentence_score(weight):
+    return 1 - (1 + math.exp(BIAS)) / (1 + math.exp(BIAS + weight))
+
+
+def plain_score(model, text):
+    def weight(word):
+        matching = (term for term in model.weights if term == word or (term[-1] == "*" and word.startswith(term[:-1])))
+        return model.weights.get(next(matching, None), 0)
+
+    sentences = (re.findall(r"[^\W_]+", sentence.lower()) for sentence in re.split(r"\n|[.!?]\s", text))
+    return 1 - (1 - model.leak) * math.prod(1 - sentence_score(sum(map(weight, words))) for words in sentences)
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(spark):
-    model = NoisyOrModel(-3.0, {"bad": 3.0, "awfu*": 5.0, "awful": 9.0})
+    model = NoisyOrModel(0.05, {"bad": 4.5, "awfu*": 8.0, "awful": 12.0})
     (row,) = records(score_toxicity(documents(spark, [(1, "Fine día. BAD, bad! ...\nAwful news")]), model))
-    chances = [1 / (1 + math.exp(-log_odds)) for log_odds in (-3, 3, 2)]
+    chances = [0.05, sentence_score(9), sentence_score(8)]
     assert (row["score"], row["predicted"]) == (pytest.approx(1 - math.prod(1 - p for p in chances)), 1)
     assert [tuple(found.values()) for found in row["offending_sentences"]] == [
         (10, 20, pytest.approx(chances[1])),
@@ -50,17 +65,26 @@ def test_wrong_labels_do_not_make_a_very_long_clean_text_toxic(spark, labelled):
     model = train_toxicity_model(docs, labels.withColumn("toxic", F.expr("toxic OR doc_id % 50 = 1")))
     long = "What a day. " * 100_000
     clean, toxic = records(score_toxicity(documents(spark, [(1, long), (2, long + INSULTS[0])]), model), "doc_id")
-    assert (clean["score"], clean["predicted"], toxic["predicted"]) == (pytest.approx(MOST_LEAK), 0, 1)
+    assert (clean["score"], clean["predicted"], toxic["predicted"]) == (pytest.approx(model.leak), 0, 1)
+    assert model.leak < 0.05
     assert [found["start"] for found in toxic["offending_sentences"]] == [len(long)]
 
 
-def test_faint_hints_add_up_within_a_passage_and_plain_ones_anywhere(spark):
-    model, filler = NoisyOrModel(-20.0, {"hmm": 18.0, "bad": 20.2}), "Fine. " * PASSAGE_SENTENCES
-    dense = "Hmm. " * 20
-    texts = [f"Hmm. {filler}" * 20, dense, filler[60:] + dense + filler, f"Bad. {filler}" * 2]
+def test_scores_equal_a_plain_noisy_or_at_every_length(spark):
+    model, draw = NoisyOrModel(0.01, {"hmm": 2.0, "bad": 6.2, "grum*": 0.5}), random.Random(0)
+    pieces, odds = ["Fine.", "so", "well!\n", "Hmm?", "hmm", "grumpy.", "Bad"], [3000, 900, 300, 8, 4, 30, 0.1]
+    texts = [" ".join(draw.choices(pieces, odds, k=3**power)) for power in range(11)]
+    texts += ["Hmm hmm. " * 20, ("Hmm hmm. " + "Fine. " * 600) * 20]
     scores = [row["score"] for row in records(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id")]
-    faint, plain = (1 / (1 + math.exp(-log_odds)) for log_odds in (-2, 0.2))
-    assert scores == pytest.approx([faint, *[1 - (1 - faint) ** 20] * 2, 1 - (1 - plain) ** 2], abs=1e-4)
+    assert scores == pytest.approx([plain_score(model, text) for text in texts]) and scores[-1] > 0.9
+
+
+def test_the_fit_maximises_the_likelihood_of_those_same_scores(spark):
+    kinds = [("Fine. " * 700, 5), ("Fine.", 5), ("You zorblat. Fine.", 60), ("Zorblat. " + "Fine. " * 700, 60)]
+    texts, toxic = zip(*((text + " " * n, n < percent) for text, percent in kinds for n in range(100)), strict=True)
+    labels = local_table(spark, enumerate(toxic), "doc_id int, toxic boolean")
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert [plain_score(model, text) for text, _ in kinds] == pytest.approx([0.05, 0.05, 0.6, 0.6], abs=0.01)
 
 
 def test_a_flood_of_one_toxic_text_taints_none_of_its_other_words(spark, labelled):
@@ -84,7 +108,7 @@ def test_labels_that_no_word_explains_give_a_model_without_terms(spark, labelled
 
 
 def test_odd_rows_and_missing_labels(odd_docs, no_docs, labelled):
-    model = NoisyOrModel(-12.0, {"one": 20.0})
+    model = NoisyOrModel(0.0, {"one": 14.0})
     scores = dict(tuples(score_toxicity(odd_docs, model).select("doc_id", "score")))
     assert [scores[key] for key in (1, 2, 3)] == [0, 0, 0] and all(0 <= score <= 1 for score in scores.values())
     assert tuples(drop_toxic(odd_docs, model)) == [row for row in tuples(odd_docs) if row[0] != 4]
