@@ -21,6 +21,8 @@ QUARTILE_RANGE = 1.349
 # Quantiles are exact on measures rounded to these places, so that a group's distinct values are few.
 PLACES = 3
 WHOLE_CORPUS = "*"
+# The column by which each measure is judged. A whole text's entropy grows with its length; that of its windows doesn't.
+JUDGED = {"chars_per_token": "chars_per_token", "fallback_share": "fallback_share", "token_entropy": "window_entropy"}
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,11 @@ class QualityRules:
 
     A band reaches ``deviations`` robust standard deviations from its group's median, and at least a ``margin``:
     a share of the median to both sides for characters per token, a share of tokens upwards for byte fallback,
-    and bits downwards for entropy. Bands from under ``least_documents`` different texts are a last resort.
+    and bits downwards for entropy.
+
+    A small group's band leans on a wider one. For a language that is its script's, whose part halves with every
+    ``texts_per_halving`` further texts. For a script it is the fixed limits, whose part halves with each further
+    text. Among those, ``most_fallback`` holds for the vocabulary that covers a text best.
     """
 
     least_words: int = 50
@@ -38,7 +44,8 @@ class QualityRules:
     chars_margin: float = 0.15
     fallback_margin: float = 0.1
     entropy_margin: float = 0.3
-    least_documents: int = 30
+    texts_per_halving: float = 8.0
+    most_fallback: float = 0.5
     least_entropy: float = 3.0
     most_chars_per_token: float = 12.0
 
@@ -59,27 +66,32 @@ def judge_quality(
     ones. ``out_of_band`` names the measures that any vocabulary puts outside their band. A document is kept if
     neither applies.
 
-    A text is held against the first of these groups that has enough texts: its language in its script, its
-    script, its language in any script. If none has, the largest serves. Within the group, the well-filled octave
-    of length nearest to its own counts, or all lengths together if there is none. Scripts differ too much in
-    fertility to judge one another, so the whole corpus only serves texts without letters or without any of these
-    groups; the only text of both its script and its language is thus its own norm. Null is a language of its own
-    within each script.
+    A text is held against the band of its language in its script, whatever its length. The fewer texts that band
+    rests on, the more it leans on the script's and then on fixed limits, so a text alone is never its own norm. Texts
+    without letters set no norm and are held against the whole corpus. Null is a language of its own.
 
     ``bands`` are learned from all of ``docs``, unless those of a trusted corpus are given. Repeated rows repeat.
     """
     measured = staged(measure_quality(docs, vocabularies, key=key, text=text, language=language))
     bands = staged(learn_bands(measured, rules)) if bands is None else bands
-    placed = measured.withColumn("cell", F.concat_ws("/", _octave(), _groups()[0]))
-    banded = lookup(placed, staged(_nearest_bands(placed, bands, rules)), ["cell"])
+    banded = measured
+    for name, group in _groups().items():
+        own = bands.select("group", F.struct("texts", "bands").alias(name))
+        banded = lookup(banded.withColumn("group", group), own, ["group"]).drop("group")
 
-    def fault(entry: Column, band: Column) -> Column:
+    def fault(entry: Column, place: Column) -> Column:
         measure, value = entry["measure"], entry["value"]
-        too_dull = (measure == "token_entropy") & (value < rules.least_entropy)
-        too_long = (measure == "chars_per_token") & (value > rules.most_chars_per_token)
-        return F.when(too_dull | too_long | (value < band["low"]) | (value > band["high"]), measure)
-
-    faults = F.array_distinct(F.array_compact(F.zip_with(_entries(), F.coalesce("bands", F.array()), fault)))
+        most = F.when(measure == "chars_per_token", rules.most_chars_per_token).when(measure == "fallback_share", 1)
+        is_best_cover = (measure == "fallback_share") & (value == F.array_min("fallback_share"))
+        low, high = F.lit(0), F.when(is_best_cover, rules.most_fallback).otherwise(most)
+        for norm, halving in ((F.col("of_script"), 1), (F.col("of_language"), rules.texts_per_halving)):
+            trust, band = 1 - F.pow(0.5, (norm["texts"] - 1) / halving), norm["bands"][place]
+            low = F.coalesce(trust * band["low"] + (1 - trust) * low, low)
+            high = F.coalesce(trust * band["high"] + (1 - trust) * high, high)
+        too_dull = (measure == "token_entropy") & (F.array_min("token_entropy") < rules.least_entropy)
+        return F.when(too_dull | (value < low) | (value > F.least(high, most)), measure)
+
+    faults = F.array_distinct(F.array_compact(F.transform(_entries(), fault)))
     return banded.withColumns({"base_failed": _base_failed(rules), "out_of_band": faults}).select(
         *("doc_id", *COUNTS, "base_failed"),
         (~F.col("base_failed") & (F.size("out_of_band") == 0)).alias("kept"),
@@ -99,8 +111,8 @@ def measure_quality(
 
     Words lie between ASCII white space. The counts are ``n_words``, their code points in ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
-    any three-word window that occurs twice). ``chars_per_token``, ``fallback_share`` and ``token_entropy``, in
-    bits, list a value per vocabulary.
+    any three-word window that occurs twice). ``chars_per_token``, ``fallback_share``, ``token_entropy`` in bits, and
+    ``window_entropy``, its mean over windows of ``WINDOW_TOKENS``, list a value per vocabulary.
     """
     if not vocabularies:
         raise ValueError("fertility needs at least one vocabulary")
@@ -118,19 +130,15 @@ def measure_quality(
 def learn_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each ``group`` of measured texts, its ``bands``: ``low``, ``median`` and ``high`` per measure and vocabulary.
 
-    A group has a row for each ``octave`` of length with its number of ``texts``, and a ``pooled`` one for all
-    lengths, at their median octave. All texts that pass the base rule count, and equal ones once, so that a flood
-    of copies doesn't set the norm.
+    All ``texts`` with letters that pass the base rule count, and equal ones once, so that a flood of copies doesn't set
+    the norm.
     """
-    texts = measured.where(~_base_failed(rules)).drop("doc_id").distinct()
-    values = texts.select("script", "lang", _octave().alias("octave"), F.inline(_entries()))
+    texts = measured.where(~_base_failed(rules) & (F.col("script") != NO_SCRIPT)).drop("doc_id").distinct()
+    values = texts.select("script", "lang", F.inline(_entries()))
     counts = values.withColumn("value", F.round("value", PLACES)).groupBy(*values.columns).count()
-    grouped = counts.withColumn("group", F.explode(F.array_compact(F.array(*_groups()))))
-    spans = grouped.withColumn("span", F.explode(F.array("octave", F.lit(None))))
-    spreads = spans.groupBy("group", "span", "measure", "vocabulary").agg(
-        F.sum("count").alias("texts"),
-        F.percentile("octave", 0.5, F.col("count")).alias("octave"),
-        F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
+    grouped = counts.withColumn("group", F.explode(F.array(*_groups().values(), F.lit(WHOLE_CORPUS))))
+    spreads = grouped.groupBy("group", "measure", "vocabulary").agg(
+        F.sum("count").alias("texts"), F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
     )
     measure, (lower, median, upper) = F.col("measure"), (F.col("quartiles")[place] for place in range(3))
     margin = (
@@ -146,32 +154,7 @@ def learn_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Da
         median.alias("median"),
         F.when(measure != "token_entropy", median + reach).alias("high"),
     )
-    by_span = spreads.groupBy("group", F.col("span").isNull().alias("pooled"), "octave", "texts")
-    return by_span.agg(F.sort_array(F.collect_list(band)).alias("bands"))
-
-
-def _nearest_bands(placed: DataFrame, bands: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``bands`` that fit each ``cell`` best: the texts of one language, script and octave."""
-    cells = placed.select("cell", "script", "lang", _octave().cast("double").alias("own_octave")).distinct()
-    usable = bands.where(F.col("pooled") | (F.col("texts") >= rules.least_documents))
-    own = bands.where("NOT pooled").select("group", "octave", "bands").toDF("group", "own_octave", "own_bands")
-    members = cells.select("*", F.posexplode(F.array(*_groups())).alias("breadth", "group"))
-    offers = lookup(lookup(members, usable, ["group"], "inner"), own, ["group", "own_octave"])
-    shorter_by = F.col("octave") - F.col("own_octave")
-    misfit = F.struct(
-        (F.col("group") == WHOLE_CORPUS) & (F.col("script") != NO_SCRIPT),
-        F.greatest(rules.least_documents - F.col("texts"), F.lit(0)),
-        *("breadth", "pooled", F.abs(shorter_by), "octave"),
-    )
-
-    def for_own_length(band: Column, own: Column) -> Column:
-        # Half the length costs up to one bit of entropy. The few texts of that length may show that it costs less.
-        loss = F.least(shorter_by, F.greatest(band["median"] - own["median"], band["low"] - own["low"]))
-        allowance = F.when((band["measure"] == "token_entropy") & (loss > 0), loss).otherwise(0)
-        return band.withField("low", band["low"] - allowance)
-
-    fitted = F.zip_with("bands", F.coalesce("own_bands", F.array()), for_own_length)
-    return offers.groupBy("cell").agg(F.min_by(fitted, misfit).alias("bands"))
+    return spreads.groupBy("group", "texts").agg(F.sort_array(F.collect_list(band)).alias("bands"))
 
 
 def _base_failed(rules: QualityRules) -> Column:
@@ -179,23 +162,20 @@ def _base_failed(rules: QualityRules) -> Column:
     return (words < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated_percent * words)
 
 
-def _octave() -> Column:
-    """Entropy grows with a text's length, so bands go by the octave of that."""
-    return F.floor(F.log2(F.col("word_chars") + 1))
-
-
-def _groups() -> list[Column]:
-    """The groups that a text belongs to, the narrower first. That of its language in any script may be null."""
-    script, language = F.col("script"), F.concat(F.lit("="), "lang")
-    return [F.concat(script, F.lit("/"), F.coalesce(language, F.lit(""))), script, language, F.lit(WHOLE_CORPUS)]
+def _groups() -> dict[str, Column]:
+    """The groups whose bands a text is held against."""
+    script = F.col("script")
+    return {
+        "of_script": F.when(script == NO_SCRIPT, WHOLE_CORPUS).otherwise(script),
+        "of_language": F.concat(script, F.coalesce(F.concat(F.lit("="), "lang"), F.lit("/"))),
+    }
 
 
 def _entries() -> Column:
-    """All fertility values of a text, in the order of the bands."""
+    """All judged values of a text, in the order of the bands."""
 
     def of(measure: str) -> Column:
-        return F.transform(
-            measure, lambda x, n: F.struct(F.lit(measure).alias("measure"), n.alias("vocabulary"), x.alias("value"))
-        )
+        named = F.lit(measure).alias("measure")
+        return F.transform(JUDGED[measure], lambda x, n: F.struct(named, n.alias("vocabulary"), x.alias("value")))
 
-    return F.concat(*map(of, sorted(FERTILITY)))
+    return F.concat(*map(of, sorted(JUDGED)))

@@ -7,16 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sightline.functions.ranges import runs
-from sightline.llm.arrays import list_parts, utf8_bytes
+from sightline.functions.ranges import expand_ranges, runs
+from sightline.llm.arrays import list_parts, run_starts, utf8_bytes
 from sightline.llm.vocabularies import RESULT_BYTES, Vocabulary
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 NO_SCRIPT = "NONE"
+WINDOW_TOKENS = 48
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FERTILITY = ("chars_per_token", "fallback_share", "token_entropy")
+FERTILITY = ("chars_per_token", "fallback_share", "token_entropy", "window_entropy")
 MEASURES = ", ".join(
     [
         *(f"{name} bigint" for name in COUNTS),
@@ -88,7 +89,7 @@ def _main_scripts(texts: pa.Array) -> pa.Array:
 
 
 def _fertility(texts: pa.Array, lists: pa.ListArray, vocabulary: Vocabulary) -> np.ndarray:
-    """Characters per token, the share of tokens that are raw bytes, and the tokens' entropy in bits; 0 if empty."""
+    """Characters per token, the share of tokens that are raw bytes, and two entropies in bits; 0 if empty."""
     ids, bounds = list_parts(lists)
     owners, tokens = np.repeat(np.arange(len(texts)), np.diff(bounds)), np.maximum(np.diff(bounds), 1)
     cells, counts = np.unique(owners * vocabulary.size + ids, return_counts=True)
@@ -99,5 +100,19 @@ def _fertility(texts: pa.Array, lists: pa.ListArray, vocabulary: Vocabulary) ->
             pc.utf8_length(texts).to_numpy() / tokens,
             np.bincount(owners[vocabulary.is_fallback[ids]], minlength=len(texts)) / tokens,
             0.0 - np.bincount(holders, shares * np.log2(shares), len(texts)),
+            _window_entropy(ids, bounds),
         ]
     )
+
+
+def _window_entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The mean entropy of the windows that cover each text, the last of which ends with it; 0 if none fits."""
+    sizes = np.diff(bounds)
+    windows = np.where(sizes < WINDOW_TOKENS, 0, -(-sizes // WINDOW_TOKENS))
+    owners, numbers = expand_ranges(np.zeros_like(windows), windows)
+    starts = np.minimum(bounds[owners] + numbers * WINDOW_TOKENS, bounds[owners + 1] - WINDOW_TOKENS)
+    ordered = np.sort(ids[starts[:, None] + np.arange(WINDOW_TOKENS)]) + (np.arange(len(starts)) << 32)[:, None]
+    firsts = run_starts(ordered.ravel())
+    shares = np.diff(firsts, append=ordered.size) / WINDOW_TOKENS
+    totals = np.bincount(owners[firsts // WINDOW_TOKENS], shares * np.log2(shares), len(sizes))
+    return 0.0 - totals / np.maximum(windows, 1)

@@ -1,8 +1,9 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from importlib.resources import files
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from sightline.llm.quality import judge_quality, learn_bands, measure_quality
 from sightline.llm.queries import FERTILITY_VOCABULARIES, quality_verdicts
-from sightline.llm.text_measures import COUNTS, measure_texts
+from sightline.llm.text_measures import COUNTS, FERTILITY, measure_texts
 from sightline.llm.vocabularies import open_vocabulary, vocabulary_path
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, records, sql, tuples
@@ -20,6 +21,40 @@ BASE_COUNTS = files("sightline.llm").joinpath("base_quality_counts.sql").read_te
 TO_ETHIOPIC = {letter: 0x1200 + letter - ord("a") for letter in range(ord("a"), ord("z") + 1)}
 
 
+def junk(seed, words):
+    """A corrupted text, made up for the tests."""
+    return " ".join(f"{word}{'*$#|'[n % 4]}{'%&~'[n % 3]}^" for n, word in enumerate(prose(seed, words).split()))
+
+
+def entropy(ids):
+    return -sum(count / len(ids) * math.log2(count / len(ids)) for count in Counter(ids).values())
+
+
+def plain_verdicts(rows):
+    """Whether each measured text is kept, with all bands as arrays by measure and vocabulary."""
+
+    def values(row):
+        return np.array([row["chars_per_token"], row["fallback_share"], row["window_entropy"]])
+
+    members, bands = defaultdict(dict), {}
+    for row in (row for row in rows if not row["base_failed"] and row["script"] != "NONE"):
+        for group in ("NONE", row["script"], (row["script"], row["lang"])):
+            members[group][repr(row | {"doc_id": None})] = np.floor(1000 * values(row) + 0.5) / 1000
+    for group, own in members.items():
+        lower, median, upper = np.percentile(list(own.values()), [25, 50, 75], axis=0)
+        reach = np.maximum(3 * (upper - lower) / 1.349, [0.15 * median[0], [0.1] * 2, [0.3] * 2])
+        bands[group] = len(own), np.array([median - reach, median + reach])
+    for row in rows:
+        chars, fallback, bits = values(row)
+        limits = np.array([np.zeros((3, 2)), [[12, 12], np.where(fallback == min(fallback), 0.5, 1), [0, 0]]])
+        for group, halving in ((row["script"], 1), ((row["script"], row["lang"]), 8)):
+            count, band = bands.get(group, (1, limits))
+            limits = band + 0.5 ** ((count - 1) / halving) * (limits - band)
+        low, high = limits
+        fits = [low[0] <= chars, chars <= np.minimum(high[0], 12), fallback <= high[1], bits >= low[2]]
+        yield not row["base_failed"] and np.all(fits) and min(row["token_entropy"]) >= 3
+
+
 @pytest.fixture(scope="module")
 def vocabularies(spark):
     return [open_vocabulary(spark, vocabulary_path(name)) for name in FERTILITY_VOCABULARIES]
@@ -40,9 +75,9 @@ def test_fertility_follows_its_definitions(odd_docs, vocabularies):
     measured = {row["doc_id"]: row for row in records(measure_quality(odd_docs, vocabularies))}
     for key, text, *_ in ODD_ROWS[2:7]:
         ids = model.encode(text)
-        entropy = -sum(count / len(ids) * math.log2(count / len(ids)) for count in Counter(ids).values())
-        found = [measured[key][name][0] for name in ("chars_per_token", "fallback_share", "token_entropy")]
-        assert found == pytest.approx([len(text) / len(ids), sum(model.is_byte(ids)) / len(ids), entropy])
+        windows = [entropy(ids[: start + 48][-48:]) for start in range(0, len(ids), 48) if len(ids) >= 48]
+        expected = len(text) / len(ids), np.mean(model.is_byte(ids)), entropy(ids), np.mean(windows or 0)
+        assert [measured[key][name][0] for name in FERTILITY] == pytest.approx(expected)
     assert [measured[key]["script"] for key in (1, 3, 4)] == ["NONE", "NONE", "LATIN"]
 
 
@@ -64,10 +99,6 @@ def test_bands_go_by_language_and_script(spark, vocabularies, any_size):
 
 
 def test_texts_of_rare_lengths_and_scripts_have_bands_too(spark, vocabularies, any_size):
-    # The corrupted texts are made up for this test.
-    def junk(seed, words):
-        return " ".join(f"{word}{'*$#|'[n % 4]}{'%&~'[n % 3]}^" for n, word in enumerate(prose(seed, words).split()))
-
     clean = [(n, prose(n, 300), "aa") for n in range(40)] + [(50, prose(50, 8000), "aa"), (51, prose(51, 55), "aa")]
     clean += [(60 + n, prose(n, 70).translate(TO_ETHIOPIC), "bb") for n in range(8)]
     strange = [(900, junk(900, 8000), "aa"), (901, junk(901, 55), "aa"), (902, junk(902, 2000), "cc")]
@@ -76,6 +107,16 @@ def test_texts_of_rare_lengths_and_scripts_have_bands_too(spark, vocabularies, a
     strange += [(905, " ".join(f"{n * 7919}{'*$#|'[n % 4]}" for n in range(80)), None)]
     verdicts = judge_quality(documents(spark, clean + strange), vocabularies)
     assert tuples(verdicts.where("NOT kept").select("doc_id", "base_failed")) == [(row[0], False) for row in strange]
+    rows = records(verdicts)
+    assert [row["kept"] for row in rows] == list(plain_verdicts(rows))
+
+
+@pytest.mark.parametrize("flood", [29, 30, 100])
+def test_junk_sets_no_norm_by_its_number_or_by_standing_alone(spark, vocabularies, flood):
+    rows = [(n, prose(n, 100)) for n in range(500)] + [(1000 + n, junk(n, 1500)) for n in range(flood)]
+    rows += [(2000, " ".join(chr(0xA000 + n) * 3 for n in range(80)), "alone")]
+    kept = {row.doc_id for row in judge_quality(documents(spark, rows), vocabularies).where("kept").collect()}
+    assert kept <= set(range(500)) and len(kept) >= 495
 
 
 def test_dull_texts_stand_out_among_the_few_shortest(spark, vocabularies):
@@ -95,6 +136,8 @@ def test_odd_rows_are_judged_by_the_fixed_limits(odd_docs, no_docs, vocabularies
 def test_sample_counts_equal_sql_and_verdicts_agree_with_the_labels(spark, data_dir):
     verdicts = quality_verdicts(spark, data_dir)
     assert_same_rows(verdicts.select("doc_id", *COUNTS, "base_failed"), sql(data_dir, BASE_COUNTS))
+    rows = records(verdicts)
+    assert [row["kept"] for row in rows] == list(plain_verdicts(rows))
     judged = verdicts.toArrow().to_pandas().merge(frame(data_dir, "FROM labels"))
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.4 and not judged.kept[judged.base_failed].any()
