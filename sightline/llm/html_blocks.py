@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Container, Iterator
+from functools import partial
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -15,7 +17,8 @@ UNSEEN = set(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 HEADINGS = {f"h{level}": 7 - level for level in range(1, 7)}
-PARAGRAPHS = {"p", "blockquote", "pre"}
+PARAGRAPHS = {"p": 1, "blockquote": 2, "pre": 2}
+BOXES = {"div", "section"}
 
 # Start tags that end an open element, and the containers beyond which they don't look for it.
 IMPLIED_ENDS = {
@@ -29,13 +32,14 @@ IMPLIED_ENDS = {
 }
 
 # Tags, and words in classes, ids and roles, by which authors mark page furniture, the main area and the article.
+# They are only hints for the tree. The faint words also name parts of articles.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog foot footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie footer form header masthead menu modal nav navbar newsletter notice pagination popup promo
+    sidebar signup sponsored subscribe widget""".split()
 )
+FAINT_STEMS = tuple("alert comment cookie foot nav recommend related repl shar side social sponsor toolbar".split())
 MAIN_WORDS = {"main", "content"}
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A class like "has-sidebar" or "tag-cookies" describes an element without naming it.
@@ -44,9 +48,12 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-# What the markup says about a block. BESIDE_CONTENT means that the page marks other text as its content.
-FURNITURE, BESIDE_CONTENT, UNMARKED, IN_MAIN, IN_ARTICLE = range(-2, 3)
-LEAST_SHARE_OF_MARKED_WORDS = 0.25
+UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+FAINT, PLAIN = 1, 2
+TITLED, UNTITLED = 1, 2
+# In finding a page's core, a headline is worth this many words, and words in furniture this share of others.
+HEADLINE_WORDS = 100
+FURNITURE_WORTH = 0.1
 # Bare text in a box may be a paragraph of the box around it, so that one gets this much of the credit too.
 OUTER_CREDIT = 0.7
 
@@ -55,7 +62,13 @@ class Block(NamedTuple):
     """Text between two block-level tags.
 
     ``heading`` runs from 0 for none up to 6 for the headline. ``company`` is the number of unlinked words in the
-    run of paragraphs that the block stands among, as a share of the page's longest run.
+    run of paragraphs that the block stands among, as a share of the page's main run, and ``place`` is -1 before
+    that run, 0 within it and 1 after it.
+
+    The rest is what the markup hints at. ``marked`` is 1 within what the page marks as its content, -1 beside that,
+    and 0 if it marks nothing. ``furniture_tag`` and ``furniture_name`` tell how plainly an enclosing element calls
+    itself furniture, and ``boxed`` whether it is a named box of another kind than the main run's. A name on an
+    element that wraps the page's core says nothing about one block, and shows as ``wrapped`` instead.
     """
 
     text: str
@@ -63,22 +76,34 @@ class Block(NamedTuple):
     link_density: float
     heading: int
     paragraph: int
-    standing: int
     company: float = 0.0
+    place: int = 0
+    marked: int = 0
+    furniture_tag: int = 0
+    furniture_name: int = 0
+    wrapped: int = 0
+    boxed: int = 0
+
+
+class _Element(NamedTuple):
+    """A block-level element: the number of its parent, which comes before it, and what its own markup says."""
+
+    outer: int = 0
+    level: int = UNMARKED
+    furniture_tag: int = 0
+    furniture_name: int = 0
+    box_name: str = ""
 
 
 class _Scope(NamedTuple):
-    """An open element with what it inherits. ``framing`` is furniture that may yet prove to wrap the content."""
+    """An open element with what it inherits."""
 
     tag: str = ""
-    box: int = 0
+    element: int = 0
     unseen: bool = False
     linked: bool = False
-    furniture: bool = False
-    framing: bool = False
-    level: int = UNMARKED
     heading: int = 0
-    paragraph: bool = False
+    paragraph: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -87,54 +112,85 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(ABSURD_REFERENCE.sub("�", html))
     reader.close()
     reader.end_block()
-    best = _standing_of_content([block for block in reader.blocks if block.standing != FURNITURE])
-    return [
-        block._replace(standing=BESIDE_CONTENT if UNMARKED <= block.standing < best else block.standing, company=share)
-        for block, share in zip(reader.blocks, _company(reader.blocks, reader.boxes, reader.outer_boxes), strict=True)
-    ]
-
-
-def _is_headline(block: Block) -> bool:
-    return block.heading == HEADINGS["h1"] and not block.link_density
-
-
-def _company(blocks: list[Block], boxes: list[int], outer_boxes: list[int]) -> list[float]:
-    """``boxes`` numbers each block's element, and ``outer_boxes`` each element's parent, which comes before it."""
-    words, headlined = Counter(), set()
-    for block, box in zip(blocks, boxes, strict=True):
-        if block.standing != FURNITURE:
-            unlinked = block.words * (1 - block.link_density)
-            words[box] += unlinked
-            words[outer_boxes[box]] += unlinked * (1 if block.paragraph or block.heading else OUTER_CREDIT)
-            if _is_headline(block):
-                headlined.add(outer_boxes[box])
-    # Paragraphs may also be grouped into sections. What lies beside a box's largest section speaks for that box.
-    sections = defaultdict(list)
-    for box in {outer_boxes[box] for block, box in zip(blocks, boxes, strict=True) if block.paragraph}:
-        sections[outer_boxes[box]].append(words[box])
-    words.update({box: sum(sizes) - max(sizes) for box, sizes in sections.items()})
-    most, shares = max([1, *words.values()]), [0.0] * len(outer_boxes)
-    for box, outer in enumerate(outer_boxes):
-        shares[box] = 1.0 if box in headlined else max(words[box] / most, shares[outer])
-    return [shares[box] for box in boxes]
-
-
-def _standing_of_content(blocks: list[Block]) -> int:
-    """The highest standing that has the headline or a fair share of the words. Teasers are marked as articles too."""
-    words = Counter()
-    for block in blocks:
-        words[block.standing] += block.words * (1 - block.link_density)
-    headlined = (block.standing for block in blocks if _is_headline(block))
-    substantial = (standing for standing in words if words[standing] > LEAST_SHARE_OF_MARKED_WORDS * words.total())
-    return max([UNMARKED, *headlined, *substantial])
+    return list(_Layout(reader.blocks, reader.homes, reader.elements).described()) if reader.blocks else []
+
+
+class _Layout:
+    """Where a page's words lie. ``homes`` has the number of each block's element."""
+
+    def __init__(self, blocks: list[Block], homes: list[int], elements: list[_Element]):
+        self.placed, self.elements = list(zip(blocks, homes, strict=True)), elements
+        self.levels, self.tagged, self.named = map(self._inherited, ("level", "furniture_tag", "furniture_name"))
+        self.runs, self.headlined = Counter(), set()
+        for block, home in self.placed:
+            outer, unlinked = elements[home].outer, block.words * (1 - block.link_density) * self._worth(home)
+            self.runs[outer] += unlinked * (1 if block.paragraph or block.heading else OUTER_CREDIT)
+            self.runs[home] += unlinked
+            if block.heading == HEADINGS["h1"] and not block.link_density:
+                self.headlined.add(outer)
+
+    def described(self) -> Iterator[Block]:
+        def promise(element: int, bonus: int) -> float:
+            words = self.runs[element] + bonus * (element in self.headlined) * self._worth(element)
+            return words * 3 ** self.levels[element]
+
+        core, main_run = (max(self.runs, key=partial(promise, bonus=bonus)) for bonus in (HEADLINE_WORDS, 0))
+        names = self._inherited("furniture_name", ignored=self._around(core))
+        shares, boxes, openers = self._shares(), self._boxes(main_run), {}
+        in_run = [n for n, (_, home) in enumerate(self.placed) if main_run in (home, self.elements[home].outer)]
+        for number, (block, home) in enumerate(self.placed):
+            opener = openers.setdefault(boxes[home], block)
+            yield block._replace(
+                company=shares[home],
+                place=(number > in_run[-1]) - (number < in_run[0]),
+                marked=-1 if self.levels[home] < self.levels[core] else min(self.levels[core], 1),
+                furniture_tag=self.tagged[home],
+                furniture_name=names[home],
+                wrapped=self.named[home] - names[home],
+                boxed=boxes[home] and (TITLED if opener.heading else UNTITLED),
+            )
+
+    def _worth(self, element: int) -> float:
+        return FURNITURE_WORTH ** (self.tagged[element] + (self.named[element] == PLAIN))
+
+    def _around(self, element: int) -> set[int]:
+        found = {element}
+        while element:
+            found.add(element := self.elements[element].outer)
+        return found
+
+    def _inherited(self, hint: str, ignored: Container[int] = ()) -> list[int]:
+        """For each element, the strongest such hint on it or around it."""
+        found = [0]
+        for number, element in enumerate(self.elements[1:], 1):
+            found.append(0 if number in ignored else max(found[element.outer], getattr(element, hint)))
+        return found
+
+    def _boxes(self, main_run: int) -> list[int]:
+        """For each element, the outermost named box around it that is of no kind that holds the main run, or 0."""
+        usual, found = {"", *(self.elements[number].box_name for number in self._around(main_run))}, [0]
+        for number, element in enumerate(self.elements[1:], 1):
+            found.append(found[element.outer] or number * (element.box_name not in usual))
+        return found
+
+    def _shares(self) -> list[float]:
+        # Paragraphs may also be grouped into sections. What lies beside a box's largest section speaks for that box.
+        sections = defaultdict(list)
+        for section in {self.elements[home].outer for block, home in self.placed if block.paragraph}:
+            sections[self.elements[section].outer].append(self.runs[section])
+        words = self.runs + Counter({box: sum(sizes) - max(sizes) for box, sizes in sections.items()})
+        most, shares = max(words.values(), default=1), [0.0] * len(self.elements)
+        for number, element in enumerate(self.elements):
+            shares[number] = 1.0 if number in self.headlined else max(words[number] / most, shares[element.outer])
+        return shares
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.boxes, self.outer_boxes = [], [0]
-        self._scopes, self._open = [_Scope()], Counter()
+        self.homes, self.elements = [], [_Element()]
+        self._scopes, self._depths = [_Scope()], defaultdict(lambda: [0])
         self._parts, self._linked_parts, self._first_scope = [], [], None
         self._after_break = False
 
@@ -149,10 +205,11 @@ class _BlockReader(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         if tag not in VOID:
-            outer = self._scopes[-1]
-            self._scopes.append(_opened(outer, tag, dict(attrs), len(self.outer_boxes)))
-            self.outer_boxes.append(outer.box)
-            self._open[tag] += 1
+            outer, attributes = self._scopes[-1], dict(attrs)
+            self._depths[tag].append(len(self._scopes))
+            self._scopes.append(_opened(outer, tag, attributes, len(self.elements)))
+            if tag not in INLINE:
+                self.elements.append(_element(outer.element, tag, attributes))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -178,11 +235,10 @@ class _BlockReader(HTMLParser):
             words = "".join(self._parts).split()
             text = " ".join(words)
             linked = sum(map(len, "".join(self._linked_parts).split())) / (len(text) - len(words) + 1)
-            standing = FURNITURE if scope.furniture or scope.framing else scope.level
             # Scripts without spaces have about a word per dozen bytes.
             count = len(words) if text.isascii() else max(len(words), len(text.encode()) // 12)
-            self.blocks.append(Block(text, count, linked, scope.heading, int(scope.paragraph), standing))
-            self.boxes.append(scope.box)
+            self.blocks.append(Block(text, count, linked, scope.heading, scope.paragraph))
+            self.homes.append(scope.element)
         self._parts, self._linked_parts, self._first_scope = [], [], None
 
     def _breaks_block(self, tag: str) -> bool:
@@ -190,36 +246,35 @@ class _BlockReader(HTMLParser):
 
     def _close(self, tags: set[str], containers: set[str]) -> None:
         """End the innermost open element among ``tags`` and all within it, unless one of ``containers`` is nearer."""
-        if not any(self._open[tag] for tag in tags):
-            return
-        depth = len(self._scopes) - 1
-        while self._scopes[depth].tag not in tags:
-            if self._scopes[depth].tag in containers:
-                return
-            depth -= 1
-        while len(self._scopes) > depth:
-            self._open[self._scopes.pop().tag] -= 1
+        depth = max(self._depths[tag][-1] for tag in tags)
+        if depth and all(self._depths[tag][-1] < depth for tag in containers):
+            while len(self._scopes) > depth:
+                self._depths[self._scopes.pop().tag].pop()
 
 
-def _opened(outer: _Scope, tag: str, attributes: dict[str, str | None], box: int) -> _Scope:
-    names = set()
-    if attributes and tag not in INLINE and tag not in ("html", "body"):
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        names = {word.lower() for word in NAME_WORDS.findall(DESCRIPTIONS.sub("", labels))}
-    is_main = "main" in (tag, attributes.get("role"))
-    marks = names | {tag}
-    level = IN_ARTICLE if marks & ARTICLE_WORDS else IN_MAIN if marks & MAIN_WORDS else UNMARKED
-    frames = tag == "form" or ("header" in marks and not outer.level and not level)
+def _opened(outer: _Scope, tag: str, attributes: dict[str, str | None], element: int) -> _Scope:
     hidden = "hidden" in attributes or bool(NOT_DISPLAYED.search(attributes.get("style") or ""))
-    named_furniture = tag not in HEADINGS and bool(names & FURNITURE_WORDS)
     return _Scope(
         tag,
-        box=outer.box if tag in INLINE else box,
+        element=outer.element if tag in INLINE else element,
         unseen=outer.unseen or tag in UNSEEN or (hidden and tag not in ("html", "body")),
         linked=outer.linked or (tag == "a" and "href" in attributes),
-        furniture=not is_main and (outer.furniture or tag in FURNITURE_TAGS or named_furniture),
-        framing=frames or (outer.framing and level <= outer.level),
-        level=max(outer.level, level),
         heading=outer.heading if tag in INLINE else HEADINGS.get(tag, 0),
-        paragraph=outer.paragraph if tag in INLINE else tag in PARAGRAPHS,
+        paragraph=outer.paragraph if tag in INLINE else PARAGRAPHS.get(tag, 0),
+    )
+
+
+def _element(outer: int, tag: str, attributes: dict[str, str | None]) -> _Element:
+    names = set()
+    if attributes and tag not in ("html", "body", *HEADINGS):
+        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        names = {word.lower() for word in NAME_WORDS.findall(DESCRIPTIONS.sub("", labels))}
+    marks = names | {tag}
+    level = IN_ARTICLE if marks & ARTICLE_WORDS else IN_MAIN if marks & MAIN_WORDS else UNMARKED
+    return _Element(
+        outer,
+        level,
+        furniture_tag=int(tag in FURNITURE_TAGS),
+        furniture_name=PLAIN if marks & FURNITURE_WORDS else FAINT * any(n.startswith(FAINT_STEMS) for n in names),
+        box_name=" ".join(sorted(names)) if tag in BOXES and not level else "",
     )

@@ -1,7 +1,8 @@
 """The small labelled table that the default main-text tree learns from.
 
 Made-up articles are set into common page layouts, so every page's main text is known. Most pages also come
-without semantic tags and classes, which teaches the tree to fall back on word counts and link densities.
+without semantic tags and classes, which teaches the tree to fall back on word counts and link densities. In others
+the names mislead, which teaches it how far to trust them.
 """
 
 import random
@@ -53,6 +54,36 @@ DECOY_LAYOUTS = (
     "<article>{article}</article><footer>{decoy}</footer>",
 )
 
+# Furniture within an article, and names of furniture on what is none. {opening} and {closing} are the article's halves.
+TANGLED_LAYOUTS = (
+    '<div class="with menu page"><div>[1>] [2>]</div><article>{article}</article><aside><p>[19]</p></aside></div>',
+    '<div class="sidebar layout"><div>{article}</div><div class="sidebar"><p>[14]</p><p>[2>]</p></div></div>',
+    "<form><div>[1>] [1>]</div><div>{article}</div><div>[2>] [2]</div></form>",
+    '<div id="content"><header><p>[11]</p><div>[3]</div></header>{article}<div class="share">[3]</div></div>',
+    '<article>{opening}<div class="ad"><p>[21]</p></div>{closing}<div id="thread"><p>[17]<p>[9]</div></article>',
+    '<article>{article}<ol class="replies"><li><p>[24]</p><li>[13]</ol><div id="talk">[12]</div></article>',
+    '<article>{article}<div class="related"><h3>[2]</h3><ul><li>[6>]<li>[8>]</ul></div></article>',
+    '<article>{article}<section id="comments"><h2>[2]</h2><p>[27]</p><p>[11]</p></section></article>',
+    '<nav>[1>] [1>]</nav><article>{opening}<section id="social-life">{closing}</section></article><footer>[8]</footer>',
+    '<main><section id="shared-ground">{opening}</section><section id="outlook">{closing}</section></main>',
+    '<article><div id="summary">{opening}</div><div class="sidelights">{closing}</div><div>[1>] [1>]</div></article>',
+    "<nav>[1>] [2>]</nav><article><header>{headline}<div>[1] [2>]</div></header>{body}</article>",
+)
+# Articles that open with a headline, and whose second half opens with a heading.
+HALVED_ARTICLES = (
+    "h1:6 p:52 p:33 h2:2 p:47 p:21",
+    "h1:3 p:64 h2:3 p:38",
+    "h1:9 p:25 p:70+2 p:12 h3:1 p:9 li:6 p:55",
+    "h1:1 p:18 h2:2 p:90",
+)
+# Pages without any main text.
+BARE_LAYOUTS = (
+    '<nav>[1>] [1>]</nav><div class="ad">[7]</div><article></article><footer>[12]</footer>',
+    '<div>[1>] [2>]</div><div class="cookie">[13]</div>',
+    "<nav>[30]</nav>",
+    "<footer><p>[25]</p></footer>",
+)
+
 # Articles as blocks of tag, words and, after a plus, further words that are a link.
 ARTICLES = (
     "h1:8 p:46 p:61+3 p:12 h2:4 p:88 p:35+6 p:3 p:52",
@@ -95,6 +126,8 @@ def _pages() -> Iterator[tuple[str, str]]:
         yield NAMING_ATTRIBUTE.sub("", SEMANTIC_TAG.sub(r"\1div", html)), main_text
     for layout, outline in chain(product(LAYOUTS, ARTICLES), product(DECOY_LAYOUTS, ARTICLES + SLIGHT_ARTICLES)):
         yield _page(layout, outline, draw)
+    for layout, outline in chain(product(TANGLED_LAYOUTS, HALVED_ARTICLES * 3), product(BARE_LAYOUTS, [""] * 10)):
+        yield _page(layout, outline, draw)
 
 
 def _page(layout: str, outline: str, draw: random.Random) -> tuple[str, str]:
@@ -104,7 +137,9 @@ def _page(layout: str, outline: str, draw: random.Random) -> tuple[str, str]:
 
     (blocks, main_text), (decoy, _) = (_article(outline, phrase, draw) for phrase in ("the story", "something else"))
     sections = (f"<section>{''.join(blocks[start : start + 2])}</section>" for start in range(0, len(blocks), 2))
-    parts = {"article": "".join(blocks), "sections": "".join(sections), "decoy": "".join(decoy)}
+    runs = {"article": blocks, "sections": sections, "decoy": decoy, "headline": blocks[:1], "body": blocks[1:]}
+    runs |= {"opening": blocks[: len(blocks) // 2], "closing": blocks[len(blocks) // 2 :]}
+    parts = {name: "".join(run) for name, run in runs.items()}
     return re.sub(r"\[(\d+)(>?)\]", furniture, layout).format(**parts), main_text
 
 

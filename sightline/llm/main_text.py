@@ -4,7 +4,6 @@ A page becomes a flat list of blocks. MLlib learns the tree from a small labelle
 column expression over each page's list, so that blocks see their neighbours and nothing is shuffled.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from sightline.functions.ranges import runs
 from sightline.llm.arrays import utf8_bytes
 from sightline.llm.frames import on_all_cores, text_or_empty
 from sightline.llm.html_blocks import Block, text_blocks
-from sightline.session import cached, run_together
+from sightline.session import cached
 
 BYTES_PER_STEP = 2**20
 OWN_FEATURES = Block._fields[1:]
@@ -40,36 +39,25 @@ class Split(NamedTuple):
     above: "Split | bool"
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 5, least_blocks: int = 20) -> Split | bool:
+def train_block_tree(labelled: DataFrame, max_depth: int = 12, least_blocks: int = 8) -> Split | bool:
     """Learn from rows of ``html`` and ``main_text``: a block is main text if it is a line of that.
 
-    Word counts mean something else where the markup speaks against a block, says nothing or speaks for it. So the
-    top of the tree always asks which is the case, and a branch is learned for each that the table has examples of.
+    Every split is learned. What the markup hints at is a feature beside the word counts and link densities.
     """
     pages = labelled.select(_blocks(text_or_empty("html")).alias("blocks"), text_or_empty("main_text").alias("wanted"))
-
-    def example(block: Column, position: Column) -> Column:
-        values = F.array(*(_feature(F.col("blocks"), position, *feature) for feature in FEATURES))
-        return block.withField("values", values)
-
-    def branch(side: int) -> list[tuple[int, Split | bool]]:
-        rows = examples.where(F.signum("standing") == side)
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=least_blocks, maxBins=128, seed=0)
-        return [] if rows.isEmpty() else [(side, _from_mllib(learner.fit(rows)._call_java("rootNode")))]
-
-    examples = pages.coalesce(1).select("wanted", F.inline(F.transform("blocks", example))).select(
+    values = ", ".join(_feature("blocks", *feature) for feature in FEATURES)
+    blocks = F.inline(F.expr(f"transform(blocks, (block, place) -> struct(block.text, array({values}) AS values))"))
+    examples = pages.coalesce(1).select("wanted", blocks).select(
         array_to_vector(F.col("values")).alias("features"),
         F.array_contains(F.split("wanted", "\n"), F.col("text")).cast("double").alias("label"),
-        "standing",
+    )
+    learner = DecisionTreeClassifier(
+        maxDepth=max_depth, minInstancesPerNode=least_blocks, maxBins=128, impurity="entropy", seed=0
     )
     with cached(examples):
-        branches = sum(run_together(labelled.sparkSession, *(partial(branch, side) for side in (1, 0, -1))), [])
-    if not branches:
-        raise ValueError("the labelled pages hold no text to learn from")
-    (_, tree), *lower = branches
-    for side, learned in lower:
-        tree = Split("standing", 0, side, learned, tree)
-    return tree
+        if examples.isEmpty():
+            raise ValueError("the labelled pages hold no text to learn from")
+        return _from_mllib(learner.fit(examples)._call_java("rootNode"))
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool, *, html: str = "html") -> DataFrame:
@@ -80,13 +68,13 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, *, html: str = "html
     """
     name = spare_name(pages, "blocks")
 
-    def verdict(node: Split | bool, position: Column) -> Column:
+    def verdict(node: Split | bool) -> str:
         if isinstance(node, bool):
-            return F.lit(node)
-        is_low = _feature(F.col(name), position, node.feature, node.side) <= node.threshold
-        return F.when(is_low, verdict(node.up_to, position)).otherwise(verdict(node.above, position))
+            return str(node)
+        is_low = f"{_feature(name, node.feature, node.side)} <= {node.threshold}D"
+        return f"if({is_low}, {verdict(node.up_to)}, {verdict(node.above)})"
 
-    accepted = F.filter(name, lambda _, position: verdict(tree, position))
+    accepted = F.expr(f"filter({name}, (block, place) -> {verdict(tree)})")
     parsed = on_all_cores(pages).withColumn(name, _blocks(text_or_empty(html)))
     return parsed.withColumn("text", F.array_join(accepted["text"], "\n")).drop(name)
 
@@ -102,9 +90,9 @@ def _blocks(html: Column) -> Column:
     return parsed(html)
 
 
-def _feature(blocks: Column, position: Column, name: str, side: int) -> Column:
-    """A missing neighbour counts as an empty block."""
-    return F.coalesce(F.get(blocks, position + side)[name], F.lit(0.0))
+def _feature(blocks: str, name: str, side: int) -> str:
+    """SQL for a feature of the ``block`` at ``place`` in a list. A missing neighbour counts as an empty block."""
+    return f"coalesce(get({blocks}, place + {side}).{name}, 0D)" if side else f"block.{name}"
 
 
 def _from_mllib(node: JavaObject) -> Split | bool:

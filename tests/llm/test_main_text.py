@@ -1,5 +1,6 @@
 import html
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -33,6 +34,26 @@ PAGES = {
     f"<form><div>{OTHER}</div><main><h2>Short</h2><p>{A}</p><p hidden>{OTHER}</p></main></form>": ["Short", A],
     f"<nav>{OTHER}</nav><script>document.write('<p>{A}</p>')</script>": [],
 }
+STORY, LINES = f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p>", ["Title", A, B, C]
+MISLEADING_PAGES = dict.fromkeys(
+    [
+        f'<div class="content-sidebar-wrap"><article>{STORY}</article></div>',
+        f'<div class="layout sidebar-right"><article>{STORY}</article><div class="sidebar"><p>{OTHER}</div></div>',
+        f'<main><article class="post comments-open">{STORY}</article></main>',
+        f'<main><article class="story section-social">{STORY}</article></main>',
+        f'<form id="aspnetForm"><div>{STORY}</div></form>',
+        f'<article>{STORY}<ol class="commentlist"><li><p>{OTHER}</p></li><li>{OTHER}</li></ol></article>',
+        f'<article>{STORY}<div id="disqus_thread"><p>{OTHER}</p></div></article>',
+        f'<div class="site-content"><header><p>{OTHER}</p></header><div>{STORY}</div></div>',
+    ],
+    LINES,
+) | {
+    f"""<article><h1>Title</h1><p>{A}</p><section id="side-effects"><h2>Side effects</h2><p>{B}</p></section>
+    <section id="related-work"><h2>Related work</h2><p>{C}</p></section></article>""": [
+        "Title", A, "Side effects", B, "Related work", C
+    ],
+    f'<article><h1>Title</h1><p>{A}</p><div class="rest"><p>{B}</p><p>{C}</p></div></article>': LINES,
+}
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +86,36 @@ def test_no_markup_breaks_the_reader(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in text_blocks("".join(parts)))
 
 
-def test_unseen_layouts(spark, tree):
-    found = extract_main_text(local_table(spark, zip(PAGES), "html string"), tree)
-    assert dict(tuples(found)) == {page: "\n".join(lines) for page, lines in PAGES.items()}
+def test_deep_unclosed_tags_are_read_in_linear_time():
+    started = time.process_time()
+    assert len(text_blocks("<li><ul>" + "<b>" * 20_000 + "<li>x</li>" * 20_000)) == 20_000
+    assert time.process_time() - started < 3
+
+
+@pytest.mark.parametrize("pages", [PAGES, MISLEADING_PAGES])
+def test_unseen_layouts(spark, tree, pages):
+    found = extract_main_text(local_table(spark, zip(pages), "html string"), tree)
+    assert dict(tuples(found)) == {page: "\n".join(lines) for page, lines in pages.items()}
     assert "Exchange" not in plan_of(found)
 
 
+def test_extraction_equals_a_plain_walk_of_a_tree_that_asks_about_neighbours(spark, tree):
+    asked = set()
+
+    def accepts(blocks, place):
+        node = tree
+        while isinstance(node, Split):
+            asked.add((node.feature, node.side))
+            value = getattr(blocks[place + node.side], node.feature) if 0 <= place + node.side < len(blocks) else 0
+            node = node.up_to if value <= node.threshold else node.above
+        return node
+
+    for page, _, text in tuples(extract_main_text(labelled_pages(spark), tree)):
+        blocks = text_blocks(page)
+        assert text == "\n".join(block.text for place, block in enumerate(blocks) if accepts(blocks, place))
+    assert asked >= {(name, side) for name in ("words", "link_density") for side in (-1, 0, 1)}
+
+
 def test_a_tree_can_learn_from_neighbours_alone(spark):
     page = '<p><a href="/">x</a><p>{0} a<p>{0} b<p>{0} c<p>{0} d'
     labelled = local_table(spark, [(page.format(n), f"{n} a") for n in range(30)], "html string, main_text string")
