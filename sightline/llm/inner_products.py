@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 from sightline.functions.vectors import norm
 from sightline.llm.frames import shuffle_partitions
 from sightline.llm.norm_buckets import LENGTH_RATIO, SLACK, BlockSearch
+from sightline.operators.joins import lookup_computed
 from sightline.operators.ranking import top_k_per_group
 from sightline.session import local_table, run_together
 from sightline.sources.scratch import materialize
@@ -40,10 +41,11 @@ def top_inner_products(
 ) -> DataFrame:
     """Rows of ``query_id``, ``rank`` from 1, ``item_id`` and ``score``: each query's ``k`` best items, or all.
 
-    Ties go to the smaller id. If both sides hold integers, scores are exact ``bigint`` values, which stop at the
-    ends of that type's range; otherwise they are doubles. Rows take no part if their id or vector is null or a
+    Ties go to the smaller id. If both sides hold integers, scores are exact ``bigint`` values, and one beyond that
+    type's range is an error; otherwise they are doubles. Rows take no part if their id or vector is null or a
     component is null or not finite. A shorter vector is padded with zeros, so an empty one scores 0. Every item
-    row is a candidate, also a repeated one. A repeated query counts once.
+    row is a candidate, also a repeated one. A repeated query counts once, and different vectors under one id each
+    get a ranking of their own.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -74,26 +76,27 @@ def top_inner_products(
         return pa.StructArray.from_arrays([search.thresholds, reached], ["floor", "blocks"])
 
     def search_block(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        return BlockSearch(query_rows, item_rows, k, skip_own_id).run().leaders()
+        return BlockSearch(query_rows, item_rows, k, skip_own_id).run().leaders("origin")
 
-    routed = queries.withColumn("first", first_search(F.struct("id", "vector", "norm"))).select(
-        *queries.columns,
-        "first.floor",
-        F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("query_block"),
-        _numbers_below(F.col("first.blocks")).alias("item_block"),
+    started = queries.withColumn("first", first_search(F.struct("id", "vector", "norm"))).select(
+        *queries.columns, "first.*", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("query_block")
     )
+    started = materialize(started)
+    routed = started.withColumn("item_block", _numbers_below(F.col("blocks"))).drop("blocks")
+    # Items go only to the blocks of queries that reach as far down as they lie.
+    reaches = started.groupBy("query_block").agg(F.max("blocks").alias("blocks"))
+    tiles = reaches.select("query_block", _numbers_below(F.col("blocks")).alias("item_block"))
     blocks = local_table(spark, layout, "shell bigint, first_block bigint, blocks bigint")
-    dealt = items.join(F.broadcast(blocks), "shell").select(
-        *queries.columns,
-        _numbers_below(F.lit(query_blocks)).alias("query_block"),
-        (F.col("first_block") + F.pmod(F.xxhash64("id", "origin"), "blocks")).alias("item_block"),
+    placed = items.join(F.broadcast(blocks), "shell").select(
+        *queries.columns, (F.col("first_block") + F.pmod(F.xxhash64("id", "origin"), "blocks")).alias("item_block")
     )
+    dealt = lookup_computed(placed, tiles.toDF(*tiles.columns), ["item_block"], "inner")
     tile = ["query_block", "item_block"]
     asking, answering = (side.repartition(shuffle_partitions(side), *tile).groupBy(*tile) for side in (routed, dealt))
     query_type, item_type = (side.schema["id"].dataType.simpleString() for side in sides)
-    schema = f"query_id {query_type}, item_id {item_type}, score {score_type}"
+    schema = f"origin bigint, query_id {query_type}, item_id {item_type}, score {score_type}"
     found = asking.cogroup(answering).applyInArrow(search_block, schema)
-    ranked = top_k_per_group(found, ["query_id"], [F.desc("score"), "item_id"], k)
+    ranked = top_k_per_group(found, ["origin"], [F.desc("score"), "item_id"], k)
     return ranked.select("query_id", "rank", "item_id", "score")
 
 

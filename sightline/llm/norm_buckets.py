@@ -81,10 +81,11 @@ class BlockSearch:
                 self._by_coordinates(high, bucket, cosines)
         return self
 
-    def leaders(self) -> pa.Table:
+    def leaders(self, *query_columns: str) -> pa.Table:
         rows, places = np.nonzero(self.best_items < len(self.items))
-        found = [self.queries["id"].take(rows), self.items["id"].take(self.best_items[rows, places])]
-        return pa.table([*found, self.best_scores[rows, places]], ["query_id", "item_id", "score"])
+        askers = self.queries.select([*query_columns, "id"]).take(rows).columns
+        found = [self.items["id"].take(self.best_items[rows, places]), self.best_scores[rows, places]]
+        return pa.table(askers + found, [*query_columns, "query_id", "item_id", "score"])
 
     def _buckets(self) -> Iterator[slice]:
         start, rising = 0, -self.item_norms
@@ -130,8 +131,8 @@ class BlockSearch:
                 self._offer(askers, candidates, self._scores(products))
 
     def _scores(self, products: np.ndarray) -> np.ndarray:
-        if products.dtype == object:
-            products = np.clip(products, -GREATEST_SCORE, GREATEST_SCORE)
+        if products.dtype == object and np.abs(products).max(initial=0) > GREATEST_SCORE:
+            raise OverflowError("an inner product doesn't fit a bigint; scale the vectors down or cast them to double")
         return products.astype(self.score_type, copy=False)
 
     def _offer(self, rows: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:

@@ -4,6 +4,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from sightline.llm.inner_products import top_inner_products
 from sightline.llm.norm_buckets import BlockSearch
@@ -45,7 +46,7 @@ def test_pruning_skips_most_products_and_no_result(dimension, spread):
     assert sum(call.args[1].size for call in verified.call_args_list) < 0.5 * 40 * 6000
 
 
-def test_blocks_of_any_size_give_the_exact_result(spark):
+def test_blocks_of_any_size_give_the_exact_result(spark, any_size):
     items = varied(900, 4, 1)
     table = local_table(spark, items, "vec_id bigint, embedding array<bigint>")
     found = top_inner_products(table.where("vec_id % 5 = 0"), table, 7, values_per_block=400)
@@ -59,6 +60,18 @@ def test_huge_integers_stay_exact(spark):
     assert tuples(top_inner_products(table, table)) == list(brute_force(items, items, 10))
 
 
+def test_a_score_beyond_a_bigint_is_an_error_and_not_a_tie(spark):
+    table = local_table(spark, [(1, [2**40]), (2, [2**41])], "vec_id int, embedding array<bigint>")
+    with pytest.raises(PySparkException, match="fit a bigint"):
+        top_inner_products(table, table).collect()
+
+
+def test_two_queries_with_one_id_are_ranked_apart(spark):
+    queries, items = [(1, [1, 0]), (1, [0, 1])], [(2, [5, 1]), (3, [2, 7])]
+    tables = (local_table(spark, rows, "vec_id int, embedding array<int>") for rows in (queries, items))
+    assert tuples(top_inner_products(*tables)) == sorted(brute_force(queries, items, 10))
+
+
 def test_odd_vectors(spark):
     usable = [("a", [1.0, 2.0]), ("b", []), ("c", [-3.0]), ("d", [0.5, 0.25, 8.0]), ("d", [0.5, 0.25, 8.0])]
     unusable = [("e", None), ("f", [1.0, None]), ("g", [math.nan, 1.0]), ("h", [-math.inf]), (None, [9.0, 9.0])]
