@@ -6,12 +6,14 @@ its length. Pieces are numbered within the task that cut them and then shifted b
 no task ever holds all pieces of one length. Only the short pieces are shuffled.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.ranges import expand_ranges, runs
@@ -39,6 +41,7 @@ def pack_documents(
     pad_id: int = 0,
     pad_powers_of_two: bool = True,
     as_bytes: bool = False,
+    seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -57,7 +60,8 @@ def pack_documents(
     data loader can map without parsing, and which takes no Python worker to make.
 
     An empty text is a document of one id, and a repeated row is packed again. Pieces of equal length are taken
-    in the order of the input, so a shuffled input stays shuffled.
+    in the order of the input. Sequences are numbered by a permutation that ``seed`` shifts, so that any stretch of
+    ids holds long and short documents in the proportions of the whole.
     """
     if window < 1 or depth < 1:
         raise ValueError(f"the window and the depth must be positive, not {window} and {depth}")
@@ -68,14 +72,11 @@ def pack_documents(
     counts = pieces.groupBy("length", "task").count()
     counts = materialize(counts.withColumn("earlier", sum_before("count", ["length"], ["task"])))
     histogram = np.zeros(window + 1, np.int64)
-    for length, count in counts.groupBy("length").sum("count").collect():
-        histogram[length] = count
+    for length, total in counts.groupBy("length").sum("count").collect():
+        histogram[length] = total
     full_sequences, histogram[window] = int(histogram[window]), 0
-    slots = local_table(
-        docs.sparkSession,
-        plan_slots(histogram, depth, int(most_padding * window)),
-        "length bigint, first bigint, pieces bigint, abreast bigint, position bigint",
-    )
+    plan = list(plan_slots(histogram, depth, int(most_padding * window)))
+    slots = local_table(docs.sparkSession, plan, "length long, first long, pieces long, abreast long, position long")
 
     is_full, entry = F.col("length") == window, F.struct(F.struct(*PIECE).alias("piece"), "ids")
     full = _numbered(pieces.where(is_full), counts.where(is_full)).withColumn("offset", F.lit(0).cast("bigint"))
@@ -83,6 +84,7 @@ def pack_documents(
     placed = _placed(_numbered(pieces.where(~is_full), counts), slots, window, full_sequences, id_type.itemsize)
     together = placed.repartition("sequence_id").groupBy("sequence_id").agg(F.sort_array(F.collect_list(entry)))
     sequences = _padded(alone.union(together), window, id_type, pad_id, pad_powers_of_two)
+    sequences = sequences.withColumn("sequence_id", _interleaved(full_sequences + _sequence_count(plan, window), seed))
     return sequences if as_bytes else _as_lists(sequences, id_type)
 
 
@@ -155,6 +157,21 @@ def _placed(pieces: DataFrame, slots: DataFrame, window: int, first_sequence: in
     )
 
 
+def _sequence_count(plan: list[tuple], window: int) -> int:
+    """How many sequences the slots reach into."""
+    ends = [0]
+    for length, _, pieces, abreast, position in plan:
+        sequences_before, beside = divmod(pieces - 1, abreast)
+        ends.append(position + sequences_before * window + (beside + 1) * length)
+    return int(-(-max(ends) // window))
+
+
+def _interleaved(total: int, seed: int) -> Column:
+    """A permutation of the ids below ``total``. Steps of the golden ratio spread each run of them over the whole."""
+    step = next(step for step in count(round(total * (math.sqrt(5) - 1) / 2)) if math.gcd(step, total) == 1)
+    return F.pmod(F.col("sequence_id").cast("decimal(19)") * step + seed, F.lit(max(total, 1))).cast("bigint")
+
+
 def _padded(sequences: DataFrame, window: int, id_type: np.dtype, pad_id: int, pad_powers_of_two: bool) -> DataFrame:
     """Join each sequence's pieces and pad them, as bytes and without leaving the JVM."""
     joined = F.aggregate("entries.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

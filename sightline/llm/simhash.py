@@ -71,12 +71,17 @@ def drop_near_duplicates(
 
     Equal ids go by the hash of their text. Of rows that are equal in both, any one stays.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))
-    identity = spare_name(docs, "identity")
-    groups = _grouped(docs, shingle_words, max_distance, key, text).groupBy("root")
-    chosen = groups.agg(row_key(first["doc_id"], first["identity"]).alias(identity))
-    distinct = docs.withColumn(identity, row_key(F.col(key), identity_of(key, text))).dropDuplicates([identity])
-    return distinct.join(chosen, identity, "left_semi").drop(identity)
+    identity, repeats = spare_name(docs, "identity"), spare_name(docs, "repeats")
+    distinct = _grouped(docs, shingle_words, max_distance, key, text).groupBy("root", "doc_id", "identity").count()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity", "count"))
+    winner = row_key(first["doc_id"], first["identity"]).alias(identity), (first["count"] > 1).alias(repeats)
+    chosen = staged(distinct.groupBy("root").agg(*winner).drop("root"))
+    keyed = docs.withColumn(identity, row_key(F.col(key), identity_of(key, text)))
+    # Texts are shuffled once, for this join. Only those of repeated rows take a second shuffle.
+    kept = keyed.join(chosen.hint("shuffle_hash"), identity)
+    if not chosen.where(F.col(repeats)).isEmpty():
+        kept = kept.where(~F.col(repeats)).union(kept.where(F.col(repeats)).dropDuplicates([identity]))
+    return kept.drop(identity, repeats)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> DataFrame:

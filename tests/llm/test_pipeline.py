@@ -6,9 +6,11 @@ import pytest
 import corpus_pipeline
 from sightline.llm.__main__ import main
 from sightline.llm.frames import staged
+from sightline.llm.mixing import mix_sources, tempered
+from sightline.llm.queries import MIX_EXPONENT
 from sightline.llm.tables import SCHEMAS
 from sightline.session import local_table
-from tests.llm.corpus import documents, ids_with_end, prose
+from tests.llm.corpus import ODD_ROWS, documents, ids_with_end, prose
 from tests.support import records, tuples
 
 
@@ -46,11 +48,43 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert packed == wanted
 
 
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_each_stage_takes_odd_rows(spark, odd_docs, tmp_path, name):
+def test_line_dedup_leaves_near_copies_for_near_dedup_to_find(spark, tmp_path):
+    def copy(number):
+        paragraphs = [prose(seed, 700) for seed in range(100, 104)]
+        paragraphs[number % 4] += f" {prose(number, 1)}"
+        return "\n".join(paragraphs)
+
+    texts = [*map(prose, range(8)), *map(copy, range(12))]
+    docs = documents(spark, enumerate(f"{text}\nAll rights reserved." for text in texts))
+    cleaned = staged(corpus_pipeline.remove_boilerplate(spark, docs, tmp_path))
+    assert tuples(cleaned.select("doc_id", "text"))[1:] == list(enumerate(texts))[1:]
+    assert [row[0] for row in tuples(corpus_pipeline.remove_near_duplicates(spark, cleaned, tmp_path))] == [*range(9)]
+
+
+def test_the_first_tenth_of_the_sequences_holds_long_and_short_documents(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 1500 if n % 10 == 0 else 40 + n % 200)) for n in range(500)])
+    pieces = records(corpus_pipeline.pack(spark, docs, tmp_path))
+    ids = {piece["sequence_id"] for piece in pieces}
+
+    def share_of_short(some):
+        return np.average([piece["doc_tokens"] < 1024 for piece in some], weights=[piece["length"] for piece in some])
+
+    early = [piece for piece in pieces if piece["sequence_id"] < len(ids) / 10]
+    assert ids == set(range(len(ids))) and share_of_short(early) == pytest.approx(share_of_short(pieces), abs=0.1)
+
+
+def test_what_each_stage_makes_of_odd_rows(spark, odd_docs, tmp_path):
     folder = with_labels(spark, tmp_path, {1: 1, 2: 0, 4: 0, None: 1})
-    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, folder)
-    assert tuples(result) and (name == "packing" or result.columns == corpus_pipeline.DOCUMENT_COLUMNS)
+    rows = tuples(odd_docs.select(corpus_pipeline.DOCUMENT_COLUMNS))
+    results = (tuples(stage(spark, odd_docs, folder)) for _, stage in corpus_pipeline.STAGES)
+    harmless, cleaned, distinct, mixed, pieces = results
+    assert harmless == cleaned == rows
+    assert distinct == [row for row in rows if row[0] not in (2, 3) and row[:2] != (8, prose(1))]
+    copies = mix_sources(documents(spark, ODD_ROWS), tempered(MIX_EXPONENT)).select(corpus_pipeline.DOCUMENT_COLUMNS)
+    assert mixed and set(mixed) <= set(rows) and mixed == tuples(copies)
+    begun = Counter((key, size) for key, start, _, _, size, *_ in pieces if start == 0)
+    assert begun == Counter((key, len(ids_with_end(text))) for key, text, *_ in ODD_ROWS)
+    assert sum(piece[2] for piece in pieces) == sum(size for _, size in begun.elements())
 
 
 def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
