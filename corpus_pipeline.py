@@ -31,7 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines from all but their first text, and the documents that held nothing else."""
+    """Drop recurring lines from all but their first text and its near copies, and documents that held nothing else."""
     cleaned = drop_template_lines(docs.select(DOCUMENT_COLUMNS), keep_first=True)
     is_left = (F.col("dropped_lines") == 0) | F.col("text").rlike(r"\S")
     return queries.with_length(cleaned.where(is_left)).select(DOCUMENT_COLUMNS)
@@ -83,7 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     spark = build_session("corpus_pipeline")
     docs = prepared_documents(spark, options.input)
-    queries.training_sequences(docs, queries.training_vocabulary(spark), options.as_bytes).write.parquet(options.output)
+    sequences = queries.training_sequences(docs, queries.training_vocabulary(spark), options.as_bytes)
+    staged(sequences).orderBy("sequence_id").write.parquet(options.output)
 
 
 if __name__ == "__main__":
