@@ -9,7 +9,7 @@ from sightline.operators.ranking import top_k_per_group
 from sightline.plans.documents.ingest import IMAGE_KEY, listed_images
 from sightline.plans.logs.replies import replies_of
 from sightline.prompts.parts import labelled_media_parts, media_part, text_part
-from sightline.search.exact import score_level
+from sightline.search.sides import score_level
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
