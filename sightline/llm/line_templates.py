@@ -6,8 +6,8 @@ field, and a field stays constant if many documents of that leaf agree on it; th
 So "Posted by Ann in Travel on 3 May" and "Posted by Bo in Travel on 12 May" share one template.
 
 Counting agreement, instead of comparing each line with those seen before, makes the result independent of row
-order and leaves only aggregations and joins of hashes. Texts are parsed once, no table of lines or templates is
-broadcast, and everything here is built-in Spark SQL.
+order and leaves only aggregations and joins of hashes. Texts are parsed once, lines are split into fields only
+where their leaf has a choice, and no table of lines is broadcast. Everything here is built-in Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -25,9 +25,7 @@ WILDCARD = "<*>"
 OTHER_BLANKS = "\t\v\f\r"
 VALUE_SIGN = r"[0-9@]|://"
 VALUE_TOKEN = rf"(?<!\S)\S*?(?:{VALUE_SIGN})\S*"
-SHINGLE_TOKENS = 3
 DOCUMENT = ("doc_id", "text_hash", "identity")
-ROUTE = ("n_tokens", "leaf", "shape")
 LINE = (*DOCUMENT, "line_no", "n_tokens", "variable")
 
 
@@ -40,8 +38,8 @@ class TemplateTree:
 
     A template recurs if ``min_documents`` different texts hold it, or two if it has over ``long_tokens``, since so
     much doesn't repeat by chance. Copies of a text count once, and so do the first holder and its near copies: they
-    are a matter for document deduplication. Near copies have the share ``related_overlap`` of their three-token
-    shingles in common, as the ``sketch_size`` shingles of least hash tell it.
+    are a matter for document deduplication. Near copies have the share ``related_overlap`` of their sketches' bytes in
+    common. A sketch holds the ``sketch_size`` longest beginnings and endings of a text's sentences.
     """
 
     min_documents: int = 5
@@ -102,8 +100,8 @@ def recurring_templates(
     def spelled(token: Column, position: Column) -> Column:
         return F.when(F.array_contains("variable", position - tree.leading_tokens), WILDCARD).otherwise(token)
 
-    tokens = _masked(F.col("line"), _tokens(F.col("line")))
-    return found.select(F.array_join(F.transform(tokens, spelled), " ").alias("template"), "documents")
+    tokens = F.split("line", " ")
+    return _masked(found).select(F.array_join(F.transform(tokens, spelled), " ").alias("template"), "documents")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -121,16 +119,17 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, key: str, text: str) -
     ``like_first`` marks those of the first holder and its near copies, and ``passage_tokens`` is the length of all
     recurring templates that have the same first holder.
     """
-    texts = staged(_parsed(docs, tree, key, text), compression="zstd")
-    matched = staged(_matched(texts, tree))
-    sketches = texts.select("text_hash", "sketch").distinct()
+    parsed = staged(_parsed(docs, tree, key, text))
+    matched = staged(_matched(parsed.where("n_tokens > 0").drop("sketch"), tree))
+    sketches = parsed.where("line_no = 0").select("text_hash", "sketch").distinct()
     is_shared = (F.count("*") >= _holders_needed(tree)) & (F.min("text_hash") != F.max("text_hash"))
     firsts = matched.groupBy("template").agg(is_shared.alias("shared"), F.min(F.struct(*LINE)).alias("first"))
     firsts = firsts.where("shared").select("template", "first", "first.text_hash")
     firsts = firsts.join(sketches.hint("merge"), "text_hash").selectExpr("template", "first", "sketch AS first_sketch")
     shared = salted_join(matched, staged(firsts), ["template"], "inner")
     sketched = salted_join(shared, sketches, ["text_hash"], skewed_like=matched)
-    is_related = _overlap(F.col("sketch"), F.col("first_sketch"), tree.sketch_size) >= tree.related_overlap
+    common = _bytes_in(F.array_intersect("sketch.pieces", "first_sketch.pieces"))
+    is_related = common >= tree.related_overlap * F.greatest("sketch.bytes", "first_sketch.bytes")
     held = staged(sketched.select("template", "first", *LINE, is_related.alias("like_first")))
 
     holders = held.select("template", "first.text_hash", "n_tokens", F.col("text_hash").alias("holder"), "like_first")
@@ -142,15 +141,14 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree, key: str, text: str) -
     return salted_join(held, recurring, ["template"], "inner")
 
 
-def _matched(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+def _matched(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines of all leaves that are full enough for anything to recur, each with its ``template``."""
-    narrow, wide, count = _lines(texts, *ROUTE), _lines(texts, *ROUTE, "fields"), F.count("*")
+    count = F.count("*")
     is_mixed = (count >= tree.min_documents) & (F.min("shape") != F.max("shape"))
-    leaves = narrow.groupBy("leaf").agg((count >= _holders_needed(tree)).alias("full"), is_mixed.alias("mixed"))
-    lines = salted_join(wide, staged(leaves.where("full")), ["leaf"], "inner", skewed_like=narrow)
-    # Fields are most of a line's size, and only matter where a leaf's lines differ.
-    lines = staged(lines.withColumn("fields", F.when(F.col("mixed"), F.col("fields"))))
-    shaped = salted_join(lines.drop("fields"), staged(_generalised(lines.where("mixed"), tree)), ["shape"])
+    leaves = parsed.groupBy("leaf").agg((count >= _holders_needed(tree)).alias("full"), is_mixed.alias("mixed"))
+    lines = salted_join(parsed, staged(leaves.where("full")), ["leaf"], "inner")
+    lines = staged(lines.withColumn("line", F.when(F.col("mixed"), F.col("line"))))
+    shaped = salted_join(lines.drop("line"), staged(_generalised(lines.where("mixed"), tree)), ["shape"])
     return shaped.select(F.coalesce("template", "shape").alias("template"), *LINE)
 
 
@@ -159,59 +157,58 @@ def _holders_needed(tree: TemplateTree) -> Column:
     return F.when(F.max("n_tokens") > tree.long_tokens, 2).otherwise(tree.min_documents)
 
 
-def _overlap(one: Column, other: Column, sketch_size: int) -> Column:
-    """The share of the least shingles of two texts together that both have (Broder, 1997)."""
-    least = F.slice(F.sort_array(F.array_union(one, other)), 1, sketch_size)
-    return F.size(F.array_intersect(least, F.array_intersect(one, other))) / F.size(least)
+def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
+    """Each masked ``line`` with hashes of its ``leaf`` and whole ``shape``. A text's first line has its ``sketch``."""
+    texts = on_all_cores(docs.select(key, text_or_empty(text)).toDF("doc_id", "text"))
+    described = texts.select("doc_id", F.xxhash64("text"), identity_of("doc_id", "text"), _sketch(tree), "text")
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = _masked(described.toDF(*DOCUMENT, "sketch", "text").select(*DOCUMENT, "sketch", numbered))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    return lines.withColumn("n_tokens", F.when(F.col("line") == "", 0).otherwise(spaces + 1)).select(
+        *DOCUMENT,
+        *("line_no", "line", "n_tokens"),
+        F.xxhash64("n_tokens", F.substring_index("line", " ", tree.leading_tokens)).alias("leaf"),
+        F.xxhash64("line").alias("shape"),
+        F.when(F.col("line_no") == 0, F.col("sketch")).alias("sketch"),
+    )
 
 
-def _parsed(docs: DataFrame, tree: TemplateTree, key: str, text: str) -> DataFrame:
-    """Each text's ``sketch``, and lists by line: ``n_tokens`` and hashes of the ``leaf``, ``shape`` and ``fields``."""
+def _masked(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with single spaces between its tokens, and wildcards for values if that leaves a letter."""
+    line = F.col("line")
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), OTHER_BLANKS, line)
+    even = F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line)
+    masked = F.when(line.rlike("[0-9@:]"), F.regexp_replace(line, VALUE_TOKEN, WILDCARD))
+    tried = lines.withColumn("line", F.trim(spaced)).withColumn("line", even).withColumn("masked", masked)
+    return tried.withColumn("line", F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).otherwise(line))
 
-    def routed(tokens: Column) -> Column:
-        count = F.size(tokens)
-        return F.struct(
-            count.alias("n_tokens"),
-            F.xxhash64(count, F.slice(tokens, 1, tree.leading_tokens)).alias("leaf"),
-            F.xxhash64(tokens).alias("shape"),
-            F.transform(F.slice(tokens, tree.leading_tokens + 1, count), lambda token: F.hash(token)).alias("fields"),
-        )
 
-    def shingles(tokens: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            spelled = F.concat_ws(" ", *(F.get(tokens, start + offset) for offset in range(SHINGLE_TOKENS)))
-            return F.shiftright(F.crc32(spelled), 1).cast("int")
+def _sketch(tree: TemplateTree) -> Column:
+    """A text's longest ``pieces``, each as its size and hash in one number, and their total ``bytes``.
 
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - SHINGLE_TOKENS, F.lit(0))), shingle)
+    A piece is the beginning or ending of a sentence: a power of two of its bytes, and at most half. An edit thus
+    spoils one of the two at most, also where a whole paragraph has no full stop.
+    """
+    sentences = F.split(F.replace("text", F.lit(". "), F.lit(".\n")), "\n").cast("array<binary>")
 
-    texts = on_all_cores(docs.select(key, text_or_empty(text)).toDF("doc_id", "text"))
-    hashed = texts.select("doc_id", F.xxhash64("text"), identity_of("doc_id", "text"), F.split("text", "\n"))
-    split = hashed.toDF(*DOCUMENT, "lines").withColumn("plain", F.transform("lines", _tokens))
-    parsed = split.select(
-        *DOCUMENT,
-        F.transform(F.array(F.flatten("plain")), shingles)[0].alias("shingles"),
-        F.transform(F.zip_with("lines", "plain", _masked), routed).alias("routes"),
-    )
-    least = F.slice(F.sort_array(F.array_distinct("shingles")), 1, tree.sketch_size).alias("sketch")
-    return parsed.select(*DOCUMENT, least, *(f"routes.{name}" for name in (*ROUTE, "fields")))
+    def size_of(sentence: Column) -> Column:
+        return F.pow(2, F.floor(F.log2(F.length(sentence) + 0.5)) - 1).cast("int")
 
+    def ends_of(sentence: Column, size: Column) -> Column:
+        return F.array(*(size * 2**32 + F.crc32(F.substring(sentence, start, size)) for start in (F.lit(1), -size)))
 
-def _lines(texts: DataFrame, *lists: str) -> DataFrame:
-    """A row per line that has a token, with its entries of these lists of the parsed texts."""
-    listed = texts.select(*DOCUMENT, F.posexplode(F.arrays_zip(*lists)).alias("line_no", "line"))
-    return listed.select(*DOCUMENT, "line_no", "line.*").where("n_tokens > 0")
+    def longest(own: Column) -> Column:
+        pieces = F.flatten(F.zip_with(own, F.transform(own, size_of), ends_of))
+        return F.slice(F.reverse(F.sort_array(F.array_distinct(pieces))), 1, tree.sketch_size)
 
+    def measured(pieces: Column) -> Column:
+        return F.struct(pieces.alias("pieces"), _bytes_in(pieces).alias("bytes"))
 
-def _masked(line: Column, plain: Column) -> Column:
-    """The ``plain`` tokens of a line with wildcards for values, unless that would leave no letter."""
-    masked = F.regexp_replace(line, VALUE_TOKEN, WILDCARD)
-    return F.when(line.rlike("[0-9@:]") & masked.rlike(r"\p{L}"), _tokens(masked)).otherwise(plain)
+    return F.transform(F.transform(F.array(sentences), longest), measured)[0]
 
 
-def _tokens(line: Column) -> Column:
-    """What lies between a line's blanks. Splitting at one plain character needs no regular expression."""
-    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), OTHER_BLANKS, line)
-    return F.array_remove(F.split(spaced, " "), "")
+def _bytes_in(pieces: Column) -> Column:
+    return F.aggregate(pieces, F.lit(0).cast("bigint"), lambda total, piece: total + F.shiftright(piece, 32))
 
 
 def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -220,8 +217,9 @@ def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     A shape's fields are taken from the best supported down until they make up the required similarity. Fields
     with under half the support of the last one taken vary, even if their value is a common one.
     """
-    shapes = lines.groupBy("shape", "leaf", "n_tokens", "fields").agg(F.count_distinct("text_hash").alias("texts"))
-    fields = staged(shapes).select("*", F.posexplode("fields").alias("field", "value"))
+    shapes = lines.groupBy("shape", "leaf", "n_tokens", "line").agg(F.count_distinct("text_hash").alias("texts"))
+    tokens = F.slice(F.split("line", " "), tree.leading_tokens + 1, F.col("n_tokens"))
+    fields = staged(shapes).select("*", F.posexplode(tokens).alias("field", "value"))
     fields = fields.select("shape", "n_tokens", "texts", "field", F.xxhash64("leaf", "field", "value").alias("value"))
     supports = fields.groupBy("value").agg(F.sum("texts").alias("support"))
     common = staged(supports.where(F.col("support") >= tree.min_documents))

@@ -25,14 +25,18 @@ def plain_shape(line):
 
 
 @cache
-def shingles(text):
-    words = text.split()
-    return {zlib.crc32(" ".join(words[n : n + 3]).encode()) >> 1 for n in range(max(1, len(words) - 2))}
+def sketch(text):
+    pieces = set()
+    for sentence in text.replace(". ", ".\n").encode().split(b"\n"):
+        size = 2 ** len(sentence).bit_length() // 4
+        pieces |= {(size, zlib.crc32(piece)) for piece in (sentence[:size], sentence[len(sentence) - size :])}
+    return set(sorted(pieces)[-32:])
 
 
-def are_related(one, other):
-    least = sorted(shingles(one) | shingles(other))[:32]
-    return len(shingles(one) & shingles(other) & set(least)) / len(least) >= 0.6
+def are_related(*texts):
+    one, other = map(sketch, texts)
+    common, *totals = (sum(size for size, _ in pieces) for pieces in (one & other, one, other))
+    return common >= 0.6 * max(totals)
 
 
 def plain_cleaning(texts, least):
@@ -57,9 +61,8 @@ def plain_cleaning(texts, least):
     for shape in holders:
         (size, *_), own = shape[0], documents_of[template(shape)]
         first = min(own, key=places.get)
-        if template(shape) not in firsts and 1 + sum(not are_related(first, text) for text in own - {first}) >= (
-            2 if size > 50 else least
-        ):
+        strangers = sum(not are_related(first, text) for text in own)
+        if template(shape) not in firsts and 1 + strangers >= (2 if size > 50 else least):
             firsts[template(shape)] = first
             passages[first] += size
 
