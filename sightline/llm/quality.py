@@ -43,7 +43,7 @@ class QualityRules:
     deviations: float = 3.0
     chars_margin: float = 0.15
     fallback_margin: float = 0.1
-    entropy_margin: float = 0.3
+    entropy_margin: float = 0.2
     texts_per_halving: float = 8.0
     most_fallback: float = 0.5
     least_entropy: float = 3.0

@@ -42,7 +42,7 @@ def plain_verdicts(rows):
             members[group][repr(row | {"doc_id": None})] = np.floor(1000 * values(row) + 0.5) / 1000
     for group, own in members.items():
         lower, median, upper = np.percentile(list(own.values()), [25, 50, 75], axis=0)
-        reach = np.maximum(3 * (upper - lower) / 1.349, [0.15 * median[0], [0.1] * 2, [0.3] * 2])
+        reach = np.maximum(3 * (upper - lower) / 1.349, [0.15 * median[0], [0.1] * 2, [0.2] * 2])
         bands[group] = len(own), np.array([median - reach, median + reach])
     for row in rows:
         chars, fallback, bits = values(row)
