@@ -98,7 +98,7 @@ class Directory:
     def cells_of(self, rows: DataFrame) -> DataFrame:
         """Every ``cell`` that may hold an ``id`` of the rows, from those ids' buckets alone."""
         ids = rows.select(self._bucket, "id")
-        entries = narrowed(self.table.read(), ids, BUCKET).join(ids.select("id"), "id", "left_semi")
+        entries = narrowed(self.table.read(), ids, BUCKET).join(ids.select("id").hint("merge"), "id", "left_semi")
         return entries.select(F.explode("cells").alias(CELL))
 
     def announce(self, moves: DataFrame) -> None:

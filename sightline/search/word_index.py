@@ -156,7 +156,7 @@ def _terms(asked: DataFrame) -> DataFrame:
 def _best_in_blocks(visits: DataFrame, terms: DataFrame, postings: DataFrame, k: int, tiles: int) -> DataFrame:
     """The ``k`` best items of each ``block`` for each ``_query`` that visits it. A task takes one tile of queries."""
     tiled = visits.withColumn("tile", F.pmod(F.xxhash64("_query"), F.lit(tiles)))
-    asking = materialize(tiled.join(terms, "_query"))
+    asking = materialize(tiled.join(terms.hint("merge"), "_query"))
     wanted = asking.select("block", "word", "tile").distinct()
     stored = narrowed(postings, asking, "block").select("block", "word", "kind", "slots", "weights")
     lists = lookup_computed(stored, wanted, ["block", "word"], "inner")

@@ -39,7 +39,7 @@ def entry(number, service, body, request=1, **others):
 
 
 def answering(reply):
-    return Model(lambda: lambda inputs: [reply(value) for value in inputs])
+    return Model(lambda: lambda inputs: [reply(value) for value in inputs], name="made up")
 
 
 @pytest.fixture
