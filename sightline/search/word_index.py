@@ -53,8 +53,11 @@ class WordIndex:
         The rows also have a ``kind``, such as page or caption. Each kind is ranked by itself, and the key is unique
         within it. Null and wordless texts are stored but never found.
         """
-        ordered = items.rows.select("kind", *items.key, *items.payload, items.column)
-        numbered = ordered.sortWithinPartitions("kind", *items.key).withColumn("_item", F.monotonically_increasing_id())
+        rows = items.rows.select("kind", *items.key, *items.payload, items.column)
+        count, size = rows.agg(F.count("*"), F.sum(F.octet_length(items.column))).first()
+        # A block lies within a partition, so thin partitions are merged until they can fill one.
+        filled = rows.coalesce(1 + count // block_items + (size or 0) // BLOCK_BYTES)
+        numbered = filled.sortWithinPartitions("kind", *items.key).withColumn("_item", F.monotonically_increasing_id())
         name = f"items-{uuid.uuid4().hex}"
         stored = StoredTable(table.spark, table.path(name)).replace(_shelved(numbered))
         postings = _grouped(_postings(stored.select("kind", "_item", items.column), block_items))
