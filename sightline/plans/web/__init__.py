@@ -19,6 +19,7 @@ from sightline.plans.web.return_buyers import (
 )
 from sightline.plans.web.traffic import conversion_rate, conversion_rate_approx, shard_range_scan, top_products
 from sightline.plans.web.visitor_labels import visitor_labels_merge
+from sightline.plans.web.visitor_propensity import visitor_propensity_job
 
 __all__ = [
     "conversion_rate",
@@ -39,4 +40,5 @@ __all__ = [
     "top_products",
     "training_row_limit",
     "visitor_labels_merge",
+    "visitor_propensity_job",
 ]

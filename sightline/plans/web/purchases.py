@@ -18,8 +18,8 @@ MODEL_NAME = "purchase_model"
 FEATURES = ["os", "is_mobile", "country", "pageviews"]
 
 
-def purchase_features(sessions: DataFrame) -> DataFrame:
-    """Each session row's ids and dates, the model's features and its ``label``."""
+def purchase_features(sessions: DataFrame, *others: str) -> DataFrame:
+    """Each session row's ids and dates, the model's features, its ``label`` and any ``others`` of its columns."""
     return sessions.select(
         "fullvisitorid",
         "visitid",
@@ -30,6 +30,7 @@ def purchase_features(sessions: DataFrame) -> DataFrame:
         F.coalesce("geonetwork.country", F.lit("")).alias("country"),
         F.coalesce("totals.pageviews", F.lit(0)).alias("pageviews"),
         has_purchase().cast("int").alias("label"),
+        *others,
     )
 
 
