@@ -2,20 +2,22 @@
 
 Rows are stored by cell. A directory beside them, in folders by the hash of the id, tells which cells to open for an
 id. A merge thus reads the folders and cells of its own ids, and writes only the rows that arrive or leave. A cell
-that grows too large is split by itself, and nothing is ever rebuilt.
+that grows too large is split by itself, and nothing is ever rebuilt. The rows that move take as many tasks as their
+size needs, so a small batch isn't shuffled over the whole width of the cluster at every step.
 
 The directory is written before the rows and names both an id's new cell and its old one. It is therefore right
 whether or not the rows then get published, and a step that stops can simply be repeated.
 """
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.splits import uniform_draw
-from sightline.operators.joins import is_among, narrowed
+from sightline.operators.joins import among, is_among, narrowed
 from sightline.operators.ranking import latest
 from sightline.search.blocks import CELL
 from sightline.search.cell_tree import VALUES_PER_FIT, default_cell_count
@@ -29,6 +31,7 @@ IDS_PER_BUCKET = 2**18
 # The directory is made anew, with this many times the buckets, when the index has grown as much.
 BUCKET_STEP = 4
 OVERFULL_FACTOR = 3
+VALUES_PER_TASK = 2**22
 FORMER = "_former_cell"
 # The overfull cells that hold copies of a single vector, each with that vector's hash.
 UNIFORM = "uniform_cells"
@@ -42,7 +45,8 @@ def merge_into_index(
     Updates go to the existing cells, so merging the same rows again changes nothing. Afterwards, as a step of its
     own, comes ``split_overfull_cells``.
     """
-    newest = materialize(latest(updates, ["id"], "revision"))
+    tasks = _tasks_for(updates.count(), dimension)
+    newest = _settled(latest(updates, ["id"], "revision"), tasks)
     index = VectorIndex.open(table) if table.exists() else None
     if index is None or not index.size:
         VectorIndex.build(newest, dimension, metric).save(table)
@@ -52,9 +56,10 @@ def merge_into_index(
     else:
         directory = Directory(table)
         opened = narrowed(index.vectors, directory.cells_of(newest), CELL)
-        stored = opened.select("id", "revision", CELL).toDF("id", "_revision", FORMER)
+        known = among(opened.select("id", "revision", CELL), newest, ["id"])
+        stored = known.repartition(tasks).toDF("id", "_revision", FORMER)
         newer = newest.join(stored.hint("merge"), "id", "left").where("_revision IS NULL OR revision > _revision")
-        _publish_moves(table, directory, index, index.placed(newer), {})
+        _publish_moves(table, directory, index, _settled(index.placed(newer.coalesce(tasks)), tasks), {})
     split_overfull_cells(table, growth)
 
 
@@ -74,14 +79,16 @@ def split_overfull_cells(table: StoredTable, growth: float | None = None) -> Non
         overfull = set(np.flatnonzero(sizes > limit).tolist()).difference(uniform)
         if not overfull:
             return
-        index = VectorIndex.open(table)
-        sample, hashes = _different_vectors(index, overfull)
+        whole, tasks = VectorIndex.open(table), _tasks_for(int(sizes[list(overfull)].sum()), stored["dimension"])
+        crowded = whole.vectors.where(is_among(CELL, overfull)).repartition(tasks)
+        index = replace(whole, vectors=_settled(crowded, tasks))
+        sample, hashes = _different_vectors(index)
         grown = index.with_tree(index.tree.with_splits(sample, fair, limit))
         split = overfull.intersection(grown.tree.parents.tolist())
         moving = index.vectors.where(is_among(CELL, split)).withColumnRenamed(CELL, FORMER)
         uniform |= {cell: hashes[cell] for cell in overfull - split}
         described = publish_tree(table, grown.tree) | {UNIFORM: list(uniform.items())}
-        _publish_moves(table, Directory(table), grown, grown.placed(moving), described)
+        _publish_moves(table, Directory(table), grown, _settled(grown.placed(moving), tasks), described)
 
 
 class Directory:
@@ -98,7 +105,7 @@ class Directory:
     def cells_of(self, rows: DataFrame) -> DataFrame:
         """Every ``cell`` that may hold an ``id`` of the rows, from those ids' buckets alone."""
         ids = rows.select(self._bucket, "id")
-        entries = narrowed(self.table.read(), ids, BUCKET).join(ids.select("id").hint("merge"), "id", "left_semi")
+        entries = among(narrowed(self.table.read(), ids, BUCKET), ids, ["id"])
         return entries.select(F.explode("cells").alias(CELL))
 
     def announce(self, moves: DataFrame) -> None:
@@ -108,11 +115,19 @@ class Directory:
         return rows.select(self._bucket, "id", F.array_distinct(F.array_compact(F.array(*cells))).alias("cells"))
 
 
+def _tasks_for(vector_count: int, dimension: int) -> int:
+    return 1 + vector_count * dimension // VALUES_PER_TASK
+
+
+def _settled(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows computed once, in at most so many parts. Grouping or joining a single part takes no shuffle."""
+    return materialize(rows.coalesce(tasks)).coalesce(tasks)
+
+
 def _publish_moves(
     table: StoredTable, directory: Directory, index: VectorIndex, moves: DataFrame, properties: dict
 ) -> None:
-    """Put rows into their ``cell``, take them out of their ``FORMER`` one, and keep the cells' sizes."""
-    moves = materialize(moves)
+    """Put settled rows into their ``cell``, take them out of their ``FORMER`` one, and keep the cells' sizes."""
     vector_hash = F.xxhash64(position_of(index.metric))
     arrivals = moves.select(CELL, F.lit(1).alias("change"), vector_hash.alias("hash"))
     traffic = arrivals.union(moves.dropna(subset=FORMER).select(FORMER, F.lit(-1), F.lit(None)))
@@ -128,9 +143,9 @@ def _publish_moves(
     table.upsert(moves, [CELL, "id"], described, left)
 
 
-def _different_vectors(index: VectorIndex, cells: set[int]) -> tuple[DataFrame, dict[int, int]]:
+def _different_vectors(index: VectorIndex) -> tuple[DataFrame, dict[int, int]]:
     """A bounded, weighted sample of each cell's different vectors, and the least of each cell's vector hashes."""
-    rows = index.vectors.where(is_among(CELL, cells)).select(CELL, position_of(index.metric).alias("embedding"))
+    rows = index.vectors.select(CELL, position_of(index.metric).alias("embedding"))
     different = materialize(rows.groupBy(CELL, "embedding").count())
     census = different.groupBy(CELL).agg(F.sum("count"), F.count("*"), F.min(F.xxhash64("embedding"))).collect()
     # There is a row per cell here, and all cells' centres are broadcast anyway.

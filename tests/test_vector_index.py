@@ -16,7 +16,7 @@ from sightline.search.quantized import QuantizedIndex
 from sightline.search.updates import Directory, merge_into_index
 from sightline.sources.store import MAX_CHANGE_FOLDERS, Store, StoredTable
 from sightline.streaming.sinks import Pace
-from tests.support import plan_of, records, tuples, unreadable, write_rows
+from tests.support import plan_of, records, settings, tuples, unreadable, write_rows
 from tests.test_question_jobs import (
     NEWEST,
     best_spread,
@@ -168,6 +168,25 @@ def test_a_flooded_cell_is_split_from_samples_and_copies_are_left_together(spark
     )
 
 
+@pytest.mark.parametrize("rows_per_task, parts", [(10_000, 1), (100, 4)])
+def test_a_merge_takes_tasks_by_the_size_of_its_batch(spark, tmp_path, monkeypatch, rows_per_task, parts):
+    place, items, widths = StoredTable(spark, tmp_path), clustered(400), []
+    merge_into_index(place, first_revisions(spark, items), DIMENSION, growth=3)
+    crowd = np.float32(items[0] + 0.01 * np.random.default_rng(1).standard_normal((300, DIMENSION))).astype(float)
+    batch = revisions(spark, [(key, 2, vector) for key, vector in enumerate(crowd, 350)])
+
+    def measured(table, directory, index, moves, properties, publish=updates._publish_moves):
+        widths.append(moves.rdd.getNumPartitions())
+        publish(table, directory, index, moves, properties)
+
+    monkeypatch.setattr(updates, "_publish_moves", measured)
+    monkeypatch.setattr(updates, "VALUES_PER_TASK", rows_per_task * DIMENSION)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merge_into_index(place, batch, DIMENSION, growth=3)
+    assert widths == [parts, parts]
+    assert_consistent(place, dict(enumerate([*items[:350], *crowd])))
+
+
 def test_a_popular_subject_streams_in_across_a_stop(spark, tmp_path):
     points, subject = planted(4000, 5, 1)
     questions.index_build(spark, forum(tmp_path / "first", points[subject > 0]), tmp_path)
