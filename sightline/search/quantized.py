@@ -119,8 +119,12 @@ class QuantizedIndex:
         return best_matches(scored, queries.key, ["id"], k)
 
     def recall(self, queries: Side, hits: DataFrame, k: int, trials: int = TRIAL_QUERIES) -> DataFrame:
-        """One row: how much of the exact top ``k`` the ``hits`` have, for up to ``trials`` queries. Ties count."""
-        drawn = replace(queries, rows=queries.rows.orderBy(F.xxhash64(*queries.key), *queries.key).limit(trials))
+        """One row: how much of the exact top ``k`` the ``hits`` have, for up to ``trials`` queries. Ties count.
+
+        The search budget is set by the queries of least hash, so those of greatest hash are the ones to test it.
+        """
+        held_out = queries.rows.orderBy(F.xxhash64(*queries.key).desc(), *queries.key).limit(trials)
+        drawn = replace(queries, rows=held_out)
         exact = nearest_vectors(drawn, Side(self.originals.read(), ["id"], "embedding"), k, self.coded.metric)
         level = score_level(F.col("score"))
         bars = exact.groupBy(*queries.key).agg(F.min(level).alias("bar"), F.count("*").alias("expected"))
