@@ -3,8 +3,10 @@
 import math
 import os
 import re
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -57,6 +59,27 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
             file.write_bytes(content)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For a block of code, have Spark forget all shuffle output whenever a job starts, as when executors are lost."""
+    outputs, status = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
+    seen, ended = set(), threading.Event()
+
+    def lose_once_per_job() -> None:
+        while not ended.wait(0.001):
+            if started := set(status.getActiveJobsIds()) - seen:
+                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                seen.update(started)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_once_per_job)
+        try:
+            yield
+        finally:
+            ended.set()
+        losses.result()
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """One Parquet file in the declared schema of ``table``; members that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
