@@ -14,7 +14,7 @@ from sightline.plans.web.traffic import SCORED_SHARDS, TRAINING_SHARDS
 from sightline.session import local_table
 from sightline.sources.store import Store, StoredTable
 from sightline.sources.tables import read_table
-from tests.support import records, sigmoid, tuples
+from tests.support import losing_shuffles, records, sigmoid, tuples
 
 # A model whose log-odds are the column x.
 PLAIN = Classifier("label", "int", [0, 1], Weights(Encoding({"x": 0.0}, {"x": 1.0}, {}, 0), 0.0, {"x": 1.0}, {}))
@@ -72,6 +72,13 @@ def test_no_rows_give_no_weights_and_senseless_requests_are_refused(spark):
         with_category_effects(PLAIN, nothing, "name", 0)
 
 
+def test_the_fit_survives_lost_shuffles(spark):
+    rows = spark.range(2000).selectExpr("string(id % 40) AS name", "id % 7 - 3D AS x", "int(id % 3 = 0) AS label")
+    with losing_shuffles(spark):
+        found = effects_of(with_category_effects(PLAIN, rows, "name"))
+    assert found == pytest.approx(plain_effects(rows.toArrow().to_pandas(), "name", "x"), abs=1e-5)
+
+
 def test_over_a_million_weights_are_fitted_saved_and_applied(spark, tmp_path):
     rows = spark.range(1_100_000).selectExpr("string(id) AS name", "0D AS x", "int(id % 3 = 0) AS label")
     model = publish_model(with_category_effects(PLAIN, rows, "name"), StoredTable(spark, tmp_path))

@@ -16,7 +16,7 @@ from sightline.search.quantized import QuantizedIndex
 from sightline.search.updates import Directory, merge_into_index
 from sightline.sources.store import MAX_CHANGE_FOLDERS, Store, StoredTable
 from sightline.streaming.sinks import Pace
-from tests.support import plan_of, records, settings, tuples, unreadable, write_rows
+from tests.support import losing_shuffles, plan_of, records, settings, tuples, unreadable, write_rows
 from tests.test_question_jobs import (
     NEWEST,
     best_spread,
@@ -187,6 +187,18 @@ def test_a_merge_takes_tasks_by_the_size_of_its_batch(spark, tmp_path, monkeypat
     assert_consistent(place, dict(enumerate([*items[:350], *crowd])))
 
 
+def test_a_merge_with_splits_survives_lost_shuffles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updates, "VALUES_PER_TASK", 100 * DIMENSION)
+    place, items = StoredTable(spark, tmp_path), clustered(400)
+    merge_into_index(place, first_revisions(spark, items), DIMENSION, growth=3)
+    crowd = np.float32(items[0] + 0.01 * np.random.default_rng(1).standard_normal((300, DIMENSION))).astype(float)
+    batch = revisions(spark, [(key, 2, vector) for key, vector in enumerate(crowd, 350)])
+    with losing_shuffles(spark):
+        merge_into_index(place, batch, DIMENSION, growth=3)
+    after = assert_consistent(place, dict(enumerate([*items[:350], *crowd])))
+    assert after.cell_sizes.max() <= 3 * place.properties["built_cell_size"]
+
+
 def test_a_popular_subject_streams_in_across_a_stop(spark, tmp_path):
     points, subject = planted(4000, 5, 1)
     questions.index_build(spark, forum(tmp_path / "first", points[subject > 0]), tmp_path)
