@@ -33,8 +33,7 @@ PROBE_PERCENTS = (5, 20, 100)
 
 def store_index(vectors: DataFrame, store: Store, dimension: int) -> VectorIndex:
     """Build an index of the valid ``vectors``, replace the stored one, and return it as reopened."""
-    VectorIndex.build(vectors, dimension).save(store[INDEX])
-    return VectorIndex.open(store[INDEX])
+    return VectorIndex.build_into(store[INDEX], vectors, dimension)
 
 
 def merge_revisions(
@@ -78,9 +77,8 @@ def question_search_job(
     exported = export_vectors(well_rated_questions(spark, data_dir, "embedding"), store, dimension)
     searches = vector_searches(spark, data_dir, dimension)
     with cached(exported):
-        VectorIndex.build(exported, dimension).calibrated(searches, NEIGHBORS).save(store[INDEX])
-    hits = VectorIndex.open(store[INDEX]).search(searches, NEIGHBORS)
-    return store["search_results"].replace(with_titles(hits, data_dir))
+        index = VectorIndex.build_into(store[INDEX], exported, dimension, calibration=(searches, NEIGHBORS))
+    return store["search_results"].replace(with_titles(index.search(searches, NEIGHBORS), data_dir))
 
 
 def search_stored_index(spark: SparkSession, data_dir: str, output_dir: str, k: int = NEIGHBORS) -> DataFrame:

@@ -7,7 +7,7 @@ A search visits only the cells whose centres point its way. Indexed rows have a
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from sightline.search.cell_tree import CellTree, learn_tree
 from sightline.search.exact import METRICS, nearest_to_batch, nearest_vectors
 from sightline.search.matchers import QUERY
 from sightline.search.sides import Side
+from sightline.session import run_together
 from sightline.sources.filesystem import Location
 from sightline.sources.scratch import materialize
 from sightline.sources.store import StoredTable
@@ -27,6 +28,7 @@ from sightline.sources.store import StoredTable
 MAX_CENTRE_VALUES = 2**26
 RECALL = 0.97
 TRIAL_QUERIES = 100
+BY_TRIAL_AND_RANK = [("trial", "ascending"), ("rank", "ascending")]
 
 
 def screen_vectors(rows: DataFrame, dimension: int) -> tuple[DataFrame, DataFrame]:
@@ -53,14 +55,35 @@ class VectorIndex:
         cls, vectors: DataFrame, dimension: int, metric: str = "dot", cells: int | None = None
     ) -> "VectorIndex":
         """Learn a tree of about ``cells`` and place all valid ``vectors`` in it. They are read several times."""
-        if metric not in METRICS:
-            raise ValueError(f"the metric must be one of {METRICS}, not {metric!r}")
-        positions = vectors.select("id", position_of(metric).alias("embedding"))
-        tree = learn_tree(positions, dimension, cells, MAX_CENTRE_VALUES // dimension)
-        unfilled = cls(vectors, tree, np.zeros(len(tree.centres), np.int64), metric)
-        placed = materialize(unfilled.placed(vectors))
-        filled, sizes = (column.to_numpy() for column in placed.groupBy(CELL).count().toArrow().columns)
-        return replace(unfilled, vectors=placed, cell_sizes=np.int64(np.bincount(filled, sizes, len(tree.centres))))
+        unfilled = cls._unfilled(vectors, dimension, metric, cells)
+        return unfilled._holding(materialize(unfilled.placed(vectors)))
+
+    @classmethod
+    def build_into(
+        cls,
+        table: StoredTable,
+        vectors: DataFrame,
+        dimension: int,
+        metric: str = "dot",
+        cells: int | None = None,
+        calibration: tuple[Side, int] | None = None,
+    ) -> "VectorIndex":
+        """Replace a stored index by a new one, with a budget for the queries and ``k`` of any ``calibration``.
+
+        The result, returned as reopened, is that of ``build``, ``calibrated`` and ``save``. But the vectors are
+        written only once, and the exact trial searches use the cores that learning the tree leaves idle.
+        """
+        learn = partial(cls._unfilled, vectors, dimension, metric, cells)
+        if calibration is None:
+            unfilled = learn()
+            filled = unfilled._holding
+        else:
+            (queries, k), items = calibration, Side(vectors, ["id"], "embedding")
+            trial = partial(_exact_trial, _aimed(queries, dimension), items, k, metric, TRIAL_QUERIES)
+            unfilled, (aims, hits) = run_together(table.spark, learn, trial)
+            filled = partial(unfilled._holding_with_budget, aims=aims, hits=hits, k=k)
+        table.replace(unfilled.placed(vectors), lambda stored: filled(stored)._describe(table), cluster_by=[CELL])
+        return cls.open(table)
 
     @classmethod
     def open(cls, table: StoredTable) -> "VectorIndex":
@@ -101,19 +124,11 @@ class VectorIndex:
 
     def calibrated(self, queries: Side, k: int, recall: float = RECALL) -> "VectorIndex":
         """The same index with a search budget measured on these queries, which later batches like them reuse."""
-        return replace(self, budget=(k, self.candidates_for_recall(queries, k, recall) / max(1, self.size)))
+        return self._with_budget(k, self.candidates_for_recall(queries, k, recall))
 
     def save(self, table: StoredTable, properties: dict | None = None) -> None:
         """Replace a stored index: the vectors by cell, all that describes them, and any ``properties``."""
-        layout = {
-            "build": uuid.uuid4().hex,
-            "dimension": self.dimension,
-            "metric": self.metric,
-            "budget": self.budget,
-            "sizes": self.cell_sizes.tolist(),
-            "built_cell_size": self.size / max(1, int(np.count_nonzero(self.cell_sizes))),
-        }
-        table.replace(self.vectors, (properties or {}) | layout | publish_tree(table, self.tree), cluster_by=[CELL])
+        table.replace(self.vectors, (properties or {}) | self._describe(table), cluster_by=[CELL])
 
     def search(
         self, queries: Side, k: int, candidates: Column | None = None, payload: Sequence[str] = ()
@@ -152,25 +167,56 @@ class VectorIndex:
 
     def candidates_for_recall(self, queries: Side, k: int, recall: float = RECALL, trials: int = TRIAL_QUERIES) -> int:
         """How many vectors a query must see to find ``recall`` of its true top ``k``, by a trial of the queries."""
-        # For a zero vector, any rows are as good as the true ones.
-        aimed = queries.rows.where(has_direction(F.col(queries.column), self.dimension))
-        _, needed = self.trial(replace(queries, rows=aimed), k, trials)
-        return max(k, int(np.quantile(needed, recall, method="higher"))) if needed.size else k
+        _, needed = self.trial(_aimed(queries, self.dimension), k, trials)
+        return _enough_candidates(needed, k, recall)
 
     def trial(self, queries: Side, k: int, trials: int, payload: Sequence[str] = ()) -> tuple[pa.Table, np.ndarray]:
         """Search exactly for a few queries, drawn by the hash of their key.
 
         Returns their hits by query and rank, and a row per query with the candidates that each hit takes to find.
         """
-        drawn = queries.rows.orderBy(F.xxhash64(*queries.key), *queries.key).limit(trials)
-        vectors = drawn.select(queries.column).toArrow()[0]
-        batch = pa.table({"trial": np.arange(len(vectors)), QUERY: vectors})
-        found = nearest_to_batch(batch, self.items([CELL, *payload]), k, self.metric)
-        hits = found.toArrow().sort_by([("trial", "ascending"), ("rank", "ascending")])
-        needed = np.int64(hits[CELL].to_numpy()).reshape(len(vectors), min(k, self.size))
-        for vector, cells in zip(to_matrix(vectors), needed, strict=True):
-            cells[:] = 1 + _seen_before(vector[None], self._headings, self.cell_sizes)[0, cells]
-        return hits, needed
+        aims, hits = _exact_trial(queries, self.items([CELL, *payload]), k, self.metric, trials)
+        return hits, self._needed(aims, hits, k)
+
+    @classmethod
+    def _unfilled(cls, vectors: DataFrame, dimension: int, metric: str, cells: int | None) -> "VectorIndex":
+        if metric not in METRICS:
+            raise ValueError(f"the metric must be one of {METRICS}, not {metric!r}")
+        positions = vectors.select("id", position_of(metric).alias("embedding"))
+        tree = learn_tree(positions, dimension, cells, MAX_CENTRE_VALUES // dimension)
+        return cls(vectors, tree, np.zeros(len(tree.centres), np.int64), metric)
+
+    def _holding(self, placed: DataFrame) -> "VectorIndex":
+        filled, sizes = (column.to_numpy() for column in placed.groupBy(CELL).count().toArrow().columns)
+        return replace(self, vectors=placed, cell_sizes=np.int64(np.bincount(filled, sizes, len(self.centres))))
+
+    def _holding_with_budget(self, placed: DataFrame, aims: np.ndarray, hits: pa.Table, k: int) -> "VectorIndex":
+        """A trial that was run before there were cells only needs the cell of each of its ``k`` hits per query."""
+        spark = placed.sparkSession
+        located = placed.select("id", CELL).join(F.broadcast(spark.createDataFrame(hits)), "id")
+        index, hits = run_together(spark, partial(self._holding, placed), located.toArrow)
+        needed = index._needed(aims, hits.sort_by(BY_TRIAL_AND_RANK), k)
+        return index._with_budget(k, _enough_candidates(needed, k, RECALL))
+
+    def _with_budget(self, k: int, candidates: int) -> "VectorIndex":
+        return replace(self, budget=(k, candidates / max(1, self.size)))
+
+    def _needed(self, aims: np.ndarray, hits: pa.Table, k: int) -> np.ndarray:
+        needed = np.int64(hits[CELL].to_numpy()).reshape(len(aims), min(k, self.size))
+        for aim, cells in zip(aims, needed, strict=True):
+            cells[:] = 1 + _seen_before(aim[None], self._headings, self.cell_sizes)[0, cells]
+        return needed
+
+    def _describe(self, table: StoredTable) -> dict:
+        """Write the tree beside the table's rows, and return the properties by which the index is reopened."""
+        return publish_tree(table, self.tree) | {
+            "build": uuid.uuid4().hex,
+            "dimension": self.dimension,
+            "metric": self.metric,
+            "budget": self.budget,
+            "sizes": self.cell_sizes.tolist(),
+            "built_cell_size": self.size / max(1, int(np.count_nonzero(self.cell_sizes))),
+        }
 
 
 def publish_tree(table: StoredTable, tree: CellTree) -> dict[str, str]:
@@ -185,6 +231,23 @@ def position_of(metric: str) -> Column:
     return direction(F.col("embedding")) if metric == "cosine" else F.col("embedding")
 
 
+def _aimed(queries: Side, dimension: int) -> Side:
+    """The queries that are fit for a trial. For a zero vector, any rows are as good as the true ones."""
+    return replace(queries, rows=queries.rows.where(has_direction(F.col(queries.column), dimension)))
+
+
+def _exact_trial(queries: Side, items: Side, k: int, metric: str, trials: int) -> tuple[np.ndarray, pa.Table]:
+    """The vectors of a few queries, and their exact hits in order."""
+    drawn = queries.rows.orderBy(F.xxhash64(*queries.key), *queries.key).limit(trials)
+    vectors = drawn.select(queries.column).toArrow()[0]
+    batch = pa.table({"trial": np.arange(len(vectors)), QUERY: vectors})
+    return to_matrix(vectors), nearest_to_batch(batch, items, k, metric).toArrow().sort_by(BY_TRIAL_AND_RANK)
+
+
+def _enough_candidates(needed: np.ndarray, k: int, recall: float) -> int:
+    return max(k, int(np.quantile(needed, recall, method="higher"))) if needed.size else k
+
+
 def _seen_before(queries: np.ndarray, headings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each query and cell, the number of vectors in the cells that the query prefers to it."""
     preference = np.argsort(-(queries @ headings.T), axis=1)

@@ -49,7 +49,7 @@ def merge_into_index(
     newest = _settled(latest(updates, ["id"], "revision"), tasks)
     index = VectorIndex.open(table) if table.exists() else None
     if index is None or not index.size:
-        VectorIndex.build(newest, dimension, metric).save(table)
+        VectorIndex.build_into(table, newest, dimension, metric)
         Directory(table)
     elif index.dimension != dimension:
         raise ValueError(f"the index holds vectors of {index.dimension} elements, not {dimension}")

@@ -14,7 +14,7 @@ Each table has one writer at a time.
 import dataclasses
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
@@ -94,7 +94,7 @@ class StoredTable:
     def replace(
         self,
         rows: DataFrame,
-        properties: dict | None = None,
+        properties: dict | Callable[[DataFrame], dict] | None = None,
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
@@ -105,6 +105,7 @@ class StoredTable:
 
         ``partition_by`` gives each value a folder. ``cluster_by`` keeps equal values together in the files,
         while an oversized value is still split among many tasks, or else in that many of Spark's ``buckets``.
+        ``properties`` may be a function of the written rows; readers see neither until both are ready.
         """
         layout = Version(
             number=self._current().number + 1,
@@ -113,11 +114,12 @@ class StoredTable:
             partition_by=list(partition_by),
             cluster_by=list(cluster_by),
             buckets=buckets,
-            properties=properties or {},
         )
         version = dataclasses.replace(layout, folders=[self._write(rows, layout)])
-        self._publish(version)
-        return self._rows(version)
+        stored = self._rows(version)
+        described = properties(stored) if callable(properties) else properties or {}
+        self._publish(dataclasses.replace(version, properties=described))
+        return stored
 
     def upsert(
         self, changes: DataFrame, key: Sequence[str], properties: dict | None = None, removed: DataFrame | None = None

@@ -40,6 +40,14 @@ def test_a_write_that_stops_midway_leaves_the_older_table(spark, tmp_path):
         assert table.read().count() == 3
 
 
+def test_rows_and_the_properties_derived_from_them_appear_together(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(3), lambda stored: {"rows": stored.count(), "was_visible": table.exists()})
+    with pytest.raises(ZeroDivisionError):
+        table.replace(spark.range(0), lambda stored: {"share": 1 / stored.count()})
+    assert table.read().count() == 3 and table.properties == {"rows": 3, "was_visible": False}
+
+
 @pytest.mark.parametrize("base_rows", [3, 30_000])
 def test_upserts_stay_right_through_compaction(spark, tmp_path, base_rows):
     table = StoredTable(spark, tmp_path)

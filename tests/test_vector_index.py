@@ -60,6 +60,18 @@ def test_a_tree_from_a_small_sample_ignores_row_order_and_notices_far_outliers(s
     assert np.array_equal(index.centres, shuffled.centres)
 
 
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+def test_building_into_a_table_gives_the_same_index_without_a_working_copy(spark, tmp_path, monkeypatch, metric):
+    items, aims = clustered(1500), np.random.default_rng(2).standard_normal((30, DIMENSION))
+    aims[0] = 0
+    vectors, queries, place = table(spark, items), side(spark, aims, "q"), StoredTable(spark, tmp_path)
+    stepwise = VectorIndex.build(vectors, DIMENSION, metric).calibrated(queries, 10)
+    monkeypatch.setattr("sightline.search.index.materialize", lambda _: pytest.fail("the vectors were copied"))
+    direct = VectorIndex.build_into(place, vectors, DIMENSION, metric, calibration=(queries, 10))
+    assert tuples(direct.vectors) == tuples(stepwise.vectors) and np.array_equal(direct.centres, stepwise.centres)
+    assert np.array_equal(direct.cell_sizes, stepwise.cell_sizes) and tuple(direct.budget) == stepwise.budget
+
+
 @pytest.mark.parametrize(("dimension", "metric"), [(64, "dot"), (70, "cosine")])
 def test_codes_are_scored_like_the_vectors_they_stand_for_and_hits_truly(spark, any_size, tmp_path, dimension, metric):
     draw = np.random.default_rng(dimension)
