@@ -56,9 +56,9 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """The ``path`` and ``size`` of every file below the root. Links to folders aren't followed.
 
-    A task walks down from its folders until it has seen its share of entries, and hands the folders it didn't
-    reach back to Spark, which deals them out anew. A folder on a mounted disk streams through in batches, however
-    large it is. For other storage, PyArrow can only fetch one folder's names at once.
+    A task walks down from its folders until it has seen its share of entries, and hands the others back to Spark,
+    which deals them out anew. Of a huge folder on a mounted disk, one task thus only streams the names, and many
+    make the call that each file's size takes. For other storage, PyArrow fetches a folder's names and sizes at once.
     """
     address = Location(spark, root).uri()
 
@@ -67,38 +67,44 @@ def list_files(spark: SparkSession, root: str, entries_per_task: int = ENTRIES_P
         while some := list(islice(found, ENTRIES_PER_BATCH)):
             yield pa.record_batch(list(zip(*some, strict=True)), ENTRY)
 
-    schema, is_folder = "path string, size bigint", F.col("size").isNull()
+    schema, is_left = "path string, size bigint", F.col("size").isNull()
     files, waiting, count = local_table(spark, [], schema), local_table(spark, [("", None)], schema), 1
     while count:
         tasks = min(count, spark.sparkContext.defaultParallelism + count // entries_per_task)
         entries = materialize(waiting.repartition(tasks, "path").mapInArrow(walk, schema))
-        files, waiting = files.union(entries.where(~is_folder)), entries.where(is_folder)
+        files, waiting = files.union(entries.where(~is_left)), entries.where(is_left)
         count = waiting.count()
     return files
 
 
-def _walk(address: str, folders: deque[str], share: int) -> Iterator[tuple[str, int | None]]:
-    """Files with their size, and without a size, the folders that are left for other tasks."""
+def _walk(address: str, waiting: deque[str], share: int) -> Iterator[tuple[str, int | None]]:
+    """Files with their size, and without a size, the folders and files that are left for other tasks."""
     filesystem, base = FileSystem.from_uri(address)
-    while folders and share > 0:
-        folder, share = folders.popleft(), share - 1
-        for name, size in _entries(filesystem, f"{base}/{folder}"):
+    while waiting:
+        path = waiting.popleft()
+        if path and not path.endswith("/"):
+            yield path, os.path.getsize(f"{base}/{path}")
+        elif share <= 0:
+            yield path, None
+        else:
             share -= 1
-            if size is None and share > 0:
-                folders.append(folder + name)
-            else:
-                yield folder + name, size
-    yield from ((folder, None) for folder in folders)
+            for name, size in _entries(filesystem, f"{base}/{path}"):
+                share -= 1
+                if size is None and share > 0:
+                    waiting.append(path + name)
+                else:
+                    yield path + name, size
 
 
 def _entries(filesystem: FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The names in a folder, each with its size if the listing tells it. A folder's name ends in a slash."""
     if isinstance(filesystem, LocalFileSystem):
         with os.scandir(folder) as listing:
             for entry in listing:
                 if entry.is_dir(follow_symlinks=False):
                     yield f"{entry.name}/", None
                 elif entry.is_file():
-                    yield entry.name, entry.stat().st_size
+                    yield entry.name, None
         return
     for info in filesystem.get_file_info(FileSelector(folder)):
         if info.type == FileType.Directory:

@@ -137,6 +137,15 @@ def test_a_folder_is_listed_without_holding_all_its_names(tmp_path, monkeypatch)
     assert len(list(islice(files._walk(tmp_path.as_uri(), waiting, 100), 5000))) == 5000 and len(waiting) < 100
 
 
+def test_the_files_of_one_huge_folder_are_measured_by_many_tasks(spark, tmp_path):
+    sizes = {f"{number}.json": number % 7 for number in range(600)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"x" * size)
+    listed = list_files(spark, tmp_path, entries_per_task=50)
+    assert tuples(listed) == sorted(sizes.items())
+    assert max(measured for _, measured in tuples(listed.groupBy(F.spark_partition_id()).count())) < 100
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
 
