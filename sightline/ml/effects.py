@@ -6,9 +6,15 @@ all those problems side by side. The weights are a table from the fit to the pre
 
 A category's rows matter only through their labels and the log-odds that the model gives them so far. They are summed
 in narrow bins of log-odds before the shuffle, so a category with a third of all rows is still one short list.
+
+Several inputs take turns, each refitted given the others' weights, until none moves. The loss is convex, so they end at
+its one minimum whatever their order. The rows are read once; the turns read only their distinct patterns.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.names import quoted, spare_name
 from sightline.ml.linear import Classifier
+from sightline.operators.joins import salted_join
 from sightline.sources.scratch import materialize
 
 DEFAULT_PENALTY = 1.0
@@ -26,46 +33,103 @@ BINS_PER_UNIT = 64
 # Log-odds beyond this are certainties in double precision, and share the outermost bins.
 CERTAIN_LOG_ODDS = 40
 HALVINGS = 72
+TOLERANCE = 0.001
+MAX_SWEEPS = 30
+
+log = logging.getLogger(__name__)
 
 
 def with_category_effects(
-    model: Classifier, rows: DataFrame, name: str, penalty: float = DEFAULT_PENALTY
+    model: Classifier,
+    rows: DataFrame,
+    inputs: str | Sequence[str],
+    penalty: float = DEFAULT_PENALTY,
+    tolerance: float = TOLERANCE,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> Classifier:
-    """The model with a weight for every category of column ``name``, which explains what the model leaves over.
+    """The model with a weight for every category of one or more columns, which explains what the model leaves over.
 
-    Each weight minimises the log loss of its category's rows plus half of ``penalty`` times its square, so a category
-    with few rows stays near 0. The model's other weights don't change; for several inputs, add the coarsest first.
+    Together the weights minimise the log loss plus half of ``penalty`` times their squares, so a category with few
+    rows stays near 0. The model's other weights don't change. The fit ends when no input's turn moves a weight by more
+    than ``tolerance``, or else after ``max_sweeps`` turns each, with weights that are marked as not ``settled``.
 
     Categories are values as text, and null is one of them. Rows whose label is neither of the model's classes are
     skipped. A category that the rows lack gets no weight, and is predicted as before.
     """
-    weights = model.weights
+    weights, names = model.weights, [inputs] if isinstance(inputs, str) else list(dict.fromkeys(inputs))
     if penalty <= 0:
         raise ValueError(f"a category of one class has no best weight without a positive penalty, not {penalty}")
-    if name in weights.joined_inputs or name in weights.categorical:
-        raise ValueError(f"the model already has weights for the categories of {name!r}")
-    by_category = _bins(model, rows, name).groupBy("category").agg(
-        F.sum("positives").alias("positives"), F.sort_array(F.collect_list(F.struct("log_odds", "size"))).alias("bins")
+    if not names or max_sweeps < 1:
+        raise ValueError("the fit needs at least one input and one sweep")
+    if known := [name for name in names if name in weights.joined_inputs or name in weights.categorical]:
+        raise ValueError(f"the model already has weights for the categories of {known}")
+    keys = {f"category_{place}": name for place, name in enumerate(names)}
+    effects, settled = _take_turns(_patterns(model, rows, keys), list(keys), penalty, tolerance, max_sweeps)
+    if not settled:
+        log.warning("the weights of %s were still moving after %d sweeps", names, max_sweeps)
+    tables = [weights.joined] if weights.joined_inputs else []
+    tables += [effects[key].select(F.lit(name).alias("input"), f"{key}.*", "weight") for key, name in keys.items()]
+    wider = replace(
+        weights,
+        settled=weights.settled and settled,
+        joined_inputs=[*weights.joined_inputs, *names],
+        joined=reduce(DataFrame.union, tables),
     )
-    best = _best_weight(F.col("bins"), F.col("positives"), penalty)
-    effects = materialize(by_category.select(F.lit(name).alias("input"), "category", best.alias("weight")))
-    joined = weights.joined.union(effects) if weights.joined_inputs else effects
-    wider = replace(weights, joined_inputs=[*weights.joined_inputs, name], joined=joined)
     return replace(model, weights=wider, metrics=None)
 
 
-def _bins(model: Classifier, rows: DataFrame, name: str) -> DataFrame:
-    """For each ``category`` and bin, the mean ``log_odds`` of its rows, their number and the ``positives`` of them."""
+def _patterns(model: Classifier, rows: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """The rows summed by all their categories. Each is wrapped in a struct, in which null joins like any value."""
     label, log_odds = F.col(quoted(model.label)), spare_name(rows, "log_odds")
     scored = model.weights.with_sum(rows.where(label.isin(model.classes)), log_odds)
-    narrow = scored.select(F.col(quoted(name)).cast("string"), log_odds, label == model.classes[1])
+    categories = (F.struct(F.col(quoted(name)).cast("string").alias("category")) for name in keys.values())
+    narrow = scored.select(*categories, log_odds, F.lit(1), (label == model.classes[1]).cast("int"))
+    return _binned(narrow.toDF(*keys, "log_odds", "size", "positives"), *keys)
+
+
+def _binned(patterns: DataFrame, *keys: str) -> DataFrame:
+    """For each key and bin, the mean ``log_odds`` of its rows, their number and the ``positives`` of them."""
     clipped = F.least(F.greatest("log_odds", F.lit(-CERTAIN_LOG_ODDS)), F.lit(CERTAIN_LOG_ODDS))
-    binned = narrow.toDF("category", "log_odds", "positive").groupBy("category", F.floor(clipped * BINS_PER_UNIT))
-    return binned.agg(
-        F.avg("log_odds").alias("log_odds"), F.count("*").alias("size"), F.count_if("positive").alias("positives")
+    return patterns.groupBy(*keys, F.floor(clipped * BINS_PER_UNIT).alias("bin")).agg(
+        (F.sum(F.col("log_odds") * F.col("size")) / F.sum("size")).alias("log_odds"),
+        F.sum("size").alias("size"),
+        F.sum("positives").alias("positives"),
     )
 
 
+def _take_turns(
+    patterns: DataFrame, keys: list[str], penalty: float, tolerance: float, max_sweeps: int
+) -> tuple[dict[str, DataFrame], bool]:
+    """Each input's table of weights, and whether all of them are best given the others."""
+    if len(keys) == 1:
+        return {keys[0]: materialize(_best_weights(patterns, keys[0], penalty))}, True
+    # The hash is what a join spreads the patterns of a hot category by.
+    patterns, effects, at_rest = materialize(patterns.withColumn("pattern", F.xxhash64(*keys))), {}, 0
+    for key in keys * max_sweeps:
+        former, shifted = effects.pop(key, None), patterns
+        for other, weights in effects.items():
+            joined = salted_join(shifted, weights, [other], "inner", skewed_like=patterns)
+            shifted = joined.withColumn("log_odds", F.col("log_odds") + F.col("weight")).drop("weight")
+        effects[key] = materialize(_best_weights(_binned(shifted, key), key, penalty))
+        has_moved = former is None or _largest_move(former, effects[key], key) > tolerance
+        at_rest = 1 if has_moved else at_rest + 1
+        if at_rest == len(keys):
+            return effects, True
+    return effects, False
+
+
+def _best_weights(bins: DataFrame, key: str, penalty: float) -> DataFrame:
+    by_category = bins.groupBy(key).agg(
+        F.sum("positives").alias("positives"), F.sort_array(F.collect_list(F.struct("log_odds", "size"))).alias("bins")
+    )
+    return by_category.select(key, _best_weight(F.col("bins"), F.col("positives"), penalty).alias("weight"))
+
+
+def _largest_move(former: DataFrame, current: DataFrame, key: str) -> float:
+    moves = former.union(current).groupBy(key).agg((F.max("weight") - F.min("weight")).alias("move"))
+    return moves.agg(F.max("move")).first()[0] or 0.0
+
+
 def _best_weight(bins: Column, positives: Column, penalty: float) -> Column:
     """The loss is convex, so its slope crosses 0 once. Halving finds that place however extreme the rows are."""
 

@@ -16,7 +16,6 @@ from sightline.sources.store import Store
 from sightline.sources.tables import read_table
 
 MODEL_NAME = "visitor_purchase_model"
-# From coarse to fine, so that a visitor's weight holds only what their traffic source doesn't explain.
 WIDE_INPUTS = ["source", "fullvisitorid"]
 PROBABILITIES = {"shared": "shared_probability", "personal": "probability"}
 
@@ -31,7 +30,8 @@ def visitor_propensity_job(
 ) -> DataFrame:
     """Give the purchase model a weight for every traffic source and visitor, save it, and score later sessions.
 
-    The weights grow with the visitors, so they are fitted, stored and applied as a table. Every scored session has
+    The weights grow with the visitors, so they are fitted, stored and applied as a table. Both kinds are fitted
+    together, so that a source gets no credit for the keen visitors who happen to use it. Every scored session has
     the ``shared_probability`` of the plain model and its own ``probability``. Stores the model, the sessions, and the
     metrics of both probabilities, which tell whether knowing the visitors pays.
     """
@@ -39,9 +39,8 @@ def visitor_propensity_job(
     earlier, later = (
         purchase_features(shard_range(sessions, *shards), "trafficsource.source") for shards in (training, scoring)
     )
-    shared = personal = train_purchase_model(spark, data_dir, training)
-    for name in WIDE_INPUTS:
-        personal = with_category_effects(personal, earlier, name, penalty)
+    shared = train_purchase_model(spark, data_dir, training)
+    personal = with_category_effects(shared, earlier, WIDE_INPUTS, penalty)
     plain = shared.predict(later, probability="shared_probability").select(*later.columns, "shared_probability")
     predictions = publish_model(personal, store[MODEL_NAME]).predict(plain)
     columns = "fullvisitorid", "visitid", SUFFIX, "source", "label", *PROBABILITIES.values(), "predicted_label"

@@ -1,6 +1,7 @@
-"""Weights per category, fitted as a table, against a plain search for each category's least loss."""
+"""Weights per category, fitted as a table, against a plain search for the least loss."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sightline.ml import effects
@@ -36,6 +37,21 @@ def plain_effects(rows, name, log_odds, penalty=1.0):
     return {category: least_loss_weight(own[log_odds], own.label, penalty) for category, own in groups}
 
 
+def dense_effects(rows, names, log_odds, penalty=1.0):
+    """By Newton's method on a matrix with a column for every category of every input."""
+    columns = pd.concat({name: pd.get_dummies(rows[name].fillna("<null>")) for name in names}, axis=1)
+    inputs, weights = columns.to_numpy(float), np.zeros(columns.shape[1])
+    for _ in range(8):
+        chance = sigmoid(rows[log_odds].to_numpy() + inputs @ weights)
+        curvature = inputs.T @ (inputs * (chance * (1 - chance))[:, None]) + penalty * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, inputs.T @ (rows.label.to_numpy() - chance) - penalty * weights)
+    return dict(zip(columns, weights, strict=True))
+
+
+def by_input(weights):
+    return {(name, category): weight for name, category, weight in tuples(weights.joined.fillna("<null>"))}
+
+
 def effects_of(model):
     return dict(tuples(model.weights.joined.selectExpr("coalesce(category, '<null>')", "weight")))
 
@@ -49,7 +65,24 @@ def test_each_weight_has_the_least_loss_and_a_hot_category_stays_short(spark, pe
     )
     expected = plain_effects(rows.toArrow().to_pandas(), "name", "x", penalty)
     assert effects_of(with_category_effects(PLAIN, rows, "name", penalty)) == pytest.approx(expected, abs=1e-4)
-    assert effects._bins(PLAIN, rows, "name").where("category = 'hot'").count() <= 6 * effects.BINS_PER_UNIT
+    patterns = effects._patterns(PLAIN, rows, {"name": "name"})
+    assert patterns.where("name.category = 'hot'").count() <= 6 * effects.BINS_PER_UNIT
+
+
+def test_entangled_inputs_reach_the_weights_of_one_dense_fit(spark):
+    rows = spark.range(0, 900, 1, 2).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id % 50, 7)) AS weight",
+        "if(id % 4 = 0, pmod(hash(id), 5), nullif(id % 5, 1)) AS pattern",
+        "id % 7 < 2 AS bin",
+        "pmod(hash(id, 1), 3) - 2D AS x",
+        "int(pmod(hash(id, 2), 60) < id % 50) AS label",
+    )
+    names = ["weight", "pattern", "bin"]
+    plain = rows.withColumns({name: rows[name].cast("string") for name in names}).toArrow().to_pandas()
+    expected = dense_effects(plain, names, "x", penalty=60)
+    once, joint = (with_category_effects(PLAIN, rows, names, 60, max_sweeps=sweeps).weights for sweeps in (1, 30))
+    assert joint.settled and by_input(joint) == pytest.approx(expected, abs=0.002)
+    assert not once.settled and by_input(once) != pytest.approx(expected, abs=0.05)
 
 
 def test_odd_rows_and_clashing_names(spark, any_size, tmp_path):
@@ -70,6 +103,10 @@ def test_no_rows_give_no_weights_and_senseless_requests_are_refused(spark):
         with_category_effects(model, nothing, "name")
     with pytest.raises(ValueError, match="positive penalty"):
         with_category_effects(PLAIN, nothing, "name", 0)
+    with pytest.raises(ValueError, match="at least one input"):
+        with_category_effects(PLAIN, nothing, [])
+    both = with_category_effects(PLAIN, nothing.selectExpr("*", "1 AS other"), ["name", "other"])
+    assert both.weights.settled and effects_of(both) == {}
 
 
 def test_the_fit_survives_lost_shuffles(spark):
@@ -86,18 +123,20 @@ def test_over_a_million_weights_are_fitted_saved_and_applied(spark, tmp_path):
     assert model.predict(rows.where("name LIKE '%77'")).where("predicted_label = label").count() == 11_000
 
 
-def test_the_visitor_job_equals_plain_fits_of_sources_and_then_visitors(spark, data_dir, tmp_path):
+def test_the_visitor_job_gives_sources_and_visitors_the_best_weights_given_each_other(spark, data_dir, tmp_path):
     scored = web.visitor_propensity_job(spark, data_dir, tmp_path).toArrow().to_pandas()
     features = purchase_features(read_table(spark, data_dir, "web_sessions"), "trafficsource.source")
     sessions = train_purchase_model(spark, data_dir).weights.with_sum(features, "log_odds").toArrow().to_pandas()
     earlier = sessions[sessions.table_suffix.between(*TRAINING_SHARDS)].copy()
     expected = np.log(scored.shared_probability) - np.log1p(-scored.shared_probability)
-    for name in ("source", "fullvisitorid"):
-        weights = plain_effects(earlier, name, "log_odds")
-        earlier["log_odds"] += earlier[name].fillna("<null>").map(weights)
-        expected += scored[name].fillna("<null>").map(weights).fillna(0)
+    store, names = Store(spark, tmp_path), ["source", "fullvisitorid"]
+    stored = load_model(store["visitor_purchase_model"]).weights
+    fitted = pd.Series(by_input(stored))
+    for name, other in (names, names[::-1]):
+        earlier["given"] = earlier.log_odds + earlier[other].fillna("<null>").map(fitted[other])
+        assert fitted[name].to_dict() == pytest.approx(plain_effects(earlier, name, "given"), abs=effects.TOLERANCE)
+        expected += scored[name].fillna("<null>").map(fitted[name]).fillna(0)
     assert len(scored) == sessions.table_suffix.between(*SCORED_SHARDS).sum()
     assert np.allclose(scored.probability, sigmoid(expected), atol=1e-5)
-    store = Store(spark, tmp_path)
-    assert load_model(store["visitor_purchase_model"]).weights.joined_inputs == ["source", "fullvisitorid"]
+    assert stored.joined_inputs == names and stored.settled
     assert {row["model"] for row in records(store["visitor_purchase_metrics"].read())} == {"shared", "personal"}
