@@ -7,6 +7,8 @@ the rows of one block at a time.
 A search first adds up those highest weights, without reading any list, to bound every block's best score (Ding and
 Suel, 2011). It scores its most promising blocks, and then only those that can still reach its k-th best score. A
 common word's lists are therefore used only where they can matter. Only the hits' texts are fetched.
+
+A batch of queries within the broadcast limits takes these steps in ``word_batch``, and a larger one by joins.
 """
 
 import uuid
@@ -20,13 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.ranges import bounds_of, expand_ranges, runs
+from sightline.functions.ranges import bounds_of, runs
 from sightline.functions.text import WordCounts, count_words
 from sightline.operators.joins import among, lookup_computed, narrowed, salted_join
 from sightline.operators.ranking import top_k_per_group
-from sightline.search.blocks import BLOCK_ROWS, Matches, stripes
-from sightline.search.matchers import POSTINGS_PER_STEP, TIE_SCALE, Leaders, joined
+from sightline.operators.sizing import broadcast_if_small, collect_if_small
+from sightline.search.blocks import BLOCK_ROWS
 from sightline.search.sides import Side, best_matches, score_level
+from sightline.search.word_batch import FOUND, RANKING, TIE_MARGIN, best_for_batch, best_in_block
 from sightline.session import run_together
 from sightline.sources.scratch import materialize
 from sightline.sources.store import StoredTable
@@ -91,33 +94,50 @@ class WordIndex:
     def search(self, queries: Side, k: int) -> DataFrame:
         """For each query and ``kind``, the exact ``k`` best items by positive cosine, with their stored columns."""
         asked = materialize(queries.as_block_input("_text").withColumn("_query", F.monotonically_increasing_id()))
-        hits = materialize(self.candidates(asked, k))
-        shelves = among(narrowed(self.items, _shelved(hits), "_shelf"), hits, ["_item"]).drop("kind", "_shelf")
-        shown = lookup_computed(lookup_computed(hits, shelves, ["_item"]), asked.drop("_text"), ["_query"])
+        hits, keys = materialize(self.candidates(asked, k)), asked.drop("_text")
+        shelves, shared = run_together(
+            hits.sparkSession,
+            lambda: narrowed(self.items, _shelved(hits), "_shelf").drop("kind", "_shelf"),
+            lambda: broadcast_if_small(hits.join(keys.hint("merge"), "_query")),
+        )
+        if shared is None:
+            shown = lookup_computed(lookup_computed(hits, among(shelves, hits, ["_item"]), ["_item"]), keys, ["_query"])
+        else:
+            shown = shelves.join(shared, "_item")
         columns = *queries.key, *self.items.drop("_item", "_shelf").columns, "score"
         return best_matches(shown.select(*columns), [*queries.key, "kind"], self.key, k)
 
     def candidates(self, asked: DataFrame, k: int) -> DataFrame:
         """For rows of ``_query`` and ``_text``, each kind's ``k`` best ``_item`` numbers, and any that tie."""
+        batch = collect_if_small(_terms(asked))
+        found = None if batch is None else self._by_broadcast(batch, k)
+        if found is None:
+            found = self._by_joins(asked, k)
+        standing = F.rank().over(Window.partitionBy(RANKING).orderBy(score_level(F.col("score")).desc()))
+        return found.withColumn("standing", standing).where(F.col("standing") <= k).drop("standing")
+
+    def _by_broadcast(self, terms: pa.Table, k: int) -> DataFrame | None:
+        words = self.postings.sparkSession.createDataFrame(pa.table({"word": pc.unique(terms["word"])}))
+        postings = narrowed(self.postings, _grouped(words), "word_group")
+        return best_for_batch(terms, postings.join(F.broadcast(words), "word", "left_semi"), k)
+
+    def _by_joins(self, asked: DataFrame, k: int) -> DataFrame:
         terms, query_count = run_together(asked.sparkSession, lambda: materialize(_terms(asked)), asked.count)
         postings = narrowed(self.postings, _grouped(terms), "word_group")
         reach = lookup_computed(postings.select("word", "kind", "block", "max_weight"), terms, ["word"], "inner")
-        bound, ranking = F.sum(F.col("weight") * F.col("max_weight")).alias("bound"), ["_query", "kind"]
-        bounds = materialize(reach.groupBy(*ranking, "block").agg(bound))
+        bound = F.sum(F.col("weight") * F.col("max_weight")).alias("bound")
+        bounds = materialize(reach.groupBy(*RANKING, "block").agg(bound))
 
         def best_within(visits: DataFrame) -> DataFrame:
             return _best_in_blocks(visits.select("_query", "block"), terms, postings, k, 1 + query_count // BLOCK_ROWS)
 
-        promising = top_k_per_group(bounds, ranking, [F.desc("bound"), "block"], k)
+        promising = top_k_per_group(bounds, RANKING, [F.desc("bound"), "block"], k)
         found = materialize(best_within(promising))
-        kth_best = top_k_per_group(found, ranking, [F.desc("score")], k).where(F.col("rank") == k)
+        kth_best = top_k_per_group(found, RANKING, [F.desc("score")], k).where(F.col("rank") == k)
         others = bounds.join(promising.select("_query", "block"), ["_query", "block"], "left_anti")
-        barred = lookup_computed(others, kth_best.select(*ranking, "score"), ranking, "inner")
-        within_reach = materialize(barred.where(F.col("bound") >= F.col("score") - 2 / TIE_SCALE))
-        if not within_reach.isEmpty():
-            found = found.union(best_within(within_reach))
-        standing = F.rank().over(Window.partitionBy(ranking).orderBy(score_level(F.col("score")).desc()))
-        return found.withColumn("standing", standing).where(F.col("standing") <= k).drop("standing")
+        barred = lookup_computed(others, kth_best.select(*RANKING, "score"), RANKING, "inner")
+        within_reach = materialize(barred.where(F.col("bound") >= F.col("score") - TIE_MARGIN))
+        return found if within_reach.isEmpty() else found.union(best_within(within_reach))
 
 
 def _postings(texts: DataFrame, block_items: int) -> DataFrame:
@@ -165,34 +185,11 @@ def _best_in_blocks(visits: DataFrame, terms: DataFrame, postings: DataFrame, k:
     lists = lookup_computed(stored, wanted, ["block", "word"], "inner")
 
     def score(asked: pa.Table, held: pa.Table) -> pa.Table:
-        queries, found = _best_in_block(asked.sort_by("_query"), held, k)
-        kinds, items = pa.repeat(held["kind"][0], len(found.items)), held["block"][0].as_py() + found.items
-        return pa.table([queries[found.queries], kinds, items, found.scores], ["_query", "kind", "_item", "score"])
+        return best_in_block(asked, held, k)
 
     # Both sides descend from the visits, so their columns need identities of their own.
     left, right = (side.toDF(*side.columns).groupBy("block", "tile") for side in (asking, lists))
-    return left.cogroup(right).applyInArrow(score, "_query bigint, kind string, _item bigint, score double")
-
-
-def _best_in_block(asked: pa.Table, held: pa.Table, k: int) -> tuple[np.ndarray, Matches]:
-    """Slots follow the items' keys, so a tie goes to the earlier one."""
-    queries, first_terms = np.unique(asked["_query"].to_numpy(), return_index=True)
-    term_bounds, term_weights = np.append(first_terms, len(asked)), asked["weight"].to_numpy()
-    lists = pc.index_in(asked["word"], held["word"]).fill_null(len(held)).to_numpy()
-    list_bounds = bounds_of(np.append(pc.list_value_length(held["slots"]).to_numpy(), 0))
-    slots, weights = (pc.list_flatten(held[name]).to_numpy() for name in ("slots", "weights"))
-    width, leaders = int(slots.max()) + 1, Leaders(len(queries), k)
-
-    def best_of(stripe: np.ndarray) -> Matches:
-        askers, terms = expand_ranges(term_bounds[stripe], term_bounds[stripe + 1])
-        starts, stops, scores = list_bounds[lists[terms]], list_bounds[lists[terms] + 1], np.zeros(len(stripe) * width)
-        for some in runs(bounds_of(stops - starts), POSTINGS_PER_STEP):
-            owners, places = expand_ranges(starts[some], stops[some])
-            products = term_weights[terms[some]][owners] * weights[places]
-            scores += np.bincount((askers[some] * width)[owners] + slots[places], products, len(scores))
-        return leaders.pick(stripe, np.where(scores > 0, scores, -np.inf).reshape(-1, width))
-
-    return queries, joined([best_of(stripe) for stripe in stripes(np.arange(len(queries)), width)])
+    return left.cogroup(right).applyInArrow(score, FOUND)
 
 
 def _weights(found: WordCounts) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sightline.plans import documents, equivalent_sql
-from sightline.search import word_index
+from sightline.search import word_batch, word_index
 from sightline.search.sides import Side
 from sightline.search.word_index import WordIndex
 from sightline.session import local_table
@@ -26,8 +26,7 @@ def asking(spark, queries):
     return Side(local_table(spark, enumerate(queries), "q int, asked string"), ["q"], "asked")
 
 
-def test_many_blocks_with_ties_equal_brute_force(spark, any_size, tmp_path, monkeypatch):
-    monkeypatch.setattr(word_index, "BLOCK_ROWS", 8)
+def assert_equal_to_brute_force(spark, tmp_path):
     draw, words = random.Random(0), ["The", "the,", "é", "e", *(f"w{n}" for n in range(60))]
 
     def text(most):
@@ -44,7 +43,25 @@ def test_many_blocks_with_ties_equal_brute_force(spark, any_size, tmp_path, monk
     assert tuples(WordIndex.open(StoredTable(spark, tmp_path)).search(asking(spark, queries), 4)) == sorted(expected)
 
 
-def test_a_common_word_is_spread_over_blocks_and_mostly_left_unscored(spark, tmp_path, monkeypatch):
+def test_many_blocks_with_ties_equal_brute_force(spark, any_size, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_index, "BLOCK_ROWS", 8)
+    assert_equal_to_brute_force(spark, tmp_path)
+
+
+def test_a_broadcast_batch_may_visit_more_blocks_than_a_filter_can_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(word_batch, "FILTER_VALUES", 1)
+    monkeypatch.setattr(WordIndex, "_by_joins", lambda *_: pytest.fail("the batch was shuffled"))
+    assert_equal_to_brute_force(spark, tmp_path)
+
+
+def test_batches_without_a_hit_and_a_k_beyond_any_plan(spark, tmp_path):
+    index = indexed(spark, tmp_path, {"text": ["a b", "b", None]}, block_items=2)
+    for queries in ([], [None, "?"], ["unknown"]):
+        assert index.search(asking(spark, queries), 3).isEmpty()
+    assert [row[2:4] for row in tuples(index.search(asking(spark, ["b"]), 10**9))] == [(1, 1), (2, 0)]
+
+
+def test_a_common_word_is_spread_over_blocks_and_mostly_left_unscored(spark, any_size, tmp_path, monkeypatch):
     texts = [f"the w{n} w{n + 1}" + " needle" * (n % 500 == 0) for n in range(2000)]
     index, visited = indexed(spark, tmp_path, {"text": texts}, block_items=16), []
     assert index.postings.where("word = 'the'").count() >= 125
@@ -54,7 +71,12 @@ def test_a_common_word_is_spread_over_blocks_and_mostly_left_unscored(spark, tmp
         visited.append(visits.count())
         return score(visits, *others)
 
+    def counted_for_batch(batch, lists, k, score=word_batch._scored):
+        visited.append(lists.select("block").distinct().count())
+        return score(batch, lists, k)
+
     monkeypatch.setattr(word_index, "_best_in_blocks", counted)
+    monkeypatch.setattr(word_batch, "_scored", counted_for_batch)
     assert [row[3] for row in tuples(index.search(asking(spark, ["the needle"]), 3))] == [0, 500, 1000]
     assert sum(visited) == 4
 
