@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -113,6 +114,14 @@ def test_nothing_to_compress(spark, empty_dir):
     assert questions.quantized_index_job(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize(("items", "searches"), [(0, 3), (3, 0), (3, 3)])
+def test_a_budget_from_no_queries_or_fewer_vectors_than_asked_for(spark, tmp_path, items, searches):
+    vectors, asking = table(spark, clustered(3)).limit(items), side(spark, clustered(3), "q")
+    queries = replace(asking, rows=asking.rows.limit(searches))
+    index = VectorIndex.build_into(StoredTable(spark, tmp_path), vectors, DIMENSION, calibration=(queries, 10))
+    assert index.size == items and index.search(queries, 10).count() == items * searches
+
+
 def test_a_small_batch_opens_only_its_own_buckets_and_cells(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(updates, "IDS_PER_BUCKET", 100)
     place, items = StoredTable(spark, tmp_path), clustered(900)
