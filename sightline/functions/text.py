@@ -8,6 +8,7 @@ time: the pattern makes one pass over the distinct tokens, which is several time
 import hashlib
 import re
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sightline.functions.batches import pieces_by_bytes, pieces_by_width
 from sightline.functions.ranges import bounds_of
 from sightline.functions.vectors import from_matrix, unit_rows
 
 SIGN = re.compile(r"[^\w\n]")
 TEXT_DIMENSION = 768
 SLOTS_PER_WORD = 4
+# Counting words takes many times the memory of their text, so a task counts this much text at a time.
+TEXT_BYTES_PER_STEP = 2**19
 
 
 class WordCounts(NamedTuple):
@@ -71,15 +75,10 @@ def hashed_word_vector(text: Column, dimension: int = TEXT_DIMENSION) -> Column:
     """
 
     @F.arrow_udf("array<float>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        found = count_words(texts)
-        slots, weights = _hashed_slots(found.vocabulary.to_pylist(), dimension)
-        present = np.bincount(found.rows, minlength=len(texts)) > 0
-        row_starts = (np.cumsum(present) - 1)[found.rows] * dimension
-        matrix = np.zeros((present.sum(), dimension), np.float32)
-        for slot, weight in zip(slots.T, weights.T, strict=True):
-            np.add.at(matrix.ravel(), row_starts + slot[found.words], np.float32(weight[found.words] * found.counts))
-        return from_matrix(unit_rows(matrix), present)
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in pieces_by_width(batches, dimension):
+            for piece in pieces_by_bytes(texts, TEXT_BYTES_PER_STEP):
+                yield _hashed_vectors(piece, dimension)
 
     return hashed(text)
 
@@ -106,6 +105,17 @@ def _words_of_tokens(tokens: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.int32(bounds_of(is_word)[parts.offsets]), parts.values.filter(is_word))
 
 
+def _hashed_vectors(texts: pa.Array, dimension: int) -> pa.Array:
+    found = count_words(texts)
+    slots, weights = _hashed_slots(found.vocabulary.to_pylist(), dimension)
+    present = np.bincount(found.rows, minlength=len(texts)) > 0
+    row_starts = (np.cumsum(present) - 1)[found.rows] * dimension
+    matrix = np.zeros((present.sum(), dimension), np.float32)
+    for slot, weight in zip(slots.T, weights.T, strict=True):
+        np.add.at(matrix.ravel(), row_starts + slot[found.words], np.float32(weight[found.words] * found.counts))
+    return from_matrix(unit_rows(matrix), present)
+
+
 def _hashed_slots(vocabulary: list[str], dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """For each word, one slot in each equal part of the vector, and a weight between 64 and 71 with a sign."""
     digests = b"".join(hashlib.blake2b(word.encode(), digest_size=8 * SLOTS_PER_WORD).digest() for word in vocabulary)

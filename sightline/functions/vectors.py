@@ -1,6 +1,7 @@
 """Checks and arithmetic on vectors held as ``array<float>``. Arithmetic is in double precision."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sightline.functions.batches import pieces_by_bytes
+
+# Arithmetic makes several copies in double precision, so a task takes this much of its vectors at a time.
+VECTOR_BYTES_PER_STEP = 2**21
+
 
 def vector_defect(vector: Column, dimension: int) -> Column:
     """Why a vector can't be searched, or null if it has ``dimension`` finite elements."""
@@ -76,10 +82,16 @@ def concatenate_directions(left: Column, right: Column) -> Column:
     """One unit vector in which two vectors weigh the same, whatever their lengths; null if either is."""
 
     @F.arrow_udf("array<float>")
-    def concatenated(first: pa.Array, second: pa.Array) -> pa.Array:
-        both = pc.and_(first.is_valid(), second.is_valid())
-        halves = [unit_rows(to_matrix(vectors.filter(both))) for vectors in (first, second)]
-        joined = np.hstack(halves, dtype=np.float32) / np.float32(math.sqrt(2))
-        return from_matrix(joined, both.to_numpy(zero_copy_only=False))
+    def concatenated(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for first, second in batches:
+            for piece in pieces_by_bytes(pa.record_batch({"first": first, "second": second}), VECTOR_BYTES_PER_STEP):
+                yield _joined_directions(*piece.columns)
 
     return concatenated(left, right)
+
+
+def _joined_directions(first: pa.Array, second: pa.Array) -> pa.Array:
+    both = pc.and_(first.is_valid(), second.is_valid())
+    halves = [unit_rows(to_matrix(vectors.filter(both))) for vectors in (first, second)]
+    joined = np.hstack(halves, dtype=np.float32) / np.float32(math.sqrt(2))
+    return from_matrix(joined, both.to_numpy(zero_copy_only=False))

@@ -11,7 +11,7 @@ from sightline.plans.documents.ingest import IMAGE_KEY, image_catalog, with_pict
 from sightline.plans.documents.retrieval import TOP_N, embedded_searches, search_by_vector
 from sightline.prompts.grounding import citations, picture_parts, typed_text
 from sightline.search.embedders import Embedder
-from sightline.session import run_together
+from sightline.session import run_together, small_batches
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 
@@ -28,16 +28,17 @@ def picture_rag_job(
     vectors, the prompts, with the multimodal ``model``'s replies if there is one, and the citation of every hit.
     """
     store, embedder, key = Store(spark, output_dir), Embedder(), ["query_id", "basis"]
-    _, searches = run_together(
-        spark,
-        lambda: store["images"].replace(image_catalog(spark, data_dir), embedder.properties),
-        lambda: embedded_searches(spark, data_dir, embedder).dropna(subset="image_vector"),
-    )
 
     def search(basis: str) -> DataFrame:
         return search_by_vector(store, searches, BASES[basis], top_n, embedder).withColumn("basis", F.lit(basis))
 
-    hits = materialize(reduce(DataFrame.union, run_together(spark, *(partial(search, basis) for basis in BASES))))
+    with small_batches(spark):
+        _, searches = run_together(
+            spark,
+            lambda: store["images"].replace(image_catalog(spark, data_dir), embedder.properties),
+            lambda: embedded_searches(spark, data_dir, embedder).dropna(subset="image_vector"),
+        )
+        hits = materialize(reduce(DataFrame.union, run_together(spark, *(partial(search, basis) for basis in BASES))))
     shown = with_picture_bytes(hits, data_dir).groupBy(key).agg(
         ordered_list(F.struct(*IMAGE_KEY), "rank").alias("hits"), picture_parts().alias("pictures")
     )

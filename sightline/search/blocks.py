@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from sightline.functions.batches import pieces_by_bytes
 from sightline.functions.ranges import rows_by_value
+from sightline.functions.vectors import VECTOR_BYTES_PER_STEP
 from sightline.operators.joins import is_among, lookup
 from sightline.operators.sizing import broadcast_if_small, collect_if_small
 from sightline.session import run_together
@@ -53,13 +55,14 @@ def stripes(query_rows: np.ndarray, item_count: int) -> Iterator[np.ndarray]:
 class BlockSearch:
     """What to run on each pair of blocks. Results have the query key, item key, payload and ``score``.
 
-    The matcher sees the items in the order of their key, so it can break ties by position.
+    The matcher sees ``step_bytes`` of the items at a time, in the order of their key, so it can break ties by position.
     """
 
     matcher: Callable[[pa.Table], Matcher]
     query_key: Sequence[str]
     item_key: Sequence[str]
     payload: Sequence[str] = ()
+    step_bytes: int = VECTOR_BYTES_PER_STEP
 
     def run(self, queries: DataFrame, items: DataFrame, query_block: int = BLOCK_ROWS) -> DataFrame:
         """Send a batch that is within the broadcast limits to the items; shuffle a larger one in tiles."""
@@ -114,12 +117,13 @@ class BlockSearch:
     def _match(
         self, matcher: Matcher, queries: pa.Table, query_rows: np.ndarray, items: pa.Table
     ) -> Iterator[pa.RecordBatch]:
-        items = items.sort_by([(name, "ascending") for name in self.item_key]).combine_chunks()
-        asking, answering = queries.select(self.query_key), items.select([*self.item_key, *self.payload])
-        names = [*asking.column_names, *answering.column_names, "score"]
-        for found in matcher.match(query_rows, items):
-            columns = [*asking.take(found.queries).columns, *answering.take(found.items).columns, found.scores]
-            yield from pa.table(columns, names).to_batches()
+        asking, names = queries.select(self.query_key), [*self.query_key, *self.item_key, *self.payload, "score"]
+        for piece in pieces_by_bytes(items, self.step_bytes):
+            ordered = piece.sort_by([(name, "ascending") for name in self.item_key]).combine_chunks()
+            answering = ordered.select([*self.item_key, *self.payload])
+            for found in matcher.match(query_rows, ordered):
+                columns = [*asking.take(found.queries).columns, *answering.take(found.items).columns, found.scores]
+                yield from pa.table(columns, names).to_batches()
 
     def _schema(self, queries: StructType, items: DataFrame) -> StructType:
         columns = [queries[name] for name in self.query_key]

@@ -16,6 +16,9 @@ ITEM = "_item"
 
 # Scores that agree to nine places tie, so that rounding noise never decides an order.
 TIE_SCALE = 1e9
+LOWEST_SCORE = np.finfo(np.float64).min
+# A task remembers each query's k best scores so far if they are at most this many in all.
+MOST_REMEMBERED_SCORES = 2**22
 
 POSTINGS_PER_STEP = 2**20
 # From this many possible pairs per posting on, sorting the postings is cheaper than counting them in place.
@@ -27,7 +30,8 @@ class Leaders:
 
     def __init__(self, query_count: int, k: int):
         self.k = k
-        self.floor = np.full(query_count, np.finfo(np.float64).min)
+        self.floor = np.full(query_count, LOWEST_SCORE)
+        self.best = np.full((query_count, k), LOWEST_SCORE) if 0 < query_count * k <= MOST_REMEMBERED_SCORES else None
 
     def pick(self, query_rows: np.ndarray, scores: np.ndarray) -> Matches:
         """The best of each row of ``scores``; ties go to the earlier item."""
@@ -53,7 +57,17 @@ class Leaders:
         tied = np.flatnonzero(np.bincount(rows)[rows] > self.k)
         tied = tied[np.lexsort((items[tied], -np.rint(values[tied] * TIE_SCALE), rows[tied]))]
         surplus = tied[np.arange(len(tied)) - np.searchsorted(rows[tied], rows[tied]) >= self.k]
-        return Matches(*(np.delete(column, surplus) for column in (query_rows[rows], items, values)))
+        rows, items, values = (np.delete(column, surplus) for column in (rows, items, values))
+        if self.best is not None:
+            self._remember(query_rows, rows, values)
+        return Matches(query_rows[rows], items, values)
+
+    def _remember(self, query_rows: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+        """Raise each floor to the k-th best score of all blocks together, so that small blocks add few matches."""
+        fresh = np.full((len(query_rows), self.k), LOWEST_SCORE)
+        fresh[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values
+        best = np.partition(np.hstack([self.best[query_rows], fresh]), self.k, axis=1)[:, self.k :]
+        self.best[query_rows], self.floor[query_rows] = best, np.maximum(self.floor[query_rows], best[:, 0])
 
 
 class VectorMatcher:

@@ -4,12 +4,14 @@ import math
 import os
 import re
 import threading
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import tracemalloc
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -80,6 +82,24 @@ def losing_shuffles(spark: SparkSession) -> Iterator[None]:
         losses.result()
 
 
+def task_function(build: Callable[[], DataFrame]) -> Callable:
+    """The function that a plan gives to ``mapInArrow``, so that a test can hand it batches of its own."""
+    kind = type(SparkSession.active().range(0))
+    with patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as mapped:
+        build()
+    return mapped.call_args.args[1]
+
+
+def peak_megabytes(produce: Callable[[], Iterable]) -> float:
+    """The most memory that Python and NumPy hold while results are produced and dropped one by one."""
+    tracemalloc.start()
+    try:
+        deque(produce(), maxlen=0)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """One Parquet file in the declared schema of ``table``; members that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
