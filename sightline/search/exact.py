@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.functions.text import TEXT_BYTES_PER_STEP
 from sightline.operators.sizing import collect_if_small
 from sightline.search.blocks import CELL, CELLS, BlockSearch
 from sightline.search.matchers import ITEM, QUERY, VectorMatcher, WordMatcher
@@ -64,6 +65,6 @@ def nearest_texts(queries: Side, items: Side, k: int) -> DataFrame:
     if batch is None:
         of_one_kind = replace(items, rows=items.rows.withColumn("kind", F.lit("text")))
         return WordIndex.build(of_one_kind, Store(asking.sparkSession)["words"]).search(queries, k).drop("kind")
-    search = BlockSearch(partial(WordMatcher, k=k), queries.key, items.key, [*items.payload, ITEM])
+    search = BlockSearch(partial(WordMatcher, k=k), queries.key, items.key, [*items.payload, ITEM], TEXT_BYTES_PER_STEP)
     matches = search.by_broadcast(batch, items.as_block_input(ITEM))
     return best_matches(matches, queries.key, items.key, k).withColumnRenamed(ITEM, items.column)

@@ -15,7 +15,7 @@ from sightline.search.sides import Side
 from sightline.search.updates import merge_into_index
 from sightline.session import local_table
 from sightline.sources.store import MAX_CHANGE_FOLDERS, StoredTable
-from tests.support import plan_of, records, tuples, word_cosine, word_counts
+from tests.support import peak_megabytes, plan_of, records, task_function, tuples, word_cosine, word_counts
 
 DIMENSION = 16
 
@@ -227,3 +227,14 @@ def test_fewer_distinct_vectors_than_clusters(spark):
     copies = table(spark, [[1.0, 0.0]] * 5 + [[0.0, 0.0]])
     assert tuples(cluster_vectors(copies, 2, 24)) == [*((key, 2, 0) for key in range(5)), (5, 1, 0)]
     assert cluster_vectors(copies.limit(0), 2, 24).count() == 0
+
+
+def test_a_batch_of_long_texts_is_searched_whole_in_little_memory(spark):
+    asked = local_table(spark, [(0, "w1 w2"), (1, "needle")], "query bigint, text string")
+    items = Side(asked.toDF("id", "text"), ["id"], "text")
+    scan = task_function(lambda: nearest_texts(Side(asked, ["query"], "text"), items, 3))
+    texts = [" ".join(f"w{number}" for number in range(400))] * 4000 + ["haystack " * 80_000 + "needle"]
+    batch = pa.record_batch({"id": np.arange(len(texts)), matchers.ITEM: texts})
+    assert peak_megabytes(lambda: scan(iter([batch]))) < 10
+    found = pa.Table.from_batches(scan(iter([batch]))).to_pylist()
+    assert [[hit["id"] for hit in found if hit["query"] == query][:3] for query in (0, 1)] == [[0, 1, 2], [4000]]
