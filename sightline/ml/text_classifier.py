@@ -2,20 +2,31 @@
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.batches import pieces_by_bytes, pieces_by_width
 from sightline.functions.names import spare_name
-from sightline.functions.text import words
+from sightline.functions.text import TEXT_BYTES_PER_STEP, split_words, words
+from sightline.functions.vectors import from_matrix, to_matrix
 from sightline.operators.joins import lookup
+from sightline.operators.sizing import collect_if_small
 from sightline.session import run_together
 from sightline.sources.scratch import materialize
 
 # Logarithms are kept as whole millionths, so that their sums don't depend on the order of the terms.
 LOG_UNITS = 1_000_000
 MOST_LABELS = 100_000
+# The commonest words are broadcast with a score for every label: at most this many words, and this many scores.
+MOST_COMMON_WORDS = 2**16
+MOST_COMMON_SCORES = 2**20
+SCORES_PER_STEP = 2**18
 
 
 @dataclass(frozen=True)
@@ -32,29 +43,57 @@ class TextClassifier:
     classes: list[dict]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_<label>``; a text without familiar words gets the commonest training label."""
+        """Add ``predicted_<label>``; a text without familiar words gets the commonest training label.
+
+        The commonest words make up most of any text and were seen with the most labels, so their scores travel to the
+        texts. Only the other words, if there are any, are looked up by a join.
+        """
+        most = min(MOST_COMMON_WORDS, MOST_COMMON_SCORES // len(self.classes))
+        common = collect_if_small(self._commonest(most))
         digest, found = spare_name(rows, "digest"), spare_name(rows, "found")
-        keyed = rows.withColumn(digest, F.unhex(F.md5(self.text)))
-        texts = keyed.select(digest, F.col(self.text).alias("text")).distinct()
-        used = texts.select(digest, F.explode(words(F.col("text"))).alias("word"))
+        scored, scores = rows, self._classes["prior"]
+        if common is not None:
+            of_common = _summed_scores(rows.sparkSession, F.col(self.text), common)
+            scores = F.zip_with(scores, of_common, lambda score, more: score + more)
+        if common is None or len(common) == most:
+            keyed = rows.withColumn(digest, F.unhex(F.md5(self.text)))
+            texts = keyed.select(digest, F.col(self.text)).toDF("digest", "text").distinct()
+            scored = lookup(keyed, self._joined_scores(texts, common).toDF(digest, found), [digest])
+            scores = F.coalesce(F.zip_with(scores, found, lambda score, more: score + more), scores)
+        losses = F.zip_with(
+            scores, self._classes["label"], lambda score, name: F.struct((-score).alias("loss"), name.alias("label"))
+        )
+        return scored.withColumn(f"predicted_{self.label}", F.array_min(losses)["label"]).drop(digest, found)
+
+    @property
+    def _classes(self) -> Column:
+        return F.from_json(F.lit(json.dumps(self.classes)), "array<struct<label: string, prior: long, cost: long>>")
+
+    def _scores(self, gains: Column, word_count: Column) -> Column:
+        """What that many familiar words with these gains add to the score of each class."""
+        return F.transform(
+            self._classes, lambda one: F.coalesce(gains[one["label"]], F.lit(0)) - word_count * one["cost"]
+        ).alias("scores")
+
+    def _commonest(self, count: int) -> DataFrame:
+        """The words with the greatest total gain, which grows with their uses and labels, and their ``scores``."""
+        total = F.aggregate(F.map_values("gains"), F.lit(0).cast("bigint"), lambda so_far, gain: so_far + gain)
+        leading = self.evidence.withColumn("total", total).orderBy(F.desc("total"), "word").limit(count)
+        return leading.select("word", self._scores(F.col("gains"), F.lit(1)))
+
+    def _joined_scores(self, texts: DataFrame, common: pa.Table | None) -> DataFrame:
+        """Each text's ``digest`` and the ``scores`` of its familiar words outside ``common``, if it has any."""
+        used = texts.select("digest", F.explode(words(F.col("text"))).alias("word"))
+        if common is not None:
+            known = F.broadcast(texts.sparkSession.createDataFrame(common.select(["word"])))
+            used = used.join(known, "word", "left_anti")
         familiar = lookup(used, self.evidence, ["word"], "inner")
-        sums = familiar.select(digest, F.posexplode("gains")).groupBy(digest, "key").agg(
+        sums = familiar.select("digest", F.posexplode("gains")).groupBy("digest", "key").agg(
             F.sum("value").alias("gain"), F.count_if(F.col("pos") == 0).alias("words")
         )
         gains = F.map_from_entries(F.collect_list(F.struct("key", "gain")))
-        totals = sums.groupBy(digest).agg(F.struct(gains.alias("gains"), F.sum("words").alias("words")).alias(found))
-
-        classes = F.from_json(F.lit(json.dumps(self.classes)), "array<struct<label: string, prior: long, cost: long>>")
-        word_count, zero = F.coalesce(F.col(found)["words"], F.lit(0)), F.lit(0)
-        losses = F.transform(
-            classes,
-            lambda one: F.struct(
-                word_count * one["cost"] - one["prior"] - F.coalesce(F.col(found)["gains"][one["label"]], zero),
-                one["label"].alias("label"),
-            ),
-        )
-        scored = lookup(keyed, totals, [digest])
-        return scored.withColumn(f"predicted_{self.label}", F.array_min(losses)["label"]).drop(digest, found)
+        totals = sums.groupBy("digest").agg(gains.alias("gains"), F.sum("words").alias("words"))
+        return totals.select("digest", self._scores(F.col("gains"), F.col("words")))
 
 
 def train_text_classifier(rows: DataFrame, text: str, label: str) -> TextClassifier:
@@ -78,5 +117,30 @@ def train_text_classifier(rows: DataFrame, text: str, label: str) -> TextClassif
     return TextClassifier(text, label, evidence, classes)
 
 
+def _summed_scores(spark: SparkSession, text: Column, table: pa.Table) -> Column:
+    """The sum of the ``scores`` of a text's words in a table that fits a broadcast. Other words add nothing."""
+    shared = spark.sparkContext.broadcast((table["word"].combine_chunks(), to_matrix(table["scores"], np.int64)))
+
+    @F.arrow_udf("array<bigint>")
+    def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, scores = shared.value
+        for texts in pieces_by_width(batches, scores.shape[1]):
+            for piece in pieces_by_bytes(texts, TEXT_BYTES_PER_STEP):
+                yield from_matrix(_sums_by_text(piece, vocabulary, scores))
+
+    return summed(text)
+
+
+def _sums_by_text(texts: pa.Array, vocabulary: pa.Array, scores: np.ndarray) -> np.ndarray:
+    found, rows = split_words(texts)
+    places = pc.index_in(found.dictionary, vocabulary).fill_null(-1).to_numpy()[found.indices.to_numpy()]
+    rows, places = rows[places >= 0], places[places >= 0]
+    sums, step = np.zeros((len(texts), scores.shape[1]), np.int64), max(1, SCORES_PER_STEP // scores.shape[1])
+    for start in range(0, len(rows), step):
+        owners, firsts = np.unique(rows[start : start + step], return_index=True)
+        sums[owners] += np.add.reduceat(scores[places[start : start + step]], firsts)
+    return sums
+
+
 def _log_units(value: int) -> int:
     return round(math.log(value) * LOG_UNITS)

@@ -10,7 +10,7 @@ from sightline.ml.segments import train_segmentation
 from sightline.ml.text_classifier import train_text_classifier
 from sightline.session import local_table
 from sightline.sources.store import StoredTable
-from tests.support import pairwise_auc, records, tuples
+from tests.support import pairwise_auc, plan_of, records, tuples
 
 
 def test_encoding_fills_numbers_and_numbers_categories(spark):
@@ -229,3 +229,17 @@ def test_the_rarest_of_very_many_words_decides_a_label(spark):
     rare = local_table(spark, [("aardvark", "0"), ("zebra", "1")], "text string, kind string")
     predicted = train_text_classifier(common.union(rare), "text", "kind").predict(rare)
     assert tuples(predicted) == [("aardvark", "0", "0"), ("zebra", "1", "1")]
+
+
+def test_common_words_are_scored_without_a_shuffle_and_as_by_a_join(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    texts = [" ".join(f"w{word}" for word in draw.zipf(1.3, 6)) for _ in range(400)] + [None, "", "?", "w1 " * 90_000]
+    labelled = [(number, text, f"k{number % 7}" if number < 280 else None) for number, text in enumerate(texts)]
+    rows = local_table(spark, labelled, "id int, text string, kind string")
+    model = train_text_classifier(rows, "text", "kind")
+    predicted = model.predict(rows)
+    assert "Exchange" not in plan_of(predicted)
+    monkeypatch.setattr("sightline.ml.text_classifier.MOST_COMMON_WORDS", 10)
+    assert tuples(model.predict(rows)) == tuples(predicted)
+    monkeypatch.setattr("sightline.ml.text_classifier.collect_if_small", lambda _: None)
+    assert tuples(model.predict(rows)) == tuples(predicted)
