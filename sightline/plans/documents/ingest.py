@@ -12,7 +12,7 @@ from sightline.operators.inference import Model
 from sightline.operators.joins import among, lookup
 from sightline.operators.ledger import ReplyLedger
 from sightline.search.embedders import Embedder
-from sightline.session import run_together
+from sightline.session import run_together, small_batches
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
@@ -66,7 +66,8 @@ def usable_picture(vector: str) -> Column:
 def store_embedded(store: Store, embedder: Embedder, **tables: DataFrame) -> list[DataFrame]:
     """Replace tables of vectors, each with a record of what made them."""
     writes = (partial(store[name].replace, rows, embedder.properties) for name, rows in tables.items())
-    return run_together(store.spark, *writes)
+    with small_batches(store.spark):
+        return run_together(store.spark, *writes)
 
 
 def image_catalog(

@@ -30,6 +30,7 @@ from sightline.prompts.grounding import citations
 from sightline.search.embedders import Embedder
 from sightline.search.exact import nearest_texts, nearest_vectors
 from sightline.search.sides import Side
+from sightline.session import small_batches
 from sightline.sources.scratch import materialize
 from sightline.sources.store import Store
 from sightline.sources.tables import EMBEDDING_DIMENSION, read_table
@@ -138,8 +139,10 @@ def search_stored_vectors(
     store, embedder, stored = Store(spark, output_dir), Embedder(model, dimension), STORED_VECTORS[vector]
     if not store[stored.table].exists():
         document_ingest_job(spark, data_dir, store.folder, model, dimension)
-    searches = embedded_searches(spark, data_dir, embedder)
-    hits = search_by_vector(store, searches, vector, top_n, embedder).where(F.col("cosine_score") > min_score)
+    with small_batches(spark):
+        searches = embedded_searches(spark, data_dir, embedder)
+        nearest = materialize(search_by_vector(store, searches, vector, top_n, embedder))
+    hits = nearest.where(F.col("cosine_score") > min_score)
     if model or stored.asked_by != "text_vector" or not stored.payload:
         return hits
     shares_a_word = F.arrays_overlap(words(F.col("query_text")), words(F.col(stored.payload[-1])))

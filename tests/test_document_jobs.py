@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sightline.operators.inference import Model
 from sightline.plans import assisted, documents, logs, shop
-from sightline.sources.store import Store
+from sightline.session import ARROW_BATCH_BYTES
+from sightline.sources.store import Store, StoredTable
 from tests.support import (
     is_valid_vector,
     plan_of,
@@ -389,3 +390,16 @@ def test_annotations_flow_into_translation_and_failures_are_listed(spark, librar
         (1, "renard", "RENARD", [], 1, ['inspection: {"code":503}']),
         (2, None, None, None, None, []),
     ]
+
+
+def test_stored_vectors_are_written_and_searched_in_small_batches(spark, library, monkeypatch):
+    limits, replace = [], StoredTable.replace
+
+    def noting_the_limit(*arguments):
+        limits.append(spark.conf.get(ARROW_BATCH_BYTES, None))
+        return replace(*arguments)
+
+    monkeypatch.setattr(StoredTable, "replace", noting_the_limit)
+    hits = documents.search_stored_vectors(spark, library)
+    assert limits == [str(4 * 2**20)] * 3 and spark.conf.get(ARROW_BATCH_BYTES, None) is None
+    assert "MapInArrow" not in plan_of(hits) and hits.count() == 2
