@@ -5,6 +5,7 @@ go through ``call_model`` with a ``Model`` that wraps whatever client or local r
 """
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,10 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from sightline.functions.names import quoted, refuse_clashes
+from sightline.functions.ranges import bounds_of, runs
 
 Predict = Callable[..., Sequence]
 Outcome = tuple[Any, str | None]
 OUTPUTS = ("status", "reply", "error")
+# A reply may be far larger than its input, so a task hands them on about this many at a time.
+REPLIES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -77,12 +81,15 @@ def call_model(rows: DataFrame, column: str, model: Model, reply_type: str = "st
     refuse_clashes(rows, *OUTPUTS)
     declared = DataType.fromDDL(reply_type)
     arrow_type = to_arrow_type(declared)
+    inputs_per_step = model.batch_size * math.ceil(REPLIES_PER_STEP / model.batch_size)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caller = None
         for batch in batches:
             caller = caller or Caller(model, arrow_type)
-            yield caller.answered(batch, batch[column].to_pylist())
+            present = batch[column].is_valid().to_numpy(zero_copy_only=False)
+            for some in runs(bounds_of(present), inputs_per_step):
+                yield caller.answered(batch[some], batch[column][some].to_pylist())
 
     schema = StructType([*rows.schema, StructField("reply", declared), StructField("error", StringType())])
     paced = rows.repartition(model.workers) if model.calls_per_minute else rows

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sightline.operators.running import with_row_numbers, with_running_sums
 from sightline.operators.sizing import BROADCAST_BYTES, BROADCAST_ROWS, collect_if_small
 from sightline.session import local_table
 from sightline.sources.store import StoredTable
-from tests.support import LARGE_INPUT_PLANS, plan_of, records, settings, tuples
+from tests.support import LARGE_INPUT_PLANS, peak_megabytes, plan_of, records, settings, task_function, tuples
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -234,3 +235,18 @@ def test_equal_inputs_share_one_call(spark):
         ("b", "ok"),
         (None, "skipped"),
     ]
+
+
+def test_wide_replies_are_handed_on_in_steps_without_extra_calls(spark):
+    calls = []
+
+    def embed(numbers):
+        calls.append(len(numbers))
+        return [np.full(1408, number, np.float32) for number in numbers]
+
+    answer = task_function(lambda: call_model(spark.range(1), "id", Model(lambda: embed), "array<float>"))
+    numbers = [number if number % 3 else None for number in range(6000)]
+    batch = pa.record_batch({"id": numbers})
+    assert peak_megabytes(lambda: answer(iter([batch]))) < 5 and calls == [5] * 800
+    replies = pa.Table.from_batches(answer(iter([batch])))["reply"]
+    assert [reply[0].as_py() if reply.is_valid else None for reply in replies] == numbers
