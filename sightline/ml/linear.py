@@ -2,10 +2,11 @@
 
 MLlib does the fitting. The fitted weights are then kept as plain numbers in the features' own units, and
 prediction is a column expression: it binds by name, passes other columns through and works on streams. The
-weights of very many categories stay a table, and are found by a join.
+weights of very many categories stay a table, and are found by a join; a classifier fits them in shards.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from itertools import islice
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from sightline.functions.names import quoted, refuse_clashes, spare_name
 from sightline.ml.encoding import Encoding, SlotTable, fit_model_inputs, join_categories, look_up_categories
 from sightline.ml.metrics import THRESHOLD, classification_metrics, regression_metrics
+from sightline.ml.sharded import fit_sharded
 from sightline.session import cached, local_table, run_together
 from sightline.sources.scratch import materialize, new_folder
 
@@ -207,7 +209,10 @@ def train_classifier(
     if not negatives or not positives or negatives + positives != row_count:
         raise ValueError(problem)
     compact = patterns.coalesce(1 + pattern_count // ROWS_PER_FIT_TASK)
-    weights = _fit_logistic(compact, encoding, penalty, max_iterations)
+    if isinstance(encoding, SlotTable):
+        weights = _fit_logistic_in_shards(compact, encoding, math.log(positives / negatives), penalty, max_iterations)
+    else:
+        weights = _fit_logistic(compact, encoding, penalty, max_iterations)
     return Classifier(label, rows.schema[label].dataType.simpleString(), classes, weights)
 
 
@@ -228,7 +233,7 @@ def train_regressor(rows: DataFrame, label: str, features: Sequence[str], ridge:
     return Regressor(label, _weights(fitted, encoding, _has_settled(fitted)))
 
 
-def _fit_logistic(patterns: DataFrame, encoding: Encoding | SlotTable, penalty: float, max_iterations: int) -> Weights:
+def _fit_logistic(patterns: DataFrame, encoding: Encoding, penalty: float, max_iterations: int) -> Weights:
     """Newton's method needs a tenth of the passes of L-BFGS, but suits only narrow models and can overshoot.
 
     Both minimise the same loss and run until it has settled.
@@ -252,6 +257,30 @@ def _fit_logistic(patterns: DataFrame, encoding: Encoding | SlotTable, penalty:
     return _weights(fitted, encoding, _has_settled(fitted))
 
 
+def _fit_logistic_in_shards(
+    patterns: DataFrame, encoding: SlotTable, base: float, penalty: float, max_iterations: int
+) -> Weights:
+    """The same loss for very many categories, from the log-odds ``base``. None of their weights is collected."""
+    numbers, first_slot = encoding.numbers, 1 + encoding.numbers.width
+    examples = encoding.apply(patterns).selectExpr(
+        "_positives AS positives",
+        "_copies AS copies",
+        f"array({', '.join(['1D', *_standardised(numbers)])}) AS numbers",
+        "active_slots AS slots",
+    )
+    fitted, settled = fit_sharded(examples, 1 + encoding.width, base, penalty, max_iterations)
+    if not settled:
+        log.warning("the weights had not settled after %d iterations", max_iterations)
+    shift, *of_numbers = (weight for _, weight in sorted(fitted.where(F.col("position") < first_slot).collect()))
+    of_slots = encoding.slots.join(fitted.hint("merge"), F.col("slot") == F.col("position") - first_slot)
+    # Moving an input's mean weight into the intercept leaves the log-odds as they are, at the least penalty.
+    means = dict(of_slots.groupBy("input").avg("weight").collect())
+    centred = F.col("weight") - F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values())))[F.col("input")]
+    table = materialize(of_slots.select("input", "category", centred.alias("weight")))
+    intercept, numeric = _in_own_units(numbers, base + shift + math.fsum(means.values()), np.array(of_numbers))
+    return Weights(numbers, intercept, numeric, {}, settled, list(encoding.inputs), table)
+
+
 def _has_settled(fitted: Model) -> bool:
     if fitted.summary.totalIterations < fitted.getMaxIter():
         return True
@@ -265,8 +294,7 @@ def _examples(rows: DataFrame, encoding: Encoding | SlotTable, label: Column, we
     Numbers are standardised, so that penalties and stopping rules don't depend on their units.
     """
     encoded = encoding.apply(rows.withColumns({"_label": label.cast("double"), "_weight": weight}))
-    means, scales = encoding.numbers.means, encoding.numbers.scales
-    numbers = [f"(`{name}` - ({mean}D)) / {scales[name]}D" for name, mean in means.items()]
+    numbers = _standardised(encoding.numbers)
     is_narrow = encoding.width <= NARROW_MODEL_WIDTH
     vector = _dense_vector(numbers, encoding.slot_count) if is_narrow else _sparse_parts(numbers, encoding.width)
     examples = encoded.select("_label", "_weight", vector).toDF("label", "weight", "features")
@@ -277,6 +305,16 @@ def _examples(rows: DataFrame, encoding: Encoding | SlotTable, label: Column, we
     return rows.sparkSession.read.schema(examples.drop("features").schema.add("features", VectorUDT())).parquet(folder)
 
 
+def _standardised(numbers: Encoding) -> list[str]:
+    return [f"(`{name}` - ({mean}D)) / {numbers.scales[name]}D" for name, mean in numbers.means.items()]
+
+
+def _in_own_units(numbers: Encoding, intercept: float, weights: np.ndarray) -> tuple[float, dict[str, float]]:
+    """The intercept and the numbers' weights, from those that were fitted to the standardised numbers."""
+    numeric = dict(zip(numbers.scales, (weights / list(numbers.scales.values())).tolist(), strict=True))
+    return intercept - sum(numeric[name] * mean for name, mean in numbers.means.items()), numeric
+
+
 def _dense_vector(numbers: list[str], slot_count: int) -> Column:
     flags = (f"double(array_contains(active_slots, {slot}))" for slot in range(slot_count))
     return array_to_vector(F.expr(f"array({', '.join([*numbers, *flags])})"))
@@ -300,8 +338,7 @@ def _weights(fitted: Model, encoding: Encoding | SlotTable, settled: bool = True
     """The fitted coefficients, turned back into the features' own units."""
     numbers = encoding.numbers
     of_numbers, of_slots = np.split(fitted.coefficients.toArray(), [numbers.width])
-    numeric = dict(zip(numbers.scales, (of_numbers / list(numbers.scales.values())).tolist(), strict=True))
-    intercept = fitted.intercept - sum(numeric[name] * mean for name, mean in numbers.means.items())
+    intercept, numeric = _in_own_units(numbers, fitted.intercept, of_numbers)
     if isinstance(encoding, SlotTable):
         by_slot = pa.table({"slot": np.arange(len(of_slots), dtype=np.int32), "weight": of_slots})
         joined = encoding.slots.join(encoding.slots.sparkSession.createDataFrame(by_slot).hint("merge"), "slot")
